@@ -1,0 +1,32 @@
+"""The tables that most queries start from, derived lazily from a data folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fraudloom.config import DEFAULTS, RiskConfig
+from fraudloom.operators import profiles, scoring, triage, validation
+from fraudloom.sources.inputs import read_input
+
+
+def valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid transactions."""
+    return validation.valid_transactions(read_input(spark, data_dir, "raw_transactions"))
+
+
+def scores(spark: SparkSession, data_dir: str, config: RiskConfig = DEFAULTS) -> DataFrame:
+    """The score table."""
+    return scoring.risk_scores(valid(spark, data_dir), config)
+
+
+def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The explained alerts."""
+    return scoring.fraud_attribution(scores(spark, data_dir))
+
+
+def users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users' risk profiles."""
+    return profiles.user_risk_profiles(scores(spark, data_dir), read_input(spark, data_dir, "user_profiles"))
+
+
+def cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current decision on every reviewed transaction."""
+    return triage.current_decisions(read_input(spark, data_dir, "triage_decisions"))

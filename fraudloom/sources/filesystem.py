@@ -1,0 +1,37 @@
+"""The few file operations that Spark's Python API lacks, on any file system that the session can reach."""
+
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    """A path or URI below ``folder``."""
+    return "/".join((str(folder).rstrip("/"), *names))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = resolve(spark, path)
+    return file_system.isFile(location)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``; none if it does not exist."""
+    file_system, location = resolve(spark, path)
+    if not file_system.exists(location):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory()]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the Spark job that wrote this folder ran to its end."""
+    return exists(spark, join(path, "_SUCCESS"))
+
+
+def resolve(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,62 @@
+"""Working space on shared storage, for intermediate results that must survive the loss of executors."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fraudloom.sources import filesystem
+
+CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
+
+
+class Scratch:
+    """A new, uniquely named folder below ``spark.checkpoint.dir``.
+
+    Only this folder is ever removed: at the end of a ``with`` block, or else when the application exits.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self.path = filesystem.join(_shared_root(spark), f"fraudloom-{uuid.uuid4().hex}")
+        self._file_system, self._created = filesystem.resolve(spark, self.path)
+        self._file_system.mkdirs(self._created)
+        self._file_system.deleteOnExit(self._created)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and return them as a Parquet scan: no lineage, prunable, and of known size."""
+        path = filesystem.join(self.path, uuid.uuid4().hex)
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self.discard()
+
+    def discard(self) -> None:
+        """Remove the folder. DataFrames that came from ``keep`` can no longer be read."""
+        self._file_system.delete(self._created, True)
+        self._file_system.cancelDeleteOnExit(self._created)
+
+
+def keep(rows: DataFrame) -> DataFrame:
+    """``Scratch.keep`` for a result that must stay readable as long as the application runs."""
+    return Scratch(rows.sparkSession).keep(rows)
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The given folder, or a scratch folder if the caller does not need the tables afterwards."""
+    return str(output_dir) if output_dir else Scratch(spark).path
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if configured := spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir():
+        return configured
+    if context.master == "local" or context.master.startswith("local["):
+        return tempfile.gettempdir()
+    raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
