@@ -180,8 +180,9 @@ def top_users(user_risk_profiles: DataFrame, tier: str = ALL, limit: int = 500)
     return riskiest.withColumn("avg_risk_score", F.round("avg_risk_score", 1))
 
 
-def flag_totals(users: DataFrame) -> DataFrame:
-    """The number of flags of each kind among the given users."""
+def flag_totals(user_risk_profiles: DataFrame, tier: str = ALL, limit: int = 500) -> DataFrame:
+    """The number of flags of each kind among the ``top_users``."""
+    users = top_users(user_risk_profiles, tier, limit)
     totals = users.agg(*(F.zeroifnull(F.sum(kind.count_column)).alias(kind.title) for kind in ARCHETYPES))
     return totals.unpivot([], totals.columns, "archetype", "count")
 

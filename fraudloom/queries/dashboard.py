@@ -97,7 +97,7 @@ def top_users(spark: SparkSession, data_dir: str, tier: str = ALL, limit: int =
 
 def flag_totals(spark: SparkSession, data_dir: str, tier: str = ALL, limit: int = 500) -> DataFrame:
     """The mix of flags among the riskiest users."""
-    return reports.flag_totals(top_users(spark, data_dir, tier, limit))
+    return reports.flag_totals(inputs.users(spark, data_dir), tier, limit)
 
 
 def alert_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

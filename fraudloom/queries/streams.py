@@ -1,91 +1,127 @@
-"""The streaming jobs, each run until it has caught up. Called again with the same ``output_dir``, they resume."""
+"""The streaming jobs.
+
+Each processes the files that have arrived and returns its table; called again with the same ``output_dir``, it
+resumes. Given an ``interval`` such as '5 minutes', it keeps running instead.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudloom import schemas
 from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.queries import inputs
+from fraudloom.sources import filesystem
 from fraudloom.sources.inputs import stream_input
 from fraudloom.sources.scratch import Scratch, output_folder
 from fraudloom.streaming.feed import FeedIngestStream, FeedScoringStream
 from fraudloom.streaming.reviews import DispositionStream, ReportMatchStream
 from fraudloom.streaming.transactions import AlertStream, MonitorStream, ValidationStream
-from fraudloom.vocabulary import DRIFT, FLAGS, TRAVEL, VELOCITY, Archetype
+from fraudloom.vocabulary import DRIFT, FLAGS, TRAVEL, VELOCITY
 
 
-def stream_valid_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_valid_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Validate and deduplicate arriving transaction files, marking rows that came too late for live scoring."""
-    job = ValidationStream(spark, output_folder(spark, output_dir))
-    job.catch_up(stream_input(spark, data_dir, "raw_transactions"))
+    job = ValidationStream(spark, _root(spark, output_dir, "validation"))
+    job.run(stream_input(spark, data_dir, "raw_transactions"), interval)
     return job.transactions.read()
 
 
 def stream_impossible_travel(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RiskConfig = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    config: RiskConfig = DEFAULTS,
 ) -> DataFrame:
     """Raise travel alerts on the arriving transactions."""
-    return _alerts(spark, data_dir, output_dir, TRAVEL, config)
+    job = AlertStream(spark, _root(spark, output_dir, "travel"), TRAVEL, config)
+    job.run(stream_input(spark, data_dir, "raw_transactions"), interval)
+    return job.alerts.read()
 
 
 def stream_velocity_spikes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RiskConfig = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    config: RiskConfig = DEFAULTS,
 ) -> DataFrame:
     """Raise card-testing alerts on the arriving transactions."""
-    return _alerts(spark, data_dir, output_dir, VELOCITY, config)
+    job = AlertStream(spark, _root(spark, output_dir, "velocity"), VELOCITY, config)
+    job.run(stream_input(spark, data_dir, "raw_transactions"), interval)
+    return job.alerts.read()
 
 
 def stream_behavioral_drift(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RiskConfig = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    config: RiskConfig = DEFAULTS,
 ) -> DataFrame:
     """Raise spending-drift alerts on the arriving transactions."""
-    return _alerts(spark, data_dir, output_dir, DRIFT, config)
+    job = AlertStream(spark, _root(spark, output_dir, "drift"), DRIFT, config)
+    job.run(stream_input(spark, data_dir, "raw_transactions"), interval)
+    return job.alerts.read()
 
 
 def stream_alert_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RiskConfig = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    config: RiskConfig = DEFAULTS,
 ) -> DataFrame:
     """Keep hourly counts of traffic, alerts and money at risk per country."""
-    job = MonitorStream(spark, output_folder(spark, output_dir), config)
-    job.catch_up(stream_input(spark, data_dir, "raw_transactions"))
+    job = MonitorStream(spark, _root(spark, output_dir, "monitor"), config)
+    job.run(stream_input(spark, data_dir, "raw_transactions"), interval)
     return job.hourly.read()
 
 
-def stream_feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_feed_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Land the live feed's transactions once each, and quarantine bad messages."""
-    job = FeedIngestStream(spark, output_folder(spark, output_dir))
-    job.catch_up(stream_input(spark, data_dir, "feed_messages"))
+    job = FeedIngestStream(spark, _root(spark, output_dir, "feed"))
+    job.run(stream_input(spark, data_dir, "feed_messages"), interval)
     return job.transactions.read()
 
 
 def stream_score_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RiskConfig = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    config: RiskConfig = DEFAULTS,
 ) -> DataFrame:
     """Score the live feed, starting from each user's stored history."""
     with Scratch(spark) as scratch:
         history = scratch.keep(inputs.valid(spark, data_dir))
-        job = FeedScoringStream(spark, output_folder(spark, output_dir), history, config)
-        job.catch_up(stream_input(spark, data_dir, "feed_messages"))
+        job = FeedScoringStream(spark, _root(spark, output_dir, "feed_scores"), history, config)
+        job.run(stream_input(spark, data_dir, "feed_messages"), interval)
     return job.scores.read().select(*schemas.HEAD, *schemas.KEY_EVIDENCE, *FLAGS, *schemas.VERDICT)
 
 
-def stream_dispositions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_dispositions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the case table current from arriving decisions."""
-    job = DispositionStream(spark, output_folder(spark, output_dir))
-    job.catch_up(stream_input(spark, data_dir, "triage_decisions"))
+    job = DispositionStream(spark, _root(spark, output_dir, "dispositions"))
+    job.run(stream_input(spark, data_dir, "triage_decisions"), interval)
     return job.cases.read().select("transaction_id", "disposition", "decided_at", "first_decided_at", "decision_count")
 
 
-def stream_report_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_report_matches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Pair arriving fraud reports with the transactions that they concern."""
-    job = ReportMatchStream(spark, output_folder(spark, output_dir))
+    job = ReportMatchStream(spark, _root(spark, output_dir, "report_matches"))
     streams = (stream_input(spark, data_dir, table) for table in ("raw_transactions", "fraud_reports"))
-    job.catch_up(job.source(*streams))
+    job.run(job.source(*streams), interval)
     return job.matches.read()
 
 
-def _alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None, archetype: Archetype, config: RiskConfig
-) -> DataFrame:
-    job = AlertStream(spark, output_folder(spark, output_dir), archetype, config)
-    job.catch_up(stream_input(spark, data_dir, "raw_transactions"))
-    return job.alerts.read()
+def _root(spark: SparkSession, output_dir: str | None, job: str) -> str:
+    """Every job has a folder of its own, since no two may share a checkpoint."""
+    return filesystem.join(output_folder(spark, output_dir), "streams", job)

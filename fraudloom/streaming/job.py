@@ -42,9 +42,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, source: DataFrame) -> None:
-        """Process everything that has arrived since the last run, then stop."""
-        self.start(source).awaitTermination()
+    def run(self, source: DataFrame, interval: str | None = None) -> None:
+        """Start the query and wait until it ends."""
+        self.start(source, interval).awaitTermination()
 
     def _table(self, name: str, *key: str) -> KeyedTable:
         return KeyedTable(self.spark, filesystem.join(self.root, name), *key)
