@@ -5,10 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom import schemas
 from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.operators.detectors import detect_all
-from fraudloom.operators.scoring import score_signals
 from fraudloom.operators.skew import join_lookup
 from fraudloom.sources.scratch import Scratch
 
@@ -42,9 +40,8 @@ def surroundings(
     return scratch.keep(nearby.where(time.between(since, until)).select(*transactions.columns, affected))
 
 
-def revised_scores(
+def revised_signals(
     transactions: DataFrame, changes: DataFrame, scratch: Scratch, config: RiskConfig = DEFAULTS
 ) -> DataFrame:
-    """The rows of the score table over ``transactions`` that the changes may have affected."""
-    nearby = surroundings(transactions.select(*schemas.TRANSACTION), changes, config.reach, True, scratch)
-    return score_signals(detect_all(nearby, config).where(AFFECTED), config.scoring)
+    """The rows of ``detect_all`` over ``transactions`` that the changes may have affected."""
+    return detect_all(surroundings(transactions, changes, config.reach, True, scratch), config).where(AFFECTED)

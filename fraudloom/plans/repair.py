@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from fraudloom import schemas
 from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.operators.relational import matching, not_matching, stack
-from fraudloom.operators.revision import revised_scores
-from fraudloom.operators.scoring import scored_transactions
+from fraudloom.operators.revision import revised_signals
+from fraudloom.operators.scoring import score_signals, scored_transactions
 from fraudloom.sources.scratch import Scratch
 from fraudloom.sources.tables import KeyedTable
 
@@ -22,7 +22,8 @@ def merge_late_transactions(scores: KeyedTable, late: DataFrame, config: RiskCon
     with Scratch(scores.spark) as scratch:
         known = matching(stored.select("transaction_id"), late.select("transaction_id"))
         added = scratch.keep(not_matching(late.select(*schemas.TRANSACTION), known))
-        revised = scratch.keep(revised_scores(stack([scored_transactions(stored), added]), added, scratch, config))
+        signals = revised_signals(stack([scored_transactions(stored), added]), added, scratch, config)
+        revised = scratch.keep(score_signals(signals, config.scoring))
         findings = F.struct(*schemas.FINDINGS)
         former = matching(stored, revised.select("transaction_id")).select("transaction_id", findings.alias("former"))
         differing = revised.join(former, "transaction_id", "left").where(~findings.eqNullSafe(F.col("former")))

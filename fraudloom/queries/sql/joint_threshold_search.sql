@@ -1,5 +1,7 @@
 -- uses: risk_scores
-WITH speeds AS (SELECT *, unnest([200, 300, 400, 500, 600, 700, 800]) AS max_mph FROM risk_scores),
+-- The empty row counts nowhere, but keeps the grid complete when there are no transactions.
+WITH padded AS (SELECT * FROM risk_scores UNION ALL BY NAME SELECT NULL AS transaction_id),
+speeds AS (SELECT *, unnest([200, 300, 400, 500, 600, 700, 800]) AS max_mph FROM padded),
 counts AS (SELECT *, unnest([3, 5, 7, 8, 10, 12, 15, 20]) AS min_count FROM speeds),
 trials AS (
     SELECT *, unnest([1.5, 2, 2.5, 3, 3.5, 4, 5])::DOUBLE AS max_z,

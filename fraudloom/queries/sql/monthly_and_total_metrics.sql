@@ -12,4 +12,5 @@ FROM (
            count(*) FILTER (fraud AND NOT flagged) AS fn, count(*) FILTER (NOT flagged AND NOT fraud) AS tn
     FROM comparisons
     GROUP BY archetype, ROLLUP (month)
+    HAVING month IS NOT NULL OR grouping(month) = 1
 )

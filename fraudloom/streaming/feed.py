@@ -7,8 +7,8 @@ from fraudloom import schemas
 from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.operators.feed import FEED_TRANSACTION, parse_messages
 from fraudloom.operators.relational import matching, not_matching, stack
-from fraudloom.operators.revision import revised_scores
-from fraudloom.operators.scoring import scored_transactions
+from fraudloom.operators.revision import revised_signals
+from fraudloom.operators.scoring import score_signals, scored_transactions
 from fraudloom.operators.validation import is_late
 from fraudloom.session import run_together
 from fraudloom.sources.scratch import Scratch
@@ -63,8 +63,9 @@ class FeedScoringStream(FeedIngestStream):
         in_history = matching(self.history.select("transaction_id"), on_time.select("transaction_id"))
         taken = scratch.keep(not_matching(on_time.select(*schemas.PAYMENT), in_history))
         replaced_ids = replaced.select("transaction_id")
-        known = [self.history, taken]
+        from_feed = [taken]
         if self.scores.exists(before=number):
-            known.append(not_matching(scored_transactions(self.scores.read(before=number)), replaced_ids))
-        revised = revised_scores(stack(known), stack([taken, replaced]), scratch, self.config)
-        self.scores.upsert(revised, number, outdated=replaced_ids)
+            from_feed.append(not_matching(scored_transactions(self.scores.read(before=number)), replaced_ids))
+        known = stack([self.history, stack(from_feed).withColumn("from_feed", F.lit(True))])
+        revised = revised_signals(known, stack([taken, replaced]), scratch, self.config).where("from_feed")
+        self.scores.upsert(score_signals(revised, self.config.scoring), number, outdated=replaced_ids)

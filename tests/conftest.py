@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from fraudloom.operators.skew import MAX_BROADCAST_ROWS_SETTING, MIN_HOT_ROWS_SETTING
 from fraudloom.session import build_session
+from tests.builders import awkward_tables, deliver
+from tests.sessions import SKEWED, session_with
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -30,11 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def skewed_spark(spark: SparkSession) -> SparkSession:
     """A session that treats small inputs like huge ones: it splits hot keys and does not broadcast lookups."""
-    session = spark.newSession()
-    session.conf.set(MIN_HOT_ROWS_SETTING, "8")
-    session.conf.set(MAX_BROADCAST_ROWS_SETTING, "0")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
+    return session_with(spark, SKEWED)
 
 
 @pytest.fixture(params=["spark", "skewed_spark"])
@@ -47,3 +44,21 @@ def any_spark(request: pytest.FixtureRequest) -> SparkSession:
 def data_root() -> Path:
     """The folder that holds the sample data at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder with ``builders.awkward_tables``."""
+    folder = tmp_path_factory.mktemp("awkward")
+    for table, rows in awkward_tables().items():
+        deliver(folder, table, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder in which all tables that grow have no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for table, rows in awkward_tables().items():
+        deliver(folder, table, rows if table in ("scoring_configs", "places", "place_pairs") else [])
+    return str(folder)
