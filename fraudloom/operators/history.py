@@ -87,8 +87,12 @@ def history_since(transactions: DataFrame, start: datetime) -> DataFrame:
     That is all the history needed by transactions whose frames begin at or after ``start``.
     """
     recent = F.col("transaction_timestamp") >= instant(start)
-    latest_first = [F.desc("transaction_timestamp"), F.desc("transaction_id")]
-    return transactions.where(recent).unionByName(first_per_key(transactions.where(~recent), ["user_id"], latest_first))
+    return transactions.where(recent).unionByName(last_per_user(transactions.where(~recent)))
+
+
+def last_per_user(transactions: DataFrame) -> DataFrame:
+    """Each user's last transaction."""
+    return first_per_key(transactions, ["user_id"], [F.desc("transaction_timestamp"), F.desc("transaction_id")])
 
 
 def _scan(rows: DataFrame, partition: Sequence[str], frames: Sequence[Frame], previous: bool) -> DataFrame:

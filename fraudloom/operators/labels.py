@@ -2,20 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom import schemas
 from fraudloom.functions.clock import MICROS_PER_HOUR, micros_between, micros_in
-from fraudloom.operators.skew import first_per_key, join_lookup
+from fraudloom.operators.joins import join_lookup
+from fraudloom.operators.skew import first_per_key
 
 # How long after a transaction a card holder can dispute it.
 REPORTING_PERIOD = timedelta(days=60)
 
-
-def latest_report_first() -> list[Column]:
-    """The order in which conflicting reports on one transaction take precedence."""
-    return [F.desc_nulls_last("reported_at"), F.desc_nulls_last("report_id")]
+# Of conflicting reports on one transaction, the one that is greatest in these columns counts.
+REPORT_ORDER = ("reported_at", "report_id")
 
 
 def decided_reports(reports: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def decided_reports(reports: DataFrame) -> DataFrame:
 
 def latest_reports(reports: DataFrame) -> DataFrame:
     """The decided report that counts for each transaction id."""
-    return first_per_key(decided_reports(reports), ["transaction_id"], latest_report_first())
+    return first_per_key(decided_reports(reports), ["transaction_id"], [F.desc(name) for name in REPORT_ORDER])
 
 
 def report_matches(reports: DataFrame, transactions: DataFrame, period: timedelta = REPORTING_PERIOD) -> DataFrame:

@@ -7,7 +7,7 @@ from fraudloom.config import DEFAULTS, Scoring
 from fraudloom.functions.exact import Moments, nearest_cent, rounded_ratio, sum_money, to_cents
 from fraudloom.functions.geo import haversine_miles
 from fraudloom.functions.risk import risk_tier
-from fraudloom.operators.skew import join_lookup
+from fraudloom.operators.joins import join_lookup
 from fraudloom.vocabulary import ARCHETYPES
 
 MIN_PAYMENTS = 5

@@ -24,19 +24,3 @@ def top(rows: DataFrame, order: Sequence[Column | str], limit: int, position: st
     Every partition keeps its own best rows, so nothing is sorted in full and the window sees only ``limit`` rows.
     """
     return rows.orderBy(*order).limit(limit).select(F.row_number().over(Window.orderBy(*order)).alias(position), "*")
-
-
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with a row of ``keys`` in all of its columns; null equals null."""
-    return _filter_by_keys(rows, keys, "left_semi")
-
-
-def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that ``matching`` leaves out."""
-    return _filter_by_keys(rows, keys, "left_anti")
-
-
-def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    renamed = {name: f"_key_{name}" for name in keys.columns}
-    same = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return rows.join(keys.withColumnsRenamed(renamed), same, how)

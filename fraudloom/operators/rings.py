@@ -8,7 +8,7 @@ only a polylogarithmic number of steps.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudloom.operators.skew import join_lookup
+from fraudloom.operators.joins import join_lookup
 from fraudloom.sources.scratch import Scratch, keep
 from fraudloom.vocabulary import VELOCITY
 

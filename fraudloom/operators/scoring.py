@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom import schemas
@@ -39,10 +39,10 @@ def as_score_table(judged: DataFrame) -> DataFrame:
     return judged.withColumnsRenamed(labels).select(*schemas.RISK_SCORES)
 
 
-def scored_transactions(scores: DataFrame) -> DataFrame:
-    """The transactions behind a score table, so that it can serve as its own history."""
+def scored_transactions(scores: DataFrame, *extra: Column) -> DataFrame:
+    """The transactions behind a score table, so that it can serve as its own history, with any ``extra`` columns."""
     labels = dict(zip(schemas.SCORE_LABELS, schemas.LABELS, strict=True))
-    return scores.withColumnsRenamed(labels).select(*schemas.TRANSACTION)
+    return scores.withColumnsRenamed(labels).select(*schemas.TRANSACTION, *extra)
 
 
 def combine_signals(

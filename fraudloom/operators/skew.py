@@ -1,9 +1,9 @@
-"""Windows and joins that stay parallel when one key holds a large share of the rows.
+"""Ordered work that stays parallel when one key holds a large share of the rows.
 
-A window or shuffle join sends all rows of a key to one task. Here a small sample first finds the *hot* keys,
-those with more rows than a task should get. For ordered work, a hot key is cut into consecutive *segments* that
-are processed side by side and stitched together from one summary row each. For joins, it is salted. The sample
-only decides where the work is divided: every row is processed, and results never depend on it.
+A window sends all rows of a key to one task. Here a small sample first finds the *hot* keys, those with more rows
+than a task should get. A hot key is cut into consecutive *segments*, which are processed side by side and stitched
+together from one summary row each. The sample only decides where the work is divided: every row is processed, and
+results never depend on it.
 """
 
 from __future__ import annotations
@@ -19,9 +19,6 @@ SEGMENT = "_segment"
 # Spark setting for the number of rows up to which a key is never worth dividing.
 MIN_HOT_ROWS_SETTING = "spark.fraudloom.minHotKeyRows"
 MIN_HOT_ROWS = 32_000
-# Spark setting for the largest lookup table that is broadcast.
-MAX_BROADCAST_ROWS_SETTING = "spark.fraudloom.maxBroadcastRows"
-MAX_BROADCAST_ROWS = 500_000
 # Beyond this many rows a key is hot even if every core has as much to do.
 ALWAYS_HOT_ROWS = 8_000_000
 # Bounds the hot keys, cuts and segment summaries, so that they are safe to collect and broadcast.
@@ -125,26 +122,6 @@ def running_totals(rows: DataFrame, key: str, order: Sequence[str], values: Mapp
     )
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, identity: Sequence[str], how: str) -> DataFrame:
-    """Join facts (``inner`` or ``left``) to a narrow table with one row per key.
-
-    The lookup is counted and, if small, broadcast. Otherwise both sides are shuffled: the facts of a hot key are
-    salted over many tasks, and only that key's lookup row is repeated for them.
-    """
-    max_broadcast_rows = int(facts.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
-    if lookup.count() <= max_broadcast_rows:
-        return facts.join(F.broadcast(lookup), key, how)
-    hot_keys = find_hot_keys(facts, key, identity)
-    if not hot_keys:
-        return facts.join(lookup, key, how)
-    key_type = facts.schema[key].dataType.simpleString()
-    spread = F.broadcast(facts.sparkSession.createDataFrame(list(hot_keys.items()), f"{key} {key_type}, _tasks int"))
-    tasks = F.coalesce("_tasks", F.lit(1))
-    salted = facts.join(spread, key, "left").withColumn("_salt", F.pmod(F.hash(*identity), tasks))
-    repeated = lookup.join(spread, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return salted.drop("_tasks").join(repeated.drop("_tasks"), [key, "_salt"], how).drop("_salt")
-
-
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of every key.
 

@@ -18,6 +18,9 @@ QUEUE_FRAUD_TYPES = {archetype.short_name: archetype.flag for archetype in ARCHE
 CASE_COLUMNS = ("transaction_id", "disposition", "decided_at", "decision_id")
 SHORT_ID_LENGTH = 16
 
+# Of several decisions on one transaction, the one that is greatest in these columns is current.
+DECISION_ORDER = ("decided_at", "decision_id")
+
 _CAUSE = "primary_fraud_attribution"
 
 
@@ -64,15 +67,10 @@ def is_accepted() -> Column:
     return F.coalesce(F.col("disposition").isin(*DISPOSITIONS), F.lit(False))
 
 
-def latest_decision_first() -> list[Column]:
-    """The order in which decisions on one transaction take precedence."""
-    return [F.desc("decided_at"), F.desc("decision_id")]
-
-
 def current_decisions(decisions: DataFrame) -> DataFrame:
     """The latest accepted decision on each transaction id. Any state may follow any other."""
     accepted = decisions.where(is_accepted()).select(*CASE_COLUMNS)
-    return first_per_key(accepted, ["transaction_id"], latest_decision_first())
+    return first_per_key(accepted, ["transaction_id"], [F.desc(name) for name in DECISION_ORDER])
 
 
 def disposition_counts(cases: DataFrame) -> DataFrame:

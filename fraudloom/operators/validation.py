@@ -42,6 +42,11 @@ def with_quarantine_reason(raw: DataFrame, origin: Sequence[str]) -> DataFrame:
     return numbered.withColumn("reason", reason).select(*rows.columns)
 
 
+def with_date(transactions: DataFrame) -> DataFrame:
+    """Add the ``schemas.DATE`` column."""
+    return transactions.withColumn(schemas.DATE, F.to_date("transaction_timestamp"))
+
+
 def defect() -> Column:
     """What makes a delivery unusable on its own, or null."""
     return F.when(F.col("user_id").isNull(), MISSING_USER).when(F.col("transaction_timestamp").isNull(), MISSING_TIME)

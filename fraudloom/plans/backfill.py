@@ -11,12 +11,12 @@ from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.functions.clock import instant
 from fraudloom.operators.history import history_since
 from fraudloom.operators.scoring import risk_scores
+from fraudloom.operators.validation import with_date
+from fraudloom.schemas import DATE
 from fraudloom.sources import filesystem
 from fraudloom.sources.scratch import Scratch
 from fraudloom.sources.tables import replace_partitioned_table
 
-DATE = "transaction_date"
-
 
 class DailyScores:
     """Risk scores in one Parquet folder per transaction date."""
@@ -67,7 +67,7 @@ class DailyScores:
 
     def _by_date(self, scores: DataFrame) -> DataFrame:
         """Rebalancing gives a quiet date one file, while Spark splits a busy one over many tasks."""
-        dated = scores.withColumn(DATE, F.to_date("transaction_timestamp"))
+        dated = with_date(scores)
         self._written_schema = dated.schema
         return dated.hint("rebalance", DATE)
 

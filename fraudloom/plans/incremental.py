@@ -35,25 +35,23 @@ class Run(NamedTuple):
 class DetectorTables:
     """The stored findings of the three detectors.
 
-    A run writes one batch to each table, then the history that the next run needs, and last its entry in ``runs``.
-    Only runs with that entry count, so after a stop the same run number is simply written again.
+    A run writes one batch to each table and the history that the next run needs, and last its entry in the run log.
+    Only runs up to the log's latest entry count, so after a stop the same run number is simply written again.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        self._runs = BatchTable(spark, filesystem.join(root, "runs"))
+        self._log = BatchTable(spark, filesystem.join(root, "run_log"))
         self._tables = {kind: BatchTable(spark, filesystem.join(root, name)) for kind, name in TABLE_NAMES.items()}
 
     def read(self) -> dict[Archetype, DataFrame]:
         """Each detector's table."""
-        runs = self._runs.batches()
-        return {archetype: table.read(runs).drop(BATCH) for archetype, table in self._tables.items()}
+        return {archetype: table.drop(BATCH) for archetype, table in self._finished_batches().items()}
 
     def read_findings(self) -> DataFrame:
         """The three tables joined: every stored transaction with all findings and the ``run_number`` that stored it."""
-        runs = self._runs.batches()
-        findings, *others = (table.read(runs) for table in self._tables.values())
+        findings, *others = self._finished_batches().values()
         for table in others:
             own_columns = [name for name in table.columns if name not in findings.columns]
             findings = findings.join(table.select("transaction_id", *own_columns), "transaction_id")
@@ -72,29 +70,41 @@ class DetectorTables:
         Rows at or before the mark are skipped until a ``full_refresh``, which rebuilds the tables from nothing.
         With history, the result equals one run over everything stored; without, every user starts afresh.
         """
-        finished = [] if full_refresh else self._runs.batches()
-        if not finished:
-            for table in (self._runs, *self._tables.values()):
-                table.start_over()
-        number = len(finished) + 1
-        mark = self._runs.read(finished[-1:]).first().mark if finished else None
-
-        arrivals = transactions.select(*schemas.TRANSACTION)
+        if full_refresh and self._log.batches():
+            self._record(0, None)
+        last_run, mark = self._last_run()
+        number = last_run + 1
+
+        arrivals = transactions.select(*schemas.TRANSACTION, F.lit(True).alias("is_new"))
         history = []
         if mark:
             arrivals = arrivals.where(F.col("transaction_timestamp") > instant(mark))
-            history = [read_table(self.spark, self._history_path(number - 1))]
-        judged = detect_all(stack([arrivals.withColumn("is_new", F.lit(True)), *(history if with_history else ())]), config)
+            history = [read_table(self.spark, self._history_path(last_run))]
+        judged = detect_all(stack([arrivals, *history]) if with_history else arrivals, config)
         signals = scratch.keep(judged.where("is_new").drop("is_new"))
 
+        store = BatchTable.append if last_run else BatchTable.replace
         new_mark, *_ = run_together(
             partial(self._hand_over, stack([signals.select(*_HISTORY_COLUMNS), *history]), number, config),
-            *(partial(table.append, detector_table(signals, kind), number) for kind, table in self._tables.items()),
+            *(partial(store, table, detector_table(signals, kind), number) for kind, table in self._tables.items()),
         )
-        mark_column = instant(new_mark) if new_mark else F.lit(None).cast("timestamp_ntz")
-        self._runs.append(self.spark.range(0, 1, numPartitions=1).select(mark_column.alias("mark")), number)
+        self._record(number, new_mark)
         return Run(number, signals)
 
+    def _finished_batches(self) -> dict[Archetype, DataFrame]:
+        last_run, _ = self._last_run()
+        return {archetype: table.read(range(1, last_run + 1)) for archetype, table in self._tables.items()}
+
+    def _last_run(self) -> tuple[int, datetime | None]:
+        """The number and mark of the last finished run. The number is 0 before the first run and during a refresh."""
+        entries = self._log.batches()
+        return tuple(self._log.read(entries[-1:]).select("run_number", "mark").first()) if entries else (0, None)
+
+    def _record(self, number: int, mark: datetime | None) -> None:
+        mark_column = instant(mark) if mark else F.lit(None).cast("timestamp_ntz")
+        entry = self.spark.range(1, numPartitions=1).select(F.lit(number).alias("run_number"), mark_column.alias("mark"))
+        self._log.append(entry, max(self._log.batches(), default=0) + 1)
+
     def _hand_over(self, known: DataFrame, number: int, config: RiskConfig) -> datetime | None:
         """Store the history for the next run, so that it need not read the tables, and return the new mark."""
         mark = known.agg(F.max("transaction_timestamp")).first()[0]

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from fraudloom import schemas
 from fraudloom.config import DEFAULTS, RiskConfig
-from fraudloom.operators.relational import matching, not_matching, stack
+from fraudloom.operators.joins import absent_from
+from fraudloom.operators.relational import stack
 from fraudloom.operators.revision import revised_signals
-from fraudloom.operators.scoring import score_signals, scored_transactions
-from fraudloom.sources.scratch import Scratch
+from fraudloom.operators.scoring import as_score_table, scored_transactions, with_verdict
+from fraudloom.sources.scratch import Scratch, keep
 from fraudloom.sources.tables import KeyedTable
 
 
@@ -18,22 +19,19 @@ def merge_late_transactions(scores: KeyedTable, late: DataFrame, config: RiskCon
     Afterwards the table equals a rebuild. Only rows that differ are written, in one upsert, so a stopped or repeated
     merge does no harm. Returns the inserted rows and those whose score moved, with the old and the new score.
     """
-    stored = scores.read()
+    findings, former = F.struct(*schemas.FINDINGS), F.col("former")
+    # Each stored row carries its former findings through the detectors, which spares joining them back on.
+    stored = scored_transactions(scores.read(), findings.alias("former"))
     with Scratch(scores.spark) as scratch:
-        known = matching(stored.select("transaction_id"), late.select("transaction_id"))
-        added = scratch.keep(not_matching(late.select(*schemas.TRANSACTION), known))
-        signals = revised_signals(stack([scored_transactions(stored), added]), added, scratch, config)
-        revised = scratch.keep(score_signals(signals, config.scoring))
-        findings = F.struct(*schemas.FINDINGS)
-        former = matching(stored, revised.select("transaction_id")).select("transaction_id", findings.alias("former"))
-        differing = revised.join(former, "transaction_id", "left").where(~findings.eqNullSafe(F.col("former")))
-        written = scores.upsert(differing.drop("former"))
-    return _change_log(stored, written)
-
-
-def _change_log(before: DataFrame, written: DataFrame) -> DataFrame:
-    old, new = F.col("old_risk_score"), F.col("risk_score")
-    former = matching(before, written.select("transaction_id")).select("transaction_id", new.alias("old_risk_score"))
-    change_type = F.when(old.isNull(), "INSERTED").otherwise("UPDATED").alias("change_type")
-    moved = written.join(former, "transaction_id", "left").where(~old.eqNullSafe(new))
-    return moved.select("transaction_id", "user_id", change_type, old, new.alias("new_risk_score"))
+        added = scratch.keep(absent_from(late.select(*schemas.TRANSACTION), stored, "transaction_id"))
+        revised = with_verdict(revised_signals(stack([stored, added]), added, scratch, config), config.scoring)
+        differing = scratch.keep(revised.where(~findings.eqNullSafe(former)))
+        scores.upsert(as_score_table(differing))
+        change_log = differing.where(~former["risk_score"].eqNullSafe(F.col("risk_score"))).select(
+            "transaction_id",
+            "user_id",
+            F.when(former.isNull(), "INSERTED").otherwise("UPDATED").alias("change_type"),
+            former["risk_score"].alias("old_risk_score"),
+            F.col("risk_score").alias("new_risk_score"),
+        )
+        return keep(change_log)

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from fraudloom import schemas
 from fraudloom.operators import labels, triage
+from fraudloom.operators.joins import join_lookup, matching
 from fraudloom.operators.profiles import observed_spending
-from fraudloom.operators.relational import matching
-from fraudloom.operators.skew import join_lookup
 from fraudloom.session import run_together
 from fraudloom.sources import filesystem
 from fraudloom.sources.scratch import Scratch, keep
@@ -27,7 +26,7 @@ class CaseTable:
         accepted = decisions.where(triage.is_accepted()).select(*triage.CASE_COLUMNS)
         with Scratch(self.spark) as scratch:
             run_together(
-                lambda: self.cases.merge(accepted, triage.latest_decision_first(), scratch),
+                lambda: self.cases.merge(accepted, triage.DECISION_ORDER, scratch, latest=True),
                 lambda: self.rejected.merge(decisions.where(~triage.is_accepted()), ["decided_at"], scratch),
             )
 
@@ -49,7 +48,7 @@ class LabelTable:
             *(F.lit(None).cast(schemas.FRAUD_REPORTS[name]).alias(name) for name in ("report_id", "reported_at")),
         )
         with Scratch(self.spark) as scratch:
-            self.labels.merge(original, labels.latest_report_first(), scratch)
+            self.labels.merge(original, labels.REPORT_ORDER, scratch, latest=True)
 
     def merge_reports(self, reports: DataFrame) -> None:
         """Let the latest decided report replace a transaction's labels, in whatever order the reports come."""
@@ -62,7 +61,7 @@ class LabelTable:
             is_known = F.col("label_source").isNotNull()
             updates, strays = tagged.where(is_known).select(*stored.columns), tagged.where(~is_known)
             run_together(
-                lambda: self.labels.merge(updates, labels.latest_report_first(), scratch),
+                lambda: self.labels.merge(updates, labels.REPORT_ORDER, scratch, latest=True),
                 lambda: self.unmatched.merge(strays.select(*reports.columns), ["reported_at"], scratch),
             )
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudloom import schemas
 from fraudloom.config import DEFAULTS, RiskConfig
+from fraudloom.operators.validation import with_date
 from fraudloom.queries import inputs
 from fraudloom.sources import filesystem
 from fraudloom.sources.inputs import stream_input
@@ -24,7 +25,7 @@ def stream_valid_transactions(
     """Validate and deduplicate arriving transaction files, marking rows that came too late for live scoring."""
     job = ValidationStream(spark, _root(spark, output_dir, "validation"))
     job.run(stream_input(spark, data_dir, "raw_transactions"), interval)
-    return job.transactions.read()
+    return job.transactions.read().drop(schemas.DATE)
 
 
 def stream_impossible_travel(
@@ -97,7 +98,7 @@ def stream_score_feed(
 ) -> DataFrame:
     """Score the live feed, starting from each user's stored history."""
     with Scratch(spark) as scratch:
-        history = scratch.keep(inputs.valid(spark, data_dir))
+        history = scratch.keep(with_date(inputs.valid(spark, data_dir)))
         job = FeedScoringStream(spark, _root(spark, output_dir, "feed_scores"), history, config)
         job.run(stream_input(spark, data_dir, "feed_messages"), interval)
     return job.scores.read().select(*schemas.HEAD, *schemas.KEY_EVIDENCE, *FLAGS, *schemas.VERDICT)

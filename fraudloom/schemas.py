@@ -85,6 +85,9 @@ TRAVEL_METRICS = ("time_gap_hours", "distance_miles", "ground_speed_mph")
 VELOCITY_METRICS = ("txn_count_60s", "amount_sum_60s", "amount_avg_60s")
 BASELINE_METRICS = ("rolling_avg_30d", "rolling_std_30d", "txn_count_30d")
 
+# The date of ``transaction_timestamp``. Spark skips Parquet files by a date column, but not by a zoneless time.
+DATE = "transaction_date"
+
 # The one figure per detector that is compared with its threshold.
 KEY_EVIDENCE = ("ground_speed_mph", "txn_count_60s", "z_score")
 

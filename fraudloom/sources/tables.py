@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fraudloom.operators.relational import matching, not_matching, stack
+from fraudloom.operators.joins import matching
+from fraudloom.operators.relational import stack
 from fraudloom.operators.skew import first_per_key
 from fraudloom.sources import filesystem
 from fraudloom.sources.scratch import Scratch
@@ -65,16 +66,24 @@ class BatchTable:
     def folder(self, number: int) -> str:
         return filesystem.join(self.path, f"{BATCH}={number}")
 
+    def size_in_bytes(self, numbers: Sequence[int]) -> int:
+        return sum(filesystem.size_in_bytes(self.spark, self.folder(number)) for number in numbers)
+
     def append(self, rows: DataFrame, number: int) -> DataFrame:
         """Store a batch and return it as read back."""
         rows.write.parquet(self.folder(number), mode="overwrite")
         self._written_schema = rows.schema
         return self.read([number]).drop(BATCH)
 
-    def start_over(self) -> None:
-        """Overwrite the table with one that has no batches."""
-        if filesystem.subfolders(self.spark, self.path):
-            replace_partitioned_table(self.spark.range(0).withColumn(BATCH, F.lit(0)), self.path, BATCH)
+    def replace(self, rows: DataFrame, number: int) -> DataFrame:
+        """Store a batch in place of all batches so far, and return it as read back."""
+        if not filesystem.subfolders(self.spark, self.path):
+            return self.append(rows, number)
+        replace_partitioned_table(rows.withColumn(BATCH, F.lit(number)), self.path, BATCH)
+        # That write marks only the table's folder as complete, and makes no batch folder if there are no rows.
+        rows.limit(0).write.parquet(self.folder(number), mode="append")
+        self._written_schema = rows.schema
+        return self.read([number]).drop(BATCH)
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all, with their number in the column ``batch``."""
@@ -95,20 +104,24 @@ class Merge(NamedTuple):
 
 
 class KeyedTable:
-    """A table with one row per key: a snapshot, overridden by later batches of changed and removed rows.
+    """A table with one row per key, in which an upsert writes only its changes.
 
-    An upsert writes only its changes. Every ``COMPACT_AFTER`` upserts they are folded into a new snapshot, so
-    reading stays cheap. Upserts are numbered; repeating one under its number gives the same table. Null is a key
-    value like any other.
+    It consists of a snapshot and, for each later upsert, a batch of new rows and a batch of *voided* keys, whose
+    older rows no longer count. Inserts void nothing, so reading is a plain scan with a small anti join. Upserts are
+    numbered; repeating one under its number gives the same table.
     """
 
-    COMPACT_AFTER = 32
+    # A new snapshot is written once this many upserts have added at least this share of the last one's size.
+    COMPACT_AFTER_UPSERTS = 32
+    COMPACT_AFTER_GROWTH = 0.25
 
     def __init__(self, spark: SparkSession, path: str, *key: str) -> None:
         self.spark = spark
-        self.key = key
+        self.key = list(key)
         self._snapshots = BatchTable(spark, filesystem.join(path, "snapshots"))
-        self._changes = BatchTable(spark, filesystem.join(path, "changes"))
+        self._additions = BatchTable(spark, filesystem.join(path, "additions"))
+        # Written last, so a complete batch here is what makes an upsert count.
+        self._voided = BatchTable(spark, filesystem.join(path, "voided"))
 
     def exists(self, before: int | None = None) -> bool:
         """Whether anything has been stored, or had been before the upsert numbered ``before``."""
@@ -116,66 +129,73 @@ class KeyedTable:
 
     def next_number(self) -> int:
         """The number that the next upsert gets unless it is given one."""
-        return max(self._snapshots.batches() + self._changes.batches(), default=-1) + 1
+        return max(self._snapshots.batches() + self._voided.batches(), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the upsert numbered ``before``."""
-        snapshot_number, change_numbers = self._live(before)
-        snapshot = self._snapshots.read(snapshot_number).drop(BATCH)
-        if not change_numbers:
-            return snapshot
-        changes = self._changes.read(change_numbers)
-        latest = first_per_key(changes, self.key, [F.desc(BATCH)]) if len(change_numbers) > 1 else changes
-        unchanged = not_matching(snapshot, changes.select(*self.key))
-        return unchanged.unionByName(latest.where(~F.col("_removed")).select(*snapshot.columns))
-
-    def upsert(self, rows: DataFrame, number: int | None = None, outdated: DataFrame | None = None) -> DataFrame:
-        """Insert or replace ``rows``, all or nothing, and return them as read back. No key may occur twice.
-
-        Stored rows that match a row of ``outdated`` in its columns are removed, unless ``rows`` replaces them.
+        return self._resolve(*self._live(before))
+
+    def upsert(self, rows: DataFrame, number: int | None = None, withdrawn: DataFrame | None = None) -> DataFrame:
+        """Insert or replace ``rows``, all or nothing, and return them as read back.
+
+        No key may occur twice, and null is a key value like any other. The keys found in ``withdrawn`` are removed
+        unless ``rows`` has them.
         """
         number = self.next_number() if number is None else number
-        snapshot_number, change_numbers = self._live(before=number)
-        if not snapshot_number:
+        if not self.exists(before=number):
             return self._snapshots.append(rows, number)
-        changes = rows.withColumn("_removed", F.lit(False))
-        if outdated is not None:
-            gone = not_matching(matching(self.read(before=number), outdated), rows.select(*self.key))
-            changes = stack([changes, gone.select(*self.key, F.lit(True).alias("_removed"))])
-        stored = self._changes.append(changes, number)
-        if len(change_numbers) + 1 >= self.COMPACT_AFTER:
-            self._compact(number, stored)
-        return stored.where(~F.col("_removed")).drop("_removed")
+        stored = self._additions.append(rows, number)
+        touched = stack(part.select(*self.key) for part in (stored, withdrawn) if part is not None)
+        self._commit(matching(self.read(before=number), touched), number)
+        return stored
 
     def merge(
-        self, candidates: DataFrame, order: Sequence[Column | str], scratch: Scratch, number: int | None = None
+        self, candidates: DataFrame, by: Sequence[str], scratch: Scratch, number: int | None = None, latest: bool = False
     ) -> Merge:
-        """Keep for every key whichever comes first in ``order``: the stored row or one of the candidates.
+        """Keep for every non-null key the row that is least in the columns ``by``, or greatest if ``latest`` is set.
 
         The stored row wins ties, so the table ends up the same however candidates are split, ordered or replayed.
+        Only the key and ``by`` columns of the stored rows are scanned, unless one of them is replaced.
         """
         number = self.next_number() if number is None else number
-        best = first_per_key(candidates, self.key, order)
+        best = first_per_key(candidates, self.key, [F.desc(name) if latest else F.asc(name) for name in by])
         if not self.exists(before=number):
-            stored = self.upsert(best, number)
+            stored = self._snapshots.append(best, number)
             return Merge(stored, stored.limit(0))
-        best = scratch.keep(best)
-        rivals = scratch.keep(matching(self.read(before=number), best.select(*self.key)))
-        contest = stack([rivals.withColumn("_new", F.lit(False)), best.withColumn("_new", F.lit(True))])
-        stored = self.upsert(first_per_key(contest, self.key, [*order, "_new"]).where("_new").drop("_new"), number)
-        return Merge(stored, matching(rivals, stored.select(*self.key)))
+        best, current, rank, held = scratch.keep(best), self.read(before=number), F.struct(*by), F.col("_held")
+        rivals = scratch.keep(matching(current, best.select(*self.key)).select(*self.key, rank.alias("_held")))
+        wins = held.isNull() | (rank > held if latest else rank < held)
+        stored = self._additions.append(best.join(rivals, self.key, "left").where(wins).select(*best.columns), number)
+        voided = self._commit(rivals.join(stored, self.key, "left_semi"), number)
+        return Merge(stored, stored.limit(0) if voided.isEmpty() else scratch.keep(matching(current, voided)))
 
     def superseded(self) -> list[str]:
         """Folders that neither a reader nor a retry of the last upsert needs; a retention job may expire them."""
         needed_snapshot, _ = self._live(before=self.next_number() - 1)
-        oldest_needed = max(needed_snapshot, default=0)
-        return [part.folder(n) for part in (self._snapshots, self._changes) for n in part.batches(oldest_needed)]
+        parts = (self._snapshots, self._additions, self._voided)
+        return [part.folder(number) for part in parts for number in part.batches(max(needed_snapshot, default=0))]
 
     def _live(self, before: int | None) -> tuple[list[int], list[int]]:
-        """Numbers of the latest snapshot, if there is one, and of the changes after it."""
+        """Numbers of the latest snapshot, if there is one, and of the upserts after it."""
         snapshot = self._snapshots.batches(before)[-1:]
-        return snapshot, [number for number in self._changes.batches(before) if snapshot and number > snapshot[0]]
-
-    def _compact(self, number: int, changes: DataFrame) -> None:
-        unchanged = not_matching(self.read(before=number), changes.select(*self.key))
-        self._snapshots.append(unchanged.unionByName(changes.where(~F.col("_removed")).drop("_removed")), number)
+        return snapshot, [number for number in self._voided.batches(before) if snapshot and number > snapshot[0]]
+
+    def _resolve(self, snapshot: list[int], upserts: list[int]) -> DataFrame:
+        rows = self._snapshots.read(snapshot)
+        if upserts:
+            voided = self._voided.read(upserts).withColumnsRenamed({n: f"_voided_{n}" for n in (*self.key, BATCH)})
+            same_key = [F.col(name).eqNullSafe(F.col(f"_voided_{name}")) for name in self.key]
+            is_older = F.col(BATCH) < F.col(f"_voided_{BATCH}")
+            rows = rows.unionByName(self._additions.read(upserts)).join(voided, [*same_key, is_older], "left_anti")
+        return rows.drop(BATCH)
+
+    def _commit(self, outdated: DataFrame, number: int) -> DataFrame:
+        """Void the keys of the outdated rows, compact if that is due, and return the keys as read back."""
+        voided = self._voided.append(outdated.select(*self.key), number)
+        snapshot, earlier = self._live(before=number)
+        upserts = [*earlier, number]
+        if len(upserts) >= self.COMPACT_AFTER_UPSERTS:
+            added, base = self._additions.size_in_bytes(upserts), self._snapshots.size_in_bytes(snapshot)
+            if added >= self.COMPACT_AFTER_GROWTH * base:
+                self._snapshots.append(self._resolve(snapshot, upserts), number)
+        return voided

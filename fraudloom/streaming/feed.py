@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from fraudloom import schemas
 from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.operators.feed import FEED_TRANSACTION, parse_messages
-from fraudloom.operators.relational import matching, not_matching, stack
+from fraudloom.operators.joins import absent_from, not_matching
+from fraudloom.operators.relational import stack
 from fraudloom.operators.revision import revised_signals
 from fraudloom.operators.scoring import score_signals, scored_transactions
-from fraudloom.operators.validation import is_late
+from fraudloom.operators.validation import is_late, with_date
 from fraudloom.session import run_together
+from fraudloom.sources import filesystem
 from fraudloom.sources.scratch import Scratch
 from fraudloom.sources.tables import Merge
+from fraudloom.streaming.history import RecentHistory
 from fraudloom.streaming.job import StreamJob
 
 
@@ -39,33 +42,36 @@ class FeedIngestStream(StreamJob):
 
 
 class FeedScoringStream(FeedIngestStream):
-    """Scores new, on-time feed transactions into ``scores``, with the valid transactions in ``history`` before them.
+    """Scores new, on-time feed transactions into ``scores``. Late ones are set aside in ``late``.
 
-    Late transactions are set aside in ``late``, and those that ``history`` already has are left to it.
+    ``history`` holds the valid transactions, with their dates, from before the feed began. They count as their
+    users' history, and the feed's repeats of them are not scored.
     """
 
     def __init__(self, spark: SparkSession, root: str, history: DataFrame, config: RiskConfig = DEFAULTS) -> None:
         super().__init__(spark, root)
-        self.history = history.select(*schemas.TRANSACTION)
+        self.history = history.select(*schemas.TRANSACTION, schemas.DATE)
         self.config = config
         self.scores = self._table("scores", "transaction_id")
         self.late = self._table("late_transactions", "transaction_id")
+        self._recent = RecentHistory(spark, filesystem.join(root, "older_history"), config.reach)
 
     def process(self, batch: DataFrame, number: int, scratch: Scratch) -> None:
         arrived, replaced = self._admit(batch, number, scratch)
         late = is_late("received_at")
         run_together(
             lambda: self._score(arrived.where(~late), replaced, number, scratch),
-            lambda: self.late.upsert(arrived.where(late), number, outdated=replaced.select("transaction_id")),
+            lambda: self.late.upsert(arrived.where(late), number, withdrawn=replaced),
         )
 
     def _score(self, on_time: DataFrame, replaced: DataFrame, number: int, scratch: Scratch) -> None:
-        in_history = matching(self.history.select("transaction_id"), on_time.select("transaction_id"))
-        taken = scratch.keep(not_matching(on_time.select(*schemas.PAYMENT), in_history))
-        replaced_ids = replaced.select("transaction_id")
+        taken = scratch.keep(absent_from(with_date(on_time.select(*schemas.PAYMENT)), self.history, "transaction_id"))
         from_feed = [taken]
         if self.scores.exists(before=number):
-            from_feed.append(not_matching(scored_transactions(self.scores.read(before=number)), replaced_ids))
+            scored = scored_transactions(self.scores.read(before=number), F.col(schemas.DATE))
+            from_feed.append(not_matching(scored, replaced.select("transaction_id")))
+        changes = stack([taken, replaced])
         known = stack([self.history, stack(from_feed).withColumn("from_feed", F.lit(True))])
-        revised = revised_signals(known, stack([taken, replaced]), scratch, self.config).where("from_feed")
-        self.scores.upsert(score_signals(revised, self.config.scoring), number, outdated=replaced_ids)
+        revised = revised_signals(self._recent.trim(known, changes, number), changes, scratch, self.config)
+        scores = score_signals(revised.where("from_feed"), self.config.scoring)
+        self.scores.upsert(with_date(scores), number, withdrawn=replaced)

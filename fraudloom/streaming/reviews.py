@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from fraudloom import schemas
 from fraudloom.operators import triage, validation
+from fraudloom.operators.joins import join_lookup, matching
 from fraudloom.operators.labels import report_matches
-from fraudloom.operators.relational import matching, stack
-from fraudloom.operators.skew import join_lookup
+from fraudloom.operators.relational import stack
 from fraudloom.session import run_together
 from fraudloom.sources.scratch import Scratch
 from fraudloom.streaming.job import StreamJob
@@ -65,9 +65,7 @@ class ReportMatchStream(StreamJob):
         )
         due = reports.stored
         if self.reports.exists(before=number):
-            arrived_ids = transactions.stored.select("transaction_id")
-            waiting = join_lookup(self.reports.read(before=number), arrived_ids, "transaction_id", ["report_id"], "inner")
-            due = scratch.keep(stack([due, waiting]))
+            earlier, arrived_ids = self.reports.read(before=number), transactions.stored.select("transaction_id")
+            due = scratch.keep(stack([due, join_lookup(earlier, arrived_ids, "transaction_id", ["report_id"], "inner")]))
         concerned = matching(self.transactions.read(before=number + 1), due.select("transaction_id").distinct())
-        matches = report_matches(due, scratch.keep(concerned))
-        self.matches.upsert(matches, number, outdated=transactions.replaced.select("transaction_id"))
+        self.matches.upsert(report_matches(due, scratch.keep(concerned)), number, withdrawn=due)

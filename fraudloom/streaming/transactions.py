@@ -18,13 +18,15 @@ from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.functions.clock import floor_to
 from fraudloom.functions.exact import sum_money_if
 from fraudloom.operators import detectors, validation
-from fraudloom.operators.relational import matching, stack
+from fraudloom.operators.joins import matching
+from fraudloom.operators.relational import stack
 from fraudloom.operators.revision import AFFECTED, surroundings
 from fraudloom.operators.scoring import with_verdict
 from fraudloom.session import run_together
 from fraudloom.sources import filesystem
 from fraudloom.sources.scratch import Scratch
 from fraudloom.sources.tables import BatchTable, Merge
+from fraudloom.streaming.history import RecentHistory
 from fraudloom.streaming.job import StreamJob
 from fraudloom.vocabulary import CRITICAL, DRIFT, TRAVEL, VELOCITY, Archetype
 
@@ -56,7 +58,8 @@ class ValidationStream(StreamJob):
 
     def _admit(self, batch: DataFrame, number: int, scratch: Scratch) -> Merge:
         rows = validation.deliveries(batch).withColumn("reason", validation.defect())
-        usable = rows.where(F.col("reason").isNull()).drop("reason").withColumn("is_late", validation.is_late())
+        usable = rows.where(F.col("reason").isNull()).drop("reason")
+        usable = validation.with_date(usable.withColumn("is_late", validation.is_late()))
         admitted, _ = run_together(
             lambda: self.transactions.merge(usable, ["ingested_at"], scratch, number),
             lambda: self.quarantine.append(rows.where(F.col("reason").isNotNull()), number),
@@ -71,28 +74,30 @@ class _DetectionStream(ValidationStream):
         super().__init__(spark, root)
         self.late = self._table("late_transactions", "transaction_id")
         self._detection = detection
+        self._recent = RecentHistory(spark, filesystem.join(root, "older_history"), detection.reach)
 
     def process(self, batch: DataFrame, number: int, scratch: Scratch) -> None:
-        admitted = self._admit(batch, number, scratch)
-        replaced_ids = admitted.replaced.select("transaction_id")
+        arrived, replaced = self._admit(batch, number, scratch)
         run_together(
-            lambda: self._publish(self._judge(admitted, number, scratch), admitted.replaced, number, scratch),
-            lambda: self.late.upsert(admitted.stored.where("is_late"), number, outdated=replaced_ids),
+            lambda: self._judge(arrived, replaced, number, scratch),
+            lambda: self.late.upsert(arrived.where("is_late"), number, withdrawn=replaced),
         )
 
-    @abstractmethod
-    def _publish(self, judged: DataFrame, replaced: DataFrame, number: int, scratch: Scratch) -> None:
-        """Store the new findings, given also the deliveries that no longer count."""
-
-    def _judge(self, admitted: Merge, number: int, scratch: Scratch) -> DataFrame:
-        """Findings for the on-time transactions that this micro-batch brought or may have affected."""
+    def _judge(self, arrived: DataFrame, replaced: DataFrame, number: int, scratch: Scratch) -> None:
+        """Publish findings for the on-time transactions that this micro-batch brought or may have affected."""
         detect, reach, uses_previous = self._detection
         on_time = ~F.col("is_late")
-        if not self.transactions.exists(before=number):
-            return detect(admitted.stored.where(on_time))
-        history = self.transactions.read(before=number + 1).where(on_time)
-        changes = stack([admitted.stored, admitted.replaced]).where(on_time)
-        return detect(surroundings(history, changes, reach, uses_previous, scratch)).where(AFFECTED)
+        if self.transactions.exists(before=number):
+            changes = stack([arrived, replaced]).where(on_time)
+            history = self._recent.trim(self.transactions.read(before=number + 1).where(on_time), changes, number)
+            nearby = surroundings(history, changes, reach, uses_previous, scratch)
+        else:
+            nearby = arrived.where(on_time).withColumn(AFFECTED, F.lit(True))
+        self._publish(detect(nearby).where(AFFECTED), stack([nearby.where(AFFECTED), replaced]), number)
+
+    @abstractmethod
+    def _publish(self, judged: DataFrame, outdated: DataFrame, number: int) -> None:
+        """Store the new findings in place of whatever was found before for the ``outdated`` transactions."""
 
 
 class AlertStream(_DetectionStream):
@@ -109,11 +114,9 @@ class AlertStream(_DetectionStream):
         self.archetype = archetype
         self.alerts = self._table("alerts", "transaction_id")
 
-    def _publish(self, judged: DataFrame, replaced: DataFrame, number: int, scratch: Scratch) -> None:
-        flag = self.archetype.flag
-        judged = scratch.keep(judged.select(*ALERT_COLUMNS[self.archetype], flag))
-        rejudged_ids = stack([judged, replaced]).select("transaction_id")
-        self.alerts.upsert(judged.where(flag).drop(flag), number, outdated=rejudged_ids)
+    def _publish(self, judged: DataFrame, outdated: DataFrame, number: int) -> None:
+        alerts = judged.where(self.archetype.flag).select(*ALERT_COLUMNS[self.archetype])
+        self.alerts.upsert(alerts, number, withdrawn=outdated)
 
 
 class MonitorStream(_DetectionStream):
@@ -125,22 +128,21 @@ class MonitorStream(_DetectionStream):
         self.verdicts = self._table("verdicts", "transaction_id")
         self.hourly = self._table("hourly", "hour_start", "country")
 
-    def _publish(self, judged: DataFrame, replaced: DataFrame, number: int, scratch: Scratch) -> None:
+    def _publish(self, judged: DataFrame, outdated: DataFrame, number: int) -> None:
         hour = floor_to(F.col("transaction_timestamp"), timedelta(hours=1)).alias("hour_start")
         verdicts = with_verdict(judged, self.config.scoring).select(
-            "transaction_id", hour, "country", "amount", "detected_fraud", "risk_tier"
+            "transaction_id", schemas.DATE, hour, "country", "amount", "detected_fraud", "risk_tier"
         )
-        verdicts = self.verdicts.upsert(verdicts, number, outdated=replaced.select("transaction_id"))
-        # Touched hours are counted afresh rather than adjusted, so no row can ever count twice.
-        touched = F.broadcast(stack([verdicts.select("hour_start"), replaced.select(hour)]).distinct())
-        counts = (
-            matching(self.verdicts.read(before=number + 1), touched)
-            .groupBy("hour_start", "country")
-            .agg(
-                F.count("*").alias("transactions"),
-                F.count_if("detected_fraud").alias("alerts"),
-                F.count_if(F.col("risk_tier") == CRITICAL).alias("critical_alerts"),
-                sum_money_if(F.col("detected_fraud"), F.col("amount")).alias("alert_amount"),
-            )
+        verdicts = self.verdicts.upsert(verdicts, number, withdrawn=outdated)
+        touched = outdated.select(hour, "country").distinct()
+        if self.verdicts.exists(before=number):
+            # Touched hours are counted afresh rather than adjusted, so no row can ever count twice.
+            first_date = outdated.agg(F.min(schemas.DATE)).first()[0]
+            verdicts = matching(self.verdicts.read(before=number + 1).where(F.col(schemas.DATE) >= first_date), touched)
+        counts = verdicts.groupBy("hour_start", "country").agg(
+            F.count("*").alias("transactions"),
+            F.count_if("detected_fraud").alias("alerts"),
+            F.count_if(F.col("risk_tier") == CRITICAL).alias("critical_alerts"),
+            sum_money_if(F.col("detected_fraud"), F.col("amount")).alias("alert_amount"),
         )
-        self.hourly.upsert(counts, number, outdated=touched)
+        self.hourly.upsert(counts, number, withdrawn=touched)

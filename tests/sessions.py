@@ -4,7 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from fraudloom.operators.skew import MAX_BROADCAST_ROWS_SETTING, MIN_HOT_ROWS_SETTING
+from fraudloom.operators.joins import MAX_BROADCAST_ROWS_SETTING
+from fraudloom.operators.skew import MIN_HOT_ROWS_SETTING
 
 # These make small inputs behave like huge ones: hot keys are divided, and lookups are not broadcast.
 SKEWED = {MIN_HOT_ROWS_SETTING: "8", MAX_BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}

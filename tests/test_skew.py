@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from fraudloom.operators import skew
+from fraudloom.operators import joins, skew
 from fraudloom.operators.history import Frame, with_history
 from tests.builders import MICROSECOND, MINUTE, SECOND, payment, transactions
 from tests.compare import assert_same_rows, records
@@ -88,13 +88,22 @@ def test_running_totals_continue_across_segments(any_spark):
 def test_a_lookup_join_equals_a_plain_join(any_spark, how):
     facts = one_third_hot(any_spark, 900)
     lookup = any_spark.createDataFrame([("hot", 1), ("2", 2), ("absent", 3)], "key string, value int")
-    assert_same_rows(skew.join_lookup(facts, lookup, "key", ["id"], how), facts.join(lookup, "key", how))
+    assert_same_rows(joins.join_lookup(facts, lookup, "key", ["id"], how), facts.join(lookup, "key", how))
 
 
 def test_a_large_lookup_spreads_a_hot_key_over_many_tasks(spark):
     session = session_with(spark, SKEWED | {"spark.sql.adaptive.enabled": "false"})
     lookup = session.createDataFrame([("hot",)], "key string")
-    joined = skew.join_lookup(one_third_hot(session, 9000), lookup, "key", ["id"], "inner")
+    joined = joins.join_lookup(one_third_hot(session, 9000), lookup, "key", ["id"], "inner")
     per_task = Counter(records(joined.select(F.spark_partition_id())))
     assert per_task.total() == 3000
     assert max(per_task.values()) < 1000
+
+
+@pytest.mark.parametrize("filter_words", [1, 2**21])
+def test_matching_is_exact_however_full_the_bloom_filter_is(skewed_spark, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "_BLOOM_WORDS", filter_words)
+    rows = skewed_spark.range(5000).select(F.nullif("id", F.lit(7)).alias("key"))
+    wanted = [None, *range(0, 6000, 50)]
+    keys = skewed_spark.createDataFrame([(key,) for key in wanted * 2], "key int")
+    assert Counter(records(joins.matching(rows, keys))) == Counter((key,) for key in wanted[:101])

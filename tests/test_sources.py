@@ -104,23 +104,24 @@ def test_a_half_written_batch_is_ignored_and_then_replaced(spark, tmp_path):
     assert records(table.read()) == [("a", 1, 1)]
     table.append(pairs(spark, ("b", 2)), 2)
     assert sorted(records(BatchTable(spark, str(tmp_path)).read())) == [("a", 1, 1), ("b", 2, 2)]
-    table.start_over()
-    assert table.batches() == []
+    for rows in ([("c", 3)], []):
+        table.replace(pairs(spark, *rows), 1)
+        assert records(BatchTable(spark, str(tmp_path)).read(), "key", "value") == rows
 
 
 def test_upserts_removals_and_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "COMPACT_AFTER", 3)
+    monkeypatch.setattr(KeyedTable, "COMPACT_AFTER_UPSERTS", 3)
     table = KeyedTable(spark, str(tmp_path), "key")
     table.upsert(pairs(spark, ("a", 1), ("b", 1), ("c", 5), (None, 1)))
     table.upsert(pairs(spark, (None, 2), ("d", 2)))
-    table.upsert(pairs(spark, ("a", 3)), outdated=pairs(spark, ("", 1)).select("value"))
+    table.upsert(pairs(spark, ("a", 3)), withdrawn=pairs(spark, ("a", 0), ("b", 0), ("z", 0)))
     assert by_id(table.read(), "value", "key") == {"a": 3, "c": 5, "d": 2, None: 2}
-    table.upsert(pairs(spark, ("b", 4)), outdated=pairs(spark, ("d", 0)).select("key"))
+    table.upsert(pairs(spark, ("b", 4)), withdrawn=pairs(spark, ("d", 0)))
     assert table.superseded() == []
     table.upsert(pairs(spark, ("c", 6)))
     assert by_id(KeyedTable(spark, str(tmp_path), "key").read(), "value", "key") == {"a": 3, "b": 4, "c": 6, None: 2}
     assert by_id(table.read(before=1), "value", "key") == {"a": 1, "b": 1, "c": 5, None: 1}
-    assert len(table.superseded()) == 3
+    assert len(table.superseded()) == 5
 
 
 def test_a_merge_stores_only_winners_and_reports_what_they_replaced(spark, tmp_path):

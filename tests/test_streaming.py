@@ -4,12 +4,14 @@ from pathlib import Path
 
 import pytest
 
+from fraudloom.operators.validation import with_date
 from fraudloom.queries import streams
 from fraudloom.sources.inputs import FILES_PER_BATCH_SETTING, stream_input
 from fraudloom.streaming.feed import FeedIngestStream
+from fraudloom.streaming.history import RecentHistory
 from fraudloom.streaming.transactions import AlertStream, ValidationStream
 from fraudloom.vocabulary import TRAVEL
-from tests.builders import DAY, HOUR, MICROSECOND, START, awkward_tables, deliver, payment
+from tests.builders import DAY, HOUR, MICROSECOND, START, awkward_tables, deliver, payment, transactions
 from tests.compare import assert_matches_sql, by_id, records
 from tests.faults import stopped_while_writing
 from tests.sessions import session_with
@@ -41,7 +43,7 @@ def test_shuffled_files_and_a_stop_do_not_change_the_result(spark, tmp_path, job
         return job(spark, str(data), str(tmp_path / "out"))
 
     deliver_third_and_run(0)
-    with stopped_while_writing(f"/{last_table}/changes/batch=1"):
+    with stopped_while_writing(f"/{last_table}/voided/batch=1"):
         deliver_third_and_run(1)
     assert_matches_sql(deliver_third_and_run(2), job.__name__, data)
 
@@ -85,3 +87,29 @@ def test_a_bad_message_is_quarantined_once_with_its_payload(spark, tmp_path):
         deliver(tmp_path, "feed_messages", [{"message_id": 1, "received_at": START, "payload": "heartbeat"}] * 2)
         job.run(stream_input(spark, str(tmp_path), "feed_messages"))
     assert records(job.quarantine.read()) == [(1, START, "heartbeat", "not one JSON object")]
+
+
+def test_old_history_shrinks_to_each_users_last_transaction_until_a_change_reaches_back(spark, tmp_path):
+    recent = RecentHistory(spark, str(tmp_path), reach=DAY)
+    payments = [payment(f"day {day}", day * DAY) for day in (0, 10, 20, 95)]
+
+    def days_read_after_adding(day: int, number: int) -> list[int]:
+        payments.append(payment(f"day {day}", day * DAY))
+        trimmed = recent.trim(with_date(transactions(spark, payments)), transactions(spark, payments[-1:]), number)
+        return sorted((time - START).days for (time,) in records(trimmed, "transaction_timestamp"))
+
+    assert days_read_after_adding(100, number=0) == [20, 95, 100]
+    assert days_read_after_adding(101, number=1) == [20, 95, 100, 101]
+    assert days_read_after_adding(200, number=2) == [101, 200]
+    assert days_read_after_adding(150, number=3) == [101, 150, 200]
+    assert days_read_after_adding(201, number=4) == [150, 200, 201]
+    assert days_read_after_adding(5, number=5) == [0, 5, 10, 20, 95, 100, 101, 150, 200, 201]
+    assert days_read_after_adding(300, number=6) == [201, 300]
+
+
+def test_files_in_order_of_arrival_give_the_batch_result_on_the_plans_for_huge_inputs(skewed_spark, tmp_path):
+    rows = sorted(awkward_tables()["raw_transactions"], key=lambda row: row["ingested_at"])
+    for start, end in [(0, 700), (700, 1100), (1100, len(rows))]:
+        deliver(tmp_path, "raw_transactions", rows[start:end])
+        hourly = streams.stream_alert_monitor(skewed_spark, str(tmp_path), str(tmp_path / "out"))
+    assert_matches_sql(hourly, "stream_alert_monitor", tmp_path)

@@ -77,7 +77,7 @@ def test_empty_repeated_and_stopped_runs_neither_lose_nor_double_rows(spark, tmp
     load(tables, [])
     load(tables, first)
     load(tables, first)
-    with stopped_while_writing("runs/batch=4"):
+    with stopped_while_writing("run_log/batch=4"):
         load(tables, [*first, payment("new", DAY)])
     assert by_id(tables.read_findings(), "run_number") == {"ancient": 2, "mark": 2}
     load(DetectorTables(spark, str(tmp_path)), [*first, payment("at mark"), payment("new", DAY)])
@@ -107,7 +107,7 @@ def test_a_repair_reaches_distant_neighbours_and_survives_stops_and_replays(spar
     late = transactions(spark, [payment("late", city="Elsewhere")])
     table = KeyedTable(spark, str(tmp_path), "transaction_id")
     table.upsert(risk_scores(transactions(spark, on_time)))
-    with stopped_while_writing("changes/batch=1"):
+    with stopped_while_writing("voided/batch=1"):
         merge_late_transactions(table, late)
     assert records(merge_late_transactions(table, late)) == [("late", "user", "INSERTED", None, 0)]
     assert merge_late_transactions(table, late).isEmpty()
@@ -130,7 +130,7 @@ def test_cases_do_not_depend_on_how_decisions_arrive(spark, awkward_dir, tmp_pat
     newer, older = halves(decisions, "decision_id")
     table = CaseTable(spark, str(tmp_path))
     table.record(newer)
-    with stopped_while_writing("cases/changes/batch=1"):
+    with stopped_while_writing("cases/voided/batch=1"):
         table.record(older)
     table.record(older)
     assert_matches_sql(table.cases.read(), "record_dispositions", awkward_dir)
@@ -155,7 +155,7 @@ def test_a_second_profile_refresh_changes_no_value(spark, awkward_dir, tmp_path)
     scores = keep(inputs.scores(spark, awkward_dir))
     table = ProfileTable(spark, str(tmp_path))
     table.add_stated(read_input(spark, awkward_dir, "user_profiles"))
-    with stopped_while_writing("changes/batch=1"):
+    with stopped_while_writing("voided/batch=1"):
         table.refresh(scores)
     first = table.refresh(scores)
     assert_matches_sql(first, "refresh_user_profiles", awkward_dir)
