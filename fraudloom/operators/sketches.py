@@ -3,18 +3,20 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SIGNALS = ("amount", "ground_speed_mph", "z_score")
 DIMENSIONS = ("user_id", "merchant_name", "city")
 
 # A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
-# 2**15 registers give distinct counts a standard error of 0.6%.
-DISTINCT_REGISTER_BITS = 15
+QUANTILE_ACCURACY = 5_000
+# 2**14 registers give distinct counts a standard error of 0.8%.
+DISTINCT_REGISTER_BITS = 14
 # Tracking this many values keeps a count's error below 0.03% of all rows.
 TRACKED_VALUES = 10_000
+# Frequency sketches are first merged within this many groups, so that no task gets one from every partition.
+_MERGE_GROUPS = 512
 
 
 def approx_signal_quantiles(scores: DataFrame, permilles: Sequence[int] = (500, 900, 990, 999)) -> DataFrame:
@@ -62,15 +64,22 @@ def approx_heavy_hitters(alerts: DataFrame, min_share: float = 0.005) -> DataFra
     if not 0.003 <= min_share <= 1:
         raise ValueError("the sketch resolves shares from 0.003 to 1")
     cut = 0.9 * min_share
-    most_frequent = (
-        F.struct(
-            F.lit(name).alias("dimension"),
-            F.expr(f"approx_top_k({name}, {math.ceil(1 / cut)}, {TRACKED_VALUES})").alias("items"),
-        )
-        for name in DIMENSIONS
+    groups = alerts.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+        F.count("*").alias("alerts"),
+        *(F.expr(f"approx_top_k_accumulate({name}, {TRACKED_VALUES})").alias(name) for name in DIMENSIONS),
+    )
+
+    def most_frequent(name: str) -> Column:
+        items = F.expr(f"approx_top_k_estimate({name}, {math.ceil(1 / cut)})")
+        return F.struct(F.lit(name).alias("dimension"), items.alias("items"))
+
+    # Grouping by a constant, unlike a global aggregate, gives no row when there is no sketch to merge.
+    merged = groups.groupBy(F.lit("all")).agg(
+        F.sum("alerts").alias("total_alerts"),
+        *(F.expr(f"approx_top_k_combine({name}, {TRACKED_VALUES})").alias(name) for name in DIMENSIONS),
     )
     return (
-        alerts.agg(F.count("*").alias("total_alerts"), F.array(*most_frequent).alias("dimensions"))
+        merged.withColumn("dimensions", F.array(*map(most_frequent, DIMENSIONS)))
         .select("total_alerts", F.inline("dimensions"))
         .select("dimension", F.inline("items").alias("value", "estimated_alerts"), "total_alerts")
         .where(F.col("value").isNotNull() & (F.col("estimated_alerts") >= cut * F.col("total_alerts")))

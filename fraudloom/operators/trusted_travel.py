@@ -6,16 +6,17 @@ window can express, so Spark partitions and sorts the rows and a small Arrow-bat
 
 A hot user is cut into segments, and each segment must start from the anchor that the one before ends on. All
 segments are walked at once from a guess, and then again from the anchors that those walks handed on. Two walks
-agree for good once they trust the same transaction, so a few passes usually reveal the whole chain. The chain
-grows by at least one segment in every pass, and the result is exact.
+agree for good once they trust the same transaction, so a few passes usually reveal the whole chain. Guesses only
+affect speed: the known chain grows by at least one segment in every pass, and the result is exact.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.config import DEFAULTS, TravelRule
@@ -25,14 +26,21 @@ from fraudloom.functions.risk import exceeds
 from fraudloom.operators.skew import SEGMENT, plan_segments
 from fraudloom.sources.scratch import Scratch, keep
 
-FLAG = "flag_untrusted_travel"
 
-_WALK = ("user_id", SEGMENT)
-_STOP = ("moment", "transaction_id", "latitude", "longitude")
+class Anchor(NamedTuple):
+    """A trusted transaction."""
 
-# A user and a segment number; and the ``_STOP`` columns of an anchor, or None where there is no anchor yet.
+    moment: int
+    transaction_id: str
+    latitude: float
+    longitude: float
+
+
+# A walk covers one segment of one user.
 Walk = tuple[str, int]
-Anchor = Row | None
+Anchors = dict[Walk, Anchor | None]
+_WALK_COLUMNS = ("user_id", SEGMENT)
+_STOP_COLUMNS = (*_WALK_COLUMNS, *Anchor._fields)
 
 
 def trusted_location_travel(transactions: DataFrame, rule: TravelRule = DEFAULTS.travel) -> DataFrame:
@@ -41,59 +49,72 @@ def trusted_location_travel(transactions: DataFrame, rule: TravelRule = DEFAULTS
     position = F.struct("user_id", "moment", "transaction_id")
     segments = plan_segments(stops, "user_id", [position], ["transaction_id"])
     segment = F.zeroifnull(segments.locate([position])[0]) if segments else F.lit(0)
-    stops = stops.select("user_id", segment.alias(SEGMENT), *_STOP, F.lit(False).alias("inherited"))
+    stops = stops.withColumn(SEGMENT, segment).select(*_STOP_COLUMNS, F.lit(False).alias("inherited"))
     if segments:
         stops = keep(stops)
         with Scratch(stops.sparkSession) as scratch:
             anchors = _inherited_anchors(scratch.keep(stops.where(segments.is_hot())), rule)
         stops = stops.unionByName(_as_stops(anchors, stops))
-    judged = _walk(stops, rule).where(~F.col("inherited"))
-    return judged.select("transaction_id", "user_id", "anchor_transaction_id", "anchor_speed_mph", FLAG)
+    flag = exceeds(F.col("anchor_speed_mph"), rule.max_mph).alias("flag_untrusted_travel")
+    judged = _walk(stops, rule, only_ends=False).where(~F.col("inherited"))
+    return judged.select("transaction_id", "user_id", "anchor_transaction_id", "anchor_speed_mph", flag)
 
 
-def _inherited_anchors(stops: DataFrame, rule: TravelRule) -> dict[Walk, Anchor]:
+def _inherited_anchors(stops: DataFrame, rule: TravelRule) -> Anchors:
     """The anchor with which each segment really starts. A pass collects one row per segment."""
-    ended_on = _final_anchors(stops, rule)
-    walks = sorted(ended_on)
-    following = {walk: later for walk, later in pairwise(walks) if walk[0] == later[0]}
-    outcomes: dict[tuple[Walk, Anchor], Anchor] = {(walk, None): anchor for walk, anchor in ended_on.items()}
-    starts: dict[Walk, Anchor] = dict.fromkeys(set(walks) - set(following.values()))
+    ends = unaided_ends = _final_anchors(stops, rule)
+    following = {walk: later for walk, later in pairwise(sorted(ends)) if walk[0] == later[0]}
+    outcomes = {(walk, None): anchor for walk, anchor in ends.items()}
+    known: Anchors = dict.fromkeys(ends.keys() - following.values())
+    passes = 1
     while True:
         for walk, later in following.items():
-            if walk in starts and (walk, starts[walk]) in outcomes:
-                starts[later] = outcomes[walk, starts[walk]]
-        if len(starts) == len(walks):
-            return starts
-        guesses = {following[walk]: anchor for walk, anchor in ended_on.items() if walk in following} | starts
-        trials = {
-            walk: anchor for walk, anchor in guesses.items() if walk in following and (walk, anchor) not in outcomes
-        }
+            if walk in known and (walk, known[walk]) in outcomes:
+                known[later] = outcomes[walk, known[walk]]
+        if len(known) == len(unaided_ends):
+            return known
+        # Fresh guesses come after 2, 4, 8, ... passes, so that handing on gets ever longer to settle in between.
+        if passes > 1 and passes.bit_count() == 1:
+            ends = _moved_to_last_known_place(unaided_ends, known)
+        starts = {following[walk]: anchor for walk, anchor in ends.items() if walk in following} | known
+        trials = {walk: start for walk, start in starts.items() if walk in following and (walk, start) not in outcomes}
         first_stops = _as_stops(trials, stops)
-        chosen = stops.join(F.broadcast(first_stops.select(*_WALK)), list(_WALK), "left_semi")
-        ended_on = _final_anchors(chosen.unionByName(first_stops), rule)
-        outcomes |= {(walk, trials[walk]): anchor for walk, anchor in ended_on.items()}
+        tried = stops.join(F.broadcast(first_stops), list(_WALK_COLUMNS), "left_semi")
+        ends = _final_anchors(tried.unionByName(first_stops), rule)
+        outcomes |= {(walk, trials[walk]): anchor for walk, anchor in ends.items()}
+        passes += 1
+
+
+def _moved_to_last_known_place(ends: Anchors, known: Anchors) -> Anchors:
+    """Guess that each user stays put. One who pays every few minutes in several cities can never leave theirs."""
+    last_known = {user: known[user, segment] for user, segment in sorted(known)}
+    return {
+        walk: anchor._replace(latitude=place.latitude, longitude=place.longitude)
+        for walk, anchor in ends.items()
+        if anchor and (place := last_known[walk[0]])
+    }
 
 
-def _as_stops(anchors: dict[Walk, Anchor], like: DataFrame) -> DataFrame:
+def _as_stops(anchors: Anchors, like: DataFrame) -> DataFrame:
     """Anchors as extra rows. Each sorts first in its segment and is trusted there, having nothing before it."""
     rows = [(*walk, *anchor, True) for walk, anchor in anchors.items() if anchor]
     return like.sparkSession.createDataFrame(rows, like.schema)
 
 
-def _final_anchors(stops: DataFrame, rule: TravelRule) -> dict[Walk, Anchor]:
-    trusted = ~F.col(FLAG) & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    last_trusted = _walk(stops, rule).groupBy(*_WALK).agg(F.max(F.when(trusted, F.struct(*_STOP))))
-    return {(user, segment): anchor for user, segment, anchor in last_trusted.collect()}
+def _final_anchors(stops: DataFrame, rule: TravelRule) -> Anchors:
+    last_trusted = F.max(F.when(F.col("trusted"), F.struct(*Anchor._fields)))
+    ends = _walk(stops, rule, only_ends=True).groupBy(*_WALK_COLUMNS).agg(last_trusted)
+    return {(user, segment): anchor and Anchor(*anchor) for user, segment, anchor in ends.collect()}
 
 
-def _walk(stops: DataFrame, rule: TravelRule) -> DataFrame:
-    schema = f"{stops.schema.toDDL()}, anchor_transaction_id string, anchor_speed_mph double"
-    in_order = stops.repartition(*_WALK).sortWithinPartitions(F.xxhash64(*_WALK), *_WALK, "moment", "transaction_id")
-    walked = in_order.mapInPandas(_walker(rule.max_mph), schema)
-    return walked.withColumn(FLAG, exceeds(F.col("anchor_speed_mph"), rule.max_mph))
+def _walk(stops: DataFrame, rule: TravelRule, only_ends: bool) -> DataFrame:
+    schema = f"{stops.schema.toDDL()}, anchor_transaction_id string, anchor_speed_mph double, trusted boolean"
+    order = [F.xxhash64(*_WALK_COLUMNS), *_WALK_COLUMNS, "moment", "transaction_id"]
+    in_order = stops.repartition(*_WALK_COLUMNS).sortWithinPartitions(*order)
+    return in_order.mapInPandas(_walker(rule.max_mph, only_ends), schema)
 
 
-def _walker(max_mph: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _walker(max_mph: float, only_ends: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """The loop over one sorted partition. As a closure it is shipped whole, so executors need not have this package."""
 
     def miles(from_lat: float, from_lon: float, to_lat: float, to_lon: float) -> float:
@@ -104,17 +125,18 @@ def _walker(max_mph: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Da
     def walk_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current_walk = anchor_id = anchor_moment = anchor_position = None
         for batch in batches:
-            anchor_ids, speeds = [], []
-            for user, segment, moment, stop_id, lat, lon in zip(*(batch[name].tolist() for name in (*_WALK, *_STOP))):
+            verdicts = []
+            for user, segment, moment, stop_id, lat, lon in zip(*(batch[name].tolist() for name in _STOP_COLUMNS)):
                 if (user, segment) != current_walk:
                     current_walk, anchor_id = (user, segment), None
-                located, speed = not math.isnan(lat + lon), math.nan
-                if located and anchor_id is not None and moment > anchor_moment:
+                trusted, speed = not math.isnan(lat + lon), math.nan
+                if trusted and anchor_id is not None and moment > anchor_moment:
                     speed = miles(*anchor_position, lat, lon) / ((moment - anchor_moment) / MICROS_PER_HOUR)
-                anchor_ids.append(anchor_id)
-                speeds.append(speed)
-                if located and not speed > max_mph:
+                    trusted = speed <= max_mph
+                verdicts.append((anchor_id, speed, trusted))
+                if trusted:
                     anchor_id, anchor_moment, anchor_position = stop_id, moment, (lat, lon)
-            yield batch.assign(anchor_transaction_id=anchor_ids, anchor_speed_mph=speeds)
+            judged = batch.join(pd.DataFrame(verdicts, columns=["anchor_transaction_id", "anchor_speed_mph", "trusted"]))
+            yield judged.drop_duplicates([*_WALK_COLUMNS, "trusted"], keep="last") if only_ends else judged
 
     return walk_partition

@@ -5,13 +5,24 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from fraudloom.operators import calibration, evaluation, incidents, monitoring, reports, rings, sketches, triage
+from fraudloom.operators import (
+    calibration,
+    diagnostics,
+    evaluation,
+    incidents,
+    monitoring,
+    reports,
+    rings,
+    sketches,
+    triage,
+)
 from fraudloom.plans.warehouse import Warehouse
 
 _BUILDERS_BY_TABLES = {
     ("risk_scores",): (
         reports.overview_kpis,
         reports.merchant_risk,
+        diagnostics.simultaneous_distant_payments,
         evaluation.monthly_model_evaluation,
         calibration.full_precision_recall_curves,
         calibration.quarterly_recalibration,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudloom import schemas
 from fraudloom.config import DEFAULTS, RiskConfig
-from fraudloom.operators import clipping, detectors, monitoring, profiles, trusted_travel
+from fraudloom.operators import clipping, detectors, diagnostics, monitoring, profiles, trusted_travel
 from fraudloom.operators.history import with_history
 from fraudloom.plans.incremental import TABLE_NAMES
 from fraudloom.queries import inputs
@@ -80,6 +80,17 @@ def trusted_location_travel(spark: SparkSession, data_dir: str, config: RiskConf
     return trusted_travel.trusted_location_travel(inputs.valid(spark, data_dir), config.travel)
 
 
+def simultaneous_distant_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments in two cities at the same instant, which the travel detector cannot flag."""
+    return diagnostics.simultaneous_distant_payments(inputs.scores(spark, data_dir))
+
+
+def position_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions whose coordinates contradict their city, and whether that raised a travel alert."""
+    signals = detectors.detect_impossible_travel(inputs.valid(spark, data_dir))
+    return diagnostics.position_errors(signals, read_input(spark, data_dir, "places"))
+
+
 def profile_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction compared with the user's stated home and spending."""
     return profiles.profile_deviation(inputs.valid(spark, data_dir), read_input(spark, data_dir, "user_profiles"))

@@ -1,21 +1,18 @@
-WITH documents AS (SELECT message_id, received_at, if(json_valid(payload), payload, '{}')::JSON AS body FROM feed_messages),
-fields AS (
+-- uses: feed_documents
+SELECT DISTINCT ON (transaction_id)
+       body ->> 'transaction_id' AS transaction_id, body ->> 'user_id' AS user_id,
+       transaction_timestamp, numbers[1] AS amount,
+       body ->> 'merchant_name' AS merchant_name, body ->> 'merchant_category' AS merchant_category,
+       body ->> 'city' AS city, body ->> 'country' AS country,
+       numbers[2] AS latitude, numbers[3] AS longitude, message_id, received_at
+FROM (
     SELECT *,
            [
                if(json_type(body, name) <> 'VARCHAR' OR regexp_full_match(body ->> name, ' *[+-]?\d+(\.\d+)? *'),
                   try_cast(body ->> name AS DOUBLE), NULL)
                FOR name IN ['amount', 'latitude', 'longitude']
            ] AS numbers
-    FROM documents
-    WHERE json_type(body, ['transaction_id', 'user_id', 'timestamp']) = ['VARCHAR', 'VARCHAR', 'VARCHAR']
-      AND regexp_full_match(body ->> 'timestamp', '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
+    FROM feed_documents
+    WHERE accepted
 )
-SELECT DISTINCT ON (transaction_id)
-       body ->> 'transaction_id' AS transaction_id, body ->> 'user_id' AS user_id,
-       try_cast(body ->> 'timestamp' AS TIMESTAMP) AS transaction_timestamp, numbers[1] AS amount,
-       body ->> 'merchant_name' AS merchant_name, body ->> 'merchant_category' AS merchant_category,
-       body ->> 'city' AS city, body ->> 'country' AS country,
-       numbers[2] AS latitude, numbers[3] AS longitude, message_id, received_at
-FROM fields
-WHERE transaction_timestamp IS NOT NULL
 ORDER BY transaction_id, message_id

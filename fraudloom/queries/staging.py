@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudloom.operators import quality, reports, validation
+from fraudloom.operators import diagnostics, quality, reports, validation
 from fraudloom.operators.quality import INPUT_EXPECTATIONS
 from fraudloom.plans.intake import take_in
+from fraudloom.queries import inputs
 from fraudloom.sources import catalog, exports, filesystem
 from fraudloom.sources.inputs import input_path, read_input
 from fraudloom.sources.scratch import output_folder
@@ -54,6 +55,16 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conflicting_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction ids whose deliveries disagree, and in which columns."""
+    return diagnostics.conflicting_deliveries(read_input(spark, data_dir, "raw_transactions"))
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much traffic and fraud would miss live scoring under each of several lateness limits."""
+    return diagnostics.arrival_delays(inputs.valid(spark, data_dir))
+
+
 def unaccepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud types and dispositions that are not among the known ones."""
     return quality.per_table(

@@ -13,7 +13,7 @@ from fraudloom.queries import inputs
 from fraudloom.sources import filesystem
 from fraudloom.sources.inputs import stream_input
 from fraudloom.sources.scratch import Scratch, output_folder
-from fraudloom.streaming.feed import FeedIngestStream, FeedScoringStream
+from fraudloom.streaming.feed import FeedHealthStream, FeedIngestStream, FeedScoringStream
 from fraudloom.streaming.reviews import DispositionStream, ReportMatchStream
 from fraudloom.streaming.transactions import AlertStream, MonitorStream, ValidationStream
 from fraudloom.vocabulary import DRIFT, FLAGS, TRAVEL, VELOCITY
@@ -104,6 +104,15 @@ def stream_score_feed(
     return job.scores.read().select(*schemas.HEAD, *schemas.KEY_EVIDENCE, *FLAGS, *schemas.VERDICT)
 
 
+def stream_feed_health(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Keep hourly counts of the live feed's messages, rejects and late transactions."""
+    job = FeedHealthStream(spark, _root(spark, output_dir, "feed_health"))
+    job.run(stream_input(spark, data_dir, "feed_messages"), interval)
+    return job.hourly.read()
+
+
 def stream_dispositions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:

@@ -1,10 +1,13 @@
-"""Jobs on the live JSON feed: landing its transactions, and scoring them against stored history."""
+"""Jobs on the live JSON feed: landing its transactions, scoring them, and watching its health."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudloom import schemas
 from fraudloom.config import DEFAULTS, RiskConfig
+from fraudloom.functions.clock import floor_to, hours_between
 from fraudloom.operators.feed import FEED_TRANSACTION, parse_messages
 from fraudloom.operators.joins import absent_from, not_matching
 from fraudloom.operators.relational import stack
@@ -75,3 +78,30 @@ class FeedScoringStream(FeedIngestStream):
         revised = revised_signals(self._recent.trim(known, changes, number), changes, scratch, self.config)
         scores = score_signals(revised.where("from_feed"), self.config.scoring)
         self.scores.upsert(with_date(scores), number, withdrawn=replaced)
+
+
+class FeedHealthStream(StreamJob):
+    """Keeps the feed's volume, rejects and delays per hour of arrival in ``hourly``. Repeated messages count again.
+
+    This state is one row per hour, so it lives in Spark's state store and needs no watermark that could drop rows.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self.hourly = self._table("hourly", "hour_start")
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        accepted, arrival = F.col("reason").isNull(), F.col("received_at")
+        delay = F.when(accepted, hours_between(F.col("transaction_timestamp"), arrival))
+        hours = parse_messages(source).groupBy(floor_to(arrival, timedelta(hours=1)).alias("hour_start"))
+        return hours.agg(
+            F.count("*").alias("messages"),
+            F.count_if(~accepted).alias("rejected"),
+            F.count_if(accepted & is_late("received_at")).alias("late"),
+            F.max(delay).alias("max_delay_hours"),
+        )
+
+    def process(self, batch: DataFrame, number: int, scratch: Scratch) -> None:
+        self.hourly.upsert(batch, number)

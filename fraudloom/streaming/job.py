@@ -27,6 +27,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.root = root
 
+    def prepare(self, source: DataFrame) -> DataFrame:
+        """The stream whose micro-batches are processed; by default the source itself."""
+        return source
+
     @abstractmethod
     def process(self, batch: DataFrame, number: int, scratch: Scratch) -> None:
         """Apply one micro-batch to the tables."""
@@ -35,7 +39,8 @@ class StreamJob(ABC):
         """Process new files at an ``interval`` such as '5 minutes', or without one just those that are there now."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            source.writeStream.foreachBatch(self._apply)
+            self.prepare(source)
+            .writeStream.foreachBatch(self._apply)
             .outputMode(self.output_mode)
             .option("checkpointLocation", filesystem.join(self.root, "checkpoint"))
             .trigger(**trigger)

@@ -25,6 +25,7 @@ JOBS = {
     streams.stream_alert_monitor: (["raw_transactions"], "hourly"),
     streams.stream_feed_ingest: (["feed_messages"], "transactions"),
     streams.stream_score_feed: (["feed_messages"], "scores"),
+    streams.stream_feed_health: (["feed_messages"], "hourly"),
     streams.stream_dispositions: (["triage_decisions"], "cases"),
     streams.stream_report_matches: (["raw_transactions", "fraud_reports"], "matches"),
 }
