@@ -50,7 +50,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build, check and export the warehouse, and print the run's headline numbers."""
-    return Warehouse(spark, args.warehouse).run(args.transactions, args.profiles, _config(args), args.full_refresh).summary
+    warehouse = Warehouse(spark, args.warehouse)
+    return warehouse.run(args.transactions, args.profiles, _config(args), args.full_refresh).summary
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

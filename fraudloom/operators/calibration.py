@@ -43,7 +43,8 @@ class Sweep:
     def level(self) -> Column:
         """How many of the thresholds a transaction passes; missing evidence passes none."""
         comparison = ">=" if self.inclusive else ">"
-        return F.expr(" + ".join(f"IF({self.evidence} {comparison} {float(value)}D, 1, 0)" for value in self.thresholds))
+        tests = (f"IF({self.evidence} {comparison} {float(threshold)}D, 1, 0)" for threshold in self.thresholds)
+        return F.expr(" + ".join(tests))
 
     def truth(self) -> Column:
         """Whether a transaction is fraud of this kind; null if its two labels leave that open."""

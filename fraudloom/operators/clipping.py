@@ -21,8 +21,8 @@ def clipped_spending_baselines(transactions: DataFrame, max_z: float = 3.0) -> D
     """Per user, the mean and deviation left after repeatedly dropping amounts over ``max_z`` deviations away."""
     if max_z < 1:
         raise ValueError("max_z must be at least 1, or a pass could remove every amount")
-    priced = transactions.where(F.col("amount").isNotNull())
-    amounts = keep(priced.groupBy("user_id", to_cents(F.col("amount")).alias("value")).agg(F.count("*").alias("copies")))
+    priced = transactions.select("user_id", to_cents(F.col("amount")).alias("value")).dropna(subset="value")
+    amounts = keep(priced.groupBy("user_id", "value").agg(F.count("*").alias("copies")))
     hot_users = find_hot_keys(amounts, "user_id", ["user_id", "value"])
     is_hot = F.col("user_id").isin(*hot_users) if hot_users else F.lit(False)
     states = _clip_in_place(amounts.where(~is_hot), max_z)

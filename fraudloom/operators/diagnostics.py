@@ -44,11 +44,12 @@ def position_errors(signals: DataFrame, places: DataFrame, max_miles: float = DI
         .otherwise("ELSEWHERE")
     )
     named = signals.withColumn("place", F.struct(*schemas.PLACE))
+    shown = ("transaction_id", "merchant_name", *schemas.PLACE, *schemas.POSITION)
     return (
         join_lookup(named, centres, "place", ["transaction_id"], "inner")
         .withColumns({"miles_from_city": miles_from_centre("latitude", "longitude"), "fault": fault})
         .where(F.col("miles_from_city") > max_miles)
-        .select("transaction_id", "merchant_name", *schemas.PLACE, *schemas.POSITION, "miles_from_city", "fault", TRAVEL.flag)
+        .select(*shown, "miles_from_city", "fault", TRAVEL.flag)
     )
 
 

@@ -11,7 +11,9 @@ from fraudloom.operators.skew import running_totals
 from fraudloom.sources.scratch import keep
 
 
-def order_statistics(rows: DataFrame, key: str, value: str, ranks: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+def order_statistics(
+    rows: DataFrame, key: str, value: str, ranks: Mapping[str, Callable[[Column], Column]]
+) -> DataFrame:
     """Per key, the non-null values at given ranks. Each rank counts from 1 and is a function of their number.
 
     Unlike ``percentile``, this never holds a key's values in one task. Keys must be few, such as months or causes,
@@ -30,7 +32,10 @@ def measure(rows: DataFrame, column: str, digits: int, bins: int) -> DataFrame:
         raise ValueError("a histogram needs at least one bin")
     units = (F.col(column).cast(f"decimal(30,{digits})") * 10**digits).cast(WIDE_INTEGER)
     return rows.where(F.col(column).isNotNull()).select(
-        F.lit(column).alias("measure"), F.lit(bins).alias("bins"), F.lit(10**digits).alias("scale"), units.alias("units")
+        F.lit(column).alias("measure"),
+        F.lit(bins).alias("bins"),
+        F.lit(10**digits).cast("long").alias("scale"),
+        units.alias("units"),
     )
 
 

@@ -136,7 +136,8 @@ def _walker(max_mph: float, only_ends: bool) -> Callable[[Iterator[pd.DataFrame]
                 verdicts.append((anchor_id, speed, trusted))
                 if trusted:
                     anchor_id, anchor_moment, anchor_position = stop_id, moment, (lat, lon)
-            judged = batch.join(pd.DataFrame(verdicts, columns=["anchor_transaction_id", "anchor_speed_mph", "trusted"]))
+            anchor_ids, speeds, trust = zip(*verdicts)
+            judged = batch.assign(anchor_transaction_id=anchor_ids, anchor_speed_mph=speeds, trusted=trust)
             yield judged.drop_duplicates([*_WALK_COLUMNS, "trusted"], keep="last") if only_ends else judged
 
     return walk_partition

@@ -102,7 +102,7 @@ class DetectorTables:
 
     def _record(self, number: int, mark: datetime | None) -> None:
         mark_column = instant(mark) if mark else F.lit(None).cast("timestamp_ntz")
-        entry = self.spark.range(1, numPartitions=1).select(F.lit(number).alias("run_number"), mark_column.alias("mark"))
+        entry = self.spark.range(1, numPartitions=1).select(F.lit(number), mark_column).toDF("run_number", "mark")
         self._log.append(entry, max(self._log.batches(), default=0) + 1)
 
     def _hand_over(self, known: DataFrame, number: int, config: RiskConfig) -> datetime | None:

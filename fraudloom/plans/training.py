@@ -125,7 +125,8 @@ def _fit_trees(training: DataFrame, features: list[str]) -> PipelineModel | None
     columns = {f"feature_{index}": f"coalesce(double({feature}), {_MISSING})" for index, feature in enumerate(features)}
     statement = f"SELECT *, {', '.join(f'{value} AS {name}' for name, value in columns.items())} FROM __THIS__"
     trees = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, maxBins=64, minInstancesPerNode=10, seed=7)
-    stages = [SQLTransformer(statement=statement), VectorAssembler(inputCols=list(columns), outputCol="features"), trees]
+    assembler = VectorAssembler(inputCols=list(columns), outputCol="features")
+    stages = [SQLTransformer(statement=statement), assembler, trees]
     return Pipeline(stages=stages).fit(training)
 
 

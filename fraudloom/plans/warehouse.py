@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from fraudloom import schemas
 from fraudloom.config import DEFAULTS, RiskConfig, Scoring
 from fraudloom.operators import calibration, evaluation, profiles, quality, reports, scoring, validation
-from fraudloom.operators.relational import stack
 from fraudloom.plans.incremental import TABLE_NAMES, DetectorTables
 from fraudloom.plans.intake import take_in
 from fraudloom.session import run_together
@@ -114,11 +113,10 @@ class Warehouse:
     def export(self, export_dir: str, stop_on_error: bool = True) -> DataFrame:
         """Export the gold tables, and describe the rows and columns that each written folder holds."""
         exported = export_tables(self.gold, GOLD_TABLES, export_dir, "gold_", stop_on_error)
-        contents = [
-            rows.agg(F.lit(name), F.count("*"), F.lit(len(rows.columns))).toDF("table_name", "row_count", "column_count")
-            for name, rows in exported.items()
-        ]
-        return stack(contents or [self.spark.createDataFrame([], "table_name string, row_count long, column_count int")])
+        contents = self.spark.createDataFrame([], "table_name string, row_count bigint, column_count int").limit(0)
+        for name, rows in exported.items():
+            contents = contents.union(rows.agg(F.lit(name), F.count("*"), F.lit(len(rows.columns))))
+        return contents
 
 
 def stage(spark: SparkSession, transactions_path: str, profiles_path: str) -> dict[str, DataFrame]:

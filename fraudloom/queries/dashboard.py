@@ -17,7 +17,8 @@ def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline numbers that a warehouse run would report, without building the warehouse."""
     scores = keep(inputs.scores(spark, data_dir))
-    return reports.run_summary(scores, profiles.user_risk_profiles(scores, read_input(spark, data_dir, "user_profiles")))
+    users = profiles.user_risk_profiles(scores, read_input(spark, data_dir, "user_profiles"))
+    return reports.run_summary(scores, users)
 
 
 def alerts_by_archetype(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: risk_scores
 WITH spaced AS (
-    SELECT user_id, transaction_timestamp AS made_at, lag(made_at) OVER (PARTITION BY user_id ORDER BY made_at) AS time_before
+    SELECT user_id, transaction_timestamp AS made_at,
+           lag(made_at) OVER (PARTITION BY user_id ORDER BY made_at) AS time_before
     FROM risk_scores
     WHERE flag_velocity_spike
 ),

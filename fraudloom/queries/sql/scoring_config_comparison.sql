@@ -11,7 +11,8 @@ WITH cells AS (
     GROUP BY ALL
 )
 SELECT * EXCLUDE (tier_rank),
-       sum(fraud_alerts) OVER severe / greatest(sum(fraud_alerts + legit_alerts) OVER severe, 1) AS cumulative_precision,
+       sum(fraud_alerts) OVER severe / greatest(sum(fraud_alerts + legit_alerts) OVER severe, 1)
+           AS cumulative_precision,
        sum(fraud_alerts) OVER severe / greatest((SELECT count(*) FROM risk_scores WHERE labeled_fraud), 1)
            AS cumulative_recall
 FROM cells

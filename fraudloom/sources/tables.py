@@ -150,7 +150,12 @@ class KeyedTable:
         return stored
 
     def merge(
-        self, candidates: DataFrame, by: Sequence[str], scratch: Scratch, number: int | None = None, latest: bool = False
+        self,
+        candidates: DataFrame,
+        by: Sequence[str],
+        scratch: Scratch,
+        number: int | None = None,
+        latest: bool = False,
     ) -> Merge:
         """Keep for every non-null key the row that is least in the columns ``by``, or greatest if ``latest`` is set.
 

@@ -66,6 +66,7 @@ class ReportMatchStream(StreamJob):
         due = reports.stored
         if self.reports.exists(before=number):
             earlier, arrived_ids = self.reports.read(before=number), transactions.stored.select("transaction_id")
-            due = scratch.keep(stack([due, join_lookup(earlier, arrived_ids, "transaction_id", ["report_id"], "inner")]))
+            waiting = join_lookup(earlier, arrived_ids, "transaction_id", ["report_id"], "inner")
+            due = scratch.keep(stack([due, waiting]))
         concerned = matching(self.transactions.read(before=number + 1), due.select("transaction_id").distinct())
         self.matches.upsert(report_matches(due, scratch.keep(concerned)), number, withdrawn=due)

@@ -35,6 +35,14 @@ CITIES = [
     (None, None, 120.0, 30.0),
 ]
 
+_REDELIVERY_CHANGES = [
+    {"user_id": None},
+    {"txn_timestamp": None},
+    {"user_id": "bob"},
+    {"txn_timestamp": START},
+    {"amount": 1.0},
+]
+
 
 def payment(transaction_id: str, after: timedelta = timedelta(0), **values: object) -> dict:
     """A raw transaction made ``after`` the ``START`` and loaded at once, with any columns overridden."""
@@ -115,13 +123,20 @@ def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
     users = ["pooled"] * 4 + ["", "ann", "Ann", "änn", "bob", "cy", "no-profile", "𝔷ed"]
     payments = _awkward_payments(chance, users, 150)
     ids = [row["transaction_id"] for row in payments] + ["unknown", ' "odd",\r\nid ', ""]
+    states = [*DISPOSITIONS, "new", "", None]
     types = [None, "other", "VELOCITY_SPIKE", *(archetype.label for archetype in ARCHETYPES)]
     decisions = [
-        decision(number, chance.choice(ids), chance.choice([*DISPOSITIONS, "new", "", None]), chance.randrange(9) * 40 * DAY)
+        decision(number, chance.choice(ids), chance.choice(states), chance.randrange(9) * 40 * DAY)
         for number in range(900)
     ] + [decision(1000 + number, odd_id, "NEW") for number, odd_id in enumerate(ids[-3:])]
     reports = [
-        report(number, chance.choice(ids), chance.choice([True, False, None]), chance.randrange(9) * 30 * DAY, chance.choice(types))
+        report(
+            number,
+            transaction_id=chance.choice(ids),
+            is_fraud=chance.choice([True, False, None]),
+            after=chance.randrange(9) * 30 * DAY,
+            fraud_type=chance.choice(types),
+        )
         for number in range(600)
     ]
     profiles = [
@@ -178,10 +193,9 @@ def _awkward_payments(chance: random.Random, users: list[str], runs: int, prefix
             )
             payments.append(row)
             if chance.random() < 0.15:
-                change = chance.choice(
-                    [{"user_id": None}, {"txn_timestamp": None}, {"user_id": "bob"}, {"txn_timestamp": START}, {"amount": 1.0}]
-                )
-                payments.append(row | change | {"ingested_at": row["ingested_at"] + chance.choice([-HOUR, HOUR, 9 * DAY])})
+                change = chance.choice(_REDELIVERY_CHANGES)
+                loaded_at = row["ingested_at"] + chance.choice([-HOUR, HOUR, 9 * DAY])
+                payments.append(row | change | {"ingested_at": loaded_at})
     return payments
 
 

@@ -3,10 +3,11 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from fraudloom.session import build_session
 from tests.builders import awkward_tables, deliver
+from tests.faults import write_or_stop
 from tests.sessions import SKEWED, session_with
 
 pytest.register_assert_rewrite("tests.compare")
@@ -40,6 +41,14 @@ def any_spark(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def stoppable() -> Iterator[None]:
+    """Lets ``faults.stopped_while_writing`` interrupt Parquet writes."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_or_stop)
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data at each scale."""

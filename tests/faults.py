@@ -2,24 +2,31 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from unittest.mock import patch
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 _STOPPED = "stopped on purpose"
+_write_parquet = DataFrameWriter.parquet
+_stops: set[tuple[str, str]] = set()
 
 
-@contextmanager
-def stopped_while_writing(path_ending: str) -> Iterator[None]:
-    """Expect the block to fail at the write to such a path, which leaves its files behind but no completion mark."""
-    write = DataFrameWriter.parquet
+def write_or_stop(writer: DataFrameWriter, path: str, *args: object, **kwargs: object) -> None:
+    """Stands in for ``DataFrameWriter.parquet``. A stopped write leaves its files behind, but no completion mark."""
+    if not any(path.startswith(folder) and path.endswith(ending) for folder, ending in _stops.copy()):
+        return _write_parquet(writer, path, *args, **kwargs)
+    _write_parquet(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"), path, *args, **kwargs)
+    raise RuntimeError(_STOPPED)
 
-    def write_or_stop(writer: DataFrameWriter, path: str, *args: object, **kwargs: object) -> None:
-        if not path.endswith(path_ending):
-            return write(writer, path, *args, **kwargs)
-        write(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"), path, *args, **kwargs)
-        raise RuntimeError(_STOPPED)
 
-    with patch.object(DataFrameWriter, "parquet", write_or_stop), pytest.raises(Exception, match=_STOPPED):
-        yield
+@contextmanager
+def stopped_while_writing(folder: Path, path_ending: str) -> Iterator[None]:
+    """Expect the block to fail at the write to such a path below the folder. Needs the fixture ``stoppable``."""
+    stop = (f"{folder}/", path_ending)
+    _stops.add(stop)
+    try:
+        with pytest.raises(Exception, match=_STOPPED):
+            yield
+    finally:
+        _stops.remove(stop)

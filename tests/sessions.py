@@ -1,7 +1,9 @@
-"""Sessions with settings of their own, on the one Spark context that all tests share."""
+"""Sharing the one Spark context: sessions with settings of their own, and cases that run side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import SparkSession
 
 from fraudloom.operators.joins import MAX_BROADCAST_ROWS_SETTING
@@ -16,3 +18,16 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     for name, value in settings.items():
         session.conf.set(name, value)
     return session
+
+
+def computed_side_by_side(request: pytest.FixtureRequest, compute: Callable) -> Iterator[Callable]:
+    """The body of a fixture that starts ``compute`` for the parameters of all selected tests that use it.
+
+    On inputs this small, one case leaves most cores idle. Calling the fixture's value awaits one case's result.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in tests if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    running = {frozenset(case.items()): pool.submit(compute, **case) for case in cases}
+    yield lambda **case: running[frozenset(case.items())].result()
+    pool.shutdown(cancel_futures=True)

@@ -37,8 +37,9 @@ def folder(run, tmp_path_factory):
 
 
 def test_sql_sees_the_stored_tables_with_the_given_weights(run, folder):
-    statement = "SELECT risk_score, risk_tier FROM gold_fraud_attribution JOIN silver_impossible_travel USING (transaction_id)"
-    assert run("sql", statement, "--warehouse", folder / "warehouse").to_pylist() == [{"risk_score": 7, "risk_tier": "HIGH"}]
+    tables = "gold_fraud_attribution JOIN silver_impossible_travel USING (transaction_id)"
+    answer = run("sql", f"SELECT risk_score, risk_tier FROM {tables}", "--warehouse", folder / "warehouse")
+    assert answer.to_pylist() == [{"risk_score": 7, "risk_tier": "HIGH"}]
 
 
 def test_a_report_takes_options(run, folder):
@@ -63,7 +64,7 @@ def test_export(run, folder):
 def test_backfill(run, folder):
     dates = ["--first", "2025-03-09", "--last", "2025-03-10"]
     totals = run("backfill", "--transactions", folder / "raw_transactions.parquet", "--table", folder / "daily", *dates)
-    assert totals.select(["transactions", "total_risk_score"]).to_pylist() == [{"transactions": 2, "total_risk_score": 40}]
+    assert [(day["transactions"], day["total_risk_score"]) for day in totals.to_pylist()] == [(2, 40)]
 
 
 def test_any_query_runs_by_name(run, folder, capsys):

@@ -87,8 +87,8 @@ def test_a_burst_is_flagged_from_its_tenth_transaction(found):
 
 
 def test_simultaneous_transactions_see_each_other(found):
-    peers = {(row.txn_count_60s, row.amount_sum_60s, row.flag_velocity_spike) for row in found.values() if row.user_id == "peers"}
-    assert peers == {(10, None, True)}
+    peers = [row for row in found.values() if row.user_id == "peers"]
+    assert {(row.txn_count_60s, row.amount_sum_60s, row.flag_velocity_spike) for row in peers} == {(10, None, True)}
 
 
 def test_the_velocity_window_includes_both_ends_and_rounds_halves_away_from_zero(found):
@@ -155,8 +155,9 @@ def test_every_combination_of_flags_has_its_score_tier_and_cause(spark):
     signals = detectors.detect_all(transactions(spark, burst("", 8)))
     bits = F.col("transaction_id").cast("int")
     flagged = signals.withColumns({flag: bits.bitwiseAND(2**index) > 0 for index, flag in enumerate(FLAGS)})
-    alerts = scoring.fraud_attribution(scoring.score_signals(flagged)).collect()
-    assert {int(row.transaction_id): (row.risk_score, row.risk_tier, row.primary_fraud_attribution) for row in alerts} == expected
+    alerts = scoring.fraud_attribution(scoring.score_signals(flagged))
+    explained = records(alerts, "transaction_id", "risk_score", "risk_tier", "primary_fraud_attribution")
+    assert {int(row[0]): row[1:] for row in explained} == expected
 
 
 def test_the_score_is_capped_but_the_tier_is_not(spark):
@@ -169,4 +170,5 @@ def test_a_transaction_missing_from_a_detector_table_keeps_its_row(spark):
     valid = transactions(spark, [*leg("fast", HOUR), *leg("lost", HOUR)])
     tables = dict.fromkeys(ARCHETYPES, detectors.detect_all(valid))
     tables[TRAVEL] = tables[TRAVEL].where("transaction_id != 'lost'")
-    assert by_id(scoring.combine_signals(valid, tables), "risk_score") == {"a fast": 0, "fast": 40, "a lost": 0, "lost": 0}
+    scores = by_id(scoring.combine_signals(valid, tables), "risk_score")
+    assert scores == {"a fast": 0, "fast": 40, "a lost": 0, "lost": 0}

@@ -72,7 +72,8 @@ def test_the_queue_needs_no_shuffle_and_filters_in_the_scan(scores, plan_of):
 
 
 def test_rescoring_does_not_shuffle_or_join_the_alerts(spark, scores, awkward_dir, plan_of):
-    plan = plan_of(scoring.rescore(scoring.fraud_attribution(scores), read_input(spark, awkward_dir, "scoring_configs")))
+    settings = read_input(spark, awkward_dir, "scoring_configs")
+    plan = plan_of(scoring.rescore(scoring.fraud_attribution(scores), settings))
     assert "hashpartitioning" not in plan
     assert "Join" not in plan
 

@@ -38,7 +38,8 @@ def test_the_queue_follows_its_filters_and_sort(alerts, tier, fraud_type, sort):
     column = triage.QUEUE_SORTS[sort]
     wanted.sort(key=lambda row: (row[column] is not None, row[column]), reverse=True)
     queue = triage.triage_queue(alerts, tier, fraud_type, sort)
-    assert records(queue, "queue_position", "transaction_id") == list(enumerate((r.transaction_id for r in wanted[:100]), 1))
+    first_ids = [row.transaction_id for row in wanted[:100]]
+    assert records(queue, "queue_position", "transaction_id") == list(enumerate(first_ids, start=1))
 
 
 @pytest.mark.parametrize("options", [{"tier": "critical"}, {"fraud_type": "theft"}, {"sort": "amount; --"}])

@@ -48,7 +48,8 @@ def test_history_of_a_hot_user_equals_brute_force(skewed_spark, timeline):
         ids = [None, *(other["transaction_id"] for other in own)]
         assert row.prev_transaction_id == ids[ids.index(row.transaction_id) - 1]
         for frame in FRAMES:
-            inside = [o for o in own if frame.nearest <= row.transaction_timestamp - o["txn_timestamp"] <= frame.farthest]
+            earliest, latest = row.transaction_timestamp - frame.farthest, row.transaction_timestamp - frame.nearest
+            inside = [other for other in own if earliest <= other["txn_timestamp"] <= latest]
             cents = [round(other["amount"] * 100) for other in inside if other["amount"] is not None]
             totals = [len(inside), len(cents), sum(cents), sum(value**2 for value in cents)]
             assert [row[name] for name in frame.totals] == totals

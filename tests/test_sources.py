@@ -77,7 +77,8 @@ def test_bronze_is_ordered_within_and_across_files(spark, awkward_dir, tmp_path)
 
 
 def test_odd_ids_survive_the_csv_round_trip(spark, tmp_path):
-    ids = ["", " ", " a ", "a,b", '"', 'say ""hi""', "a\nb", "a\r\nb", "\r", "back\\", '\\"', "#1", "null", "ü😀", "transaction_id"]
+    ids = ["", " ", " a ", "a,b", '"', 'say ""hi""', "a\nb", "a\r\nb", "\r", "back\\", '\\"', "#1", "null", "ü😀"]
+    ids.append("transaction_id")
     cases = spark.createDataFrame([(odd_id, "NEW") for odd_id in ids], exports.DISPOSITIONS_SCHEMA)
     exports.export_dispositions(cases.withColumn("disposition", F.lit("ESCALATED")), str(tmp_path / "out"))
     assert_same_rows(exports.export_dispositions(cases, str(tmp_path / "out")), cases)

@@ -14,7 +14,7 @@ from fraudloom.vocabulary import TRAVEL
 from tests.builders import DAY, HOUR, MICROSECOND, START, awkward_tables, deliver, payment, transactions
 from tests.compare import assert_matches_sql, by_id, records
 from tests.faults import stopped_while_writing
-from tests.sessions import session_with
+from tests.sessions import computed_side_by_side, session_with
 
 # Each job with the inputs that it streams, and the table that it writes last.
 JOBS = {
@@ -31,22 +31,33 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_shuffled_files_and_a_stop_do_not_change_the_result(spark, tmp_path, job):
+def run_in_three_parts(spark, job, folder: Path):
+    """Feed a job its shuffled input a third at a time, stopping it in the middle of the second micro-batch."""
     streamed, last_table = JOBS[job]
-    tables, data = awkward_tables(), tmp_path / "data"
+    tables = awkward_tables()
     for table in tables.keys() - streamed:
-        deliver(data, table, tables[table])
+        deliver(folder, table, tables[table])
 
     def deliver_third_and_run(third: int):
         for table in streamed:
-            deliver(data, table, tables[table][third::3])
-        return job(spark, str(data), str(tmp_path / "out"))
+            deliver(folder, table, tables[table][third::3])
+        return job(spark, str(folder), str(folder / "out"))
 
     deliver_third_and_run(0)
-    with stopped_while_writing(f"/{last_table}/voided/batch=1"):
+    with stopped_while_writing(folder, f"/{last_table}/voided/batch=1"):
         deliver_third_and_run(1)
-    assert_matches_sql(deliver_third_and_run(2), job.__name__, data)
+    return deliver_third_and_run(2)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, stoppable, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("streams")
+    yield from computed_side_by_side(request, lambda job: run_in_three_parts(spark, job, folder / job.__name__))
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_shuffled_files_and_a_stop_do_not_change_the_result(results, awkward_dir, job):
+    assert_matches_sql(results(job=job), job.__name__, awkward_dir)
 
 
 def test_alerts_are_raised_at_once_and_withdrawn_when_an_earlier_delivery_turns_up(spark, tmp_path):

@@ -21,6 +21,8 @@ from tests.builders import DAY, HOUR, START, burst, deliver, payment, transactio
 from tests.compare import assert_matches_sql, assert_same_rows, by_id, records
 from tests.faults import stopped_while_writing
 
+pytestmark = pytest.mark.usefixtures("stoppable")
+
 
 def load(tables: DetectorTables, payments: list[dict], **options) -> None:
     with Scratch(tables.spark) as scratch:
@@ -35,7 +37,7 @@ def halves(rows, column: str) -> list:
 def test_a_run_that_was_stopped_ends_with_every_table_right(spark, awkward_dir, tmp_path, caplog):
     warehouse = Warehouse(spark, str(tmp_path))
     paths = input_path(awkward_dir, "raw_transactions"), input_path(awkward_dir, "user_profiles")
-    with stopped_while_writing("gold/risk_scores"):
+    with stopped_while_writing(tmp_path, "gold/risk_scores"):
         warehouse.run(*paths)
     with pytest.raises(TableNotFoundError):
         warehouse.gold("risk_scores")
@@ -54,9 +56,11 @@ def test_a_run_that_was_stopped_ends_with_every_table_right(spark, awkward_dir,
 
 def test_a_late_row_is_unflagged_until_a_full_refresh(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-    paths = deliver(tmp_path, "raw_transactions", [payment("a"), payment("c", 2 * DAY)]), deliver(tmp_path, "user_profiles", [])
+    on_time = [payment("a"), payment("c", 2 * DAY)]
+    afterwards = [payment("late", HOUR, longitude=50.0), payment("d", 49 * HOUR, longitude=50.0)]
+    paths = deliver(tmp_path, "raw_transactions", on_time), deliver(tmp_path, "user_profiles", [])
     warehouse.build(*paths)
-    deliver(tmp_path, "raw_transactions", [payment("late", HOUR, longitude=50.0), payment("d", 49 * HOUR, longitude=50.0)])
+    deliver(tmp_path, "raw_transactions", afterwards)
     assert by_id(warehouse.build(*paths)["risk_scores"], "risk_score") == {"a": 0, "late": 0, "c": 0, "d": 40}
     refreshed = warehouse.build(*paths, full_refresh=True)
     assert by_id(refreshed["risk_scores"], "risk_score") == {"a": 0, "late": 40, "c": 0, "d": 40}
@@ -77,7 +81,7 @@ def test_empty_repeated_and_stopped_runs_neither_lose_nor_double_rows(spark, tmp
     load(tables, [])
     load(tables, first)
     load(tables, first)
-    with stopped_while_writing("run_log/batch=4"):
+    with stopped_while_writing(tmp_path, "run_log/batch=4"):
         load(tables, [*first, payment("new", DAY)])
     assert by_id(tables.read_findings(), "run_number") == {"ancient": 2, "mark": 2}
     load(DetectorTables(spark, str(tmp_path)), [*first, payment("at mark"), payment("new", DAY)])
@@ -88,7 +92,7 @@ def test_empty_repeated_and_stopped_runs_neither_lose_nor_double_rows(spark, tmp
 def test_a_stopped_refresh_is_finished_by_the_next_run(spark, tmp_path):
     tables = DetectorTables(spark, str(tmp_path))
     load(tables, [payment("withdrawn", DAY)])
-    with stopped_while_writing("detect_velocity_spikes/batch=1"):
+    with stopped_while_writing(tmp_path, "detect_velocity_spikes/batch=1"):
         load(tables, [payment("a")], full_refresh=True)
     load(tables, [payment("a")])
     assert [records(table, "transaction_id") for table in tables.read().values()] == [[("a",)]] * 3
@@ -107,7 +111,7 @@ def test_a_repair_reaches_distant_neighbours_and_survives_stops_and_replays(spar
     late = transactions(spark, [payment("late", city="Elsewhere")])
     table = KeyedTable(spark, str(tmp_path), "transaction_id")
     table.upsert(risk_scores(transactions(spark, on_time)))
-    with stopped_while_writing("voided/batch=1"):
+    with stopped_while_writing(tmp_path, "voided/batch=1"):
         merge_late_transactions(table, late)
     assert records(merge_late_transactions(table, late)) == [("late", "user", "INSERTED", None, 0)]
     assert merge_late_transactions(table, late).isEmpty()
@@ -130,7 +134,7 @@ def test_cases_do_not_depend_on_how_decisions_arrive(spark, awkward_dir, tmp_pat
     newer, older = halves(decisions, "decision_id")
     table = CaseTable(spark, str(tmp_path))
     table.record(newer)
-    with stopped_while_writing("cases/voided/batch=1"):
+    with stopped_while_writing(tmp_path, "cases/voided/batch=1"):
         table.record(older)
     table.record(older)
     assert_matches_sql(table.cases.read(), "record_dispositions", awkward_dir)
@@ -155,7 +159,7 @@ def test_a_second_profile_refresh_changes_no_value(spark, awkward_dir, tmp_path)
     scores = keep(inputs.scores(spark, awkward_dir))
     table = ProfileTable(spark, str(tmp_path))
     table.add_stated(read_input(spark, awkward_dir, "user_profiles"))
-    with stopped_while_writing("voided/batch=1"):
+    with stopped_while_writing(tmp_path, "voided/batch=1"):
         table.refresh(scores)
     first = table.refresh(scores)
     assert_matches_sql(first, "refresh_user_profiles", awkward_dir)
