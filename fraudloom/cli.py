@@ -14,7 +14,7 @@ from fraudloom.config import DEFAULTS, RiskConfig, Scoring
 from fraudloom.operators import validation
 from fraudloom.plans.backfill import DailyScores
 from fraudloom.plans.reporting import REPORTS, report
-from fraudloom.plans.warehouse import Warehouse
+from fraudloom.plans.warehouse import Warehouse, stage
 from fraudloom.queries.registry import QUERIES
 from fraudloom.session import build_session
 from fraudloom.sources import catalog
@@ -62,11 +62,13 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer a read-only query over the stored tables."""
     Warehouse(spark, args.warehouse).publish()
+    if args.stage:
+        stage(spark, *args.stage)
     return catalog.run_read_only(spark, args.statement)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Compute a report from the stored gold tables."""
+    """Compute a report from the stored tables."""
     return report(Warehouse(spark, args.warehouse), args.name, **_options(REPORTS[args.name].build, args.set))
 
 
@@ -142,7 +144,10 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--to", required=True, metavar="FOLDER")
     export.add_argument("--keep-going", action="store_true", help="warn of a failed table instead of stopping")
 
-    command("sql", _sql, warehouse).add_argument("statement")
+    sql = command("sql", _sql, warehouse)
+    sql.add_argument("statement")
+    sql.add_argument("--stage", nargs=2, metavar=("TRANSACTIONS", "PROFILES"), help="publish the staging views too")
+
     command("report", _report, warehouse, options).add_argument("name", choices=REPORTS, metavar="NAME")
 
     backfill = command("backfill", _backfill, scoring)

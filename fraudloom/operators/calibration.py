@@ -14,7 +14,7 @@ from fraudloom.functions.clock import period_start
 from fraudloom.functions.metrics import f1_score, precision_recall, precision_recall_f1
 from fraudloom.operators.evaluation import is_labeled_as
 from fraudloom.operators.skew import first_per_key, running_totals
-from fraudloom.sources.scratch import keep
+from fraudloom.scratch import keep
 from fraudloom.vocabulary import DRIFT, TRAVEL, VELOCITY, Archetype
 
 OUTCOMES = ("tp", "fp", "fn")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fraudloom.functions.exact import CENTS_PER_UNIT, WIDE_INTEGER, Moments, to_cents
 from fraudloom.operators.skew import find_hot_keys
-from fraudloom.sources.scratch import Scratch, keep
+from fraudloom.scratch import Scratch, keep
 
 # After a pass: the moments of the amounts that it kept, and the bounds that they set for the next pass.
 _MOMENTS_TYPE = f"struct<amounts:bigint,cents:bigint,squares:{WIDE_INTEGER}>"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fraudloom.functions.exact import WIDE_INTEGER
 from fraudloom.operators.relational import stack
 from fraudloom.operators.skew import running_totals
-from fraudloom.sources.scratch import keep
+from fraudloom.scratch import keep
 
 
 def order_statistics(

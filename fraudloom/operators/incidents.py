@@ -10,7 +10,7 @@ from fraudloom.functions.clock import floor_to, micros_between, micros_in, to_mi
 from fraudloom.functions.exact import CENTS_PER_UNIT, to_cents
 from fraudloom.operators.relational import stack
 from fraudloom.operators.skew import running_totals
-from fraudloom.sources.scratch import keep
+from fraudloom.scratch import keep
 from fraudloom.vocabulary import VELOCITY
 
 CASE_GAP = timedelta(minutes=30)

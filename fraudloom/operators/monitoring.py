@@ -10,6 +10,7 @@ from fraudloom.config import DEFAULTS, DriftRule, Scoring
 from fraudloom.functions.clock import period_start
 from fraudloom.functions.risk import MAX_SCORE, exceeds
 from fraudloom.operators.distributions import order_statistics
+from fraudloom.operators.skew import partition_group
 
 BLIND_COLUMNS = (*schemas.HEAD, "merchant_name", *schemas.PLACE, "risk_tier")
 
@@ -64,11 +65,13 @@ def score_stability(scores: DataFrame, scoring: Scoring = DEFAULTS.scoring) -> D
 def blind_review_sample(scores: DataFrame, per_tier: int = 200) -> DataFrame:
     """From each tier, the transactions whose ids have the smallest SHA-256, weighted to stand for the whole tier.
 
-    Anyone can repeat the draw from the ids alone, and the result shows no labels. Each partition sends only its own
-    ``per_tier`` candidates into the shuffle. ``scores`` is read twice.
+    Anyone can repeat the draw from the ids alone, and the result shows no labels. ``scores`` is read twice.
     """
-    draw_order = Window.partitionBy("risk_tier").orderBy(F.sha2("transaction_id", 256), "transaction_id")
-    drawn = scores.withColumn("draw", F.row_number().over(draw_order)).where(F.col("draw") <= per_tier)
+    drawn = scores.withColumns({"digest": F.sha2("transaction_id", 256), "heat": partition_group()})
+    # Each partition sends only its own best rows, and these meet in heats before they meet in one task per tier.
+    for rivals in (["risk_tier", "heat"], ["risk_tier"]):
+        place = F.row_number().over(Window.partitionBy(*rivals).orderBy("digest", "transaction_id"))
+        drawn = drawn.withColumn("place", place).where(F.col("place") <= per_tier)
     weight = F.count("*") / F.least(F.count("*"), F.lit(per_tier))
     four_weights = scores.groupBy("risk_tier").agg(weight.alias("sample_weight"))
     return drawn.join(F.broadcast(four_weights), "risk_tier").select(*BLIND_COLUMNS, "sample_weight")

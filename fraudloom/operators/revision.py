@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.operators.detectors import detect_all
 from fraudloom.operators.joins import join_lookup
-from fraudloom.sources.scratch import Scratch
+from fraudloom.scratch import Scratch
 
 AFFECTED = "affected"
 

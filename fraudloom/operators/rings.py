@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudloom.operators.joins import join_lookup
-from fraudloom.sources.scratch import Scratch, keep
+from fraudloom.scratch import Scratch, keep
 from fraudloom.vocabulary import VELOCITY
 
 # The edges of one node are spread over up to this many tasks.

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudloom.operators.skew import partition_group
+
 SIGNALS = ("amount", "ground_speed_mph", "z_score")
 DIMENSIONS = ("user_id", "merchant_name", "city")
 
@@ -15,8 +17,6 @@ QUANTILE_ACCURACY = 5_000
 DISTINCT_REGISTER_BITS = 14
 # Tracking this many values keeps a count's error below 0.03% of all rows.
 TRACKED_VALUES = 10_000
-# Frequency sketches are first merged within this many groups, so that no task gets one from every partition.
-_MERGE_GROUPS = 512
 
 
 def approx_signal_quantiles(scores: DataFrame, permilles: Sequence[int] = (500, 900, 990, 999)) -> DataFrame:
@@ -64,7 +64,7 @@ def approx_heavy_hitters(alerts: DataFrame, min_share: float = 0.005) -> DataFra
     if not 0.003 <= min_share <= 1:
         raise ValueError("the sketch resolves shares from 0.003 to 1")
     cut = 0.9 * min_share
-    groups = alerts.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+    groups = alerts.groupBy(partition_group()).agg(
         F.count("*").alias("alerts"),
         *(F.expr(f"approx_top_k_accumulate({name}, {TRACKED_VALUES})").alias(name) for name in DIMENSIONS),
     )

@@ -27,6 +27,7 @@ MAX_SEGMENTS = 100_000
 
 _SAMPLES_PER_SEGMENT = 32
 _MIN_SEGMENTS_PER_HOT_KEY = 8
+_PARTITION_GROUPS = 512
 
 
 @dataclass(frozen=True)
@@ -131,6 +132,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
+def partition_group() -> Column:
+    """A row's input partition, folded into a fixed number of groups.
+
+    Merging partial results by group first keeps one task from receiving a result from every partition.
+    """
+    return F.spark_partition_id() % _PARTITION_GROUPS
+
+
 def _segment_rows(rows: DataFrame, key: str, identity: Sequence[str]) -> int | None:
     """How many rows a segment should hold, or None if no key exceeds one core's fair share of the rows."""
     spark = rows.sparkSession

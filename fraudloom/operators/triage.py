@@ -9,7 +9,7 @@ from fraudloom.operators.distributions import order_statistics
 from fraudloom.operators.relational import side_by_side, top
 from fraudloom.operators.reports import in_tier
 from fraudloom.operators.skew import first_per_key
-from fraudloom.sources.scratch import keep
+from fraudloom.scratch import keep
 from fraudloom.vocabulary import ALL, ARCHETYPES, CONFIRMED_FRAUD, CRITICAL, DISPOSITIONS, FALSE_POSITIVE, NEW
 
 QUEUE_SIZE = 100
@@ -85,8 +85,9 @@ def triage_status(alerts: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
-def triage_counters(queue: DataFrame, cases: DataFrame) -> DataFrame:
+def triage_counters(alerts: DataFrame, cases: DataFrame, tier: str = CRITICAL, fraud_type: str = ALL) -> DataFrame:
     """The size of the queue, and how many of all current decisions are reviews, confirmations and false alarms."""
+    queue = triage_queue(alerts, tier, fraud_type)
     reviewed = F.count_if(F.col("disposition") != NEW).alias("reviewed")
     return side_by_side(queue.agg(F.count("*").alias("alerts_in_queue")), cases.agg(reviewed, *_closed_counts()))
 

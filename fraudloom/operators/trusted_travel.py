@@ -24,7 +24,7 @@ from fraudloom.functions.clock import MICROS_PER_HOUR, to_micros
 from fraudloom.functions.geo import EARTH_RADIUS_MILES
 from fraudloom.functions.risk import exceeds
 from fraudloom.operators.skew import SEGMENT, plan_segments
-from fraudloom.sources.scratch import Scratch, keep
+from fraudloom.scratch import Scratch, keep
 
 
 class Anchor(NamedTuple):

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fraudloom import schemas
+from fraudloom import filesystem, schemas
 from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.functions.clock import instant
 from fraudloom.operators.history import history_since
 from fraudloom.operators.scoring import risk_scores
 from fraudloom.operators.validation import with_date
 from fraudloom.schemas import DATE
-from fraudloom.sources import filesystem
-from fraudloom.sources.scratch import Scratch
+from fraudloom.scratch import Scratch
 from fraudloom.sources.tables import replace_partitioned_table
 
 

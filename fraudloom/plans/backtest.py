@@ -4,15 +4,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from fraudloom import schemas
+from fraudloom import filesystem, schemas
 from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.operators.detectors import detect_all
 from fraudloom.operators.evaluation import model_evaluation
 from fraudloom.operators.scenarios import add_scenarios
 from fraudloom.operators.scoring import as_score_table, with_verdict
+from fraudloom.scratch import Scratch
 from fraudloom.session import run_together
-from fraudloom.sources import filesystem
-from fraudloom.sources.scratch import Scratch
 from fraudloom.sources.tables import replace_table
 from fraudloom.vocabulary import FLAGS
 

@@ -8,15 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudloom import schemas
+from fraudloom import filesystem, schemas
 from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.functions.clock import instant
 from fraudloom.operators.detectors import detect_all, detector_table
 from fraudloom.operators.history import history_since
 from fraudloom.operators.relational import stack
+from fraudloom.scratch import Scratch, keep
 from fraudloom.session import run_together
-from fraudloom.sources import filesystem
-from fraudloom.sources.scratch import Scratch, keep
 from fraudloom.sources.tables import BATCH, BatchTable, read_table, replace_table
 from fraudloom.vocabulary import DRIFT, FLAGS, TRAVEL, VELOCITY, Archetype
 

@@ -1,37 +1,55 @@
-"""Bringing a stored score table up to date with transactions that arrived late."""
+"""A stored score table that late transactions can be merged into."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudloom import schemas
+from fraudloom import filesystem, schemas
 from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.operators.joins import absent_from
 from fraudloom.operators.relational import stack
 from fraudloom.operators.revision import revised_signals
-from fraudloom.operators.scoring import as_score_table, scored_transactions, with_verdict
-from fraudloom.sources.scratch import Scratch, keep
-from fraudloom.sources.tables import KeyedTable
-
-
-def merge_late_transactions(scores: KeyedTable, late: DataFrame, config: RiskConfig = DEFAULTS) -> DataFrame:
-    """Insert the valid transactions that the table lacks, and correct the rows whose history they change.
-
-    Afterwards the table equals a rebuild. Only rows that differ are written, in one upsert, so a stopped or repeated
-    merge does no harm. Returns the inserted rows and those whose score moved, with the old and the new score.
-    """
-    findings, former = F.struct(*schemas.FINDINGS), F.col("former")
-    # Each stored row carries its former findings through the detectors, which spares joining them back on.
-    stored = scored_transactions(scores.read(), findings.alias("former"))
-    with Scratch(scores.spark) as scratch:
-        added = scratch.keep(absent_from(late.select(*schemas.TRANSACTION), stored, "transaction_id"))
-        revised = with_verdict(revised_signals(stack([stored, added]), added, scratch, config), config.scoring)
-        differing = scratch.keep(revised.where(~findings.eqNullSafe(former)))
-        scores.upsert(as_score_table(differing))
-        change_log = differing.where(~former["risk_score"].eqNullSafe(F.col("risk_score"))).select(
-            "transaction_id",
-            "user_id",
-            F.when(former.isNull(), "INSERTED").otherwise("UPDATED").alias("change_type"),
-            former["risk_score"].alias("old_risk_score"),
-            F.col("risk_score").alias("new_risk_score"),
-        )
-        return keep(change_log)
+from fraudloom.operators.scoring import as_score_table, risk_scores, scored_transactions, with_verdict
+from fraudloom.scratch import Scratch
+from fraudloom.sources.tables import BatchTable, KeyedTable
+
+
+class RepairableScores:
+    """Risk scores by transaction id in ``scores``, and what each merge did to them in ``change_log``."""
+
+    def __init__(self, spark: SparkSession, root: str, config: RiskConfig = DEFAULTS) -> None:
+        self.spark = spark
+        self.config = config
+        self.scores = KeyedTable(spark, filesystem.join(root, "scores"), "transaction_id")
+        self.change_log = BatchTable(spark, filesystem.join(root, "score_changes"))
+
+    def create(self, transactions: DataFrame) -> None:
+        """Start the table with the scores of these valid transactions."""
+        if self.scores.exists():
+            raise ValueError("the score table exists already; merge further transactions into it")
+        self.scores.upsert(risk_scores(transactions, self.config))
+
+    def merge(self, late: DataFrame) -> DataFrame:
+        """Insert the valid transactions that the table lacks, and correct the rows whose history they change.
+
+        Afterwards the table equals a rebuild. Only rows that differ are written, in one upsert, so a stopped or
+        repeated merge does no harm. Returns this merge's log: the inserted rows and those whose score moved.
+        """
+        number = self.scores.next_number()
+        findings, former = F.struct(*schemas.FINDINGS), F.col("former")
+        # Each stored row carries its former findings through the detectors, which spares joining them back on.
+        stored = scored_transactions(self.scores.read(), findings.alias("former"))
+        with Scratch(self.spark) as scratch:
+            added = scratch.keep(absent_from(late.select(*schemas.TRANSACTION), stored, "transaction_id"))
+            signals = revised_signals(stack([stored, added]), added, scratch, self.config)
+            differing = scratch.keep(with_verdict(signals, self.config.scoring).where(~findings.eqNullSafe(former)))
+            changes = differing.where(~former["risk_score"].eqNullSafe(F.col("risk_score"))).select(
+                "transaction_id",
+                "user_id",
+                F.when(former.isNull(), "INSERTED").otherwise("UPDATED").alias("change_type"),
+                former["risk_score"].alias("old_risk_score"),
+                F.col("risk_score").alias("new_risk_score"),
+            )
+            # The log goes first: a retry can write it again only as long as the scores have not changed.
+            logged = self.change_log.append(changes, number)
+            self.scores.upsert(as_score_table(differing), number)
+        return logged

@@ -1,4 +1,4 @@
-"""Reports over a built warehouse. Each is a short scan of stored gold tables; nothing is scored again."""
+"""Reports over a built warehouse. Each is a short scan of stored tables; nothing is scored again."""
 
 from collections.abc import Callable
 from typing import NamedTuple
@@ -16,8 +16,12 @@ from fraudloom.operators import (
     sketches,
     triage,
 )
+from fraudloom.plans.upserts import CaseTable
 from fraudloom.plans.warehouse import Warehouse
 
+# The analysts' current decisions, if they have been recorded in the warehouse's folder.
+_CASES = "cases"
+
 _BUILDERS_BY_TABLES = {
     ("risk_scores",): (
         reports.overview_kpis,
@@ -58,11 +62,13 @@ _BUILDERS_BY_TABLES = {
     ("threshold_calibration",): (calibration.calibration_curves,),
     ("risk_scores", "user_risk_profiles"): (reports.run_summary,),
     ("fraud_attribution", "user_risk_profiles"): (reports.alert_histograms,),
+    (_CASES,): (triage.disposition_counts,),
+    ("fraud_attribution", _CASES): (triage.triage_status, triage.triage_counters, triage.triage_outcomes),
 }
 
 
 class Report(NamedTuple):
-    """An operator and the gold tables that it takes."""
+    """An operator and the stored tables that it takes."""
 
     build: Callable[..., DataFrame]
     tables: tuple[str, ...]
@@ -76,4 +82,5 @@ REPORTS = {
 def report(warehouse: Warehouse, name: str, **options: object) -> DataFrame:
     """One of the ``REPORTS``, with any of its operator's optional parameters."""
     build, tables = REPORTS[name]
-    return build(*map(warehouse.gold, tables), **options)
+    cases = CaseTable(warehouse.spark, warehouse.root).cases
+    return build(*(cases.read() if table == _CASES else warehouse.gold(table) for table in tables), **options)

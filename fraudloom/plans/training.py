@@ -13,12 +13,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudloom import schemas
+from fraudloom import filesystem, schemas
 from fraudloom.functions.clock import instant
 from fraudloom.functions.risk import MAX_SCORE
+from fraudloom.scratch import Scratch
 from fraudloom.session import run_together
-from fraudloom.sources import filesystem
-from fraudloom.sources.scratch import Scratch
 from fraudloom.sources.tables import replace_table
 from fraudloom.vocabulary import DRIFT, FLAGS, TRAVEL, VELOCITY
 
@@ -120,14 +119,23 @@ def _has_both_labels(rows: DataFrame) -> bool:
 
 def _fit_trees(training: DataFrame, features: list[str]) -> PipelineModel | None:
     """Boosted trees behind their feature preparation, so that the stored model applies to a plain score table."""
-    if not _has_both_labels(training):
+    label_counts = dict(training.groupBy("label").count().collect())
+    if len(label_counts) < 2:
         return None
     columns = {f"feature_{index}": f"coalesce(double({feature}), {_MISSING})" for index, feature in enumerate(features)}
     statement = f"SELECT *, {', '.join(f'{value} AS {name}' for name, value in columns.items())} FROM __THIS__"
-    trees = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, maxBins=64, minInstancesPerNode=10, seed=7)
-    assembler = VectorAssembler(inputCols=list(columns), outputCol="features")
-    stages = [SQLTransformer(statement=statement), assembler, trees]
-    return Pipeline(stages=stages).fit(training)
+    stages = [
+        SQLTransformer(statement=statement),
+        VectorAssembler(inputCols=list(columns), outputCol="features"),
+        GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, maxBins=64, minInstancesPerNode=10, seed=7),
+    ]
+    return Pipeline(stages=stages).fit(_in_fixed_layout(training, sum(label_counts.values())))
+
+
+def _in_fixed_layout(training: DataFrame, rows: int) -> DataFrame:
+    """Trees take their split points from a sample by position. This makes positions depend on the ids alone."""
+    partitions = max(min(rows // 10_000, 8), rows // 500_000, 1)
+    return training.repartition(partitions, "transaction_id").sortWithinPartitions("transaction_id")
 
 
 def _assess(predictions: DataFrame) -> DataFrame:

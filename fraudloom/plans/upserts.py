@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudloom import schemas
+from fraudloom import filesystem, schemas
 from fraudloom.operators import labels, triage
 from fraudloom.operators.joins import join_lookup, matching
 from fraudloom.operators.profiles import observed_spending
+from fraudloom.scratch import Scratch, keep
 from fraudloom.session import run_together
-from fraudloom.sources import filesystem
-from fraudloom.sources.scratch import Scratch, keep
 from fraudloom.sources.tables import KeyedTable
 
 

@@ -7,16 +7,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudloom import schemas
+from fraudloom import filesystem, schemas
 from fraudloom.config import DEFAULTS, RiskConfig, Scoring
 from fraudloom.operators import calibration, evaluation, profiles, quality, reports, scoring, validation
 from fraudloom.plans.incremental import TABLE_NAMES, DetectorTables
 from fraudloom.plans.intake import take_in
+from fraudloom.scratch import Scratch
 from fraudloom.session import run_together
-from fraudloom.sources import catalog, filesystem
+from fraudloom.sources import catalog
 from fraudloom.sources.exports import export_tables
 from fraudloom.sources.inputs import read_declared
-from fraudloom.sources.scratch import Scratch
 from fraudloom.sources.tables import read_table, replace_table
 
 log = logging.getLogger(__name__)

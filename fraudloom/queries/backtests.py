@@ -7,8 +7,8 @@ from fraudloom.operators import scenarios
 from fraudloom.operators.scenarios import DEFAULT_CAMPAIGN, Campaign
 from fraudloom.plans.backtest import run_backtest
 from fraudloom.queries import inputs
+from fraudloom.scratch import output_folder
 from fraudloom.sources.inputs import read_input
-from fraudloom.sources.scratch import output_folder
 
 
 def inject_travel(

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudloom import schemas
+from fraudloom import filesystem, schemas
 from fraudloom.operators import detectors, incidents, monitoring, rings, triage
 from fraudloom.queries import inputs
-from fraudloom.sources import exports, filesystem
-from fraudloom.sources.scratch import keep, output_folder
+from fraudloom.scratch import keep, output_folder
+from fraudloom.sources import exports
 from fraudloom.vocabulary import ALL, CRITICAL, VELOCITY
 
 
@@ -29,7 +29,7 @@ def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triage_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the default queue, and the numbers of reviews, confirmations and false alarms."""
-    return triage.triage_counters(triage_queue(spark, data_dir), inputs.cases(spark, data_dir))
+    return triage.triage_counters(inputs.alerts(spark, data_dir), inputs.cases(spark, data_dir))
 
 
 def disposition_counts(spark: SparkSession, data_dir: str) -> DataFrame:

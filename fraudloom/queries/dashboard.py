@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudloom.operators import distributions, profiles, reports, scoring, sketches
 from fraudloom.queries import inputs
+from fraudloom.scratch import keep
 from fraudloom.sources.inputs import read_input
-from fraudloom.sources.scratch import keep
 from fraudloom.vocabulary import ALL
 
 

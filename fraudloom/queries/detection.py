@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudloom import schemas
+from fraudloom import filesystem, schemas
 from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.operators import clipping, detectors, diagnostics, monitoring, profiles, trusted_travel
 from fraudloom.operators.history import with_history
 from fraudloom.plans.incremental import TABLE_NAMES
 from fraudloom.queries import inputs
-from fraudloom.sources import catalog, filesystem
+from fraudloom.scratch import keep, output_folder
+from fraudloom.sources import catalog
 from fraudloom.sources.inputs import read_input
-from fraudloom.sources.scratch import keep, output_folder
 from fraudloom.vocabulary import DRIFT, TRAVEL, VELOCITY, Archetype
 
 _EVENT = ("transaction_id", "user_id", "transaction_timestamp")

@@ -6,20 +6,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudloom import schemas
+from fraudloom import filesystem, schemas
 from fraudloom.functions.clock import instant
 from fraudloom.operators import scoring
 from fraudloom.operators.validation import is_late
 from fraudloom.plans.backfill import DailyScores
 from fraudloom.plans.incremental import refresh_and_compare, replay_loads
-from fraudloom.plans.repair import merge_late_transactions
+from fraudloom.plans.repair import RepairableScores
 from fraudloom.plans.upserts import CaseTable, LabelTable, ProfileTable
 from fraudloom.plans.warehouse import Warehouse
 from fraudloom.queries import inputs
-from fraudloom.sources import filesystem
+from fraudloom.scratch import Scratch, output_folder
 from fraudloom.sources.inputs import read_input
-from fraudloom.sources.scratch import Scratch, output_folder
-from fraudloom.sources.tables import KeyedTable
 from fraudloom.vocabulary import FLAGS
 
 # The dates of the earlier loads that a replay assumes.
@@ -75,13 +73,13 @@ def full_refresh(
 
 def late_row_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge late transactions into a score table that starts from the on-time ones, and list what changed."""
-    scores = KeyedTable(spark, filesystem.join(output_folder(spark, output_dir), "scores"), "transaction_id")
+    table = RepairableScores(spark, output_folder(spark, output_dir))
     with Scratch(spark) as scratch:
         arrivals = scratch.keep(inputs.valid(spark, data_dir))
-        if not scores.exists():
-            scores.upsert(scoring.risk_scores(arrivals.where(~is_late())))
+        if not table.scores.exists():
+            table.create(arrivals.where(~is_late()))
             arrivals = arrivals.where(is_late())
-        return merge_late_transactions(scores, arrivals)
+        return table.merge(arrivals)
 
 
 def partitioned_scores_backfill(

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudloom import filesystem
 from fraudloom.operators import diagnostics, quality, reports, validation
 from fraudloom.operators.quality import INPUT_EXPECTATIONS
 from fraudloom.plans.intake import take_in
 from fraudloom.queries import inputs
-from fraudloom.sources import catalog, exports, filesystem
+from fraudloom.scratch import output_folder
+from fraudloom.sources import catalog, exports
 from fraudloom.sources.inputs import input_path, read_input
-from fraudloom.sources.scratch import output_folder
 
 
 def write_bronze(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,13 +6,12 @@ resumes. Given an ``interval`` such as '5 minutes', it keeps running instead.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudloom import schemas
+from fraudloom import filesystem, schemas
 from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.operators.validation import with_date
 from fraudloom.queries import inputs
-from fraudloom.sources import filesystem
+from fraudloom.scratch import Scratch, output_folder
 from fraudloom.sources.inputs import stream_input
-from fraudloom.sources.scratch import Scratch, output_folder
 from fraudloom.streaming.feed import FeedHealthStream, FeedIngestStream, FeedScoringStream
 from fraudloom.streaming.reviews import DispositionStream, ReportMatchStream
 from fraudloom.streaming.transactions import AlertStream, MonitorStream, ValidationStream

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fraudloom.operators import calibration, evaluation, monitoring, scoring
 from fraudloom.plans import training
 from fraudloom.queries import inputs
+from fraudloom.scratch import Scratch, output_folder
 from fraudloom.sources.inputs import read_input
-from fraudloom.sources.scratch import Scratch, output_folder
 from fraudloom.vocabulary import OVERALL
 
 # Models learn from the labels before this date and are judged on the transactions from it on.

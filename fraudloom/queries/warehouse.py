@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudloom import filesystem
 from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.operators import calibration, evaluation, profiles, scoring
 from fraudloom.plans.warehouse import Warehouse
 from fraudloom.queries import inputs
-from fraudloom.sources import catalog, filesystem
+from fraudloom.scratch import output_folder
+from fraudloom.sources import catalog
 from fraudloom.sources.inputs import input_path, read_input
-from fraudloom.sources.scratch import output_folder
 
 HIGHEST_RISK_STATEMENT = """
     SELECT * FROM risk_scores WHERE detected_fraud ORDER BY risk_score DESC, transaction_id LIMIT 100

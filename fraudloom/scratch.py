@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudloom.sources import filesystem
+from fraudloom import filesystem
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 

@@ -8,9 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudloom import schemas
+from fraudloom import filesystem, schemas
 from fraudloom.session import run_together
-from fraudloom.sources import filesystem
 from fraudloom.sources.inputs import ORIGIN, input_path, read_declared
 from fraudloom.sources.tables import TableNotFoundError, read_table, replace_table
 

@@ -6,9 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudloom import schemas
+from fraudloom import filesystem, schemas
 from fraudloom.functions.clock import from_micros
-from fraudloom.sources import filesystem
 
 # Columns that may stand in for a declared one, in order of preference. Files that name the time ``timestamp``
 # are accepted, and files that record no load time count as loaded when each transaction was made.

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fraudloom import filesystem
 from fraudloom.operators.joins import matching
 from fraudloom.operators.relational import stack
 from fraudloom.operators.skew import first_per_key
-from fraudloom.sources import filesystem
-from fraudloom.sources.scratch import Scratch
+from fraudloom.scratch import Scratch
 
 BATCH = "batch"
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudloom import schemas
+from fraudloom import filesystem, schemas
 from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.functions.clock import floor_to, hours_between
 from fraudloom.operators.feed import FEED_TRANSACTION, parse_messages
@@ -14,9 +14,8 @@ from fraudloom.operators.relational import stack
 from fraudloom.operators.revision import revised_signals
 from fraudloom.operators.scoring import score_signals, scored_transactions
 from fraudloom.operators.validation import is_late, with_date
+from fraudloom.scratch import Scratch
 from fraudloom.session import run_together
-from fraudloom.sources import filesystem
-from fraudloom.sources.scratch import Scratch
 from fraudloom.sources.tables import Merge
 from fraudloom.streaming.history import RecentHistory
 from fraudloom.streaming.job import StreamJob

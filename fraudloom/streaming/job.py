@@ -13,8 +13,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fraudloom.sources import filesystem
-from fraudloom.sources.scratch import Scratch
+from fraudloom import filesystem
+from fraudloom.scratch import Scratch
 from fraudloom.sources.tables import KeyedTable
 
 

@@ -8,8 +8,8 @@ from fraudloom.operators import triage, validation
 from fraudloom.operators.joins import join_lookup, matching
 from fraudloom.operators.labels import report_matches
 from fraudloom.operators.relational import stack
+from fraudloom.scratch import Scratch
 from fraudloom.session import run_together
-from fraudloom.sources.scratch import Scratch
 from fraudloom.streaming.job import StreamJob
 
 

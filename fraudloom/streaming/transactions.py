@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudloom import schemas
+from fraudloom import filesystem, schemas
 from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.functions.clock import floor_to
 from fraudloom.functions.exact import sum_money_if
@@ -22,9 +22,8 @@ from fraudloom.operators.joins import matching
 from fraudloom.operators.relational import stack
 from fraudloom.operators.revision import AFFECTED, surroundings
 from fraudloom.operators.scoring import with_verdict
+from fraudloom.scratch import Scratch
 from fraudloom.session import run_together
-from fraudloom.sources import filesystem
-from fraudloom.sources.scratch import Scratch
 from fraudloom.sources.tables import BatchTable, Merge
 from fraudloom.streaming.history import RecentHistory
 from fraudloom.streaming.job import StreamJob

@@ -8,7 +8,7 @@ from fraudloom.config import DriftRule, RiskConfig, Scoring, TravelRule
 from fraudloom.plans.reporting import REPORTS, report
 from fraudloom.plans.warehouse import Warehouse
 from fraudloom.queries.registry import QUERIES
-from tests.builders import HOUR, deliver, payment
+from tests.builders import HOUR, decision, deliver, payment
 from tests.compare import assert_matches_sql
 
 
@@ -28,17 +28,20 @@ def run(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def folder(run, tmp_path_factory):
-    """Inputs with one travel alert, and a warehouse built from them with its own weights and cutoffs."""
+    """Inputs with one escalated travel alert, and a warehouse built from them with its own weights and cutoffs."""
     folder = tmp_path_factory.mktemp("cli")
     transactions = deliver(folder, "raw_transactions", [payment("home"), payment("away", HOUR, longitude=50.0)])
     inputs = ["--transactions", transactions, "--profiles", deliver(folder, "user_profiles", [])]
     run("run", *inputs, "--warehouse", folder / "warehouse", "--weights", 7, 2, 1, "--cutoffs", 9, 7, 1)
+    deliver(folder, "triage_decisions", [decision(1, "away", "ESCALATED")])
+    run("query", "record_dispositions", "--data", folder, "--set", f"output_dir={folder / 'warehouse'}")
     return folder
 
 
 def test_sql_sees_the_stored_tables_with_the_given_weights(run, folder):
-    tables = "gold_fraud_attribution JOIN silver_impossible_travel USING (transaction_id)"
-    answer = run("sql", f"SELECT risk_score, risk_tier FROM {tables}", "--warehouse", folder / "warehouse")
+    tables = "gold_fraud_attribution NATURAL JOIN silver_impossible_travel JOIN stg_transactions USING (transaction_id)"
+    staging = ["--stage", folder / "raw_transactions.parquet", folder / "user_profiles.parquet"]
+    answer = run("sql", f"SELECT risk_score, risk_tier FROM {tables}", "--warehouse", folder / "warehouse", *staging)
     assert answer.to_pylist() == [{"risk_score": 7, "risk_tier": "HIGH"}]
 
 
@@ -52,6 +55,7 @@ def test_a_report_takes_options(run, folder):
 def test_every_report_fits_the_stored_tables(spark, folder):
     warehouse = Warehouse(spark, str(folder / "warehouse"))
     assert all(report(warehouse, name).columns for name in REPORTS)
+    assert report(warehouse, "triage_status").first().disposition == "ESCALATED"
     assert REPORTS.keys() <= QUERIES.keys()
 
 

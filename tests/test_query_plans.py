@@ -6,8 +6,8 @@ import pytest
 
 from fraudloom.operators import calibration, evaluation, incidents, monitoring, reports, scoring, triage
 from fraudloom.queries import detection, inputs
+from fraudloom.scratch import keep
 from fraudloom.sources.inputs import read_input
-from fraudloom.sources.scratch import keep
 
 _NEVER_WANTED = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python", "InPandas", "InArrow")
 

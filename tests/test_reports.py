@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fraudloom.operators import calibration, distributions, profiles, quality, reports, scoring, triage
 from fraudloom.queries import inputs
+from fraudloom.scratch import keep
 from fraudloom.sources.inputs import read_input
-from fraudloom.sources.scratch import keep
 from fraudloom.vocabulary import VELOCITY
 from tests.compare import expected_table, records
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from fraudloom import schemas
 from fraudloom.plans.intake import take_in
+from fraudloom.scratch import Scratch
 from fraudloom.sources import catalog, exports
 from fraudloom.sources.inputs import MissingColumnsError, input_path, read_declared, read_input
-from fraudloom.sources.scratch import Scratch
 from fraudloom.sources.tables import BatchTable, KeyedTable, TableNotFoundError, read_table
 from tests.builders import HOUR, MICROSECOND, START, arrow_table, deliver, payment
 from tests.compare import assert_same_rows, by_id, records

@@ -9,7 +9,7 @@ from fraudloom.functions.clock import instant
 from fraudloom.plans import training
 from fraudloom.queries import inputs
 from fraudloom.queries.tuning import TRAINING_SPLIT
-from fraudloom.sources.scratch import keep
+from fraudloom.scratch import keep
 from fraudloom.vocabulary import ARCHETYPES, FLAGS, TRAVEL, VELOCITY
 from tests.compare import by_id, records
 
@@ -82,8 +82,9 @@ def test_the_stored_model_scores_rows_that_have_no_labels(scores, boosted, model
     assert by_id(rescored, "fraud_probability") == by_id(boosted.predictions, "fraud_probability")
 
 
-def test_later_labels_do_not_affect_predictions(scores, boosted, tmp_path):
+def test_neither_later_labels_nor_row_order_affect_predictions(scores, boosted, tmp_path):
     flipped = scores.withColumn("labeled_fraud", F.col("labeled_fraud") != is_unseen())
+    flipped = keep(flipped.repartition(3, "city"))
     predictions = training.boosted_fraud_scores(flipped, TRAINING_SPLIT, str(tmp_path)).predictions
     assert by_id(predictions, "fraud_probability") == pytest.approx(by_id(boosted.predictions, "fraud_probability"))
 

@@ -10,13 +10,13 @@ from fraudloom.operators.scoring import risk_scores
 from fraudloom.operators.validation import is_late
 from fraudloom.plans.backfill import DailyScores
 from fraudloom.plans.incremental import TABLE_NAMES, DetectorTables
-from fraudloom.plans.repair import merge_late_transactions
+from fraudloom.plans.repair import RepairableScores
 from fraudloom.plans.upserts import CaseTable, LabelTable, ProfileTable
 from fraudloom.plans.warehouse import GOLD_TABLES, Warehouse
 from fraudloom.queries import inputs
+from fraudloom.scratch import Scratch, keep
 from fraudloom.sources.inputs import input_path, read_input
-from fraudloom.sources.scratch import Scratch, keep
-from fraudloom.sources.tables import KeyedTable, TableNotFoundError, read_table
+from fraudloom.sources.tables import TableNotFoundError, read_table
 from tests.builders import DAY, HOUR, START, burst, deliver, payment, transactions
 from tests.compare import assert_matches_sql, assert_same_rows, by_id, records
 from tests.faults import stopped_while_writing
@@ -100,22 +100,23 @@ def test_a_stopped_refresh_is_finished_by_the_next_run(spark, tmp_path):
 
 def test_a_repaired_table_equals_a_rebuild(any_spark, awkward_dir, tmp_path):
     valid = keep(inputs.valid(any_spark, awkward_dir))
-    table = KeyedTable(any_spark, str(tmp_path), "transaction_id")
-    table.upsert(risk_scores(valid.where(~is_late())))
-    assert_matches_sql(merge_late_transactions(table, valid.where(is_late())), "late_row_repair", awkward_dir)
-    assert_matches_sql(table.read(), "risk_scores", awkward_dir)
+    table = RepairableScores(any_spark, str(tmp_path))
+    table.create(valid.where(~is_late()))
+    assert_matches_sql(table.merge(valid.where(is_late())), "late_row_repair", awkward_dir)
+    assert_matches_sql(table.scores.read(), "risk_scores", awkward_dir)
 
 
 def test_a_repair_reaches_distant_neighbours_and_survives_stops_and_replays(spark, tmp_path):
     on_time = [payment("before", -300 * DAY), *(payment(f"after{n}", 300 * DAY) for n in range(3))]
     late = transactions(spark, [payment("late", city="Elsewhere")])
-    table = KeyedTable(spark, str(tmp_path), "transaction_id")
-    table.upsert(risk_scores(transactions(spark, on_time)))
+    table = RepairableScores(spark, str(tmp_path))
+    table.create(transactions(spark, on_time))
     with stopped_while_writing(tmp_path, "voided/batch=1"):
-        merge_late_transactions(table, late)
-    assert records(merge_late_transactions(table, late)) == [("late", "user", "INSERTED", None, 0)]
-    assert merge_late_transactions(table, late).isEmpty()
-    assert_same_rows(table.read(), risk_scores(transactions(spark, on_time).union(late)))
+        table.merge(late)
+    table.merge(late)
+    assert table.merge(late).isEmpty()
+    assert records(table.change_log.read()) == [("late", "user", "INSERTED", None, 0, 1)]
+    assert_same_rows(table.scores.read(), risk_scores(transactions(spark, on_time).union(late)))
 
 
 def test_a_backfill_replaces_exactly_its_dates(spark, tmp_path):
