@@ -18,7 +18,8 @@ from fraudloom.plans.warehouse import Warehouse, stage
 from fraudloom.queries.registry import QUERIES
 from fraudloom.session import build_session
 from fraudloom.sources import catalog
-from fraudloom.sources.inputs import read_declared
+from fraudloom.sources.inputs import MissingColumnsError, read_declared
+from fraudloom.sources.tables import TableNotFoundError
 
 # How the text of a NAME=VALUE option becomes a parameter of each type.
 _OPTION_TYPES = {
@@ -41,7 +42,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         _list_names()
         return
-    result = args.handler(build_session(), args)
+    try:
+        result = args.handler(build_session(), args)
+    except (catalog.NotAQueryError, MissingColumnsError, TableNotFoundError) as error:
+        raise SystemExit(str(error)) from error
     if args.save:
         result.write.parquet(args.save)
     else:

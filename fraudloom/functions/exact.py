@@ -15,14 +15,9 @@ CENTS_PER_UNIT = 100
 WIDE_INTEGER = "decimal(38,0)"
 
 
-def to_fixed_point(value: Column, digits: int) -> Column:
-    """A number with at most ``digits`` decimals, as a whole count of its last decimal place."""
-    return F.rint(value * 10**digits).cast("long")
-
-
 def to_cents(amount: Column) -> Column:
     """An amount of money in whole cents."""
-    return to_fixed_point(amount, 2)
+    return F.rint(amount * CENTS_PER_UNIT).cast("long")
 
 
 def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column:

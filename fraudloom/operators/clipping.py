@@ -14,7 +14,7 @@ from fraudloom.scratch import Scratch, keep
 
 # After a pass: the moments of the amounts that it kept, and the bounds that they set for the next pass.
 _MOMENTS_TYPE = f"struct<amounts:bigint,cents:bigint,squares:{WIDE_INTEGER}>"
-_STATE_TYPE = f"struct<kept:{_MOMENTS_TYPE},low:double,high:double,removed:bigint,rounds:int,settled:boolean>"
+_STATE_TYPE = f"struct<kept:{_MOMENTS_TYPE},low:bigint,high:bigint,removed:bigint,rounds:int,settled:boolean>"
 
 
 def clipped_spending_baselines(transactions: DataFrame, max_z: float = 3.0) -> DataFrame:
@@ -73,18 +73,19 @@ def _clip_by_aggregation(amounts: DataFrame, max_z: float) -> DataFrame:
 
 
 def _initial_state() -> Column:
-    return F.expr("struct(NULL, double('-inf'), double('inf'), 0, 0, false)").cast(_STATE_TYPE)
+    return F.expr("struct(NULL, NULL, NULL, 0, 0, false)").cast(_STATE_TYPE)
 
 
 def _advance(state: Column, kept: Column, max_z: float) -> Column:
     """The state after a pass that found the moments ``kept`` within the state's bounds."""
     moments = Moments(*(kept[name] for name in Moments._fields))
     dropped = state["kept"]["amounts"] - moments.amounts
-    reach = max_z * moments.scaled_deviation()
+    # In whole numbers, an amount stays if it times the count is within this reach of the sum.
+    reach = F.floor(max_z * moments.scaled_deviation()).cast(WIDE_INTEGER)
     return F.struct(
         kept,
-        F.greatest(state["low"], (moments.cents - reach) / moments.amounts),
-        F.least(state["high"], (moments.cents + reach) / moments.amounts),
+        F.greatest(state["low"], -_floor_divide(reach - moments.cents, moments.amounts)),
+        F.least(state["high"], _floor_divide(reach + moments.cents, moments.amounts)),
         state["removed"] + F.zeroifnull(dropped),
         state["rounds"] + F.when(dropped > 0, 1).otherwise(0),
         dropped.eqNullSafe(0),
@@ -92,7 +93,11 @@ def _advance(state: Column, kept: Column, max_z: float) -> Column:
 
 
 def _in_bounds(value: Column, state: Column) -> Column:
-    return value.between(state["low"], state["high"])
+    return state["kept"].isNull() | value.between(state["low"], state["high"])
+
+
+def _floor_divide(dividend: Column, divisor: Column) -> Column:
+    return ((dividend - F.pmod(dividend, divisor)) / divisor).cast("long")
 
 
 def _moments(value: Column, copies: Column) -> Moments:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudloom import schemas
 from fraudloom.functions.clock import MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_to, period_start
-from fraudloom.functions.exact import CENTS_PER_UNIT, mean_money, rounded_ratio, sum_money, to_cents, to_fixed_point
+from fraudloom.functions.exact import CENTS_PER_UNIT, WIDE_INTEGER, mean_money, rounded_ratio, sum_money, to_cents
 from fraudloom.functions.risk import tier_rank
 from fraudloom.operators.distributions import histograms, measure
 from fraudloom.operators.relational import side_by_side, top
@@ -147,7 +147,7 @@ def velocity_bursts(alerts: DataFrame, limit: int = 200) -> DataFrame:
 
 def drift_stats(alerts: DataFrame) -> DataFrame:
     """How many drift alerts there are, and the mean and maximum of their signed z-scores."""
-    ten_thousandths = to_fixed_point(F.col("z_score"), 4)
+    ten_thousandths = F.rint(F.col("z_score") * 10_000).cast(WIDE_INTEGER)
     return alerts.where(DRIFT.flag).agg(
         F.count("*").alias("total_flags"),
         rounded_ratio(F.sum(ten_thousandths), F.count("z_score") * 10_000, 2).alias("avg_z_score"),

@@ -2,7 +2,7 @@
 
 A repeat can come at any time, an earlier delivery can turn up in a later file, and a user's previous transaction
 counts however old it is. No watermark bounds that, and keeping a hot user's month under one key of the state store
-would not scale. So these jobs keep their state in tables and run the batch operators on each micro-batch.
+would not scale. So such state is kept in tables, and the batch operators run on each micro-batch.
 
 Micro-batch ``n`` reads every table as it was before ``n`` and writes it under the number ``n``. When Spark repeats
 a micro-batch after a stop, it therefore writes the same folders again.
@@ -17,6 +17,8 @@ from fraudloom import filesystem
 from fraudloom.scratch import Scratch
 from fraudloom.sources.tables import KeyedTable
 
+_CHECKPOINT = "checkpoint"
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables live together below ``root``."""
@@ -37,19 +39,24 @@ class StreamJob(ABC):
 
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process new files at an ``interval`` such as '5 minutes', or without one just those that are there now."""
+        folders = filesystem.subfolders(self.spark, self.root)
+        if folders and _CHECKPOINT not in folders:
+            raise ValueError(f"{self.root} has tables but no checkpoint, so their batch numbers would be used again")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(source)
             .writeStream.foreachBatch(self._apply)
             .outputMode(self.output_mode)
-            .option("checkpointLocation", filesystem.join(self.root, "checkpoint"))
+            .option("checkpointLocation", filesystem.join(self.root, _CHECKPOINT))
             .trigger(**trigger)
             .start()
         )
 
     def run(self, source: DataFrame, interval: str | None = None) -> None:
-        """Start the query and wait until it ends."""
+        """Start the query and wait until it ends. The tables exist afterwards, even if no file has arrived yet."""
         self.start(source, interval).awaitTermination()
+        if filesystem.subfolders(self.spark, self.root) == [_CHECKPOINT]:
+            self._apply(self.spark.createDataFrame([], self.prepare(source).schema).limit(0), 0)
 
     def _table(self, name: str, *key: str) -> KeyedTable:
         return KeyedTable(self.spark, filesystem.join(self.root, name), *key)

@@ -45,6 +45,13 @@ def test_sql_sees_the_stored_tables_with_the_given_weights(run, folder):
     assert answer.to_pylist() == [{"risk_score": 7, "risk_tier": "HIGH"}]
 
 
+def test_mistakes_end_with_a_plain_message(run, folder):
+    with pytest.raises(SystemExit, match="read-only"):
+        run("sql", "DROP VIEW risk_scores", "--warehouse", folder / "warehouse")
+    with pytest.raises(SystemExit, match="no completely written table"):
+        run("report", "top_users", "--warehouse", folder / "nothing")
+
+
 def test_a_report_takes_options(run, folder):
     queue = run("report", "triage_queue", "--warehouse", folder / "warehouse", "--set", "tier=HIGH", "--set", "limit=1")
     assert queue["transaction_id"].to_pylist() == ["away"]

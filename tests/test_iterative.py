@@ -71,6 +71,8 @@ def test_clipping_equals_a_plain_loop(any_spark):
         "at the limit": [1.0] * 9 + [11.0],
         "over the limit": [1.0] * 10 + [11.0],
         "constant": [0.1] * 12,
+        "huge": [9_999_999_999_999.99] * 77,
+        "refunds at the limit": [-1.0] * 9 + [-11.0],
         "single": [5.0, None],
         "unpriced": [None],
     }

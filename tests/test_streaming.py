@@ -80,9 +80,12 @@ def test_a_running_stream_starts_on_an_empty_folder_and_takes_one_file_at_a_time
     session = session_with(spark, {FILES_PER_BATCH_SETTING: "1"})
     Path(tmp_path, "raw_transactions.parquet").mkdir()
     source = stream_input(session, str(tmp_path), "raw_transactions")
+    job = ValidationStream(session, str(tmp_path / "out"))
+    job.run(source)
+    assert job.transactions.read().isEmpty()
+
     for names in ("ab", "bc"):
         deliver(tmp_path, "raw_transactions", map(payment, names))
-    job = ValidationStream(session, str(tmp_path / "out"))
     query = job.start(source, interval="100 milliseconds")
     try:
         query.processAllAvailable()
@@ -93,6 +96,12 @@ def test_a_running_stream_starts_on_an_empty_folder_and_takes_one_file_at_a_time
     assert by_id(job.transactions.read(), "is_late") == {"a": False, "b": False, "c": False}
 
 
+def test_a_stream_refuses_tables_whose_checkpoint_is_gone(spark, awkward_dir, tmp_path):
+    (tmp_path / "transactions").mkdir()
+    with pytest.raises(ValueError, match="no checkpoint"):
+        ValidationStream(spark, str(tmp_path)).run(stream_input(spark, awkward_dir, "raw_transactions"))
+
+
 def test_a_bad_message_is_quarantined_once_with_its_payload(spark, tmp_path):
     job = FeedIngestStream(spark, str(tmp_path / "out"))
     for _ in range(2):
