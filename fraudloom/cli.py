@@ -44,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         result = args.handler(build_session(), args)
-    except (catalog.NotAQueryError, MissingColumnsError, TableNotFoundError) as error:
+    except (catalog.NotAQueryError, MissingColumnsError, TableNotFoundError, FileExistsError) as error:
         raise SystemExit(str(error)) from error
     if args.save:
         result.write.parquet(args.save)

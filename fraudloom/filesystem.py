@@ -37,6 +37,21 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, join(path, "_SUCCESS"))
 
 
+def holds_only_spark_output(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is absent, or has only data files, partition folders and the markers that Spark adds."""
+    file_system, location = resolve(spark, path)
+    if not file_system.exists(location):
+        return True
+    _, written_by_spark = resolve(spark, join(path, "{part-*,*=*,_*,.spark-staging-*}"))
+    return len(file_system.listStatus(location)) == len(file_system.globStatus(written_by_spark))
+
+
+def is_same(spark: SparkSession, path: str, other_path: str) -> bool:
+    """Whether two spellings name the same place."""
+    one, other = (system.makeQualified(place) for system, place in (resolve(spark, path), resolve(spark, other_path)))
+    return one.equals(other)
+
+
 def resolve(spark: SparkSession, path: str) -> tuple:
     """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))

@@ -14,7 +14,7 @@ from fraudloom.operators.scoring import risk_scores
 from fraudloom.operators.validation import with_date
 from fraudloom.schemas import DATE
 from fraudloom.scratch import Scratch
-from fraudloom.sources.tables import replace_partitioned_table
+from fraudloom.sources.tables import replace_partitioned_table, replace_table
 
 
 class DailyScores:
@@ -53,7 +53,7 @@ class DailyScores:
         # A dynamic overwrite skips dates that have no rows now, although they may have had some before.
         for day in self._stored_dates() - set(written.get["dates"]):
             if first <= day <= last:
-                scores.drop(DATE).limit(0).write.parquet(filesystem.join(self.path, f"{DATE}={day}"), mode="overwrite")
+                replace_table(scores.drop(DATE).limit(0), filesystem.join(self.path, f"{DATE}={day}"))
 
     def daily_totals(self) -> DataFrame:
         """Transactions, alerts and the sum of scores for each stored date."""

@@ -97,7 +97,7 @@ def stream_score_feed(
 ) -> DataFrame:
     """Score the live feed, starting from each user's stored history."""
     with Scratch(spark) as scratch:
-        history = scratch.keep(with_date(inputs.valid(spark, data_dir)))
+        history = scratch.keep(with_date(inputs.valid(spark, data_dir)).sortWithinPartitions(schemas.DATE))
         job = FeedScoringStream(spark, _root(spark, output_dir, "feed_scores"), history, config)
         job.run(stream_input(spark, data_dir, "feed_messages"), interval)
     return job.scores.read().select(*schemas.HEAD, *schemas.KEY_EVIDENCE, *FLAGS, *schemas.VERDICT)

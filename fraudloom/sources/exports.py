@@ -1,7 +1,8 @@
 """Files for consumers outside the warehouse: the bronze layer, Parquet exports and the dispositions CSV."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from fraudloom import filesystem, schemas
 from fraudloom.session import run_together
 from fraudloom.sources.inputs import ORIGIN, input_path, read_declared
-from fraudloom.sources.tables import TableNotFoundError, read_table, replace_table
+from fraudloom.sources.tables import TableNotFoundError, overwriting, read_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -33,41 +34,49 @@ def write_bronze(spark: SparkSession, transactions_path: str, profiles_path: str
 
     The rows' origin ends the sort key, so range partitioning can divide even one user's single instant.
     """
+    transactions_copy, profiles_copy = (input_path(bronze_dir, name) for name in ("raw_transactions", "user_profiles"))
+    for source, copy in ((transactions_path, transactions_copy), (profiles_path, profiles_copy)):
+        if filesystem.is_same(spark, source, copy):
+            raise FileExistsError(f"{source} is an input and cannot be replaced by its own copy")
     order = [F.asc_nulls_last("user_id"), F.asc_nulls_last("txn_timestamp"), "_tiebreak"]
     raw = read_declared(spark, transactions_path, schemas.RAW_TRANSACTIONS, with_origin=True)
     ordered = raw.withColumn("_tiebreak", F.xxhash64(*ORIGIN)).orderBy(*order).select(*schemas.RAW_TRANSACTIONS)
     profiles = read_declared(spark, profiles_path, schemas.USER_PROFILES)
     landed, _ = run_together(
-        lambda: replace_table(ordered, input_path(bronze_dir, "raw_transactions")),
-        lambda: replace_table(profiles, input_path(bronze_dir, "user_profiles")),
+        lambda: replace_table(ordered, transactions_copy),
+        lambda: replace_table(profiles, profiles_copy),
     )
     return landed
 
 
 def export_tables(
-    load: Callable[[str], DataFrame], names: Iterable[str], export_dir: str, prefix: str, stop_on_error: bool
+    load: Callable[[str], DataFrame], names: Sequence[str], export_dir: str, prefix: str, stop_on_error: bool
 ) -> dict[str, DataFrame]:
     """Write each table to a Parquet folder, replacing earlier exports, and return the folders as read back.
 
     A table that cannot be exported either stops the export or is left out with a warning.
     """
-    exported = {}
-    for name in names:
+
+    def export(name: str) -> DataFrame | None:
         folder = filesystem.join(export_dir, prefix + name)
         try:
             table = load(name)
-            table.write.parquet(folder, mode="overwrite")
-            exported[prefix + name] = read_table(table.sparkSession, folder)
-        except (TableNotFoundError, PySparkException, Py4JJavaError) as error:
+            overwriting(table, folder).parquet(folder)
+            return read_table(table.sparkSession, folder)
+        except (TableNotFoundError, FileExistsError, PySparkException, Py4JJavaError) as error:
             if stop_on_error:
                 raise
             log.warning("could not export %s: %s", name, error)
-    return exported
+            return None
+
+    # Tables go one by one if a failure must keep the rest from starting.
+    results = map(export, names) if stop_on_error else run_together(*(partial(export, name) for name in names))
+    return {prefix + name: rows for name, rows in zip(names, results, strict=True) if rows is not None}
 
 
 def export_dispositions(cases: DataFrame, path: str) -> DataFrame:
     """Write each transaction's current disposition as CSV, replacing an earlier export, and read it back."""
-    cases.select("transaction_id", "disposition").write.options(**_CSV_OPTIONS).csv(path, mode="overwrite")
+    overwriting(cases.select("transaction_id", "disposition"), path).options(**_CSV_OPTIONS).csv(path)
     return read_dispositions(cases.sparkSession, path)
 
 

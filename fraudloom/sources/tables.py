@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,15 +27,22 @@ class TableNotFoundError(LookupError):
     """A table has no completely written data."""
 
 
+def overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output at ``path``. A place that holds anything else is refused."""
+    if not filesystem.holds_only_spark_output(rows.sparkSession, path):
+        raise FileExistsError(f"{path} holds files that are not the output of a Spark job, so it is not replaced")
+    return rows.write.mode("overwrite")
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows over whatever the table held, and return them as read back."""
-    rows.write.parquet(path, mode="overwrite")
+    overwriting(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def replace_partitioned_table(rows: DataFrame, path: str, partition: str) -> None:
     """Write the rows, in one folder per value of a column, over all partitions that the table held."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition)
+    overwriting(rows, path).option("partitionOverwriteMode", "static").parquet(path, partitionBy=partition)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -46,11 +53,15 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 class BatchTable:
-    """An append-only table, partitioned by batch number. Writing a number again replaces that batch."""
+    """An append-only table, partitioned by batch number. Writing a number again replaces that batch.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    If the files are ``sorted_by`` a column, a filter on it skips most of their pages.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, sorted_by: str | None = None) -> None:
         self.spark = spark
         self.path = path
+        self.sorted_by = sorted_by
         self._written_schema: StructType | None = None
 
     def batches(self, before: int | None = None) -> list[int]:
@@ -71,7 +82,7 @@ class BatchTable:
 
     def append(self, rows: DataFrame, number: int) -> DataFrame:
         """Store a batch and return it as read back."""
-        rows.write.parquet(self.folder(number), mode="overwrite")
+        overwriting(self._in_order(rows), self.folder(number)).parquet(self.folder(number))
         self._written_schema = rows.schema
         return self.read([number]).drop(BATCH)
 
@@ -79,7 +90,7 @@ class BatchTable:
         """Store a batch in place of all batches so far, and return it as read back."""
         if not filesystem.subfolders(self.spark, self.path):
             return self.append(rows, number)
-        replace_partitioned_table(rows.withColumn(BATCH, F.lit(number)), self.path, BATCH)
+        replace_partitioned_table(self._in_order(rows).withColumn(BATCH, F.lit(number)), self.path, BATCH)
         # That write marks only the table's folder as complete, and makes no batch folder if there are no rows.
         rows.limit(0).write.parquet(self.folder(number), mode="append")
         self._written_schema = rows.schema
@@ -95,6 +106,9 @@ class BatchTable:
             reader = reader.schema(self._written_schema)
         return reader.parquet(*map(self.folder, numbers))
 
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
+
 
 class Merge(NamedTuple):
     """The outcome of ``KeyedTable.merge``: the rows that were stored, and the earlier rows that they replaced."""
@@ -115,11 +129,11 @@ class KeyedTable:
     COMPACT_AFTER_UPSERTS = 32
     COMPACT_AFTER_GROWTH = 0.25
 
-    def __init__(self, spark: SparkSession, path: str, *key: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, *key: str, sorted_by: str | None = None) -> None:
         self.spark = spark
         self.key = list(key)
-        self._snapshots = BatchTable(spark, filesystem.join(path, "snapshots"))
-        self._additions = BatchTable(spark, filesystem.join(path, "additions"))
+        self._snapshots = BatchTable(spark, filesystem.join(path, "snapshots"), sorted_by)
+        self._additions = BatchTable(spark, filesystem.join(path, "additions"), sorted_by)
         # Written last, so a complete batch here is what makes an upsert count.
         self._voided = BatchTable(spark, filesystem.join(path, "voided"))
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudloom import filesystem, schemas
+from fraudloom import schemas
 from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.functions.clock import floor_to, hours_between
 from fraudloom.operators.feed import FEED_TRANSACTION, parse_messages
@@ -54,9 +54,9 @@ class FeedScoringStream(FeedIngestStream):
         super().__init__(spark, root)
         self.history = history.select(*schemas.TRANSACTION, schemas.DATE)
         self.config = config
-        self.scores = self._table("scores", "transaction_id")
+        self.scores = self._table("scores", "transaction_id", sorted_by=schemas.DATE)
         self.late = self._table("late_transactions", "transaction_id")
-        self._recent = RecentHistory(spark, filesystem.join(root, "older_history"), config.reach)
+        self._recent = RecentHistory(spark, root, config.reach, uses_previous=True)
 
     def process(self, batch: DataFrame, number: int, scratch: Scratch) -> None:
         arrived, replaced = self._admit(batch, number, scratch)

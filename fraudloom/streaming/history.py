@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudloom import filesystem
 from fraudloom.operators.history import last_per_user
 from fraudloom.schemas import DATE
 from fraudloom.sources.tables import BatchTable
@@ -19,9 +20,10 @@ class RecentHistory:
 
     MARGIN = timedelta(days=7)
 
-    def __init__(self, spark: SparkSession, path: str, reach: timedelta) -> None:
-        self._stand_ins = BatchTable(spark, path)
+    def __init__(self, spark: SparkSession, root: str, reach: timedelta, uses_previous: bool) -> None:
+        self._stand_ins = BatchTable(spark, filesystem.join(root, "older_history"))
         self._reach = reach
+        self._uses_previous = uses_previous
 
     def trim(self, transactions: DataFrame, changes: DataFrame, number: int) -> DataFrame:
         """As much of ``transactions`` as micro-batch ``number`` needs. They have a date and reflect the changes."""
@@ -29,6 +31,8 @@ class RecentHistory:
         if first_change is None:
             return transactions.limit(0)
         needed_from = (first_change - self._reach).date()
+        if not self._uses_previous:
+            return transactions.where(F.col(DATE) >= needed_from)
 
         if latest := self._stand_ins.batches(before=number)[-1:]:
             stand_ins = self._stand_ins.read(latest)

@@ -58,8 +58,8 @@ class StreamJob(ABC):
         if filesystem.subfolders(self.spark, self.root) == [_CHECKPOINT]:
             self._apply(self.spark.createDataFrame([], self.prepare(source).schema).limit(0), 0)
 
-    def _table(self, name: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, filesystem.join(self.root, name), *key)
+    def _table(self, name: str, *key: str, sorted_by: str | None = None) -> KeyedTable:
+        return KeyedTable(self.spark, filesystem.join(self.root, name), *key, sorted_by=sorted_by)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         with Scratch(self.spark) as scratch:

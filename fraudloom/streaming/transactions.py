@@ -49,7 +49,7 @@ class ValidationStream(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.transactions = self._table("transactions", "transaction_id")
+        self.transactions = self._table("transactions", "transaction_id", sorted_by=schemas.DATE)
         self.quarantine = BatchTable(spark, filesystem.join(root, "quarantine"))
 
     def process(self, batch: DataFrame, number: int, scratch: Scratch) -> None:
@@ -73,7 +73,7 @@ class _DetectionStream(ValidationStream):
         super().__init__(spark, root)
         self.late = self._table("late_transactions", "transaction_id")
         self._detection = detection
-        self._recent = RecentHistory(spark, filesystem.join(root, "older_history"), detection.reach)
+        self._recent = RecentHistory(spark, root, detection.reach, detection.uses_previous)
 
     def process(self, batch: DataFrame, number: int, scratch: Scratch) -> None:
         arrived, replaced = self._admit(batch, number, scratch)
@@ -124,7 +124,7 @@ class MonitorStream(_DetectionStream):
     def __init__(self, spark: SparkSession, root: str, config: RiskConfig = DEFAULTS) -> None:
         super().__init__(spark, root, Detection(partial(detectors.detect_all, config=config), config.reach, True))
         self.config = config
-        self.verdicts = self._table("verdicts", "transaction_id")
+        self.verdicts = self._table("verdicts", "transaction_id", sorted_by=schemas.DATE)
         self.hourly = self._table("hourly", "hour_start", "country")
 
     def _publish(self, judged: DataFrame, outdated: DataFrame, number: int) -> None:

@@ -14,7 +14,7 @@ from fraudloom.plans.intake import take_in
 from fraudloom.scratch import Scratch
 from fraudloom.sources import catalog, exports
 from fraudloom.sources.inputs import MissingColumnsError, input_path, read_declared, read_input
-from fraudloom.sources.tables import BatchTable, KeyedTable, TableNotFoundError, read_table
+from fraudloom.sources.tables import BatchTable, KeyedTable, TableNotFoundError, read_table, replace_table
 from tests.builders import HOUR, MICROSECOND, START, arrow_table, deliver, payment
 from tests.compare import assert_same_rows, by_id, records
 from tests.sessions import session_with
@@ -97,6 +97,18 @@ def test_a_failed_export_warns_or_stops_as_the_caller_chooses(spark, tmp_path, c
         exports.export_tables(load, ["absent", "good"], str(tmp_path), "gold_", stop_on_error=True)
 
 
+def test_only_earlier_output_is_ever_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not a table")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            replace_table(spark.range(1), str(path))
+    sources = deliver(tmp_path, "raw_transactions", [payment("a")]), deliver(tmp_path, "user_profiles", [])
+    with pytest.raises(FileExistsError):
+        exports.write_bronze(spark, *sources, tmp_path.as_uri())
+    assert (tmp_path / "notes.txt").exists()
+    assert read_input(spark, str(tmp_path), "raw_transactions").count() == 1
+
+
 def test_a_half_written_batch_is_ignored_and_then_replaced(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     table.append(pairs(spark, ("a", 1)), 1)

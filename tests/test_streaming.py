@@ -111,7 +111,7 @@ def test_a_bad_message_is_quarantined_once_with_its_payload(spark, tmp_path):
 
 
 def test_old_history_shrinks_to_each_users_last_transaction_until_a_change_reaches_back(spark, tmp_path):
-    recent = RecentHistory(spark, str(tmp_path), reach=DAY)
+    recent = RecentHistory(spark, str(tmp_path), reach=DAY, uses_previous=True)
     payments = [payment(f"day {day}", day * DAY) for day in (0, 10, 20, 95)]
 
     def days_read_after_adding(day: int, number: int) -> list[int]:
