@@ -1,7 +1,8 @@
 """Sums, means and deviations that do not depend on the order of rows.
 
 Amounts are added as whole cents and divided once, at the end. So results are the same for any partitioning,
-equal amounts have a deviation of exactly zero, and exact halves round away from zero.
+equal amounts have a deviation of exactly zero, and exact halves round away from zero. A double tells cents apart
+up to about 10**13; a sum beyond 64 bits of cents fails the job rather than give a wrong result.
 """
 
 from __future__ import annotations

@@ -135,9 +135,9 @@ def full_precision_recall_curves(scores: DataFrame) -> DataFrame:
     )
     points = counts.where(F.col("threshold_value").isNotNull()).withColumn("descending", -F.col("threshold_value"))
     reached = running_totals(points, "archetype", ["descending"], {"tp": F.col("positives"), "fp": F.col("negatives")})
-    three_totals = counts.groupBy("archetype").agg(F.sum("positives").alias("all_positives"))
+    one_total_per_archetype = counts.groupBy("archetype").agg(F.sum("positives").alias("all_positives"))
     return (
-        reached.join(F.broadcast(three_totals), "archetype")
+        reached.join(F.broadcast(one_total_per_archetype), "archetype")
         .select("archetype", "threshold_value", "tp", "fp", (F.col("all_positives") - F.col("tp")).alias("fn"))
         .withColumns(precision_recall(*map(F.col, OUTCOMES)))
     )

@@ -49,7 +49,7 @@ def _clip_in_place(amounts: DataFrame, max_z: float) -> DataFrame:
         after = F.aggregate("items", nothing, add, lambda kept: _advance(state, kept, max_z))
         return F.when(state["settled"], state).otherwise(after)
 
-    # Every pass but the first and last removes a distinct amount, so one pass per item is always enough.
+    # Until it settles, every pass after the first removes an item, so one pass per item is always enough.
     users = amounts.groupBy("user_id").agg(F.collect_list(F.struct("value", "copies")).alias("items"))
     return users.select("user_id", F.aggregate("items", _initial_state(), one_pass).alias("state"))
 

@@ -45,7 +45,7 @@ def histograms(*measures: DataFrame) -> DataFrame:
     Bins are found in whole-number arithmetic, so a value on an edge always opens the next bin.
     """
     counts = keep(stack(measures).groupBy("measure", "bins", "scale", "units").count())
-    one_range_each = counts.groupBy("measure").agg(
+    one_range_per_measure = counts.groupBy("measure").agg(
         F.min("units").alias("low"), (F.max("units") - F.min("units")).alias("span")
     )
     bin_number = F.expr("IF(span = 0, 1, least(bins, 1 + bins * (units - low) div span))").cast("int")
@@ -55,7 +55,7 @@ def histograms(*measures: DataFrame) -> DataFrame:
         return units_times_bins.cast("double") / (F.col("bins") * F.col("scale"))
 
     return (
-        counts.join(F.broadcast(one_range_each), "measure")
+        counts.join(F.broadcast(one_range_per_measure), "measure")
         .withColumns({"bin_number": bin_number, "bin_start": edge(bin_number - 1), "bin_end": edge(bin_number)})
         .groupBy("measure", "bin_number", "bin_start", "bin_end")
         .agg(F.sum("count").alias("count"))

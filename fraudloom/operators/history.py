@@ -158,6 +158,8 @@ def _carried(located: DataFrame, segments: Segments, frames: Sequence[Frame], pr
     if previous:
         per_segment.append(F.max(F.when(here == stops[0], F.col("last"))).alias("last"))
         carried.append(F.max("last").over(earlier).alias("_carried_previous"))
+    # At a segment's start, a frame holds what entered it earlier and has not left. The window already counts the
+    # part of that which is visible in the segment, so only the rest is carried.
     for index, frame in enumerate(frames):
         enters, leaves = stops[1 + 2 * index], stops[2 + 2 * index]
         net_inflow = (here == enters).cast("int") - (here == leaves).cast("int")

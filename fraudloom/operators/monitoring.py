@@ -25,11 +25,11 @@ def adaptive_drift_threshold(drift: DataFrame, percentile: int = 99, rule: Drift
     month = period_start("transaction_timestamp", "month")
     for_next_month = drift.select(F.add_months(month, 1).alias("month"), F.abs("z_score").alias("size"))
     rank = {"z_threshold": lambda total: F.ceil(total * percentile / 100)}
-    monthly_limits = order_statistics(for_next_month, "month", "size", rank)
+    one_limit_per_month = order_statistics(for_next_month, "month", "size", rank)
     limit = F.coalesce("z_threshold", F.lit(float(rule.max_z)))
     return (
         drift.withColumn("month", month)
-        .join(F.broadcast(monthly_limits), "month", "left")
+        .join(F.broadcast(one_limit_per_month), "month", "left")
         .select(
             "transaction_id",
             "z_score",
@@ -67,11 +67,11 @@ def blind_review_sample(scores: DataFrame, per_tier: int = 200) -> DataFrame:
 
     Anyone can repeat the draw from the ids alone, and the result shows no labels. ``scores`` is read twice.
     """
-    drawn = scores.withColumns({"digest": F.sha2("transaction_id", 256), "heat": partition_group()})
-    # Each partition sends only its own best rows, and these meet in heats before they meet in one task per tier.
-    for rivals in (["risk_tier", "heat"], ["risk_tier"]):
-        place = F.row_number().over(Window.partitionBy(*rivals).orderBy("digest", "transaction_id"))
-        drawn = drawn.withColumn("place", place).where(F.col("place") <= per_tier)
+    drawn = scores.withColumns({"digest": F.sha2("transaction_id", 256), "group": partition_group()})
+    # Each partition sends only its own first rows, which are thinned per group before they meet in one task per tier.
+    for scope in (["risk_tier", "group"], ["risk_tier"]):
+        rank = F.row_number().over(Window.partitionBy(*scope).orderBy("digest", "transaction_id"))
+        drawn = drawn.withColumn("rank", rank).where(F.col("rank") <= per_tier)
     weight = F.count("*") / F.least(F.count("*"), F.lit(per_tier))
-    four_weights = scores.groupBy("risk_tier").agg(weight.alias("sample_weight"))
-    return drawn.join(F.broadcast(four_weights), "risk_tier").select(*BLIND_COLUMNS, "sample_weight")
+    one_weight_per_tier = scores.groupBy("risk_tier").agg(weight.alias("sample_weight"))
+    return drawn.join(F.broadcast(one_weight_per_tier), "risk_tier").select(*BLIND_COLUMNS, "sample_weight")

@@ -3,8 +3,14 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows. The limit tells the optimizer so, which then schedules no tasks for it."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

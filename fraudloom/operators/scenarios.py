@@ -56,8 +56,9 @@ def inject_travel(
 ) -> DataFrame:
     """For a share of the users: two payments of 10 to 2,000 in distant cities, 2 to 10 minutes apart."""
     per_user, per_row = campaign.draws(TRAVEL)
+    victims = _pick_users(profiles.select("user_id"), share, per_user)
     legs = (
-        _deal(place_pairs, "pair_id", _pick_users(profiles.select("user_id"), share, per_user), per_user)
+        _with_random_row(victims, place_pairs, "pair_id", per_user)
         .select("user_id", F.posexplode(F.array("from_place_id", "to_place_id")).alias("step", "place_id"))
         .join(places, "place_id")
     )
@@ -75,8 +76,9 @@ def inject_velocity(
 ) -> DataFrame:
     """For a share of the users: 10 to 20 payments of at most 2.00 in one city, within 55 seconds."""
     per_user, per_row = campaign.draws(VELOCITY)
-    victims = _deal(places, "place_id", _pick_users(profiles.select("user_id"), share, per_user), per_user)
-    attempts = victims.withColumn("step", F.explode(F.sequence(F.lit(1), per_user.integer("attempts", 10, 20))))
+    victims = _pick_users(profiles.select("user_id"), share, per_user)
+    steps = F.sequence(F.lit(1), per_user.integer("attempts", 10, 20))
+    attempts = _with_random_row(victims, places, "place_id", per_user).withColumn("step", F.explode(steps))
     details = {
         "transaction_timestamp": campaign.moment(per_user, per_row.integer("second", 0, 55), max_offset_seconds=55),
         "amount": per_row.integer("cents", 1, 2_00) / CENTS_PER_UNIT,
@@ -131,10 +133,11 @@ def _pick_users(profiles: DataFrame, share: float, per_user: Draws) -> DataFrame
     return profiles.where(draw <= F.greatest(F.lit(share), profiles.agg(F.min(draw)).scalar())).distinct()
 
 
-def _deal(options: DataFrame, option_id: str, users: DataFrame, per_user: Draws) -> DataFrame:
-    """Each user with one row of ``options``, all rows being equally likely."""
-    numbered = running_totals(options.withColumn("deck", F.lit(0)), "deck", [option_id], {"card": F.lit(1)})
-    return users.withColumn("card", per_user.integer(option_id, 1, options.count())).join(numbered, "card")
+def _with_random_row(users: DataFrame, options: DataFrame, option_id: str, per_user: Draws) -> DataFrame:
+    """Each user with one row of ``options``. The rows are numbered first, so gaps in their ids do not bias the draw."""
+    numbered = running_totals(options.withColumn("all", F.lit(0)), "all", [option_id], {"option_number": F.lit(1)})
+    drawn = users.withColumn("option_number", per_user.integer(option_id, 1, options.count()))
+    return drawn.join(numbered, "option_number")
 
 
 def _as_transactions(rows: DataFrame, archetype: Archetype, campaign: Campaign, scatter_degrees: float) -> DataFrame:

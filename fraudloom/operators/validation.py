@@ -25,7 +25,10 @@ def stage_transactions(raw: DataFrame) -> DataFrame:
 
 
 def valid_transactions(raw: DataFrame) -> DataFrame:
-    """The first delivery of every transaction id among the rows that have a user and a time."""
+    """The first delivery of every transaction id among the rows that have a user and a time.
+
+    Deliveries of one id with the same load time are taken to be copies of each other.
+    """
     usable = deliveries(raw).where(F.col("user_id").isNotNull() & F.col("transaction_timestamp").isNotNull())
     return first_per_key(usable, ["transaction_id"], ["ingested_at"])
 

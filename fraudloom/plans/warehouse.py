@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fraudloom import filesystem, schemas
 from fraudloom.config import DEFAULTS, RiskConfig, Scoring
 from fraudloom.operators import calibration, evaluation, profiles, quality, reports, scoring, validation
+from fraudloom.operators.relational import empty
 from fraudloom.plans.incremental import TABLE_NAMES, DetectorTables
 from fraudloom.plans.intake import take_in
 from fraudloom.scratch import Scratch
@@ -113,7 +114,7 @@ class Warehouse:
     def export(self, export_dir: str, stop_on_error: bool = True) -> DataFrame:
         """Export the gold tables, and describe the rows and columns that each written folder holds."""
         exported = export_tables(self.gold, GOLD_TABLES, export_dir, "gold_", stop_on_error)
-        contents = self.spark.createDataFrame([], "table_name string, row_count bigint, column_count int").limit(0)
+        contents = empty(self.spark, "table_name string, row_count bigint, column_count int")
         for name, rows in exported.items():
             contents = contents.union(rows.agg(F.lit(name), F.count("*"), F.lit(len(rows.columns))))
         return contents

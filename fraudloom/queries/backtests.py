@@ -6,7 +6,7 @@ from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.operators import scenarios
 from fraudloom.operators.scenarios import DEFAULT_CAMPAIGN, Campaign
 from fraudloom.plans.backtest import run_backtest
-from fraudloom.queries import inputs
+from fraudloom.queries import derived
 from fraudloom.scratch import output_folder
 from fraudloom.sources.inputs import read_input
 
@@ -34,7 +34,7 @@ def inject_drift(
 
 def add_scenarios(spark: SparkSession, data_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
     """The valid transactions together with all three kinds of injected fraud."""
-    return scenarios.add_scenarios(inputs.valid(spark, data_dir), _injected(spark, data_dir, campaign))
+    return scenarios.add_scenarios(derived.valid(spark, data_dir), _injected(spark, data_dir, campaign))
 
 
 def scenario_backtest(
@@ -46,7 +46,7 @@ def scenario_backtest(
 ) -> DataFrame:
     """Score real and injected transactions together, and return the injected ones with their flags."""
     injected = _injected(spark, data_dir, campaign)
-    return run_backtest(inputs.valid(spark, data_dir), injected, output_folder(spark, output_dir), config).scenarios
+    return run_backtest(derived.valid(spark, data_dir), injected, output_folder(spark, output_dir), config).scenarios
 
 
 def _injected(spark: SparkSession, data_dir: str, campaign: Campaign) -> DataFrame:

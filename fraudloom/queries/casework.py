@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudloom import filesystem, schemas
 from fraudloom.operators import detectors, incidents, monitoring, rings, triage
-from fraudloom.queries import inputs
+from fraudloom.queries import derived
 from fraudloom.scratch import keep, output_folder
 from fraudloom.sources import exports
 from fraudloom.vocabulary import ALL, CRITICAL, VELOCITY
@@ -14,57 +14,57 @@ def triage_queue(
     spark: SparkSession, data_dir: str, tier: str = CRITICAL, fraud_type: str = ALL, sort: str = "score"
 ) -> DataFrame:
     """The first alerts to review for a tier, a fraud type and a sort order."""
-    return triage.triage_queue(inputs.alerts(spark, data_dir), tier, fraud_type, sort)
+    return triage.triage_queue(derived.alerts(spark, data_dir), tier, fraud_type, sort)
 
 
 def triage_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert with its current review state."""
-    return triage.triage_status(inputs.alerts(spark, data_dir), inputs.cases(spark, data_dir))
+    return triage.triage_status(derived.alerts(spark, data_dir), derived.cases(spark, data_dir))
 
 
 def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short id and one line of evidence for every alert."""
-    return triage.alert_evidence(inputs.alerts(spark, data_dir))
+    return triage.alert_evidence(derived.alerts(spark, data_dir))
 
 
 def triage_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the default queue, and the numbers of reviews, confirmations and false alarms."""
-    return triage.triage_counters(inputs.alerts(spark, data_dir), inputs.cases(spark, data_dir))
+    return triage.triage_counters(derived.alerts(spark, data_dir), derived.cases(spark, data_dir))
 
 
 def disposition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewed transactions per current disposition."""
-    return triage.disposition_counts(inputs.cases(spark, data_dir))
+    return triage.disposition_counts(derived.cases(spark, data_dir))
 
 
 def triage_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cause: how many alerts are closed, how many were fraud, and how long closing took."""
-    return triage.triage_outcomes(inputs.alerts(spark, data_dir), inputs.cases(spark, data_dir))
+    return triage.triage_outcomes(derived.alerts(spark, data_dir), derived.cases(spark, data_dir))
 
 
 def export_dispositions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the current dispositions as CSV and return them as read back."""
     path = filesystem.join(output_folder(spark, output_dir), "dispositions")
-    return exports.export_dispositions(inputs.cases(spark, data_dir), path)
+    return exports.export_dispositions(derived.cases(spark, data_dir), path)
 
 
 def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's closely spaced alerts bundled into cases."""
-    return incidents.alert_cases(inputs.alerts(spark, data_dir))
+    return incidents.alert_cases(derived.alerts(spark, data_dir))
 
 
 def card_testing_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card-testing episode with what the user spent in the day after it."""
-    scores = keep(inputs.scores(spark, data_dir).select(*schemas.HEAD, VELOCITY.flag, "detected_fraud"))
+    scores = keep(derived.scores(spark, data_dir).select(*schemas.HEAD, VELOCITY.flag, "detected_fraud"))
     return incidents.card_testing_follow_up(scores)
 
 
 def card_testing_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose cards were tested at the same merchants, grouped into rings."""
-    return rings.card_testing_rings(detectors.detect_velocity_spikes(inputs.valid(spark, data_dir)))
+    return rings.card_testing_rings(detectors.detect_velocity_spikes(derived.valid(spark, data_dir)))
 
 
 def blind_review_sample(spark: SparkSession, data_dir: str, per_tier: int = 200) -> DataFrame:
     """A reproducible sample from every tier, for independent labeling."""
-    scores = keep(inputs.scores(spark, data_dir).select(*monitoring.BLIND_COLUMNS))
+    scores = keep(derived.scores(spark, data_dir).select(*monitoring.BLIND_COLUMNS))
     return monitoring.blind_review_sample(scores, per_tier)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudloom.operators import distributions, profiles, reports, scoring, sketches
-from fraudloom.queries import inputs
+from fraudloom.queries import derived
 from fraudloom.scratch import keep
 from fraudloom.sources.inputs import read_input
 from fraudloom.vocabulary import ALL
@@ -11,118 +11,118 @@ from fraudloom.vocabulary import ALL
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, alerts, severe alerts and the mean score of alerts."""
-    return reports.overview_kpis(inputs.scores(spark, data_dir))
+    return reports.overview_kpis(derived.scores(spark, data_dir))
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline numbers that a warehouse run would report, without building the warehouse."""
-    scores = keep(inputs.scores(spark, data_dir))
+    scores = keep(derived.scores(spark, data_dir))
     users = profiles.user_risk_profiles(scores, read_input(spark, data_dir, "user_profiles"))
     return reports.run_summary(scores, users)
 
 
 def alerts_by_archetype(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts per cause."""
-    return reports.alerts_by_archetype(inputs.alerts(spark, data_dir))
+    return reports.alerts_by_archetype(derived.alerts(spark, data_dir))
 
 
 def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts per risk tier."""
-    return reports.tier_distribution(inputs.alerts(spark, data_dir))
+    return reports.tier_distribution(derived.alerts(spark, data_dir))
 
 
 def monthly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts per month and cause."""
-    return reports.monthly_timeline(inputs.alerts(spark, data_dir))
+    return reports.monthly_timeline(derived.alerts(spark, data_dir))
 
 
 def accuracy_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts split into true positives, false positives and unlabeled ones."""
-    return reports.accuracy_breakdown(inputs.alerts(spark, data_dir))
+    return reports.accuracy_breakdown(derived.alerts(spark, data_dir))
 
 
 def top_cities(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The cities with the most alerts."""
-    return reports.top_cities(inputs.alerts(spark, data_dir), limit)
+    return reports.top_cities(derived.alerts(spark, data_dir), limit)
 
 
 def merchant_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged traffic and affected users per merchant."""
-    return reports.merchant_risk(inputs.scores(spark, data_dir))
+    return reports.merchant_risk(derived.scores(spark, data_dir))
 
 
 def travel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number, speed and distance of the travel alerts."""
-    return reports.travel_stats(inputs.alerts(spark, data_dir))
+    return reports.travel_stats(derived.alerts(spark, data_dir))
 
 
 def top_travel(spark: SparkSession, data_dir: str, limit: int = 500) -> DataFrame:
     """The fastest travel alerts."""
-    return reports.top_travel(inputs.alerts(spark, data_dir), limit)
+    return reports.top_travel(derived.alerts(spark, data_dir), limit)
 
 
 def travel_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map points of all travel alerts."""
-    return reports.travel_hotspots(inputs.alerts(spark, data_dir))
+    return reports.travel_hotspots(derived.alerts(spark, data_dir))
 
 
 def velocity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number, burst size and amount of the velocity alerts."""
-    return reports.velocity_stats(inputs.alerts(spark, data_dir))
+    return reports.velocity_stats(derived.alerts(spark, data_dir))
 
 
 def velocity_bursts(spark: SparkSession, data_dir: str, limit: int = 200) -> DataFrame:
     """The largest bursts of velocity alerts."""
-    return reports.velocity_bursts(inputs.alerts(spark, data_dir), limit)
+    return reports.velocity_bursts(derived.alerts(spark, data_dir), limit)
 
 
 def drift_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and z-scores of the drift alerts."""
-    return reports.drift_stats(inputs.alerts(spark, data_dir))
+    return reports.drift_stats(derived.alerts(spark, data_dir))
 
 
 def top_drift(spark: SparkSession, data_dir: str, limit: int = 500) -> DataFrame:
     """The drift alerts with the highest z-scores."""
-    return reports.top_drift(inputs.alerts(spark, data_dir), limit)
+    return reports.top_drift(derived.alerts(spark, data_dir), limit)
 
 
 def user_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per risk tier."""
-    return reports.user_tier_counts(inputs.users(spark, data_dir))
+    return reports.user_tier_counts(derived.users(spark, data_dir))
 
 
 def top_users(spark: SparkSession, data_dir: str, tier: str = ALL, limit: int = 500) -> DataFrame:
     """The riskiest users, optionally within one tier."""
-    return reports.top_users(inputs.users(spark, data_dir), tier, limit)
+    return reports.top_users(derived.users(spark, data_dir), tier, limit)
 
 
 def flag_totals(spark: SparkSession, data_dir: str, tier: str = ALL, limit: int = 500) -> DataFrame:
     """The mix of flags among the riskiest users."""
-    return reports.flag_totals(inputs.users(spark, data_dir), tier, limit)
+    return reports.flag_totals(derived.users(spark, data_dir), tier, limit)
 
 
 def alert_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distributions of travel speed, burst size, drift z-score and users' mean score."""
-    scores = keep(inputs.scores(spark, data_dir))
+    scores = keep(derived.scores(spark, data_dir))
     users = profiles.user_risk_profiles(scores, read_input(spark, data_dir, "user_profiles"))
     return reports.alert_histograms(scoring.fraud_attribution(scores), users)
 
 
 def histogram(spark: SparkSession, data_dir: str, column: str = "amount", digits: int = 2, bins: int = 50) -> DataFrame:
     """The distribution of any numeric column of the alerts."""
-    return distributions.histograms(distributions.measure(inputs.alerts(spark, data_dir), column, digits, bins))
+    return distributions.histograms(distributions.measure(derived.alerts(spark, data_dir), column, digits, bins))
 
 
 def approx_signal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate medians and tails of amount, speed and z-score per merchant category."""
-    return sketches.approx_signal_quantiles(inputs.scores(spark, data_dir))
+    return sketches.approx_signal_quantiles(derived.scores(spark, data_dir))
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of active and alerted users per day, per month and overall."""
-    return sketches.approx_distinct_users(inputs.scores(spark, data_dir))
+    return sketches.approx_distinct_users(derived.scores(spark, data_dir))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users, merchants and cities that flood the review queue."""
-    return sketches.approx_heavy_hitters(inputs.alerts(spark, data_dir))
+    return sketches.approx_heavy_hitters(derived.alerts(spark, data_dir))

@@ -7,7 +7,7 @@ from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.operators import clipping, detectors, diagnostics, monitoring, profiles, trusted_travel
 from fraudloom.operators.history import with_history
 from fraudloom.plans.incremental import TABLE_NAMES
-from fraudloom.queries import inputs
+from fraudloom.queries import derived
 from fraudloom.scratch import keep, output_folder
 from fraudloom.sources import catalog
 from fraudloom.sources.inputs import read_input
@@ -20,7 +20,7 @@ def detect_impossible_travel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RiskConfig = DEFAULTS
 ) -> DataFrame:
     """Store every transaction's speed from the previous one, flagged if it is impossible."""
-    signals = detectors.detect_impossible_travel(inputs.valid(spark, data_dir), config.travel)
+    signals = detectors.detect_impossible_travel(derived.valid(spark, data_dir), config.travel)
     return _store(signals, TRAVEL, output_dir)
 
 
@@ -28,7 +28,7 @@ def detect_velocity_spikes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RiskConfig = DEFAULTS
 ) -> DataFrame:
     """Store every transaction's trailing activity, flagged if it looks like card testing."""
-    signals = detectors.detect_velocity_spikes(inputs.valid(spark, data_dir), config.velocity)
+    signals = detectors.detect_velocity_spikes(derived.valid(spark, data_dir), config.velocity)
     return _store(signals, VELOCITY, output_dir)
 
 
@@ -36,69 +36,69 @@ def detect_behavioral_drift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RiskConfig = DEFAULTS
 ) -> DataFrame:
     """Store every amount's z-score against the user's recent spending, flagged if it is far off."""
-    signals = detectors.detect_behavioral_drift(inputs.valid(spark, data_dir), config.drift)
+    signals = detectors.detect_behavioral_drift(derived.valid(spark, data_dir), config.drift)
     return _store(signals, DRIFT, output_dir)
 
 
 def previous_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id, time and place of the same user's transaction before each one."""
-    return with_history(inputs.valid(spark, data_dir), previous=True).select(*_EVENT, *schemas.PREVIOUS)
+    return with_history(derived.valid(spark, data_dir), previous=True).select(*_EVENT, *schemas.PREVIOUS)
 
 
 def haversine_miles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both ends and the great-circle length of every leg between a user's consecutive known positions."""
-    legs = detectors.detect_impossible_travel(inputs.valid(spark, data_dir)).dropna(subset="distance_miles")
+    legs = detectors.detect_impossible_travel(derived.valid(spark, data_dir)).dropna(subset="distance_miles")
     return legs.select("transaction_id", "prev_latitude", "prev_longitude", *schemas.POSITION, "distance_miles")
 
 
 def travel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours, miles and miles per hour since each user's previous transaction."""
-    return detectors.detect_impossible_travel(inputs.valid(spark, data_dir)).select(*_EVENT, *schemas.TRAVEL_METRICS)
+    return detectors.detect_impossible_travel(derived.valid(spark, data_dir)).select(*_EVENT, *schemas.TRAVEL_METRICS)
 
 
 def trailing_activity(spark: SparkSession, data_dir: str, config: RiskConfig = DEFAULTS) -> DataFrame:
     """Count, sum and mean of the user's transactions in the velocity window that ends at each one."""
-    signals = detectors.detect_velocity_spikes(inputs.valid(spark, data_dir), config.velocity)
+    signals = detectors.detect_velocity_spikes(derived.valid(spark, data_dir), config.velocity)
     return signals.select(*_EVENT, *schemas.VELOCITY_METRICS)
 
 
 def rolling_baseline(spark: SparkSession, data_dir: str, config: RiskConfig = DEFAULTS) -> DataFrame:
     """Mean, deviation and count of the user's spending in the baseline period before each transaction."""
-    signals = detectors.detect_behavioral_drift(inputs.valid(spark, data_dir), config.drift)
+    signals = detectors.detect_behavioral_drift(derived.valid(spark, data_dir), config.drift)
     return signals.select(*_EVENT, *schemas.BASELINE_METRICS)
 
 
 def adaptive_drift_threshold(spark: SparkSession, data_dir: str, percentile: int = 99) -> DataFrame:
     """Spending drift judged against a limit that follows the previous month's z-scores."""
-    drift = detectors.detect_behavioral_drift(inputs.valid(spark, data_dir))
+    drift = detectors.detect_behavioral_drift(derived.valid(spark, data_dir))
     z_scores = keep(drift.select("transaction_id", "transaction_timestamp", "z_score"))
     return monitoring.adaptive_drift_threshold(z_scores, percentile)
 
 
 def trusted_location_travel(spark: SparkSession, data_dir: str, config: RiskConfig = DEFAULTS) -> DataFrame:
     """Travel judged against each user's last unflagged position."""
-    return trusted_travel.trusted_location_travel(inputs.valid(spark, data_dir), config.travel)
+    return trusted_travel.trusted_location_travel(derived.valid(spark, data_dir), config.travel)
 
 
 def simultaneous_distant_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments in two cities at the same instant, which the travel detector cannot flag."""
-    return diagnostics.simultaneous_distant_payments(inputs.scores(spark, data_dir))
+    return diagnostics.simultaneous_distant_payments(derived.scores(spark, data_dir))
 
 
 def position_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions whose coordinates contradict their city, and whether that raised a travel alert."""
-    signals = detectors.detect_impossible_travel(inputs.valid(spark, data_dir))
+    signals = detectors.detect_impossible_travel(derived.valid(spark, data_dir))
     return diagnostics.position_errors(signals, read_input(spark, data_dir, "places"))
 
 
 def profile_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction compared with the user's stated home and spending."""
-    return profiles.profile_deviation(inputs.valid(spark, data_dir), read_input(spark, data_dir, "user_profiles"))
+    return profiles.profile_deviation(derived.valid(spark, data_dir), read_input(spark, data_dir, "user_profiles"))
 
 
 def clipped_spending_baselines(spark: SparkSession, data_dir: str, max_z: float = 3.0) -> DataFrame:
     """Each user's normal spending once outliers have been removed."""
-    return clipping.clipped_spending_baselines(inputs.valid(spark, data_dir), max_z)
+    return clipping.clipped_spending_baselines(derived.valid(spark, data_dir), max_z)
 
 
 def _store(signals: DataFrame, archetype: Archetype, output_dir: str | None) -> DataFrame:

@@ -15,7 +15,7 @@ from fraudloom.plans.incremental import refresh_and_compare, replay_loads
 from fraudloom.plans.repair import RepairableScores
 from fraudloom.plans.upserts import CaseTable, LabelTable, ProfileTable
 from fraudloom.plans.warehouse import Warehouse
-from fraudloom.queries import inputs
+from fraudloom.queries import derived
 from fraudloom.scratch import Scratch, output_folder
 from fraudloom.sources.inputs import read_input
 from fraudloom.vocabulary import FLAGS
@@ -33,7 +33,7 @@ def incremental_append(
     """The detector tables after successive loads that each judge their new transactions alone."""
     tables = Warehouse(spark, output_folder(spark, output_dir)).detectors
     with Scratch(spark) as scratch:
-        replay_loads(tables, scratch.keep(inputs.valid(spark, data_dir)), load_dates, with_history=False)
+        replay_loads(tables, scratch.keep(derived.valid(spark, data_dir)), load_dates, with_history=False)
     return tables.read_findings().select(*_APPENDED, *FLAGS)
 
 
@@ -43,7 +43,7 @@ def incremental_append_with_history(
     """The detector tables after successive loads that carry each user's history over."""
     tables = Warehouse(spark, output_folder(spark, output_dir)).detectors
     with Scratch(spark) as scratch:
-        replay_loads(tables, scratch.keep(inputs.valid(spark, data_dir)), load_dates, with_history=True)
+        replay_loads(tables, scratch.keep(derived.valid(spark, data_dir)), load_dates, with_history=True)
     return tables.read_findings().select(*_APPENDED, "txn_count_30d", *FLAGS)
 
 
@@ -53,7 +53,7 @@ def combine_signals(
     """Store scores built from incrementally loaded detector tables, which lack the late transactions."""
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
     with Scratch(spark) as scratch:
-        valid = scratch.keep(inputs.valid(spark, data_dir))
+        valid = scratch.keep(derived.valid(spark, data_dir))
         replay_loads(warehouse.detectors, valid, load_dates, with_history=False)
         scores = warehouse.store_gold("risk_scores", scoring.combine_signals(valid, warehouse.detectors.read()))
     return scores.select("transaction_id", "user_id", *schemas.KEY_EVIDENCE, *FLAGS, *schemas.VERDICT)
@@ -65,7 +65,7 @@ def full_refresh(
     """Rebuild incrementally loaded detector tables, and show which transactions were added or changed flags."""
     tables = Warehouse(spark, output_folder(spark, output_dir)).detectors
     with Scratch(spark) as scratch:
-        valid = scratch.keep(inputs.valid(spark, data_dir))
+        valid = scratch.keep(derived.valid(spark, data_dir))
         replay_loads(tables, valid, load_dates, with_history=False)
         refreshed = refresh_and_compare(tables, valid)
     return refreshed.select("transaction_id", *schemas.KEY_EVIDENCE, *FLAGS, "refresh_effect")
@@ -75,7 +75,7 @@ def late_row_repair(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Merge late transactions into a score table that starts from the on-time ones, and list what changed."""
     table = RepairableScores(spark, output_folder(spark, output_dir))
     with Scratch(spark) as scratch:
-        arrivals = scratch.keep(inputs.valid(spark, data_dir))
+        arrivals = scratch.keep(derived.valid(spark, data_dir))
         if not table.scores.exists():
             table.create(arrivals.where(~is_late()))
             arrivals = arrivals.where(is_late())
@@ -93,7 +93,7 @@ def partitioned_scores_backfill(
     """Daily totals of a date-partitioned score table, written on ``loaded_on`` and then backfilled for a range."""
     table = DailyScores(spark, filesystem.join(output_folder(spark, output_dir), "daily_scores"))
     with Scratch(spark) as scratch:
-        valid = scratch.keep(inputs.valid(spark, data_dir))
+        valid = scratch.keep(derived.valid(spark, data_dir))
         table.replace(scoring.risk_scores(valid.where(F.col("ingested_at") < instant(loaded_on))))
         table.backfill(valid, first, last)
     return table.daily_totals()
@@ -114,7 +114,7 @@ def record_dispositions(
 def merge_fraud_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every transaction's labels after the outside reports have been merged in."""
     table = LabelTable(spark, output_folder(spark, output_dir))
-    table.add_transactions(inputs.valid(spark, data_dir))
+    table.add_transactions(derived.valid(spark, data_dir))
     table.merge_reports(read_input(spark, data_dir, "fraud_reports"))
     return table.labels.read().drop("reported_at")
 
@@ -123,4 +123,4 @@ def refresh_user_profiles(spark: SparkSession, data_dir: str, output_dir: str |
     """The user profiles after their expected spending has been updated from unflagged transactions."""
     table = ProfileTable(spark, output_folder(spark, output_dir))
     table.add_stated(read_input(spark, data_dir, "user_profiles"))
-    return table.refresh(inputs.scores(spark, data_dir))
+    return table.refresh(derived.scores(spark, data_dir))

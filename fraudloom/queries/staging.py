@@ -7,7 +7,7 @@ from fraudloom import filesystem
 from fraudloom.operators import diagnostics, quality, reports, validation
 from fraudloom.operators.quality import INPUT_EXPECTATIONS
 from fraudloom.plans.intake import take_in
-from fraudloom.queries import inputs
+from fraudloom.queries import derived
 from fraudloom.scratch import output_folder
 from fraudloom.sources import catalog, exports
 from fraudloom.sources.inputs import input_path, read_input
@@ -63,7 +63,7 @@ def conflicting_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much traffic and fraud would miss live scoring under each of several lateness limits."""
-    return diagnostics.arrival_delays(inputs.valid(spark, data_dir))
+    return diagnostics.arrival_delays(derived.valid(spark, data_dir))
 
 
 def unaccepted_values(spark: SparkSession, data_dir: str) -> DataFrame:

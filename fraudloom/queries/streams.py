@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudloom import filesystem, schemas
 from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.operators.validation import with_date
-from fraudloom.queries import inputs
+from fraudloom.queries import derived
 from fraudloom.scratch import Scratch, output_folder
 from fraudloom.sources.inputs import stream_input
 from fraudloom.streaming.feed import FeedHealthStream, FeedIngestStream, FeedScoringStream
@@ -97,7 +97,7 @@ def stream_score_feed(
 ) -> DataFrame:
     """Score the live feed, starting from each user's stored history."""
     with Scratch(spark) as scratch:
-        history = scratch.keep(with_date(inputs.valid(spark, data_dir)).sortWithinPartitions(schemas.DATE))
+        history = scratch.keep(with_date(derived.valid(spark, data_dir)).sortWithinPartitions(schemas.DATE))
         job = FeedScoringStream(spark, _root(spark, output_dir, "feed_scores"), history, config)
         job.run(stream_input(spark, data_dir, "feed_messages"), interval)
     return job.scores.read().select(*schemas.HEAD, *schemas.KEY_EVIDENCE, *FLAGS, *schemas.VERDICT)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudloom.operators import calibration, evaluation, monitoring, scoring
 from fraudloom.plans import training
-from fraudloom.queries import inputs
+from fraudloom.queries import derived
 from fraudloom.scratch import Scratch, output_folder
 from fraudloom.sources.inputs import read_input
 from fraudloom.vocabulary import OVERALL
@@ -18,95 +18,95 @@ TRAINING_SPLIT = date(2025, 10, 1)
 
 def confusion_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion counts of the verdict against the label."""
-    return evaluation.confusion_counts(inputs.scores(spark, data_dir)).where(F.col("archetype") == OVERALL)
+    return evaluation.confusion_counts(derived.scores(spark, data_dir)).where(F.col("archetype") == OVERALL)
 
 
 def confusion_by_archetype(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion counts of each flag against its own kind of fraud."""
-    return evaluation.confusion_counts(inputs.scores(spark, data_dir)).where(F.col("archetype") != OVERALL)
+    return evaluation.confusion_counts(derived.scores(spark, data_dir)).where(F.col("archetype") != OVERALL)
 
 
 def confusion_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall confusion matrix as a grid of actual against predicted fraud."""
-    return evaluation.confusion_grid(evaluation.confusion_counts(inputs.scores(spark, data_dir)))
+    return evaluation.confusion_grid(evaluation.confusion_counts(derived.scores(spark, data_dir)))
 
 
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five metrics, ordered by archetype."""
-    return evaluation.evaluation_report(evaluation.model_evaluation(inputs.scores(spark, data_dir)))
+    return evaluation.evaluation_report(evaluation.model_evaluation(derived.scores(spark, data_dir)))
 
 
 def metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detector's precision, recall and F1, one per row."""
-    return evaluation.metrics_long(evaluation.model_evaluation(inputs.scores(spark, data_dir)))
+    return evaluation.metrics_long(evaluation.model_evaluation(derived.scores(spark, data_dir)))
 
 
 def monthly_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and metrics month by month."""
-    return evaluation.monthly_model_evaluation(inputs.scores(spark, data_dir))
+    return evaluation.monthly_model_evaluation(derived.scores(spark, data_dir))
 
 
 def external_label_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and metrics against outside fraud reports."""
     reports = read_input(spark, data_dir, "fraud_reports")
-    return evaluation.external_label_evaluation(inputs.scores(spark, data_dir), reports)
+    return evaluation.external_label_evaluation(derived.scores(spark, data_dir), reports)
 
 
 def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's mix of risk scores has moved from the month before."""
-    return monitoring.score_stability(inputs.scores(spark, data_dir))
+    return monitoring.score_stability(derived.scores(spark, data_dir))
 
 
 def calibrate_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The threshold sweep of the travel detector."""
-    return calibration.threshold_calibration(inputs.scores(spark, data_dir), [calibration.SPEED_SWEEP])
+    return calibration.threshold_calibration(derived.scores(spark, data_dir), [calibration.SPEED_SWEEP])
 
 
 def calibrate_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The threshold sweep of the velocity detector."""
-    return calibration.threshold_calibration(inputs.scores(spark, data_dir), [calibration.COUNT_SWEEP])
+    return calibration.threshold_calibration(derived.scores(spark, data_dir), [calibration.COUNT_SWEEP])
 
 
 def calibrate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The threshold sweep of the drift detector."""
-    return calibration.threshold_calibration(inputs.scores(spark, data_dir), [calibration.Z_SWEEP])
+    return calibration.threshold_calibration(derived.scores(spark, data_dir), [calibration.Z_SWEEP])
 
 
 def calibration_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ordered curve per detector, with its best operating point marked."""
-    return calibration.calibration_curves(calibration.threshold_calibration(inputs.scores(spark, data_dir)))
+    return calibration.calibration_curves(calibration.threshold_calibration(derived.scores(spark, data_dir)))
 
 
 def full_precision_recall_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detector's precision and recall at every value that its evidence takes."""
-    return calibration.full_precision_recall_curves(inputs.scores(spark, data_dir))
+    return calibration.full_precision_recall_curves(derived.scores(spark, data_dir))
 
 
 def quarterly_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thresholds picked from the past each quarter, and measured on the quarter that follows."""
-    return calibration.quarterly_recalibration(inputs.scores(spark, data_dir))
+    return calibration.quarterly_recalibration(derived.scores(spark, data_dir))
 
 
 def joint_threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall F1 for all combinations of the three detectors' thresholds."""
-    return calibration.joint_threshold_search(inputs.scores(spark, data_dir))
+    return calibration.joint_threshold_search(derived.scores(spark, data_dir))
 
 
 def rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert's score and tier under each stored setting of weights and cutoffs."""
-    rescored = scoring.rescore(inputs.alerts(spark, data_dir), read_input(spark, data_dir, "scoring_configs"))
+    rescored = scoring.rescore(derived.alerts(spark, data_dir), read_input(spark, data_dir, "scoring_configs"))
     return rescored.select("config_name", "transaction_id", "risk_score", "risk_tier", "previous_tier")
 
 
 def scoring_config_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review load and the fraud that each tier would hold under each stored setting."""
     settings = read_input(spark, data_dir, "scoring_configs")
-    return evaluation.scoring_config_comparison(inputs.scores(spark, data_dir), settings)
+    return evaluation.scoring_config_comparison(derived.scores(spark, data_dir), settings)
 
 
 def learned_signal_weights(spark: SparkSession, data_dir: str, split: date = TRAINING_SPLIT) -> DataFrame:
     """Score weights learned from past labels by logistic regression."""
-    return training.learned_signal_weights(inputs.scores(spark, data_dir), split)
+    return training.learned_signal_weights(derived.scores(spark, data_dir), split)
 
 
 def boosted_fraud_scores(
@@ -114,11 +114,11 @@ def boosted_fraud_scores(
 ) -> DataFrame:
     """Train and store a gradient-boosted model, and return its fraud probability for the later transactions."""
     with Scratch(spark) as scratch:
-        scores = scratch.keep(inputs.scores(spark, data_dir))
+        scores = scratch.keep(derived.scores(spark, data_dir))
         return training.boosted_fraud_scores(scores, split, output_folder(spark, output_dir)).predictions
 
 
 def boosted_feature_importance(spark: SparkSession, data_dir: str, split: date = TRAINING_SPLIT) -> DataFrame:
     """Score weights from the importance that a gradient-boosted model gives to each detector's evidence."""
     with Scratch(spark) as scratch:
-        return training.boosted_feature_importance(scratch.keep(inputs.scores(spark, data_dir)), split)
+        return training.boosted_feature_importance(scratch.keep(derived.scores(spark, data_dir)), split)

@@ -6,7 +6,7 @@ from fraudloom import filesystem
 from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.operators import calibration, evaluation, profiles, scoring
 from fraudloom.plans.warehouse import Warehouse
-from fraudloom.queries import inputs
+from fraudloom.queries import derived
 from fraudloom.scratch import output_folder
 from fraudloom.sources import catalog
 from fraudloom.sources.inputs import input_path, read_input
@@ -45,7 +45,7 @@ def export_gold(
 ) -> DataFrame:
     """Build and export the five gold tables, and describe what each exported folder holds."""
     warehouse = _warehouse(spark, output_dir)
-    warehouse.build_gold(inputs.scores(spark, data_dir), read_input(spark, data_dir, "user_profiles"))
+    warehouse.build_gold(derived.scores(spark, data_dir), read_input(spark, data_dir, "user_profiles"))
     return warehouse.export(filesystem.join(warehouse.root, "export"), stop_on_error)
 
 
@@ -53,14 +53,14 @@ def risk_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RiskConfig = DEFAULTS
 ) -> DataFrame:
     """Store every transaction with its flags, evidence, score, tier and verdict."""
-    return _warehouse(spark, output_dir).store_gold("risk_scores", inputs.scores(spark, data_dir, config))
+    return _warehouse(spark, output_dir).store_gold("risk_scores", derived.scores(spark, data_dir, config))
 
 
 def fraud_attribution(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RiskConfig = DEFAULTS
 ) -> DataFrame:
     """Store every alert with its cause, its evidence and whether the label agrees."""
-    alerts = scoring.fraud_attribution(inputs.scores(spark, data_dir, config))
+    alerts = scoring.fraud_attribution(derived.scores(spark, data_dir, config))
     return _warehouse(spark, output_dir).store_gold("fraud_attribution", alerts)
 
 
@@ -69,7 +69,7 @@ def user_risk_profiles(
 ) -> DataFrame:
     """Store each user's volume, spend, flags, scores and tier."""
     stated = read_input(spark, data_dir, "user_profiles")
-    users = profiles.user_risk_profiles(inputs.scores(spark, data_dir, config), stated, config.scoring)
+    users = profiles.user_risk_profiles(derived.scores(spark, data_dir, config), stated, config.scoring)
     return _warehouse(spark, output_dir).store_gold("user_risk_profiles", users)
 
 
@@ -77,7 +77,7 @@ def model_evaluation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RiskConfig = DEFAULTS
 ) -> DataFrame:
     """Store the confusion counts and metrics of the detectors, overall and per archetype."""
-    metrics = evaluation.model_evaluation(inputs.scores(spark, data_dir, config))
+    metrics = evaluation.model_evaluation(derived.scores(spark, data_dir, config))
     return _warehouse(spark, output_dir).store_gold("model_evaluation", metrics)
 
 
@@ -85,7 +85,7 @@ def threshold_calibration(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RiskConfig = DEFAULTS
 ) -> DataFrame:
     """Store each detector's precision, recall and F1 over a grid of thresholds."""
-    sweep = calibration.threshold_calibration(inputs.scores(spark, data_dir, config))
+    sweep = calibration.threshold_calibration(derived.scores(spark, data_dir, config))
     return _warehouse(spark, output_dir).store_gold("threshold_calibration", sweep)
 
 
@@ -99,7 +99,7 @@ def adhoc_sql(
 
 def top_risk_transactions(spark: SparkSession, data_dir: str, statement: str = HIGHEST_RISK_STATEMENT) -> DataFrame:
     """Answer a read-only query over the view ``risk_scores``, by default for the highest-scoring alerts."""
-    catalog.publish(inputs.scores(spark, data_dir), "risk_scores")
+    catalog.publish(derived.scores(spark, data_dir), "risk_scores")
     return catalog.run_read_only(spark, statement)
 
 

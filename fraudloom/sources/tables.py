@@ -181,12 +181,15 @@ class KeyedTable:
         if not self.exists(before=number):
             stored = self._snapshots.append(best, number)
             return Merge(stored, stored.limit(0))
-        best, current, rank, held = scratch.keep(best), self.read(before=number), F.struct(*by), F.col("_held")
-        rivals = scratch.keep(matching(current, best.select(*self.key)).select(*self.key, rank.alias("_held")))
-        wins = held.isNull() | (rank > held if latest else rank < held)
-        stored = self._additions.append(best.join(rivals, self.key, "left").where(wins).select(*best.columns), number)
-        voided = self._commit(rivals.join(stored, self.key, "left_semi"), number)
-        return Merge(stored, stored.limit(0) if voided.isEmpty() else scratch.keep(matching(current, voided)))
+        best = scratch.keep(best)
+        current = self.read(before=number)
+        rank, stored_rank = F.struct(*by), F.col("_stored_rank")
+        known = scratch.keep(matching(current, best.select(*self.key)).select(*self.key, rank.alias("_stored_rank")))
+        wins = stored_rank.isNull() | (rank > stored_rank if latest else rank < stored_rank)
+        stored = self._additions.append(best.join(known, self.key, "left").where(wins).select(*best.columns), number)
+        voided = self._commit(known.join(stored, self.key, "left_semi"), number)
+        replaced = stored.limit(0) if voided.isEmpty() else scratch.keep(matching(current, voided))
+        return Merge(stored, replaced)
 
     def superseded(self) -> list[str]:
         """Folders that neither a reader nor a retry of the last upsert needs; a retention job may expire them."""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudloom import filesystem
+from fraudloom.operators.relational import empty
 from fraudloom.scratch import Scratch
 from fraudloom.sources.tables import KeyedTable
 
@@ -56,7 +57,7 @@ class StreamJob(ABC):
         """Start the query and wait until it ends. The tables exist afterwards, even if no file has arrived yet."""
         self.start(source, interval).awaitTermination()
         if filesystem.subfolders(self.spark, self.root) == [_CHECKPOINT]:
-            self._apply(self.spark.createDataFrame([], self.prepare(source).schema).limit(0), 0)
+            self._apply(empty(self.spark, self.prepare(source).schema), 0)
 
     def _table(self, name: str, *key: str, sorted_by: str | None = None) -> KeyedTable:
         return KeyedTable(self.spark, filesystem.join(self.root, name), *key, sorted_by=sorted_by)

@@ -10,7 +10,7 @@ import pytest
 from fraudloom.operators.clipping import clipped_spending_baselines
 from fraudloom.operators.rings import card_testing_rings, connected_components
 from fraudloom.operators.trusted_travel import trusted_location_travel
-from fraudloom.queries import inputs
+from fraudloom.queries import derived
 from tests.builders import HOUR, MINUTE, payment, transactions
 from tests.compare import by_id, records
 
@@ -96,7 +96,7 @@ def test_the_honest_payment_after_a_distant_fraud_is_not_flagged(spark):
 
 
 def test_trusted_travel_equals_a_plain_loop(any_spark, awkward_dir):
-    assert_walks_match(inputs.valid(any_spark, awkward_dir))
+    assert_walks_match(derived.valid(any_spark, awkward_dir))
 
 
 def test_trusted_travel_is_exact_when_guessed_anchors_never_agree_with_the_true_one(skewed_spark):

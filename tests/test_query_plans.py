@@ -5,7 +5,7 @@ import re
 import pytest
 
 from fraudloom.operators import calibration, evaluation, incidents, monitoring, reports, scoring, triage
-from fraudloom.queries import detection, inputs
+from fraudloom.queries import derived, detection
 from fraudloom.scratch import keep
 from fraudloom.sources.inputs import read_input
 
@@ -25,16 +25,16 @@ def plan_of(capsys):
 
 @pytest.fixture(scope="module")
 def scores(spark, awkward_dir):
-    return keep(inputs.scores(spark, awkward_dir))
+    return keep(derived.scores(spark, awkward_dir))
 
 
 def test_all_detectors_share_one_scan_one_shuffle_and_one_sort(spark, awkward_dir, plan_of):
-    plan = plan_of(scoring.risk_scores(keep(inputs.valid(spark, awkward_dir))))
+    plan = plan_of(scoring.risk_scores(keep(derived.valid(spark, awkward_dir))))
     assert [plan.count(operator) for operator in ("FileScan", "Exchange", "Sort ", "Join")] == [1, 1, 1, 0]
 
 
 def test_with_hot_users_no_window_over_transactions_takes_a_whole_user(skewed_spark, awkward_dir, plan_of):
-    plan = plan_of(scoring.risk_scores(keep(inputs.valid(skewed_spark, awkward_dir))))
+    plan = plan_of(scoring.risk_scores(keep(derived.valid(skewed_spark, awkward_dir))))
     by_time = [spec for spec in re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan) if "_time" in spec]
     assert by_time
     assert all("_segment" in spec for spec in by_time)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudloom.operators import calibration, distributions, profiles, quality, reports, scoring, triage
-from fraudloom.queries import inputs
+from fraudloom.queries import derived
 from fraudloom.scratch import keep
 from fraudloom.sources.inputs import read_input
 from fraudloom.vocabulary import VELOCITY
@@ -13,7 +13,7 @@ from tests.compare import expected_table, records
 
 @pytest.fixture(scope="module")
 def scores(spark, awkward_dir):
-    return keep(inputs.scores(spark, awkward_dir))
+    return keep(derived.scores(spark, awkward_dir))
 
 
 @pytest.fixture(scope="module")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudloom.functions.clock import instant
 from fraudloom.plans import training
-from fraudloom.queries import inputs
+from fraudloom.queries import derived
 from fraudloom.queries.tuning import TRAINING_SPLIT
 from fraudloom.scratch import keep
 from fraudloom.vocabulary import ARCHETYPES, FLAGS, TRAVEL, VELOCITY
@@ -16,7 +16,7 @@ from tests.compare import by_id, records
 
 @pytest.fixture(scope="module")
 def scores(spark, data_root):
-    return keep(inputs.scores(spark, str(data_root / "sf0.01")))
+    return keep(derived.scores(spark, str(data_root / "sf0.01")))
 
 
 @pytest.fixture(scope="module")

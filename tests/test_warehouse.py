@@ -13,7 +13,7 @@ from fraudloom.plans.incremental import TABLE_NAMES, DetectorTables
 from fraudloom.plans.repair import RepairableScores
 from fraudloom.plans.upserts import CaseTable, LabelTable, ProfileTable
 from fraudloom.plans.warehouse import GOLD_TABLES, Warehouse
-from fraudloom.queries import inputs
+from fraudloom.queries import derived
 from fraudloom.scratch import Scratch, keep
 from fraudloom.sources.inputs import input_path, read_input
 from fraudloom.sources.tables import TableNotFoundError, read_table
@@ -99,7 +99,7 @@ def test_a_stopped_refresh_is_finished_by_the_next_run(spark, tmp_path):
 
 
 def test_a_repaired_table_equals_a_rebuild(any_spark, awkward_dir, tmp_path):
-    valid = keep(inputs.valid(any_spark, awkward_dir))
+    valid = keep(derived.valid(any_spark, awkward_dir))
     table = RepairableScores(any_spark, str(tmp_path))
     table.create(valid.where(~is_late()))
     assert_matches_sql(table.merge(valid.where(is_late())), "late_row_repair", awkward_dir)
@@ -144,7 +144,7 @@ def test_cases_do_not_depend_on_how_decisions_arrive(spark, awkward_dir, tmp_pat
 
 
 def test_labels_do_not_depend_on_how_reports_arrive(any_spark, awkward_dir, tmp_path):
-    valid, reports = inputs.valid(any_spark, awkward_dir), read_input(any_spark, awkward_dir, "fraud_reports")
+    valid, reports = derived.valid(any_spark, awkward_dir), read_input(any_spark, awkward_dir, "fraud_reports")
     stray = reports.where("is_fraud").limit(1).withColumns({"report_id": F.lit(9999), "transaction_id": F.lit("?")})
     reports = keep(reports.union(stray))
     table = LabelTable(any_spark, str(tmp_path))
@@ -157,7 +157,7 @@ def test_labels_do_not_depend_on_how_reports_arrive(any_spark, awkward_dir, tmp_
 
 
 def test_a_second_profile_refresh_changes_no_value(spark, awkward_dir, tmp_path):
-    scores = keep(inputs.scores(spark, awkward_dir))
+    scores = keep(derived.scores(spark, awkward_dir))
     table = ProfileTable(spark, str(tmp_path))
     table.add_stated(read_input(spark, awkward_dir, "user_profiles"))
     with stopped_while_writing(tmp_path, "voided/batch=1"):
