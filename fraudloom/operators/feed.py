@@ -7,57 +7,66 @@ from fraudloom import schemas
 
 REQUIRED_FIELDS = ("transaction_id", "user_id", "timestamp")
 NUMBER_FIELDS = ("amount", *schemas.POSITION)
-TEXT_FIELDS = (*schemas.MERCHANT, *schemas.PLACE)
+PAYLOAD_FIELDS = (*REQUIRED_FIELDS, *NUMBER_FIELDS, *schemas.MERCHANT, *schemas.PLACE)
 
 # Fields are read as variants, which keep their JSON type: the number 7 is not a valid id, but "7" is.
-PAYLOAD_SCHEMA = ", ".join(f"`{name}` variant" for name in (*REQUIRED_FIELDS, *NUMBER_FIELDS, *TEXT_FIELDS))
+PAYLOAD_SCHEMA = ", ".join(f"`{name}` variant" for name in PAYLOAD_FIELDS)
 FEED_TRANSACTION = (*schemas.PAYMENT, "message_id", "received_at")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ENVELOPE_SCHEMA = f"items array<struct<{PAYLOAD_SCHEMA}, seal string>>, damage string"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 _TIMESTAMP_PATTERN = r"\A(?!0000)\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 _DECIMAL_PATTERN = r"\A *[+-]?\d+(\.\d+)? *\z"
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Every message with its transaction's columns and the ``reason`` to reject it, which is null if it is good."""
-    # Spark's parser ignores whatever follows the first value. So the payload is parsed inside an array, ahead of a
-    # closing object that no payload can forge: it holds the payload's own hash.
-    seal = F.md5("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"transaction_id":"'), seal, F.lit('"}]'))
-    values = F.col("_values")
-    is_one_object = (F.array_size(values) == 2) & (_as_text(F.get(values, 1)["transaction_id"]) == seal)
-    opened = messages.withColumn("_values", F.from_json(sealed, f"array<struct<{PAYLOAD_SCHEMA}>>", _STRICT_JSON))
-    opened = opened.withColumn("_fields", F.when(is_one_object, F.get(values, 0)))
-
     fields = F.col("_fields")
-    parsed = opened.withColumns(
+
+    def is_string(name: str) -> Column:
+        return F.schema_of_variant(fields[name]) == "STRING"
+
+    # Casting a variant is slow, so each field is turned into text exactly once.
+    texts = _with_fields(messages).withColumns({name: fields[name].try_cast("string") for name in PAYLOAD_FIELDS})
+    parsed = texts.withColumns(
         {
-            **{name: F.when(_is_string(fields[name]), _as_text(fields[name])) for name in REQUIRED_FIELDS},
-            **{name: _as_number(fields[name]) for name in NUMBER_FIELDS},
-            **{name: _as_text(fields[name]) for name in TEXT_FIELDS},
+            **{name: F.when(is_string(name), F.col(name)) for name in REQUIRED_FIELDS},
+            **{name: _as_number(F.col(name), is_string(name)) for name in NUMBER_FIELDS},
+            "transaction_timestamp": _as_timestamp(F.col("timestamp")),
         }
     )
-    time = F.when(F.col("timestamp").rlike(_TIMESTAMP_PATTERN), F.col("timestamp").try_cast("timestamp_ntz"))
     reason = F.coalesce(
         F.when(F.coalesce("payload", F.lit("")) == "", "empty payload"),
         F.when(fields.isNull(), "not one JSON object"),
         *(F.when(F.col(name).isNull(), f"missing {name}") for name in REQUIRED_FIELDS),
-        F.when(time.isNull(), "invalid timestamp"),
+        F.when(F.col("transaction_timestamp").isNull(), "invalid timestamp"),
     )
-    judged = parsed.withColumns({"transaction_timestamp": time, "reason": reason})
-    return judged.select(*FEED_TRANSACTION, "payload", "reason")
-
+    return parsed.select(*FEED_TRANSACTION, "payload", reason.alias("reason"))
 
-def _is_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
 
+def _with_fields(messages: DataFrame) -> DataFrame:
+    """Add the payload's ``_fields``, or null unless it is exactly one well-formed JSON object.
 
-def _as_text(value: Column) -> Column:
-    return value.try_cast("string")
+    Spark's parser ignores whatever follows the first value. So the payload is parsed between two seals that it
+    cannot forge, because they hold its own hash. The parser also skips damaged fields, but notes that it did.
+    """
+    seal, envelope = F.col("_seal"), F.col("_envelope")
+    seal_item = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
+    sealed = F.concat(F.lit('{"items":['), seal_item, F.lit(","), "payload", F.lit(","), seal_item, F.lit("]}"))
+    before, content, after = (F.get(envelope["items"], index) for index in range(3))
+    is_intact = envelope["damage"].isNull() & (before["seal"] == seal) & (after["seal"] == seal)
+    return (
+        messages.withColumn("_seal", F.md5("payload"))
+        .withColumn("_envelope", F.from_json(sealed, _ENVELOPE_SCHEMA, _STRICT_JSON))
+        .withColumn("_fields", F.when(is_intact, content))
+    )
 
 
-def _as_number(value: Column) -> Column:
+def _as_number(text: Column, is_string: Column) -> Column:
     """A finite JSON number, or a string that holds a plain decimal; anything else is null."""
-    text = _as_text(value)
-    number = F.when(~_is_string(value) | text.rlike(_DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    readable = F.when(is_string, text.rlike(_DECIMAL_PATTERN)).otherwise(~text.endswith("Infinity"))
+    return F.when(readable, text.try_cast("double"))
+
+
+def _as_timestamp(text: Column) -> Column:
+    return F.when(text.rlike(_TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))

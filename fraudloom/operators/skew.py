@@ -28,6 +28,8 @@ MAX_SEGMENTS = 100_000
 _SAMPLES_PER_SEGMENT = 32
 _MIN_SEGMENTS_PER_HOT_KEY = 8
 _PARTITION_GROUPS = 512
+# Under dynamic allocation, a job is planned before most of its executors exist.
+_MIN_CORES = 8
 
 
 @dataclass(frozen=True)
@@ -149,7 +151,8 @@ def _segment_rows(rows: DataFrame, key: str, identity: Sequence[str]) -> int | N
     total, largest = sizes.agg(F.sum("rows"), F.max("rows")).first()
     if total is None:
         return None
-    hot_rows = max(min_hot_rows, min(total / spark.sparkContext.defaultParallelism, ALWAYS_HOT_ROWS))
+    cores = max(spark.sparkContext.defaultParallelism, _MIN_CORES)
+    hot_rows = max(min_hot_rows, min(total / cores, ALWAYS_HOT_ROWS))
     segment_rows = max(1, hot_rows / _MIN_SEGMENTS_PER_HOT_KEY, total / MAX_SEGMENTS)
     return int(segment_rows) if largest > max(hot_rows, segment_rows) else None
 

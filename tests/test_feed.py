@@ -26,7 +26,11 @@ REJECTED = {
         "not one JSON object",
     ),
     **{GOOD + tail: "not one JSON object" for tail in [" x", GOOD, f",{GOOD}", "]", f",{GOOD}]", "}"]},
+    f'{GOOD}],"items":[{GOOD},{GOOD}': "not one JSON object",
     with_fields('"amount":NaN'): "not one JSON object",
+    with_fields('"city":"bad \\q escape"'): "not one JSON object",
+    with_fields('"note":"raw \n line break"'): "not one JSON object",
+    with_fields('"city":"short \\u00e","country":"XA"'): "not one JSON object",
     with_fields('"amount":12,50'): "not one JSON object",
     with_fields('"extra":{"cut":'): "not one JSON object",
     "{}": "missing transaction_id",
@@ -60,6 +64,7 @@ ACCEPTED = {
     with_fields('"city":"Z\\u00fcrich \\"Nord\\""'): ("city", 'Zürich "Nord"'),
     with_fields('"city":null'): ("city", None),
     with_fields('"City":"x","terminal":{"city":"y"}'): ("city", None),
+    with_fields('"seal":{"any":[1]}'): ("user_id", "u"),
     with_fields('"amount":1,"amount":2'): ("amount", 2.0),
     **{
         with_fields(f'"amount":{text}'): ("amount", value)
