@@ -1,11 +1,13 @@
 """The three fraud detectors. Each takes valid transactions and adds its evidence and flag to every row."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom import schemas
 from fraudloom.config import DEFAULTS, DriftRule, RiskConfig, TravelRule, VelocityRule
-from fraudloom.functions.clock import hours_between
+from fraudloom.functions.clock import MICROS_PER_HOUR
 from fraudloom.functions.exact import CENTS_PER_UNIT, nearest_cent, rounded_ratio, to_cents
 from fraudloom.functions.geo import haversine_miles
 from fraudloom.functions.risk import exceeds
@@ -41,12 +43,16 @@ def detect_behavioral_drift(transactions: DataFrame, rule: DriftRule = DEFAULTS.
 
 
 def detect_all(transactions: DataFrame, config: RiskConfig = DEFAULTS) -> DataFrame:
-    """Add the findings of all three detectors, from one shuffle and without joining them."""
+    """Add the findings of all three detectors, from one shuffle and without joining them.
+
+    To judge only some users, filter the transactions rather than the result.
+    """
     return (
         with_history(transactions, [_burst_frame(config.velocity), _baseline_frame(config.drift)], previous=True)
         .transform(_judge_travel, config.travel)
         .transform(_judge_velocity, config.velocity)
         .transform(_judge_drift, config.drift)
+        .transform(_counted)
         .select(*transactions.columns, *_findings(TRAVEL), *_findings(VELOCITY), *_findings(DRIFT))
     )
 
@@ -56,6 +62,15 @@ def detector_table(signals: DataFrame, archetype: Archetype) -> DataFrame:
     return signals.select(*schemas.DETECTOR_TABLES[archetype])
 
 
+def _counted(judged: DataFrame) -> DataFrame:
+    """Report the number of judged rows as an observed metric, which also keeps later filters above the findings.
+
+    Pushed down, a filter on the tier would repeat every formula several times, in one generated method that is too
+    long for the JVM to compile.
+    """
+    return judged.observe(f"judged-{uuid.uuid4().hex}", F.count("*").alias("transactions"))
+
+
 def _findings(archetype: Archetype) -> list[str]:
     return [name for name in schemas.DETECTOR_TABLES[archetype] if name not in schemas.TRANSACTION]
 
@@ -70,7 +85,7 @@ def _baseline_frame(rule: DriftRule) -> Frame:
 
 def _judge_travel(history: DataFrame, rule: TravelRule) -> DataFrame:
     leg = {
-        "time_gap_hours": hours_between(F.col("prev_timestamp"), F.col("transaction_timestamp")),
+        "time_gap_hours": F.col("micros_since_previous") / MICROS_PER_HOUR,
         "distance_miles": haversine_miles(*map(F.col, ("prev_latitude", "prev_longitude", "latitude", "longitude"))),
     }
     speed = F.try_divide("distance_miles", "time_gap_hours")

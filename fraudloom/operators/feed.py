@@ -9,30 +9,27 @@ REQUIRED_FIELDS = ("transaction_id", "user_id", "timestamp")
 NUMBER_FIELDS = ("amount", *schemas.POSITION)
 PAYLOAD_FIELDS = (*REQUIRED_FIELDS, *NUMBER_FIELDS, *schemas.MERCHANT, *schemas.PLACE)
 
-# Fields are read as variants, which keep their JSON type: the number 7 is not a valid id, but "7" is.
-PAYLOAD_SCHEMA = ", ".join(f"`{name}` variant" for name in PAYLOAD_FIELDS)
+# Every field is read as text first, so that one unreadable value does not cost the whole message.
+PAYLOAD_SCHEMA = ", ".join(f"`{name}` string" for name in PAYLOAD_FIELDS)
 FEED_TRANSACTION = (*schemas.PAYMENT, "message_id", "received_at")
 
 _ENVELOPE_SCHEMA = f"items array<struct<{PAYLOAD_SCHEMA}, seal string>>, damage string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 _TIMESTAMP_PATTERN = r"\A(?!0000)\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 _DECIMAL_PATTERN = r"\A *[+-]?\d+(\.\d+)? *\z"
+# The text of a JSON object, array, boolean or number.
+_NON_STRING_PATTERN = r"\A([\[{]|(true|false|[\d.eE+-]+|\"?-?Infinity\"?)\z)"
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Every message with its transaction's columns and the ``reason`` to reject it, which is null if it is good."""
     fields = F.col("_fields")
-
-    def is_string(name: str) -> Column:
-        return F.schema_of_variant(fields[name]) == "STRING"
-
-    # Casting a variant is slow, so each field is turned into text exactly once.
-    texts = _with_fields(messages).withColumns({name: fields[name].try_cast("string") for name in PAYLOAD_FIELDS})
-    parsed = texts.withColumns(
+    parsed = _with_fields(messages).withColumns(
         {
-            **{name: F.when(is_string(name), F.col(name)) for name in REQUIRED_FIELDS},
-            **{name: _as_number(F.col(name), is_string(name)) for name in NUMBER_FIELDS},
-            "transaction_timestamp": _as_timestamp(F.col("timestamp")),
+            **{name: fields[name] for name in PAYLOAD_FIELDS},
+            **{name: _as_string(name, fields[name]) for name in REQUIRED_FIELDS},
+            **{name: _as_number(name, fields[name]) for name in NUMBER_FIELDS},
+            "transaction_timestamp": _as_timestamp(fields["timestamp"]),
         }
     )
     reason = F.coalesce(
@@ -62,10 +59,22 @@ def _with_fields(messages: DataFrame) -> DataFrame:
     )
 
 
-def _as_number(text: Column, is_string: Column) -> Column:
+def _was_quoted(name: str) -> Column:
+    """Whether a field is a JSON string. This parses the payload again, so ask only where the text leaves it open."""
+    return F.schema_of_variant(F.from_json("payload", f"`{name}` variant")[name]) == "STRING"
+
+
+def _as_string(name: str, text: Column) -> Column:
+    """A JSON string; anything else is null, so the number 7 is not an id, but "7" is."""
+    return F.when(~text.rlike(_NON_STRING_PATTERN), text).when(_was_quoted(name), text)
+
+
+def _as_number(name: str, text: Column) -> Column:
     """A finite JSON number, or a string that holds a plain decimal; anything else is null."""
-    readable = F.when(is_string, text.rlike(_DECIMAL_PATTERN)).otherwise(~text.endswith("Infinity"))
-    return F.when(readable, text.try_cast("double"))
+    number = text.try_cast("double")
+    return F.when(text.isNull() | text.rlike(_DECIMAL_PATTERN), number).when(
+        ~_was_quoted(name) & (F.abs(number) < float("inf")), number
+    )
 
 
 def _as_timestamp(text: Column) -> Column:

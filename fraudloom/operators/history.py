@@ -12,23 +12,26 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fraudloom import schemas
 from fraudloom.functions.clock import instant, micros_in, to_micros
-from fraudloom.functions.exact import Moments, to_cents
+from fraudloom.functions.exact import WIDE_INTEGER, Moments, to_cents
 from fraudloom.operators.skew import SEGMENT, Segments, first_per_key, plan_segments
 
 # Columns taken from the previous transaction, by the name they get. The first two put transactions in order.
-PREVIOUS_COLUMNS = {
+_PREVIOUS_COLUMNS = {
     "prev_timestamp": "transaction_timestamp",
     "prev_transaction_id": "transaction_id",
     "prev_city": "city",
     "prev_latitude": "latitude",
     "prev_longitude": "longitude",
+    "_previous_time": "_time",
 }
 
 _MEASURES = ("rows", *Moments._fields)
+_EVER = Window.unboundedPreceding
 _ECHO_COLUMNS = ("user_id", "transaction_id", "_time", "_cents")
 
 
@@ -62,7 +65,7 @@ class Frame:
 
 
 def with_history(transactions: DataFrame, frames: Sequence[Frame] = (), previous: bool = False) -> DataFrame:
-    """Add the totals of each frame and, if ``previous`` is set, the ``PREVIOUS_COLUMNS``.
+    """Add the totals of each frame and, if ``previous`` is set, ``schemas.PREVIOUS`` and ``micros_since_previous``.
 
     Every transaction needs a user, a time and an id of its own. Ties in time are ordered by id.
     """
@@ -77,7 +80,9 @@ def with_history(transactions: DataFrame, frames: Sequence[Frame] = (), previous
         located = rows.withColumn("_segments", segments.locate(positions))
         scanned = _scan(_with_echoes(located), ["user_id", SEGMENT], frames, previous).where(F.col("_echo") == 0)
         rows = _add_carried(scanned, _carried(located, segments, frames, previous), frames, previous)
-    added = [*(PREVIOUS_COLUMNS if previous else ()), *(name for frame in frames for name in frame.totals)]
+    added = [name for frame in frames for name in frame.totals]
+    if previous:
+        added += [*schemas.PREVIOUS, (F.col("_time") - F.col("_previous_time")).alias("micros_since_previous")]
     return rows.select(*transactions.columns, *added)
 
 
@@ -102,19 +107,20 @@ def _scan(rows: DataFrame, partition: Sequence[str], frames: Sequence[Frame], pr
     rows = rows.withColumn("_hash", F.xxhash64(*partition))
     if previous:
         in_order = window.orderBy("_time", "transaction_id")
-        rows = rows.withColumns({name: F.lag(source).over(in_order) for name, source in PREVIOUS_COLUMNS.items()})
-    sums = {measure: F.sum(value) for measure, value in _measures().items()}
+        rows = rows.withColumns({name: F.lag(source).over(in_order) for name, source in _PREVIOUS_COLUMNS.items()})
     totals = {}
     for frame in frames:
-        entered, left = (window.orderBy("_time").rangeBetween(Window.unboundedPreceding, -lag) for lag in frame.delays)
-        for name, measure in frame.totals.items():
-            totals[name] = F.zeroifnull(sums[measure].over(entered)) - F.zeroifnull(sums[measure].over(left))
+        entered, left = (_measures(window.orderBy("_time").rangeBetween(_EVER, -delay)) for delay in frame.delays)
+        totals |= {name: entered[measure] - left[measure] for name, measure in frame.totals.items()}
     return rows.withColumns(totals)
 
 
-def _measures() -> dict[str, Column]:
-    """What one transaction adds to each measure."""
-    return dict(zip(_MEASURES, (F.lit(1), *Moments.of(F.col("_cents"))), strict=True))
+def _measures(window: WindowSpec | None = None) -> dict[str, Column]:
+    """Each measure as an aggregate, or over a window. None of them is ever null."""
+    cents = F.col("_cents")
+    aggregates = (F.count("*"), F.count(cents), F.sum(cents), F.sum(cents.cast(WIDE_INTEGER) * cents))
+    rows, amounts, total, squares = (aggregate.over(window) if window else aggregate for aggregate in aggregates)
+    return dict(zip(_MEASURES, (rows, amounts, F.zeroifnull(total), F.zeroifnull(squares)), strict=True))
 
 
 def _positions(frames: Sequence[Frame]) -> list[Column]:
@@ -145,12 +151,12 @@ def _carried(located: DataFrame, segments: Segments, frames: Sequence[Frame], pr
     That is the last transaction before the segment, and the totals of the transactions that are absent from it
     although they stay in a frame from its start to its end.
     """
-    as_previous = F.struct(*(F.col(source).alias(name) for name, source in PREVIOUS_COLUMNS.items()))
+    as_previous = F.struct(*(F.col(source).alias(name) for name, source in _PREVIOUS_COLUMNS.items()))
     # Transactions with the same segments act as one. Every cut adds at most one such group per position.
     groups = (
         located.where(segments.is_hot())
         .groupBy("user_id", "_segments")
-        .agg(F.max(as_previous).alias("last"), *(F.sum(value).alias(name) for name, value in _measures().items()))
+        .agg(F.max(as_previous).alias("last"), *(total.alias(name) for name, total in _measures().items()))
         .withColumn(SEGMENT, F.explode(F.array_distinct("_segments")))
     )
     here, stops, earlier = F.col(SEGMENT), F.col("_segments"), segments.earlier()
@@ -177,6 +183,6 @@ def _add_carried(scanned: DataFrame, carried: DataFrame, frames: Sequence[Frame]
     if previous:
         # Echoes have no timestamp and never sort between a segment's own rows, so this finds just the first row.
         opens_segment = F.col("prev_timestamp").isNull()
-        for name in PREVIOUS_COLUMNS:
+        for name in _PREVIOUS_COLUMNS:
             completed[name] = F.when(opens_segment, F.col("_carried_previous")[name]).otherwise(F.col(name))
     return scanned.join(F.broadcast(carried), ["user_id", SEGMENT], "left").withColumns(completed)

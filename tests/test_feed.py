@@ -34,7 +34,7 @@ REJECTED = {
     with_fields('"amount":12,50'): "not one JSON object",
     with_fields('"extra":{"cut":'): "not one JSON object",
     "{}": "missing transaction_id",
-    GOOD.replace('"t"', "7"): "missing transaction_id",
+    **{GOOD.replace('"t"', text): "missing transaction_id" for text in ["7", "-1.5e9", "1e999", "true", "[]"]},
     GOOD.replace("transaction_id", "Transaction_Id"): "missing transaction_id",
     GOOD.replace('"u"', "null"): "missing user_id",
     GOOD.replace('"u"', '{"id":"u"}'): "missing user_id",
@@ -60,6 +60,8 @@ REJECTED = {
 ACCEPTED = {
     f" \n{GOOD}\t": ("transaction_timestamp", START),
     at("2024-02-29 23:59:59.5"): ("transaction_timestamp", datetime(2024, 2, 29, 23, 59, 59, 500_000)),
+    GOOD.replace('"t"', '"7"'): ("transaction_id", "7"),
+    GOOD.replace('"t"', '"[true]"'): ("transaction_id", "[true]"),
     GOOD.replace('"t"', '""'): ("transaction_id", ""),
     with_fields('"city":"Z\\u00fcrich \\"Nord\\""'): ("city", 'Zürich "Nord"'),
     with_fields('"city":null'): ("city", None),

@@ -8,6 +8,7 @@ from fraudloom.operators import calibration, evaluation, incidents, monitoring,
 from fraudloom.queries import derived, detection
 from fraudloom.scratch import keep
 from fraudloom.sources.inputs import read_input
+from tests.sessions import SKEWED, session_with
 
 _NEVER_WANTED = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python", "InPandas", "InArrow")
 
@@ -81,3 +82,10 @@ def test_rescoring_does_not_shuffle_or_join_the_alerts(spark, scores, awkward_di
 def test_alerts_are_aggregated_before_they_are_shuffled_into_cases(scores, plan_of):
     plan = plan_of(incidents.alert_cases(scoring.fraud_attribution(scores)))
     assert "partial_min" in plan.rpartition("Exchange")[2]
+
+
+@pytest.mark.parametrize("settings", [{}, SKEWED], ids=["ordinary", "hot"])
+def test_generated_code_stays_short_enough_for_the_jvm_to_compile(spark, awkward_dir, capsys, settings):
+    session = session_with(spark, settings | {"spark.sql.adaptive.enabled": "false"})
+    derived.alerts(session, awkward_dir).where("risk_tier = 'CRITICAL'").explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
