@@ -1,11 +1,10 @@
 """Joins of a large table with a smaller one whose size is not known beforehand.
 
-The smaller side is counted, so it should be stored or cheap to compute. Up to a limit it is broadcast. Beyond the
-limit a Bloom filter of a fixed size is broadcast instead, and only the rows that pass it are shuffled.
+The smaller side is counted, so it should be stored or cheap to compute. Up to a limit it is broadcast, and beyond the
+limit both sides are shuffled.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +15,6 @@ from fraudloom.operators.skew import find_hot_keys
 MAX_BROADCAST_ROWS_SETTING = "spark.fraudloom.maxBroadcastRows"
 MAX_BROADCAST_ROWS = 500_000
 
-# With ten million keys, a filter of this many 64-bit words lets about 1% of the other rows through.
-_BLOOM_WORDS = 2**21
-_BLOOM_BITS_PER_KEY = 4
-
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, identity: Sequence[str], how: str) -> DataFrame:
     """Join facts (``inner`` or ``left``) to a narrow table with one row per key.
@@ -29,8 +24,6 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, identity: Sequenc
     """
     if _is_small(lookup):
         return facts.join(F.broadcast(lookup), key, how)
-    if how == "inner":
-        facts = _probably_matching(facts, lookup.select(key))
     hot_keys = find_hot_keys(facts, key, identity)
     if not hot_keys:
         return facts.join(lookup, key, how)
@@ -44,9 +37,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, identity: Sequenc
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with a row of ``keys`` in all of its columns; null equals null."""
-    if _is_small(keys):
-        return _filter_by_keys(rows, F.broadcast(keys), "left_semi")
-    return _filter_by_keys(_probably_matching(rows, keys), keys, "left_semi")
+    return _filter_by_keys(rows, broadcast_if_small(keys), "left_semi")
 
 
 def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -59,6 +50,11 @@ def absent_from(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return not_matching(rows, matching(table.select(key), rows.select(key)))
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Narrow rows, marked for broadcasting if their count allows it."""
+    return F.broadcast(rows) if _is_small(rows) else rows
+
+
 def _is_small(rows: DataFrame) -> bool:
     return rows.count() <= int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
 
@@ -67,15 +63,3 @@ def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     renamed = {name: f"_key_{name}" for name in keys.columns}
     same = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return rows.join(keys.withColumnsRenamed(renamed), same, how)
-
-
-def _probably_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """All matching rows and few others. A key's hash picks one word of the filter and a few bits in that word."""
-    hashed = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
-    word = F.shiftrightunsigned(hashed, 6 * _BLOOM_BITS_PER_KEY) % _BLOOM_WORDS
-    places = (F.shiftright(hashed, 6 * index).bitwiseAND(63).cast("int") for index in range(_BLOOM_BITS_PER_KEY))
-    single_bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    bits = reduce(lambda so_far, bit: so_far.bitwiseOR(bit), single_bits)
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")

@@ -8,7 +8,8 @@ from collections import defaultdict
 import pytest
 
 from fraudloom.operators.clipping import clipped_spending_baselines
-from fraudloom.operators.rings import card_testing_rings, connected_components
+from fraudloom.operators.components import connected_components
+from fraudloom.operators.rings import card_testing_rings
 from fraudloom.operators.trusted_travel import trusted_location_travel
 from fraudloom.queries import derived
 from tests.builders import HOUR, MINUTE, payment, transactions
