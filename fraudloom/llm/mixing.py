@@ -53,7 +53,12 @@ def named_weights(weights: Mapping[str | None, float]) -> Column:
 
 
 def plan_mix(
-    documents: DataFrame, weight: Column, share: float = 1.0, max_epochs: int = 3, block_words: int = 2048, seed: int = 0
+    documents: DataFrame,
+    weight: Column,
+    share: float = 1.0,
+    max_epochs: int = 3,
+    block_words: int = 2048,
+    seed: int = 0,
 ) -> Mix:
     """Plan a mix of ``share`` times all words of the documents, which need ``doc_id``, ``source`` and ``text``.
 

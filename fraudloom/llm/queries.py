@@ -3,13 +3,32 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudloom.llm import mixing, quality, secret_scan, simhash, subwords
+from fraudloom.llm import html_extraction, mixing, pii, pivot_search, quality, secret_scan, simhash, subwords
+from fraudloom.llm.resharding import ShardedTable
 from fraudloom.llm.spans import span_report
-from fraudloom.scratch import keep
+from fraudloom.llm.starters.pages import labelled_pages
+from fraudloom.llm.starters.personal_data import labelled_texts
+from fraudloom.scratch import keep, output_folder
 from fraudloom.sources.inputs import input_path
 
 SOURCE_WEIGHTS = (1, 2, 3)
 
+# What ``nearest_vectors`` returns, by brute force in DuckDB.
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % 20 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
+FROM scored
+QUALIFY rank <= 20
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``embeddings`` and ``pages``."""
@@ -27,7 +46,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the probability that it is good, the verdict, and whether its label was held out of training."""
     measured = keep(measured_documents(read_table(spark, data_dir, "documents")))
     model = quality_model(measured, read_table(spark, data_dir, "labels"))
-    scored = measured.select("doc_id", _is_held_out().alias("held_out"), model.score(F.col("statistics")).alias("score"))
+    score = model.score(F.col("statistics"))
+    scored = measured.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -36,17 +56,58 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_mix(read_table(spark, data_dir, "documents")).usage
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the 20 others with the highest quantised inner product."""
+    vector = pivot_search.quantised(F.col("embedding")).alias("vector")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector)
+    return pivot_search.top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its SimHash in hex and the smallest id among its near duplicates, direct or not."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, its article without the boilerplate around it, by a model trained on the starter pages."""
+    text = html_extraction.main_text(F.col("html"), html_extraction.train(labelled_pages(spark)))
+    articles = read_table(spark, data_dir, "pages").select("page_id", "url", text.alias("text"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where personal data is: pattern matches, and what a model trained on the starter texts adds."""
+    found = pii.find_personal_data(read_table(spark, data_dir, "documents"), pii.train(labelled_texts(spark)))
+    return span_report(found, pii.PATTERN_KINDS)
+
+
 def subword_encodings(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Per document, its piece ids under merge-dropout, and whether they decode to its text."""
     return encoded_documents(read_table(spark, data_dir, "documents"), model_file)
 
 
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 8, output_dir: str | None = None) -> DataFrame:
+    """Reshard the files of ``documents`` into shards of nearly equal bytes, and read back where each document lies.
+
+    A document's size is its text's UTF-8 bytes plus 1, and a null text has no bytes. ``law`` says that it is bytes
+    that are balanced. ``grown_shard`` is null, since where a row would go with one more shard depends on the others.
+    """
+    text = F.coalesce(F.col("row.text"), F.lit(""))
+    size = F.octet_length(text).cast("long") + 1
+    stored = ShardedTable.of_files(spark, input_path(data_dir, "documents"))
+    placed = stored.reshard(shards, size, output_folder(spark, output_dir)).read()
+    return placed.select(
+        "row.doc_id",
+        size.alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def measured_documents(documents: DataFrame) -> DataFrame:
     """Each ``doc_id`` with the ``statistics`` of its text."""
     return documents.select("doc_id", quality.text_statistics(F.col("text")).alias("statistics"))

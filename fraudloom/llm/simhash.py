@@ -49,7 +49,8 @@ def group_fingerprints(
 ) -> DataFrame:
     """``near_duplicate_groups`` for stored rows of ``doc_id`` and ``fingerprint``. No link is ever missed."""
     with Scratch(rows.sparkSession) as scratch:
-        distinct = scratch.keep(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
+        copies = rows.groupBy("fingerprint")
+        distinct = scratch.keep(copies.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
         links = spanning_links(distinct.select("fingerprint"), max_distance, scratch, max_slice_rows)
         rooted = distinct.join(connected_components(links).toDF("fingerprint", "root"), "fingerprint", "left")
         rooted = scratch.keep(rooted.withColumn("root", F.coalesce("root", "fingerprint")))

@@ -30,13 +30,14 @@ def chunked_udf(
 def map_texts(
     text: Column, transform: Callable[[list[str]], Sequence], result_type: pa.DataType, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
-    """One value for each whole text. A null text counts as empty, and invalid UTF-8 as replacement characters."""
+    """One value for each whole, ``readable`` text."""
     udf = chunked_udf(lambda texts: pa.array(transform(texts.to_pylist()), result_type), result_type, chunk_bytes)
-    return udf(F.make_valid_utf8(or_empty(text)))
+    return udf(readable(text))
 
 
-def or_empty(text: Column) -> Column:
-    return F.coalesce(text, F.lit(""))
+def readable(text: Column) -> Column:
+    """A null text as an empty one, and invalid UTF-8 as replacement characters."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
 def code_points(text: str) -> np.ndarray:
