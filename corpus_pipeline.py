@@ -25,7 +25,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put ``[SECRET]`` in place of every secret and correct ``n_chars``. Every row stays, and a null text stays null."""
+    """Put ``[SECRET]`` in place of every secret and correct ``n_chars``. Every row stays; a null text stays null."""
     return secret_scan.redact_secrets(docs, secret_scan.identifier_dictionary(docs))
 
 
