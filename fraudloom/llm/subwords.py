@@ -124,12 +124,13 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
         pieces = pa.array(vocabulary.piece_bytes, pa.binary())
         flat = rows.flatten().fill_null(_NOTHING).to_numpy()
         known = np.where((flat >= 0) & (flat < len(pieces)), flat, vocabulary.unknown_id)
-        offsets = np.append(0, rows.value_lengths().fill_null(0).to_numpy().cumsum()).astype(np.int32)
+        offsets = np.append(0, rows.value_lengths().to_numpy().cumsum()).astype(np.int32)
         joined = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces.take(known)), b"")
         texts = [data.decode(errors="replace").removeprefix(vocabulary.prefix) for data in joined.to_pylist()]
-        return pa.array(texts, pa.string(), mask=rows.is_null().to_numpy(zero_copy_only=False))
+        return pa.array(texts, pa.string())
 
-    return chunked_udf(restore, pa.string(), chunk_bytes=2**22)(ids)
+    # Were the ids passed as they are, Spark would fuse this with the encoding that made them, and so run that twice.
+    return F.when(ids.isNotNull(), chunked_udf(restore, pa.string(), chunk_bytes=2**22)(F.coalesce(ids, F.array())))
 
 
 class _Segmentation:
