@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CENTS_PER_UNIT = 100
+# Beyond this amount, a double no longer holds whole cents.
+LARGEST_AMOUNT = 1e13
 WIDE_INTEGER = "decimal(38,0)"
 
 
@@ -86,11 +88,15 @@ class Moments(NamedTuple):
         return F.try_divide(self.scaled_deviation(), self.amounts)
 
     def scaled_deviation(self) -> Column:
-        """The deviation times the number of amounts: the root of a whole number, exact up to 38 digits."""
-        total = self.cents.cast(WIDE_INTEGER)
-        exact = F.try_multiply(self.squares, self.amounts) - total * total
-        approximate = self.squares.cast("double") * self.amounts - F.pow(self.cents, 2)
-        return F.sqrt(F.coalesce(exact.cast("double"), F.abs(approximate)))
+        """The deviation times the number of amounts.
+
+        The squares are first centred on the whole part of the mean, in exact arithmetic. So nothing large cancels in
+        floating point, and equal amounts give exactly 0 however large and many they are.
+        """
+        mean = F.call_function("div", self.cents, F.greatest(self.amounts, F.lit(1)))
+        rest = self.cents - mean * self.amounts
+        centred = self.squares - mean * (self.cents.cast(WIDE_INTEGER) + rest)
+        return F.sqrt(centred.cast("double") * self.amounts - rest.cast("double") * rest)
 
     def scaled_distance(self, cents: Column) -> Column:
         """How far an amount lies above the mean, on the scale of ``scaled_deviation``."""

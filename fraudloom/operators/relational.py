@@ -30,3 +30,12 @@ def top(rows: DataFrame, order: Sequence[Column | str], limit: int, position: st
     Every partition keeps its own best rows, so nothing is sorted in full and the window sees only ``limit`` rows.
     """
     return rows.orderBy(*order).limit(limit).select(F.row_number().over(Window.orderBy(*order)).alias(position), "*")
+
+
+def lowest_hashes(rows: DataFrame, columns: Sequence[str], limit: int) -> DataFrame:
+    """A sample that does not depend on the partitioning: at most ``limit`` rows, whose ``columns`` hash lowest.
+
+    Nearly all others are filtered out first, so that not every partition sends that many. ``rows`` is read twice.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
+    return rows.where(draw < (2 * limit + 100) / max(rows.count(), 1)).orderBy(draw, *columns).limit(limit)

@@ -10,10 +10,12 @@ from fraudloom import schemas
 from fraudloom.config import DEFAULTS, RiskConfig, Scoring
 from fraudloom.functions import risk
 from fraudloom.operators.detectors import detect_all
+from fraudloom.operators.relational import stack
+from fraudloom.scratch import stored
 from fraudloom.vocabulary import FLAGS, Archetype
 
-# Every task receives all candidate settings, so their number is checked.
-MAX_SETTINGS = 10_000
+# About this many candidate settings are sent to a task at once.
+SETTINGS_PER_CHUNK = 10_000
 
 
 def risk_scores(transactions: DataFrame, config: RiskConfig = DEFAULTS) -> DataFrame:
@@ -69,10 +71,15 @@ def rescore(alerts: DataFrame, scoring_configs: DataFrame) -> DataFrame:
     """Each row once per setting, with that setting's ``config_name``, ``risk_score`` and ``risk_tier``.
 
     The flags stay as detected and the former tier becomes ``previous_tier``. The settings travel with the plan as
-    one array, so no row is shuffled.
+    one array, so no row is shuffled. Many settings are applied in chunks.
     """
-    if scoring_configs.count() > MAX_SETTINGS:
-        raise ValueError(f"at most {MAX_SETTINGS} scoring settings can be compared at once")
+    chunks = scoring_configs.count() // SETTINGS_PER_CHUNK + 1
+    alerts = stored(alerts) if chunks > 1 else alerts
+    chunk = F.pmod(F.xxhash64("config_name"), F.lit(chunks))
+    return stack(_rescore_chunk(alerts, scoring_configs.where(chunk == number)) for number in range(chunks))
+
+
+def _rescore_chunk(alerts: DataFrame, scoring_configs: DataFrame) -> DataFrame:
     setting_columns = [field.name for field in fields(Scoring)]
     settings = scoring_configs.agg(F.collect_list(F.struct("config_name", *setting_columns))).scalar()
     setting = Scoring(*map(F.col, setting_columns))

@@ -5,17 +5,17 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudloom import filesystem, schemas
 from fraudloom.functions.clock import instant
 from fraudloom.functions.risk import MAX_SCORE
+from fraudloom.operators.boosting import Boosted, fit_boosted_trees
 from fraudloom.scratch import Scratch
 from fraudloom.session import run_together
 from fraudloom.sources.tables import replace_table
@@ -34,9 +34,6 @@ EVIDENCE_FEATURES = {
 }
 CONTEXT_FEATURES = ("amount", "time_gap_hours", "rolling_std_30d", "hour(transaction_timestamp)", "risk_score")
 
-# Stands in for a missing feature. It lies below every real value, so one split of a tree can set it apart.
-_MISSING = -1e30
-
 
 class BoostedRun(NamedTuple):
     """The stored predictions for the unseen period, and the area under the ROC curve of model and rules there."""
@@ -71,11 +68,11 @@ def boosted_fraud_scores(scores: DataFrame, split: date, root: str) -> BoostedRu
     ``scores`` is read more than once.
     """
     features = [*(feature for group in EVIDENCE_FEATURES.values() for feature in group), *CONTEXT_FEATURES]
-    model = _fit_trees(_training_rows(scores, split), features)
+    boosted = _fit_trees(_training_rows(scores, split), features)
     unseen = scores.where(F.col("transaction_timestamp") >= instant(split))
-    if model:
-        model.write().overwrite().save(filesystem.join(root, "boosted_model"))
-        unseen = with_fraud_probability(unseen, model)
+    if boosted:
+        boosted.model.write().overwrite().save(filesystem.join(root, "boosted_model"))
+        unseen = with_fraud_probability(unseen, boosted.model)
     else:
         log.warning("no model was trained: the transactions before %s do not have both labels", split)
         unseen = unseen.withColumn("fraud_probability", F.col("risk_score") / MAX_SCORE)
@@ -91,14 +88,14 @@ def load_boosted_model(root: str) -> PipelineModel:
 
 def with_fraud_probability(scores: DataFrame, model: PipelineModel) -> DataFrame:
     """Rows of the score table with the model's ``fraud_probability``."""
-    return model.transform(scores).select(*scores.columns, vector_to_array("probability")[1].alias("fraud_probability"))
+    return model.transform(scores).select(*scores.columns, F.col("probability").alias("fraud_probability"))
 
 
 def boosted_feature_importance(scores: DataFrame, split: date) -> DataFrame:
     """Each detector's share of the importance in trees fitted to the detectors' evidence, and that share as points."""
     owners = [(archetype, feature) for archetype, group in EVIDENCE_FEATURES.items() for feature in group]
-    model = _fit_trees(_training_rows(scores, split), [feature for _, feature in owners])
-    shares = model.stages[-1].featureImportances.toArray().tolist() if model else []
+    boosted = _fit_trees(_training_rows(scores, split), [feature for _, feature in owners])
+    shares = boosted.importances if boosted else []
     rows = [(archetype.name, feature, share) for (archetype, feature), share in zip(owners, shares)]
     features = scores.sparkSession.createDataFrame(rows, "archetype string, feature string, importance double")
     return features.groupBy("archetype").agg(
@@ -117,25 +114,8 @@ def _has_both_labels(rows: DataFrame) -> bool:
     return tuple(rows.agg(F.min("label"), F.max("label")).first()) == (0.0, 1.0)
 
 
-def _fit_trees(training: DataFrame, features: list[str]) -> PipelineModel | None:
-    """Boosted trees behind their feature preparation, so that the stored model applies to a plain score table."""
-    label_counts = dict(training.groupBy("label").count().collect())
-    if len(label_counts) < 2:
-        return None
-    columns = {f"feature_{index}": f"coalesce(double({feature}), {_MISSING})" for index, feature in enumerate(features)}
-    statement = f"SELECT *, {', '.join(f'{value} AS {name}' for name, value in columns.items())} FROM __THIS__"
-    stages = [
-        SQLTransformer(statement=statement),
-        VectorAssembler(inputCols=list(columns), outputCol="features"),
-        GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, maxBins=64, minInstancesPerNode=10, seed=7),
-    ]
-    return Pipeline(stages=stages).fit(_in_fixed_layout(training, sum(label_counts.values())))
-
-
-def _in_fixed_layout(training: DataFrame, rows: int) -> DataFrame:
-    """Trees take their split points from a sample by position. This makes positions depend on the ids alone."""
-    partitions = max(min(rows // 10_000, 8), rows // 500_000, 1)
-    return training.repartition(partitions, "transaction_id").sortWithinPartitions("transaction_id")
+def _fit_trees(training: DataFrame, features: list[str]) -> Boosted | None:
+    return fit_boosted_trees(training, features) if _has_both_labels(training) else None
 
 
 def _assess(predictions: DataFrame) -> DataFrame:

@@ -89,6 +89,11 @@ def test_neither_later_labels_nor_row_order_affect_predictions(scores, boosted,
     assert by_id(predictions, "fraud_probability") == pytest.approx(by_id(boosted.predictions, "fraud_probability"))
 
 
+def test_the_partitioning_does_not_change_the_model(scores):
+    one, several = (training.boosted_feature_importance(scores.repartition(n), TRAINING_SPLIT) for n in (1, 5))
+    assert by_id(one, "weight", "archetype") == pytest.approx(by_id(several, "weight", "archetype"))
+
+
 def test_importance_goes_to_the_detector_that_explains_the_labels(scores):
     explained = scores.withColumn("labeled_fraud", F.col("txn_count_60s") >= 5)
     weights = by_id(training.boosted_feature_importance(explained, TRAINING_SPLIT), "weight", "archetype")
