@@ -1,7 +1,5 @@
 """The three fraud detectors. Each takes valid transactions and adds its evidence and flag to every row."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from fraudloom.functions.exact import CENTS_PER_UNIT, nearest_cent, rounded_rati
 from fraudloom.functions.geo import haversine_miles
 from fraudloom.functions.risk import exceeds
 from fraudloom.operators.history import Frame, with_history
-from fraudloom.vocabulary import DRIFT, TRAVEL, VELOCITY, Archetype
+from fraudloom.vocabulary import DRIFT, FLAGS, TRAVEL, VELOCITY, Archetype
 
 
 def detect_impossible_travel(transactions: DataFrame, rule: TravelRule = DEFAULTS.travel) -> DataFrame:
@@ -43,16 +41,13 @@ def detect_behavioral_drift(transactions: DataFrame, rule: DriftRule = DEFAULTS.
 
 
 def detect_all(transactions: DataFrame, config: RiskConfig = DEFAULTS) -> DataFrame:
-    """Add the findings of all three detectors, from one shuffle and without joining them.
-
-    To judge only some users, filter the transactions rather than the result.
-    """
+    """Add the findings of all three detectors, from one shuffle and without joining them."""
     return (
         with_history(transactions, [_burst_frame(config.velocity), _baseline_frame(config.drift)], previous=True)
         .transform(_judge_travel, config.travel)
         .transform(_judge_velocity, config.velocity)
         .transform(_judge_drift, config.drift)
-        .transform(_counted)
+        .transform(_with_flags_settled)
         .select(*transactions.columns, *_findings(TRAVEL), *_findings(VELOCITY), *_findings(DRIFT))
     )
 
@@ -62,13 +57,14 @@ def detector_table(signals: DataFrame, archetype: Archetype) -> DataFrame:
     return signals.select(*schemas.DETECTOR_TABLES[archetype])
 
 
-def _counted(judged: DataFrame) -> DataFrame:
-    """Report the number of judged rows as an observed metric, which also keeps later filters above the findings.
+def _with_flags_settled(judged: DataFrame) -> DataFrame:
+    """Pass the flags through a generator of one row. Filters on them stay above it, while one on the user goes down.
 
     Pushed down, a filter on the tier would repeat every formula several times, in one generated method that is too
     long for the JVM to compile.
     """
-    return judged.observe(f"judged-{uuid.uuid4().hex}", F.count("*").alias("transactions"))
+    others = [name for name in judged.columns if name not in FLAGS]
+    return judged.select(*others, F.inline(F.array(F.struct(*FLAGS))))
 
 
 def _findings(archetype: Archetype) -> list[str]:

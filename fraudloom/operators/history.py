@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from fraudloom import schemas
 from fraudloom.functions.clock import instant, micros_in, to_micros
 from fraudloom.functions.exact import WIDE_INTEGER, Moments, to_cents
-from fraudloom.operators.skew import SEGMENT, Segments, first_per_key, plan_segments
+from fraudloom.operators.skew import SEGMENT, Segments, cut_into_segments, first_per_key, rows_per_segment
+from fraudloom.scratch import stored
 
 # Columns taken from the previous transaction, by the name they get. The first two put transactions in order.
 _PREVIOUS_COLUMNS = {
@@ -73,7 +74,11 @@ def with_history(transactions: DataFrame, frames: Sequence[Frame] = (), previous
         {"_time": to_micros(F.col("transaction_timestamp")), "_cents": to_cents(F.col("amount"))}
     )
     positions = _positions(frames)
-    segments = plan_segments(rows, "user_id", positions, ["transaction_id"])
+    segments = None
+    if segment_rows := rows_per_segment(rows, "user_id", ["transaction_id"]):
+        # The plan for hot users reads its rows more than once, and they should not be deduplicated each time.
+        rows = stored(rows)
+        segments = cut_into_segments(rows, "user_id", positions, ["transaction_id"], segment_rows)
     if segments is None:
         rows = _scan(rows, ["user_id"], frames, previous)
     else:

@@ -71,9 +71,14 @@ def plan_segments(rows: DataFrame, key: str, positions: Sequence[Column], identi
     ``positions`` are the places in the key's order at which a row causes work, usually just its own.
     ``identity`` names columns that tell the rows of a key apart. Keys must not be null.
     """
-    segment_rows = _segment_rows(rows, key, identity)
-    if segment_rows is None:
-        return None
+    segment_rows = rows_per_segment(rows, key, identity)
+    return cut_into_segments(rows, key, positions, identity, segment_rows) if segment_rows else None
+
+
+def cut_into_segments(
+    rows: DataFrame, key: str, positions: Sequence[Column], identity: Sequence[str], segment_rows: int
+) -> Segments | None:
+    """The second half of ``plan_segments``, for callers that store the rows once they know that a key is hot."""
     share = _sample_share(segment_rows)
     stride = round(segment_rows * share) * len(positions)
     sampled = _sample(rows, identity, share).select(key, F.explode(F.array(*positions)).alias("position"))
@@ -89,7 +94,7 @@ def plan_segments(rows: DataFrame, key: str, positions: Sequence[Column], identi
 
 def find_hot_keys(rows: DataFrame, key: str, identity: Sequence[str]) -> dict:
     """The hot keys, each with the number of tasks that its rows should be spread over."""
-    segment_rows = _segment_rows(rows, key, identity)
+    segment_rows = rows_per_segment(rows, key, identity)
     if segment_rows is None:
         return {}
     share = _sample_share(segment_rows)
@@ -142,7 +147,7 @@ def partition_group() -> Column:
     return F.spark_partition_id() % _PARTITION_GROUPS
 
 
-def _segment_rows(rows: DataFrame, key: str, identity: Sequence[str]) -> int | None:
+def rows_per_segment(rows: DataFrame, key: str, identity: Sequence[str]) -> int | None:
     """How many rows a segment should hold, or None if no key exceeds one core's fair share of the rows."""
     spark = rows.sparkSession
     min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))

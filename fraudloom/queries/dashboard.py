@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudloom.operators import distributions, profiles, reports, scoring, sketches
+from fraudloom import schemas
+from fraudloom.operators import distributions, profiles, reports, sketches
 from fraudloom.queries import derived
 from fraudloom.scratch import keep
 from fraudloom.sources.inputs import read_input
-from fraudloom.vocabulary import ALL
+from fraudloom.vocabulary import ALL, FLAGS
+
+# What the users' profiles and the bursts need of the score table.
+_PROFILED = ("user_id", "transaction_timestamp", "amount", "city", *FLAGS, *schemas.VERDICT)
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +20,7 @@ def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline numbers that a warehouse run would report, without building the warehouse."""
-    scores = keep(derived.scores(spark, data_dir))
+    scores = keep(derived.scores(spark, data_dir).select(*_PROFILED))
     users = profiles.user_risk_profiles(scores, read_input(spark, data_dir, "user_profiles"))
     return reports.run_summary(scores, users)
 
@@ -103,9 +107,9 @@ def flag_totals(spark: SparkSession, data_dir: str, tier: str = ALL, limit: int
 
 def alert_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distributions of travel speed, burst size, drift z-score and users' mean score."""
-    scores = keep(derived.scores(spark, data_dir))
+    scores = keep(derived.scores(spark, data_dir).select(*_PROFILED, *schemas.KEY_EVIDENCE))
     users = profiles.user_risk_profiles(scores, read_input(spark, data_dir, "user_profiles"))
-    return reports.alert_histograms(scoring.fraud_attribution(scores), users)
+    return reports.alert_histograms(scores.where("detected_fraud"), users)
 
 
 def histogram(spark: SparkSession, data_dir: str, column: str = "amount", digits: int = 2, bins: int = 50) -> DataFrame:

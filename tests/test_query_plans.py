@@ -5,7 +5,7 @@ import re
 import pytest
 
 from fraudloom.operators import calibration, evaluation, incidents, monitoring, reports, scoring, triage
-from fraudloom.queries import derived, detection
+from fraudloom.queries import derived, detection, warehouse
 from fraudloom.scratch import keep
 from fraudloom.sources.inputs import read_input
 from tests.sessions import SKEWED, session_with
@@ -42,6 +42,20 @@ def test_with_hot_users_no_window_over_transactions_takes_a_whole_user(skewed_sp
     assert "SortMergeJoin" not in plan
 
 
+def test_with_hot_users_the_raw_rows_are_deduplicated_once_and_then_stored(skewed_spark, awkward_dir, plan_of):
+    scores = derived.scores(skewed_spark, awkward_dir)
+    assert "WindowGroupLimit" not in plan_of(scores)
+    [folder] = {file.rpartition("/")[0] for file in scores.inputFiles()}
+    assert awkward_dir not in folder
+
+
+def test_a_filter_on_the_user_goes_below_the_detectors(any_spark, awkward_dir, plan_of):
+    statement = "SELECT * FROM risk_scores WHERE user_id = 'ann' AND detected_fraud"
+    plan = plan_of(warehouse.top_risk_transactions(any_spark, awkward_dir, statement))
+    above_windows, _, below_windows = plan.partition("Exchange hashpartitioning(_hash")
+    assert "= ann" in below_windows and "= ann" not in above_windows
+
+
 def test_copies_are_dropped_before_the_shuffle_and_unused_columns_are_not_read(spark, awkward_dir, plan_of):
     plan = plan_of(detection.trailing_activity(spark, awkward_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
