@@ -1,17 +1,20 @@
 """Each user's normal spending, found by removing outliers until none is left.
 
 What remains of a user's amounts is always an interval, so a pass only has to narrow two bounds. Equal amounts are
-counted first. An ordinary user then runs all passes inside one expression. A hot user never sits in one task:
-each of their passes is a distributed aggregation.
+counted first. An ordinary user then runs all passes inside one expression. A user with thousands of distinct amounts
+never sits in one row or task: each of their passes is a distributed aggregation.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.functions.exact import CENTS_PER_UNIT, WIDE_INTEGER, Moments, to_cents
-from fraudloom.operators.skew import find_hot_keys
+from fraudloom.operators.joins import join_lookup
 from fraudloom.scratch import Scratch, keep
 
+MAX_AMOUNTS_IN_ONE_ROW = 4096
+
+_IDENTITY = ("user_id", "value")
 # After a pass: the moments of the amounts that it kept, and the bounds that they set for the next pass.
 _MOMENTS_TYPE = f"struct<amounts:bigint,cents:bigint,squares:{WIDE_INTEGER}>"
 _STATE_TYPE = f"struct<kept:{_MOMENTS_TYPE},low:bigint,high:bigint,removed:bigint,rounds:int,settled:boolean>"
@@ -23,11 +26,14 @@ def clipped_spending_baselines(transactions: DataFrame, max_z: float = 3.0) -> D
         raise ValueError("max_z must be at least 1, or a pass could remove every amount")
     priced = transactions.select("user_id", to_cents(F.col("amount")).alias("value")).dropna(subset="value")
     amounts = keep(priced.groupBy("user_id", "value").agg(F.count("*").alias("copies")))
-    hot_users = find_hot_keys(amounts, "user_id", ["user_id", "value"])
-    is_hot = F.col("user_id").isin(*hot_users) if hot_users else F.lit(False)
-    states = _clip_in_place(amounts.where(~is_hot), max_z)
-    if hot_users:
-        states = states.unionByName(_clip_by_aggregation(amounts.where(is_hot), max_z))
+    sizes = amounts.groupBy("user_id").agg(F.count("*").alias("distinct_amounts"))
+    large_users = keep(sizes.where(F.col("distinct_amounts") > MAX_AMOUNTS_IN_ONE_ROW))
+    if large_users.isEmpty():
+        states = _clip_in_place(amounts, max_z)
+    else:
+        sized = join_lookup(amounts, large_users, "user_id", _IDENTITY, "left")
+        is_large = F.col("distinct_amounts").isNotNull()
+        states = _clip_in_place(sized.where(~is_large), max_z).union(_clip_by_aggregation(sized.where(is_large), max_z))
     kept = Moments.from_columns("state.kept.")
     return states.select(
         "user_id",
@@ -55,14 +61,13 @@ def _clip_in_place(amounts: DataFrame, max_z: float) -> DataFrame:
 
 
 def _clip_by_aggregation(amounts: DataFrame, max_z: float) -> DataFrame:
-    """For hot users, whose number is bounded, so that their states can be broadcast."""
     with Scratch(amounts.sparkSession) as scratch:
         amounts = scratch.keep(amounts)
-        states = amounts.select("user_id").distinct().withColumn("state", _initial_state())
+        states = scratch.keep(amounts.select("user_id").distinct().withColumn("state", _initial_state()))
         kept = F.struct(*_moments(F.col("value"), F.col("copies")).sums())
         while not (unsettled := states.where(~F.col("state.settled"))).isEmpty():
             advanced = (
-                amounts.join(F.broadcast(unsettled), "user_id")
+                join_lookup(amounts, unsettled, "user_id", _IDENTITY, "inner")
                 .where(_in_bounds(F.col("value"), F.col("state")))
                 .groupBy("user_id", "state")
                 .agg(kept.alias("kept"))

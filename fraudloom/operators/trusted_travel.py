@@ -2,7 +2,8 @@
 
 The plain detector compares with the previous transaction, so the honest payment after a distant fraud raises a
 second alert. Here a flagged transaction never becomes the anchor. Each verdict depends on earlier ones, which no
-window can express, so Spark partitions and sorts the rows and a small Arrow-batched loop walks through them.
+window can express. But until a row is flagged, the anchor is simply the last row with a position, and a window finds
+that. Only the rows from a flag up to the next long pause go through a small Arrow-batched loop.
 
 A hot user is cut into segments, and each segment must start from the anchor that the one before ends on. All
 segments are walked at once from a guess, and then again from the anchors that those walks handed on. Two walks
@@ -16,12 +17,12 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudloom.config import DEFAULTS, TravelRule
 from fraudloom.functions.clock import MICROS_PER_HOUR, to_micros
-from fraudloom.functions.geo import EARTH_RADIUS_MILES
+from fraudloom.functions.geo import EARTH_RADIUS_MILES, haversine_miles
 from fraudloom.functions.risk import exceeds
 from fraudloom.operators.skew import SEGMENT, plan_segments
 from fraudloom.scratch import Scratch, keep
@@ -41,6 +42,7 @@ Walk = tuple[str, int]
 Anchors = dict[Walk, Anchor | None]
 _WALK_COLUMNS = ("user_id", SEGMENT)
 _STOP_COLUMNS = (*_WALK_COLUMNS, *Anchor._fields)
+_VERDICT_COLUMNS = ("anchor_transaction_id", "anchor_speed_mph", "trusted")
 
 
 def trusted_location_travel(transactions: DataFrame, rule: TravelRule = DEFAULTS.travel) -> DataFrame:
@@ -56,7 +58,7 @@ def trusted_location_travel(transactions: DataFrame, rule: TravelRule = DEFAULTS
             anchors = _inherited_anchors(scratch.keep(stops.where(segments.is_hot())), rule)
         stops = stops.unionByName(_as_stops(anchors, stops))
     flag = exceeds(F.col("anchor_speed_mph"), rule.max_mph).alias("flag_untrusted_travel")
-    judged = _walk(stops, rule, only_ends=False).where(~F.col("inherited"))
+    judged = _walk(stops, rule).where(~F.col("inherited"))
     return judged.select("transaction_id", "user_id", "anchor_transaction_id", "anchor_speed_mph", flag)
 
 
@@ -103,18 +105,34 @@ def _as_stops(anchors: Anchors, like: DataFrame) -> DataFrame:
 
 def _final_anchors(stops: DataFrame, rule: TravelRule) -> Anchors:
     last_trusted = F.max(F.when(F.col("trusted"), F.struct(*Anchor._fields)))
-    ends = _walk(stops, rule, only_ends=True).groupBy(*_WALK_COLUMNS).agg(last_trusted)
+    ends = _walk(stops, rule).groupBy(*_WALK_COLUMNS).agg(last_trusted)
     return {(user, segment): anchor and Anchor(*anchor) for user, segment, anchor in ends.collect()}
 
 
-def _walk(stops: DataFrame, rule: TravelRule, only_ends: bool) -> DataFrame:
-    schema = f"{stops.schema.toDDL()}, anchor_transaction_id string, anchor_speed_mph double, trusted boolean"
-    order = [F.xxhash64(*_WALK_COLUMNS), *_WALK_COLUMNS, "moment", "transaction_id"]
-    in_order = stops.repartition(*_WALK_COLUMNS).sortWithinPartitions(*order)
-    return in_order.mapInPandas(_walker(rule.max_mph, only_ends), schema)
-
-
-def _walker(max_mph: float, only_ends: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _walk(stops: DataFrame, rule: TravelRule) -> DataFrame:
+    """Every stop with its ``anchor_transaction_id``, its ``anchor_speed_mph`` and whether it is ``trusted``."""
+    in_order = Window.partitionBy(*_WALK_COLUMNS).orderBy("moment", "transaction_id")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    is_located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    hours = (F.col("moment") - F.col("last.moment")) / MICROS_PER_HOUR
+    miles = haversine_miles(*map(F.col, ("last.latitude", "last.longitude", "latitude", "longitude")))
+    is_flagged = exceeds(F.col("anchor_speed_mph"), rule.max_mph)
+    # After a pause in which one could fly half round the earth, a stop is trusted whatever its anchor is.
+    ends_doubt = is_located & (hours * rule.max_mph > math.pi * EARTH_RADIUS_MILES + 1)
+    guessed = (
+        stops.withColumn("last", F.last(F.when(is_located, F.struct(*Anchor._fields)), ignorenulls=True).over(before))
+        .withColumn("anchor_transaction_id", F.col("last.transaction_id"))
+        .withColumn("anchor_speed_mph", F.try_divide(miles, hours))
+        .withColumns({"trusted": is_located & ~is_flagged, "stretch": F.count_if(ends_doubt).over(before)})
+        .withColumn("in_doubt", F.max(F.when(is_flagged, F.col("stretch"))).over(in_order).eqNullSafe(F.col("stretch")))
+    )
+    settled = guessed.where(~F.col("in_doubt")).select(*stops.columns, *_VERDICT_COLUMNS)
+    doubtful = guessed.where("in_doubt").select(*stops.columns, "stretch", "last")
+    ordered = doubtful.sortWithinPartitions(*_WALK_COLUMNS, "moment", "transaction_id")
+    return settled.union(ordered.mapInPandas(_walker(rule.max_mph), settled.schema.toNullable()))
+
+
+def _walker(max_mph: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """The loop over one sorted partition. As a closure it is shipped whole, so executors need not have this package."""
 
     def miles(from_lat: float, from_lon: float, to_lat: float, to_lon: float) -> float:
@@ -123,21 +141,21 @@ def _walker(max_mph: float, only_ends: bool) -> Callable[[Iterator[pd.DataFrame]
         return 2 * EARTH_RADIUS_MILES * math.asin(math.sqrt(min(max(haversine, 0.0), 1.0)))
 
     def walk_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current_walk = anchor_id = anchor_moment = anchor_position = None
+        current = anchor_id = anchor_moment = anchor_position = None
         for batch in batches:
             verdicts = []
-            for user, segment, moment, stop_id, lat, lon in zip(*(batch[name].tolist() for name in _STOP_COLUMNS)):
-                if (user, segment) != current_walk:
-                    current_walk, anchor_id = (user, segment), None
+            columns = (batch[name].tolist() for name in ("last", "stretch", *_STOP_COLUMNS))
+            for last, *stretch, moment, stop_id, lat, lon in zip(*columns):
+                if stretch != current:
+                    current, anchor_id, anchor_moment = stretch, last["transaction_id"], last["moment"]
+                    anchor_position = last["latitude"], last["longitude"]
                 trusted, speed = not math.isnan(lat + lon), math.nan
-                if trusted and anchor_id is not None and moment > anchor_moment:
+                if trusted and moment > anchor_moment:
                     speed = miles(*anchor_position, lat, lon) / ((moment - anchor_moment) / MICROS_PER_HOUR)
                     trusted = speed <= max_mph
                 verdicts.append((anchor_id, speed, trusted))
                 if trusted:
                     anchor_id, anchor_moment, anchor_position = stop_id, moment, (lat, lon)
-            anchor_ids, speeds, trust = zip(*verdicts)
-            judged = batch.assign(anchor_transaction_id=anchor_ids, anchor_speed_mph=speeds, trusted=trust)
-            yield judged.drop_duplicates([*_WALK_COLUMNS, "trusted"], keep="last") if only_ends else judged
+            yield batch.drop(columns=["last", "stretch"]).assign(**dict(zip(_VERDICT_COLUMNS, zip(*verdicts))))
 
     return walk_partition

@@ -5,14 +5,15 @@ import random
 import statistics
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 
-from fraudloom.operators.clipping import clipped_spending_baselines
+from fraudloom.operators import clipping, trusted_travel
 from fraudloom.operators.components import connected_components
 from fraudloom.operators.rings import card_testing_rings
 from fraudloom.operators.trusted_travel import trusted_location_travel
 from fraudloom.queries import derived
-from tests.builders import HOUR, MINUTE, payment, transactions
+from tests.builders import DAY, HOUR, MINUTE, payment, transactions
 from tests.compare import by_id, records
 
 
@@ -64,7 +65,9 @@ def assert_walks_match(valid):
     assert {row.transaction_id: tuple(row[2:]) for row in judged} == expected
 
 
-def test_clipping_equals_a_plain_loop(any_spark):
+@pytest.mark.parametrize(("session", "most_in_one_row"), [("spark", 4096), ("skewed_spark", 5)])
+def test_clipping_equals_a_plain_loop(request, monkeypatch, session, most_in_one_row):
+    monkeypatch.setattr(clipping, "MAX_AMOUNTS_IN_ONE_ROW", most_in_one_row)
     chance = random.Random(1)
     amounts = {
         "heavy tail": [round(chance.gauss(50, 9), 2) for _ in range(400)] + [500.0, -500.0, 9000.0, 2e6],
@@ -80,7 +83,7 @@ def test_clipping_equals_a_plain_loop(any_spark):
     rows = [payment(f"{user}{n}", user_id=user, amount=a) for user, own in amounts.items() for n, a in enumerate(own)]
     cents = {user: [round(amount * 100) for amount in own if amount is not None] for user, own in amounts.items()}
     expected = {user: pytest.approx(clip(values)) for user, values in cents.items() if values}
-    baselines = clipped_spending_baselines(transactions(any_spark, rows)).collect()
+    baselines = clipping.clipped_spending_baselines(transactions(request.getfixturevalue(session), rows)).collect()
     assert {row.user_id: tuple(row[1:]) for row in baselines} == expected
     assert clip(cents["ladder"])[2] == 7
 
@@ -96,6 +99,16 @@ def test_the_honest_payment_after_a_distant_fraud_is_not_flagged(spark):
     assert by_id(judged, "flag_untrusted_travel") == {"home": False, "fraud": True, "more fraud": True, "honest": False}
 
 
+def test_only_rows_between_a_flag_and_the_next_long_pause_enter_python(spark, monkeypatch):
+    """With a loop that swallows its rows, just those are left that never reached it."""
+    monkeypatch.setattr(trusted_travel, "_walker", lambda max_mph: lambda batches: (pd.DataFrame() for _ in batches))
+    calm = [payment(f"calm{n}", n * MINUTE, user_id="calm") for n in range(3)]
+    doubtful = [payment("fraud", MINUTE, longitude=90.0), payment("honest", 2 * MINUTE), payment("rested", 2 * DAY)]
+    rows = [*calm, payment("before"), *doubtful, payment("after", 3 * DAY)]
+    judged = trusted_location_travel(transactions(spark, rows))
+    assert by_id(judged, "anchor_transaction_id").keys() == {"calm0", "calm1", "calm2", "before", "after"}
+
+
 def test_trusted_travel_equals_a_plain_loop(any_spark, awkward_dir):
     assert_walks_match(derived.valid(any_spark, awkward_dir))
 
