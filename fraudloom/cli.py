@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudloom import schemas
 from fraudloom.config import DEFAULTS, RiskConfig, Scoring
 from fraudloom.operators import validation
+from fraudloom.plans import upkeep
+from fraudloom.plans.audit import audit
 from fraudloom.plans.backfill import DailyScores
 from fraudloom.plans.reporting import REPORTS, report
-from fraudloom.plans.warehouse import Warehouse, stage
+from fraudloom.plans.warehouse import Warehouse
 from fraudloom.queries.registry import QUERIES
 from fraudloom.session import build_session
 from fraudloom.sources import catalog
@@ -64,13 +66,21 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Answer a read-only query over the stored tables."""
+    """Answer a read-only query over the staging views and the stored tables."""
     Warehouse(spark, args.warehouse).publish()
-    if args.stage:
-        stage(spark, *args.stage)
     return catalog.run_read_only(spark, args.statement)
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Export the stored gold tables and account for every delivery, month by month."""
+    return audit(Warehouse(spark, args.warehouse), args.to).orderBy("month")
+
+
+def _maintain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the small files that streams and upserts have left in their tables."""
+    return (upkeep.superseded_folders if args.superseded else upkeep.maintain)(spark, args.warehouse)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compute a report from the stored tables."""
     return report(Warehouse(spark, args.warehouse), args.name, **_options(REPORTS[args.name].build, args.set))
@@ -148,9 +158,12 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--to", required=True, metavar="FOLDER")
     export.add_argument("--keep-going", action="store_true", help="warn of a failed table instead of stopping")
 
-    sql = command("sql", _sql, warehouse)
-    sql.add_argument("statement")
-    sql.add_argument("--stage", nargs=2, metavar=("TRANSACTIONS", "PROFILES"), help="publish the staging views too")
+    command("sql", _sql, warehouse).add_argument("statement")
+
+    command("audit", _audit, warehouse).add_argument("--to", required=True, metavar="FOLDER", help="for the export")
+
+    maintain = command("maintain", _maintain, warehouse)
+    maintain.add_argument("--superseded", action="store_true", help="only list the folders that nothing needs any more")
 
     command("report", _report, warehouse, options).add_argument("name", choices=REPORTS, metavar="NAME")
 

@@ -1,6 +1,12 @@
 """The few file operations that Spark's Python API lacks, on any file system that the session can reach."""
 
-from pyspark.sql import SparkSession
+import re
+from contextlib import closing
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+
+COMPLETION_MARK = "_SUCCESS"
 
 
 def join(folder: str, *names: str) -> str:
@@ -8,6 +14,21 @@ def join(folder: str, *names: str) -> str:
     return "/".join((str(folder).rstrip("/"), *names))
 
 
+def as_pattern(path: str) -> str:
+    """A pattern that matches just this path. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def paths_of(rows: DataFrame) -> list[str]:
+    """The files that a DataFrame reads."""
+    return [unquote(uri) for uri in rows.inputFiles()]
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = resolve(spark, path)
+    return file_system.isDirectory(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = resolve(spark, path)
     return file_system.isFile(location)
@@ -34,7 +55,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the Spark job that wrote this folder ran to its end."""
-    return exists(spark, join(path, "_SUCCESS"))
+    return exists(spark, join(path, COMPLETION_MARK))
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    write_text(spark, join(path, COMPLETION_MARK), "")
 
 
 def holds_only_spark_output(spark: SparkSession, path: str) -> bool:
@@ -46,10 +71,27 @@ def holds_only_spark_output(spark: SparkSession, path: str) -> bool:
     return len(file_system.listStatus(location)) == len(file_system.globStatus(written_by_spark))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, so that it names the same place in any session."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_same(spark: SparkSession, path: str, other_path: str) -> bool:
     """Whether two spellings name the same place."""
-    one, other = (system.makeQualified(place) for system, place in (resolve(spark, path), resolve(spark, other_path)))
-    return one.equals(other)
+    return qualified(spark, path) == qualified(spark, other_path)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def resolve(spark: SparkSession, path: str) -> tuple:

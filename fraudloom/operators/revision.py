@@ -1,17 +1,26 @@
-"""Judging again only what a set of added or removed transactions can affect."""
+"""Judging again only what a set of added or removed transactions can affect.
+
+Time is cut into *slots* as long as a change can reach. A user's changes in one slot concern only that slot and the two
+beside it, so changes that lie far apart do not pull in what is between them.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudloom.config import DEFAULTS, RiskConfig
+from fraudloom.functions.clock import floor_to
 from fraudloom.operators.detectors import detect_all
 from fraudloom.operators.joins import join_lookup
+from fraudloom.operators.relational import stack
 from fraudloom.scratch import Scratch
 
 AFFECTED = "affected"
 
+# This bounds a user's slots by the calendar, however many transactions they have.
+_SHORTEST_SLOT = timedelta(hours=1)
+
 
 def surroundings(
     transactions: DataFrame, changes: DataFrame, reach: timedelta, neighbours: bool, scratch: Scratch
@@ -20,24 +29,28 @@ def surroundings(
 
     ``transactions`` already reflects the changes, which are given by user and time. A change affects the same
     user's transactions up to ``reach`` after it and, if ``neighbours`` is set, the next one however much later it
-    comes. Other users' rows are scanned but, while the changed users are few enough to broadcast, not shuffled.
+    comes. Other users' rows are scanned but, while the changes are few enough to broadcast, not shuffled.
     """
-    time, margin = F.col("transaction_timestamp"), F.lit(reach)
-    spans = changes.groupBy("user_id").agg(F.min(time).alias("first_change"), F.max(time).alias("last_change"))
-    since, until = F.col("first_change") - margin, F.col("last_change") + margin
+    time, length = F.col("transaction_timestamp"), max(reach, _SHORTEST_SLOT)
+    slot, step = floor_to(time, length).alias("slot"), F.lit(length)
+    changed = changes.groupBy("user_id", slot).agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    here, first, last, never = F.col("slot"), F.col("first"), F.col("last"), F.lit(None)
+    around = (
+        _claim(here - step, first - step, never, never),
+        _claim(here, here, first, never),
+        _claim(here + step, never, never, last + step),
+    )
+    claims = [changed.select("user_id", F.inline(F.array(*around)))]
     if neighbours:
-        spans = (
-            join_lookup(transactions, scratch.keep(spans), "user_id", ["transaction_id"], "inner")
-            .groupBy(*spans.columns)
-            .agg(
-                F.max(F.when(time < F.col("first_change"), time)).alias("time_before"),
-                F.min(F.when(time > F.col("last_change"), time)).alias("time_after"),
-            )
-        )
-        since, until = F.least(since, "time_before"), F.greatest(until, "time_after")
-    nearby = join_lookup(transactions, scratch.keep(spans), "user_id", ["transaction_id"], "inner")
-    affected = (time >= F.col("first_change")).alias(AFFECTED)
-    return scratch.keep(nearby.where(time.between(since, until)).select(*transactions.columns, affected))
+        claims.append(_neighbour_claims(transactions.withColumn("slot", slot), changed, scratch))
+    place = F.struct("user_id", "slot").alias("place")
+    widest = (F.min("needed_from"), F.min("affected_from"), F.max("affected_until"))
+    wanted = stack(claims).groupBy(place).agg(*widest).toDF("place", "needed_from", "affected_from", "affected_until")
+    placed = transactions.withColumn("place", F.struct("user_id", slot))
+    nearby = join_lookup(placed, scratch.keep(wanted), "place", ["transaction_id"], "inner")
+    affected = ((time >= F.col("affected_from")) | (time <= F.col("affected_until"))).eqNullSafe(True)
+    needed = nearby.where(affected | (time >= F.col("needed_from")))
+    return scratch.keep(needed.select(*transactions.columns, affected.alias(AFFECTED)))
 
 
 def revised_signals(
@@ -45,3 +58,24 @@ def revised_signals(
 ) -> DataFrame:
     """The rows of ``detect_all`` over ``transactions`` that the changes may have affected."""
     return detect_all(surroundings(transactions, changes, config.reach, True, scratch), config).where(AFFECTED)
+
+
+def _claim(slot: Column, needed_from: Column, affected_from: Column, affected_until: Column) -> Column:
+    """Which end of a slot is needed as history, and which end and which beginning are affected."""
+    times = "slot", "needed_from", "affected_from", "affected_until"
+    claim_type = f"struct<{', '.join(f'{name}: timestamp_ntz' for name in times)}>"
+    return F.struct(slot, needed_from, affected_from, affected_until).cast(claim_type)
+
+
+def _neighbour_claims(slotted: DataFrame, changed: DataFrame, scratch: Scratch) -> DataFrame:
+    """The last transactions before each changed slot are needed, and the first ones after it are affected."""
+    time = F.col("transaction_timestamp")
+    users = scratch.keep(changed.select("user_id").distinct())
+    own = join_lookup(slotted, users, "user_id", ["transaction_id"], "inner").select("user_id", "slot", time)
+    contents = F.min(time).alias("earliest"), F.max(time).alias("latest"), (F.count("first") > 0).alias("changed")
+    slots = stack([own, changed]).groupBy("user_id", "slot").agg(*contents)
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    needed_from = F.when(F.lead("changed").over(in_order), F.col("latest")).alias("needed_from")
+    affected_until = F.when(F.lag("changed").over(in_order), F.col("earliest")).alias("affected_until")
+    claims = slots.select("user_id", "slot", needed_from, affected_until)
+    return claims.dropna("all", subset=["needed_from", "affected_until"])

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +13,8 @@ from fraudloom.functions.clock import instant
 from fraudloom.operators.detectors import detect_all, detector_table
 from fraudloom.operators.history import history_since
 from fraudloom.operators.relational import stack
-from fraudloom.scratch import Scratch, keep
-from fraudloom.session import run_together
-from fraudloom.sources.tables import BATCH, BatchTable, read_table, replace_table
+from fraudloom.scratch import keep
+from fraudloom.sources.tables import BATCH, BatchTable, Journal, other_copy, read_table, replace_table
 from fraudloom.vocabulary import DRIFT, FLAGS, TRAVEL, VELOCITY, Archetype
 
 TABLE_NAMES = {TRAVEL: "detect_impossible_travel", VELOCITY: "detect_velocity_spikes", DRIFT: "detect_behavioral_drift"}
@@ -25,117 +23,115 @@ _HISTORY_COLUMNS = (*schemas.HEAD, "city", *schemas.POSITION)
 
 
 class Run(NamedTuple):
-    """A finished run, and the transactions that it appended, with the findings of all detectors."""
+    """The ``number``-th run into one ``copy`` of the tables, and the *mark*: the latest time that they hold."""
 
+    copy: str
     number: int
-    signals: DataFrame
+    mark: datetime | None
+
+
+FIRST_RUN = Run(other_copy(None), 1, None)
 
 
 class DetectorTables:
-    """The stored findings of the three detectors.
+    """The stored findings of the three detectors. Their tables are columns of the same files, so nothing joins them.
 
-    A run writes one batch to each table and the history that the next run needs, and last its entry in the run log.
-    Only runs up to the log's latest entry count, so after a stop the same run number is simply written again.
+    A run writes one batch and the history that the next run needs, and last its entry in the run log. Only runs up to
+    the log's latest entry count, so after a stop the same run number is simply written again. A full refresh starts a
+    second copy, and the first stays readable until it has finished.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        self._log = BatchTable(spark, filesystem.join(root, "run_log"))
-        self._tables = {kind: BatchTable(spark, filesystem.join(root, name)) for kind, name in TABLE_NAMES.items()}
+        self._log = Journal(spark, filesystem.join(root, "run_log"))
 
     def read(self) -> dict[Archetype, DataFrame]:
         """Each detector's table."""
-        return {archetype: table.drop(BATCH) for archetype, table in self._finished_batches().items()}
+        findings = self.read_findings()
+        return {archetype: detector_table(findings, archetype) for archetype in TABLE_NAMES}
 
     def read_findings(self) -> DataFrame:
-        """The three tables joined: every stored transaction with all findings and the ``run_number`` that stored it."""
-        findings, *others = self._finished_batches().values()
-        for table in others:
-            own_columns = [name for name in table.columns if name not in findings.columns]
-            findings = findings.join(table.select("transaction_id", *own_columns), "transaction_id")
-        return findings.withColumnRenamed(BATCH, "run_number")
+        """Every stored transaction with all findings and the ``run_number`` that stored it."""
+        run = self.last_run()
+        return self._signals(run).read(range(1, run.number + 1)).withColumnRenamed(BATCH, "run_number")
+
+    def last_run(self) -> Run:
+        """The last finished run, with the mark after it. Before the first, its number is 0."""
+        entry = self._log.latest()
+        mark = entry.get("mark")
+        return Run(entry.get("copy", FIRST_RUN.copy), entry.get("number", 0), mark and datetime.fromisoformat(mark))
+
+    def next_run(self, full_refresh: bool = False) -> Run:
+        """The run that ``load`` would make, with the mark before it. A stopped refresh is taken up again."""
+        last = self.last_run()
+        if last.number and (full_refresh or self._log.latest().get("refreshing")):
+            return Run(other_copy(last.copy), 1, None)
+        return last._replace(number=last.number + 1)
 
     def load(
         self,
         transactions: DataFrame,
-        scratch: Scratch,
         config: RiskConfig = DEFAULTS,
         with_history: bool = True,
         full_refresh: bool = False,
-    ) -> Run:
-        """Judge and append the valid transactions that lie after the *mark*, the latest time stored so far.
+    ) -> None:
+        """Judge and append the valid transactions that lie after the mark.
 
-        Rows at or before the mark are skipped until a ``full_refresh``, which rebuilds the tables from nothing.
-        With history, the result equals one run over everything stored; without, every user starts afresh.
+        Rows at or before the mark are skipped until a ``full_refresh``, which rebuilds the tables from nothing; if they
+        have ``schemas.DATE``, their files are not even read. With history, the result equals one run over everything
+        stored; without, every user starts afresh.
         """
-        if full_refresh and self._log.batches():
-            self._record(0, None)
-        last_run, mark = self._last_run()
-        number = last_run + 1
-
-        arrivals = transactions.select(*schemas.TRANSACTION, F.lit(True).alias("is_new"))
+        run = self.next_run(full_refresh)
+        if run.copy != self.last_run().copy:
+            self._log.append(self._log.latest() | {"refreshing": True})
         history = []
-        if mark:
-            arrivals = arrivals.where(F.col("transaction_timestamp") > instant(mark))
-            history = [read_table(self.spark, self._history_path(last_run))]
+        if run.mark:
+            if schemas.DATE in transactions.columns:
+                transactions = transactions.where(F.col(schemas.DATE) >= run.mark.date())
+            transactions = transactions.where(F.col("transaction_timestamp") > instant(run.mark))
+            history = [read_table(self.spark, self._history_path(run.copy, run.number - 1))]
+        arrivals = transactions.select(*schemas.TRANSACTION, F.lit(True).alias("is_new"))
         judged = detect_all(stack([arrivals, *history]) if with_history else arrivals, config)
-        signals = scratch.keep(judged.where("is_new").drop("is_new"))
-
-        store = BatchTable.append if last_run else BatchTable.replace
-        new_mark, *_ = run_together(
-            partial(self._hand_over, stack([signals.select(*_HISTORY_COLUMNS), *history]), number, config),
-            *(partial(store, table, detector_table(signals, kind), number) for kind, table in self._tables.items()),
-        )
-        self._record(number, new_mark)
-        return Run(number, signals)
-
-    def _finished_batches(self) -> dict[Archetype, DataFrame]:
-        last_run, _ = self._last_run()
-        return {archetype: table.read(range(1, last_run + 1)) for archetype, table in self._tables.items()}
-
-    def _last_run(self) -> tuple[int, datetime | None]:
-        """The number and mark of the last finished run. The number is 0 before the first run and during a refresh."""
-        entries = self._log.batches()
-        return tuple(self._log.read(entries[-1:]).select("run_number", "mark").first()) if entries else (0, None)
-
-    def _record(self, number: int, mark: datetime | None) -> None:
-        mark_column = instant(mark) if mark else F.lit(None).cast("timestamp_ntz")
-        entry = self.spark.range(1, numPartitions=1).select(F.lit(number), mark_column).toDF("run_number", "mark")
-        self._log.append(entry, max(self._log.batches(), default=0) + 1)
-
-    def _hand_over(self, known: DataFrame, number: int, config: RiskConfig) -> datetime | None:
+        store = BatchTable.append if run.number > 1 else BatchTable.replace
+        signals = store(self._signals(run), judged.where("is_new").drop("is_new"), run.number)
+        mark = self._hand_over(stack([signals.select(*_HISTORY_COLUMNS), *history]), run, config)
+        self._log.append(run._asdict() | {"mark": mark and mark.isoformat()})
+
+    def _signals(self, run: Run) -> BatchTable:
+        return BatchTable(self.spark, filesystem.join(self.root, run.copy, "signals"))
+
+    def _hand_over(self, known: DataFrame, run: Run, config: RiskConfig) -> datetime | None:
         """Store the history for the next run, so that it need not read the tables, and return the new mark."""
         mark = known.agg(F.max("transaction_timestamp")).first()[0]
         if mark:
-            replace_table(history_since(known, mark - config.reach), self._history_path(number))
+            replace_table(history_since(known, mark - config.reach), self._history_path(run.copy, run.number))
         return mark
 
-    def _history_path(self, number: int) -> str:
+    def _history_path(self, copy: str, number: int) -> str:
         """Runs take turns between two folders, so none overwrites the history that its retry would need."""
-        return filesystem.join(self.root, "history", ("even", "odd")[number % 2])
+        return filesystem.join(self.root, copy, "history", ("even", "odd")[number % 2])
 
 
 def replay_loads(
-    tables: DetectorTables,
-    transactions: DataFrame,
-    load_dates: Sequence[date],
-    with_history: bool,
-    config: RiskConfig = DEFAULTS,
-) -> None:
-    """Load the tables as runs at the start of each date would have, and once more with everything delivered."""
+    root: str, transactions: DataFrame, load_dates: Sequence[date], with_history: bool, config: RiskConfig = DEFAULTS
+) -> DetectorTables:
+    """Load tables as runs at the start of each date would have, and once more with everything delivered.
+
+    They get a folder of their own below ``root``, so a warehouse there keeps its detector tables.
+    """
+    tables = DetectorTables(transactions.sparkSession, filesystem.join(root, "replay"))
     visible = [transactions.where(F.col("ingested_at") < instant(day)) for day in load_dates]
     for index, delivered in enumerate([*visible, transactions]):
-        with Scratch(tables.spark) as scratch:
-            tables.load(delivered, scratch, config, with_history, full_refresh=index == 0)
+        tables.load(delivered, config, with_history, full_refresh=index == 0)
+    return tables
 
 
 def refresh_and_compare(tables: DetectorTables, transactions: DataFrame, config: RiskConfig = DEFAULTS) -> DataFrame:
     """Rebuild the tables and return their findings, each with the ``refresh_effect`` on that transaction."""
     flags = F.struct(*FLAGS)
     before = keep(tables.read_findings().select("transaction_id", flags.alias("old_flags")))
-    with Scratch(tables.spark) as scratch:
-        tables.load(transactions, scratch, config, full_refresh=True)
+    tables.load(transactions, config, full_refresh=True)
     old_flags = F.col("old_flags")
     effect = F.when(old_flags.isNull(), "ADDED").when(old_flags == flags, "FLAGS_SAME").otherwise("FLAGS_CHANGED")
     compared = tables.read_findings().join(before, "transaction_id", "left")

@@ -1,35 +1,63 @@
-"""Storing the valid transactions, and everything else with the reason why it is not."""
-
-from typing import NamedTuple
+"""Taking in each raw file once: storing its valid transactions, and everything else with the reason why it is not."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudloom import schemas
-from fraudloom.operators.validation import with_quarantine_reason
-from fraudloom.sources.inputs import ORIGIN, read_declared
-from fraudloom.sources.tables import replace_partitioned_table
-
-KEPT, QUARANTINED = "kept", "quarantined"
-
-
-class Intake(NamedTuple):
-    """The stored deliveries. Quarantined ones have a ``reason`` and name the file and row they came from."""
-
-    valid: DataFrame
-    quarantined: DataFrame
-
-
-def take_in(spark: SparkSession, transactions_path: str, table_path: str) -> Intake:
-    """Sort every raw row into the partition ``status=kept`` or ``status=quarantined``, in a single write."""
-    raw = read_declared(spark, transactions_path, schemas.RAW_TRANSACTIONS, with_origin=True)
-    rejected = F.col("reason").isNotNull()
-    sorted_out = with_quarantine_reason(raw, ORIGIN).withColumns(
-        {"status": F.when(rejected, QUARANTINED).otherwise(KEPT), **{n: F.when(rejected, F.col(n)) for n in ORIGIN}}
-    )
-    replace_partitioned_table(sorted_out, table_path, "status")
-    stored = spark.read.schema(sorted_out.schema).parquet(table_path)
-    return Intake(
-        valid=stored.where(F.col("status") == KEPT).select(*schemas.TRANSACTION, "ingested_at"),
-        quarantined=stored.where(F.col("status") == QUARANTINED).drop("status"),
-    )
+from fraudloom import filesystem, schemas
+from fraudloom.functions.clock import instant
+from fraudloom.operators.joins import join_lookup, matching
+from fraudloom.operators.validation import REPEAT, with_quarantine_reason
+from fraudloom.plans.incremental import FIRST_RUN, Run
+from fraudloom.scratch import keep
+from fraudloom.sources.inputs import FILE_VERSION, ORIGIN, Input
+from fraudloom.sources.tables import BATCH, BatchTable
+
+# A late transaction is valid, but came after later ones had been judged.
+ON_TIME, LATE, QUARANTINED = "on time", "late", "quarantined"
+
+
+class Deliveries:
+    """Every raw row that the runs up to ``run`` have taken in, with its ``status``.
+
+    Each run adds one batch and never touches those before it. Quarantined rows have a ``reason`` and name the file and
+    row that they came from.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, run: Run = FIRST_RUN) -> None:
+        self._run = run
+        self._rows = BatchTable(spark, filesystem.join(root, run.copy, "rows"), sorted_by="status")
+        self._files = BatchTable(spark, filesystem.join(root, run.copy, "files"))
+
+    def take_in(self, raw: Input) -> DataFrame:
+        """Store the rows of the files that are new or changed since the run before, and return those on time."""
+        earlier, files = range(1, self._run.number), raw.files()
+        store = BatchTable.append if earlier else BatchTable.replace
+        if earlier:
+            files = files.join(self._files.read(earlier), list(FILE_VERSION), "left_anti")
+        paths = [path for (path,) in store(self._files, files, self._run.number).select("path").collect()]
+        arrived = raw.read_files(paths, with_origin=True)
+        rows = with_quarantine_reason(arrived, list(ORIGIN))
+        if earlier:
+            stored = self._rows.read(earlier).where(F.col("status") != QUARANTINED).select("transaction_id")
+            repeats = keep(matching(stored, arrived.select("transaction_id")).withColumn("repeat", F.lit(REPEAT)))
+            marked = join_lookup(rows, repeats, "transaction_id", list(ORIGIN), "left")
+            rows = marked.withColumn("reason", F.coalesce("reason", "repeat")).drop("repeat")
+        rejected = F.col("reason").isNotNull()
+        is_late = F.col("transaction_timestamp") <= instant(self._run.mark) if self._run.mark else F.lit(False)
+        status = F.when(rejected, QUARANTINED).when(is_late, LATE).otherwise(ON_TIME)
+        rows = rows.withColumns({"status": status, **{name: F.when(rejected, F.col(name)) for name in ORIGIN}})
+        return _transactions(store(self._rows, rows, self._run.number), ON_TIME)
+
+    def late(self) -> DataFrame:
+        """The valid transactions that no run has judged."""
+        return _transactions(self._read(), LATE)
+
+    def quarantined(self) -> DataFrame:
+        return self._read().where(F.col("status") == QUARANTINED).drop("status", BATCH)
+
+    def _read(self) -> DataFrame:
+        return self._rows.read(range(1, self._run.number + 1))
+
+
+def _transactions(deliveries: DataFrame, status: str) -> DataFrame:
+    return deliveries.where(F.col("status") == status).select(*schemas.TRANSACTION, "ingested_at")

@@ -10,7 +10,8 @@ from fraudloom.operators.relational import stack
 from fraudloom.operators.revision import revised_signals
 from fraudloom.operators.scoring import as_score_table, risk_scores, scored_transactions, with_verdict
 from fraudloom.scratch import Scratch
-from fraudloom.sources.tables import BatchTable, KeyedTable
+from fraudloom.sources.keyed import KeyedTable
+from fraudloom.sources.tables import BatchTable
 
 
 class RepairableScores:

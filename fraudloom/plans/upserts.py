@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from fraudloom import filesystem, schemas
 from fraudloom.operators import labels, triage
-from fraudloom.operators.joins import join_lookup, matching
+from fraudloom.operators.joins import join_lookup
 from fraudloom.operators.profiles import observed_spending
 from fraudloom.scratch import Scratch, keep
 from fraudloom.session import run_together
-from fraudloom.sources.tables import KeyedTable
+from fraudloom.sources.keyed import KeyedTable
 
 
 class CaseTable:
@@ -31,7 +31,7 @@ class CaseTable:
 
 
 class LabelTable:
-    """Every transaction's best known labels. Reports on unknown transactions go to ``unmatched``."""
+    """Every transaction's best known labels. Reports wait in ``unmatched`` until their transaction is known."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -39,7 +39,10 @@ class LabelTable:
         self.unmatched = KeyedTable(spark, filesystem.join(root, "unmatched_reports"), "report_id")
 
     def add_transactions(self, transactions: DataFrame) -> None:
-        """Add valid transactions with their own labels. Those already in the table keep what they have."""
+        """Add valid transactions with their own labels, and apply the reports that were waiting for them.
+
+        Transactions already in the table keep what they have.
+        """
         original = transactions.select(
             "transaction_id",
             *schemas.LABELS,
@@ -48,22 +51,33 @@ class LabelTable:
         )
         with Scratch(self.spark) as scratch:
             self.labels.merge(original, labels.REPORT_ORDER, scratch, latest=True)
+            if self.unmatched.exists():
+                matched, _ = self._sorted_out(self.unmatched.read(), scratch)
+                if not matched.isEmpty():
+                    self._apply(matched, scratch)
+                    self.unmatched.upsert(matched.limit(0), withdrawn=matched)
 
     def merge_reports(self, reports: DataFrame) -> None:
         """Let the latest decided report replace a transaction's labels, in whatever order the reports come."""
-        decided = labels.decided_reports(reports)
-        stored = self.labels.read()
         with Scratch(self.spark) as scratch:
-            known = matching(stored.select("transaction_id"), decided.select("transaction_id").distinct())
-            known = scratch.keep(known.withColumn("label_source", F.lit("REPORT")))
-            tagged = join_lookup(decided, known, "transaction_id", ["report_id"], "left")
-            is_known = F.col("label_source").isNotNull()
-            updates, strays = tagged.where(is_known).select(*stored.columns), tagged.where(~is_known)
+            matched, strays = self._sorted_out(labels.decided_reports(reports), scratch)
             run_together(
-                lambda: self.labels.merge(updates, labels.REPORT_ORDER, scratch, latest=True),
-                lambda: self.unmatched.merge(strays.select(*reports.columns), ["reported_at"], scratch),
+                lambda: self._apply(matched, scratch), lambda: self.unmatched.merge(strays, ["reported_at"], scratch)
             )
 
+    def _sorted_out(self, reports: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """The reports on known transactions, and the others."""
+        known = self.labels.look_up(reports.select("transaction_id").distinct(), labels.REPORT_ORDER)
+        known = scratch.keep(known.select("transaction_id", F.lit(True).alias("is_known")))
+        tagged = join_lookup(reports, known, "transaction_id", ["report_id"], "left")
+        is_known = F.col("is_known").isNotNull()
+        return tagged.where(is_known).select(*reports.columns), tagged.where(~is_known).select(*reports.columns)
+
+    def _apply(self, reports: DataFrame, scratch: Scratch) -> None:
+        source = F.lit("REPORT").alias("label_source")
+        updates = reports.select("transaction_id", *schemas.LABELS, source, "report_id", "reported_at")
+        self.labels.merge(updates, labels.REPORT_ORDER, scratch, latest=True)
+
 
 class ProfileTable:
     """One profile per user, whose expected spending follows what the user really spends."""

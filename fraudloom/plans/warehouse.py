@@ -10,27 +10,29 @@ from pyspark.sql import functions as F
 from fraudloom import filesystem, schemas
 from fraudloom.config import DEFAULTS, RiskConfig, Scoring
 from fraudloom.operators import calibration, evaluation, profiles, quality, reports, scoring, validation
-from fraudloom.operators.relational import empty
-from fraudloom.plans.incremental import TABLE_NAMES, DetectorTables
-from fraudloom.plans.intake import take_in
-from fraudloom.scratch import Scratch
+from fraudloom.operators.relational import empty, stack
+from fraudloom.plans.incremental import TABLE_NAMES, DetectorTables, Run
+from fraudloom.plans.intake import Deliveries
 from fraudloom.session import run_together
 from fraudloom.sources import catalog
 from fraudloom.sources.exports import export_tables
-from fraudloom.sources.inputs import read_declared
-from fraudloom.sources.tables import read_table, replace_table
+from fraudloom.sources.inputs import Input
+from fraudloom.sources.tables import Journal, TableNotFoundError, TableSet, replace_table
+from fraudloom.vocabulary import FLAGS
 
 log = logging.getLogger(__name__)
 
 GOLD_TABLES = ("risk_scores", "user_risk_profiles", "fraud_attribution", "model_evaluation", "threshold_calibration")
+EXPORT_PREFIX = "gold_"
 
 
 class RunReport(NamedTuple):
-    """What a run has to say: its headline numbers, the metrics per archetype, and the result of every check."""
+    """What a run has to say: its headline numbers, its metrics and checks, and how many late rows are unjudged."""
 
     summary: DataFrame
     evaluation: DataFrame
     quality: DataFrame
+    unjudged: int
 
 
 class Warehouse:
@@ -40,6 +42,8 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.detectors = DetectorTables(spark, filesystem.join(root, "silver"))
+        self._gold = TableSet(spark, filesystem.join(root, "gold"))
+        self._input_paths = Journal(spark, filesystem.join(root, "inputs"))
 
     def run(
         self, transactions_path: str, profiles_path: str, config: RiskConfig = DEFAULTS, full_refresh: bool = False
@@ -55,54 +59,68 @@ class Warehouse:
         metrics = evaluation.evaluation_report(tables["model_evaluation"])
         for row in metrics.collect():
             log.info("%s: precision %s, recall %s, F1 %s, accuracy %s, false-positive rate %s", *row)
-        return RunReport(reports.run_summary(tables["risk_scores"], tables["user_risk_profiles"]), metrics, checks)
+        if unjudged := self.deliveries().late().count():
+            log.warning("%d late transactions are unjudged and score 0; a full refresh would judge them", unjudged)
+        summary = reports.run_summary(tables["risk_scores"], tables["user_risk_profiles"])
+        return RunReport(summary, metrics, checks, unjudged)
 
     def build(
         self, transactions_path: str, profiles_path: str, config: RiskConfig = DEFAULTS, full_refresh: bool = False
     ) -> dict[str, DataFrame]:
-        """Extend the detector tables, rebuild the gold tables, and publish and return all tables by name."""
-        tables = stage(self.spark, transactions_path, profiles_path)
-        valid = take_in(self.spark, transactions_path, filesystem.join(self.root, "deliveries")).valid
-        with Scratch(self.spark) as scratch:
-            run = self.detectors.load(valid, scratch, config, full_refresh=full_refresh)
-            findings = self.detectors.read()
-            # A first run has judged every transaction, which spares it the three joins.
-            if run.number == 1:
-                scores = scoring.score_signals(run.signals, config.scoring)
-            else:
-                scores = scoring.combine_signals(valid, findings, config.scoring)
-            gold = self.build_gold(scores, tables["stage_user_profiles"], config.scoring)
-        stored = {TABLE_NAMES[archetype]: table for archetype, table in findings.items()} | gold
-        return tables | {name: catalog.publish(table, name) for name, table in stored.items()}
+        """Extend the detector tables, rebuild the gold tables, and publish and return all tables by name.
+
+        Only the files that earlier runs have not seen are validated and judged.
+        """
+        raw = Input(self.spark, filesystem.qualified(self.spark, transactions_path), schemas.RAW_TRANSACTIONS)
+        stated = Input(self.spark, filesystem.qualified(self.spark, profiles_path), schemas.USER_PROFILES)
+        staged = _staged(raw, stated)
+        deliveries = self.deliveries(self.detectors.next_run(full_refresh))
+        self.detectors.load(deliveries.take_in(raw), config, full_refresh=full_refresh)
+        self._input_paths.append({"raw_transactions": raw.path, "user_profiles": stated.path})
+        signals = stack([self.detectors.read_findings(), deliveries.late()]).fillna(False, subset=list(FLAGS))
+        scores = scoring.score_signals(signals, config.scoring)
+        return self._publish(staged | self.build_gold(scores, staged["stage_user_profiles"], config.scoring))
 
     def build_gold(
         self, scores: DataFrame, user_profiles: DataFrame, settings: Scoring = DEFAULTS.scoring
     ) -> dict[str, DataFrame]:
-        """Replace the five gold tables. The scores are computed once and the other four read them back."""
-        scores = self.store_gold("risk_scores", scores)
-        derived = {
-            "user_risk_profiles": profiles.user_risk_profiles(scores, user_profiles, settings),
-            "fraud_attribution": scoring.fraud_attribution(scores),
-            "model_evaluation": evaluation.model_evaluation(scores),
-            "threshold_calibration": calibration.threshold_calibration(scores),
-        }
-        stored = run_together(*(partial(self.store_gold, name, rows) for name, rows in derived.items()))
+        """Replace the five gold tables, all or none. The scores are computed once and the other four read them back."""
+        with self._gold.rebuilding() as store:
+            scores = store("risk_scores", scores)
+            derived = {
+                "user_risk_profiles": profiles.user_risk_profiles(scores, user_profiles, settings),
+                "fraud_attribution": scoring.fraud_attribution(scores),
+                "model_evaluation": evaluation.model_evaluation(scores),
+                "threshold_calibration": calibration.threshold_calibration(scores),
+            }
+            stored = run_together(*(partial(store, name, rows) for name, rows in derived.items()))
         return {"risk_scores": scores} | dict(zip(derived, stored, strict=True))
 
     def store_gold(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one gold table and return it as read back."""
-        return replace_table(rows, filesystem.join(self.root, "gold", name))
+        with self._gold.rebuilding() as store:
+            return store(name, rows)
+
+    def has_gold(self) -> bool:
+        """Whether any gold table is stored."""
+        return bool(self._gold.names())
 
     def gold(self, name: str) -> DataFrame:
         """One of the stored ``GOLD_TABLES``."""
-        return read_table(self.spark, filesystem.join(self.root, "gold", name))
+        return self._gold.read(name)
+
+    def deliveries(self, run: Run | None = None) -> Deliveries:
+        """The raw rows taken in up to a run, by default the last that finished."""
+        return Deliveries(self.spark, filesystem.join(self.root, "deliveries"), run or self.detectors.last_run())
 
-    def publish(self) -> None:
-        """Make the stored detector and gold tables available to SQL in this session."""
-        for archetype, table in self.detectors.read().items():
-            catalog.publish(table, TABLE_NAMES[archetype])
-        for name in GOLD_TABLES:
-            catalog.publish(self.gold(name), name)
+    def raw_transactions(self) -> Input:
+        """The input from which the last run took its transactions."""
+        return self._input("raw_transactions")
+
+    def publish(self) -> dict[str, DataFrame]:
+        """Make the stored tables, and staging views of the inputs, available to SQL in this session. Writes nothing."""
+        gold = {name: self.gold(name) for name in GOLD_TABLES}
+        return self._publish(_staged(self.raw_transactions(), self._input("user_profiles")) | gold)
 
     def check(self, tables: dict[str, DataFrame]) -> DataFrame:
         """Run all checks on the built tables, store the report, and warn of each check that failed."""
@@ -113,18 +131,21 @@ class Warehouse:
 
     def export(self, export_dir: str, stop_on_error: bool = True) -> DataFrame:
         """Export the gold tables, and describe the rows and columns that each written folder holds."""
-        exported = export_tables(self.gold, GOLD_TABLES, export_dir, "gold_", stop_on_error)
+        exported = export_tables(self.gold, GOLD_TABLES, export_dir, EXPORT_PREFIX, stop_on_error)
         contents = empty(self.spark, "table_name string, row_count bigint, column_count int")
         for name, rows in exported.items():
             contents = contents.union(rows.agg(F.lit(name), F.count("*"), F.lit(len(rows.columns))))
         return contents
 
+    def _input(self, table: str) -> Input:
+        if not (path := self._input_paths.latest().get(table)):
+            raise TableNotFoundError(f"no run has recorded its inputs in {self.root}")
+        return Input(self.spark, path, schemas.INPUT_TABLES[table])
+
+    def _publish(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        findings = {TABLE_NAMES[archetype]: table for archetype, table in self.detectors.read().items()}
+        return {name: catalog.publish(table, name) for name, table in (tables | findings).items()}
+
 
-def stage(spark: SparkSession, transactions_path: str, profiles_path: str) -> dict[str, DataFrame]:
-    """Publish both raw inputs as views in their declared schemas."""
-    raw = read_declared(spark, transactions_path, schemas.RAW_TRANSACTIONS)
-    staged = {
-        "stage_transactions": validation.stage_transactions(raw),
-        "stage_user_profiles": read_declared(spark, profiles_path, schemas.USER_PROFILES),
-    }
-    return {name: catalog.publish(rows, name) for name, rows in staged.items()}
+def _staged(raw: Input, stated: Input) -> dict[str, DataFrame]:
+    return {"stage_transactions": validation.stage_transactions(raw.read()), "stage_user_profiles": stated.read()}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.operators import profiles, scoring, triage, validation
+from fraudloom.schemas import DATE
 from fraudloom.sources.inputs import read_input
 
 
@@ -12,6 +13,11 @@ def valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.valid_transactions(read_input(spark, data_dir, "raw_transactions"))
 
 
+def valid_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid transactions with their dates, in an order that lets a filter on the date skip stored pages."""
+    return validation.with_date(valid(spark, data_dir)).sortWithinPartitions(DATE)
+
+
 def scores(spark: SparkSession, data_dir: str, config: RiskConfig = DEFAULTS) -> DataFrame:
     """The score table."""
     return scoring.risk_scores(valid(spark, data_dir), config)

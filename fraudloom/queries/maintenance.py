@@ -31,9 +31,9 @@ def incremental_append(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, load_dates: Sequence[date] = LOAD_DATES
 ) -> DataFrame:
     """The detector tables after successive loads that each judge their new transactions alone."""
-    tables = Warehouse(spark, output_folder(spark, output_dir)).detectors
     with Scratch(spark) as scratch:
-        replay_loads(tables, scratch.keep(derived.valid(spark, data_dir)), load_dates, with_history=False)
+        valid = scratch.keep(derived.valid_by_date(spark, data_dir))
+        tables = replay_loads(output_folder(spark, output_dir), valid, load_dates, with_history=False)
     return tables.read_findings().select(*_APPENDED, *FLAGS)
 
 
@@ -41,9 +41,9 @@ def incremental_append_with_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, load_dates: Sequence[date] = LOAD_DATES
 ) -> DataFrame:
     """The detector tables after successive loads that carry each user's history over."""
-    tables = Warehouse(spark, output_folder(spark, output_dir)).detectors
     with Scratch(spark) as scratch:
-        replay_loads(tables, scratch.keep(derived.valid(spark, data_dir)), load_dates, with_history=True)
+        valid = scratch.keep(derived.valid_by_date(spark, data_dir))
+        tables = replay_loads(output_folder(spark, output_dir), valid, load_dates, with_history=True)
     return tables.read_findings().select(*_APPENDED, "txn_count_30d", *FLAGS)
 
 
@@ -53,9 +53,9 @@ def combine_signals(
     """Store scores built from incrementally loaded detector tables, which lack the late transactions."""
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
     with Scratch(spark) as scratch:
-        valid = scratch.keep(derived.valid(spark, data_dir))
-        replay_loads(warehouse.detectors, valid, load_dates, with_history=False)
-        scores = warehouse.store_gold("risk_scores", scoring.combine_signals(valid, warehouse.detectors.read()))
+        valid = scratch.keep(derived.valid_by_date(spark, data_dir))
+        tables = replay_loads(warehouse.root, valid, load_dates, with_history=False)
+        scores = warehouse.store_gold("risk_scores", scoring.combine_signals(valid, tables.read()))
     return scores.select("transaction_id", "user_id", *schemas.KEY_EVIDENCE, *FLAGS, *schemas.VERDICT)
 
 
@@ -63,10 +63,9 @@ def full_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, load_dates: Sequence[date] = LOAD_DATES
 ) -> DataFrame:
     """Rebuild incrementally loaded detector tables, and show which transactions were added or changed flags."""
-    tables = Warehouse(spark, output_folder(spark, output_dir)).detectors
     with Scratch(spark) as scratch:
-        valid = scratch.keep(derived.valid(spark, data_dir))
-        replay_loads(tables, valid, load_dates, with_history=False)
+        valid = scratch.keep(derived.valid_by_date(spark, data_dir))
+        tables = replay_loads(output_folder(spark, output_dir), valid, load_dates, with_history=False)
         refreshed = refresh_and_compare(tables, valid)
     return refreshed.select("transaction_id", *schemas.KEY_EVIDENCE, *FLAGS, "refresh_effect")
 

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from fraudloom import filesystem
 from fraudloom.operators import diagnostics, quality, reports, validation
 from fraudloom.operators.quality import INPUT_EXPECTATIONS
-from fraudloom.plans.intake import take_in
+from fraudloom.plans.intake import Deliveries
 from fraudloom.queries import derived
 from fraudloom.scratch import output_folder
 from fraudloom.sources import catalog, exports
-from fraudloom.sources.inputs import input_path, read_input
+from fraudloom.sources.inputs import input_path, read_input, table_input
 
 
 def write_bronze(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,8 +39,8 @@ def materialize(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def valid_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the first usable delivery of each transaction, and quarantine every other row with its reason."""
-    path = filesystem.join(output_folder(spark, output_dir), "deliveries")
-    return take_in(spark, input_path(data_dir, "raw_transactions"), path).valid
+    deliveries = Deliveries(spark, filesystem.join(output_folder(spark, output_dir), "validated"))
+    return deliveries.take_in(table_input(spark, data_dir, "raw_transactions"))
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:

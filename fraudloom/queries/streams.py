@@ -10,8 +10,9 @@ from fraudloom import filesystem, schemas
 from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.operators.validation import with_date
 from fraudloom.queries import derived
-from fraudloom.scratch import Scratch, output_folder
-from fraudloom.sources.inputs import stream_input
+from fraudloom.scratch import output_folder
+from fraudloom.sources.inputs import table_input
+from fraudloom.sources.keyed import KeyedTable
 from fraudloom.streaming.feed import FeedHealthStream, FeedIngestStream, FeedScoringStream
 from fraudloom.streaming.reviews import DispositionStream, ReportMatchStream
 from fraudloom.streaming.transactions import AlertStream, MonitorStream, ValidationStream
@@ -23,7 +24,7 @@ def stream_valid_transactions(
 ) -> DataFrame:
     """Validate and deduplicate arriving transaction files, marking rows that came too late for live scoring."""
     job = ValidationStream(spark, _root(spark, output_dir, "validation"))
-    job.run(stream_input(spark, data_dir, "raw_transactions"), interval)
+    job.run(table_input(spark, data_dir, "raw_transactions"), interval=interval)
     return job.transactions.read().drop(schemas.DATE)
 
 
@@ -36,8 +37,8 @@ def stream_impossible_travel(
 ) -> DataFrame:
     """Raise travel alerts on the arriving transactions."""
     job = AlertStream(spark, _root(spark, output_dir, "travel"), TRAVEL, config)
-    job.run(stream_input(spark, data_dir, "raw_transactions"), interval)
-    return job.alerts.read()
+    job.run(table_input(spark, data_dir, "raw_transactions"), interval=interval)
+    return job.alerts.read().drop(schemas.DATE)
 
 
 def stream_velocity_spikes(
@@ -49,8 +50,8 @@ def stream_velocity_spikes(
 ) -> DataFrame:
     """Raise card-testing alerts on the arriving transactions."""
     job = AlertStream(spark, _root(spark, output_dir, "velocity"), VELOCITY, config)
-    job.run(stream_input(spark, data_dir, "raw_transactions"), interval)
-    return job.alerts.read()
+    job.run(table_input(spark, data_dir, "raw_transactions"), interval=interval)
+    return job.alerts.read().drop(schemas.DATE)
 
 
 def stream_behavioral_drift(
@@ -62,8 +63,8 @@ def stream_behavioral_drift(
 ) -> DataFrame:
     """Raise spending-drift alerts on the arriving transactions."""
     job = AlertStream(spark, _root(spark, output_dir, "drift"), DRIFT, config)
-    job.run(stream_input(spark, data_dir, "raw_transactions"), interval)
-    return job.alerts.read()
+    job.run(table_input(spark, data_dir, "raw_transactions"), interval=interval)
+    return job.alerts.read().drop(schemas.DATE)
 
 
 def stream_alert_monitor(
@@ -75,7 +76,7 @@ def stream_alert_monitor(
 ) -> DataFrame:
     """Keep hourly counts of traffic, alerts and money at risk per country."""
     job = MonitorStream(spark, _root(spark, output_dir, "monitor"), config)
-    job.run(stream_input(spark, data_dir, "raw_transactions"), interval)
+    job.run(table_input(spark, data_dir, "raw_transactions"), interval=interval)
     return job.hourly.read()
 
 
@@ -84,7 +85,7 @@ def stream_feed_ingest(
 ) -> DataFrame:
     """Land the live feed's transactions once each, and quarantine bad messages."""
     job = FeedIngestStream(spark, _root(spark, output_dir, "feed"))
-    job.run(stream_input(spark, data_dir, "feed_messages"), interval)
+    job.run(table_input(spark, data_dir, "feed_messages"), interval=interval)
     return job.transactions.read()
 
 
@@ -95,11 +96,13 @@ def stream_score_feed(
     interval: str | None = None,
     config: RiskConfig = DEFAULTS,
 ) -> DataFrame:
-    """Score the live feed, starting from each user's stored history."""
-    with Scratch(spark) as scratch:
-        history = scratch.keep(with_date(derived.valid(spark, data_dir)).sortWithinPartitions(schemas.DATE))
-        job = FeedScoringStream(spark, _root(spark, output_dir, "feed_scores"), history, config)
-        job.run(stream_input(spark, data_dir, "feed_messages"), interval)
+    """Score the live feed, starting from each user's history, which is stored when the stream first starts."""
+    output_dir = output_folder(spark, output_dir)
+    history = KeyedTable(spark, _root(spark, output_dir, "feed_history"), "transaction_id", dated_by=schemas.DATE)
+    if not history.exists():
+        history.upsert(with_date(derived.valid(spark, data_dir)))
+    job = FeedScoringStream(spark, _root(spark, output_dir, "feed_scores"), history, config)
+    job.run(table_input(spark, data_dir, "feed_messages"), interval=interval)
     return job.scores.read().select(*schemas.HEAD, *schemas.KEY_EVIDENCE, *FLAGS, *schemas.VERDICT)
 
 
@@ -108,7 +111,7 @@ def stream_feed_health(
 ) -> DataFrame:
     """Keep hourly counts of the live feed's messages, rejects and late transactions."""
     job = FeedHealthStream(spark, _root(spark, output_dir, "feed_health"))
-    job.run(stream_input(spark, data_dir, "feed_messages"), interval)
+    job.run(table_input(spark, data_dir, "feed_messages"), interval=interval)
     return job.hourly.read()
 
 
@@ -117,7 +120,7 @@ def stream_dispositions(
 ) -> DataFrame:
     """Keep the case table current from arriving decisions."""
     job = DispositionStream(spark, _root(spark, output_dir, "dispositions"))
-    job.run(stream_input(spark, data_dir, "triage_decisions"), interval)
+    job.run(table_input(spark, data_dir, "triage_decisions"), interval=interval)
     return job.cases.read().select("transaction_id", "disposition", "decided_at", "first_decided_at", "decision_count")
 
 
@@ -126,8 +129,8 @@ def stream_report_matches(
 ) -> DataFrame:
     """Pair arriving fraud reports with the transactions that they concern."""
     job = ReportMatchStream(spark, _root(spark, output_dir, "report_matches"))
-    streams = (stream_input(spark, data_dir, table) for table in ("raw_transactions", "fraud_reports"))
-    job.run(job.source(*streams), interval)
+    inputs = (table_input(spark, data_dir, table) for table in ("raw_transactions", "fraud_reports"))
+    job.run(*inputs, interval=interval)
     return job.matches.read()
 
 

@@ -35,17 +35,18 @@ def risk_warehouse_run(
 
 
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the warehouse tables and run every declared check on them."""
+    """Run every declared check on the stored warehouse, which is built only if there is none."""
     warehouse = _warehouse(spark, output_dir)
-    return warehouse.check(warehouse.build(*_input_paths(data_dir)))
+    return warehouse.check(_stored_or_built(warehouse, data_dir))
 
 
 def export_gold(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_on_error: bool = True
 ) -> DataFrame:
-    """Build and export the five gold tables, and describe what each exported folder holds."""
+    """Export the stored gold tables, which are built only if there are none, and describe each exported folder."""
     warehouse = _warehouse(spark, output_dir)
-    warehouse.build_gold(derived.scores(spark, data_dir), read_input(spark, data_dir, "user_profiles"))
+    if not warehouse.has_gold():
+        warehouse.build_gold(derived.scores(spark, data_dir), read_input(spark, data_dir, "user_profiles"))
     return warehouse.export(filesystem.join(warehouse.root, "export"), stop_on_error)
 
 
@@ -92,8 +93,12 @@ def threshold_calibration(
 def adhoc_sql(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, statement: str = ALERTS_BY_HOME_STATEMENT
 ) -> DataFrame:
-    """Build the warehouse tables and answer a read-only query over them, by default alerts per home country."""
-    _warehouse(spark, output_dir).build(*_input_paths(data_dir))
+    """Answer a read-only query over the stored warehouse, which is built only if there is none.
+
+    The default query counts alerts per home country.
+    """
+    catalog.check_read_only(spark, statement)
+    _stored_or_built(_warehouse(spark, output_dir), data_dir)
     return catalog.run_read_only(spark, statement)
 
 
@@ -107,5 +112,9 @@ def _warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
     return Warehouse(spark, output_folder(spark, output_dir))
 
 
+def _stored_or_built(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
+    return warehouse.publish() if warehouse.has_gold() else warehouse.build(*_input_paths(data_dir))
+
+
 def _input_paths(data_dir: str) -> tuple[str, str]:
     return input_path(data_dir, "raw_transactions"), input_path(data_dir, "user_profiles")

@@ -1,6 +1,8 @@
 """Tables under names, and analysts' own SQL over them."""
 
-from pyspark.errors import ParseException
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudloom.sources.tables import replace_table
@@ -48,3 +50,9 @@ def run_read_only(spark: SparkSession, statement: str) -> DataFrame:
         return spark.sql(f"({query}\n)")
     except ParseException as error:
         raise NotAQueryError(f"only a single read-only query is allowed: {error.getMessage()}") from error
+
+
+def check_read_only(spark: SparkSession, statement: str) -> None:
+    """Refuse what ``run_read_only`` would, whether or not the statement's tables have been published yet."""
+    with suppress(AnalysisException):
+        run_read_only(spark, statement)

@@ -1,88 +1,122 @@
-"""Read Parquet inputs, as batches or as streams, into their declared schemas."""
+"""Read Parquet inputs, as batches or as streams, into their declared schemas.
 
-from collections.abc import Mapping
+The files of one input may differ in their types, such as the unit of their timestamps. Every file's footer is checked,
+and each group of files with the same layout is converted on its own.
+"""
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudloom import filesystem, schemas
 from fraudloom.functions.clock import from_micros
+from fraudloom.operators.relational import empty, stack
+from fraudloom.sources.footers import group_by_layout
 
-# Columns that may stand in for a declared one, in order of preference. Files that name the time ``timestamp``
-# are accepted, and files that record no load time count as loaded when each transaction was made.
-STAND_INS = {"txn_timestamp": ("timestamp",), "ingested_at": ("txn_timestamp", "timestamp")}
+# Spark setting that lets files without a load time count as loaded when each transaction was made. No row of theirs
+# is then late, and which of two deliveries came first is unknown.
+ASSUME_ON_TIME_SETTING = "spark.fraudloom.assumeLoadedOnTime"
 
 # Spark setting for the most files that one micro-batch takes; without it, a micro-batch takes all that are waiting.
 FILES_PER_BATCH_SETTING = "spark.fraudloom.filesPerBatch"
 
 # Where a raw row came from. These tell exact copies apart.
-ORIGIN = ("source_file", "source_row")
+ORIGIN = {"source_file": "string", "source_row": "bigint"}
+
+# What tells one state of a file from another.
+FILE_VERSION = ("path", "modificationTime", "length")
+
+_TIME_COLUMNS = ("txn_timestamp", "timestamp")
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that its schema declares."""
 
 
+class Input(NamedTuple):
+    """A Parquet file or folder, and the columns and types that it is declared to have."""
+
+    spark: SparkSession
+    path: str
+    schema: Mapping[str, str]
+
+    def read(self, with_origin: bool = False) -> DataFrame:
+        """Every row, with exactly the declared columns and types, plus ``ORIGIN`` on request."""
+        whole = self._open([self.path])
+        groups = group_by_layout(self.spark, filesystem.paths_of(whole))
+        parts = map(self._open_files, groups) if len(groups) > 1 else [whole]
+        return stack(self._as_declared(part, with_origin) for part in parts)
+
+    def read_files(self, paths: Sequence[str], with_origin: bool = False) -> DataFrame:
+        """Like ``read``, but only the rows of some of the input's files."""
+        if not paths:
+            columns = {**self.schema, **(ORIGIN if with_origin else {})}
+            return empty(self.spark, ", ".join(f"{name} {data_type}" for name, data_type in columns.items()))
+        groups = group_by_layout(self.spark, paths)
+        return stack(self._as_declared(self._open_files(group), with_origin) for group in groups)
+
+    def files(self) -> DataFrame:
+        """The ``FILE_VERSION`` of each file that is there now. No file is opened."""
+        return self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True).select(*FILE_VERSION)
+
+    def arriving_files(self) -> DataFrame:
+        """A stream of the ``path`` of each file that is there or arrives later."""
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+        if files_per_batch := self.spark.conf.get(FILES_PER_BATCH_SETTING, None):
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # The file source takes folders and patterns only, so a single file is given as a pattern that matches just it.
+        folder, separator, name = self.path.rpartition("/")
+        pattern = f"{folder}{separator}{{{name}}}" if filesystem.is_file(self.spark, self.path) else self.path
+        return reader.load(pattern, recursiveFileLookup=True).select("path")
+
+    def _open(self, patterns: Sequence[str], **options: str) -> DataFrame:
+        # Spark refuses nanosecond timestamps unless it may read them as integers, and offers no per-read option.
+        self.spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+        return self.spark.read.options(**options).parquet(*patterns)
+
+    def _open_files(self, paths: Sequence[str]) -> DataFrame:
+        partitions = {"basePath": self.path} if filesystem.is_folder(self.spark, self.path) else {}
+        return self._open([filesystem.as_pattern(path) for path in paths], **partitions)
+
+    def _as_declared(self, stored: DataFrame, with_origin: bool) -> DataFrame:
+        stand_ins = {"txn_timestamp": _TIME_COLUMNS}
+        if self.spark.conf.get(ASSUME_ON_TIME_SETTING, "false").lower() == "true":
+            stand_ins["ingested_at"] = _TIME_COLUMNS
+        types = dict(stored.dtypes)
+        sources = {
+            name: next((source for source in (name, *stand_ins.get(name, ())) if source in types), None)
+            for name in self.schema
+        }
+        if missing := [name for name, source in sources.items() if source is None]:
+            raise MissingColumnsError(f"{stored.inputFiles()[0]} lacks the declared columns {', '.join(missing)}")
+        columns = [_convert(source, types[source], self.schema[name]).alias(name) for name, source in sources.items()]
+        if with_origin:
+            file, row = ORIGIN
+            columns += [F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(row)]
+        return stored.select(*columns)
+
+
 def input_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps an input table, as one file or as a folder of files."""
     return filesystem.join(data_dir, f"{table}.parquet")
 
 
-def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of ``schemas.INPUT_TABLES`` from a data folder."""
-    return read_declared(spark, input_path(data_dir, table), schemas.INPUT_TABLES[table])
+def table_input(spark: SparkSession, data_dir: str, table: str) -> Input:
+    """One of ``schemas.INPUT_TABLES`` in a data folder."""
+    return Input(spark, input_path(data_dir, table), schemas.INPUT_TABLES[table])
 
 
-def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of ``schemas.INPUT_TABLES`` from a data folder, as a stream."""
-    return stream_declared(spark, input_path(data_dir, table), schemas.INPUT_TABLES[table])
+def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The rows of one of ``schemas.INPUT_TABLES`` in a data folder."""
+    return table_input(spark, data_dir, table).read()
 
 
 def read_declared(spark: SparkSession, path: str, schema: Mapping[str, str], with_origin: bool = False) -> DataFrame:
     """Every row at ``path``, with exactly the declared columns and types, plus ``ORIGIN`` on request."""
-    stored = _open(spark, path)
-    columns = _declared_columns(stored, schema, path)
-    if with_origin:
-        file, row = ORIGIN
-        columns += [F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(row)]
-    return stored.select(*columns)
-
-
-def stream_declared(spark: SparkSession, path: str, schema: Mapping[str, str]) -> DataFrame:
-    """A stream of the files that are at ``path`` or arrive there, with exactly the declared columns and types."""
-    try:
-        stored_schema = _open(spark, path).schema
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        stored_schema = ", ".join(f"{name} {data_type}" for name, data_type in schema.items())
-    reader = spark.readStream.schema(stored_schema)
-    if files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None):
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes folders and patterns only, so a single file is given as a pattern that matches just it.
-    if filesystem.is_file(spark, path):
-        folder, separator, name = path.rpartition("/")
-        path = f"{folder}{separator}{{{name}}}"
-    stored = reader.parquet(path)
-    return stored.select(*_declared_columns(stored, schema, path))
-
-
-def _open(spark: SparkSession, path: str) -> DataFrame:
-    # Spark refuses nanosecond timestamps unless it may read them as integers, and offers no per-read option.
-    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    return spark.read.parquet(path)
-
-
-def _declared_columns(stored: DataFrame, schema: Mapping[str, str], path: str) -> list[Column]:
-    stored_types = dict(stored.dtypes)
-    sources = {
-        name: next((source for source in (name, *STAND_INS.get(name, ())) if source in stored_types), None)
-        for name in schema
-    }
-    if missing := [name for name, source in sources.items() if source is None]:
-        raise MissingColumnsError(f"{path} lacks the declared columns {', '.join(missing)}")
-    return [_convert(source, stored_types[source], schema[name]).alias(name) for name, source in sources.items()]
+    return Input(spark, path, schema).read(with_origin)
 
 
 def _convert(name: str, stored_type: str, declared_type: str) -> Column:

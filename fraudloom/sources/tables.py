@@ -1,24 +1,19 @@
 """Parquet tables that a stopped job can pick up again.
 
-``replace_table`` suits whatever can be rebuilt from its inputs. ``BatchTable`` and ``KeyedTable`` grow by numbered
-folders. A folder counts once Spark has marked it complete, so a half-written one is never read, and the retry
-overwrites it. A table has one writer at a time.
+``replace_table`` suits whatever can be rebuilt from its inputs, and ``TableSet`` what must stay readable meanwhile.
+``BatchTable`` grows by numbered folders. A folder counts once it is marked complete, so a half-written one is never
+read, and the retry overwrites it. A table has one writer at a time.
 """
 
-from __future__ import annotations
-
-from collections.abc import Sequence
-from typing import NamedTuple
+import json
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fraudloom import filesystem
-from fraudloom.operators.joins import matching
-from fraudloom.operators.relational import stack
-from fraudloom.operators.skew import first_per_key
-from fraudloom.scratch import Scratch
 
 BATCH = "batch"
 
@@ -63,6 +58,7 @@ class BatchTable:
         self.path = path
         self.sorted_by = sorted_by
         self._written_schema: StructType | None = None
+        self._created: set[int] = set()
 
     def batches(self, before: int | None = None) -> list[int]:
         """Numbers of the complete batches, or of those below ``before``."""
@@ -82,6 +78,8 @@ class BatchTable:
 
     def append(self, rows: DataFrame, number: int) -> DataFrame:
         """Store a batch and return it as read back."""
+        if not filesystem.exists(self.spark, self.folder(number)):
+            self._created.add(number)
         overwriting(self._in_order(rows), self.folder(number)).parquet(self.folder(number))
         self._written_schema = rows.schema
         return self.read([number]).drop(BATCH)
@@ -106,118 +104,71 @@ class BatchTable:
             reader = reader.schema(self._written_schema)
         return reader.parquet(*map(self.folder, numbers))
 
+    def discard_if_own(self, number: int) -> None:
+        """Remove a batch, but only if this very object created its folder."""
+        if number in self._created:
+            file_system, location = filesystem.resolve(self.spark, self.folder(number))
+            file_system.delete(location, True)
+            self._created.remove(number)
+
     def _in_order(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
 
 
-class Merge(NamedTuple):
-    """The outcome of ``KeyedTable.merge``: the rows that were stored, and the earlier rows that they replaced."""
+class Journal:
+    """Numbered small JSON entries, of which the latest counts. Adding one is how a job commits what it has written."""
+
+    _FILE = "entry.json"
 
-    stored: DataFrame
-    replaced: DataFrame
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._entries = BatchTable(spark, path)
 
+    def latest(self) -> dict:
+        """The last complete entry, or an empty one."""
+        if not (numbers := self._entries.batches()):
+            return {}
+        path = filesystem.join(self._entries.folder(numbers[-1]), self._FILE)
+        return json.loads(filesystem.read_text(self._spark, path))
 
-class KeyedTable:
-    """A table with one row per key, in which an upsert writes only its changes.
+    def append(self, entry: dict) -> None:
+        folder = self._entries.folder(max(self._entries.batches(), default=0) + 1)
+        filesystem.write_text(self._spark, filesystem.join(folder, self._FILE), json.dumps(entry))
+        filesystem.mark_complete(self._spark, folder)
 
-    It consists of a snapshot and, for each later upsert, a batch of new rows and a batch of *voided* keys, whose
-    older rows no longer count. Inserts void nothing, so reading is a plain scan with a small anti join. Upserts are
-    numbered; repeating one under its number gives the same table.
+
+class TableSet:
+    """Named tables that are replaced together or not at all.
+
+    Each has two folders. A rebuild fills those that are not in use, and one journal entry then switches to them.
     """
 
-    # A new snapshot is written once this many upserts have added at least this share of the last one's size.
-    COMPACT_AFTER_UPSERTS = 32
-    COMPACT_AFTER_GROWTH = 0.25
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark = spark
+        self._root = root
+        self._in_use = Journal(spark, filesystem.join(root, "versions"))
 
-    def __init__(self, spark: SparkSession, path: str, *key: str, sorted_by: str | None = None) -> None:
-        self.spark = spark
-        self.key = list(key)
-        self._snapshots = BatchTable(spark, filesystem.join(path, "snapshots"), sorted_by)
-        self._additions = BatchTable(spark, filesystem.join(path, "additions"), sorted_by)
-        # Written last, so a complete batch here is what makes an upsert count.
-        self._voided = BatchTable(spark, filesystem.join(path, "voided"))
-
-    def exists(self, before: int | None = None) -> bool:
-        """Whether anything has been stored, or had been before the upsert numbered ``before``."""
-        return bool(self._snapshots.batches(before))
-
-    def next_number(self) -> int:
-        """The number that the next upsert gets unless it is given one."""
-        return max(self._snapshots.batches() + self._voided.batches(), default=-1) + 1
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the upsert numbered ``before``."""
-        return self._resolve(*self._live(before))
-
-    def upsert(self, rows: DataFrame, number: int | None = None, withdrawn: DataFrame | None = None) -> DataFrame:
-        """Insert or replace ``rows``, all or nothing, and return them as read back.
-
-        No key may occur twice, and null is a key value like any other. The keys found in ``withdrawn`` are removed
-        unless ``rows`` has them.
-        """
-        number = self.next_number() if number is None else number
-        if not self.exists(before=number):
-            return self._snapshots.append(rows, number)
-        stored = self._additions.append(rows, number)
-        touched = stack(part.select(*self.key) for part in (stored, withdrawn) if part is not None)
-        self._commit(matching(self.read(before=number), touched), number)
-        return stored
-
-    def merge(
-        self,
-        candidates: DataFrame,
-        by: Sequence[str],
-        scratch: Scratch,
-        number: int | None = None,
-        latest: bool = False,
-    ) -> Merge:
-        """Keep for every non-null key the row that is least in the columns ``by``, or greatest if ``latest`` is set.
-
-        The stored row wins ties, so the table ends up the same however candidates are split, ordered or replayed.
-        Only the key and ``by`` columns of the stored rows are scanned, unless one of them is replaced.
-        """
-        number = self.next_number() if number is None else number
-        best = first_per_key(candidates, self.key, [F.desc(name) if latest else F.asc(name) for name in by])
-        if not self.exists(before=number):
-            stored = self._snapshots.append(best, number)
-            return Merge(stored, stored.limit(0))
-        best = scratch.keep(best)
-        current = self.read(before=number)
-        rank, stored_rank = F.struct(*by), F.col("_stored_rank")
-        known = scratch.keep(matching(current, best.select(*self.key)).select(*self.key, rank.alias("_stored_rank")))
-        wins = stored_rank.isNull() | (rank > stored_rank if latest else rank < stored_rank)
-        stored = self._additions.append(best.join(known, self.key, "left").where(wins).select(*best.columns), number)
-        voided = self._commit(known.join(stored, self.key, "left_semi"), number)
-        replaced = stored.limit(0) if voided.isEmpty() else scratch.keep(matching(current, voided))
-        return Merge(stored, replaced)
-
-    def superseded(self) -> list[str]:
-        """Folders that neither a reader nor a retry of the last upsert needs; a retention job may expire them."""
-        needed_snapshot, _ = self._live(before=self.next_number() - 1)
-        parts = (self._snapshots, self._additions, self._voided)
-        return [part.folder(number) for part in parts for number in part.batches(max(needed_snapshot, default=0))]
-
-    def _live(self, before: int | None) -> tuple[list[int], list[int]]:
-        """Numbers of the latest snapshot, if there is one, and of the upserts after it."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        return snapshot, [number for number in self._voided.batches(before) if snapshot and number > snapshot[0]]
-
-    def _resolve(self, snapshot: list[int], upserts: list[int]) -> DataFrame:
-        rows = self._snapshots.read(snapshot)
-        if upserts:
-            voided = self._voided.read(upserts).withColumnsRenamed({n: f"_voided_{n}" for n in (*self.key, BATCH)})
-            same_key = [F.col(name).eqNullSafe(F.col(f"_voided_{name}")) for name in self.key]
-            is_older = F.col(BATCH) < F.col(f"_voided_{BATCH}")
-            rows = rows.unionByName(self._additions.read(upserts)).join(voided, [*same_key, is_older], "left_anti")
-        return rows.drop(BATCH)
-
-    def _commit(self, outdated: DataFrame, number: int) -> DataFrame:
-        """Void the keys of the outdated rows, compact if that is due, and return the keys as read back."""
-        voided = self._voided.append(outdated.select(*self.key), number)
-        snapshot, earlier = self._live(before=number)
-        upserts = [*earlier, number]
-        if len(upserts) >= self.COMPACT_AFTER_UPSERTS:
-            added, base = self._additions.size_in_bytes(upserts), self._snapshots.size_in_bytes(snapshot)
-            if added >= self.COMPACT_AFTER_GROWTH * base:
-                self._snapshots.append(self._resolve(snapshot, upserts), number)
-        return voided
+    def names(self) -> list[str]:
+        return list(self._in_use.latest())
+
+    def read(self, name: str) -> DataFrame:
+        if not (copy := self._in_use.latest().get(name)):
+            raise TableNotFoundError(f"{self._root} holds no completely written table {name}")
+        return read_table(self._spark, filesystem.join(self._root, copy, name))
+
+    @contextmanager
+    def rebuilding(self) -> Iterator[Callable[[str, DataFrame], DataFrame]]:
+        """A function that stores a table and returns it as read back. Readers see them all once the block ends well."""
+        in_use, written = self._in_use.latest(), {}
+
+        def store(name: str, rows: DataFrame) -> DataFrame:
+            written[name] = other_copy(in_use.get(name))
+            return replace_table(rows, filesystem.join(self._root, written[name], name))
+
+        yield store
+        self._in_use.append(in_use | written)
+
+
+def other_copy(copy: str | None) -> str:
+    """Of the two folders between which rebuilds take turns, the name of the one that is not in use."""
+    return "b" if copy == "a" else "a"

@@ -2,24 +2,27 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudloom import schemas
 from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.functions.clock import floor_to, hours_between
+from fraudloom.functions.exact import LARGEST_AMOUNT
 from fraudloom.operators.feed import FEED_TRANSACTION, parse_messages
-from fraudloom.operators.joins import absent_from, not_matching
+from fraudloom.operators.joins import matching, not_matching
 from fraudloom.operators.relational import stack
 from fraudloom.operators.revision import revised_signals
 from fraudloom.operators.scoring import score_signals, scored_transactions
 from fraudloom.operators.validation import is_late, with_date
 from fraudloom.scratch import Scratch
 from fraudloom.session import run_together
-from fraudloom.sources.tables import Merge
+from fraudloom.sources.keyed import KeyedTable, Merge
 from fraudloom.streaming.history import RecentHistory
 from fraudloom.streaming.job import StreamJob
 
+_LONGEST_DELAY = "max_delay_hours"
+
 
 class FeedIngestStream(StreamJob):
     """Keeps each transaction's first good message in ``transactions``, and bad messages in ``quarantine``."""
@@ -48,59 +51,70 @@ class FeedScoringStream(FeedIngestStream):
 
     ``history`` holds the valid transactions, with their dates, from before the feed began. They count as their
     users' history, and the feed's repeats of them are not scored.
+
+    An amount too large for exact sums must not stop the stream. Its transaction is scored as if it had no amount, and
+    is also listed with that reason in ``unscored_amounts``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, history: DataFrame, config: RiskConfig = DEFAULTS) -> None:
+    def __init__(self, spark: SparkSession, root: str, history: KeyedTable, config: RiskConfig = DEFAULTS) -> None:
         super().__init__(spark, root)
-        self.history = history.select(*schemas.TRANSACTION, schemas.DATE)
+        self.history = history
         self.config = config
-        self.scores = self._table("scores", "transaction_id", sorted_by=schemas.DATE)
-        self.late = self._table("late_transactions", "transaction_id")
+        self.scores = self._table("scores", "transaction_id", dated_by=schemas.DATE)
+        self.late = self._table("late_transactions", "transaction_id", dated_by=schemas.DATE)
+        self.unscored_amounts = self._table("unscored_amounts", "transaction_id")
         self._recent = RecentHistory(spark, root, config.reach, uses_previous=True)
 
     def process(self, batch: DataFrame, number: int, scratch: Scratch) -> None:
-        arrived, replaced = self._admit(batch, number, scratch)
+        arrived, replaced = map(with_date, self._admit(batch, number, scratch))
         late = is_late("received_at")
+        oversized = arrived.where(_is_oversized()).withColumn("reason", F.lit("amount too large to sum in cents"))
         run_together(
             lambda: self._score(arrived.where(~late), replaced, number, scratch),
             lambda: self.late.upsert(arrived.where(late), number, withdrawn=replaced),
+            lambda: self.unscored_amounts.upsert(oversized, number, withdrawn=replaced),
         )
 
     def _score(self, on_time: DataFrame, replaced: DataFrame, number: int, scratch: Scratch) -> None:
-        taken = scratch.keep(absent_from(with_date(on_time.select(*schemas.PAYMENT)), self.history, "transaction_id"))
+        repeats = self.history.look_up(on_time).select("transaction_id")
+        taken = scratch.keep(not_matching(on_time.select(*schemas.PAYMENT, schemas.DATE), repeats))
         from_feed = [taken]
         if self.scores.exists(before=number):
             scored = scored_transactions(self.scores.read(before=number), F.col(schemas.DATE))
             from_feed.append(not_matching(scored, replaced.select("transaction_id")))
+        amounts = {"sent_amount": F.col("amount"), "amount": F.when(~_is_oversized(), F.col("amount"))}
+        older = self.history.read().select(*schemas.TRANSACTION, schemas.DATE)
+        known = stack([older, stack(from_feed).withColumns({"from_feed": F.lit(True), **amounts})])
         changes = stack([taken, replaced])
-        known = stack([self.history, stack(from_feed).withColumn("from_feed", F.lit(True))])
         revised = revised_signals(self._recent.trim(known, changes, number), changes, scratch, self.config)
-        scores = score_signals(revised.where("from_feed"), self.config.scoring)
-        self.scores.upsert(with_date(scores), number, withdrawn=replaced)
+        signals = revised.where("from_feed").withColumn("amount", F.col("sent_amount"))
+        self.scores.upsert(with_date(score_signals(signals, self.config.scoring)), number, withdrawn=replaced)
 
 
 class FeedHealthStream(StreamJob):
-    """Keeps the feed's volume, rejects and delays per hour of arrival in ``hourly``. Repeated messages count again.
-
-    This state is one row per hour, so it lives in Spark's state store and needs no watermark that could drop rows.
-    """
-
-    output_mode = "update"
+    """Keeps the feed's volume, rejects and delays per hour of arrival in ``hourly``. Repeated messages count again."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.hourly = self._table("hourly", "hour_start")
 
-    def prepare(self, source: DataFrame) -> DataFrame:
+    def process(self, batch: DataFrame, number: int, scratch: Scratch) -> None:
         accepted, arrival = F.col("reason").isNull(), F.col("received_at")
         delay = F.when(accepted, hours_between(F.col("transaction_timestamp"), arrival))
-        hours = parse_messages(source).groupBy(floor_to(arrival, timedelta(hours=1)).alias("hour_start"))
-        return hours.agg(
-            F.count("*").alias("messages"),
-            F.count_if(~accepted).alias("rejected"),
-            F.count_if(accepted & is_late("received_at")).alias("late"),
-            F.max(delay).alias("max_delay_hours"),
-        )
-
-    def process(self, batch: DataFrame, number: int, scratch: Scratch) -> None:
-        self.hourly.upsert(batch, number)
+        counts = {
+            "messages": F.count("*"),
+            "rejected": F.count_if(~accepted),
+            "late": F.count_if(accepted & is_late("received_at")),
+        }
+        by_hour = parse_messages(batch).groupBy(floor_to(arrival, timedelta(hours=1)).alias("hour_start"))
+        hours = by_hour.agg(*(count.alias(name) for name, count in counts.items()), F.max(delay).alias(_LONGEST_DELAY))
+        if self.hourly.exists(before=number):
+            hours = scratch.keep(hours)
+            so_far = matching(self.hourly.read(before=number), hours.select("hour_start"))
+            totals = (F.sum(name).alias(name) for name in counts)
+            hours = so_far.union(hours).groupBy("hour_start").agg(*totals, F.max(_LONGEST_DELAY).alias(_LONGEST_DELAY))
+        self.hourly.upsert(hours, number)
+
+
+def _is_oversized() -> Column:
+    return F.abs("amount") > LARGEST_AMOUNT

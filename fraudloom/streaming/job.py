@@ -4,19 +4,25 @@ A repeat can come at any time, an earlier delivery can turn up in a later file,
 counts however old it is. No watermark bounds that, and keeping a hot user's month under one key of the state store
 would not scale. So such state is kept in tables, and the batch operators run on each micro-batch.
 
+The stream itself is one of file names. Each micro-batch reads its files as a batch job would, into the declared schema,
+so a file with other timestamp units is converted and one that lacks a column stops the stream.
+
 Micro-batch ``n`` reads every table as it was before ``n`` and writes it under the number ``n``. When Spark repeats
 a micro-batch after a stop, it therefore writes the same folders again.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudloom import filesystem
-from fraudloom.operators.relational import empty
+from fraudloom.operators.relational import stack
 from fraudloom.scratch import Scratch
-from fraudloom.sources.tables import KeyedTable
+from fraudloom.sources.inputs import Input
+from fraudloom.sources.keyed import KeyedTable
 
 _CHECKPOINT = "checkpoint"
 
@@ -30,38 +36,41 @@ class StreamJob(ABC):
         self.spark = spark
         self.root = root
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        """The stream whose micro-batches are processed; by default the source itself."""
-        return source
+    def combine(self, *batches: DataFrame) -> DataFrame:
+        """The new rows of all inputs as one micro-batch."""
+        return stack(batches)
 
     @abstractmethod
     def process(self, batch: DataFrame, number: int, scratch: Scratch) -> None:
         """Apply one micro-batch to the tables."""
 
-    def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process new files at an ``interval`` such as '5 minutes', or without one just those that are there now."""
+    def start(self, *inputs: Input, interval: str | None = None) -> StreamingQuery:
+        """Process new files at an ``interval`` such as '5 minutes', or without one just those that are there now.
+
+        One checkpoint records the progress of all inputs.
+        """
         folders = filesystem.subfolders(self.spark, self.root)
         if folders and _CHECKPOINT not in folders:
             raise ValueError(f"{self.root} has tables but no checkpoint, so their batch numbers would be used again")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.prepare(source)
-            .writeStream.foreachBatch(self._apply)
-            .outputMode(self.output_mode)
+            stack(source.arriving_files().withColumn("input", F.lit(index)) for index, source in enumerate(inputs))
+            .writeStream.foreachBatch(lambda files, number: self._apply(inputs, files.collect(), number))
             .option("checkpointLocation", filesystem.join(self.root, _CHECKPOINT))
             .trigger(**trigger)
             .start()
         )
 
-    def run(self, source: DataFrame, interval: str | None = None) -> None:
+    def run(self, *inputs: Input, interval: str | None = None) -> None:
         """Start the query and wait until it ends. The tables exist afterwards, even if no file has arrived yet."""
-        self.start(source, interval).awaitTermination()
+        self.start(*inputs, interval=interval).awaitTermination()
         if filesystem.subfolders(self.spark, self.root) == [_CHECKPOINT]:
-            self._apply(empty(self.spark, self.prepare(source).schema), 0)
+            self._apply(inputs, [], 0)
 
-    def _table(self, name: str, *key: str, sorted_by: str | None = None) -> KeyedTable:
-        return KeyedTable(self.spark, filesystem.join(self.root, name), *key, sorted_by=sorted_by)
+    def _table(self, name: str, *key: str, dated_by: str | None = None) -> KeyedTable:
+        return KeyedTable(self.spark, filesystem.join(self.root, name), *key, dated_by=dated_by)
 
-    def _apply(self, batch: DataFrame, number: int) -> None:
+    def _apply(self, inputs: Sequence[Input], files: Sequence[tuple[str, int]], number: int) -> None:
+        paths = ([path for path, owner in files if owner == index] for index in range(len(inputs)))
         with Scratch(self.spark) as scratch:
-            self.process(batch, number, scratch)
+            self.process(self.combine(*map(Input.read_files, inputs, paths)), number, scratch)

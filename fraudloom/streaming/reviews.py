@@ -41,7 +41,10 @@ class DispositionStream(StreamJob):
 
 
 class ReportMatchStream(StreamJob):
-    """Keeps every fraud report that concerns a known transaction in ``matches``, whichever side came first."""
+    """Keeps every fraud report that concerns a known transaction in ``matches``, whichever side came first.
+
+    Its inputs are the raw transactions and the reports, in that order.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
@@ -49,9 +52,8 @@ class ReportMatchStream(StreamJob):
         self.reports = self._table("reports", "report_id")
         self.matches = self._table("matches", "report_id")
 
-    @staticmethod
-    def source(raw_transactions: DataFrame, reports: DataFrame) -> DataFrame:
-        """Both streams as one, so that a single checkpoint records the progress of both."""
+    def combine(self, *batches: DataFrame) -> DataFrame:
+        raw_transactions, reports = batches
         usable = validation.deliveries(raw_transactions).where(validation.defect().isNull())
         return stack([usable.select(*schemas.HEAD, "ingested_at"), reports])
 
@@ -68,5 +70,5 @@ class ReportMatchStream(StreamJob):
             earlier, arrived_ids = self.reports.read(before=number), transactions.stored.select("transaction_id")
             waiting = join_lookup(earlier, arrived_ids, "transaction_id", ["report_id"], "inner")
             due = scratch.keep(stack([due, waiting]))
-        concerned = matching(self.transactions.read(before=number + 1), due.select("transaction_id").distinct())
+        concerned = self.transactions.look_up(due.select("transaction_id").distinct(), schemas.HEAD, number + 1)
         self.matches.upsert(report_matches(due, scratch.keep(concerned)), number, withdrawn=due)

@@ -24,7 +24,8 @@ from fraudloom.operators.revision import AFFECTED, surroundings
 from fraudloom.operators.scoring import with_verdict
 from fraudloom.scratch import Scratch
 from fraudloom.session import run_together
-from fraudloom.sources.tables import BatchTable, Merge
+from fraudloom.sources.keyed import Merge
+from fraudloom.sources.tables import BatchTable
 from fraudloom.streaming.history import RecentHistory
 from fraudloom.streaming.job import StreamJob
 from fraudloom.vocabulary import CRITICAL, DRIFT, TRAVEL, VELOCITY, Archetype
@@ -49,7 +50,7 @@ class ValidationStream(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.transactions = self._table("transactions", "transaction_id", sorted_by=schemas.DATE)
+        self.transactions = self._table("transactions", "transaction_id", dated_by=schemas.DATE)
         self.quarantine = BatchTable(spark, filesystem.join(root, "quarantine"))
 
     def process(self, batch: DataFrame, number: int, scratch: Scratch) -> None:
@@ -71,7 +72,7 @@ class _DetectionStream(ValidationStream):
 
     def __init__(self, spark: SparkSession, root: str, detection: Detection) -> None:
         super().__init__(spark, root)
-        self.late = self._table("late_transactions", "transaction_id")
+        self.late = self._table("late_transactions", "transaction_id", dated_by=schemas.DATE)
         self._detection = detection
         self._recent = RecentHistory(spark, root, detection.reach, detection.uses_previous)
 
@@ -111,10 +112,10 @@ class AlertStream(_DetectionStream):
         }
         super().__init__(spark, root, detections[archetype])
         self.archetype = archetype
-        self.alerts = self._table("alerts", "transaction_id")
+        self.alerts = self._table("alerts", "transaction_id", dated_by=schemas.DATE)
 
     def _publish(self, judged: DataFrame, outdated: DataFrame, number: int) -> None:
-        alerts = judged.where(self.archetype.flag).select(*ALERT_COLUMNS[self.archetype])
+        alerts = judged.where(self.archetype.flag).select(*ALERT_COLUMNS[self.archetype], schemas.DATE)
         self.alerts.upsert(alerts, number, withdrawn=outdated)
 
 
@@ -124,7 +125,7 @@ class MonitorStream(_DetectionStream):
     def __init__(self, spark: SparkSession, root: str, config: RiskConfig = DEFAULTS) -> None:
         super().__init__(spark, root, Detection(partial(detectors.detect_all, config=config), config.reach, True))
         self.config = config
-        self.verdicts = self._table("verdicts", "transaction_id", sorted_by=schemas.DATE)
+        self.verdicts = self._table("verdicts", "transaction_id", dated_by=schemas.DATE)
         self.hourly = self._table("hourly", "hour_start", "country")
 
     def _publish(self, judged: DataFrame, outdated: DataFrame, number: int) -> None:

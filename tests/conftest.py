@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
+from fraudloom import filesystem
 from fraudloom.session import build_session
 from tests.builders import awkward_tables, deliver
-from tests.faults import write_or_stop
+from tests.faults import mark_or_stop, write_or_stop
 from tests.sessions import SKEWED, session_with
 
 pytest.register_assert_rewrite("tests.compare")
@@ -43,15 +44,18 @@ def any_spark(request: pytest.FixtureRequest) -> SparkSession:
 
 @pytest.fixture(scope="module")
 def stoppable() -> Iterator[None]:
-    """Lets ``faults.stopped_while_writing`` interrupt Parquet writes."""
+    """Lets ``faults.stopped_while_writing`` interrupt Parquet writes and journal entries."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", write_or_stop)
+        patch.setattr(filesystem, "mark_complete", mark_or_stop)
         yield
 
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

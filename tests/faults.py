@@ -5,7 +5,9 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
+
+from fraudloom.filesystem import mark_complete
 
 _STOPPED = "stopped on purpose"
 _write_parquet = DataFrameWriter.parquet
@@ -14,12 +16,23 @@ _stops: set[tuple[str, str]] = set()
 
 def write_or_stop(writer: DataFrameWriter, path: str, *args: object, **kwargs: object) -> None:
     """Stands in for ``DataFrameWriter.parquet``. A stopped write leaves its files behind, but no completion mark."""
-    if not any(path.startswith(folder) and path.endswith(ending) for folder, ending in _stops.copy()):
+    if not _is_due(path):
         return _write_parquet(writer, path, *args, **kwargs)
     _write_parquet(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"), path, *args, **kwargs)
     raise RuntimeError(_STOPPED)
 
 
+def mark_or_stop(spark: SparkSession, path: str) -> None:
+    """Stands in for ``filesystem.mark_complete``."""
+    if _is_due(path):
+        raise RuntimeError(_STOPPED)
+    mark_complete(spark, path)
+
+
+def _is_due(path: str) -> bool:
+    return any(path.startswith(folder) and path.endswith(ending) for folder, ending in _stops.copy())
+
+
 @contextmanager
 def stopped_while_writing(folder: Path, path_ending: str) -> Iterator[None]:
     """Expect the block to fail at the write to such a path below the folder. Needs the fixture ``stoppable``."""

@@ -40,8 +40,7 @@ def folder(run, tmp_path_factory):
 
 def test_sql_sees_the_stored_tables_with_the_given_weights(run, folder):
     tables = "gold_fraud_attribution NATURAL JOIN silver_impossible_travel JOIN stg_transactions USING (transaction_id)"
-    staging = ["--stage", folder / "raw_transactions.parquet", folder / "user_profiles.parquet"]
-    answer = run("sql", f"SELECT risk_score, risk_tier FROM {tables}", "--warehouse", folder / "warehouse", *staging)
+    answer = run("sql", f"SELECT risk_score, risk_tier FROM {tables}", "--warehouse", folder / "warehouse")
     assert answer.to_pylist() == [{"risk_score": 7, "risk_tier": "HIGH"}]
 
 
@@ -72,6 +71,14 @@ def test_export(run, folder):
     assert run("export", "--warehouse", folder / "nothing", "--to", folder / "shared", "--keep-going").num_rows == 0
 
 
+def test_audit_and_upkeep_need_only_the_folder(run, folder):
+    [month] = run("audit", "--warehouse", folder / "warehouse", "--to", folder / "audited").to_pylist()
+    assert (month["scored"], month["exported_risk_score"]) == (2, 7)
+    tables = run("maintain", "--warehouse", folder / "warehouse").select(["table_name", "row_count"])
+    assert tables.to_pydict() == {"table_name": ["cases", "rejected_decisions"], "row_count": [1, 0]}
+    assert run("maintain", "--warehouse", folder / "warehouse", "--superseded").num_rows == 0
+
+
 def test_backfill(run, folder):
     dates = ["--first", "2025-03-09", "--last", "2025-03-10"]
     totals = run("backfill", "--transactions", folder / "raw_transactions.parquet", "--table", folder / "daily", *dates)

@@ -10,11 +10,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudloom import schemas
-from fraudloom.plans.intake import take_in
+from fraudloom.plans import upkeep
+from fraudloom.plans.intake import Deliveries
 from fraudloom.scratch import Scratch
 from fraudloom.sources import catalog, exports
-from fraudloom.sources.inputs import MissingColumnsError, input_path, read_declared, read_input
-from fraudloom.sources.tables import BatchTable, KeyedTable, TableNotFoundError, read_table, replace_table
+from fraudloom.sources.inputs import (
+    ASSUME_ON_TIME_SETTING,
+    MissingColumnsError,
+    input_path,
+    read_declared,
+    read_input,
+    table_input,
+)
+from fraudloom.sources.keyed import KeyedTable
+from fraudloom.sources.tables import BatchTable, TableNotFoundError, read_table, replace_table
+from fraudloom.streaming.transactions import ValidationStream
 from tests.builders import HOUR, MICROSECOND, START, arrow_table, deliver, payment
 from tests.compare import assert_same_rows, by_id, records
 from tests.sessions import session_with
@@ -37,10 +47,52 @@ def test_other_timestamp_types_keep_their_clock_time(spark, tmp_path, time_type)
     assert records(read_back(spark, tmp_path, table), "txn_timestamp") == [(time,) for time in times]
 
 
-def test_files_without_a_load_time_and_with_other_number_types_are_accepted(spark, tmp_path):
+def test_other_number_types_are_accepted_and_a_missing_load_time_only_on_request(spark, tmp_path):
     table = arrow_table("raw_transactions", [payment("a")]).drop_columns("ingested_at")
     table = table.rename_columns({"txn_timestamp": "timestamp"}).set_column(3, "amount", pa.array([10], pa.int32()))
-    assert_same_rows(read_back(spark, tmp_path, table), arrow_table("raw_transactions", [payment("a")]))
+    with pytest.raises(MissingColumnsError, match="ingested_at"):
+        read_back(spark, tmp_path, table)
+    lenient = session_with(spark, {ASSUME_ON_TIME_SETTING: "true"})
+    assert_same_rows(read_back(lenient, tmp_path, table), arrow_table("raw_transactions", [payment("a")]))
+
+
+def read_as_batch(spark, data_dir: Path):
+    return read_input(spark, str(data_dir), "raw_transactions")
+
+
+def read_as_stream(spark, data_dir: Path):
+    job = ValidationStream(spark, str(data_dir / "out"))
+    job.run(table_input(spark, str(data_dir), "raw_transactions"))
+    return job.transactions.read()
+
+
+def read_where_only_spark_can(spark, data_dir: Path):
+    mount = f"mount{abs(hash(data_dir))}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./data", data_dir.as_uri())
+    return read_input(spark, f"viewfs://{mount}/data", "raw_transactions")
+
+
+def write_files(data_dir: Path, *tables: pa.Table) -> None:
+    (data_dir / "raw_transactions.parquet").mkdir()
+    for number, table in enumerate(tables):
+        pq.write_table(table, data_dir / "raw_transactions.parquet" / f"load [{number}] 100%.parquet")
+
+
+@pytest.mark.parametrize("units", [("ns", "us", "ms"), ("us", "ns")])
+@pytest.mark.parametrize("read", [read_as_batch, read_as_stream, read_where_only_spark_can])
+def test_files_with_different_time_units_are_each_read_in_their_own(spark, tmp_path, read, units):
+    tables = [arrow_table("raw_transactions", [payment(unit)]) for unit in units]
+    times = [table["ingested_at"].cast(pa.timestamp(unit)) for table, unit in zip(tables, units)]
+    write_files(tmp_path, *(table.set_column(12, "ingested_at", own) for table, own in zip(tables, times)))
+    assert by_id(read(spark, tmp_path), "ingested_at") == dict.fromkeys(units, START)
+
+
+@pytest.mark.parametrize("read", [read_as_batch, read_as_stream])
+def test_any_file_that_lacks_a_column_is_refused(spark, tmp_path, read):
+    whole = arrow_table("raw_transactions", [payment("a")])
+    write_files(tmp_path, whole, whole.drop_columns("amount"), whole)
+    with pytest.raises(Exception, match="lacks the declared columns amount"):
+        read(spark, tmp_path)
 
 
 def test_missing_columns_are_named(spark, tmp_path):
@@ -57,9 +109,11 @@ def test_every_delivery_is_kept_or_quarantined_with_its_reason(any_spark, tmp_pa
         payment("", user_id="", amount=None),
         *[payment("flood")] * 200,
     ]
-    intake = take_in(any_spark, deliver(tmp_path, "raw_transactions", rows), str(tmp_path / "deliveries"))
-    assert by_id(intake.valid, "amount") == {"a": 1.0, "": None, "flood": 10.0}
-    reasons = dict(intake.quarantined.groupBy("reason").count().collect())
+    deliver(tmp_path, "raw_transactions", rows)
+    deliveries = Deliveries(any_spark, str(tmp_path / "deliveries"))
+    valid = deliveries.take_in(table_input(any_spark, str(tmp_path), "raw_transactions"))
+    assert by_id(valid, "amount") == {"a": 1.0, "": None, "flood": 10.0}
+    reasons = dict(deliveries.quarantined().groupBy("reason").count().collect())
     assert reasons == {"missing user": 1, "missing time": 1, "repeat": 200}
 
 
@@ -123,7 +177,7 @@ def test_a_half_written_batch_is_ignored_and_then_replaced(spark, tmp_path):
 
 
 def test_upserts_removals_and_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "COMPACT_AFTER_UPSERTS", 3)
+    monkeypatch.setattr(KeyedTable, "MERGE_BATCHES", 3)
     table = KeyedTable(spark, str(tmp_path), "key")
     table.upsert(pairs(spark, ("a", 1), ("b", 1), ("c", 5), (None, 1)))
     table.upsert(pairs(spark, (None, 2), ("d", 2)))
@@ -134,7 +188,56 @@ def test_upserts_removals_and_compaction(spark, tmp_path, monkeypatch):
     table.upsert(pairs(spark, ("c", 6)))
     assert by_id(KeyedTable(spark, str(tmp_path), "key").read(), "value", "key") == {"a": 3, "b": 4, "c": 6, None: 2}
     assert by_id(table.read(before=1), "value", "key") == {"a": 1, "b": 1, "c": 5, None: 1}
-    assert len(table.superseded()) == 5
+    assert len(table.superseded()) == 7
+
+
+def test_the_live_folders_stay_few_over_a_hundred_small_upserts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "SNAPSHOT_AFTER_GROWTH", float("inf"))
+    table, expected = KeyedTable(spark, str(tmp_path), "key"), {}
+    for number in range(101):
+        row = spark.range(1, numPartitions=1).select(F.lit(number % 70).alias("key"), F.lit(number).alias("value"))
+        gone = number // 2 if number % 9 == 0 else -1
+        table.upsert(row, withdrawn=row.withColumn("key", F.lit(gone)))
+        expected.pop(gone, None)
+        expected[number % 70] = number
+        assert len(table.live_folders()) < 30
+    table.expire()
+    assert len(list(tmp_path.rglob("batch=*"))) < 30
+    assert by_id(KeyedTable(spark, str(tmp_path), "key").read(), "value", "key") == expected
+
+
+def test_a_large_snapshot_is_looked_up_in_the_touched_part_of_its_index(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(KeyedTable, "BYTES_PER_INDEX_BUCKET", 500)
+    table = KeyedTable(spark, str(tmp_path), "key")
+    table.upsert(pairs(spark, *((str(number), 5) for number in range(500))))
+    with Scratch(spark) as scratch:
+        for value in (4, 3):
+            stored, replaced = table.merge(pairs(spark, ("1", value), ("2", 6)), ["value"], scratch)
+            assert (records(stored), records(replaced)) == ([("1", value)], [("1", value + 1)])
+    found = table.look_up(pairs(spark, ("1", 0), ("7", 0), ("absent", 0)), ["value"])
+    assert sorted(records(found)) == [("1", 3), ("7", 5)]
+    assert not [file for file in found.inputFiles() if "snapshots" in file]
+    found.explain()
+    assert "PartitionFilters: [key_bucket" in capsys.readouterr().out
+
+
+def test_upkeep_merges_files_and_removes_only_what_its_own_run_wrote(spark, tmp_path):
+    source, root = table_input(spark, str(tmp_path), "raw_transactions"), str(tmp_path / "out")
+
+    def feed(job: ValidationStream, *files: str) -> ValidationStream:
+        for names in files:
+            deliver(tmp_path, "raw_transactions", map(payment, names))
+            job.run(source)
+        return job
+
+    feed(ValidationStream(spark, root), "ab", "bc")
+    assert records(upkeep.maintain(spark, root)) == [("transactions", 3, 3, 1, 0, 0)]
+    resumed = feed(ValidationStream(spark, root), "cd")
+    resumed.transactions.compact()
+    feed(resumed, "ae")
+    assert records(upkeep.maintain(spark, root, [resumed.transactions])) == [("transactions", 5, 3, 1, 2, 4)]
+    assert [Path(folder).exists() for (folder,) in records(upkeep.superseded_folders(spark, root))] == [True] * 4
+    assert sorted(by_id(feed(ValidationStream(spark, root), "ef").transactions.read(), "amount")) == list("abcdef")
 
 
 def test_a_merge_stores_only_winners_and_reports_what_they_replaced(spark, tmp_path):

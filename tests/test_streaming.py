@@ -1,17 +1,21 @@
 """Streams end with the batch result however their input is cut up, ordered and interrupted."""
 
+import json
 from pathlib import Path
 
 import pytest
 
+from fraudloom.operators.revision import AFFECTED, surroundings
 from fraudloom.operators.validation import with_date
 from fraudloom.queries import streams
-from fraudloom.sources.inputs import FILES_PER_BATCH_SETTING, stream_input
+from fraudloom.scratch import Scratch
+from fraudloom.sources.inputs import FILES_PER_BATCH_SETTING, table_input
+from fraudloom.sources.keyed import KeyedTable
 from fraudloom.streaming.feed import FeedIngestStream
 from fraudloom.streaming.history import RecentHistory
 from fraudloom.streaming.transactions import AlertStream, ValidationStream
 from fraudloom.vocabulary import TRAVEL
-from tests.builders import DAY, HOUR, MICROSECOND, START, awkward_tables, deliver, payment, transactions
+from tests.builders import DAY, HOUR, MICROSECOND, MINUTE, START, awkward_tables, deliver, payment, transactions
 from tests.compare import assert_matches_sql, by_id, records
 from tests.faults import stopped_while_writing
 from tests.sessions import computed_side_by_side, session_with
@@ -64,13 +68,13 @@ def test_alerts_are_raised_at_once_and_withdrawn_when_an_earlier_delivery_turns_
     job = AlertStream(spark, str(tmp_path / "out"), TRAVEL)
     late = payment("late", HOUR, longitude=99.0, ingested_at=START + HOUR + DAY + MICROSECOND)
     deliver(tmp_path, "raw_transactions", [payment("home"), payment("away", 2 * HOUR, longitude=50.0), late])
-    job.run(stream_input(spark, str(tmp_path), "raw_transactions"))
+    job.run(table_input(spark, str(tmp_path), "raw_transactions"))
     assert by_id(job.alerts.read(), "prev_transaction_id") == {"away": "home"}
     assert records(job.late.read(), "transaction_id") == [("late",)]
 
     first_deliveries = [payment(name, -HOUR, user_id="somebody else") for name in ("home", "late")]
     deliver(tmp_path, "raw_transactions", [*first_deliveries, payment("nobody's", user_id=None)])
-    job.run(stream_input(spark, str(tmp_path), "raw_transactions"))
+    job.run(table_input(spark, str(tmp_path), "raw_transactions"))
     assert job.alerts.read().isEmpty()
     assert job.late.read().isEmpty()
     assert by_id(job.quarantine.read(), "reason") == {"nobody's": "missing user"}
@@ -79,7 +83,7 @@ def test_alerts_are_raised_at_once_and_withdrawn_when_an_earlier_delivery_turns_
 def test_a_running_stream_starts_on_an_empty_folder_and_takes_one_file_at_a_time(spark, tmp_path):
     session = session_with(spark, {FILES_PER_BATCH_SETTING: "1"})
     Path(tmp_path, "raw_transactions.parquet").mkdir()
-    source = stream_input(session, str(tmp_path), "raw_transactions")
+    source = table_input(session, str(tmp_path), "raw_transactions")
     job = ValidationStream(session, str(tmp_path / "out"))
     job.run(source)
     assert job.transactions.read().isEmpty()
@@ -99,17 +103,39 @@ def test_a_running_stream_starts_on_an_empty_folder_and_takes_one_file_at_a_time
 def test_a_stream_refuses_tables_whose_checkpoint_is_gone(spark, awkward_dir, tmp_path):
     (tmp_path / "transactions").mkdir()
     with pytest.raises(ValueError, match="no checkpoint"):
-        ValidationStream(spark, str(tmp_path)).run(stream_input(spark, awkward_dir, "raw_transactions"))
+        ValidationStream(spark, str(tmp_path)).run(table_input(spark, awkward_dir, "raw_transactions"))
 
 
 def test_a_bad_message_is_quarantined_once_with_its_payload(spark, tmp_path):
     job = FeedIngestStream(spark, str(tmp_path / "out"))
     for _ in range(2):
         deliver(tmp_path, "feed_messages", [{"message_id": 1, "received_at": START, "payload": "heartbeat"}] * 2)
-        job.run(stream_input(spark, str(tmp_path), "feed_messages"))
+        job.run(table_input(spark, str(tmp_path), "feed_messages"))
     assert records(job.quarantine.read()) == [(1, START, "heartbeat", "not one JSON object")]
 
 
+def test_an_amount_too_large_for_cents_does_not_stop_the_scoring(spark, tmp_path):
+    deliver(tmp_path, "raw_transactions", [payment("stored")])
+    for number, amount in enumerate(("100000000000000000", "12.50")):
+        fields = {"transaction_id": str(number), "user_id": "user", "timestamp": str(START), "amount": amount}
+        message = {"message_id": number, "received_at": START, "payload": json.dumps(fields)}
+        deliver(tmp_path, "feed_messages", [message])
+        scores = streams.stream_score_feed(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted(records(scores, "transaction_id", "amount", "txn_count_60s")) == [("0", 1e17, 3), ("1", 12.5, 3)]
+    listed = KeyedTable(spark, str(tmp_path / "out/streams/feed_scores/unscored_amounts"), "transaction_id")
+    assert by_id(listed.read(), "reason") == {"0": "amount too large to sum in cents"}
+
+
+@pytest.mark.parametrize(("neighbours", "history", "affected"), [(False, [], []), (True, [10, 375], [11, 376])])
+def test_changes_a_year_apart_revise_only_their_surroundings(any_spark, neighbours, history, affected):
+    changes = [payment(f"change {day}", day * DAY + 12 * HOUR) for day in (10, 375)]
+    everything = transactions(any_spark, [*changes, *(payment(str(day), day * DAY) for day in range(400))])
+    with Scratch(any_spark) as scratch:
+        revised = surroundings(everything, transactions(any_spark, changes), MINUTE, neighbours, scratch)
+        nearby = by_id(revised, AFFECTED)
+    assert nearby == {"change 10": True, "change 375": True} | {str(day): day in affected for day in history + affected}
+
+
 def test_old_history_shrinks_to_each_users_last_transaction_until_a_change_reaches_back(spark, tmp_path):
     recent = RecentHistory(spark, str(tmp_path), reach=DAY, uses_previous=True)
     payments = [payment(f"day {day}", day * DAY) for day in (0, 10, 20, 95)]

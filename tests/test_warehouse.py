@@ -1,23 +1,28 @@
 """The batch jobs across several runs: appending, refreshing, repairing, backfilling, merging and restarting."""
 
 import logging
-from datetime import timedelta
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from fraudloom.config import RiskConfig, Scoring
 from fraudloom.operators.scoring import risk_scores
 from fraudloom.operators.validation import is_late
+from fraudloom.plans.audit import audit
 from fraudloom.plans.backfill import DailyScores
 from fraudloom.plans.incremental import TABLE_NAMES, DetectorTables
 from fraudloom.plans.repair import RepairableScores
 from fraudloom.plans.upserts import CaseTable, LabelTable, ProfileTable
 from fraudloom.plans.warehouse import GOLD_TABLES, Warehouse
-from fraudloom.queries import derived
-from fraudloom.scratch import Scratch, keep
+from fraudloom.queries import derived, maintenance
+from fraudloom.queries import warehouse as queries
+from fraudloom.scratch import keep
+from fraudloom.sources.catalog import NotAQueryError
 from fraudloom.sources.inputs import input_path, read_input
 from fraudloom.sources.tables import TableNotFoundError, read_table
-from tests.builders import DAY, HOUR, START, burst, deliver, payment, transactions
+from tests.builders import DAY, HOUR, START, burst, deliver, frame, payment, report, transactions
 from tests.compare import assert_matches_sql, assert_same_rows, by_id, records
 from tests.faults import stopped_while_writing
 
@@ -25,8 +30,7 @@ pytestmark = pytest.mark.usefixtures("stoppable")
 
 
 def load(tables: DetectorTables, payments: list[dict], **options) -> None:
-    with Scratch(tables.spark) as scratch:
-        tables.load(transactions(tables.spark, payments), scratch, **options)
+    tables.load(transactions(tables.spark, payments), **options)
 
 
 def halves(rows, column: str) -> list:
@@ -34,10 +38,24 @@ def halves(rows, column: str) -> list:
     return [rows.where(F.col(column) >= 300), rows.where(F.col(column) < 350)]
 
 
+def written_files(folder: Path) -> dict[Path, int]:
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
+
+
+@pytest.fixture
+def built(spark, tmp_path) -> Path:
+    """A warehouse with one travel alert and weights of its own, built from the inputs in the test's folder."""
+    deliver(tmp_path, "raw_transactions", [payment("home"), payment("away", 2 * HOUR, longitude=50.0)])
+    deliver(tmp_path, "user_profiles", [])
+    settings = RiskConfig(scoring=Scoring(70, 2, 1))
+    queries.risk_warehouse_run(spark, str(tmp_path), str(tmp_path / "warehouse"), settings)
+    return tmp_path / "warehouse"
+
+
 def test_a_run_that_was_stopped_ends_with_every_table_right(spark, awkward_dir, tmp_path, caplog):
     warehouse = Warehouse(spark, str(tmp_path))
     paths = input_path(awkward_dir, "raw_transactions"), input_path(awkward_dir, "user_profiles")
-    with stopped_while_writing(tmp_path, "gold/risk_scores"):
+    with stopped_while_writing(tmp_path, "gold/a/risk_scores"):
         warehouse.run(*paths)
     with pytest.raises(TableNotFoundError):
         warehouse.gold("risk_scores")
@@ -67,6 +85,57 @@ def test_a_late_row_is_unflagged_until_a_full_refresh(spark, tmp_path):
     assert by_id(warehouse.detectors.read_findings(), "run_number") == {"a": 1, "late": 1, "c": 1, "d": 1}
 
 
+def test_reading_a_warehouse_and_failing_to_rebuild_it_leave_its_tables_alone(spark, built, tmp_path):
+    before = written_files(built / "gold") | written_files(built / "silver")
+    session, folders = spark.newSession(), (str(tmp_path), str(built))
+    for output_dir in (built, tmp_path / "unbuilt"):
+        with pytest.raises(NotAQueryError):
+            queries.adhoc_sql(session, str(tmp_path), str(output_dir), "DROP TABLE risk_scores")
+    assert not (tmp_path / "unbuilt").exists()
+    statement = "SELECT sum(risk_score) FROM risk_scores JOIN stg_transactions USING (transaction_id)"
+    assert records(queries.adhoc_sql(session, *folders, statement)) == [(70,)]
+    assert queries.export_gold(session, *folders).count() == 5
+    assert queries.quality_report(session, *folders).count() == 34
+    maintenance.incremental_append(session, *folders, load_dates=())
+    assert written_files(built / "gold") | written_files(built / "silver") == before
+
+    with stopped_while_writing(built, "model_evaluation"):
+        queries.risk_warehouse_run(spark, *folders, full_refresh=True)
+    for name in ("risk_scores", "fraud_attribution"):
+        assert by_id(Warehouse(spark, str(built)).gold(name), "risk_score")["away"] == 70
+
+
+def test_a_later_run_takes_in_only_new_files_and_warns_of_late_rows(any_spark, built, tmp_path, caplog, capsys):
+    before = written_files(built / "deliveries") | written_files(built / "silver/a/signals")
+    news = [payment("late", HOUR), payment("home", DAY), payment("back", 3 * HOUR), payment("nobody's", user_id=None)]
+    paths = deliver(tmp_path, "raw_transactions", news), input_path(str(tmp_path), "user_profiles")
+    warehouse = Warehouse(any_spark, str(built))
+    with caplog.at_level(logging.WARNING):
+        assert warehouse.run(*paths).unjudged == 1
+    assert "1 late transactions are unjudged" in caplog.text
+    assert by_id(warehouse.gold("risk_scores"), "risk_score") == {"home": 0, "late": 0, "away": 40, "back": 40}
+    assert by_id(warehouse.deliveries().quarantined(), "reason") == {"home": "repeat", "nobody's": "missing user"}
+    assert before.items() <= written_files(built).items()
+    warehouse.detectors.read_findings().explain()
+    assert "Join" not in capsys.readouterr().out
+
+
+def test_the_audit_accounts_for_every_delivery_and_changes_nothing(spark, built, tmp_path, caplog):
+    since = [payment("home"), payment("at the mark", 2 * HOUR), payment("next", 30 * DAY)]
+    deliver(tmp_path, "raw_transactions", [*since, payment("untimed", txn_timestamp=None)])
+    before = written_files(built)
+    for _ in range(2):
+        with caplog.at_level(logging.WARNING):
+            months = audit(Warehouse(spark.newSession(), str(built)), str(tmp_path / "export"))
+        assert records(months.orderBy("month")) == [
+            (None, 1, 1, 0, 0, 0, 0, 0, 0),
+            (date(2025, 3, 1), 4, 1, 2, 1, 0, 2, 1, 70),
+            (date(2025, 4, 1), 1, 0, 0, 0, 1, 0, 0, 0),
+        ]
+    assert "would not judge 1 late transactions" in caplog.text
+    assert written_files(built) == before
+
+
 @pytest.mark.parametrize(("with_history", "flags"), [(True, 3), (False, 0)])
 def test_a_burst_split_across_runs_needs_history(spark, tmp_path, with_history, flags):
     tables = DetectorTables(spark, str(tmp_path))
@@ -92,8 +161,9 @@ def test_empty_repeated_and_stopped_runs_neither_lose_nor_double_rows(spark, tmp
 def test_a_stopped_refresh_is_finished_by_the_next_run(spark, tmp_path):
     tables = DetectorTables(spark, str(tmp_path))
     load(tables, [payment("withdrawn", DAY)])
-    with stopped_while_writing(tmp_path, "detect_velocity_spikes/batch=1"):
+    with stopped_while_writing(tmp_path, "signals/batch=1"):
         load(tables, [payment("a")], full_refresh=True)
+    assert records(tables.read_findings(), "transaction_id") == [("withdrawn",)]
     load(tables, [payment("a")])
     assert [records(table, "transaction_id") for table in tables.read().values()] == [[("a",)]] * 3
 
@@ -156,6 +226,17 @@ def test_labels_do_not_depend_on_how_reports_arrive(any_spark, awkward_dir, tmp_
     assert_same_rows(table.unmatched.read(), unknown.distinct())
 
 
+def test_a_report_waits_for_its_transaction(spark, tmp_path):
+    table = LabelTable(spark, str(tmp_path))
+    table.add_transactions(transactions(spark, [payment("early")]))
+    table.merge_reports(frame(spark, "fraud_reports", [report(1, "slow", True), report(2, "never", True)]))
+    with stopped_while_writing(tmp_path, "unmatched_reports/voided/batch=1"):
+        table.add_transactions(transactions(spark, [payment("slow")]))
+    table.add_transactions(transactions(spark, [payment("slow")]))
+    assert by_id(table.labels.read(), "report_id") == {"early": None, "slow": 1}
+    assert by_id(table.unmatched.read(), "report_id") == {"never": 2}
+
+
 def test_a_second_profile_refresh_changes_no_value(spark, awkward_dir, tmp_path):
     scores = keep(derived.scores(spark, awkward_dir))
     table = ProfileTable(spark, str(tmp_path))
