@@ -1,5 +1,6 @@
 """Where the detectors are blind or misled by their input."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,9 +8,11 @@ from pyspark.sql import functions as F
 
 from fraudloom import schemas
 from fraudloom.functions.clock import hours_between
-from fraudloom.functions.geo import haversine_miles
+from fraudloom.functions.geo import EARTH_RADIUS_MILES, haversine_miles
+from fraudloom.functions.names import place_key
 from fraudloom.operators.joins import join_lookup
 from fraudloom.operators.skew import first_per_key
+from fraudloom.scratch import keep
 from fraudloom.vocabulary import TRAVEL
 
 # Two positions farther apart than this are not in the same city.
@@ -18,22 +21,40 @@ LATENESS_LIMITS_HOURS = (1, 6, 24, 72, 168, 720)
 
 
 def simultaneous_distant_payments(scores: DataFrame, min_miles: float = DISTANT_MILES) -> DataFrame:
-    """Payments made far from the same user's previous one at the very same instant.
+    """Payments made far from another of the same user's at the very same instant.
 
-    They have no speed, so the travel detector cannot flag them, although nobody is in two cities at once.
+    They have no speed, so the travel detector cannot flag them, although nobody is in two cities at once. The box
+    around an instant's positions decides nearly every payment. Only those that it leaves open are compared one by one.
     """
-    unjudged = scores.where((F.col("time_gap_hours") == 0) & (F.col("distance_miles") > min_miles))
-    return unjudged.select(*schemas.HEAD, "city", "prev_city", "distance_miles", "risk_score")
+    north, east = map(F.radians, schemas.POSITION)
+    axes = {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
+    limit = (2 * math.sin(min(min_miles / EARTH_RADIUS_MILES, math.pi) / 2)) ** 2
+    shown = (*schemas.HEAD, "city", *schemas.POSITION, "risk_score")
+    instant = F.struct("user_id", "transaction_timestamp").alias("instant")
+    located = keep(scores.dropna(subset=schemas.POSITION).select(*shown)).select(instant, "*").withColumns(axes)
+    boxes = located.groupBy("instant").agg(*(F.array(F.min(axis), F.max(axis)).alias(f"{axis}_ends") for axis in axes))
+    low, high = ({axis: F.col(f"{axis}_ends")[end] for axis in axes} for end in (0, 1))
+    wide = keep(boxes.where(sum((high[axis] - low[axis]) ** 2 for axis in axes) > limit))
+    boxed = keep(join_lookup(located, wide, "instant", ["transaction_id"], "inner"))
+
+    # Squared chords. Some payment touches each face of the box, and none lies beyond its farthest corner.
+    gaps = [F.greatest(F.col(axis) - low[axis], high[axis] - F.col(axis)) ** 2 for axis in axes]
+    is_distant = F.greatest(*gaps) > limit
+    others = boxed.select(*(F.col(name).alias(f"other_{name}") for name in ("instant", *axes))).distinct()
+    is_far = sum((F.col(axis) - F.col(f"other_{axis}")) ** 2 for axis in axes) > limit
+    undecided = boxed.where(~is_distant & (sum(gaps) > limit))
+    confirmed = undecided.join(others, [F.col("instant") == F.col("other_instant"), is_far], "left_semi")
+    return boxed.where(is_distant).union(confirmed).select(*shown)
 
 
 def position_errors(signals: DataFrame, places: DataFrame, max_miles: float = DISTANT_MILES) -> DataFrame:
     """Transactions whose coordinates lie far from the known city that they name, with the likely fault.
 
-    Such terminal faults raise false travel alerts, so each row comes with its travel flag.
+    Such terminal faults raise false travel alerts, so each row comes with its travel flag. Names match whatever their
+    case, white space and Unicode form.
     """
-    centres = first_per_key(places, schemas.PLACE, ["place_id"]).select(
-        F.struct(*schemas.PLACE).alias("place"), F.struct(*schemas.POSITION).alias("centre")
-    )
+    known = first_per_key(places.withColumn("place", place_key()), ["place"], ["place_id"])
+    centres = known.select("place", F.struct(*schemas.POSITION).alias("centre"))
 
     def miles_from_centre(latitude: str, longitude: str) -> Column:
         return haversine_miles(*map(F.col, ("centre.latitude", "centre.longitude", latitude, longitude)))
@@ -43,7 +64,7 @@ def position_errors(signals: DataFrame, places: DataFrame, max_miles: float = DI
         .when(miles_from_centre("longitude", "latitude") <= max_miles, "SWAPPED")
         .otherwise("ELSEWHERE")
     )
-    named = signals.withColumn("place", F.struct(*schemas.PLACE))
+    named = signals.withColumn("place", place_key())
     shown = ("transaction_id", "merchant_name", *schemas.PLACE, *schemas.POSITION)
     return (
         join_lookup(named, centres, "place", ["transaction_id"], "inner")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fraudloom import schemas
 from fraudloom.functions.clock import MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_to, period_start
 from fraudloom.functions.exact import CENTS_PER_UNIT, WIDE_INTEGER, mean_money, rounded_ratio, sum_money, to_cents
+from fraudloom.functions.names import merchant_key
 from fraudloom.functions.risk import tier_rank
 from fraudloom.operators.distributions import histograms, measure
 from fraudloom.operators.relational import side_by_side, top
@@ -81,8 +82,8 @@ def merchant_risk(scores: DataFrame) -> DataFrame:
     """
     alert = F.col("detected_fraud")
     per_user = (
-        scores.withColumn("merchant", F.lower(F.trim("merchant_name")))
-        .where(F.col("merchant") != "")
+        scores.withColumn("merchant", merchant_key())
+        .dropna(subset="merchant")
         .groupBy("merchant", "user_id")
         .agg(
             F.count("*").alias("transactions"),

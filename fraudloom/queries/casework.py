@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudloom import filesystem, schemas
-from fraudloom.operators import detectors, incidents, monitoring, rings, triage
+from fraudloom.operators import backlog, compromise, detectors, incidents, monitoring, rings, scoring, triage
 from fraudloom.queries import derived
 from fraudloom.scratch import keep, output_folder
 from fraudloom.sources import exports
+from fraudloom.sources.inputs import read_input
 from fraudloom.vocabulary import ALL, CRITICAL, VELOCITY
 
 
@@ -42,6 +43,12 @@ def triage_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.triage_outcomes(derived.alerts(spark, data_dir), derived.cases(spark, data_dir))
 
 
+def triage_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day and tier, how many alerts were in each review state and how long the open ones had waited."""
+    verdicts = scoring.with_verdict(detectors.detect_all(derived.valid(spark, data_dir)))
+    return backlog.triage_backlog(verdicts.where("detected_fraud"), read_input(spark, data_dir, "triage_decisions"))
+
+
 def export_dispositions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the current dispositions as CSV and return them as read back."""
     path = filesystem.join(output_folder(spark, output_dir), "dispositions")
@@ -64,6 +71,12 @@ def card_testing_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rings.card_testing_rings(detectors.detect_velocity_spikes(derived.valid(spark, data_dir)))
 
 
+def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant and month, how many more of its customers than expected reported fraud soon after a visit."""
+    reports = read_input(spark, data_dir, "fraud_reports")
+    return compromise.common_points_of_purchase(derived.valid(spark, data_dir), reports)
+
+
 def blind_review_sample(spark: SparkSession, data_dir: str, per_tier: int = 200) -> DataFrame:
     """A reproducible sample from every tier, for independent labeling."""
     scores = keep(derived.scores(spark, data_dir).select(*monitoring.BLIND_COLUMNS))

@@ -1,6 +1,9 @@
 -- uses: detect_impossible_travel
 WITH centres AS (
-    SELECT DISTINCT ON (city, country) city, country, radians(latitude) AS north, radians(longitude) AS east
+    SELECT DISTINCT ON (place)
+           [nfc_normalize(lower(trim(regexp_replace(name, '[\s\pZ]+', ' ', 'g')))) FOR name IN [city, country]]
+               AS place,
+           radians(latitude) AS north, radians(longitude) AS east
     FROM places
     ORDER BY place_id
 ),
@@ -13,7 +16,8 @@ measured AS (
                FOR point IN [[radians(latitude), radians(longitude)], [radians(longitude), radians(latitude)]]
            ] AS miles
     FROM valid_transactions
-    JOIN centres USING (city, country)
+    JOIN centres
+        ON place = [nfc_normalize(lower(trim(regexp_replace(name, '[\s\pZ]+', ' ', 'g')))) FOR name IN [city, country]]
     WHERE latitude + longitude IS NOT NULL
 )
 SELECT transaction_id, merchant_name, city, country, latitude, longitude, miles[1] AS miles_from_city,
