@@ -19,11 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudloom.llm.udfs import chunked_udf
+from fraudloom.operators.relational import lowest_hashes
 from fraudloom.scratch import keep
 
-# Bounds are loosened by these shares of the magnitudes involved, far more than 32-bit and 64-bit floats can be off.
-_DISTANCE_SLACK = 1e-6
+# A task holds the pivot table in 16-bit steps. Bounds are loosened by more than any rounding can have tightened them.
+_DISTANCE_STEPS = 30_000
+_STEPS_OF_SLACK = 2
 _SCORE_SLACK = 1e-9
+_ROWS_PER_STEP = 2048
 
 
 class Block(NamedTuple):
@@ -57,7 +60,7 @@ def top_inner_products(
     The pivots are picked among ``pivot_sample`` candidates, but every candidate is searched.
     """
     queries, candidates = (rows.select("vec_id", "vector").dropna() for rows in (queries, candidates))
-    sample = candidates.orderBy(F.xxhash64("vec_id"), "vector").limit(pivot_sample).toArrow()
+    sample = lowest_hashes(candidates, ["vec_id"], pivot_sample).toArrow()
     pivots = spread_pivots(_matrix(sample["vector"].combine_chunks()), pivot_count)
     queries, candidates = keep(_pivot_table(queries.distinct(), pivots)), keep(_pivot_table(candidates, pivots))
 
@@ -84,19 +87,23 @@ def spread_pivots(sample: np.ndarray, count: int) -> np.ndarray:
 
 def best_in_block(queries: Block, candidates: Block, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
     """For each query, the ids and scores of its best candidates, and how many it had to evaluate."""
-    slack = _DISTANCE_SLACK * max(queries.distances.max(), candidates.distances.max())
-    gaps = np.empty_like(candidates.distances)
-    for own_id, vector, squared_length, distances in zip(*queries[:3], queries.distances.T):
-        np.abs(np.subtract(candidates.distances, distances[:, None], out=gaps), out=gaps)
-        least_distances = np.maximum(gaps.max(axis=0).astype(np.float64) - slack, 0)
+    unit = float(max(queries.distances.max(initial=1), candidates.distances.max())) / _DISTANCE_STEPS
+    table, query_rows = ((block.distances / unit).astype(np.int16) for block in (candidates, queries))
+    gaps = np.empty_like(table)
+    # No partial sum exceeds the product of the lengths, and 32-bit floats hold whole numbers up to 2**24 exactly.
+    is_small = queries.squared_lengths.max(initial=0) * candidates.squared_lengths.max() < 2.0**47
+    vectors, query_vectors = (own.vectors.astype(np.float32 if is_small else np.int64) for own in (candidates, queries))
+    for own_id, vector, squared_length, row in zip(queries.ids, query_vectors, queries.squared_lengths, query_rows.T):
+        np.abs(np.subtract(table, row[:, None], out=gaps), out=gaps)
+        least_distances = np.maximum(gaps.max(axis=0) - _STEPS_OF_SLACK, 0) * unit
         bounds = ((squared_length + candidates.squared_lengths) * (1 + _SCORE_SLACK) - least_distances**2) / 2
-        waiting = np.argsort(-bounds)
+        waiting = _highest_first(bounds)
         waiting = waiting[candidates.ids[waiting] != own_id]
         ids, scores, evaluated = np.empty(0, np.int64), np.empty(0, np.int64), 0
         while len(waiting):
-            step, waiting = np.split(waiting, [max(evaluated, 4 * k)])
+            step, waiting = np.split(waiting, [min(max(3 * evaluated, 8 * k), _ROWS_PER_STEP)])
             evaluated += len(step)
-            fresh = candidates.vectors.take(step, axis=0) @ vector
+            fresh = (vectors.take(step, axis=0) @ vector).astype(np.int64)
             contends = fresh >= scores[-1] if len(scores) == k else slice(None)
             ids, scores = np.append(ids, candidates.ids[step[contends]]), np.append(scores, fresh[contends])
             best = np.lexsort((ids, -scores))[:k]
@@ -106,6 +113,11 @@ def best_in_block(queries: Block, candidates: Block, k: int) -> Iterator[tuple[n
         yield ids, scores, evaluated
 
 
+def _highest_first(bounds: np.ndarray) -> np.ndarray:
+    """Their order to 16 bits, which numpy finds by radix sort. What is eliminated is decided by the full values."""
+    return np.argsort(((bounds.max() - bounds) * (65_535 / (np.ptp(bounds) + 1))).astype(np.uint16), kind="stable")
+
+
 def _pivot_table(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     def measure(rows: pa.Array) -> pa.Array:
         matrix = _matrix(rows, pivots.shape[1])
