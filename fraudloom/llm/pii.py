@@ -181,7 +181,6 @@ def _graph(text: str, tokens: Sequence[_Token]) -> Graph:
         likeness, least = (word, 3) if token[0].isalpha() else (digits_of(token)[-9:], 6)
         if len(likeness) >= least and not is_plain:
             if likeness in first_mention:
-                features.append("mentioned")
                 graph.edges.extend((other, node, _SKIP) for other in {first_mention[likeness], last_mention[likeness]})
             first_mention.setdefault(likeness, node)
             last_mention[likeness] = node

@@ -3,8 +3,8 @@
 A candidate is a string in a sensitive context: after a word such as "password" or "bearer", in the login part of a
 URL, behind a well-known token prefix, or inside a private key block. Its novelty is the number of bytes by which it
 lengthens its zstandard-compressed surroundings, when the compressor is primed with a dictionary of identifiers. Names
-and placeholders repeat the dictionary or the code around them and cost little. Random strings cost about a byte per
-character, and those are reported.
+and placeholders repeat the dictionary or the code around them and cost little. Random strings cost about six bits
+per character, and those are reported.
 
 The scan itself shuffles nothing; only the counts of identifier words are aggregated. Every row gets a result of its
 own, so repeated rows repeat it, and a null or empty text has no secrets.
@@ -12,6 +12,7 @@ own, so repeated rows repeat it, and a null or empty text has no secrets.
 
 import re
 from collections.abc import Iterator, Sequence
+from random import Random
 
 import pyarrow as pa
 import zstandard
@@ -24,11 +25,13 @@ from fraudloom.llm.udfs import map_texts
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "novel")
 
-MIN_NOVELTY = 0.8
-MIN_NOVEL_BYTES = 10
+MIN_NOVELTY = 0.62
+MIN_NOVEL_BYTES = 8
 MIN_ASSIGNED_CHARACTERS = 6
 CONTEXT_CHARACTERS = 256
 CUE_DISTANCE = 48
+# A candidate that holds as much as this many random characters is a secret, however it is padded.
+_TELLING_CHARACTERS = 48
 
 # Words that identifiers and placeholders in any code base are made of.
 COMMON_IDENTIFIER_WORDS = """
@@ -41,9 +44,13 @@ COMMON_IDENTIFIER_WORDS = """
     placeholder private process production profile property provider public random read redacted refresh replace request
     required reset resource response result sample secret security server service session settings sha256 signature
     storage store string system test timeout token type undefined update user username utf8 validate value variable
-    version with your 0123456789 1234567890 abcdefghijklmnopqrstuvwxyz
+    version with your your_api_key_here 0123456789 1234567890 abcdefghijklmnopqrstuvwxyz
 """.split()
 
+# Printable bytes in no order. With these in front, zstandard entropy-codes its literals however short the context is,
+# so a candidate cannot look cheap just because it made that coding worthwhile.
+_BALLAST = bytes(Random(0).sample(range(33, 127), k=12 * 94, counts=[12] * 94))
+
 _ASSIGNMENT = re.compile(
     r"""(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
 )
@@ -116,7 +123,7 @@ class Scanner:
         spans = list(_pattern_matches(text))
         covered = coverage(text, spans)
         for start, end in _candidates(text):
-            needed = max(MIN_NOVEL_BYTES, self._min_novelty * min(end - start, 40), (end - start) / 2)
+            needed = max(MIN_NOVEL_BYTES, self._min_novelty * min(end - start, _TELLING_CHARACTERS))
             if 0 in covered[start:end] and self.novel_bytes(text, start, end) >= needed:
                 spans.append(Span("novel", start, end, by_pattern=False))
                 covered[start:end] = b"\x01" * (end - start)
@@ -129,7 +136,7 @@ class Scanner:
         lead = max(min(start - CONTEXT_CHARACTERS, len(candidate)), 0)
         masked = around.replace(candidate, "\0" * len(candidate))
         context = masked[lead : lead + min(start, CONTEXT_CHARACTERS) + len(candidate) + CONTEXT_CHARACTERS]
-        known = context.replace("\0", "").encode()
+        known = _BALLAST + context.replace("\0", "").encode()
         return len(self._compressor.compress(known + candidate.encode())) - len(self._compressor.compress(known))
 
 
