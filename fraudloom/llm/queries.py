@@ -126,10 +126,9 @@ def corpus_mix(documents: DataFrame) -> mixing.Mix:
 
 def encoded_documents(documents: DataFrame, model_file: str | None = None) -> DataFrame:
     """Each ``doc_id`` with ``token_ids``, ``n_tokens``, the digest of what they decode to, and if that is its text."""
-    vocabulary = subwords.load_vocabulary(model_file)
-    ids = subwords.encode(F.col("text"), F.col("doc_id"), vocabulary)
-    encoded = documents.select("doc_id", "text", ids.alias("token_ids"))
-    return encoded.withColumn("decoded", subwords.decode(F.col("token_ids"), vocabulary)).select(
+    both = subwords.round_trip(F.col("text"), F.col("doc_id"), subwords.load_vocabulary(model_file))
+    encoded = documents.select("doc_id", "text", both.alias("both")).select("doc_id", "text", "both.*")
+    return encoded.select(
         "doc_id",
         "token_ids",
         F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),

@@ -15,6 +15,7 @@ which SentencePiece itself would turn into a space.
 import heapq
 import os
 import sys
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,8 @@ from fraudloom.llm.udfs import chunked_udf, code_points
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
 
+_IDS = pa.list_(pa.int32())
+_ENCODING_CHUNK_BYTES = 2**18
 _SPACE_MARK = "▁"
 _NOTHING = -1
 # Stretches are advanced together with others of about their length. Longer ones than these get a heap each.
@@ -44,7 +47,7 @@ _STEP, _FIRST_MIX, _SECOND_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D04
 class Vocabulary(NamedTuple):
     """A BPE model as lookup tables, whose size depends on the model alone."""
 
-    piece_bytes: list[bytes]
+    piece_bytes: pa.Array
     lengths: np.ndarray
     priorities: np.ndarray
     character_ids: np.ndarray
@@ -91,7 +94,7 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
     }
     ranks = np.unique(-np.array(model.get_score(list(range(size)))), return_inverse=True)[1]
     return Vocabulary(
-        piece_bytes=piece_bytes,
+        piece_bytes=pa.array(piece_bytes, pa.binary()),
         lengths=lengths,
         priorities=np.append(ranks * _PLACES, _NEVER).astype(np.int32),
         character_ids=character_ids,
@@ -105,32 +108,47 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
 
 def encode(text: Column, key: Column, vocabulary: Vocabulary, dropout: float = DROPOUT, seed: int = 0) -> Column:
     """The piece ids of each whole text. Rows with the same text and ``key``, null included, get the same ids."""
-    if not 0 <= dropout <= 1:
-        raise ValueError(f"dropout must lie between 0 and 1, not {dropout}")
-
-    def segment(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        padded = [vocabulary.prefix + text if text else "" for text in texts.to_pylist()]
-        ids, offsets = _Segmentation(vocabulary, padded, keys.to_numpy().view(np.uint64), dropout).run()
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32), mask=texts.is_null())
-
-    udf = chunked_udf(segment, pa.list_(pa.int32()), chunk_bytes=2**18)
+    udf = chunked_udf(partial(_encoded, vocabulary, _skip_bound(dropout)), _IDS, _ENCODING_CHUNK_BYTES)
     return udf(F.make_valid_utf8(text), F.xxhash64(F.lit(seed), key))
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The text of each array of ids. Control pieces, nulls and ids outside the vocabulary stand for nothing."""
+    return chunked_udf(partial(_decoded, vocabulary), pa.string())(ids)
+
+
+def round_trip(text: Column, key: Column, vocabulary: Vocabulary, dropout: float = DROPOUT, seed: int = 0) -> Column:
+    """``encode`` and ``decode`` in one Python worker, as a struct of ``token_ids`` and ``decoded``."""
+    skip_bound = _skip_bound(dropout)
+    both = pa.struct({"token_ids": _IDS, "decoded": pa.string()})
+
+    def there_and_back(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        ids = _encoded(vocabulary, skip_bound, texts, keys)
+        return pa.StructArray.from_arrays([ids, _decoded(vocabulary, ids)], fields=list(both))
+
+    udf = chunked_udf(there_and_back, both, _ENCODING_CHUNK_BYTES)
+    return udf(F.make_valid_utf8(text), F.xxhash64(F.lit(seed), key))
+
+
+def _skip_bound(dropout: float) -> int:
+    if not 0 <= dropout <= 1:
+        raise ValueError(f"dropout must lie between 0 and 1, not {dropout}")
+    return round(dropout * 2**32)
+
+
+def _encoded(vocabulary: Vocabulary, skip_bound: int, texts: pa.Array, keys: pa.Array) -> pa.Array:
+    padded = [vocabulary.prefix + text if text else "" for text in texts.to_pylist()]
+    ids, offsets = _Segmentation(vocabulary, padded, keys.to_numpy().view(np.uint64), skip_bound).run()
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32), mask=texts.is_null())
 
-    def restore(rows: pa.Array) -> pa.Array:
-        pieces = pa.array(vocabulary.piece_bytes, pa.binary())
-        flat = rows.flatten().fill_null(_NOTHING).to_numpy()
-        known = np.where((flat >= 0) & (flat < len(pieces)), flat, vocabulary.unknown_id)
-        offsets = np.append(0, rows.value_lengths().to_numpy().cumsum()).astype(np.int32)
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces.take(known)), b"")
-        texts = [data.decode(errors="replace").removeprefix(vocabulary.prefix) for data in joined.to_pylist()]
-        return pa.array(texts, pa.string())
 
-    # Were the ids passed as they are, Spark would fuse this with the encoding that made them, and so run that twice.
-    return F.when(ids.isNotNull(), chunked_udf(restore, pa.string(), chunk_bytes=2**22)(F.coalesce(ids, F.array())))
+def _decoded(vocabulary: Vocabulary, rows: pa.Array) -> pa.Array:
+    ids = rows.flatten().fill_null(_NOTHING).to_numpy()
+    known = np.where((ids >= 0) & (ids < len(vocabulary.piece_bytes)), ids, vocabulary.unknown_id)
+    offsets = np.append(0, rows.value_lengths().fill_null(0).to_numpy().cumsum()).astype(np.int32)
+    joined = pc.binary_join(pa.ListArray.from_arrays(offsets, vocabulary.piece_bytes.take(known)), b"")
+    texts = [data.decode(errors="replace").removeprefix(vocabulary.prefix) for data in joined.to_pylist()]
+    return pa.array(texts, pa.string(), mask=rows.is_null().to_numpy(zero_copy_only=False))
 
 
 class _Segmentation:
@@ -140,9 +158,9 @@ class _Segmentation:
     ``proposals`` what it would form with the piece after it.
     """
 
-    def __init__(self, vocabulary: Vocabulary, texts: list[str], keys: np.ndarray, dropout: float) -> None:
+    def __init__(self, vocabulary: Vocabulary, texts: list[str], keys: np.ndarray, skip_bound: int) -> None:
         self.vocabulary = vocabulary
-        self.skip_below = round(dropout * 2**32)
+        self.skip_bound = skip_bound
         self.points = code_points("".join(texts))
         self.bounds = np.cumsum([0, *map(len, texts)])
         places = np.arange(len(self.points))
@@ -171,7 +189,7 @@ class _Segmentation:
     def _is_kept(self, draw: np.ndarray | int, piece: np.ndarray | int) -> np.ndarray | bool:
         mixed = (draw ^ (draw >> 30) ^ piece) * _FIRST_MIX & _MASK
         mixed = (mixed ^ (mixed >> 27)) * _SECOND_MIX & _MASK
-        return mixed >> 32 >= self.skip_below
+        return mixed >> 32 >= self.skip_bound
 
     def _merge_together(self, starts: np.ndarray, ends: np.ndarray, width: int) -> None:
         """Work off many short agendas: the columns of a matrix whose entries are a priority plus a place."""
