@@ -43,7 +43,7 @@ def triage_backlog(alerts: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def _states_by_day(alerts: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Each alert's ``state`` at the end of its arrival day and of each later day with a decision, and the ``former``."""
+    """Each alert's ``state``, and the ``former`` one, on its arrival day and on every later day with a decision."""
     daily = (
         decisions.where(is_accepted())
         .groupBy("transaction_id", F.to_date("decided_at").alias("decided_on"))
