@@ -16,11 +16,11 @@ from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from fraudloom.llm.dom import CONTROLS, HEADINGS, Node, Page, Run, parse
 from fraudloom.llm.random_fields import Field, Graph, fit, on_trees
 from fraudloom.llm.udfs import map_texts
+from fraudloom.operators.relational import lowest_hashes
 
 BOILERPLATE, FRAME, CONTENT = range(3)
 
@@ -44,7 +44,7 @@ def train(examples: DataFrame, max_pages: int = 2000) -> Field:
 
     At most ``max_pages`` of them, chosen by hash, are collected for this.
     """
-    rows = examples.where(F.col("html").isNotNull()).orderBy(F.xxhash64("html", "main_text")).limit(max_pages)
+    rows = lowest_hashes(examples.dropna(subset="html"), ["html", "main_text"], max_pages)
     pages = [(parse(html), text or "") for html, text in rows.select("html", "main_text").collect()]
     return fit([(_graph(page), _labels(page, text)) for page, text in pages], CONTENT + 1, len(_PARTS), on_trees)
 

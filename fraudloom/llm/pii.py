@@ -13,17 +13,20 @@ Nothing is shuffled. Every row gets a result of its own, and a null or empty tex
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fraudloom.llm.pii_patterns import PATTERN_KINDS, digits_of, pattern_matches
 from fraudloom.llm.random_fields import Edges, Field, Graph, Messages, fit, with_loops
-from fraudloom.llm.spans import SPANS, Span, coverage, in_order
+from fraudloom.llm.spans import SPANS, Span, coverage, in_order, redacted, with_text
 from fraudloom.llm.udfs import map_texts
+from fraudloom.operators.relational import lowest_hashes
 
 LABELS = (None, "name", "address", "phone", "identifier", "birth_date")
 KINDS = (*PATTERN_KINDS, "name", "address", "identifier", "birth_date")
@@ -60,6 +63,7 @@ _TOKEN = re.compile(
     r"|(?:(?<=[0-9])|[0-9]++\) ?[0-9])(?:[ ./-]?[0-9])*+\w*+)"
 )
 _DIGITS_AS_ZERO = str.maketrans("123456789", "0" * 9)
+_CHUNK_BYTES = 2**18
 _CONTEXT_CHARACTERS = 32
 # In tokens. A longer run of capitalised words is a heading or shouting, and its chain ends there.
 _LONGEST_ENTITY = 7
@@ -80,7 +84,7 @@ def train(examples: DataFrame, max_documents: int = 2000) -> Field:
     Training is piecewise: the chain by its likelihood, and the potential that all skip edges share by how often their
     ends agree. It favours no label, so that mere repetition never makes a word personal.
     """
-    rows = examples.where(F.col("text").isNotNull()).orderBy(F.xxhash64("text", "spans")).limit(max_documents)
+    rows = lowest_hashes(examples.dropna(subset="text"), ["text", "spans"], max_documents)
     chains, agreements = [], Counter()
     for text, spans in rows.select("text", "spans").collect():
         tokens = _tokens(text, list(pattern_matches(text)))
@@ -97,14 +101,23 @@ def find_personal_data(documents: DataFrame, model: Field) -> DataFrame:
 
     Every pattern match is reported, whatever the model makes of it.
     """
+    return documents.withColumn("spans", map_texts(F.col("text"), partial(_scan, model), SPANS, _CHUNK_BYTES))
 
-    def scan(texts: list[str]) -> list[list[Span]]:
-        matches = [list(pattern_matches(text)) for text in texts]
-        tokens = list(map(_tokens, texts, matches))
-        labels = (marginals.argmax(axis=1).tolist() for marginals in model.marginals(list(map(_graph, texts, tokens))))
-        return [in_order([*own, *more], KINDS) for own, more in zip(matches, map(_entities, texts, tokens, labels))]
 
-    return documents.withColumn("spans", map_texts(F.col("text"), scan, SPANS, chunk_bytes=2**18))
+def redact_personal_data(documents: DataFrame, model: Field) -> DataFrame:
+    """The documents with a mark such as ``[NAME]`` in place of all that ``find_personal_data`` finds."""
+
+    def redact(texts: list[str]) -> list[str]:
+        return list(map(redacted, texts, _scan(model, texts)))
+
+    return with_text(documents, map_texts(F.col("text"), redact, pa.string(), _CHUNK_BYTES))
+
+
+def _scan(model: Field, texts: list[str]) -> list[list[Span]]:
+    matches = [list(pattern_matches(text)) for text in texts]
+    tokens = list(map(_tokens, texts, matches))
+    labels = (marginals.argmax(axis=1).tolist() for marginals in model.marginals(list(map(_graph, texts, tokens))))
+    return [in_order([*own, *more], KINDS) for own, more in zip(matches, map(_entities, texts, tokens, labels))]
 
 
 def _with_skip_edges(scores: np.ndarray, edges: Edges, potentials: np.ndarray) -> Messages:

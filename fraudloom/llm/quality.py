@@ -45,7 +45,7 @@ STATISTICS = (
 # Shares are taken as if a text had this many more unremarkable items, so that a very short text is no outlier.
 _PADDING = 10
 # No statistic is trusted to vary by less than this, even if all labelled documents of a class agree in it.
-_LEAST_DEVIATION = 0.03
+_LEAST_DEVIATION = 0.06
 
 _OTHER, _CAPITAL, _DIGIT, _PUNCTUATION, _SYMBOL, _UNSEEN = range(6)
 _SENTENCE_ENDS = (".", "!", "?", '"', "”", "。")
@@ -89,7 +89,7 @@ def text_statistics(text: Column) -> Column:
     return map_texts(text, measure, pa.list_(pa.float64()))
 
 
-def train(examples: DataFrame, pooling: float = 0.01, shrinkage: float = 0.01) -> QualityModel:
+def train(examples: DataFrame, pooling: float = 0.1, shrinkage: float = 0.01) -> QualityModel:
     """Fit the model to all rows of ``statistics`` and ``label``: 1 for good, 0 for poor; other rows are ignored.
 
     ``pooling`` and ``shrinkage`` are the shares of the pooled covariance and of a sphere in each class's covariance.

@@ -12,7 +12,6 @@ copies there are. A table without rows has no files.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -81,7 +80,7 @@ class ShardedTable:
         """Each ``row`` as a struct, with its ``shard`` and its ``slot`` there, which counts from 0 without gaps."""
         if not self.files:
             return empty(self.spark, StructType().add("row", self.schema).add("shard", "integer").add("slot", "long"))
-        paths = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file.uri)) for file in self.files)
+        paths = (filesystem.as_pattern(unquote(file.uri)) for file in self.files)
         stored = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
         origin = stored.metadataColumn("_metadata")
         rows = stored.select(F.struct("*"), origin["file_path"], origin["row_index"]).toDF("row", "uri", "at")

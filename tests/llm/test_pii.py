@@ -76,6 +76,12 @@ def test_data_without_a_fixed_form_is_added(spark, model):
     ]
 
 
+def test_redaction_marks_each_finding_once(spark, model):
+    texts = ["Ask Dr. Okafor at ok@example.org or +4111 1111 1111 116 today.", None, prose(1)]
+    cleaned = pii.redact_personal_data(documents(spark, texts), model)
+    assert in_id_order(cleaned, "text") == ["Ask Dr. [NAME] at [EMAIL] or [PHONE] today.", *texts[1:]]
+
+
 def test_one_cue_reaches_every_distant_mention_in_its_own_document(spark, model):
     bare = "".join(f"{prose(n)}\nOkafor went home.\n" for n in range(30)) + "Nobody saw OKAFOR again."
     repeated_number = f"Reach us on +1 (202) 555-0143 today.\n{prose(1)}\nThe total 2025550143 was busy."

@@ -37,7 +37,7 @@ def test_scores_equal_the_textbook_formula_in_any_partitioning(spark):
     densities = []
     for own in classes:
         blended = 0.7 * np.cov(own.T, bias=True) + 0.3 * pooled
-        covariance = 0.8 * blended + (0.2 * np.trace(blended) / size + 0.03**2) * np.eye(size)
+        covariance = 0.8 * blended + (0.2 * np.trace(blended) / size + 0.06**2) * np.eye(size)
         gaps = points - own.mean(axis=0)
         distances = np.einsum("ij,jk,ik->i", gaps, np.linalg.inv(covariance), gaps)
         densities.append((len(own) + 1) * np.exp(-distances / 2) / np.sqrt(np.linalg.det(covariance)))
