@@ -191,7 +191,9 @@ class KeyedTable:
         snapshot = self._snapshots.batches(before)[-1:]
         covered, changes = snapshot, {}
         for level in reversed(self._stored_levels() if snapshot else []):
-            changes[level] = [number for number in level.voided.batches(before) if number > covered[-1]]
+            # A stopped merge need not be retried under its number, so any of these batches may be half-written.
+            later = (number for number in level.voided.batches(before) if number > covered[-1])
+            changes[level] = list(filter(level.voided.is_complete, later))
             covered = changes[level] or covered
         return snapshot, changes
 

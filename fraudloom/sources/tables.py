@@ -66,13 +66,16 @@ class BatchTable:
         numbers = sorted(int(number) for prefix, _, number in names if prefix == BATCH)
         numbers = [number for number in numbers if before is None or number < before]
         # Batches are written one after the other, so only the last can be incomplete.
-        while numbers and not filesystem.is_complete(self.spark, self.folder(numbers[-1])):
+        while numbers and not self.is_complete(numbers[-1]):
             numbers.pop()
         return numbers
 
     def folder(self, number: int) -> str:
         return filesystem.join(self.path, f"{BATCH}={number}")
 
+    def is_complete(self, number: int) -> bool:
+        return filesystem.is_complete(self.spark, self.folder(number))
+
     def size_in_bytes(self, numbers: Sequence[int]) -> int:
         return sum(filesystem.size_in_bytes(self.spark, self.folder(number)) for number in numbers)
 

@@ -27,6 +27,7 @@ from fraudloom.sources.tables import BatchTable, TableNotFoundError, read_table,
 from fraudloom.streaming.transactions import ValidationStream
 from tests.builders import HOUR, MICROSECOND, START, arrow_table, deliver, payment
 from tests.compare import assert_same_rows, by_id, records
+from tests.faults import stopped_while_writing
 from tests.sessions import session_with
 
 
@@ -206,6 +207,18 @@ def test_the_live_folders_stay_few_over_a_hundred_small_upserts(spark, tmp_path,
     assert by_id(KeyedTable(spark, str(tmp_path), "key").read(), "value", "key") == expected
 
 
+def test_a_stopped_merge_of_batches_is_never_read(spark, tmp_path, monkeypatch, stoppable):
+    monkeypatch.setattr(KeyedTable, "SNAPSHOT_AFTER_GROWTH", float("inf"))
+    monkeypatch.setattr(KeyedTable, "MERGE_BATCHES", 2)
+    table = KeyedTable(spark, str(tmp_path), "key")
+    for key in "ab":
+        table.upsert(pairs(spark, (key, 1)))
+    with stopped_while_writing(tmp_path, "merged-1/voided/batch=2"):
+        table.upsert(pairs(spark, ("a", 2)))
+    table.upsert(pairs(spark, ("c", 3)))
+    assert by_id(table.read(), "value", "key") == {"a": 2, "b": 1, "c": 3}
+
+
 def test_a_large_snapshot_is_looked_up_in_the_touched_part_of_its_index(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(KeyedTable, "BYTES_PER_INDEX_BUCKET", 500)
     table = KeyedTable(spark, str(tmp_path), "key")
