@@ -15,14 +15,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column
 
 from fraudloom.llm.edit_distance import bounded_edit_distance
 from fraudloom.llm.udfs import chunked_udf, code_points, map_texts, readable
-from fraudloom.operators.components import connected_components, with_least_neighbour
-from fraudloom.operators.joins import join_lookup, matching
-from fraudloom.scratch import Scratch, keep
 
 WALKS = 4
 SAMPLES = 64
@@ -67,8 +63,8 @@ class Embedding(NamedTuple):
             keys = zip(self._band_keys(records), self._band_keys(others))
             candidates = [not set(own.tolist()).isdisjoint(theirs.tolist()) for own, theirs in keys]
             distances = [
-                _verified(texts[row].as_py(), other_texts[row].as_py(), max_edit_share) if is_candidate else None
-                for row, is_candidate in enumerate(candidates)
+                verified_distance(text.as_py(), other_text.as_py(), max_edit_share) if is_candidate else None
+                for text, other_text, is_candidate in zip(texts, other_texts, candidates)
             ]
             return pa.array(zip(_likeness(records, others).tolist(), candidates, distances), _COMPARISON)
 
@@ -98,56 +94,8 @@ class Embedding(NamedTuple):
         return [row if wide else row[: len(order)] for row, wide in zip(both, nearly_full)]
 
 
-def edit_duplicate_classes(
-    documents: DataFrame, embedding: Embedding = Embedding(), max_edit_share: float = MAX_EDIT_SHARE
-) -> DataFrame:
-    """Each row's ``doc_id`` and ``class_id``, the smallest id that verified links lead to.
-
-    Copies count once. Every member of a bucket is first verified against the bucket's smallest alone, which settles a
-    group of near copies in linear time. Only the members that remain outside its class are tried with the others.
-    Rows that share an id share a class, and a row without one only joins its exact copies.
-    """
-    digest = F.unhex(F.sha2(readable(F.col("text")), 256)).alias("digest")
-    rows = keep(documents.select("doc_id", digest, embedding.fingerprint(F.col("text")).alias("fingerprint")))
-    with Scratch(documents.sparkSession) as scratch:
-        distinct = scratch.keep(rows.groupBy("digest", "fingerprint").agg(F.min("doc_id").alias("id")).dropna())
-        entries = distinct.select(F.explode(embedding.bands(F.col("fingerprint"))), "id").toDF("node", "neighbour")
-        led = with_least_neighbour(scratch.keep(entries)).select("node", "neighbour", "least")
-        followers = scratch.keep(led.toDF("band", "id", "leader").where(F.col("id") != F.col("leader")))
-        links = _verified_links(followers.select("id", "leader"), documents, max_edit_share, scratch)
-
-        classes = connected_components(links)
-        placed = scratch.keep(_with_class(_with_class(followers, classes, "id"), classes, "leader"))
-        outsiders = placed.where(F.col("id_class") != F.col("leader_class")).select("band", "id", "id_class")
-        untried = placed.join(outsiders.toDF("band", "outsider", "outsider_class"), "band")
-        untried = untried.where(F.col("id_class") != F.col("outsider_class")).select("id", "outsider")
-        classes = connected_components(classes.union(_verified_links(untried, documents, max_edit_share, scratch)))
-        by_digest = keep(_with_class(distinct, classes, "id").select("digest", F.col("id_class").alias("class_id")))
-    return join_lookup(rows, by_digest, "digest", ["doc_id"], "left").select("doc_id", "class_id")
-
-
-def _with_class(rows: DataFrame, classes: DataFrame, node: str) -> DataFrame:
-    joined = join_lookup(rows, classes.toDF(node, f"{node}_class"), node, rows.columns, "left")
-    return joined.withColumn(f"{node}_class", F.coalesce(f"{node}_class", node))
-
-
-def _verified_links(pairs: DataFrame, documents: DataFrame, max_edit_share: float, scratch: Scratch) -> DataFrame:
-    """The pairs of ids whose texts are close enough. Only the texts of candidates are shuffled."""
-    ordered = pairs.select(F.greatest(*pairs.columns).alias("one"), F.least(*pairs.columns).alias("other"))
-    pairs = scratch.keep(ordered.distinct())
-    wanted = pairs.select(F.explode(F.array("one", "other")).alias("doc_id")).distinct()
-    texts = scratch.keep(matching(documents.select("doc_id", readable(F.col("text")).alias("text")), wanted).distinct())
-
-    def distances(ones: pa.Array, others: pa.Array) -> pa.Array:
-        both = zip(ones.to_pylist(), others.to_pylist())
-        return pa.array([_verified(one, other, max_edit_share) for one, other in both], pa.int64())
-
-    beside = pairs.join(texts.toDF("other", "other_text"), "other").join(texts.toDF("one", "text"), "one")
-    is_close = chunked_udf(distances, pa.int64())("text", "other_text").isNotNull()
-    return scratch.keep(beside.where(is_close).select("one", "other"))
-
-
-def _verified(one: str, other: str, max_edit_share: float) -> int | None:
+def verified_distance(one: str, other: str, max_edit_share: float) -> int | None:
+    """The edit distance, if it is at most that share of the longer text."""
     return bounded_edit_distance(one, other, int(max_edit_share * max(len(one), len(other))))
 
 

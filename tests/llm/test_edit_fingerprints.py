@@ -2,8 +2,9 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from fraudloom.llm.edit_classes import edit_duplicate_classes
 from fraudloom.llm.edit_distance import bounded_edit_distance
-from fraudloom.llm.edit_fingerprints import SAMPLES, WALKS, Embedding, coins, edit_duplicate_classes
+from fraudloom.llm.edit_fingerprints import SAMPLES, WALKS, Embedding, coins
 from tests.compare import records
 from tests.llm.corpus import ODD_TEXTS, document_table, documents, in_id_order, prose, with_clashing_columns
 
