@@ -8,6 +8,7 @@ gives each element's probability of being content.
 Nothing is shuffled. Every row gets a result of its own, and a page that is null, empty or has no article gives "".
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from operator import attrgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from fraudloom.llm.dom import CONTROLS, HEADINGS, Node, Page, Run, parse
+from fraudloom.llm.dom import CONTROLS, HEADINGS, HINT_WORDS, Node, Page, Run, parse
 from fraudloom.llm.random_fields import Field, Graph, fit, on_trees
 from fraudloom.llm.udfs import map_texts
 from fraudloom.operators.relational import lowest_hashes
@@ -38,6 +39,11 @@ _TAGS_BY_PART = {
 _PARTS = list(_TAGS_BY_PART)
 _PART_OF_TAG = {tag: part for part, tags in _TAGS_BY_PART.items() for tag in tags}
 
+_ASIDE_WORDS = frozenset(["©", *HINT_WORDS["aside"]])
+_WORD = re.compile(r"\w+|©")
+_LEAD_CHARACTERS = 40
+_SHORTEST_STORY = 100
+
 
 def train(examples: DataFrame, max_pages: int = 2000) -> Field:
     """Fit the model to rows of ``html`` and its ``main_text``, one block to a line.
@@ -46,7 +52,8 @@ def train(examples: DataFrame, max_pages: int = 2000) -> Field:
     """
     rows = lowest_hashes(examples.dropna(subset="html"), ["html", "main_text"], max_pages)
     pages = [(parse(html), text or "") for html, text in rows.select("html", "main_text").collect()]
-    return fit([(_graph(page), _labels(page, text)) for page, text in pages], CONTENT + 1, len(_PARTS), on_trees)
+    labelled = [(_graph(page), _labels(page, text)) for page, text in pages]
+    return fit(labelled, CONTENT + 1, len(_PARTS), on_trees, penalty=0.5)
 
 
 def main_text(html: Column, model: Field) -> Column:
@@ -106,8 +113,8 @@ def _graph(page: Page) -> Graph:
     whole, densest = trees[0], max(tree.near_prose for tree in trees)
     alike = Counter((node.parent, node.tag, node.names) for node, tree in zip(page.nodes, trees) if tree.height)
     listings = {parent for (parent, _, names), count in alike.items() if names and count > 1}
-    graph, in_article, place = Graph([], []), [], "before headline" if whole.headlines else "no headline"
-    for index, (node, tree) in enumerate(zip(page.nodes, trees)):
+    graph, in_article, announced = Graph([], []), [], _announced_asides(page)
+    for index, (node, tree, place) in enumerate(zip(page.nodes, trees, _places(page.nodes, trees))):
         part, enclosed = tree.part, index > 0 and in_article[node.parent]
         in_article.append(enclosed or part == "article")
         if index:
@@ -115,7 +122,7 @@ def _graph(page: Page) -> Graph:
         features = [
             f"{part} {node.tag}",
             f"{part} links={4 * (tree.characters - tree.prose) // max(tree.characters, 1)}",
-            f"{part} {'holds headline' if tree.headlines else place} in article={enclosed}",
+            f"{part} {place} in article={enclosed}",
             f"{part} length={min(tree.characters.bit_length() // 2, 5)} single block={not tree.height}",
             *node.hints,
         ]
@@ -126,13 +133,44 @@ def _graph(page: Page) -> Graph:
                 f"{part} density={density} single block={not tree.height}",
                 f"{part} repeated={alike[node.parent, node.tag, node.names] > 1} height={min(tree.height, 3)}",
                 f"{part} listing={index in listings}",
+                f"{part} announced={index in announced and not tree.headlines}",
             ]
         graph.features.append(features)
-        if node.tag == "h1" and tree.headlines:
-            place = "after headline"
     return graph
 
 
+def _places(nodes: Sequence[Node], trees: Sequence[_Subtree]) -> list[str]:
+    """Where each node lies relative to the headline, and to the smallest element that has it and a story."""
+    headlines = [index for index, node in enumerate(nodes) if node.tag == "h1" and trees[index].headlines]
+    if not headlines:
+        return ["holds all" if tree.characters == trees[0].characters else "no headline" for tree in trees]
+    headline = max(reversed(headlines), key=lambda index: trees[nodes[index].parent].unmarked > _SHORTEST_STORY)
+    places = [
+        "holds headline" if tree.headlines else "before headline" if index < headline else "after headline"
+        for index, tree in enumerate(trees)
+    ]
+    holder = headline
+    while holder and trees[holder].unmarked - trees[headline].prose < _SHORTEST_STORY:
+        holder = nodes[holder].parent
+    end = next((index for index in range(holder + 1, len(nodes)) if nodes[index].parent < holder), len(nodes))
+    places[holder], places[end:] = "holds story", ["after story"] * (len(nodes) - end)
+    return places
+
+
+def _announced_asides(page: Page) -> set[int]:
+    """The nodes whose text begins as boilerplate does: "3 comments", "We use cookies", "© 2020"."""
+    begun, announced = {-1}, set()
+    for _, node, text in page.runs:
+        if node not in begun and not text.isspace():
+            is_announced = not _ASIDE_WORDS.isdisjoint(_WORD.findall(text[:_LEAD_CHARACTERS].lower()))
+            while node not in begun:
+                begun.add(node)
+                if is_announced:
+                    announced.add(node)
+                node = page.nodes[node].parent
+    return announced
+
+
 def _labels(page: Page, expected: str) -> list[int]:
     """The smallest container that holds all expected blocks is the article, and what lies above it is its frame.
 

@@ -16,7 +16,7 @@ from fraudloom.llm.starters.prose import invented_word, sentences, words
 _SEMANTIC, _NAMED, _ANONYMOUS = range(3)
 
 
-def labelled_pages(spark: SparkSession, count: int = 800, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, count: int = 1200, seed: int = 0) -> DataFrame:
     """Rows of ``html`` and ``main_text``."""
     sites = [_Site(Random(f"{seed} {number}")) for number in range(count)]
     pages = [site.page() for site in sites]
@@ -32,9 +32,11 @@ class _Site:
         self._style = random.choice((_SEMANTIC, _NAMED, _ANONYMOUS))
 
     def page(self) -> str:
-        if self._chance(0.08):
+        if self._chance(0.15):
             fragment = self._random.choice((self._prose, self._paragraph, self._body))()
-            return self._random.choice(("{}", "<div>{}</div>", "<html><body>{}</body></html>")).format(fragment)
+            for tag in ("div", "section", "article", "main", "body", "html"):
+                fragment = f"<{tag}>{fragment}</{tag}>" if self._chance(0.3) else fragment
+            return fragment
         before = self._some(self._masthead, self._menu, self._notice, self._advert)
         middle = self._article() if self._chance(0.94) else ""
         middle = self._wrapped(middle + self._some(self._comments, self._links))
@@ -47,8 +49,8 @@ class _Site:
         return f"<html><head><title>{self._label()}</title></head><body>{body}</body></html>"
 
     def _article(self) -> str:
-        headline = f"<h1>{self._kept(self._label(9))}</h1>" if self._chance(0.8) else ""
-        if headline and self._style != _ANONYMOUS and self._chance(0.3):
+        headline = f"<h1>{self._kept(self._announcement(0.05) + self._label(9))}</h1>" if self._chance(0.8) else ""
+        if headline and self._chance(0.25):
             byline = f'<p class="byline">{self._label()}</p>' * self._chance(0.5)
             header = self._region("header", "header", headline + byline)
             return self._region("article", "article", header + self._body())
@@ -60,8 +62,9 @@ class _Site:
 
     def _body(self) -> str:
         count = self._random.choice((1, 2, 3, 5, 8, 12)) + 2 * (self._style == _ANONYMOUS)
-        if self._chance(0.1):
-            return "".join(f"<div>{self._prose()}</div>" for _ in range(count))
+        if self._chance(0.25):
+            box = self._random.choice(("<div>{}</div>", '<div class="part"><p>{}</p></div>'))
+            return "".join(box.format(self._prose()) for _ in range(count))
         if self._chance(0.05):
             return self._kept(sentences(self._random, 4, 12))
         kinds = self._random.choices((self._paragraph, self._structure, self._interruption), (7, 2, 1.5), k=count - 1)
@@ -71,7 +74,8 @@ class _Site:
         return f"<p>{self._prose()}</p>"
 
     def _prose(self) -> str:
-        text = self._kept(self._label() if self._chance(0.2) else sentences(self._random, 1, 6))
+        text = self._label() if self._chance(0.2) else sentences(self._random, 1, 6)
+        text = self._kept(self._announcement(0.03) + text)
         cut = self._random.choice((0, len(text) // 2, len(text) * 9 // 10))
         return f'{text[:cut]}<a href="#">{text[cut:]}</a>' if self._chance(0.15) else text
 
@@ -120,7 +124,8 @@ class _Site:
         return self._region("nav", "aside", self._link_list(2))
 
     def _links(self) -> str:
-        return self._region("div", "aside", f"<h3>{self._label()}</h3>" * self._chance(0.5) + self._link_list(9))
+        heading = f"<h3>{self._announcement()}{self._label()}</h3>" * self._chance(0.5)
+        return self._region("div", "aside", heading + self._link_list(9))
 
     def _link_list(self, most_words: int) -> str:
         links = [f'<a href="#">{self._label(most_words)}</a>' for _ in range(self._random.randint(3, 6))]
@@ -128,13 +133,14 @@ class _Site:
 
     def _notice(self) -> str:
         button = f"<button>{self._label(2)}</button>" * self._chance(0.5)
-        return self._region("div", "aside", f"<p>{sentences(self._random, 1, 3)}</p>{button}")
+        return self._region("div", "aside", f"<p>{self._announcement()}{sentences(self._random, 1, 3)}</p>{button}")
 
     def _advert(self) -> str:
-        return self._region("div", "aside", sentences(self._random, 1, 2) + "<a>more</a>" * self._chance(0.4))
+        text = self._announcement() + sentences(self._random, 1, 2)
+        return self._region("div", "aside", text + "<a>more</a>" * self._chance(0.4))
 
     def _sidebar(self) -> str:
-        blurb = f"<h3>{self._label()}</h3><p>{sentences(self._random, 1, 4)}</p>"
+        blurb = f"<h3>{self._announcement()}{self._label()}</h3><p>{sentences(self._random, 1, 4)}</p>"
         return self._region("aside", "aside", blurb + self._some(self._links, self._advert))
 
     def _form(self) -> str:
@@ -143,8 +149,8 @@ class _Site:
 
     def _comments(self) -> str:
         tag, name = self._random.choice(("div", "div", "li", "article")), invented_word(self._random)
-        tag, signed = "div" if self._style == _ANONYMOUS else tag, self._style == _ANONYMOUS or self._chance(0.6)
-        comments = f"<h3>{self._label()}</h3>" * self._chance(0.7)
+        tag, signed = "div" if self._style == _ANONYMOUS else tag, self._chance(0.7)
+        comments = f"<h3>{self._announcement()}{self._label()}</h3>" * self._chance(0.7)
         for _ in range(self._random.randint(1, 5)):
             author = self._random.choice(("<div><a>{}</a></div>", "<b>{}</b>", "<div>{}</div>")).format(self._label(2))
             text = f"<p>{sentences(self._random, 1, 6)}</p>"
@@ -179,6 +185,9 @@ class _Site:
     def _label(self, most_words: int = 3) -> str:
         return f"{invented_word(self._random).capitalize()} {words(self._random, 0, most_words - 1)}".strip()
 
+    def _announcement(self, probability: float = 0.5) -> str:
+        return f"{self._random.choice(HINT_WORDS['aside']).capitalize()}: " * self._chance(probability)
+
     def _kept(self, text: str) -> str:
         self.lines.append(text)
         return text

@@ -34,6 +34,8 @@ PAGES = {
     f"<div>{MENU}</div><div><h2>Flood</h2><p>{STORY}</p><p>Yes.</p><p>{STORY}</p></div><div>Copyright 2020</div>": (
         f"Flood\n{STORY}\nYes.\n{STORY}"
     ),
+    f"<div class=a1>{MENU}</div><div class=a2><h1>Flood</h1><div>{STORY}</div><div>{STORY}</div></div><div class=a3>"
+    f"{f'<div class=a4><span>Kim wrote</span><p>{CHATTER}</p></div>' * 4}</div>": f"Flood\n{STORY}\n{STORY}",
     f"<article><h1>Flood</h1><p>{STORY}</p><div class=comments>{f'<p>{CHATTER}</p>' * 500}</div>": f"Flood\n{STORY}",
     f"<nav>{MENU}</nav><article>{f'<p>{STORY}' * 20_000}</article>": "\n".join([STORY] * 20_000),
     f"{'<div>' * 5000}<p>{STORY} &#{'9' * 5000};": f"{STORY} �",
