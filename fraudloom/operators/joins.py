@@ -45,11 +45,6 @@ def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _filter_by_keys(rows, keys, "left_anti")
 
 
-def absent_from(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows whose key a much larger table lacks. A plain anti join would shuffle all keys of that table."""
-    return not_matching(rows, matching(table.select(key), rows.select(key)))
-
-
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Narrow rows, marked for broadcasting if their count allows it."""
     return F.broadcast(rows) if _is_small(rows) else rows

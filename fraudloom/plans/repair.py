@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fraudloom import filesystem, schemas
 from fraudloom.config import DEFAULTS, RiskConfig
-from fraudloom.operators.joins import absent_from
+from fraudloom.operators.joins import not_matching
 from fraudloom.operators.relational import stack
 from fraudloom.operators.revision import revised_signals
 from fraudloom.operators.scoring import as_score_table, risk_scores, scored_transactions, with_verdict
@@ -40,7 +40,7 @@ class RepairableScores:
         # Each stored row carries its former findings through the detectors, which spares joining them back on.
         stored = scored_transactions(self.scores.read(), findings.alias("former"))
         with Scratch(self.spark) as scratch:
-            added = scratch.keep(absent_from(late.select(*schemas.TRANSACTION), stored, "transaction_id"))
+            added = scratch.keep(not_matching(late.select(*schemas.TRANSACTION), self.scores.look_up(late)))
             signals = revised_signals(stack([stored, added]), added, scratch, self.config)
             differing = scratch.keep(with_verdict(signals, self.config.scoring).where(~findings.eqNullSafe(former)))
             changes = differing.where(~former["risk_score"].eqNullSafe(F.col("risk_score"))).select(

@@ -87,14 +87,15 @@ class KeyedTable:
         """The key, the date and some narrow ``columns`` of the rows that have one of the stored or cheap ``keys``.
 
         A large snapshot is not scanned for this. It gets an index of just these columns, partitioned by a hash of the
-        key, and only the partitions into which the keys fall are read.
+        key's first column, and only the partitions into which the keys fall are read. That column is all they need.
         """
         snapshot, changes = self._live(before)
         wanted = list(dict.fromkeys([*self.key, *columns, *filter(None, [self.dated_by])]))
         rows = self._snapshots.read(snapshot).select(*wanted, BATCH)
-        keys = keys.select(*(F.col(name).cast(rows.schema[name].dataType) for name in self.key))
+        given = [name for name in self.key if name in keys.columns]
+        keys = keys.select(*(F.col(name).cast(rows.schema[name].dataType) for name in given))
         if (buckets := self._snapshots.size_in_bytes(snapshot) // self.BYTES_PER_INDEX_BUCKET) > 1:
-            bucket = F.pmod(F.xxhash64(*self.key), F.lit(buckets))
+            bucket = F.pmod(F.xxhash64(self.key[0]), F.lit(buckets))
             index = rows.withColumn(_BUCKET, bucket).repartition(_BUCKET).sortWithinPartitions(_BUCKET, *self.key)
             path = filesystem.join(self._index_folder(*snapshot), "-".join([*wanted, str(buckets)]))
             if not filesystem.is_complete(self.spark, path):
@@ -115,7 +116,8 @@ class KeyedTable:
         stored = self._level(0).additions.append(rows, number)
         columns = [*self.key, *filter(None, [self.dated_by])]
         touched = stack(part.select(*columns) for part in (stored, withdrawn) if part is not None)
-        self._commit(self._stored_rows_of(touched, number), number)
+        outdated = self._stored_rows_of(touched, number) if self.dated_by else self.look_up(touched, before=number)
+        self._commit(outdated, number)
         return stored
 
     def merge(

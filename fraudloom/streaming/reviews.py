@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from fraudloom import schemas
 from fraudloom.operators import triage, validation
-from fraudloom.operators.joins import join_lookup, matching
 from fraudloom.operators.labels import report_matches
 from fraudloom.operators.relational import stack
 from fraudloom.scratch import Scratch
@@ -26,7 +25,7 @@ class DispositionStream(StreamJob):
         unseen = self.decisions.merge(accepted, ["decided_at"], scratch, number).stored
         parts = [unseen.withColumns({"first_decided_at": F.col("decided_at"), "decision_count": F.lit(1)})]
         if self.cases.exists(before=number):
-            parts.append(matching(self.cases.read(before=number), unseen.select("transaction_id").distinct()))
+            parts.append(self.cases.look_up(unseen.select("transaction_id").distinct(), parts[0].columns, number))
         cases = (
             stack(parts)
             .groupBy("transaction_id")
@@ -49,7 +48,7 @@ class ReportMatchStream(StreamJob):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.transactions = self._table("transactions", "transaction_id")
-        self.reports = self._table("reports", "report_id")
+        self.reports = self._table("reports", "transaction_id", "report_id")
         self.matches = self._table("matches", "report_id")
 
     def combine(self, *batches: DataFrame) -> DataFrame:
@@ -67,8 +66,7 @@ class ReportMatchStream(StreamJob):
         )
         due = reports.stored
         if self.reports.exists(before=number):
-            earlier, arrived_ids = self.reports.read(before=number), transactions.stored.select("transaction_id")
-            waiting = join_lookup(earlier, arrived_ids, "transaction_id", ["report_id"], "inner")
+            waiting = self.reports.look_up(transactions.stored, list(schemas.FRAUD_REPORTS), number)
             due = scratch.keep(stack([due, waiting]))
         concerned = self.transactions.look_up(due.select("transaction_id").distinct(), schemas.HEAD, number + 1)
         self.matches.upsert(report_matches(due, scratch.keep(concerned)), number, withdrawn=due)
