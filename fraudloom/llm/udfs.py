@@ -19,10 +19,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 def chunked_udf(
     transform: Callable[..., pa.Array], result_type: pa.DataType, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[..., Column]:
-    """An Arrow UDF that hands ``transform`` at most ``chunk_bytes`` of its arguments, or one larger row."""
+    """An Arrow UDF that hands ``transform`` at most ``chunk_bytes`` of its arguments, or one larger row.
 
-    def apply(*arguments: pa.Array) -> pa.Array:
-        return pa.concat_arrays([transform(*chunk) for chunk in _chunks(arguments, chunk_bytes)])
+    Each chunk's results go back at once, so neither Python nor the JVM holds those of a whole batch.
+    """
+
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for chunk in _chunks(batch if isinstance(batch, tuple) else [batch], chunk_bytes):
+                yield transform(*chunk)
 
     return F.arrow_udf(apply, from_arrow_type(result_type))
 
