@@ -19,7 +19,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fraudloom.operators.joins import broadcast_if_small
 from fraudloom.scratch import keep
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -81,7 +80,8 @@ def plan_mix(
     sources = keep(_with_targets(totals.withColumn("weight", weight), share, max_epochs).drop("source"))
     piles = piles.drop("source").join(sources, "key")
     blocks = _cut_into_blocks(_laid_end_to_end(sizes, piles, max_epochs, seed), block_words)
-    pieces = blocks.join(_schedule(sources, block_words), ["key", "block"])
+    # The schedule grows out of a few rows, so Spark would take it for small enough to broadcast.
+    pieces = blocks.join(_schedule(sources, block_words).hint("merge"), ["key", "block"])
     taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
     usage = sizes.join(piles, ["key", "pile"]).join(taken, "row", "left").fillna({"taken": 0})
     return Mix(
@@ -108,7 +108,7 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
         draws = draws.join(namesakes, "identity", "left").withColumn("turn", turn)
         rows = rows.withColumn("turn", F.row_number().over(same.orderBy(F.desc("document.text"))) - 1)
         keys.append("turn")
-    return rows.join(broadcast_if_small(keep(draws)), keys).orderBy("slot", "position").select("document.*")
+    return rows.join(keep(draws), keys).orderBy("slot", "position").select("document.*")
 
 
 def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
