@@ -1,7 +1,7 @@
 """Judging again only what a set of added or removed transactions can affect.
 
-Time is cut into *slots* as long as a change can reach. A user's changes in one slot concern only that slot and the two
-beside it, so changes that lie far apart do not pull in what is between them.
+Time is cut into *slots* at least as long as a change can reach. A user's changes in one slot concern at most that slot
+and the two beside it, so changes that lie far apart do not pull in what is between them.
 """
 
 from datetime import timedelta
@@ -19,7 +19,7 @@ from fraudloom.scratch import Scratch
 AFFECTED = "affected"
 
 # This bounds a user's slots by the calendar, however many transactions they have.
-_SHORTEST_SLOT = timedelta(hours=1)
+_SHORTEST_SLOT = timedelta(hours=6)
 
 
 def surroundings(
@@ -33,16 +33,17 @@ def surroundings(
     """
     time, length = F.col("transaction_timestamp"), max(reach, _SHORTEST_SLOT)
     slot, step = floor_to(time, length).alias("slot"), F.lit(length)
-    changed = changes.groupBy("user_id", slot).agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    changed = scratch.keep(changes.groupBy("user_id", slot).agg(F.min(time).alias("first"), F.max(time).alias("last")))
     here, first, last, never = F.col("slot"), F.col("first"), F.col("last"), F.lit(None)
-    around = (
-        _claim(here - step, first - step, never, never),
+    since, until = first - F.lit(reach), last + F.lit(reach)
+    around = F.array(
+        F.when(since < here, _claim(here - step, since, never, never)),
         _claim(here, here, first, never),
-        _claim(here + step, never, never, last + step),
+        F.when(until >= here + step, _claim(here + step, never, never, until)),
     )
-    claims = [changed.select("user_id", F.inline(F.array(*around)))]
+    claims = [changed.select("user_id", F.inline(around)).dropna(subset="slot")]
     if neighbours:
-        claims.append(_neighbour_claims(transactions.withColumn("slot", slot), changed, scratch))
+        claims.append(_neighbour_claims(transactions.withColumn("slot", slot), changed))
     place = F.struct("user_id", "slot").alias("place")
     widest = (F.min("needed_from"), F.min("affected_from"), F.max("affected_until"))
     wanted = stack(claims).groupBy(place).agg(*widest).toDF("place", "needed_from", "affected_from", "affected_until")
@@ -67,10 +68,10 @@ def _claim(slot: Column, needed_from: Column, affected_from: Column, affected_un
     return F.struct(slot, needed_from, affected_from, affected_until).cast(claim_type)
 
 
-def _neighbour_claims(slotted: DataFrame, changed: DataFrame, scratch: Scratch) -> DataFrame:
+def _neighbour_claims(slotted: DataFrame, changed: DataFrame) -> DataFrame:
     """The last transactions before each changed slot are needed, and the first ones after it are affected."""
     time = F.col("transaction_timestamp")
-    users = scratch.keep(changed.select("user_id").distinct())
+    users = changed.select("user_id").distinct()
     own = join_lookup(slotted, users, "user_id", ["transaction_id"], "inner").select("user_id", "slot", time)
     contents = F.min(time).alias("earliest"), F.max(time).alias("latest"), (F.count("first") > 0).alias("changed")
     slots = stack([own, changed]).groupBy("user_id", "slot").agg(*contents)

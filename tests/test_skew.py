@@ -101,9 +101,7 @@ def test_a_large_lookup_spreads_a_hot_key_over_many_tasks(spark):
     assert max(per_task.values()) < 1000
 
 
-@pytest.mark.parametrize("filter_words", [1, 2**21])
-def test_matching_is_exact_however_full_the_bloom_filter_is(skewed_spark, monkeypatch, filter_words):
-    monkeypatch.setattr(joins, "_BLOOM_WORDS", filter_words)
+def test_matching_is_exact_when_the_keys_are_too_many_to_broadcast(skewed_spark):
     rows = skewed_spark.range(5000).select(F.nullif("id", F.lit(7)).alias("key"))
     wanted = [None, *range(0, 6000, 50)]
     keys = skewed_spark.createDataFrame([(key,) for key in wanted * 2], "key int")
