@@ -3,7 +3,8 @@
 Copies count once. Every member of a band's bucket is first verified against the bucket's smallest alone, which settles
 a tight group of near copies in linear time. Members that are still outside their bucket's largest class then try a
 growing share of the others, and drop out as soon as they have joined it. Only those that never do are tried with all,
-so the classes are the same as if every two members of a bucket had been verified.
+so the classes are the same as if every two members of a bucket had been verified. The price is paid on a large
+cloud of texts that lie just beyond the limit from each other: there, the work grows with the square of its size.
 """
 
 import math
