@@ -25,7 +25,7 @@ SAMPLES = 64
 MAX_EDIT_SHARE = 0.02
 
 _RECORD = np.dtype([("length", ">u4"), ("samples", np.uint8, (WALKS, SAMPLES))])
-_COMPARISON = pa.struct({"likeness": pa.float64(), "is_candidate": pa.bool_(), "distance": pa.int64()})
+_COMPARISONS = pa.list_(pa.struct({"likeness": pa.float64(), "is_candidate": pa.bool_(), "distance": pa.int64()}))
 # The coins repeat after this many steps. Symbols run from 1 to 255; 0 is what a walk writes once its text has ended.
 _PERIOD = 4096
 _SYMBOLS = 256
@@ -50,25 +50,30 @@ class Embedding(NamedTuple):
         return chunked_udf(lambda prints: pa.array(self._band_keys(_records(prints)), lists), lists)(fingerprint)
 
     def compare(
-        self, one: tuple[Column, Column], other: tuple[Column, Column], max_edit_share: float = MAX_EDIT_SHARE
+        self, one: tuple[Column, Column], *others: tuple[Column, Column], max_edit_share: float = MAX_EDIT_SHARE
     ) -> Column:
-        """For two pairs of text and fingerprint: ``likeness``, ``is_candidate`` and ``distance``.
+        """For a text and its fingerprint: ``likeness``, ``is_candidate`` and ``distance`` to each other such pair.
 
         Likeness is the share of equal samples in the walk that agrees best, and 1 for two empty texts. Candidates
         share a band. Their distance is verified, and given if it is at most that share of the longer text.
         """
 
-        def judge(texts: pa.Array, prints: pa.Array, other_texts: pa.Array, other_prints: pa.Array) -> pa.Array:
-            records, others = _records(prints), _records(other_prints)
-            keys = zip(self._band_keys(records), self._band_keys(others))
+        def judge(texts: pa.Array, prints: pa.Array, other_texts: pa.Array, other_prints: pa.Array) -> Iterator[tuple]:
+            records, other_records = _records(prints), _records(other_prints)
+            keys = zip(self._band_keys(records), self._band_keys(other_records))
             candidates = [not set(own.tolist()).isdisjoint(theirs.tolist()) for own, theirs in keys]
             distances = [
                 verified_distance(text.as_py(), other_text.as_py(), max_edit_share) if is_candidate else None
                 for text, other_text, is_candidate in zip(texts, other_texts, candidates)
             ]
-            return pa.array(zip(_likeness(records, others).tolist(), candidates, distances), _COMPARISON)
+            return zip(_likeness(records, other_records).tolist(), candidates, distances)
 
-        return chunked_udf(judge, _COMPARISON, 2**24)(readable(one[0]), one[1], readable(other[0]), other[1])
+        def judge_all(texts: pa.Array, prints: pa.Array, *rest: pa.Array) -> pa.Array:
+            verdicts = (judge(texts, prints, *other) for other in zip(rest[::2], rest[1::2]))
+            return pa.array(map(list, zip(*verdicts)), _COMPARISONS)
+
+        columns = (column for text, fingerprint in (one, *others) for column in (readable(text), fingerprint))
+        return chunked_udf(judge_all, _COMPARISONS, 2**24)(*columns)
 
     def _band_keys(self, records: np.ndarray) -> list[np.ndarray]:
         """A band hashes the first samples, in a shared random order, among those that lie inside the text.

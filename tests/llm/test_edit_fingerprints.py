@@ -53,8 +53,8 @@ def test_likeness_falls_with_the_edits_and_only_close_pairs_are_verified(spark):
     pairs = [(text, text), (text, text + "x"), (text, text[:1024] + unrelated[:1024]), (text, unrelated), (None, "")]
     embedding = Embedding()
     sides = [(F.col(name), embedding.fingerprint(F.col(name))) for name in ("one", "other")]
-    rows = spark.createDataFrame(pairs, "one string, other string").select(embedding.compare(*sides).alias("result"))
-    same, longer, half, different, blank = rows.select("result.*").collect()
+    rows = spark.createDataFrame(pairs, "one string, other string").select(F.inline(embedding.compare(*sides)))
+    same, longer, half, different, blank = rows.collect()
     assert same == blank == (1.0, True, 0)
     assert longer.likeness > 0.9 and longer.distance == 1
     assert 0.4 < half.likeness < 0.7 and half.distance is None
