@@ -1,96 +1,161 @@
 """Classes of documents that lie within a small edit distance, found through the bands of their fingerprints.
 
-Copies count once. Every member of a band's bucket is first verified against the bucket's smallest alone, which settles
-a tight group of near copies in linear time. Members that are still outside their bucket's largest class then try a
-growing share of the others, and drop out as soon as they have joined it. Only those that never do are tried with all,
-so the classes are the same as if every two members of a bucket had been verified. The price is paid on a large
-cloud of texts that lie just beyond the limit from each other: there, the work grows with the square of its size.
+Copies count once. Texts that shared bands connect form a *neighbourhood*, and only such texts are ever shuffled. A task
+gets a bounded *slice* of a neighbourhood, verifies those of its texts that share a band and are not yet connected, and
+passes on a spanning forest. So no candidate pair becomes a row.
+
+Most neighbourhoods fit one slice. A larger one is sliced in two ways, which connects a tight group of near copies in
+linear time. The slices of whatever then lies outside its largest class meet all its slices in *tiles* of two, so the
+classes are the same as if every two texts with a common band had been verified. That work is the product of the
+outsiders and the neighbourhood: quadratic for a cloud of texts that lie just beyond the limit from each other.
 """
 
-import math
-from itertools import pairwise
+from collections.abc import Iterator
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.llm.edit_fingerprints import MAX_EDIT_SHARE, Embedding, verified_distance
-from fraudloom.llm.udfs import chunked_udf, readable
-from fraudloom.operators.components import connected_components, with_least_neighbour
+from fraudloom.llm.edit_distance import BEYOND, EditDistances
+from fraudloom.llm.edit_fingerprints import MAX_EDIT_SHARE, Embedding
+from fraudloom.llm.forests import Forest
+from fraudloom.llm.udfs import readable
+from fraudloom.operators.components import connected_components
 from fraudloom.operators.joins import join_lookup, matching
 from fraudloom.scratch import Scratch, keep
 
-# Each pass tries this many times the partners of the pass before.
-_GROWTH = 16
+SLICE_BYTES = 2**21
+
+# A text counts as this much longer for its bands, which also bounds the number of short texts in a slice.
+_BAND_BYTES = 1024
+_PAIRS_AT_ONCE = 8192
 
 
 def edit_duplicate_classes(
-    documents: DataFrame, embedding: Embedding = Embedding(), max_edit_share: float = MAX_EDIT_SHARE
+    documents: DataFrame,
+    embedding: Embedding = Embedding(),
+    max_edit_share: float = MAX_EDIT_SHARE,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``class_id``, the smallest id that verified links lead to.
 
-    A null text counts as empty. Rows that share an id share a class, and a row without one only joins its exact copies.
+    Every row is placed by its text alone, and a null text counts as empty. Rows without an id link others but give no
+    class its id. ``slice_bytes`` decides only how the work is divided.
     """
-    texts = documents.select(F.col("doc_id").alias("id"), readable(F.col("text")).alias("text"))
-    digest, fingerprint = F.unhex(F.sha2("text", 256)), embedding.fingerprint(F.col("text"))
-    rows = keep(texts.select("id", digest, fingerprint).toDF("doc_id", "digest", "fingerprint"))
+    text = readable(F.col("text"))
+    texts = documents.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))
+    rows = keep(texts.select("doc_id", "digest", embedding.fingerprint(F.col("text")).alias("fingerprint")))
     with Scratch(documents.sparkSession) as scratch:
-        distinct = scratch.keep(rows.groupBy("digest", "fingerprint").agg(F.min("doc_id").alias("id")).dropna())
-        entries = distinct.select(F.explode(embedding.bands(F.col("fingerprint"))), "id").toDF("node", "neighbour")
-        led = with_least_neighbour(scratch.keep(entries)).select("node", "neighbour", "least")
-        members = scratch.keep(led.toDF("band", "id", "leader").where(F.col("id") != F.col("leader")))
-        candidates = members.select(F.explode(F.array("id", "leader")).alias("id")).distinct()
-        texts = scratch.keep(matching(texts, candidates).distinct())
-
-        def verified(pairs: DataFrame) -> DataFrame:
-            return scratch.keep(_close_pairs(pairs, texts, max_edit_share))
-
-        classes = connected_components(verified(members.select("id", "leader")))
-        for low, high in pairwise(_partner_shares(members)):
-            members = _in_divided_buckets(members.select("band", "id"), classes, scratch)
-            if members.isEmpty():
-                break
-            classes = connected_components(classes.union(verified(_outsiders_with_partners(members, low, high))))
-        by_digest = keep(_with_class(distinct, classes).select("digest", "class_id"))
+        copies = rows.groupBy("digest", "fingerprint").agg(F.min("doc_id").alias("first"))
+        distinct = scratch.keep(copies.withColumn("node", F.monotonically_increasing_id()))
+        placed = scratch.keep(distinct.drop("first").join(_neighbourhoods(distinct, embedding, scratch), "node"))
+        wanted = matching(texts.drop("doc_id"), placed.select("digest")).dropDuplicates(["digest"])
+        members = wanted.join(placed, "digest", "left").withColumn("bytes", F.octet_length("text") + _BAND_BYTES)
+        classes = _Search(embedding, max_edit_share, slice_bytes).classes(scratch.keep(members), scratch)
+        rooted = scratch.keep(_with_root(distinct.drop("fingerprint"), classes))
+        class_ids = scratch.keep(rooted.groupBy("root").agg(F.min("first").alias("class_id")))
+        by_digest = keep(join_lookup(rooted, class_ids, "root", ["node"], "inner").select("digest", "class_id"))
     return join_lookup(rows, by_digest, "digest", ["doc_id"], "left").select("doc_id", "class_id")
 
 
-def _partner_shares(members: DataFrame) -> list[float]:
-    """From 0 to 1, with a first step that gives the largest bucket only a few partners."""
-    largest = members.groupBy("band").count().agg(F.max("count")).first()[0] or 1
-    return [0, *(_GROWTH**-step for step in range(int(math.log(largest, _GROWTH)), -1, -1))]
-
-
-def _in_divided_buckets(members: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members of the buckets that hold several classes, each with its own class and its bucket's largest."""
-    placed = scratch.keep(_with_class(members, classes))
-    largest = F.max(F.struct("count", "class_id"))["class_id"].alias("main_class")
-    buckets = placed.groupBy("band", "class_id").count().groupBy("band").agg(largest, F.count("*").alias("classes"))
-    divided = scratch.keep(buckets.where(F.col("classes") > 1).drop("classes"))
-    return scratch.keep(join_lookup(placed, divided, "band", ["id"], "inner"))
-
-
-def _outsiders_with_partners(members: DataFrame, low: float, high: float) -> DataFrame:
-    draw = F.shiftrightunsigned(F.xxhash64("id"), 11) / 2**53
-    partners = members.where((low <= draw) & (draw < high)).select("band", "id", "class_id")
-    outsiders = members.where(F.col("class_id") != F.col("main_class"))
-    met = outsiders.join(partners.toDF("band", "partner", "partner_class"), "band")
-    return met.where(F.col("class_id") != F.col("partner_class")).select("id", "partner")
-
-
-def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    joined = join_lookup(rows, classes.toDF("id", "class_id"), "id", rows.columns, "left")
-    return joined.withColumn("class_id", F.coalesce("class_id", "id"))
-
-
-def _close_pairs(pairs: DataFrame, texts: DataFrame, max_edit_share: float) -> DataFrame:
-    """The distinct pairs of ids whose texts are close enough. They are spread by pair, since one id may be in most."""
-
-    def distances(ones: pa.Array, others: pa.Array) -> pa.Array:
-        both = zip(ones.to_pylist(), others.to_pylist())
-        return pa.array([verified_distance(one, other, max_edit_share) for one, other in both], pa.int64())
-
-    ordered = pairs.select(F.greatest(*pairs.columns).alias("one"), F.least(*pairs.columns).alias("other")).distinct()
-    beside = ordered.join(texts.toDF("other", "other_text"), "other").join(texts.toDF("one", "text"), "one")
-    spread = beside.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "one", "other")
-    return spread.where(chunked_udf(distances, pa.int64())("text", "other_text").isNotNull()).select("one", "other")
+class _Search(NamedTuple):
+    """The verification inside neighbourhoods. A row is tried with those whose ``slice`` is its ``partner``."""
+
+    embedding: Embedding
+    max_edit_share: float
+    slice_bytes: int
+
+    def classes(self, members: DataFrame, scratch: Scratch) -> DataFrame:
+        """The connected components of the verified links among the members."""
+        sizes = scratch.keep(members.groupBy("neighbourhood").agg(self._slices(F.sum("bytes")).alias("slices")))
+        sized = join_lookup(members, sizes, "neighbourhood", ["node"], "left")
+        classes = connected_components(scratch.keep(self._links(_in_single_slices(sized))))
+        is_large = F.col("slices") > 1
+        if sizes.where(is_large).isEmpty():
+            return classes
+        tiled = self._outsiders_with_all(_with_root(sized.where(is_large), classes), scratch)
+        return connected_components(classes.union(scratch.keep(self._links(tiled))))
+
+    def _slices(self, size: Column) -> Column:
+        return F.ceil(size / self.slice_bytes)
+
+    def _outsiders_with_all(self, members: DataFrame, scratch: Scratch) -> DataFrame:
+        """The first ``outer`` slices hold the outsiders and meet all; the ``inner`` ones hold the largest class."""
+        class_sizes = members.groupBy("neighbourhood", "root").agg(F.sum("bytes").alias("bytes"))
+        layouts = class_sizes.groupBy("neighbourhood").agg(
+            F.max_by("root", "bytes").alias("largest"),
+            self._slices(F.max("bytes")).alias("inner"),
+            self._slices(F.sum("bytes") - F.max("bytes")).alias("outer"),
+        )
+        inner, outer, draw = F.col("inner"), F.col("outer"), F.xxhash64("node")
+        is_outsider = F.col("root") != F.col("largest")
+        return (
+            join_lookup(members, scratch.keep(layouts), "neighbourhood", ["node"], "left")
+            .where(F.zeroifnull(outer) > 0)
+            .withColumn("slice", F.when(is_outsider, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner)))
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), outer + F.when(is_outsider, inner).otherwise(0) - 1)))
+        )
+
+    def _links(self, sliced: DataFrame) -> DataFrame:
+        """Pairs of roots that belong together. Small tiles are packed into bundles of about one slice."""
+
+        def verify(tiles: pa.Table) -> pa.Table:
+            return self._verified_forest(tiles.sort_by("tile"))
+
+        spark = sliced.sparkSession
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+        bundles = tasks + (sliced.agg(self._slices(F.sum("bytes"))).first()[0] or 0)
+        tile = F.xxhash64("neighbourhood", F.least("slice", "partner"), F.greatest("slice", "partner"))
+        tiled = sliced.select(tile.alias("tile"), "slice", "partner", "root", "fingerprint", "text")
+        bundled = tiled.withColumn("bundle", F.pmod("tile", F.lit(bundles))).repartition(tasks, "bundle")
+        return bundled.groupBy("bundle").applyInArrow(verify, "node long, component long")
+
+    def _verified_forest(self, tiles: pa.Table) -> pa.Table:
+        forest, texts = Forest(tiles["root"].to_numpy()), EditDistances(tiles["text"].to_pylist())
+        for ones, others in _unconnected_candidates(tiles, self.embedding.band_keys(tiles["fingerprint"]), forest):
+            close = texts.within_share(ones, others, self.max_edit_share) != BEYOND
+            forest.unite(forest.nodes[ones[close]], forest.nodes[others[close]])
+        return forest.links("node", "component")
+
+
+def _neighbourhoods(distinct: DataFrame, embedding: Embedding, scratch: Scratch) -> DataFrame:
+    """Each ``node`` that shares a band with another, and its ``neighbourhood``."""
+    entries = scratch.keep(distinct.select("node", F.explode(embedding.bands(F.col("fingerprint"))).alias("band")))
+    buckets = entries.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
+    shared = scratch.keep(buckets.where(F.col("size") > 1).drop("size"))
+    followers = connected_components(join_lookup(entries, shared, "band", ["node"], "inner").select("node", "leader"))
+    leaders = followers.withColumn("node", F.col("component")).distinct()
+    return followers.union(leaders).toDF("node", "neighbourhood")
+
+
+def _in_single_slices(members: DataFrame) -> DataFrame:
+    """Each member in a slice that meets only itself, and in a second such slice if its neighbourhood has several."""
+    ways = F.sequence(F.lit(0), (F.col("slices") > 1).cast("int"))
+    own = F.col("way") * F.col("slices") + F.pmod(F.xxhash64("node", "way"), "slices")
+    return members.withColumn("way", F.explode(ways)).withColumns({"root": F.col("node"), "slice": own, "partner": own})
+
+
+def _with_root(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    joined = join_lookup(rows, classes.toDF("node", "root"), "node", ["node"], "left")
+    return joined.withColumn("root", F.coalesce("root", "node"))
+
+
+def _unconnected_candidates(tiles: pa.Table, band_keys: list[np.ndarray], forest: Forest) -> Iterator[np.ndarray]:
+    """Batches of the pairs of rows that meet, share a band, and are still apart in the forest when their turn comes."""
+    tile, own_slice, partner = (tiles[name].to_numpy() for name in ("tile", "slice", "partner"))
+    width = max(map(len, band_keys))
+    keys, buckets = np.unique([np.resize(own, width) for own in band_keys], return_inverse=True)
+    is_own, batch, waiting = np.zeros(len(keys), bool), [], 0
+    for row, tile_end in enumerate(np.searchsorted(tile, tile, "right")):
+        others = row + 1 + np.flatnonzero(own_slice[row + 1 : tile_end] == partner[row])
+        others = others[forest.roots[forest.nodes[others]] != forest.roots[forest.nodes[row]]]
+        is_own[buckets[row]] = True
+        others = others[is_own[buckets[others]].any(axis=1)]
+        is_own[buckets[row]] = False
+        batch.append(np.array([np.full_like(others, row), others]))
+        waiting += len(others)
+        if waiting >= _PAIRS_AT_ONCE or row == len(tile) - 1:
+            yield np.hstack(batch)
+            batch, waiting = [], 0

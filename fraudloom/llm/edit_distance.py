@@ -1,38 +1,89 @@
-"""The exact edit distance of two texts that are nearly alike, in time that depends mostly on how much they differ."""
+"""Exact edit distances of texts that are nearly alike, in time that depends mostly on how much they differ.
+
+For one edit after another, this finds how far each diagonal of the distance table can be followed (Ukkonen, 1985).
+Many pairs advance together, and their characters are compared a machine word at a time.
+"""
+
+from collections.abc import Sequence
 
 import numpy as np
 
 from fraudloom.llm.udfs import code_points
 
+BEYOND = -1
+
 _UNREACHED = -(2**40)
-_COMPARISONS_AT_ONCE = 2**20
-
-
-def bounded_edit_distance(one: str, other: str, limit: int) -> int | None:
-    """The Levenshtein distance in code points, or None if it exceeds ``limit``.
-
-    For one edit after another, this finds how far each diagonal of the distance table can be followed (Ukkonen, 1985).
-    """
-    if one == other:
-        return 0
-    goal = len(other) - len(one)
-    if abs(goal) > limit:
-        return None
-    rows, columns = np.append(code_points(one), -1), np.append(code_points(other), -2)
-    reach = np.zeros(1, np.int64)
-    for edits in range(limit + 1):
-        diagonals = np.arange(-edits, edits + 1)
-        reach = np.minimum(reach, np.minimum(len(one), len(other) - diagonals))
-        sliding, width = np.flatnonzero((reach >= 0) & (reach + diagonals >= 0)), 1
+_CELLS_AT_ONCE = 2**15
+
+
+class EditDistances:
+    """Levenshtein distances, in code points, among some texts. Pairs are given by their places in that list."""
+
+    def __init__(self, texts: Sequence[str]) -> None:
+        self._lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        self._starts = self._lengths.cumsum() - self._lengths
+        points = code_points("".join([*texts, "\0" * 8]))
+        symbols = points.astype(np.min_scalar_type(points.max()))
+        self._per_word = 8 // symbols.itemsize
+        # For each place, the word that holds the characters from there on.
+        self._words = np.ndarray(len(symbols) - 7, "<u8", symbols, strides=symbols.itemsize).copy()
+
+    def within_share(self, ones: np.ndarray, others: np.ndarray, max_edit_share: float) -> np.ndarray:
+        """Each pair's distance, or ``BEYOND`` if it exceeds that share of the longer text."""
+        longer = np.maximum(self._lengths[ones], self._lengths[others])
+        return self.within(ones, others, (max_edit_share * longer).astype(np.int64))
+
+    def within(self, ones: np.ndarray, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Each pair's distance, or ``BEYOND`` if it exceeds the pair's limit."""
+        growth = self._lengths[others] - self._lengths[ones]
+        shorter, longer = np.where(growth >= 0, [ones, others], [others, ones])
+        distances = np.full(len(ones), BEYOND)
+        waiting = np.lexsort((np.abs(growth), -limits))
+        waiting = waiting[np.abs(growth[waiting]) <= limits[waiting]]
+        while len(waiting):
+            part, waiting = np.split(waiting, [_CELLS_AT_ONCE // (limits[waiting[0]] + 1) + 1])
+            distances[part] = self._follow_diagonals(shorter[part], longer[part], limits[part])
+        return distances
+
+    def _follow_diagonals(self, ones: np.ndarray, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """``reach`` has a column for each undecided pair, and a row for each diagonal that may lead one to its goal."""
+        distances, goals = np.full(len(ones), BEYOND), self._lengths[others] - self._lengths[ones]
+        pairs, reach, lowest = np.arange(len(ones)), np.zeros((1, len(ones)), np.int64), 0
+        for edits in range(limits.max() + 1):
+            one, other, goal, spare = ones[pairs], others[pairs], goals[pairs], limits[pairs] - edits
+            low, high = max(lowest, (goal - spare).min()), (goal + spare).max()
+            reach = reach[low - lowest : high - lowest + 1]
+            diagonals = low + np.arange(len(reach))[:, None]
+            ends = np.minimum(self._lengths[one], self._lengths[other] - diagonals)
+            reach = np.minimum(reach, ends)
+            left, right = self._starts[one] + reach, self._starts[other] + diagonals + reach
+            reach += self._agreement(left.ravel(), right.ravel(), (ends - reach).ravel()).reshape(reach.shape)
+            arrived = ((diagonals == goal) & (reach == ends)).any(axis=0)
+            distances[pairs[arrived]] = edits
+            undecided = ~arrived & (spare > 0)
+            if not undecided.any():
+                break
+            pairs, lowest = pairs[undecided], low - 1
+            padded = np.full((len(reach) + 4, len(pairs)), _UNREACHED)
+            padded[2:-2] = reach.compress(undecided, axis=1)
+            reach = np.maximum(padded[:-2], np.maximum(padded[1:-1], padded[2:]) + 1)
+        return distances
+
+    def _agreement(self, left: np.ndarray, right: np.ndarray, room: np.ndarray) -> np.ndarray:
+        """How many characters agree from each two places on, at most ``room``. Long runs are taken in growing steps."""
+        agreed = np.minimum(self._agreement_in_word(left, right), room)
+        sliding, width = np.flatnonzero(agreed == self._per_word), 2
         while len(sliding):
-            width = max(min(4 * width, _COMPARISONS_AT_ONCE // len(sliding)), 1)
-            places = reach[sliding, None] + np.arange(width)
-            same = rows.take(places, mode="clip") == columns.take(places + diagonals[sliding, None], mode="clip")
-            goes_on = same.all(axis=1)
-            reach[sliding] += np.where(goes_on, width, same.argmin(axis=1))
-            sliding = sliding[goes_on]
-        if abs(goal) <= edits and reach[goal + edits] == len(one):
-            return edits
-        padded = np.concatenate(([_UNREACHED] * 2, reach, [_UNREACHED] * 2))
-        reach = np.maximum(padded[:-2], np.maximum(padded[1:-1], padded[2:]) + 1)
-    return None
+            width = max(min(4 * width, _CELLS_AT_ONCE // len(sliding)), 1)
+            ahead = agreed[sliding, None] + self._per_word * np.arange(width)
+            counts = self._agreement_in_word(left[sliding, None] + ahead, right[sliding, None] + ahead)
+            is_whole = counts == self._per_word
+            goes_on = is_whole.all(axis=1)
+            last = np.arange(len(sliding)), np.where(goes_on, width - 1, is_whole.argmin(axis=1))
+            agreed[sliding] = np.minimum(ahead[last] + counts[last], room[sliding])
+            sliding = sliding[goes_on & (agreed[sliding] < room[sliding])]
+        return agreed
+
+    def _agreement_in_word(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        differing = self._words.take(left, mode="clip") ^ self._words.take(right, mode="clip")
+        return np.bitwise_count(~differing & (differing - 1)) // (64 // self._per_word)

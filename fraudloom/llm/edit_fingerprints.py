@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from fraudloom.llm.edit_distance import bounded_edit_distance
+from fraudloom.llm.edit_distance import BEYOND, EditDistances
 from fraudloom.llm.udfs import chunked_udf, code_points, map_texts, readable
 
 WALKS = 4
@@ -47,7 +47,7 @@ class Embedding(NamedTuple):
     def bands(self, fingerprint: Column) -> Column:
         """The keys of the buckets in which a text meets its candidates."""
         lists = pa.list_(pa.int64())
-        return chunked_udf(lambda prints: pa.array(self._band_keys(_records(prints)), lists), lists)(fingerprint)
+        return chunked_udf(lambda prints: pa.array(self.band_keys(prints), lists), lists)(fingerprint)
 
     def compare(
         self, one: tuple[Column, Column], *others: tuple[Column, Column], max_edit_share: float = MAX_EDIT_SHARE
@@ -59,14 +59,10 @@ class Embedding(NamedTuple):
         """
 
         def judge(texts: pa.Array, prints: pa.Array, other_texts: pa.Array, other_prints: pa.Array) -> Iterator[tuple]:
-            records, other_records = _records(prints), _records(other_prints)
-            keys = zip(self._band_keys(records), self._band_keys(other_records))
+            keys = zip(self.band_keys(prints), self.band_keys(other_prints))
             candidates = [not set(own.tolist()).isdisjoint(theirs.tolist()) for own, theirs in keys]
-            distances = [
-                verified_distance(text.as_py(), other_text.as_py(), max_edit_share) if is_candidate else None
-                for text, other_text, is_candidate in zip(texts, other_texts, candidates)
-            ]
-            return zip(_likeness(records, other_records).tolist(), candidates, distances)
+            distances = _verified_distances(texts, other_texts, np.flatnonzero(candidates), max_edit_share)
+            return zip(_likeness(_records(prints), _records(other_prints)).tolist(), candidates, distances)
 
         def judge_all(texts: pa.Array, prints: pa.Array, *rest: pa.Array) -> pa.Array:
             verdicts = (judge(texts, prints, *other) for other in zip(rest[::2], rest[1::2]))
@@ -75,12 +71,12 @@ class Embedding(NamedTuple):
         columns = (column for text, fingerprint in (one, *others) for column in (readable(text), fingerprint))
         return chunked_udf(judge_all, _COMPARISONS, 2**24)(*columns)
 
-    def _band_keys(self, records: np.ndarray) -> list[np.ndarray]:
+    def band_keys(self, fingerprints: pa.Array) -> list[np.ndarray]:
         """A band hashes the first samples, in a shared random order, among those that lie inside the text.
 
         A text that nearly fills its samples also gets the bands of twice the spacing, which a slightly longer one has.
         """
-        random = np.random.default_rng([self.seed, 1])
+        records, random = _records(fingerprints), np.random.default_rng([self.seed, 1])
         order = random.random((WALKS * self.bands_per_walk, SAMPLES))
         factors = random.integers(2**64, size=(len(order), self.band_width + 1), dtype=np.uint64)
         is_beyond = np.arange(SAMPLES) >= np.arange(SAMPLES + 1)[:, None, None]
@@ -99,9 +95,12 @@ class Embedding(NamedTuple):
         return [row if wide else row[: len(order)] for row, wide in zip(both, nearly_full)]
 
 
-def verified_distance(one: str, other: str, max_edit_share: float) -> int | None:
-    """The edit distance, if it is at most that share of the longer text."""
-    return bounded_edit_distance(one, other, int(max_edit_share * max(len(one), len(other))))
+def _verified_distances(ones: pa.Array, others: pa.Array, rows: np.ndarray, max_edit_share: float) -> list[int | None]:
+    """The edit distances in the given rows, where they are at most that share of the longer text."""
+    texts = EditDistances([*ones.take(rows).to_pylist(), *others.take(rows).to_pylist()])
+    distances, places = np.full(len(ones), BEYOND), np.arange(len(rows))
+    distances[rows] = texts.within_share(places, places + len(rows), max_edit_share)
+    return [None if distance == BEYOND else distance for distance in distances.tolist()]
 
 
 def _fingerprints(texts: list[str], seed: int) -> Iterator[bytes]:

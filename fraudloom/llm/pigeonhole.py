@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudloom.llm.forests import Forest
 from fraudloom.operators.joins import join_lookup
 from fraudloom.scratch import Scratch
 
@@ -218,29 +219,19 @@ def _in_tiles(entries: DataFrame, max_slice_rows: int, scratch: Scratch) -> Data
 
 def _verified_forest(entries: pa.Table, max_distance: int) -> pa.Table:
     """Verify each probe against its tile's smaller members, and tie all that are connected to their smallest."""
-    values, node = np.unique(entries["fingerprint"].to_numpy(), return_inverse=True)
+    forest = Forest(entries["fingerprint"].to_numpy())
+    values, node = forest.labels, forest.nodes
     tile_start = np.unique(entries["tile"].to_numpy(), return_inverse=True)[1] * len(values)
     is_probe = entries["is_probe"].to_numpy()
     members, probes = (np.sort((tile_start + node)[side]) for side in (~is_probe, is_probe))
     first = np.searchsorted(members, probes - probes % len(values))
     counts = np.searchsorted(members, probes) - first
     members, probes, bits = members % len(values), probes % len(values), values.view(np.uint64)
-    root = np.arange(len(values))
     cuts = np.searchsorted(counts.cumsum(), np.arange(_ROWS_AT_ONCE, counts.sum(), _ROWS_AT_ONCE))
     for part in np.split(np.arange(len(probes)), cuts):
         sizes = counts[part]
         one = probes[part].repeat(sizes)
         other = members[np.arange(len(one)) + (first[part] - sizes.cumsum() + sizes).repeat(sizes)]
         near = np.bitwise_count(bits[one] ^ bits[other]) <= max_distance
-        _unite(root, one[near], other[near])
-    linked = root != np.arange(len(values))
-    return pa.table({"fingerprint": values[linked], "other": values[root[linked]]})
-
-
-def _unite(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
-    """Merge the groups of each pair. Before and after, ``root`` holds the smallest node of every node's group."""
-    while (apart := root[one] != root[other]).any():
-        one, other = root[one[apart]], root[other[apart]]
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(root, above := root[root]):
-            root[:] = above
+        forest.unite(one[near], other[near])
+    return forest.links("fingerprint", "other")

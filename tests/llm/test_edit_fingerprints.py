@@ -1,9 +1,12 @@
+from itertools import combinations
 from random import Random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fraudloom.llm.edit_classes import edit_duplicate_classes
-from fraudloom.llm.edit_distance import bounded_edit_distance
+from fraudloom.llm.edit_distance import BEYOND, EditDistances
 from fraudloom.llm.edit_fingerprints import SAMPLES, WALKS, Embedding, coins
 from tests.compare import records
 from tests.llm.corpus import ODD_TEXTS, document_table, documents, in_id_order, prose, with_clashing_columns
@@ -38,14 +41,19 @@ def test_fingerprints_sample_the_walks_over_whole_texts(spark):
     assert in_id_order(prints, "print") == [walked_step_by_step(text or "") for text in texts]
 
 
-def test_the_bounded_distance_equals_the_full_one(spark):
+@pytest.mark.parametrize("alphabet", ["ab😀", "ab漢", "abé", "a\0", "a"])
+def test_the_bounded_distance_equals_the_full_one(spark, alphabet):
     random = Random(0)
-    texts = ["".join(random.choices("ab😀", k=random.randint(0, 30))) for _ in range(400)]
+    texts = ["".join(random.choices(alphabet, k=random.randint(0, most))) for most in [30] * 400 + [900] * 20]
     pairs = [(text, edited(text, random.randint(0, 6), random)) for text in texts] + list(zip(texts, texts[1:]))
     measured = spark.createDataFrame(pairs, "one string, other string").select("*", F.levenshtein("one", "other"))
-    for one, other, distance in measured.collect():
-        for limit in (0, 3, 40):
-            assert bounded_edit_distance(one, other, limit) == (distance if distance <= limit else None)
+    ones, others, distances = zip(*measured.collect())
+    together, places = EditDistances([*ones, *others]), np.arange(len(pairs))
+    for limits in ([0], [3], [40], range(13)):
+        limits = np.resize(limits, len(pairs))
+        expected = np.where(distances <= limits, distances, BEYOND).tolist()
+        assert together.within(places, places + len(pairs), limits).tolist() == expected
+        assert [together.within(at, at + len(pairs), limits[at]).item() for at in places[:, None]] == expected
 
 
 def test_likeness_falls_with_the_edits_and_only_close_pairs_are_verified(spark):
@@ -80,5 +88,20 @@ def test_a_pair_is_linked_although_its_buckets_are_led_by_a_stranger(skewed_spar
     assert records(classes.orderBy("doc_id")) == [(None, 2), (1, 1), (2, 2), (3, 2), (4, 4), (5, 4), (5, 4)]
 
 
+def test_sliced_neighbourhoods_give_the_classes_of_all_verified_candidates(skewed_spark):
+    random, embedding, centre, tight = Random(2), Embedding(), prose(4)[:300], prose(5)[:300]
+    cloud = [edited(centre, random.randint(2, 7), random) for _ in range(120)]
+    texts = [*cloud, *(edited(tight, 1, random) for _ in range(40)), *ODD_TEXTS, *[cloud[7]] * 90]
+    corpus = documents(skewed_spark, texts)
+    bands = in_id_order(corpus.withColumn("bands", embedding.bands(embedding.fingerprint(F.col("text")))), "bands")
+    candidates = np.array([(a, b) for a, b in combinations(range(len(texts)), 2) if set(bands[a]) & set(bands[b])])
+    distances = EditDistances([text or "" for text in texts]).within_share(*candidates.T, 0.02)
+    expected = np.arange(len(texts))
+    for pair in candidates[distances != BEYOND]:
+        expected[expected == expected[pair].max()] = expected[pair].min()
+    assert 20 < len(set(expected[:120])) < 100
+    assert in_id_order(edit_duplicate_classes(corpus, slice_bytes=12_000), "class_id") == expected.tolist()
+
+
 def test_no_documents_have_no_classes(spark):
     assert edit_duplicate_classes(documents(spark, [])).isEmpty()
