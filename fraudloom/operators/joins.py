@@ -22,7 +22,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, identity: Sequenc
     If the facts must be shuffled, those of a hot key are salted over many tasks by their ``identity`` columns, and
     only that key's lookup row is repeated for them.
     """
-    if _is_small(lookup):
+    if is_small(lookup):
         return facts.join(F.broadcast(lookup), key, how)
     hot_keys = find_hot_keys(facts, key, identity)
     if not hot_keys:
@@ -47,10 +47,11 @@ def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Narrow rows, marked for broadcasting if their count allows it."""
-    return F.broadcast(rows) if _is_small(rows) else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
+    """Whether narrow rows are few enough to broadcast."""
     return rows.count() <= int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
 
 
