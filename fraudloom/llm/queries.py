@@ -8,6 +8,7 @@ from fraudloom.llm.resharding import ShardedTable
 from fraudloom.llm.spans import span_report
 from fraudloom.llm.starters.pages import labelled_pages
 from fraudloom.llm.starters.personal_data import labelled_texts
+from fraudloom.operators.joins import is_small
 from fraudloom.scratch import keep, output_folder
 from fraudloom.sources.inputs import input_path
 
@@ -108,6 +109,12 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 8, output_
     )
 
 
+def training_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that ``quality_model`` learns from, or all of them if picking those would shuffle the texts."""
+    ids = labels.where(~_is_held_out()).select("doc_id")
+    return documents.join(F.broadcast(ids), "doc_id", "left_semi") if is_small(ids) else documents
+
+
 def measured_documents(documents: DataFrame) -> DataFrame:
     """Each ``doc_id`` with the ``statistics`` of its text."""
     return documents.select("doc_id", quality.text_statistics(F.col("text")).alias("statistics"))

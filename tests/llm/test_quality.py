@@ -75,6 +75,19 @@ def test_without_both_classes_every_document_gets_the_prior(spark, qualities, sc
     assert (kept.columns, kept.count()) == (rows.columns, 6 * (score >= 0.5))
 
 
+def test_measuring_only_the_labelled_documents_gives_the_same_model(spark, skewed_spark):
+    # Every fourth text is deliberately corrupted.
+    texts = [prose(n).replace(" ", "### ") if n % 4 == 0 else prose(n) for n in range(60)]
+    truth, scores = {n: int(n % 4 > 0) for n in range(30)}, []
+    for session, measured_rows in ((spark, sum(not is_held_out(n) for n in truth)), (skewed_spark, len(texts))):
+        rows, known = with_clashing_columns(documents(session, texts)), session.createDataFrame(labels(truth))
+        needed = queries.training_documents(rows, known)
+        assert needed.count() == measured_rows
+        score = queries.quality_model(queries.measured_documents(needed), known).score(F.col("statistics"))
+        scores.append(in_id_order(queries.measured_documents(rows).withColumn("score", score), "score"))
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_no_documents_have_no_scores(spark, tmp_path):
     store(tmp_path, "labels", labels({1: 1}))
     assert queries.quality_scores(spark, store(tmp_path, "documents", document_table([]))).isEmpty()
