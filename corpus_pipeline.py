@@ -15,9 +15,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A null text is judged as an empty one, and repeated rows share their verdict.
     """
+    labels = queries.read_table(spark, sf_dir, "labels")
     with Scratch(spark) as scratch:
-        measured = scratch.keep(queries.measured_documents(docs))
-        model = queries.quality_model(measured, queries.read_table(spark, sf_dir, "labels"))
+        measured = scratch.keep(queries.measured_documents(queries.training_documents(docs, labels)))
+        model = queries.quality_model(measured, labels)
     return quality.keep_good(docs, model)
 
 
