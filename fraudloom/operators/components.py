@@ -5,7 +5,7 @@ MapReduce and Beyond" (2014). The number of edges never grows, and even a long c
 number of steps.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.scratch import Scratch, keep
@@ -26,8 +26,8 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 def with_least_neighbour(edges: DataFrame) -> DataFrame:
     """Every edge with the ``least`` neighbour of its node. The join is salted, since hubs grow with every step."""
     salted = edges.withColumn("salt", F.pmod(F.hash("neighbour"), F.lit(_SALTS)))
-    least = salted.groupBy("node", "salt").agg(F.min("neighbour").alias("least"))
-    return salted.join(least.withColumn("least", F.min("least").over(Window.partitionBy("node"))), ["node", "salt"])
+    nodes = salted.groupBy("node").agg(F.min("neighbour").alias("least"), F.collect_set("salt").alias("salts"))
+    return salted.join(nodes.select("node", F.explode("salts").alias("salt"), "least"), ["node", "salt"])
 
 
 def _pointing_down(pairs: DataFrame) -> DataFrame:
