@@ -46,15 +46,17 @@ def edit_duplicate_classes(
     """
     text = readable(F.col("text"))
     texts = documents.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))
-    rows = keep(texts.select("doc_id", "digest", embedding.fingerprint(F.col("text")).alias("fingerprint")))
+    prints = {"fingerprint": embedding.fingerprint(F.col("text")), "anchored": embedding.anchored_bands(F.col("text"))}
+    rows = keep(texts.withColumns(prints).drop("text"))
     with Scratch(documents.sparkSession) as scratch:
-        copies = rows.groupBy("digest", "fingerprint").agg(F.min("doc_id").alias("first"))
+        copies = rows.groupBy("digest", *prints).agg(F.min("doc_id").alias("first"))
         distinct = scratch.keep(copies.withColumn("node", F.monotonically_increasing_id()))
-        placed = scratch.keep(distinct.drop("first").join(_neighbourhoods(distinct, embedding, scratch), "node"))
+        neighbourhoods = _neighbourhoods(distinct, embedding, scratch)
+        placed = scratch.keep(distinct.drop("first", "anchored").join(neighbourhoods, "node"))
         wanted = matching(texts.drop("doc_id"), placed.select("digest")).dropDuplicates(["digest"])
         members = wanted.join(placed, "digest", "left").withColumn("bytes", F.octet_length("text") + _BAND_BYTES)
         classes = _Search(embedding, max_edit_share, slice_bytes).classes(scratch.keep(members), scratch)
-        rooted = scratch.keep(_with_root(distinct.drop("fingerprint"), classes))
+        rooted = scratch.keep(_with_root(distinct.drop(*prints), classes))
         class_ids = scratch.keep(rooted.groupBy("root").agg(F.min("first").alias("class_id")))
         by_digest = keep(join_lookup(rooted, class_ids, "root", ["node"], "inner").select("digest", "class_id"))
     return join_lookup(rows, by_digest, "digest", ["doc_id"], "left").select("doc_id", "class_id")
@@ -114,7 +116,8 @@ class _Search(NamedTuple):
 
     def _verified_forest(self, tiles: pa.Table) -> pa.Table:
         forest, texts = Forest(tiles["root"].to_numpy()), EditDistances(tiles["text"].to_pylist())
-        for ones, others in _unconnected_candidates(tiles, self.embedding.band_keys(tiles["fingerprint"]), forest):
+        band_keys = self.embedding.band_keys(tiles["text"], tiles["fingerprint"])
+        for ones, others in _unconnected_candidates(tiles, band_keys, forest):
             close = texts.within_share(ones, others, self.max_edit_share) != BEYOND
             forest.unite(forest.nodes[ones[close]], forest.nodes[others[close]])
         return forest.links("node", "component")
@@ -122,7 +125,8 @@ class _Search(NamedTuple):
 
 def _neighbourhoods(distinct: DataFrame, embedding: Embedding, scratch: Scratch) -> DataFrame:
     """Each ``node`` that shares a band with another, and its ``neighbourhood``."""
-    entries = scratch.keep(distinct.select("node", F.explode(embedding.bands(F.col("fingerprint"))).alias("band")))
+    bands = F.concat(embedding.bands(F.col("fingerprint")), "anchored")
+    entries = scratch.keep(distinct.select("node", F.explode(bands).alias("band")))
     buckets = entries.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     shared = scratch.keep(buckets.where(F.col("size") > 1).drop("size"))
     followers = connected_components(join_lookup(entries, shared, "band", ["node"], "inner").select("node", "leader"))

@@ -6,8 +6,12 @@ coins until they meet, and from there on agree again (Chakraborty, Goldenberg an
 the output of a few such walks at evenly spaced steps over the whole text. Bands of randomly chosen samples propose
 candidates (Zhang and Zhang, "EmbedJoin", 2017), and their true edit distance decides.
 
+Walks that are a word or a header apart take long to meet again. So further bands sample short walks that restart at
+*anchors*: places anywhere in the text that are chosen by their content, and that no shift can therefore move. Such a
+band combines several anchors, so that one common line seldom makes two texts candidates.
+
 Equal texts have equal fingerprints and are always found. Other pairs are found with a probability that falls as their
-edits add up, and none is reported wrongly. A null text counts as empty.
+edits lie closer together, however long they are, and none is reported wrongly. A null text counts as empty.
 """
 
 from collections.abc import Iterator
@@ -25,12 +29,18 @@ SAMPLES = 64
 MAX_EDIT_SHARE = 0.02
 
 _RECORD = np.dtype([("length", ">u4"), ("samples", np.uint8, (WALKS, SAMPLES))])
+_KEYS = pa.list_(pa.int64())
 _COMPARISONS = pa.list_(pa.struct({"likeness": pa.float64(), "is_candidate": pa.bool_(), "distance": pa.int64()}))
 # The coins repeat after this many steps. Symbols run from 1 to 255; 0 is what a walk writes once its text has ended.
 _PERIOD = 4096
 _SYMBOLS = 256
 # Texts are walked side by side, this many characters at a time.
 _STRIP = 128
+# An anchor is chosen by one machine word of symbols. The walk behind it gives a few samples, so many steps apart.
+_ANCHOR = 8
+_ANCHORED_SAMPLES = 2
+_ANCHORED_SPACING = 6
+_ANCHORED_AT_ONCE = 128
 
 
 class Embedding(NamedTuple):
@@ -45,9 +55,12 @@ class Embedding(NamedTuple):
         return map_texts(text, lambda texts: list(_fingerprints(texts, self.seed)), pa.binary(), chunk_bytes=2**23)
 
     def bands(self, fingerprint: Column) -> Column:
-        """The keys of the buckets in which a text meets its candidates."""
-        lists = pa.list_(pa.int64())
-        return chunked_udf(lambda prints: pa.array(self.band_keys(prints), lists), lists)(fingerprint)
+        """The keys of the buckets in which a text meets its candidates, by the walks over all of it."""
+        return chunked_udf(lambda prints: pa.array(self._spanning_keys(prints), _KEYS), _KEYS)(fingerprint)
+
+    def anchored_bands(self, text: Column) -> Column:
+        """The keys of its other buckets, by the walks from its anchors."""
+        return map_texts(text, self._anchored_keys, _KEYS)
 
     def compare(
         self, one: tuple[Column, Column], *others: tuple[Column, Column], max_edit_share: float = MAX_EDIT_SHARE
@@ -58,20 +71,41 @@ class Embedding(NamedTuple):
         share a band. Their distance is verified, and given if it is at most that share of the longer text.
         """
 
-        def judge(texts: pa.Array, prints: pa.Array, other_texts: pa.Array, other_prints: pa.Array) -> Iterator[tuple]:
-            keys = zip(self.band_keys(prints), self.band_keys(other_prints))
-            candidates = [not set(own.tolist()).isdisjoint(theirs.tolist()) for own, theirs in keys]
+        def judge(side: tuple, other_side: tuple) -> Iterator[tuple]:
+            (texts, prints, keys), (other_texts, other_prints, other_keys) = side, other_side
+            candidates = [not set(own.tolist()).isdisjoint(theirs.tolist()) for own, theirs in zip(keys, other_keys)]
             distances = _verified_distances(texts, other_texts, np.flatnonzero(candidates), max_edit_share)
             return zip(_likeness(_records(prints), _records(other_prints)).tolist(), candidates, distances)
 
-        def judge_all(texts: pa.Array, prints: pa.Array, *rest: pa.Array) -> pa.Array:
-            verdicts = (judge(texts, prints, *other) for other in zip(rest[::2], rest[1::2]))
+        def judge_all(*arrays: pa.Array) -> pa.Array:
+            own, *rest = ((*side, self.band_keys(*side)) for side in zip(arrays[::2], arrays[1::2]))
+            verdicts = (judge(own, other) for other in rest)
             return pa.array(map(list, zip(*verdicts)), _COMPARISONS)
 
         columns = (column for text, fingerprint in (one, *others) for column in (readable(text), fingerprint))
         return chunked_udf(judge_all, _COMPARISONS, 2**24)(*columns)
 
-    def band_keys(self, fingerprints: pa.Array) -> list[np.ndarray]:
+    def band_keys(self, texts: pa.Array, fingerprints: pa.Array) -> list[np.ndarray]:
+        """For each text, its ``bands`` and its ``anchored_bands``."""
+        keys = zip(self._spanning_keys(fingerprints), self._anchored_keys(texts.to_pylist()))
+        return list(map(np.concatenate, keys))
+
+    def _anchored_keys(self, texts: list[str]) -> list[np.ndarray]:
+        """A band hashes some anchors and the samples of the walks that restart behind them."""
+        random, moves = np.random.default_rng([self.seed, 2]), coins(self.seed).T
+        shape = WALKS * self.bands_per_walk, -(-self.band_width // _ANCHORED_SAMPLES)
+        marks, factors = random.integers(2**64, size=(2, *shape), dtype=np.uint64)
+        keys = []
+        for first in range(0, len(texts), _ANCHORED_AT_ONCE):
+            symbols, places, digests = _anchors(texts[first : first + _ANCHORED_AT_ONCE], marks)
+            for step in range(1, _ANCHORED_SAMPLES * _ANCHORED_SPACING + 1):
+                places += moves[step].take(symbols.take(places))
+                if step % _ANCHORED_SPACING == 0:
+                    digests = _mixed(digests + symbols.take(places))
+            keys.extend(np.einsum("rba,ba->rb", digests, factors | 1).view(np.int64))
+        return keys
+
+    def _spanning_keys(self, fingerprints: pa.Array) -> list[np.ndarray]:
         """A band hashes the first samples, in a shared random order, among those that lie inside the text.
 
         A text that nearly fills its samples also gets the bands of twice the spacing, which a slightly longer one has.
@@ -103,13 +137,41 @@ def _verified_distances(ones: pa.Array, others: pa.Array, rows: np.ndarray, max_
     return [None if distance == BEYOND else distance for distance in distances.tolist()]
 
 
+def _anchors(texts: list[str], marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The symbols of all texts and, by text and mark, where among them the anchor ends and what it hashes to.
+
+    The hashes of all places of a text lie on a ring. A mark's anchor is the next one there, and the earliest of equals.
+    """
+    sizes = np.array([len(text) for text in texts]) + _ANCHOR + _ANCHORED_SAMPLES * _ANCHORED_SPACING + 1
+    starts = sizes.cumsum() - sizes
+    symbols = _symbols(texts, starts, sizes.sum())
+    words = np.ndarray(len(symbols) - _ANCHOR + 1, "<u8", symbols, strides=1)
+    places, marks = np.empty((len(texts), *marks.shape), np.int64), marks >> 32 << 32
+    for row, (text, start) in enumerate(zip(texts, starts)):
+        count = max(len(text) - _ANCHOR, 0) + 1
+        ring = np.sort(_mixed(words[start : start + count]) >> 32 << 32 | np.arange(count, dtype=np.uint64))
+        places[row] = start + ring.take(ring.searchsorted(marks), mode="wrap").astype(np.uint32)
+    return symbols, places + _ANCHOR, _mixed(words[places])
+
+
+def _mixed(words: np.ndarray) -> np.ndarray:
+    words = words * np.uint64(0x9E3779B97F4A7C15)
+    return (words ^ words >> 32) * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def _symbols(texts: list[str], starts: np.ndarray, size: int) -> np.ndarray:
+    """The symbols of each text from its start on, with zeros in between."""
+    symbols = np.zeros(size, np.uint8)
+    for text, start in zip(texts, starts):
+        symbols[start : start + len(text)] = code_points(text) % (_SYMBOLS - 1) + 1
+    return symbols
+
+
 def _fingerprints(texts: list[str], seed: int) -> Iterator[bytes]:
     lengths = np.array([len(text) for text in texts])
     strips = -(-lengths // _STRIP)
     first_strips = strips.cumsum() - strips
-    symbols = np.zeros(strips.sum() * _STRIP, np.uint8)
-    for text, start in zip(texts, first_strips * _STRIP):
-        symbols[start : start + len(text)] = code_points(text) % (_SYMBOLS - 1) + 1
+    symbols = _symbols(texts, first_strips * _STRIP, strips.sum() * _STRIP)
     stays = _walk(symbols.reshape(-1, _STRIP), first_strips, strips, seed).reshape(WALKS, -1)
     for start, length, level in zip(first_strips * _STRIP, lengths.tolist(), _levels(2 * lengths)):
         written, steps = np.append(symbols[start : start + length], np.uint8(0)), np.arange(SAMPLES) << level

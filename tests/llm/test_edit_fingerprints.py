@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fraudloom.llm.edit_classes import edit_duplicate_classes
 from fraudloom.llm.edit_distance import BEYOND, EditDistances
 from fraudloom.llm.edit_fingerprints import SAMPLES, WALKS, Embedding, coins
+from fraudloom.llm.starters.prose import invented_word
 from tests.compare import records
 from tests.llm.corpus import ODD_TEXTS, document_table, documents, in_id_order, prose, with_clashing_columns
 
@@ -21,6 +22,14 @@ def edited(text: str, edits: int, random: Random) -> str:
     return text
 
 
+def reworded(text: str, share: float, random: Random) -> str:
+    """A copy in which that share of the words is replaced by ones made up for the test."""
+    words = text.split(" ")
+    for place in random.sample(range(len(words)), round(share * len(words))):
+        words[place] = invented_word(random)
+    return " ".join(words)
+
+
 def walked_step_by_step(text: str) -> bytes:
     tosses, spacing, samples = coins(0), 1, []
     while spacing * SAMPLES < 2 * len(text):
@@ -80,6 +89,18 @@ def test_near_copies_are_found_and_no_others(spark):
     assert sum(found < 100 for found in classes[100:200]) >= 95
 
 
+def test_a_header_or_a_few_other_words_hide_no_copy_however_long(spark):
+    random = Random(3)
+    originals = [prose(n, 600)[:length] for n, length in enumerate([1500, 5000, 20_000, 60_000] * 5)]
+    headed = [prose(100 + n, 20)[: len(text) * 3 // 200] + text for n, text in enumerate(originals)]
+    texts = [*originals, *headed, *(reworded(text, 0.01, random) for text in originals)]
+    assert in_id_order(edit_duplicate_classes(documents(spark, texts)), "class_id") == list(range(20)) * 3
+    embedding, pairs = Embedding(), list(zip(originals, headed))
+    sides = [(F.col(name), embedding.fingerprint(F.col(name))) for name in ("one", "other")]
+    rows = spark.createDataFrame(pairs, "one string, other string").select(F.inline(embedding.compare(*sides)))
+    assert [row.distance for row in rows.collect()] == [len(other) - len(one) for one, other in pairs]
+
+
 def test_a_pair_is_linked_although_its_buckets_are_led_by_a_stranger(skewed_spark):
     text = prose(3, 20)[:1500]
     rows = [(1, text + "z" * 12, "a"), (2, text, "a"), (3, text + "!", "a"), (4, None, "a"), *[(5, "", None)] * 2]
@@ -93,7 +114,8 @@ def test_sliced_neighbourhoods_give_the_classes_of_all_verified_candidates(skewe
     cloud = [edited(centre, random.randint(2, 7), random) for _ in range(120)]
     texts = [*cloud, *(edited(tight, 1, random) for _ in range(40)), *ODD_TEXTS, *[cloud[7]] * 90]
     corpus = documents(skewed_spark, texts)
-    bands = in_id_order(corpus.withColumn("bands", embedding.bands(embedding.fingerprint(F.col("text")))), "bands")
+    keys = F.concat(embedding.bands(embedding.fingerprint(F.col("text"))), embedding.anchored_bands(F.col("text")))
+    bands = in_id_order(corpus.withColumn("bands", keys), "bands")
     candidates = np.array([(a, b) for a, b in combinations(range(len(texts)), 2) if set(bands[a]) & set(bands[b])])
     distances = EditDistances([text or "" for text in texts]).within_share(*candidates.T, 0.02)
     expected = np.arange(len(texts))
