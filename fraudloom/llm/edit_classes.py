@@ -51,7 +51,8 @@ def edit_duplicate_classes(
     with Scratch(documents.sparkSession) as scratch:
         copies = rows.groupBy("digest", *prints).agg(F.min("doc_id").alias("first"))
         distinct = scratch.keep(copies.withColumn("node", F.monotonically_increasing_id()))
-        neighbourhoods = _neighbourhoods(distinct, embedding, scratch)
+        bands = F.concat(embedding.bands(F.col("fingerprint"), max_edit_share), "anchored")
+        neighbourhoods = _neighbourhoods(distinct, bands, scratch)
         placed = scratch.keep(distinct.drop("first", "anchored").join(neighbourhoods, "node"))
         wanted = matching(texts.drop("doc_id"), placed.select("digest")).dropDuplicates(["digest"])
         members = wanted.join(placed, "digest", "left").withColumn("bytes", F.octet_length("text") + _BAND_BYTES)
@@ -116,16 +117,15 @@ class _Search(NamedTuple):
 
     def _verified_forest(self, tiles: pa.Table) -> pa.Table:
         forest, texts = Forest(tiles["root"].to_numpy()), EditDistances(tiles["text"].to_pylist())
-        band_keys = self.embedding.band_keys(tiles["text"], tiles["fingerprint"])
+        band_keys = self.embedding.band_keys(tiles["text"], tiles["fingerprint"], self.max_edit_share)
         for ones, others in _unconnected_candidates(tiles, band_keys, forest):
             close = texts.within_share(ones, others, self.max_edit_share) != BEYOND
             forest.unite(forest.nodes[ones[close]], forest.nodes[others[close]])
         return forest.links("node", "component")
 
 
-def _neighbourhoods(distinct: DataFrame, embedding: Embedding, scratch: Scratch) -> DataFrame:
+def _neighbourhoods(distinct: DataFrame, bands: Column, scratch: Scratch) -> DataFrame:
     """Each ``node`` that shares a band with another, and its ``neighbourhood``."""
-    bands = F.concat(embedding.bands(F.col("fingerprint")), "anchored")
     entries = scratch.keep(distinct.select("node", F.explode(bands).alias("band")))
     buckets = entries.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     shared = scratch.keep(buckets.where(F.col("size") > 1).drop("size"))

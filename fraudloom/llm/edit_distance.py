@@ -1,7 +1,8 @@
 """Exact edit distances of texts that are nearly alike, in time that depends mostly on how much they differ.
 
 For one edit after another, this finds how far each diagonal of the distance table can be followed (Ukkonen, 1985).
-Many pairs advance together, and their characters are compared a machine word at a time.
+Many pairs advance together, and their characters are compared a machine word at a time. That work grows with the square
+of the edits, so a pair is followed far only if its longest common subsequence leaves it a chance.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ BEYOND = -1
 
 _UNREACHED = -(2**40)
 _CELLS_AT_ONCE = 2**15
+_FEW_EDITS = 64
 
 
 class EditDistances:
@@ -35,6 +37,32 @@ class EditDistances:
 
     def within(self, ones: np.ndarray, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """Each pair's distance, or ``BEYOND`` if it exceeds the pair's limit."""
+        near = np.minimum(limits, np.maximum(limits // 10, _FEW_EDITS))
+        distances = self._in_batches(ones, others, near)
+        fits = np.abs(self._lengths[others] - self._lengths[ones]) <= limits
+        far = np.flatnonzero((distances == BEYOND) & (near < limits) & fits)
+        far = far[np.fromiter(map(self._fewest_edits, ones[far], others[far]), np.int64) <= limits[far]]
+        distances[far] = self._in_batches(ones[far], others[far], limits[far])
+        return distances
+
+    def _fewest_edits(self, one: int, other: int) -> int:
+        """A lower bound: what the longer text has beyond the longest common subsequence of their lowest bytes.
+
+        A row of that table is one integer with a bit for each character (Hyyrö, 2004).
+        """
+        starts, lengths = self._starts[[one, other]], self._lengths[[one, other]]
+        prefix = self._agreement(starts[:1], starts[1:], lengths.min(keepdims=True)).item()
+        left, right = (self._words[start:end].astype(np.uint8) for start, end in zip(starts + prefix, starts + lengths))
+        places = [0] * 256
+        for byte in set(left.tobytes()):
+            places[byte] = int.from_bytes(np.packbits(left == byte, bitorder="little").tobytes(), "little")
+        row = full = (1 << len(left)) - 1
+        for byte in right.tobytes():
+            matched = row & places[byte]
+            row = ((row + matched) | (row ^ matched)) & full
+        return max(len(left), len(right)) - (row ^ full).bit_count()
+
+    def _in_batches(self, ones: np.ndarray, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
         growth = self._lengths[others] - self._lengths[ones]
         shorter, longer = np.where(growth >= 0, [ones, others], [others, ones])
         distances = np.full(len(ones), BEYOND)

@@ -26,7 +26,8 @@ from fraudloom.llm.udfs import chunked_udf, code_points, map_texts, readable
 
 WALKS = 4
 SAMPLES = 64
-MAX_EDIT_SHARE = 0.02
+# Two texts still share 0.8 of their five-word phrases when this much of the longer one was added.
+MAX_EDIT_SHARE = 0.2
 
 _RECORD = np.dtype([("length", ">u4"), ("samples", np.uint8, (WALKS, SAMPLES))])
 _KEYS = pa.list_(pa.int64())
@@ -54,9 +55,10 @@ class Embedding(NamedTuple):
         """260 bytes for each whole text: its length, and the samples of each walk."""
         return map_texts(text, lambda texts: list(_fingerprints(texts, self.seed)), pa.binary(), chunk_bytes=2**23)
 
-    def bands(self, fingerprint: Column) -> Column:
+    def bands(self, fingerprint: Column, max_edit_share: float = MAX_EDIT_SHARE) -> Column:
         """The keys of the buckets in which a text meets its candidates, by the walks over all of it."""
-        return chunked_udf(lambda prints: pa.array(self._spanning_keys(prints), _KEYS), _KEYS)(fingerprint)
+        keys = chunked_udf(lambda prints: pa.array(self._spanning_keys(prints, max_edit_share), _KEYS), _KEYS)
+        return keys(fingerprint)
 
     def anchored_bands(self, text: Column) -> Column:
         """The keys of its other buckets, by the walks from its anchors."""
@@ -78,16 +80,16 @@ class Embedding(NamedTuple):
             return zip(_likeness(_records(prints), _records(other_prints)).tolist(), candidates, distances)
 
         def judge_all(*arrays: pa.Array) -> pa.Array:
-            own, *rest = ((*side, self.band_keys(*side)) for side in zip(arrays[::2], arrays[1::2]))
+            own, *rest = ((*side, self.band_keys(*side, max_edit_share)) for side in zip(arrays[::2], arrays[1::2]))
             verdicts = (judge(own, other) for other in rest)
             return pa.array(map(list, zip(*verdicts)), _COMPARISONS)
 
         columns = (column for text, fingerprint in (one, *others) for column in (readable(text), fingerprint))
         return chunked_udf(judge_all, _COMPARISONS, 2**24)(*columns)
 
-    def band_keys(self, texts: pa.Array, fingerprints: pa.Array) -> list[np.ndarray]:
+    def band_keys(self, texts: pa.Array, fingerprints: pa.Array, max_edit_share: float) -> list[np.ndarray]:
         """For each text, its ``bands`` and its ``anchored_bands``."""
-        keys = zip(self._spanning_keys(fingerprints), self._anchored_keys(texts.to_pylist()))
+        keys = zip(self._spanning_keys(fingerprints, max_edit_share), self._anchored_keys(texts.to_pylist()))
         return list(map(np.concatenate, keys))
 
     def _anchored_keys(self, texts: list[str]) -> list[np.ndarray]:
@@ -105,10 +107,10 @@ class Embedding(NamedTuple):
             keys.extend(np.einsum("rba,ba->rb", digests, factors | 1).view(np.int64))
         return keys
 
-    def _spanning_keys(self, fingerprints: pa.Array) -> list[np.ndarray]:
+    def _spanning_keys(self, fingerprints: pa.Array, max_edit_share: float) -> list[np.ndarray]:
         """A band hashes the first samples, in a shared random order, among those that lie inside the text.
 
-        A text that nearly fills its samples also gets the bands of twice the spacing, which a slightly longer one has.
+        A text also gets the bands of twice the spacing if a longer one within the limit may have that spacing.
         """
         records, random = _records(fingerprints), np.random.default_rng([self.seed, 1])
         order = random.random((WALKS * self.bands_per_walk, SAMPLES))
@@ -124,7 +126,7 @@ class Embedding(NamedTuple):
             return (np.einsum("rbw,bw->rb", chosen, factors[:, :-1]) + spacing).view(np.int64)
 
         levels = _levels(_steps(records))
-        nearly_full = _steps(records) >> levels >= SAMPLES * 15 // 16
+        nearly_full = _steps(records) >= (1 - max_edit_share) * (SAMPLES << levels)
         both = np.hstack([keys(levels), keys(levels + 1)])
         return [row if wide else row[: len(order)] for row, wide in zip(both, nearly_full)]
 

@@ -65,6 +65,16 @@ def test_the_bounded_distance_equals_the_full_one(spark, alphabet):
         assert [together.within(at, at + len(pairs), limits[at]).item() for at in places[:, None]] == expected
 
 
+def test_large_distances_are_exact_up_to_the_very_limit(spark):
+    random, texts = Random(5), [prose(n) + "é漢" * (n % 2) for n in range(20)]
+    pairs = [(text, other) for text in texts for other in (edited(text, 150, random), text[:-90], texts[0], "")]
+    measured = spark.createDataFrame(pairs, "one string, other string").select("*", F.levenshtein("one", "other"))
+    ones, others, distances = zip(*measured.collect())
+    together, places, limits = EditDistances([*ones, *others]), np.arange(len(pairs)), np.array(distances)
+    assert together.within(places, places + len(pairs), limits).tolist() == list(distances)
+    assert set(together.within(places, places + len(pairs), limits - 1)) == {BEYOND}
+
+
 def test_likeness_falls_with_the_edits_and_only_close_pairs_are_verified(spark):
     text, unrelated = prose(1, 20)[:2048], prose(2, 20)[:2048]
     pairs = [(text, text), (text, text + "x"), (text, text[:1024] + unrelated[:1024]), (text, unrelated), (None, "")]
@@ -101,6 +111,23 @@ def test_a_header_or_a_few_other_words_hide_no_copy_however_long(spark):
     assert [row.distance for row in rows.collect()] == [len(other) - len(one) for one, other in pairs]
 
 
+def test_copies_with_other_words_or_a_further_passage_are_linked_by_default(spark):
+    random = Random(4)
+    originals = [prose(n, 30)[:1800] for n in range(10)]
+    extended = [text + prose(100 + n)[:250] for n, text in enumerate(originals)]
+    halves = [text[:900] + prose(200 + n, 20)[:900] for n, text in enumerate(originals)]
+    texts = [*originals, *extended, *(reworded(text, 0.04, random) for text in originals), *halves]
+    classes = in_id_order(edit_duplicate_classes(documents(spark, texts)), "class_id")
+    assert classes == list(range(10)) * 3 + list(range(30, 40))
+
+
+def test_a_text_has_the_bands_of_a_wider_spacing_as_far_as_the_limit_reaches(spark):
+    embedding, corpus = Embedding(), documents(spark, [prose(0, 30)[:length] for length in (1600, 1700, 2040)])
+    for limit, sizes in ((0.2, [64, 128, 128]), (0.02, [64, 64, 128])):
+        bands = embedding.bands(embedding.fingerprint(F.col("text")), limit)
+        assert in_id_order(corpus.withColumn("size", F.size(bands)), "size") == sizes
+
+
 def test_a_pair_is_linked_although_its_buckets_are_led_by_a_stranger(skewed_spark):
     text = prose(3, 20)[:1500]
     rows = [(1, text + "z" * 12, "a"), (2, text, "a"), (3, text + "!", "a"), (4, None, "a"), *[(5, "", None)] * 2]
@@ -114,7 +141,8 @@ def test_sliced_neighbourhoods_give_the_classes_of_all_verified_candidates(skewe
     cloud = [edited(centre, random.randint(2, 7), random) for _ in range(120)]
     texts = [*cloud, *(edited(tight, 1, random) for _ in range(40)), *ODD_TEXTS, *[cloud[7]] * 90]
     corpus = documents(skewed_spark, texts)
-    keys = F.concat(embedding.bands(embedding.fingerprint(F.col("text"))), embedding.anchored_bands(F.col("text")))
+    spanning = embedding.bands(embedding.fingerprint(F.col("text")), 0.02)
+    keys = F.concat(spanning, embedding.anchored_bands(F.col("text")))
     bands = in_id_order(corpus.withColumn("bands", keys), "bands")
     candidates = np.array([(a, b) for a, b in combinations(range(len(texts)), 2) if set(bands[a]) & set(bands[b])])
     distances = EditDistances([text or "" for text in texts]).within_share(*candidates.T, 0.02)
@@ -122,7 +150,8 @@ def test_sliced_neighbourhoods_give_the_classes_of_all_verified_candidates(skewe
     for pair in candidates[distances != BEYOND]:
         expected[expected == expected[pair].max()] = expected[pair].min()
     assert 20 < len(set(expected[:120])) < 100
-    assert in_id_order(edit_duplicate_classes(corpus, slice_bytes=12_000), "class_id") == expected.tolist()
+    classes = edit_duplicate_classes(corpus, max_edit_share=0.02, slice_bytes=12_000)
+    assert in_id_order(classes, "class_id") == expected.tolist()
 
 
 def test_no_documents_have_no_classes(spark):
