@@ -6,13 +6,16 @@ first mention of the same word or number, however far away and however it is pun
 McCallum, "Collective Segmentation and Labeling of Distant Entities", 2004). Loopy message passing then carries the
 evidence of one "Dr. Okafor" to every bare "Okafor" in the document.
 
-Lower-case words are fixed to be no entity, so they need no node and act only as the context of their neighbours.
+Numbers, capitalised words and words of scripts without case are nodes. So is a lower-case word that follows a cue such
+as "dr." or "name is". Where the text repeats a word of an entity in lower case, it is judged again with nodes for those
+repeats. All other words act only as the context of their neighbours.
+
 Nothing is shuffled. Every row gets a result of its own, and a null or empty text has no findings.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -48,6 +51,18 @@ TITLES = "Mr. Mrs. Ms. Dr. Prof. Mr Mrs Ms Dr Miss Herr Frau Monsieur Madame Se
 MONTHS = "January February March April May June July August September October November December".split()
 STREETS = "Street St Avenue Ave Road Rd Lane Drive Boulevard Court Way Terrace".split()
 
+# Frequent words of the same four languages, which in lower case seldom belong to a name.
+COMMON_WORDS = frozenset(
+    """
+    a about after all an and are as asked at be been before but by came can could did do does for from had has have he
+    her here him his i if in into is it its may me my no not of on or our said says she should so than that the their
+    them then there they this to told us was we went were what when which who will with would you your
+    aber auf aus bei das dem den der die ein eine er für hat ich im ist mit nicht sie und von war zu
+    à au avec dans de des du elle en est et il je la le les mais pour qui sur un une
+    con del el es ha las los para pero por que se su una y
+    """.split()
+)
+
 # Words of one class share their features.
 _CLASSES = {"<given name>": GIVEN_NAMES, "<title>": TITLES, "<month>": MONTHS, "<street>": STREETS}
 _CLASS_OF = {word.lower(): name for name, words in _CLASSES.items() for word in words}
@@ -62,6 +77,18 @@ _TOKEN = re.compile(
     rf"[0-9({_CAPITALS}](?<!\w.)(?:(?<=[{_CAPITALS}])\w*+(?:[-'’][{_CAPITALS}0-9]\w*+)*+"
     r"|(?:(?<=[0-9])|[0-9]++\) ?[0-9])(?:[ ./-]?[0-9])*+\w*+)"
 )
+# The scripts from Hebrew to Chinese and Korean that have no case, with their vowel signs.
+_CASELESS = re.compile(
+    r"[א-תؠ-ٟٮ-ۓܐ-ॣॱ-႟ᄀ-ፚក-៓"
+    r"ぁ-ヺー-鿿가-힣\U00020000-\U000323af]++"
+)
+_WORD = re.compile(r"[^\W\d_]++(?:-[^\W\d_]++|['’][^\W\d_]{3,}+)*+")
+_CUES = (
+    *TITLES,
+    *"name is,name ist,named,heiße,m'appelle,me llamo,signed by,written by,contact,dear,hello,hi".split(","),
+    *"name: patient: customer: author: contact: attn: sincerely, regards,".split(),
+)
+_CUE = re.compile(rf"\b(?:{'|'.join(re.escape(cue.lower()) for cue in _CUES)})(?= )")
 _DIGITS_AS_ZERO = str.maketrans("123456789", "0" * 9)
 _CHUNK_BYTES = 2**18
 _CONTEXT_CHARACTERS = 32
@@ -116,8 +143,28 @@ def redact_personal_data(documents: DataFrame, model: Field) -> DataFrame:
 def _scan(model: Field, texts: list[str]) -> list[list[Span]]:
     matches = [list(pattern_matches(text)) for text in texts]
     tokens = list(map(_tokens, texts, matches))
+    entities = _judged(model, texts, tokens)
+    repeats = list(map(_repeats, texts, tokens, entities))
+    rows = [row for row, own in enumerate(repeats) if own]
+    widened = [_tokens(texts[row], matches[row], repeats[row]) for row in rows]
+    for row, again in zip(rows, _judged(model, [texts[row] for row in rows], widened) if rows else ()):
+        entities[row] = again
+    return [in_order([*own, *more], KINDS) for own, more in zip(matches, entities)]
+
+
+def _judged(model: Field, texts: Sequence[str], tokens: Sequence[Sequence[_Token]]) -> list[list[Span]]:
     labels = (marginals.argmax(axis=1).tolist() for marginals in model.marginals(list(map(_graph, texts, tokens))))
-    return [in_order([*own, *more], KINDS) for own, more in zip(matches, map(_entities, texts, tokens, labels))]
+    return list(map(list, map(_entities, texts, tokens, labels)))
+
+
+def _repeats(text: str, tokens: Sequence[_Token], entities: Sequence[Span]) -> list[re.Match]:
+    """The mentions of the entities' words that are no tokens yet. Those of "will" or "street" tell of nobody."""
+    words = {word.lower() for entity in entities for word in _WORD.findall(text, entity.start, entity.end)}
+    words = {word for word in words - COMMON_WORDS if len(word) >= 3 and _CLASS_OF.get(word) in (None, "<given name>")}
+    if not words:
+        return []
+    covered = coverage(text, tokens)
+    return [word for word in _WORD.finditer(text) if word[0].lower() in words and 1 not in covered[slice(*word.span())]]
 
 
 def _with_skip_edges(scores: np.ndarray, edges: Edges, potentials: np.ndarray) -> Messages:
@@ -158,7 +205,21 @@ def _labels(text: str, tokens: Sequence[_Token], spans: Sequence[Row]) -> list[i
     return [labels[token.start] for token in tokens]
 
 
-def _tokens(text: str, matches: Sequence[Span]) -> list[_Token]:
+def _uncapitalised(text: str) -> Iterator[re.Match]:
+    """The lower-case words after each cue, for as long as an entity can be, and all words without case."""
+    # This is the one letter that grows when it is lowered.
+    for cue in _CUE.finditer(text.replace("İ", "I").lower()):
+        end = cue.end()
+        for _ in range(_LONGEST_ENTITY):
+            word = text.startswith(" ", end) and _WORD.match(text, end + 1)
+            if not word or not word[0][0].islower():
+                break
+            yield word
+            end = word.end()
+    yield from _CASELESS.finditer(text)
+
+
+def _tokens(text: str, matches: Sequence[Span], repeats: Iterable[re.Match] = ()) -> list[_Token]:
     """The tokens that may be part of an entity, which a word that is said again straight away is not.
 
     A matched phone or card number is one token, and so informs its repeats.
@@ -170,6 +231,12 @@ def _tokens(text: str, matches: Sequence[Span]) -> list[_Token]:
                 covered[one.start()] = covered[other.start()] = 1
     tokens = [_Token(start, end, None) for start, end in map(re.Match.span, found) if 1 not in covered[start:end]]
     tokens += (_Token(match.start, match.end, match.kind) for match in matches if match.kind in ("phone", "card"))
+    if words := [*_uncapitalised(text), *repeats]:
+        covered = coverage(text, [*matches, *tokens])
+        for start, end in map(re.Match.span, words):
+            if 1 not in covered[start:end]:
+                tokens.append(_Token(start, end, None))
+                covered[start:end] = b"\x01" * (end - start)
     return sorted(tokens)
 
 
@@ -192,7 +259,7 @@ def _graph(text: str, tokens: Sequence[_Token]) -> Graph:
             graph.edges.append((node - 1, node, kind))
         # Numbers are alike if they end alike, since a phone number may come with or without its country code.
         likeness, least = (word, 3) if token[0].isalpha() else (digits_of(token)[-9:], 6)
-        if len(likeness) >= least and not is_plain:
+        if len(likeness) >= least:
             if likeness in first_mention:
                 graph.edges.extend((other, node, _SKIP) for other in {first_mention[likeness], last_mention[likeness]})
             first_mention.setdefault(likeness, node)
@@ -217,6 +284,8 @@ def _features(text: str, start: int, end: int, word: str, is_plain: bool) -> lis
     first, second, after = _CLASS_OF.get(first, first), _CLASS_OF.get(second, second), following.lower()
     if len(first) == 2 and first[1] == "." and text[start - 3].isupper():
         first = "<initial>"
+    if family == "word" and not token[0].isupper():
+        return _uncapitalised_features(word, before.split(), after)
     opens = first[-1] in ".!?^" or before[-1] == "\n"
     return [
         f"{shape} opens={opens} capital follows={following[0].isupper()}",
@@ -231,6 +300,28 @@ def _features(text: str, start: int, end: int, word: str, is_plain: bool) -> lis
     ]
 
 
+def _uncapitalised_features(word: str, before: Sequence[str], after: str) -> list[str]:
+    """Without capitals, only the cue and the sorts of the words around tell where a name begins and ends."""
+    second, first = ["^", "^", *before][-2:]
+    sort, previous, earlier, following = map(_sort, (word, first, second, after))
+    return [
+        f"uncapitalised {sort}",
+        f"uncapitalised after {first}",
+        f"uncapitalised after {second} {first}",
+        f"uncapitalised after {' '.join(before[-3:])}",
+        f"uncapitalised {sort} after {previous}",
+        f"uncapitalised {sort} after {second} {previous}",
+        f"uncapitalised {sort} before {following}",
+        f"uncapitalised {sort} after {earlier} {previous} before {following}",
+    ]
+
+
+def _sort(word: str) -> str:
+    if word in COMMON_WORDS:
+        return "<common>"
+    return _CLASS_OF.get(word) or ("<mark>" if not word[0].isalpha() else "<lower>" if word.islower() else "<caseless>")
+
+
 def _entities(text: str, tokens: Sequence[_Token], labels: Sequence[int]) -> Iterator[Span]:
     """Neighbouring tokens with the same label form one span. A name goes on over punctuation only after an initial."""
     entity = None

@@ -7,10 +7,10 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudloom.llm.pii import GIVEN_NAMES, MONTHS, STREETS, TITLES
+from fraudloom.llm.pii import COMMON_WORDS, GIVEN_NAMES, MONTHS, STREETS, TITLES
 from fraudloom.llm.pii_patterns import pattern_matches
 from fraudloom.llm.spans import SPANS, Span
-from fraudloom.llm.starters.prose import proper_word, sentences, words
+from fraudloom.llm.starters.prose import invented_word, proper_word, sentences, words
 
 # In a template, <a|b> is a choice and {field} is filled in. In a number, # is a digit and @ a capital.
 _INTRODUCTIONS = (
@@ -54,6 +54,19 @@ _LOOK_ALIKES = (
     "{opening} <{shouting}|{noise}>",
     "{opening} <@|@,|@@@@#@@#@@@@@#@@|@@@@@@@#@@#@@@@@#@@#> {words}. <@|@.|@,> {words}.",
 )
+_NAME_ENDS = "<.|\n|, {words}.| {common} {words}.| {common} {words}.>"
+_WITHOUT_CAPITALS = (
+    "<{opening} my|{opening} his|{opening} her|my|My> name is {uncapitalised_person}" + _NAME_ENDS,
+    "<ich heiße|mein name ist|je m'appelle|me llamo|signed by|written by|name:|patient:|customer:|author:|contact:|"
+    "attn:|sincerely,|regards,> {uncapitalised_person}" + _NAME_ENDS,
+    "{opening} {sure_title} {uncapitalised_person}" + _NAME_ENDS,
+    "{opening} {sure_title} {uncapitalised_surname} {words}.",
+    "{opening} <dear|hello|hi|contact|named|miss|ms> {lower_case_known_person}" + _NAME_ENDS,
+    "{opening} {title} {surname} {words}. {opening} {same_in_lower_case} {words}.",
+    "{opening} <dear|hello|hi|contact|named|miss|ms|the name is|file name is|its name is> {words}.",
+    "{opening} <my name is|her name is|signed by|written by|name:|regards,|{sure_title}> {common} {words}.",
+    "<{opening} |>{caseless}< {caseless}|>< {caseless} {caseless}|><.| {words}.>",
+)
 _DATE = "<19##-0#-1#|1#/0#/19##|2#.0#.19##|{month} <1|>#, 19##|<2|># {month} 19##>"
 # Each field's label, if it is personal data, and its form.
 _FIELDS = {
@@ -100,6 +113,7 @@ class _Writer:
             story.insert(random.randint(0, len(story)), template)
         for template in story:
             self._write(template + random.choice("  \n"))
+        self._write(random.choice(_WITHOUT_CAPITALS))
 
     def _choose_name(self, known: bool) -> None:
         random = self._random
@@ -128,6 +142,25 @@ class _Writer:
                 return "name", " ".join(self._name)
             case "again":
                 return "name", random.choice((self._name[0], self._name[-1], self._name[-1], " ".join(self._name)))
+            case "uncapitalised_person":
+                lowered, known = self._field("uncapitalised_surname")[1], self._field("lower_case_known_person")[1]
+                unknown = f"{invented_word(random)} {invented_word(random)}"
+                return "name", random.choice((lowered, known, known, unknown, unknown, "{caseless} {caseless}"))
+            case "lower_case_known_person":
+                return "name", f"{random.choice(sorted(GIVEN_NAMES)).lower()}< {invented_word(random)}|>"
+            case "uncapitalised_surname":
+                return "name", invented_word(random) if random.random() < 0.7 else "{caseless}"
+            case "surname":
+                return "name", proper_word(random)
+            case "same_in_lower_case":
+                return "name", self.text[self.spans[-1].start : self.spans[-1].end].lower()
+            case "sure_title":
+                return None, random.choice([title.lower() for title in TITLES if title not in ("Miss", "Ms")])
+            case "common":
+                return None, random.choice(sorted(COMMON_WORDS))
+            case "caseless":
+                first = ord(random.choice("אبक一가"))
+                return None, "".join(chr(first + random.randrange(18)) for _ in range(random.randint(2, 5)))
             case "same_number":
                 kind, start, end, _ = self.spans[-1]
                 number = self.text[start:end]

@@ -91,6 +91,28 @@ def test_one_cue_reaches_every_distant_mention_in_its_own_document(spark, model)
     assert number == [("phone", "2025550143")]
 
 
+def test_names_without_capitals_are_found_after_a_cue(spark, model):
+    names = {
+        "my name is john smith": ["john smith"],
+        "hello, my name is xiulan zhou and i like tea.": ["xiulan zhou"],
+        "İ think dr. okafor arrived late.": ["okafor"],
+        "My name is 王伟.": ["王伟"],
+        "Ask Dr. محمد about it.": ["محمد"],
+        "please contact support, we miss deadlines and my name is not on the list.": [],
+        "The sign reads 東京 大学 in red.": [],
+    }
+    assert added(spark, model, *names) == [[("name", name) for name in own] for own in names.values()]
+
+
+def test_a_lower_case_repeat_is_found_and_hides_no_other_mention(spark, model):
+    bare = f"Okafor went home.\n{prose(1)}\nNobody saw okafor again."
+    common = "We thank Dr. Will Okafor for it. It will rain."
+    with_cue, without, verb = added(spark, model, f"{bare} We thank Dr. Okafor for it.", bare, common)
+    assert with_cue == [("name", "Okafor"), ("name", "okafor"), ("name", "Okafor")]
+    assert without == []
+    assert verb == [("name", "Will Okafor")]
+
+
 def test_held_out_spans_are_found_precisely(spark, model):
     examples = labelled_texts(spark, count=300, seed=1).withColumnRenamed("spans", "truth")
     right = found = wanted = 0
