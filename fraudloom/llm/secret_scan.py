@@ -1,19 +1,23 @@
 """Secrets in text: three fixed patterns, plus whatever a compressor cannot explain.
 
-A candidate is a string in a sensitive context: after a word such as "password" or "bearer", in the login part of a
-URL, behind a well-known token prefix, or inside a private key block. Its novelty is the number of bytes by which it
-lengthens its zstandard-compressed surroundings, when the compressor is primed with a dictionary of identifiers. Names
-and placeholders repeat the dictionary or the code around them and cost little. Random strings cost about six bits
-per character, and those are reported.
+A candidate is a string in a sensitive context: in the line or list of a word such as "password" or "bearer" or shortly
+after it, in the login part of a URL, behind a well-known token prefix, or inside a private key block. Its novelty is
+the number of bytes by which it lengthens its zstandard-compressed surroundings, when the compressor is primed with a
+dictionary of identifiers. Names and placeholders repeat the dictionary or the code around them and cost little. Random
+strings cost about six bits per character, and those are reported. A word that zstandard has not seen costs as much, so
+a string that could be words must be just as costly when it is coded by the letter pairs of dictionary and surroundings.
 
 The scan itself shuffles nothing; only the counts of identifier words are aggregated. Every row gets a result of its
 own, so repeated rows repeat it, and a null or empty text has no secrets.
 """
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -57,21 +61,35 @@ _ASSIGNMENT = re.compile(
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 
-# A whole run of the characters that keys and passwords use, unless it is just a word with punctuation after it.
+# A whole run of the characters that keys and passwords use.
 _VALUE = r"[A-Za-z0-9+/_.~!#$%^&*@-]"
-_CANDIDATE = re.compile(
-    rf"(?<!{_VALUE})(?={_VALUE}{{{MIN_NOVEL_BYTES}}})"
-    rf"(?!(?:[A-Z]?[a-z]++|[A-Z]++)[.!#$%&*]*+(?!{_VALUE})){_VALUE}++(?:==?(?!{_VALUE}|[\"']))?"
-)
+_CANDIDATE = re.compile(rf"(?<!{_VALUE}){_VALUE}{{{MIN_NOVEL_BYTES},}}+(?:==?(?!{_VALUE}|[\"']))?")
 _CUE = re.compile(
-    r"pass(?:word|wd|phrase|code)|secret|token|credential|bearer|authorization|signature|cookie|session"
-    r"|(?:pass|pwd|keys?|auth|salt)(?![a-z])"
+    rb"pass(?:word|wd|phrase|code)|secret|token|credential|bearer|authorization|signature|cookie|session"
+    rb"|(?:pass|pwd|keys?|auth|salt)(?![a-z])"
 )
 _TOKEN_PREFIX = re.compile(r"gh[opsur]_|github_pat_|glpat-|xox[abeprs]-|[rs]k_(?:live|test)_|sk-|AIza|eyJ|npm_|hf_")
 _URL_PASSWORD = re.compile(r"://[^\s/:@]*+:([^\s/@]++)@")
-_PRIVATE_KEY = re.compile(r"PRIVATE KEY-----\s++((?:[A-Za-z0-9+/=]++\r?\n)*[A-Za-z0-9+/=]++)")
+_ESCAPED = re.compile(r"(?<=\\)[nrt]")
 _ADDRESS = re.compile(r"//|[^@]++@[A-Za-z0-9-]++\.[A-Za-z]")
 _UNLIKE_WORDS = re.compile(r"[0-9][^0-9A-Za-z]?[A-Za-z]|[A-Za-z][^0-9A-Za-z]?[0-9]|[a-z][A-Z][a-z]?[A-Z]")
+# What words, dates and short numbers do not explain: long numbers, and marks that do not just repeat.
+_UNSPELLED = re.compile(r"[0-9]{5,}|([^0-9A-Za-z_./-])(?!\1)")
+# Letters of either case as 1 to 26, and all else as 0.
+_LETTER_CODES = bytes(byte % 32 if bytes([byte]).isalpha() else 0 for byte in range(256))
+_CODES = 27
+
+# The lines of a key may be indented, quoted one by one, or parted by escaped line breaks.
+_KEY_BEGINS = r"BEGIN (?:[A-Z0-9]++ ){0,3}?PRIVATE KEY(?: BLOCK)?-----"
+_KEY_BREAK = r"""(?:[ \t"',+]*+(?:[\r\n]|\\++[rn]))++[ \t"']*+"""
+_KEY_HEADER = rf"[A-Za-z-]++: [^\r\n\\]*+{_KEY_BREAK}"
+_KEY_LINE = r"(?:[A-Za-z0-9+/=]++|\\/)++"
+_PRIVATE_KEY = re.compile(
+    rf"{_KEY_BEGINS}(?:{_KEY_BREAK}|\s++)(?:{_KEY_HEADER})*+({_KEY_LINE}(?:{_KEY_BREAK}{_KEY_LINE})*+)"
+)
+_KEY_BLOCK = re.compile(rf"{_KEY_BEGINS}.*?(?=-----END|\Z)", re.DOTALL)
+_BRACKET = re.compile(r"[][(){}]")
+_LIST_ITEM = re.compile(rf"""\s*+(?:[-*•]\s|[0-9]++[.)]\s|["']?{_VALUE}*+=*+["']?,?\s*+$)""")
 
 
 def identifier_dictionary(documents: DataFrame, size: int = 4096) -> list[str]:
@@ -117,12 +135,15 @@ class Scanner:
         primer = zstandard.ZstdCompressionDict(spellings.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self._compressor = zstandard.ZstdCompressor(level=15, dict_data=primer, write_content_size=False)
         self._min_novelty = min_novelty
+        self._pair_counts = _pair_counts(" ".join(words))
 
     def scan(self, text: str) -> list[Span]:
         """The pattern matches, and the novel candidates that reach beyond them."""
         spans = list(_pattern_matches(text))
         covered = coverage(text, spans)
-        for start, end in _candidates(text):
+        for start, end, may_be_words in _candidates(text):
+            if may_be_words and self._reads_like_words(text, start, end):
+                continue
             needed = max(MIN_NOVEL_BYTES, self._min_novelty * min(end - start, _TELLING_CHARACTERS))
             if 0 in covered[start:end] and self.novel_bytes(text, start, end) >= needed:
                 spans.append(Span("novel", start, end, by_pattern=False))
@@ -139,6 +160,28 @@ class Scanner:
         known = _BALLAST + context.replace("\0", "").encode()
         return len(self._compressor.compress(known + candidate.encode())) - len(self._compressor.compress(known))
 
+    def _reads_like_words(self, text: str, start: int, end: int) -> bool:
+        """Whether a candidate falls short of the novelty asked for when each letter is coded by the one before it."""
+        candidate = text[start:end]
+        around = f"{text[max(start - CONTEXT_CHARACTERS, 0) : start]} {text[end : end + CONTEXT_CHARACTERS]}"
+        counts = self._pair_counts + _pair_counts(around.replace(candidate, " "))
+        letters = counts.sum(axis=0) + 1
+        counts = counts + _CODES / 4 * letters / letters.sum()
+        bits = -np.log2((counts / counts.sum(axis=1, keepdims=True)).take(_letter_pairs(candidate))).sum()
+        cost = bits / 8 + sum(len(match[0]) for match in _UNSPELLED.finditer(candidate))
+        return cost < max(MIN_NOVEL_BYTES, self._min_novelty * len(candidate))
+
+
+def _letter_pairs(text: str) -> np.ndarray:
+    """The number of each two neighbouring characters of which at least one is a letter."""
+    codes = np.frombuffer(f" {text}".encode().translate(_LETTER_CODES), np.uint8).astype(np.int64)
+    pairs = codes[:-1] * _CODES + codes[1:]
+    return pairs[pairs > 0]
+
+
+def _pair_counts(text: str) -> np.ndarray:
+    return np.bincount(_letter_pairs(text), minlength=_CODES**2).reshape(_CODES, _CODES)
+
 
 def _pattern_matches(text: str) -> Iterator[Span]:
     if ":" in text or "=" in text:
@@ -149,15 +192,55 @@ def _pattern_matches(text: str) -> Iterator[Span]:
     yield from (Span("hex", *match.span()) for match in _HEX_RUN.finditer(text))
 
 
-def _candidates(text: str) -> Iterator[tuple[int, int]]:
-    """Where the strings in a sensitive context start and end."""
+def _candidates(text: str) -> Iterator[tuple[int, int, bool]]:
+    """Where the strings in a sensitive context start and end, and whether they may be words. None is its own cue."""
     for pattern in (_PRIVATE_KEY, _URL_PASSWORD):
-        yield from (match.span(1) for match in pattern.finditer(text))
+        yield from ((*match.span(1), False) for match in pattern.finditer(text))
+    cues = [match.start() for match in _CUE.finditer(text.encode("ascii", "replace").lower())]
+    scopes = [*_scopes(text, cues), *map(re.Match.span, _KEY_BLOCK.finditer(text))]
+    starts, ends = sorted(start for start, _ in scopes), sorted(end for _, end in scopes)
+
+    def is_cued(start: int, end: int) -> bool:
+        own = bisect_left(cues, end) - bisect_left(cues, start)
+        return bisect_right(starts, start) - bisect_right(ends, start) > own
+
     for match in _CANDIDATE.finditer(text):
-        value, start = match[0].rstrip("."), match.start()
-        if _UNLIKE_WORDS.search(value) and not _ADDRESS.match(value):
-            if _TOKEN_PREFIX.match(value) or _CUE.search(text[max(start - CUE_DISTANCE, 0) : start].lower()):
-                yield start, start + len(value)
+        if _TOKEN_PREFIX.match(match[0]) or scopes and is_cued(*match.span()):
+            start = match.start() + bool(_ESCAPED.match(text, match.start()))
+            value = text[start : match.end()].rstrip(".")
+            if not _ADDRESS.match(value):
+                yield start, start + len(value), not _UNLIKE_WORDS.search(value)
+
+
+def _scopes(text: str, cues: Sequence[int]) -> Iterator[tuple[int, int]]:
+    """What each cue covers: its line, the lines that continue it, and at least ``CUE_DISTANCE`` characters."""
+    if not cues:
+        return
+    lines = text.split("\n")
+    starts, ends = [0, *accumulate(len(line) + 1 for line in lines)], _block_ends(lines)
+    for cue in cues:
+        line = bisect_right(starts, cue) - 1
+        yield starts[line], max(starts[ends[line]], cue + CUE_DISTANCE + 1)
+
+
+def _block_ends(lines: Sequence[str]) -> list[int]:
+    """For each line, the first that does not continue it in brackets, indented, as a list item or after a separator."""
+    ends, opened = list(range(1, len(lines) + 1)), []
+    for number, line in enumerate(lines):
+        for bracket in _BRACKET.findall(line):
+            if bracket in "[({":
+                opened.append(number)
+            elif opened:
+                ends[opened.pop()] = number + 1
+    indents = [len(line) - len(line.lstrip()) for line in lines]
+    goes_on = [
+        before.rstrip().endswith((",", ":", "=", "\\")) or bool(_LIST_ITEM.match(line))
+        for before, line in zip(["", *lines], lines)
+    ]
+    for number in reversed([number for number, line in enumerate(lines) if line.strip()]):
+        while (end := ends[number]) < len(lines) and (goes_on[end] or indents[end] > indents[number]):
+            ends[number] = ends[end]
+    return ends
 
 
 def _secret_part(text: str, span: Span) -> Span:
