@@ -26,7 +26,7 @@ def chunked_udf(
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
-            for chunk in _chunks(batch if isinstance(batch, tuple) else [batch], chunk_bytes):
+            for chunk in chunks(batch if isinstance(batch, tuple) else [batch], chunk_bytes):
                 yield transform(*chunk)
 
     return F.arrow_udf(apply, from_arrow_type(result_type))
@@ -49,10 +49,11 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-def _chunks(arrays: Sequence[pa.Array], limit: int) -> Iterator[Sequence[pa.Array]]:
+def chunks(arrays: Sequence[pa.Array], limit: int) -> Iterator[Sequence[pa.Array]]:
+    """Equally long arrays in consecutive slices of at most ``limit`` bytes together, or of one row."""
     middle = len(arrays[0]) // 2
     if middle == 0 or sum(array.nbytes for array in arrays) <= limit:
         yield arrays
     else:
-        yield from _chunks([array[:middle] for array in arrays], limit)
-        yield from _chunks([array[middle:] for array in arrays], limit)
+        yield from chunks([array[:middle] for array in arrays], limit)
+        yield from chunks([array[middle:] for array in arrays], limit)
