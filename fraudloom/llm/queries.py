@@ -3,16 +3,31 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudloom.llm import html_extraction, mixing, pii, pivot_search, quality, secret_scan, simhash, subwords
+from fraudloom.llm import (
+    html_extraction,
+    mixing,
+    pii,
+    pivot_search,
+    quality,
+    secret_scan,
+    simhash,
+    subwords,
+    token_alignment,
+    toxicity,
+    whitening,
+)
 from fraudloom.llm.resharding import ShardedTable
 from fraudloom.llm.spans import span_report
 from fraudloom.llm.starters.pages import labelled_pages
 from fraudloom.llm.starters.personal_data import labelled_texts
+from fraudloom.llm.tokenizer_pairs import load_tokenizers
 from fraudloom.operators.joins import is_small
 from fraudloom.scratch import keep, output_folder
 from fraudloom.sources.inputs import input_path
 
 SOURCE_WEIGHTS = (1, 2, 3)
+WHITENED_COMPONENTS = 32
+TOXIC_FROM = 0.3
 
 # What ``nearest_vectors`` returns, by brute force in DuckDB.
 NEAREST_VECTORS_SQL = """
@@ -109,6 +124,57 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 8, output_
     )
 
 
+def token_alignments(
+    spark: SparkSession, data_dir: str, a_file: str | None = None, b_file: str | None = None
+) -> DataFrame:
+    """Per document, how its byte-level and SentencePiece tokens line up, and how usual its linked pairs are."""
+    documents = read_table(spark, data_dir, "documents")
+    return token_alignment.summarise_alignments(documents, load_tokenizers(a_file, b_file))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector and leading component, the whitened coordinate and the share of the variance that it explains.
+
+    Entries are first quantised to ``floor(64 * entry) + 1000000``; one too large for that counts as infinite. Of ``n``
+    vectors with the sum S, ``deviation`` is the exact squared length of ``n * vector - S``, or null if that exceeds 64
+    bits. ``identity_error`` is how far the covariance of all whitened vectors is from the identity.
+    """
+
+    def quantised(entry: Column) -> Column:
+        scaled = 64 * entry.cast("double")
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled) + 1_000_000)
+
+    embeddings, vector = read_table(spark, data_dir, "embeddings"), F.col("vector")
+    vectors = keep(embeddings.select("vec_id", F.transform("embedding", quantised).alias("vector")))
+    model = whitening.fit(vectors, vector, WHITENED_COMPONENTS)
+    count = F.lit(model.count).cast("long")
+    sums = F.array(*(F.lit(str(total)) for total in model.sums)).try_cast("array<long>")
+    gaps = F.zip_with(vector, sums, lambda entry, total: F.try_subtract(F.try_multiply(count, entry), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda part, gap: F.try_add(part, F.try_multiply(gap, gap)))
+    rows = vectors.where(model.accepts(vector)).select("vec_id", deviation.alias("deviation"), "vector")
+    return rows.select("vec_id", "deviation", F.posexplode(model.whiten(vector)).alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "index").alias("explained"),
+        F.lit(whitening.identity_error(vectors, vector, model)).alias("identity_error"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is toxic, the verdict, and whether its label was held out of training.
+
+    A quarter of the documents is held out, by the CRC-32 of their id.
+    """
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scores = toxicity.train(read_table(spark, data_dir, "documents"), labels).scores
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def training_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that ``quality_model`` learns from, or all of them if picking those would shuffle the texts."""
     ids = labels.where(~_is_held_out()).select("doc_id")
