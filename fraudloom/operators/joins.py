@@ -35,9 +35,9 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, identity: Sequenc
     return salted.drop("_tasks").join(repeated.drop("_tasks"), [key, "_salt"], how).drop("_salt")
 
 
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def matching(rows: DataFrame, keys: DataFrame, key_count: int | None = None) -> DataFrame:
     """The rows that agree with a row of ``keys`` in all of its columns; null equals null."""
-    return _filter_by_keys(rows, broadcast_if_small(keys), "left_semi")
+    return _filter_by_keys(rows, F.broadcast(keys) if is_small(keys, key_count) else keys, "left_semi")
 
 
 def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -50,9 +50,10 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether narrow rows are few enough to broadcast."""
-    return rows.count() <= int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
+def is_small(rows: DataFrame, count: int | None = None) -> bool:
+    """Whether narrow rows are few enough to broadcast. They are counted unless the caller has done that."""
+    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
+    return (rows.count() if count is None else count) <= limit
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudloom import filesystem, schemas
-from fraudloom.sources.keyed import SNAPSHOTS, KeyedTable
+from fraudloom import filesystem
+from fraudloom.sources.keyed import KeyedTable
 
 _REPORT = pa.schema(
     {
@@ -22,33 +22,28 @@ _REPORT = pa.schema(
 
 def keyed_tables(spark: SparkSession, root: str) -> Iterator[KeyedTable]:
     """The keyed tables at or below a folder."""
-    folders = sorted(filesystem.subfolders(spark, root))
-    if SNAPSHOTS not in folders:
-        for name in folders:
-            if "=" not in name:
-                yield from keyed_tables(spark, filesystem.join(root, name))
-    elif (unkeyed := KeyedTable(spark, root)).exists():
-        key = unkeyed.stored_key()
-        is_dated = schemas.DATE in KeyedTable(spark, root, *key).read().columns
-        yield KeyedTable(spark, root, *key, dated_by=schemas.DATE if is_dated else None)
+    if table := KeyedTable.at(spark, root):
+        yield table
+        return
+    for name in sorted(filesystem.subfolders(spark, root)):
+        if "=" not in name:
+            yield from keyed_tables(spark, filesystem.join(root, name))
 
 
 def maintain(spark: SparkSession, root: str, tables: Iterable[KeyedTable] | None = None) -> DataFrame:
-    """Merge the small files of each table, by default of all below ``root``, and expire its superseded versions.
+    """Rewrite each table, by default all below ``root``, in large files and without its outdated rows.
 
-    No row changes, and what a job needs to repeat its last step stays. Only folders that the given table objects
-    created themselves are removed. Those of earlier runs are counted as ``folders_to_expire``: nothing reads them any
-    more, and ``superseded_folders`` lists them for the storage's own retention.
+    No current row changes, and every job can resume. A former version is removed only if the given table object created
+    it. Those of earlier runs are counted as ``folders_to_expire``: nothing reads them any more, and
+    ``superseded_folders`` lists them for the storage's own retention.
     """
     report = []
     for table in keyed_tables(spark, root) if tables is None else tables:
-        files_before = len(table.read().inputFiles())
-        table.compact()
-        superseded = len(table.superseded())
-        table.expire()
-        rows, left = table.read(), len(table.superseded())
+        files_before, folders = len(table.read().inputFiles()), set(filesystem.subfolders(spark, table.path))
+        table.rewrite()
+        rows, expired = table.read(), len(folders - set(filesystem.subfolders(spark, table.path)))
         name = table.path.removeprefix(root.rstrip("/")).lstrip("/")
-        report.append((name, rows.count(), files_before, len(rows.inputFiles()), superseded - left, left))
+        report.append((name, rows.count(), files_before, len(rows.inputFiles()), expired, len(table.superseded())))
     return spark.createDataFrame(pa.Table.from_struct_array(pa.array(report, pa.struct(_REPORT))))
 
 

@@ -16,18 +16,16 @@ class CaseTable:
     """The current decision on every reviewed transaction. Decisions with an unknown state go to ``rejected``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.cases = KeyedTable(spark, filesystem.join(root, "cases"), "transaction_id")
-        self.rejected = KeyedTable(spark, filesystem.join(root, "rejected_decisions"), "decision_id")
+        cases, rejected = (filesystem.join(root, name) for name in ("cases", "rejected_decisions"))
+        self.cases = KeyedTable(spark, cases, "transaction_id", latest_by=triage.DECISION_ORDER)
+        self.rejected = KeyedTable(spark, rejected, "decision_id", latest_by=["decided_at"])
 
     def record(self, decisions: DataFrame) -> None:
-        """Merge a batch of decisions. An older decision never overwrites a newer one, whenever it arrives."""
-        accepted = decisions.where(triage.is_accepted()).select(*triage.CASE_COLUMNS)
-        with Scratch(self.spark) as scratch:
-            run_together(
-                lambda: self.cases.merge(accepted, triage.DECISION_ORDER, scratch, latest=True),
-                lambda: self.rejected.merge(decisions.where(~triage.is_accepted()), ["decided_at"], scratch),
-            )
+        """Add a batch of decisions, without reading the table. An older one never wins, whenever it arrives."""
+        run_together(
+            lambda: self.cases.upsert(decisions.where(triage.is_accepted()).select(*triage.CASE_COLUMNS)),
+            lambda: self.rejected.upsert(decisions.where(~triage.is_accepted())),
+        )
 
 
 class LabelTable:
@@ -35,8 +33,9 @@ class LabelTable:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.labels = KeyedTable(spark, filesystem.join(root, "labels"), "transaction_id")
-        self.unmatched = KeyedTable(spark, filesystem.join(root, "unmatched_reports"), "report_id")
+        labelled, unmatched = (filesystem.join(root, name) for name in ("labels", "unmatched_reports"))
+        self.labels = KeyedTable(spark, labelled, "transaction_id", latest_by=labels.REPORT_ORDER)
+        self.unmatched = KeyedTable(spark, unmatched, "report_id")
 
     def add_transactions(self, transactions: DataFrame) -> None:
         """Add valid transactions with their own labels, and apply the reports that were waiting for them.
@@ -49,34 +48,31 @@ class LabelTable:
             F.lit("ORIGINAL").alias("label_source"),
             *(F.lit(None).cast(schemas.FRAUD_REPORTS[name]).alias(name) for name in ("report_id", "reported_at")),
         )
-        with Scratch(self.spark) as scratch:
-            self.labels.merge(original, labels.REPORT_ORDER, scratch, latest=True)
-            if self.unmatched.exists():
+        self.labels.upsert(original)
+        if self.unmatched.exists():
+            with Scratch(self.spark) as scratch:
                 matched, _ = self._sorted_out(self.unmatched.read(), scratch)
                 if not matched.isEmpty():
-                    self._apply(matched, scratch)
+                    self._apply(matched)
                     self.unmatched.upsert(matched.limit(0), withdrawn=matched)
 
     def merge_reports(self, reports: DataFrame) -> None:
         """Let the latest decided report replace a transaction's labels, in whatever order the reports come."""
         with Scratch(self.spark) as scratch:
             matched, strays = self._sorted_out(labels.decided_reports(reports), scratch)
-            run_together(
-                lambda: self._apply(matched, scratch), lambda: self.unmatched.merge(strays, ["reported_at"], scratch)
-            )
+            run_together(lambda: self._apply(matched), lambda: self.unmatched.upsert(strays.distinct()))
 
     def _sorted_out(self, reports: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
         """The reports on known transactions, and the others."""
-        known = self.labels.look_up(reports.select("transaction_id").distinct(), labels.REPORT_ORDER)
+        known = self.labels.look_up(reports.select("transaction_id").distinct())
         known = scratch.keep(known.select("transaction_id", F.lit(True).alias("is_known")))
         tagged = join_lookup(reports, known, "transaction_id", ["report_id"], "left")
         is_known = F.col("is_known").isNotNull()
         return tagged.where(is_known).select(*reports.columns), tagged.where(~is_known).select(*reports.columns)
 
-    def _apply(self, reports: DataFrame, scratch: Scratch) -> None:
+    def _apply(self, reports: DataFrame) -> None:
         source = F.lit("REPORT").alias("label_source")
-        updates = reports.select("transaction_id", *schemas.LABELS, source, "report_id", "reported_at")
-        self.labels.merge(updates, labels.REPORT_ORDER, scratch, latest=True)
+        self.labels.upsert(reports.select("transaction_id", *schemas.LABELS, source, "report_id", "reported_at"))
 
 
 class ProfileTable:

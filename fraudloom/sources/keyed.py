@@ -1,7 +1,14 @@
-"""A Parquet table with one row per key, in which an upsert writes only its changes."""
+"""Upserts over plain Parquet: each one appends a numbered batch, and Spark picks every key's current row on reading.
+
+Any SQL engine can do the same over the newest ``version=`` folder::
+
+    SELECT * FROM batches QUALIFY row_number() OVER (PARTITION BY key ORDER BY batch DESC, withdrawn) = 1
+                              AND NOT withdrawn
+"""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,13 +20,12 @@ from fraudloom.operators.joins import matching
 from fraudloom.operators.relational import stack
 from fraudloom.operators.skew import first_per_key
 from fraudloom.scratch import Scratch
-from fraudloom.sources.tables import BATCH, BatchTable, replace_partitioned_table
+from fraudloom.sources.tables import BATCH, BatchTable
 
-SNAPSHOTS = "snapshots"
+WITHDRAWN = "withdrawn"
 
-_INDEXES = "indexes"
-_MERGED = "merged-"
-_BUCKET = "key_bucket"
+_DEFINITION = "_definition.json"
+_VERSION = "version="
 
 
 class Merge(NamedTuple):
@@ -29,219 +35,160 @@ class Merge(NamedTuple):
     replaced: DataFrame
 
 
-class _Level(NamedTuple):
-    """Changes that have been merged equally often. ``voided`` is written last, so a batch there makes one count."""
-
-    additions: BatchTable
-    voided: BatchTable
-
-
-# The numbers of the batches that count on each level.
-_Changes = dict[_Level, list[int]]
-
-
 class KeyedTable:
-    """A snapshot and, for each later upsert, a batch of new rows and a batch of *voided* keys.
+    """One current row per key, where null is a key value like any other.
 
-    A voided key's older rows no longer count. Inserts void nothing, so reading is a plain scan with a small anti join.
-    Upserts are numbered; repeating one under its number gives the same table.
+    The row of the latest batch counts, unless the table is ``latest_by`` some columns. Then it is the row that is
+    greatest in those, or the first stored of equal ones, however the rows were split into batches, ordered or replayed.
 
-    A table that is ``dated_by`` a column keeps its files in that order, and an upsert reads only the dates that it
-    touches. So a row can get another date only if it is also withdrawn with its former one.
-    """
+    A table that is ``dated_by`` a column keeps its files in that order, and a filter on the date reaches the scan. For
+    that, rows are resolved date by date, so one can get another date only if it is also withdrawn with its former one.
 
-    # This many batches of one level are merged into one of the next, so a read lists only logarithmically many.
-    MERGE_BATCHES = 8
-    # They go into a new snapshot instead once the changes have reached this share of the last one's size.
-    SNAPSHOT_AFTER_GROWTH = 0.25
-    # The key index has one bucket for this many bytes of the snapshot.
-    BYTES_PER_INDEX_BUCKET = 2**25
+    An upsert is a single write, which counts once it is complete. Repeating it under its number gives the same table.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, *key: str, dated_by: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, *key: str, latest_by: Sequence[str] = (), dated_by: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.latest_by = list(latest_by)
         self.dated_by = dated_by
-        self._snapshots = BatchTable(spark, filesystem.join(path, SNAPSHOTS), dated_by)
-        self._levels: dict[int, _Level] = {}
+        self._identity = [*key, dated_by] if dated_by else self.key
+        self._opened: dict[str, BatchTable] = {}
+        self._created: set[str] = set()
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> KeyedTable | None:
+        """The table in a folder, defined as its writer did, or None if the folder is no such table."""
+        if not filesystem.exists(spark, file := filesystem.join(path, _DEFINITION)) or not cls(spark, path).exists():
+            return None
+        definition = json.loads(filesystem.read_text(spark, file))
+        return cls(spark, path, *definition.pop("key"), **definition)
 
     def exists(self, before: int | None = None) -> bool:
         """Whether anything has been stored, or had been before the upsert numbered ``before``."""
-        return bool(self._snapshots.batches(before))
+        return bool(self._batches().batches(before))
 
     def next_number(self) -> int:
         """The number that the next upsert gets unless it is given one."""
-        return max(self._snapshots.batches() + self._level(0).voided.batches(), default=-1) + 1
-
-    def stored_key(self) -> list[str]:
-        """The key as the table's files show it; empty if no upsert is stored apart from a snapshot."""
-        voided = self._level(0).voided
-        return voided.read(voided.batches()[-1:]).drop(BATCH).columns if voided.batches() else []
+        return max(self._batches().batches(), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the upsert numbered ``before``."""
-        snapshot, changes = self._live(before)
-        return self._resolve([self._snapshots.read(snapshot)], changes)
+        batches = self._batches()
+        rows = batches.read(numbers := batches.batches(before))
+        return self._current(rows) if len(numbers) > 1 else rows.drop(WITHDRAWN, BATCH)
 
     def look_up(self, keys: DataFrame, columns: Sequence[str] = (), before: int | None = None) -> DataFrame:
-        """The key, the date and some narrow ``columns`` of the rows that have one of the stored or cheap ``keys``.
+        """The key, the date and some ``columns`` of the rows that have one of the stored or cheap ``keys``.
 
-        A large snapshot is not scanned for this. It gets an index of just these columns, partitioned by a hash of the
-        key's first column, and only the partitions into which the keys fall are read. That column is all they need.
+        Only those columns are scanned, and only the rows found are resolved. A part of the key is enough to ask by.
         """
-        snapshot, changes = self._live(before)
-        wanted = list(dict.fromkeys([*self.key, *columns, *filter(None, [self.dated_by])]))
-        rows = self._snapshots.read(snapshot).select(*wanted, BATCH)
-        given = [name for name in self.key if name in keys.columns]
-        keys = keys.select(*(F.col(name).cast(rows.schema[name].dataType) for name in given))
-        if (buckets := self._snapshots.size_in_bytes(snapshot) // self.BYTES_PER_INDEX_BUCKET) > 1:
-            bucket = F.pmod(F.xxhash64(self.key[0]), F.lit(buckets))
-            index = rows.withColumn(_BUCKET, bucket).repartition(_BUCKET).sortWithinPartitions(_BUCKET, *self.key)
-            path = filesystem.join(self._index_folder(*snapshot), "-".join([*wanted, str(buckets)]))
-            if not filesystem.is_complete(self.spark, path):
-                replace_partitioned_table(index, path, _BUCKET)
-            touched = [number for (number,) in keys.select(bucket).distinct().collect()]
-            rows = self.spark.read.schema(index.schema).parquet(path).where(F.col(_BUCKET).isin(touched))
-        return matching(self._resolve([rows], changes).select(*wanted), keys)
+        wanted = list(dict.fromkeys([*self._identity, *columns]))
+        found = matching(self._stored(before), keys.select(*(name for name in self.key if name in keys.columns)))
+        return self._current(found).select(*wanted)
 
     def upsert(self, rows: DataFrame, number: int | None = None, withdrawn: DataFrame | None = None) -> DataFrame:
-        """Insert or replace ``rows``, all or nothing, and return them as read back.
+        """Append ``rows`` and return them as read back. A key may occur twice only in a table with ``latest_by``.
 
-        No key may occur twice, and null is a key value like any other. The keys found in ``withdrawn`` are removed
-        unless ``rows`` has them.
+        In the others, the keys found in ``withdrawn`` are removed unless ``rows`` has them. Only that reads the table.
         """
         number = self.next_number() if number is None else number
-        if not self.exists(before=number):
-            return self._snapshots.append(rows, number)
-        stored = self._level(0).additions.append(rows, number)
-        columns = [*self.key, *filter(None, [self.dated_by])]
-        touched = stack(part.select(*columns) for part in (stored, withdrawn) if part is not None)
-        outdated = self._stored_rows_of(touched, number) if self.dated_by else self.look_up(touched, before=number)
-        self._commit(outdated, number)
-        return stored
-
-    def merge(
-        self,
-        candidates: DataFrame,
-        by: Sequence[str],
-        scratch: Scratch,
-        number: int | None = None,
-        latest: bool = False,
-    ) -> Merge:
-        """Keep for every non-null key the row that is least in the columns ``by``, or greatest if ``latest`` is set.
+        if self.latest_by:
+            if withdrawn is not None:
+                raise ValueError(f"the rows of {self.path} are ordered by their values, so none can be withdrawn")
+            rows = first_per_key(rows, self.key, [F.desc(name) for name in self.latest_by])
+        is_due = withdrawn is not None and self.exists(before=number)
+        batch = self._append(rows, self._rows_of(withdrawn, number) if is_due else None, number)
+        return batch.where(~F.col(WITHDRAWN)).drop(WITHDRAWN)
+
+    def merge(self, candidates: DataFrame, by: Sequence[str], scratch: Scratch, number: int | None = None) -> Merge:
+        """Keep for every non-null key the row that is least in the columns ``by``, and tell what that changed.
 
         The stored row wins ties, so the table ends up the same however candidates are split, ordered or replayed.
         """
         number = self.next_number() if number is None else number
-        best = first_per_key(candidates, self.key, [F.desc(name) if latest else F.asc(name) for name in by])
+        best = first_per_key(candidates, self.key, by)
         if not self.exists(before=number):
-            stored = self._snapshots.append(best, number)
+            stored = self.upsert(best, number)
             return Merge(stored, stored.limit(0))
         best = scratch.keep(best)
         known = scratch.keep(self.look_up(best, by, before=number))
-        rank, stored_rank = F.struct(*by), F.col("_stored_rank")
-        wins = stored_rank.isNull() | (rank > stored_rank if latest else rank < stored_rank)
-        compared = best.join(known.select(*self.key, rank.alias("_stored_rank")), self.key, "left")
-        stored = self._level(0).additions.append(compared.where(wins).select(*best.columns), number)
-        losers = known.join(stored, self.key, "left_semi")
-        if self._commit(losers, number).isEmpty():
-            return Merge(stored, stored.limit(0))
-        return Merge(stored, scratch.keep(self._stored_rows_of(scratch.keep(losers), number)))
-
-    def compact(self) -> None:
-        """Rewrite the table as one snapshot of well-sized files. No row changes, and jobs go on where they stopped."""
-        snapshot, changes = self._live(None)
-        if any(changes.values()):
-            self._write_snapshot(snapshot, changes, self.next_number() - 1)
-
-    def live_folders(self) -> list[str]:
-        """The folders that a reader opens."""
-        snapshot, changes = self._live(None)
-        changed = (part.folder(number) for level, numbers in changes.items() for part in level for number in numbers)
-        return [*map(self._snapshots.folder, snapshot), *changed]
+        rank, rival = F.struct(*by), F.col("_rival")
+        challengers = best.join(known.select(*self.key, rank.alias("_rival")), self.key, "left")
+        winners = challengers.where(rival.isNull() | (rank < rival)).select(*best.columns)
+        losers = known.join(best.select(*self.key, rank.alias("_rival")), self.key).where(rival < rank)
+        batch = self._append(winners, losers, number)
+        stored, replaced = batch.where(~F.col(WITHDRAWN)).drop(WITHDRAWN), self._rows_of(batch.where(WITHDRAWN), number)
+        return Merge(stored, stored.limit(0) if replaced is None else scratch.keep(replaced))
+
+    def rewrite(self) -> None:
+        """Write the table anew, in large files and without outdated rows, as its next version. No job may be writing.
+
+        The last batch stays apart, so a stream can still repeat it. The former version is removed only if this very
+        object created it.
+        """
+        former = self._batches()
+        *earlier, last = former.batches()
+        if len(earlier) < 2 and filesystem.is_complete(self.spark, former.path):
+            return
+        target = self._for_writing(self._version(self._versions()[-1] + 1))
+        parts = {number: self.read(before=last).withColumn(WITHDRAWN, F.lit(False)) for number in earlier[-1:]}
+        for number, rows in (parts | {last: former.read([last]).drop(BATCH)}).items():
+            target.append(rows.hint("rebalance", *filter(None, [self.dated_by])), number)
+        filesystem.mark_complete(self.spark, target.path)
+        if former.path in self._created:
+            file_system, location = filesystem.resolve(self.spark, former.path)
+            file_system.delete(location, True)
 
     def superseded(self) -> list[str]:
-        """Folders that neither a reader nor a retry of the last upsert needs."""
-        outdated = self._superseded_batches()
-        indexes = (self._index_folder(number) for part, number in outdated if part is self._snapshots)
-        folders = [part.folder(number) for part, number in outdated]
-        return folders + [index for index in indexes if filesystem.exists(self.spark, index)]
-
-    def expire(self) -> None:
-        """Remove the superseded batches that this very object created. Those of earlier runs are left alone."""
-        for part, number in self._superseded_batches():
-            part.discard_if_own(number)
-
-    def _level(self, depth: int) -> _Level:
-        if depth not in self._levels:
-            folder = filesystem.join(self.path, f"{_MERGED}{depth}") if depth else self.path
-            self._levels[depth] = _Level(
-                BatchTable(self.spark, filesystem.join(folder, "additions"), self.dated_by),
-                BatchTable(self.spark, filesystem.join(folder, "voided")),
-            )
-        return self._levels[depth]
-
-    def _stored_levels(self) -> list[_Level]:
-        depth = sum(name.startswith(_MERGED) for name in filesystem.subfolders(self.spark, self.path))
-        return [self._level(own) for own in range(depth + 1)]
-
-    def _index_folder(self, snapshot: int) -> str:
-        return filesystem.join(self.path, _INDEXES, str(snapshot))
-
-    def _live(self, before: int | None) -> tuple[list[int], _Changes]:
-        """The latest snapshot, if there is one, and the changes after it. A merged batch stands for all it follows."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        covered, changes = snapshot, {}
-        for level in reversed(self._stored_levels() if snapshot else []):
-            # A stopped merge need not be retried under its number, so any of these batches may be half-written.
-            later = (number for number in level.voided.batches(before) if number > covered[-1])
-            changes[level] = list(filter(level.voided.is_complete, later))
-            covered = changes[level] or covered
-        return snapshot, changes
-
-    def _superseded_batches(self) -> list[tuple[BatchTable, int]]:
-        last = self.next_number() - 1
-        snapshot, changes = self._live(before=last)
-        needed = {self._snapshots: snapshot} | {part: numbers for level, numbers in changes.items() for part in level}
-        return [(part, number) for part, kept in needed.items() for number in part.batches(last) if number not in kept]
-
-    def _resolve(self, older: list[DataFrame], changes: _Changes) -> DataFrame:
-        changes = {level: numbers for level, numbers in changes.items() if numbers}
-        rows = stack([*older, *(level.additions.read(numbers) for level, numbers in changes.items())])
-        if changes:
-            voided = stack(level.voided.read(numbers) for level, numbers in changes.items())
-            voided = voided.withColumnsRenamed({name: f"_voided_{name}" for name in (*self.key, BATCH)})
-            same_key = [F.col(name).eqNullSafe(F.col(f"_voided_{name}")) for name in self.key]
-            rows = rows.join(voided, [*same_key, F.col(BATCH) < F.col(f"_voided_{BATCH}")], "left_anti")
-        return rows.drop(BATCH)
-
-    def _stored_rows_of(self, touched: DataFrame, number: int) -> DataFrame:
-        rows = self.read(before=number)
-        if self.dated_by:
-            first, last = touched.agg(F.min(self.dated_by), F.max(self.dated_by)).first()
-            rows = rows.where(F.col(self.dated_by).between(first, last))
-        return matching(rows, touched.select(*self.key))
-
-    def _commit(self, outdated: DataFrame, number: int) -> DataFrame:
-        """Void the keys of the outdated rows, merge batches if that is due, and return the keys as read back."""
-        voided = self._level(0).voided.append(outdated.select(*self.key), number)
-        snapshot, changes = self._live(before=number)
-        changes[self._level(0)].append(number)
-        depth = 0
-        while len(batches := changes[level := self._level(depth)]) >= self.MERGE_BATCHES:
-            added = sum(own.additions.size_in_bytes(numbers) for own, numbers in changes.items())
-            if added >= self.SNAPSHOT_AFTER_GROWTH * self._snapshots.size_in_bytes(snapshot):
-                self._write_snapshot(snapshot, changes, number)
-                break
-            depth += 1
-            merged = self._level(depth)
-            merged.additions.append(self._in_large_files([], {level: changes.pop(level)}), number)
-            merged.voided.append(level.voided.read(batches).drop(BATCH).distinct(), number)
-            changes.setdefault(merged, []).append(number)
-        return voided
-
-    def _write_snapshot(self, snapshot: list[int], changes: _Changes, number: int) -> None:
-        self._snapshots.append(self._in_large_files([self._snapshots.read(snapshot)], changes), number)
-
-    def _in_large_files(self, older: list[DataFrame], changes: _Changes) -> DataFrame:
-        return self._resolve(older, changes).hint("rebalance", *filter(None, [self.dated_by]))
+        """The folders of former versions and of stopped rewrites, which nothing reads."""
+        in_use = self._batches().path
+        return [folder for number in self._versions() if (folder := self._version(number).path) != in_use]
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        order = [*map(F.desc, self.latest_by), BATCH] if self.latest_by else [F.desc(BATCH), WITHDRAWN]
+        return first_per_key(rows, self._identity, order).where(~F.col(WITHDRAWN)).drop(WITHDRAWN, BATCH)
+
+    def _stored(self, before: int | None) -> DataFrame:
+        batches = self._batches()
+        return batches.read(batches.batches(before))
+
+    def _rows_of(self, keys: DataFrame, before: int) -> DataFrame | None:
+        """The current rows with these keys and dates, from a scan of just those dates; None if there are no keys."""
+        keys, dates = keys.select(*self._identity), filter(None, [self.dated_by])
+        count, *span = keys.agg(F.count("*"), *(end(name) for name in dates for end in (F.min, F.max))).first()
+        if not count:
+            return None
+        rows = self._stored(before)
+        return self._current(matching(rows.where(F.col(self.dated_by).between(*span)) if span else rows, keys, count))
+
+    def _append(self, rows: DataFrame, withdrawn: DataFrame | None, number: int) -> DataFrame:
+        batches = self._for_writing(self._batches())
+        if not batches.batches(before=number):
+            definition = {"key": self.key, "latest_by": self.latest_by, "dated_by": self.dated_by}
+            filesystem.write_text(self.spark, filesystem.join(self.path, _DEFINITION), json.dumps(definition))
+        rows = rows.withColumn(WITHDRAWN, F.lit(False))
+        if withdrawn is not None:
+            rows = stack([rows, withdrawn.select(*self._identity, F.lit(True).alias(WITHDRAWN))])
+        return batches.append(rows, number)
+
+    def _batches(self) -> BatchTable:
+        """The newest version whose rewrite came to its end, or else the first."""
+        rewritten = (self._version(number) for number in reversed(self._versions()) if number)
+        return next((own for own in rewritten if filesystem.is_complete(self.spark, own.path)), self._version(0))
+
+    def _versions(self) -> list[int]:
+        folders = filesystem.subfolders(self.spark, self.path)
+        return sorted(int(name.removeprefix(_VERSION)) for name in folders if name.startswith(_VERSION))
+
+    def _version(self, number: int) -> BatchTable:
+        folder = filesystem.join(self.path, f"{_VERSION}{number}")
+        return self._opened.setdefault(folder, BatchTable(self.spark, folder, self.dated_by))
+
+    def _for_writing(self, version: BatchTable) -> BatchTable:
+        if not filesystem.exists(self.spark, version.path):
+            self._created.add(version.path)
+        return version

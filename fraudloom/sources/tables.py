@@ -53,12 +53,13 @@ class BatchTable:
     If the files are ``sorted_by`` a column, a filter on it skips most of their pages.
     """
 
-    def __init__(self, spark: SparkSession, path: str, sorted_by: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, sorted_by: str | None = None, schema: StructType | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.sorted_by = sorted_by
-        self._written_schema: StructType | None = None
-        self._created: set[int] = set()
+        self._schema = schema
 
     def batches(self, before: int | None = None) -> list[int]:
         """Numbers of the complete batches, or of those below ``before``."""
@@ -76,15 +77,10 @@ class BatchTable:
     def is_complete(self, number: int) -> bool:
         return filesystem.is_complete(self.spark, self.folder(number))
 
-    def size_in_bytes(self, numbers: Sequence[int]) -> int:
-        return sum(filesystem.size_in_bytes(self.spark, self.folder(number)) for number in numbers)
-
     def append(self, rows: DataFrame, number: int) -> DataFrame:
         """Store a batch and return it as read back."""
-        if not filesystem.exists(self.spark, self.folder(number)):
-            self._created.add(number)
         overwriting(self._in_order(rows), self.folder(number)).parquet(self.folder(number))
-        self._written_schema = rows.schema
+        self._schema = rows.schema
         return self.read([number]).drop(BATCH)
 
     def replace(self, rows: DataFrame, number: int) -> DataFrame:
@@ -94,7 +90,7 @@ class BatchTable:
         replace_partitioned_table(self._in_order(rows).withColumn(BATCH, F.lit(number)), self.path, BATCH)
         # That write marks only the table's folder as complete, and makes no batch folder if there are no rows.
         rows.limit(0).write.parquet(self.folder(number), mode="append")
-        self._written_schema = rows.schema
+        self._schema = rows.schema
         return self.read([number]).drop(BATCH)
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
@@ -103,16 +99,11 @@ class BatchTable:
         if not numbers:
             raise TableNotFoundError(f"{self.path} holds no completely written batch")
         reader = self.spark.read.option("basePath", self.path)
-        if self._written_schema:
-            reader = reader.schema(self._written_schema)
-        return reader.parquet(*map(self.folder, numbers))
-
-    def discard_if_own(self, number: int) -> None:
-        """Remove a batch, but only if this very object created its folder."""
-        if number in self._created:
-            file_system, location = filesystem.resolve(self.spark, self.folder(number))
-            file_system.delete(location, True)
-            self._created.remove(number)
+        if self._schema:
+            return reader.schema(self._schema).parquet(*map(self.folder, numbers))
+        rows = reader.parquet(*map(self.folder, numbers))
+        self._schema = rows.drop(BATCH).schema
+        return rows
 
     def _in_order(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows

@@ -41,7 +41,7 @@ class FeedIngestStream(StreamJob):
         rejected = parsed.where(F.col("reason").isNotNull()).select(*schemas.FEED_MESSAGES, "reason")
         admitted, _ = run_together(
             lambda: self.transactions.merge(accepted, ["message_id"], scratch, number),
-            lambda: self.quarantine.merge(rejected, ["received_at"], scratch, number),
+            lambda: self.quarantine.upsert(rejected.distinct(), number),
         )
         return admitted
 

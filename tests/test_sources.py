@@ -4,6 +4,7 @@ import logging
 from datetime import datetime
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -37,7 +38,8 @@ def read_back(spark, tmp_path: Path, table: pa.Table):
 
 
 def pairs(spark, *rows):
-    return spark.createDataFrame(list(rows), "key string, value int")
+    columns = pa.struct({"key": pa.string(), "value": pa.int32()})
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, columns)))
 
 
 @pytest.mark.parametrize("time_type", [pa.timestamp("ns"), pa.timestamp("us", "UTC"), pa.timestamp("ns", "UTC")])
@@ -177,61 +179,64 @@ def test_a_half_written_batch_is_ignored_and_then_replaced(spark, tmp_path):
         assert records(BatchTable(spark, str(tmp_path)).read(), "key", "value") == rows
 
 
-def test_upserts_removals_and_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MERGE_BATCHES", 3)
+def test_upserts_and_removals_can_be_read_as_plain_parquet_before_and_after_a_rewrite(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key")
     table.upsert(pairs(spark, ("a", 1), ("b", 1), ("c", 5), (None, 1)))
     table.upsert(pairs(spark, (None, 2), ("d", 2)))
     table.upsert(pairs(spark, ("a", 3)), withdrawn=pairs(spark, ("a", 0), ("b", 0), ("z", 0)))
-    assert by_id(table.read(), "value", "key") == {"a": 3, "c": 5, "d": 2, None: 2}
-    table.upsert(pairs(spark, ("b", 4)), withdrawn=pairs(spark, ("d", 0)))
-    assert table.superseded() == []
-    table.upsert(pairs(spark, ("c", 6)))
-    assert by_id(KeyedTable(spark, str(tmp_path), "key").read(), "value", "key") == {"a": 3, "b": 4, "c": 6, None: 2}
     assert by_id(table.read(before=1), "value", "key") == {"a": 1, "b": 1, "c": 5, None: 1}
-    assert len(table.superseded()) == 7
-
-
-def test_the_live_folders_stay_few_over_a_hundred_small_upserts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "SNAPSHOT_AFTER_GROWTH", float("inf"))
-    table, expected = KeyedTable(spark, str(tmp_path), "key"), {}
-    for number in range(101):
-        row = spark.range(1, numPartitions=1).select(F.lit(number % 70).alias("key"), F.lit(number).alias("value"))
-        gone = number // 2 if number % 9 == 0 else -1
-        table.upsert(row, withdrawn=row.withColumn("key", F.lit(gone)))
-        expected.pop(gone, None)
-        expected[number % 70] = number
-        assert len(table.live_folders()) < 30
-    table.expire()
-    assert len(list(tmp_path.rglob("batch=*"))) < 30
-    assert by_id(KeyedTable(spark, str(tmp_path), "key").read(), "value", "key") == expected
-
-
-def test_a_stopped_merge_of_batches_is_never_read(spark, tmp_path, monkeypatch, stoppable):
-    monkeypatch.setattr(KeyedTable, "SNAPSHOT_AFTER_GROWTH", float("inf"))
-    monkeypatch.setattr(KeyedTable, "MERGE_BATCHES", 2)
+    latest = "row_number() OVER (PARTITION BY key ORDER BY batch DESC, withdrawn) = 1 AND NOT withdrawn"
+    for version in (0, 1):
+        elsewhere = duckdb.sql(f"SELECT key, value FROM '{tmp_path}/version={version}/*/*.parquet' QUALIFY {latest}")
+        assert by_id(table.read(), "value", "key") == dict(elsewhere.fetchall()) == {"a": 3, "c": 5, "d": 2, None: 2}
+        table.rewrite()
+    assert by_id(table.read(before=2), "value", "key") == {"a": 1, "b": 1, "c": 5, "d": 2, None: 2}
+    table.upsert(pairs(spark, ("b", 4)), withdrawn=pairs(spark, ("d", 0)))
+    assert by_id(KeyedTable.at(spark, str(tmp_path)).read(), "value", "key") == {"a": 3, "b": 4, "c": 5, None: 2}
+    assert [folder.name for folder in tmp_path.glob("version=*")] == ["version=1"]
+
+
+def test_a_table_ordered_by_its_values_ignores_how_they_arrive(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key", latest_by=["value"])
+    batches = [[("a", 5), ("a", 6), ("b", None)], [("a", 4), ("b", 1), ("c", None)], [("a", 6), ("c", None)]]
+    for number, rows in enumerate(batches):
+        table.upsert(pairs(spark, *rows).withColumn("arrival", F.lit(number)))
+    for _ in range(2):
+        assert sorted(records(table.read())) == [("a", 6, 0), ("b", 1, 1), ("c", None, 1)]
+        KeyedTable.at(spark, str(tmp_path)).rewrite()
+    with pytest.raises(ValueError, match="withdrawn"):
+        table.upsert(table.read(), withdrawn=table.read())
+
+
+@pytest.mark.parametrize("stop", ["version=1/batch=1", "version=1"])
+def test_a_stopped_rewrite_is_never_read(spark, tmp_path, stoppable, stop):
     table = KeyedTable(spark, str(tmp_path), "key")
-    for key in "ab":
-        table.upsert(pairs(spark, (key, 1)))
-    with stopped_while_writing(tmp_path, "merged-1/voided/batch=2"):
-        table.upsert(pairs(spark, ("a", 2)))
+    for row in (("a", 1), ("b", 1), ("a", 2)):
+        table.upsert(pairs(spark, row))
+    with stopped_while_writing(tmp_path, stop):
+        table.rewrite()
     table.upsert(pairs(spark, ("c", 3)))
-    assert by_id(table.read(), "value", "key") == {"a": 2, "b": 1, "c": 3}
+    for _ in range(2):
+        assert by_id(table.read(), "value", "key") == {"a": 2, "b": 1, "c": 3}
+        assert table.superseded() == [str(tmp_path / "version=1")]
+        table.rewrite()
 
 
-def test_a_large_snapshot_is_looked_up_in_the_touched_part_of_its_index(spark, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(KeyedTable, "BYTES_PER_INDEX_BUCKET", 500)
-    table = KeyedTable(spark, str(tmp_path), "key")
-    table.upsert(pairs(spark, *((str(number), 5) for number in range(500))))
+def test_a_row_can_move_to_another_date_and_filters_and_lookups_reach_the_scan(spark, tmp_path, capsys):
+    def dated(*rows):
+        return pairs(spark, *rows).withColumns({"day": F.date_from_unix_date("value"), "notes": F.lit("wide")})
+
+    table = KeyedTable(spark, str(tmp_path), "key", dated_by="day")
     with Scratch(spark) as scratch:
-        for value in (4, 3):
-            stored, replaced = table.merge(pairs(spark, ("1", value), ("2", 6)), ["value"], scratch)
-            assert (records(stored), records(replaced)) == ([("1", value)], [("1", value + 1)])
-    found = table.look_up(pairs(spark, ("1", 0), ("7", 0), ("absent", 0)), ["value"])
-    assert sorted(records(found)) == [("1", 3), ("7", 5)]
-    assert not [file for file in found.inputFiles() if "snapshots" in file]
-    found.explain()
-    assert "PartitionFilters: [key_bucket" in capsys.readouterr().out
+        table.merge(dated(("a", 5), ("b", 5)), ["value"], scratch)
+        _, replaced = table.merge(dated(("a", 1), ("b", 9)), ["value"], scratch)
+        assert records(replaced, "key", "value") == [("a", 5)]
+    recent, found = table.read().where("day > DATE '1970-01-03'"), table.look_up(pairs(spark, ("a", 0)), ["value"])
+    assert (records(recent, "key", "value"), records(found, "key", "value")) == ([("b", 5)], [("a", 1)])
+    recent.explain("formatted")
+    assert "GreaterThan(day,1970-01-03)" in capsys.readouterr().out
+    found.explain("formatted")
+    assert "notes" not in capsys.readouterr().out
 
 
 def test_upkeep_merges_files_and_removes_only_what_its_own_run_wrote(spark, tmp_path):
@@ -243,13 +248,14 @@ def test_upkeep_merges_files_and_removes_only_what_its_own_run_wrote(spark, tmp_
             job.run(source)
         return job
 
-    feed(ValidationStream(spark, root), "ab", "bc")
-    assert records(upkeep.maintain(spark, root)) == [("transactions", 3, 3, 1, 0, 0)]
-    resumed = feed(ValidationStream(spark, root), "cd")
-    resumed.transactions.compact()
-    feed(resumed, "ae")
-    assert records(upkeep.maintain(spark, root, [resumed.transactions])) == [("transactions", 5, 3, 1, 2, 4)]
-    assert [Path(folder).exists() for (folder,) in records(upkeep.superseded_folders(spark, root))] == [True] * 4
+    feed(ValidationStream(spark, root), "ab", "bc", "cd")
+    resumed = ValidationStream(spark, root)
+    outcome = "row_count", "files_after", "folders_expired", "folders_to_expire"
+    report = upkeep.maintain(spark, root, [resumed.transactions])
+    assert records(report.where("files_before > 2"), *outcome) == [(4, 2, 0, 1)]
+    assert records(upkeep.maintain(spark, root, [feed(resumed, "ae").transactions]), *outcome) == [(5, 2, 1, 1)]
+    assert records(upkeep.maintain(spark, root)) == [("transactions", 5, 2, 2, 0, 1)]
+    assert [Path(folder).exists() for (folder,) in records(upkeep.superseded_folders(spark, root))] == [True]
     assert sorted(by_id(feed(ValidationStream(spark, root), "ef").transactions.read(), "amount")) == list("abcdef")
 
 

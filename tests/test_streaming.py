@@ -48,7 +48,7 @@ def run_in_three_parts(spark, job, folder: Path):
         return job(spark, str(folder), str(folder / "out"))
 
     deliver_third_and_run(0)
-    with stopped_while_writing(folder, f"/{last_table}/voided/batch=1"):
+    with stopped_while_writing(folder, f"/{last_table}/version=0/batch=1"):
         deliver_third_and_run(1)
     return deliver_third_and_run(2)
 

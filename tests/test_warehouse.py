@@ -181,7 +181,7 @@ def test_a_repair_reaches_distant_neighbours_and_survives_stops_and_replays(spar
     late = transactions(spark, [payment("late", city="Elsewhere")])
     table = RepairableScores(spark, str(tmp_path))
     table.create(transactions(spark, on_time))
-    with stopped_while_writing(tmp_path, "voided/batch=1"):
+    with stopped_while_writing(tmp_path, "version=0/batch=1"):
         table.merge(late)
     table.merge(late)
     assert table.merge(late).isEmpty()
@@ -205,7 +205,7 @@ def test_cases_do_not_depend_on_how_decisions_arrive(spark, awkward_dir, tmp_pat
     newer, older = halves(decisions, "decision_id")
     table = CaseTable(spark, str(tmp_path))
     table.record(newer)
-    with stopped_while_writing(tmp_path, "cases/voided/batch=1"):
+    with stopped_while_writing(tmp_path, "cases/version=0/batch=1"):
         table.record(older)
     table.record(older)
     assert_matches_sql(table.cases.read(), "record_dispositions", awkward_dir)
@@ -230,7 +230,7 @@ def test_a_report_waits_for_its_transaction(spark, tmp_path):
     table = LabelTable(spark, str(tmp_path))
     table.add_transactions(transactions(spark, [payment("early")]))
     table.merge_reports(frame(spark, "fraud_reports", [report(1, "slow", True), report(2, "never", True)]))
-    with stopped_while_writing(tmp_path, "unmatched_reports/voided/batch=1"):
+    with stopped_while_writing(tmp_path, "unmatched_reports/version=0/batch=1"):
         table.add_transactions(transactions(spark, [payment("slow")]))
     table.add_transactions(transactions(spark, [payment("slow")]))
     assert by_id(table.labels.read(), "report_id") == {"early": None, "slow": 1}
@@ -241,7 +241,7 @@ def test_a_second_profile_refresh_changes_no_value(spark, awkward_dir, tmp_path)
     scores = keep(derived.scores(spark, awkward_dir))
     table = ProfileTable(spark, str(tmp_path))
     table.add_stated(read_input(spark, awkward_dir, "user_profiles"))
-    with stopped_while_writing(tmp_path, "voided/batch=1"):
+    with stopped_while_writing(tmp_path, "version=0/batch=1"):
         table.refresh(scores)
     first = table.refresh(scores)
     assert_matches_sql(first, "refresh_user_profiles", awkward_dir)
