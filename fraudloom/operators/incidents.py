@@ -1,4 +1,4 @@
-"""Alerts that belong together in time: cases for analysts, and card-testing episodes with their aftermath."""
+"""Transactions that belong together in time: cases for analysts, fraud incidents, and card-testing episodes."""
 
 from collections.abc import Callable, Mapping
 from datetime import timedelta
@@ -6,14 +6,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudloom.functions.clock import floor_to, micros_between, micros_in, to_micros
+from fraudloom.functions.clock import MICROS_PER_SECOND, floor_to, micros_between, micros_in, to_micros
 from fraudloom.functions.exact import CENTS_PER_UNIT, to_cents
+from fraudloom.operators.joins import join_lookup
 from fraudloom.operators.relational import stack
 from fraudloom.operators.skew import running_totals
 from fraudloom.scratch import keep
 from fraudloom.vocabulary import VELOCITY
 
 CASE_GAP = timedelta(minutes=30)
+INCIDENT_GAP = timedelta(minutes=30)
 EPISODE_GAP = timedelta(seconds=60)
 FOLLOW_UP_PERIOD = timedelta(hours=24)
 
@@ -58,6 +60,46 @@ def alert_cases(alerts: DataFrame, max_gap: timedelta = CASE_GAP) -> DataFrame:
     )
 
 
+def fraud_incident_detection(scores: DataFrame, max_gap: timedelta = INCIDENT_GAP) -> DataFrame:
+    """Each run of a user's labeled fraud, with its alerts, how soon the first came and how much money went before it.
+
+    Payments are not joined to all incidents of their user. A slot of length ``max_gap`` belongs to one incident at
+    most, so each payment looks up just its own slot, and only among those that lead up to a late first alert.
+    """
+    time, cents, first_alert = F.col("transaction_timestamp"), F.col("cents"), F.col("first_alert_at")
+    priced = scores.withColumn("cents", F.zeroifnull(to_cents(F.col("amount"))))
+    fraud = keep(priced.where("labeled_fraud").select("user_id", "transaction_id", time, cents, "detected_fraud"))
+    measures = {
+        "transactions": (F.sum, F.lit(1)),
+        "alerts": (F.sum, F.col("detected_fraud").cast("int")),
+        "first_alert_at": (F.min, F.when(F.col("detected_fraud"), time)),
+        "cents": (F.sum, cents),
+    }
+    incidents = keep(sessions(fraud, max_gap, measures))
+
+    def slot_of(moment: Column) -> Column:
+        return to_micros(floor_to(moment, max_gap)).alias("slot")
+
+    slots = F.sequence(slot_of(F.col("start")), slot_of(first_alert), F.lit(micros_in(max_gap)).cast("long"))
+    lead_ups = incidents.where(first_alert > F.col("start")).withColumn("slot", F.explode(slots))
+    lead_ups = lead_ups.select(F.struct("user_id", "slot").alias("place"), "start", first_alert)
+    placed = fraud.withColumn("place", F.struct("user_id", slot_of(time)))
+    unnoticed = join_lookup(placed, lead_ups, "place", ["transaction_id"], "inner").where(time < first_alert)
+    losses = unnoticed.groupBy("user_id", "start").agg(F.sum(cents).alias("lost"))
+    lost = F.when(first_alert.isNull(), cents).otherwise(F.zeroifnull("lost"))
+    return incidents.join(losses, ["user_id", "start"], "left").select(
+        "user_id",
+        F.col("start").alias("incident_start"),
+        F.col("end").alias("incident_end"),
+        "transactions",
+        "alerts",
+        first_alert,
+        (micros_between(F.col("start"), first_alert) / MICROS_PER_SECOND).alias("seconds_to_alert"),
+        (cents / CENTS_PER_UNIT).alias("total_amount"),
+        (lost / CENTS_PER_UNIT).alias("amount_before_alert"),
+    )
+
+
 def card_testing_follow_up(
     scores: DataFrame, max_gap: timedelta = EPISODE_GAP, period: timedelta = FOLLOW_UP_PERIOD
 ) -> DataFrame:

@@ -34,6 +34,7 @@ _BUILDERS_BY_TABLES = {
         monitoring.adaptive_drift_threshold,
         monitoring.score_stability,
         monitoring.blind_review_sample,
+        incidents.fraud_incident_detection,
         incidents.card_testing_follow_up,
         rings.card_testing_rings,
         sketches.approx_signal_quantiles,

@@ -60,6 +60,11 @@ def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.alert_cases(derived.alerts(spark, data_dir))
 
 
+def fraud_incident_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each incident of labeled fraud: whether it was caught, how soon, and how much money went before that."""
+    return incidents.fraud_incident_detection(derived.scores(spark, data_dir))
+
+
 def card_testing_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card-testing episode with what the user spent in the day after it."""
     scores = keep(derived.scores(spark, data_dir).select(*schemas.HEAD, VELOCITY.flag, "detected_fraud"))
