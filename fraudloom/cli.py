@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudloom import schemas
@@ -15,6 +16,7 @@ from fraudloom.operators import validation
 from fraudloom.plans import upkeep
 from fraudloom.plans.audit import audit
 from fraudloom.plans.backfill import DailyScores
+from fraudloom.plans.documentation import write_catalog
 from fraudloom.plans.reporting import REPORTS, report
 from fraudloom.plans.warehouse import Warehouse
 from fraudloom.queries.registry import QUERIES
@@ -60,15 +62,28 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return warehouse.run(args.transactions, args.profiles, _config(args), args.full_refresh).summary
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add new deliveries to the tables and the export, without the checks, and describe the export."""
+    return Warehouse(spark, args.warehouse).update(args.transactions, args.profiles, _config(args))
+
+
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the catalog of whichever tables are stored, with their columns, sizes and lineage."""
+    return write_catalog(Warehouse(spark, args.warehouse))
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Export the stored gold tables as Parquet."""
     return Warehouse(spark, args.warehouse).export(args.to, stop_on_error=not args.keep_going)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Answer a read-only query over the staging views and the stored tables."""
-    Warehouse(spark, args.warehouse).publish()
-    return catalog.run_read_only(spark, args.statement)
+    """Answer a read-only query over the staging views and whichever tables are stored."""
+    present = Warehouse(spark, args.warehouse).publish()
+    try:
+        return catalog.run_read_only(spark, args.statement)
+    except AnalysisException as error:
+        raise SystemExit(f"{error.getMessage()}\nThe warehouse holds: {', '.join(present) or 'nothing'}") from error
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -154,6 +169,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--profiles", required=True, metavar="PATH", help="user profiles as Parquet")
     run.add_argument("--full-refresh", action="store_true", help="rebuild the detector tables instead of appending")
 
+    update = command("update", _update, warehouse, scoring)
+    update.add_argument("--profiles", required=True, metavar="PATH", help="user profiles as Parquet")
+
+    command("catalog", _catalog, warehouse)
+
     export = command("export", _export, warehouse)
     export.add_argument("--to", required=True, metavar="FOLDER")
     export.add_argument("--keep-going", action="store_true", help="warn of a failed table instead of stopping")

@@ -53,6 +53,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def count_data_files(spark: SparkSession, path: str) -> int:
+    """The number of files that Spark jobs have written directly into a folder."""
+    file_system, pattern = resolve(spark, join(as_pattern(path), "part-*"))
+    return len(file_system.globStatus(pattern))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the Spark job that wrote this folder ran to its end."""
     return exists(spark, join(path, COMPLETION_MARK))

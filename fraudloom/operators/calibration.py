@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fraudloom.functions.clock import period_start
 from fraudloom.functions.metrics import f1_score, precision_recall, precision_recall_f1
 from fraudloom.operators.evaluation import is_labeled_as
+from fraudloom.operators.relational import stack
 from fraudloom.operators.skew import first_per_key, running_totals
 from fraudloom.scratch import keep
 from fraudloom.vocabulary import DRIFT, TRAVEL, VELOCITY, Archetype
@@ -63,6 +64,13 @@ def threshold_calibration(scores: DataFrame, sweeps: Sequence[Sweep] = SWEEPS) -
     return _sweep_outcomes(scores, sweeps).withColumns(precision_recall_f1(*map(F.col, OUTCOMES), METRIC_DIGITS))
 
 
+def combined_calibration(*parts: DataFrame) -> DataFrame:
+    """The ``threshold_calibration`` of several sets of transactions together, from that of each."""
+    points = stack(parts).groupBy("archetype", "threshold_value", "threshold_unit")
+    outcomes = points.agg(*(F.sum(outcome).alias(outcome) for outcome in OUTCOMES))
+    return outcomes.withColumns(precision_recall_f1(*map(F.col, OUTCOMES), METRIC_DIGITS))
+
+
 def calibration_curves(calibration: DataFrame) -> DataFrame:
     """The sweep as one ordered curve per detector, with the point of highest F1 marked."""
     curve = Window.partitionBy("archetype")

@@ -43,16 +43,12 @@ def confusion_counts(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def model_evaluation(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``confusion_counts`` with precision, recall, F1, accuracy and false-positive rate."""
-    tp, fp, fn, tn = map(F.col, CELLS)
-    total = tp + fp + fn + tn
-    return confusion_counts(scores, by).withColumns(
-        {
-            "total_samples": total,
-            **precision_recall_f1(tp, fp, fn, METRIC_DIGITS),
-            "accuracy": rounded_ratio(tp + tn, total, METRIC_DIGITS),
-            "false_positive_rate": ratio_or_zero(fp, fp + tn, METRIC_DIGITS),
-        }
-    )
+    return _with_metrics(confusion_counts(scores, by))
+
+
+def combined_evaluation(*parts: DataFrame) -> DataFrame:
+    """The ``model_evaluation`` of several sets of transactions together, from that of each."""
+    return _with_metrics(stack(parts).groupBy("archetype").agg(*(F.sum(cell).alias(cell) for cell in CELLS)))
 
 
 def monthly_model_evaluation(scores: DataFrame) -> DataFrame:
@@ -123,3 +119,16 @@ def scoring_config_comparison(scores: DataFrame, scoring_configs: DataFrame) ->
         "cumulative_recall": ratio_or_zero(caught, F.sum("fraud").over(setting)),
     }
     return tiers.withColumns(cumulative).drop("fraud")
+
+
+def _with_metrics(counts: DataFrame) -> DataFrame:
+    tp, fp, fn, tn = map(F.col, CELLS)
+    total = tp + fp + fn + tn
+    return counts.withColumns(
+        {
+            "total_samples": total,
+            **precision_recall_f1(tp, fp, fn, METRIC_DIGITS),
+            "accuracy": rounded_ratio(tp + tn, total, METRIC_DIGITS),
+            "false_positive_rate": ratio_or_zero(fp, fp + tn, METRIC_DIGITS),
+        }
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.config import DEFAULTS, Scoring
-from fraudloom.functions.exact import Moments, nearest_cent, rounded_ratio, sum_money, to_cents
+from fraudloom.functions.exact import CENTS_PER_UNIT, Moments, nearest_cent, rounded_ratio, to_cents
 from fraudloom.functions.geo import haversine_miles
 from fraudloom.functions.risk import risk_tier
 from fraudloom.operators.joins import join_lookup
@@ -12,19 +12,39 @@ from fraudloom.vocabulary import ARCHETYPES
 
 MIN_PAYMENTS = 5
 
+# The exact sums behind a risk profile's rounded figures.
+RUNNING_TOTALS = ("spent_cents", "risk_points", "alerts")
+
 
 def user_risk_profiles(scores: DataFrame, profiles: DataFrame, scoring: Scoring = DEFAULTS.scoring) -> DataFrame:
     """One row per user with transactions: volume, spend, flags, scores, home, and the tier of their highest score."""
+    return running_risk_profiles(scores, profiles, scoring).drop(*RUNNING_TOTALS)
+
+
+def running_risk_profiles(
+    scores: DataFrame, profiles: DataFrame, scoring: Scoring = DEFAULTS.scoring, so_far: DataFrame | None = None
+) -> DataFrame:
+    """``user_risk_profiles`` with their ``RUNNING_TOTALS``, so that the result can be the ``so_far`` of more scores."""
     flag_counts = {archetype.count_column: F.count_if(archetype.flag) for archetype in ARCHETYPES}
-    activity = scores.groupBy("user_id").agg(
-        risk_tier(F.max("risk_score"), scoring.cutoffs).alias("user_risk_tier"),
-        F.count("*").alias("total_transactions"),
-        sum_money(F.col("amount")).alias("total_spend"),
-        *(count.alias(name) for name, count in flag_counts.items()),
-        sum(flag_counts.values()).alias("total_flags"),
-        F.avg("risk_score").alias("avg_risk_score"),
-        F.max("risk_score").alias("max_risk_score"),
-        rounded_ratio(100 * F.count_if("detected_fraud"), F.count("*"), 2).alias("fraud_rate_pct"),
+    running = F.sum(to_cents(F.col("amount"))), F.sum("risk_score"), F.count_if("detected_fraud")
+    sums = {"total_transactions": F.count("*"), **flag_counts, **dict(zip(RUNNING_TOTALS, running, strict=True))}
+    highest = "max_risk_score"
+    totals = scores.groupBy("user_id").agg(F.max("risk_score"), *sums.values()).toDF("user_id", highest, *sums)
+    if so_far is not None:
+        both = totals.union(so_far.select(*totals.columns))
+        totals = both.groupBy("user_id").agg(F.max(highest), *map(F.sum, sums)).toDF(*totals.columns)
+    transactions, cents, points, alerts = map(F.col, ("total_transactions", *RUNNING_TOTALS))
+    activity = totals.select(
+        "user_id",
+        risk_tier(F.col(highest), scoring.cutoffs).alias("user_risk_tier"),
+        transactions,
+        (cents / CENTS_PER_UNIT).alias("total_spend"),
+        *flag_counts,
+        sum(map(F.col, flag_counts)).alias("total_flags"),
+        (points / transactions).alias("avg_risk_score"),
+        highest,
+        rounded_ratio(100 * alerts, transactions, 2).alias("fraud_rate_pct"),
+        *RUNNING_TOTALS,
     )
     homes = profiles.select("user_id", "home_city", "home_country").distinct()
     return homes.join(activity, "user_id", "right")

@@ -11,7 +11,7 @@ from fraudloom.config import DEFAULTS, RiskConfig, Scoring
 from fraudloom.functions import risk
 from fraudloom.operators.detectors import detect_all
 from fraudloom.operators.relational import stack
-from fraudloom.scratch import stored
+from fraudloom.scratch import keep
 from fraudloom.vocabulary import FLAGS, Archetype
 
 # About this many candidate settings are sent to a task at once.
@@ -47,6 +47,17 @@ def scored_transactions(scores: DataFrame, *extra: Column) -> DataFrame:
     return scores.withColumnsRenamed(labels).select(*schemas.TRANSACTION, *extra)
 
 
+def findings_in(scores: DataFrame, archetype: Archetype) -> DataFrame:
+    """Those rows and columns of one detector's table that a score table holds."""
+    signals = scores.where(is_judged()).withColumnsRenamed(dict(zip(schemas.SCORE_LABELS, schemas.LABELS, strict=True)))
+    return signals.select(*(name for name in schemas.DETECTOR_TABLES[archetype] if name in signals.columns))
+
+
+def is_judged() -> Column:
+    """Whether the detectors have seen a scored transaction. If so, its velocity window holds at least itself."""
+    return F.col("txn_count_60s").isNotNull()
+
+
 def combine_signals(
     transactions: DataFrame, detector_tables: Mapping[Archetype, DataFrame], scoring: Scoring = DEFAULTS.scoring
 ) -> DataFrame:
@@ -74,7 +85,7 @@ def rescore(alerts: DataFrame, scoring_configs: DataFrame) -> DataFrame:
     one array, so no row is shuffled. Many settings are applied in chunks.
     """
     chunks = scoring_configs.count() // SETTINGS_PER_CHUNK + 1
-    alerts = stored(alerts) if chunks > 1 else alerts
+    alerts = keep(alerts) if chunks > 1 else alerts
     chunk = F.pmod(F.xxhash64("config_name"), F.lit(chunks))
     return stack(_rescore_chunk(alerts, scoring_configs.where(chunk == number)) for number in range(chunks))
 

@@ -11,7 +11,7 @@ from fraudloom.operators.relational import stack
 from fraudloom.operators.validation import valid_transactions
 from fraudloom.plans.warehouse import EXPORT_PREFIX, Warehouse
 from fraudloom.scratch import keep
-from fraudloom.sources.tables import read_table
+from fraudloom.sources.tables import TableNotFoundError, read_table
 from fraudloom.vocabulary import CRITICAL
 
 _COUNTS = ("staged", "valid", "scored", "late", "waiting", "without_profile", "critical_alerts", "exported_risk_score")
@@ -26,7 +26,9 @@ def audit(warehouse: Warehouse, export_dir: str) -> DataFrame:
     ``late`` so that an appending run would not judge it, or ``waiting`` for the next run. Of the scored ones, some are
     ``without_profile`` or ``critical_alerts``, and ``exported_risk_score`` sums the scores in the written files.
     """
-    tables = warehouse.publish()
+    raw, tables = warehouse.raw_transactions().read(), warehouse.publish()
+    if "stage_user_profiles" not in tables:
+        raise TableNotFoundError(f"the user profiles of {warehouse.root} cannot be read")
     warehouse.export(export_dir)
     time, mark = F.col("transaction_timestamp"), warehouse.detectors.last_run().mark
     month = period_start(time, "month").alias("month")
@@ -35,7 +37,7 @@ def audit(warehouse: Warehouse, export_dir: str) -> DataFrame:
     stored = tables["risk_scores"].select("transaction_id", "risk_tier")
     profiled = tables["stage_user_profiles"].select("user_id", F.lit(True).alias("has_profile")).distinct()
     per_user = (
-        valid_transactions(warehouse.raw_transactions().read())
+        valid_transactions(raw)
         .join(stored, "transaction_id", "left")
         .groupBy(month, "user_id")
         .agg(

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fraudloom import filesystem, schemas
 from fraudloom.functions.clock import instant
-from fraudloom.operators.joins import join_lookup, matching
-from fraudloom.operators.validation import REPEAT, with_quarantine_reason
+from fraudloom.operators.joins import join_lookup, matching, not_matching
+from fraudloom.operators.validation import REPEAT, deliveries, with_quarantine_reason
 from fraudloom.plans.incremental import FIRST_RUN, Run
 from fraudloom.scratch import keep
 from fraudloom.sources.inputs import FILE_VERSION, ORIGIN, Input
@@ -19,8 +19,8 @@ ON_TIME, LATE, QUARANTINED = "on time", "late", "quarantined"
 class Deliveries:
     """Every raw row that the runs up to ``run`` have taken in, with its ``status``.
 
-    Each run adds one batch and never touches those before it. Quarantined rows have a ``reason`` and name the file and
-    row that they came from.
+    Each run adds one batch and never touches those before it. All rows name the file and row that they came from, and
+    quarantined ones have a ``reason``.
     """
 
     def __init__(self, spark: SparkSession, root: str, run: Run = FIRST_RUN) -> None:
@@ -28,29 +28,41 @@ class Deliveries:
         self._rows = BatchTable(spark, filesystem.join(root, run.copy, "rows"), sorted_by="status")
         self._files = BatchTable(spark, filesystem.join(root, run.copy, "files"))
 
-    def take_in(self, raw: Input) -> DataFrame:
-        """Store the rows of the files that are new or changed since the run before, and return those on time."""
-        earlier, files = range(1, self._run.number), raw.files()
+    def take_in(self, raw: Input) -> DataFrame | None:
+        """Store the rows that have arrived since the run before, and return those on time; None if no file changed.
+
+        A file that was touched or rewritten is read again, but a row that it already had in that place is not new.
+        """
+        earlier, files = range(1, self._run.number), raw.files().withColumn("is_known", F.lit(False))
         store = BatchTable.append if earlier else BatchTable.replace
         if earlier:
-            files = files.join(self._files.read(earlier), list(FILE_VERSION), "left_anti")
-        paths = [path for (path,) in store(self._files, files, self._run.number).select("path").collect()]
-        arrived = raw.read_files(paths, with_origin=True)
+            known = self._files.read(earlier)
+            known_paths = known.select("path", F.lit(True).alias("is_known")).distinct()
+            files = raw.files().join(known, list(FILE_VERSION), "left_anti").join(known_paths, "path", "left")
+        paths = dict(store(self._files, files, self._run.number).select("path", "is_known").collect())
+        if earlier and not paths:
+            return None
+        arrived = deliveries(raw.read_files(list(paths), with_origin=True))
+        if any(paths.values()):
+            had = matching(self._rows.read(earlier).select(*arrived.columns), arrived.select("source_file").distinct())
+            arrived = keep(not_matching(arrived, had))
         rows = with_quarantine_reason(arrived, list(ORIGIN))
         if earlier:
             stored = self._rows.read(earlier).where(F.col("status") != QUARANTINED).select("transaction_id")
             repeats = keep(matching(stored, arrived.select("transaction_id")).withColumn("repeat", F.lit(REPEAT)))
             marked = join_lookup(rows, repeats, "transaction_id", list(ORIGIN), "left")
             rows = marked.withColumn("reason", F.coalesce("reason", "repeat")).drop("repeat")
-        rejected = F.col("reason").isNotNull()
         is_late = F.col("transaction_timestamp") <= instant(self._run.mark) if self._run.mark else F.lit(False)
-        status = F.when(rejected, QUARANTINED).when(is_late, LATE).otherwise(ON_TIME)
-        rows = rows.withColumns({"status": status, **{name: F.when(rejected, F.col(name)) for name in ORIGIN}})
-        return _transactions(store(self._rows, rows, self._run.number), ON_TIME)
+        status = F.when(F.col("reason").isNotNull(), QUARANTINED).when(is_late, LATE).otherwise(ON_TIME)
+        return _transactions(store(self._rows, rows.withColumn("status", status), self._run.number), ON_TIME)
+
+    def valid(self, after: int = 0) -> DataFrame:
+        """The transactions, judged or not, that the runs after the one numbered ``after`` took in."""
+        return _transactions(self._read().where(F.col(BATCH) > after), ON_TIME, LATE)
 
-    def late(self) -> DataFrame:
-        """The valid transactions that no run has judged."""
-        return _transactions(self._read(), LATE)
+    def late(self, after: int = 0) -> DataFrame:
+        """Those of the ``valid`` transactions that no run has judged."""
+        return _transactions(self._read().where(F.col(BATCH) > after), LATE)
 
     def quarantined(self) -> DataFrame:
         return self._read().where(F.col("status") == QUARANTINED).drop("status", BATCH)
@@ -59,5 +71,5 @@ class Deliveries:
         return self._rows.read(range(1, self._run.number + 1))
 
 
-def _transactions(deliveries: DataFrame, status: str) -> DataFrame:
-    return deliveries.where(F.col("status") == status).select(*schemas.TRANSACTION, "ingested_at")
+def _transactions(rows: DataFrame, *statuses: str) -> DataFrame:
+    return rows.where(F.col("status").isin(*statuses)).select(*schemas.TRANSACTION, "ingested_at")

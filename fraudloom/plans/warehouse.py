@@ -1,30 +1,36 @@
 """The whole batch job: stage, detect, score, evaluate, check, export and summarize."""
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudloom import filesystem, schemas
 from fraudloom.config import DEFAULTS, RiskConfig, Scoring
-from fraudloom.operators import calibration, evaluation, profiles, quality, reports, scoring, validation
-from fraudloom.operators.relational import empty, stack
+from fraudloom.operators import evaluation, profiles, quality, reports, scoring, validation
+from fraudloom.operators.relational import empty, side_by_side, stack
+from fraudloom.plans.gold import ALERTS, CALIBRATION, EVALUATION, FROM_SCORES, GOLD_TABLES, SCORES, USERS, GoldTables
 from fraudloom.plans.incremental import TABLE_NAMES, DetectorTables, Run
 from fraudloom.plans.intake import Deliveries
+from fraudloom.scratch import keep
 from fraudloom.session import run_together
 from fraudloom.sources import catalog
 from fraudloom.sources.exports import export_tables
-from fraudloom.sources.inputs import Input
-from fraudloom.sources.tables import Journal, TableNotFoundError, TableSet, replace_table
-from fraudloom.vocabulary import FLAGS
+from fraudloom.sources.inputs import Input, MissingColumnsError
+from fraudloom.sources.tables import Journal, TableNotFoundError, replace_table
+from fraudloom.vocabulary import CRITICAL, FLAGS, HIGH, OVERALL
 
 log = logging.getLogger(__name__)
 
-GOLD_TABLES = ("risk_scores", "user_risk_profiles", "fraud_attribution", "model_evaluation", "threshold_calibration")
 EXPORT_PREFIX = "gold_"
 
+# Each staging view with the input that it shows.
+STAGING_VIEWS = {"stage_transactions": "raw_transactions", "stage_user_profiles": "user_profiles"}
+
 
 class RunReport(NamedTuple):
     """What a run has to say: its headline numbers, its metrics and checks, and how many late rows are unjudged."""
@@ -36,13 +42,14 @@ class RunReport(NamedTuple):
 
 
 class Warehouse:
-    """A folder with the stored deliveries, the detector tables, the gold tables and their exports."""
+    """A folder with the stored deliveries, the detector tables, the gold tables and their exports, or some of them."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
+        self.export_dir = filesystem.join(root, "export")
         self.detectors = DetectorTables(spark, filesystem.join(root, "silver"))
-        self._gold = TableSet(spark, filesystem.join(root, "gold"))
+        self.gold_tables = GoldTables(spark, filesystem.join(root, "gold"))
         self._input_paths = Journal(spark, filesystem.join(root, "inputs"))
 
     def run(
@@ -53,61 +60,66 @@ class Warehouse:
         Running again, also after a stop at any point, leaves the same tables.
         """
         tables = self.build(transactions_path, profiles_path, config, full_refresh)
-        checks, _ = run_together(
-            partial(self.check, tables), partial(self.export, filesystem.join(self.root, "export"), stop_on_error=False)
+        metrics = evaluation.evaluation_report(tables[EVALUATION])
+        checks, _, rows, unjudged = run_together(
+            partial(self.check, tables),
+            partial(self._update_export, stop_on_error=False),
+            metrics.collect,
+            self.deliveries().late().count,
         )
-        metrics = evaluation.evaluation_report(tables["model_evaluation"])
-        for row in metrics.collect():
+        for row in rows:
             log.info("%s: precision %s, recall %s, F1 %s, accuracy %s, false-positive rate %s", *row)
-        if unjudged := self.deliveries().late().count():
+        if unjudged:
             log.warning("%d late transactions are unjudged and score 0; a full refresh would judge them", unjudged)
-        summary = reports.run_summary(tables["risk_scores"], tables["user_risk_profiles"])
-        return RunReport(summary, metrics, checks, unjudged)
+        return RunReport(reports.run_summary(tables[SCORES], tables[USERS]), metrics, checks, unjudged)
+
+    def update(self, transactions_path: str, profiles_path: str, config: RiskConfig = DEFAULTS) -> DataFrame:
+        """A run without the checks, which scan all keys. Returns one row that describes the export as read back.
+
+        Of its ``total_transactions``, ``added`` were taken in by this run, and ``skipped`` came too late for the
+        detectors. ``quarantined`` counts the deliveries that were set aside instead.
+        """
+        earlier_runs = self.detectors.next_run().number - 1
+        self._load(transactions_path, profiles_path, config, full_refresh=False)
+        exported, deliveries = self._update_export(stop_on_error=True), self.deliveries()
+        totals = side_by_side(
+            exported[SCORES].agg(
+                F.count("*").alias("total_transactions"),
+                F.count_if(~scoring.is_judged()).alias("skipped"),
+                F.zeroifnull(F.sum("risk_score")).alias("total_risk_score"),
+            ),
+            exported[ALERTS].agg(F.count("*").alias("alerts")),
+            exported[USERS].agg(F.count_if(F.col("user_risk_tier").isin(CRITICAL, HIGH)).alias("users_at_risk")),
+            exported[EVALUATION].where(F.col("archetype") == OVERALL).select(F.col("f1_score").alias("overall_f1")),
+            exported[CALIBRATION].agg(F.zeroifnull(F.sum("fn")).alias("calibration_fn")),
+            deliveries.quarantined().agg(F.count("*").alias("quarantined")),
+            deliveries.valid(after=earlier_runs).agg(F.count("*").alias("added")),
+        )
+        total, *others, added = totals.columns
+        return keep(totals.select(total, added, *others))
 
     def build(
         self, transactions_path: str, profiles_path: str, config: RiskConfig = DEFAULTS, full_refresh: bool = False
     ) -> dict[str, DataFrame]:
-        """Extend the detector tables, rebuild the gold tables, and publish and return all tables by name.
+        """Bring the detector and gold tables up to date, and publish and return all tables by name.
 
-        Only the files that earlier runs have not seen are validated and judged.
+        Only the files that earlier runs have not seen are validated and judged. Only their rows are scored, too, unless
+        the weights or cutoffs have changed.
         """
-        raw = Input(self.spark, filesystem.qualified(self.spark, transactions_path), schemas.RAW_TRANSACTIONS)
-        stated = Input(self.spark, filesystem.qualified(self.spark, profiles_path), schemas.USER_PROFILES)
-        staged = _staged(raw, stated)
-        deliveries = self.deliveries(self.detectors.next_run(full_refresh))
-        self.detectors.load(deliveries.take_in(raw), config, full_refresh=full_refresh)
-        self._input_paths.append({"raw_transactions": raw.path, "user_profiles": stated.path})
-        signals = stack([self.detectors.read_findings(), deliveries.late()]).fillna(False, subset=list(FLAGS))
-        scores = scoring.score_signals(signals, config.scoring)
-        return self._publish(staged | self.build_gold(scores, staged["stage_user_profiles"], config.scoring))
-
-    def build_gold(
-        self, scores: DataFrame, user_profiles: DataFrame, settings: Scoring = DEFAULTS.scoring
-    ) -> dict[str, DataFrame]:
-        """Replace the five gold tables, all or none. The scores are computed once and the other four read them back."""
-        with self._gold.rebuilding() as store:
-            scores = store("risk_scores", scores)
-            derived = {
-                "user_risk_profiles": profiles.user_risk_profiles(scores, user_profiles, settings),
-                "fraud_attribution": scoring.fraud_attribution(scores),
-                "model_evaluation": evaluation.model_evaluation(scores),
-                "threshold_calibration": calibration.threshold_calibration(scores),
-            }
-            stored = run_together(*(partial(store, name, rows) for name, rows in derived.items()))
-        return {"risk_scores": scores} | dict(zip(derived, stored, strict=True))
-
-    def store_gold(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace one gold table and return it as read back."""
-        with self._gold.rebuilding() as store:
-            return store(name, rows)
+        self._load(transactions_path, profiles_path, config, full_refresh)
+        return self.publish()
 
-    def has_gold(self) -> bool:
-        """Whether any gold table is stored."""
-        return bool(self._gold.names())
+    def store_gold(self, name: str, rows: DataFrame, settings: Scoring = DEFAULTS.scoring) -> DataFrame:
+        """Replace one gold table and return it as read back."""
+        return self.gold_tables.store(name, rows, settings)
 
     def gold(self, name: str) -> DataFrame:
         """One of the stored ``GOLD_TABLES``."""
-        return self._gold.read(name)
+        return self.gold_tables.table(name).read()
+
+    def is_empty(self) -> bool:
+        """Whether no detector or gold table is stored."""
+        return not self.gold_tables.names() and not self.detectors.last_run().number
 
     def deliveries(self, run: Run | None = None) -> Deliveries:
         """The raw rows taken in up to a run, by default the last that finished."""
@@ -115,37 +127,109 @@ class Warehouse:
 
     def raw_transactions(self) -> Input:
         """The input from which the last run took its transactions."""
-        return self._input("raw_transactions")
+        if not (path := self._input_paths.latest().get("raw_transactions")):
+            raise TableNotFoundError(f"no run has recorded its inputs in {self.root}")
+        return Input(self.spark, path, schemas.RAW_TRANSACTIONS)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """Whichever tables are stored, and the staging views of the recorded inputs that can still be read."""
+        return _staged(self._read_inputs(self._input_paths.latest())) | self._stored_tables()
+
+    def completed_tables(self, transactions_path: str, profiles_path: str) -> dict[str, DataFrame]:
+        """``tables``, and in place of each absent one a view that derives it from the stored scores. Changes none.
+
+        The paths stand in for inputs that no run has recorded. Derived detector tables have the columns that the scores
+        keep. Absent scores come from the detector tables or else the input. What cannot be derived stays absent.
+        """
+        given = {"raw_transactions": transactions_path, "user_profiles": profiles_path}
+        inputs, settings = self._read_inputs(given | self._input_paths.latest()), self.gold_tables.settings()
+        tables = _staged(inputs) | self._stored_tables()
+        if SCORES in tables:
+            scores = tables[SCORES]
+        elif self.detectors.last_run().number:
+            scores = self._scores_after(0, settings)
+        elif "raw_transactions" in inputs:
+            valid = validation.valid_transactions(inputs["raw_transactions"])
+            scores = keep(scoring.risk_scores(valid, RiskConfig(scoring=settings)))
+        else:
+            return tables
+        derived = {SCORES: scores} | {name: derive(scores) for name, derive in FROM_SCORES.items()}
+        derived |= {name: scoring.findings_in(scores, archetype) for archetype, name in TABLE_NAMES.items()}
+        if "user_profiles" in inputs:
+            derived[USERS] = profiles.user_risk_profiles(scores, inputs["user_profiles"], settings)
+        return derived | tables
 
     def publish(self) -> dict[str, DataFrame]:
-        """Make the stored tables, and staging views of the inputs, available to SQL in this session. Writes nothing."""
-        gold = {name: self.gold(name) for name in GOLD_TABLES}
-        return self._publish(_staged(self.raw_transactions(), self._input("user_profiles")) | gold)
+        """Make ``tables`` available to SQL in this session. An absent one fails only the statements that name it."""
+        return catalog.publish_only(self.spark, self.tables())
 
-    def check(self, tables: dict[str, DataFrame]) -> DataFrame:
+    def check(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """Run all checks on the built tables, store the report, and warn of each check that failed."""
-        report = replace_table(quality.quality_report(tables), filesystem.join(self.root, "quality_report"))
+        checked = {name: self._among(tables, name) for name in quality.WAREHOUSE_EXPECTATIONS}
+        report = replace_table(quality.quality_report(checked), filesystem.join(self.root, "quality_report"))
         for table, column, check, failures, _ in report.where(~F.col("passed")).collect():
             log.warning("check %s failed on %s.%s: %d failures", check, table, column, failures)
         return report
 
-    def export(self, export_dir: str, stop_on_error: bool = True) -> DataFrame:
-        """Export the gold tables, and describe the rows and columns that each written folder holds."""
-        exported = export_tables(self.gold, GOLD_TABLES, export_dir, EXPORT_PREFIX, stop_on_error)
+    def export(
+        self, export_dir: str, stop_on_error: bool = True, tables: Mapping[str, DataFrame] | None = None
+    ) -> DataFrame:
+        """Export the gold tables afresh, as stored or as given, and describe what each written folder holds."""
+        load = self.gold_tables.table if tables is None else partial(self._among, tables)
         contents = empty(self.spark, "table_name string, row_count bigint, column_count int")
-        for name, rows in exported.items():
+        for name, rows in export_tables(load, GOLD_TABLES, export_dir, EXPORT_PREFIX, stop_on_error).items():
             contents = contents.union(rows.agg(F.lit(name), F.count("*"), F.lit(len(rows.columns))))
         return contents
 
-    def _input(self, table: str) -> Input:
-        if not (path := self._input_paths.latest().get(table)):
-            raise TableNotFoundError(f"no run has recorded its inputs in {self.root}")
-        return Input(self.spark, path, schemas.INPUT_TABLES[table])
-
-    def _publish(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        findings = {TABLE_NAMES[archetype]: table for archetype, table in self.detectors.read().items()}
-        return {name: catalog.publish(table, name) for name, table in (tables | findings).items()}
-
-
-def _staged(raw: Input, stated: Input) -> dict[str, DataFrame]:
-    return {"stage_transactions": validation.stage_transactions(raw.read()), "stage_user_profiles": stated.read()}
+    def _load(self, transactions_path: str, profiles_path: str, config: RiskConfig, full_refresh: bool) -> None:
+        raw = Input(self.spark, filesystem.qualified(self.spark, transactions_path), schemas.RAW_TRANSACTIONS)
+        stated = Input(self.spark, filesystem.qualified(self.spark, profiles_path), schemas.USER_PROFILES)
+        homes, gold, run = stated.read(), self.gold_tables, self.detectors.next_run(full_refresh)
+        if run.number == 1:
+            gold.detach()
+        if (arrivals := self.deliveries(run).take_in(raw)) is not None:
+            self.detectors.load(arrivals, config, full_refresh=full_refresh)
+        if (paths := {"raw_transactions": raw.path, "user_profiles": stated.path}) != self._input_paths.latest():
+            self._input_paths.append(paths)
+        judged = self.detectors.last_run().number
+        if (scored := gold.last_run()) and gold.settings() == config.scoring:
+            gold.extend(self._scores_after(scored, config.scoring), homes, judged)
+        else:
+            gold.rebuild(self._scores_after(0, config.scoring), homes, config.scoring, judged)
+
+    def _scores_after(self, run_number: int, settings: Scoring) -> DataFrame:
+        """The scores of the transactions that later runs took in. The folders of the others are not opened."""
+        judged = self.detectors.read_findings().where(F.col("run_number") > run_number)
+        signals = stack([judged, self.deliveries().late(after=run_number)]).fillna(False, subset=list(FLAGS))
+        return scoring.score_signals(signals, settings)
+
+    def _update_export(self, stop_on_error: bool) -> dict[str, DataFrame]:
+        arguments = self.gold_tables.table, GOLD_TABLES, self.export_dir, EXPORT_PREFIX, stop_on_error
+        exported = export_tables(*arguments, only_new=True)
+        return {name.removeprefix(EXPORT_PREFIX): rows for name, rows in exported.items()}
+
+    def _stored_tables(self) -> dict[str, DataFrame]:
+        findings = self.detectors.read() if self.detectors.last_run().number else {}
+        silver = {TABLE_NAMES[archetype]: table for archetype, table in findings.items()}
+        return silver | {name: self.gold(name) for name in self.gold_tables.names()}
+
+    def _read_inputs(self, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+        inputs = {}
+        for table, path in paths.items():
+            try:
+                inputs[table] = Input(self.spark, path, schemas.INPUT_TABLES[table]).read()
+            except (AnalysisException, MissingColumnsError) as error:
+                log.warning("%s cannot be read, so its staging view is absent: %s", path, error)
+        return inputs
+
+    def _among(self, tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+        if name not in tables:
+            raise TableNotFoundError(f"{self.root} holds no table {name}, nor all that it is derived from")
+        return tables[name]
+
+
+def _staged(inputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    views = {view: inputs[table] for view, table in STAGING_VIEWS.items() if table in inputs}
+    if "stage_transactions" in views:
+        views["stage_transactions"] = validation.stage_transactions(views["stage_transactions"])
+    return views

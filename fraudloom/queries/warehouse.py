@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudloom import filesystem
 from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.operators import calibration, evaluation, profiles, scoring
+from fraudloom.plans.gold import GOLD_TABLES
 from fraudloom.plans.warehouse import Warehouse
 from fraudloom.queries import derived
 from fraudloom.scratch import output_folder
@@ -35,7 +35,10 @@ def risk_warehouse_run(
 
 
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run every declared check on the stored warehouse, which is built only if there is none."""
+    """Run every declared check on the stored warehouse, which is built only if there is none.
+
+    In a partly built one, absent tables are derived from the stored scores, and nothing but the report is written.
+    """
     warehouse = _warehouse(spark, output_dir)
     return warehouse.check(_stored_or_built(warehouse, data_dir))
 
@@ -43,18 +46,25 @@ def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 def export_gold(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_on_error: bool = True
 ) -> DataFrame:
-    """Export the stored gold tables, which are built only if there are none, and describe each exported folder."""
+    """Export the stored gold tables, which are built only if there are none, and describe each exported folder.
+
+    In a partly built warehouse, absent tables are derived from the stored scores, and only the export is written.
+    """
     warehouse = _warehouse(spark, output_dir)
-    if not warehouse.has_gold():
-        warehouse.build_gold(derived.scores(spark, data_dir), read_input(spark, data_dir, "user_profiles"))
-    return warehouse.export(filesystem.join(warehouse.root, "export"), stop_on_error)
+    if warehouse.is_empty():
+        stated = read_input(spark, data_dir, "user_profiles")
+        warehouse.gold_tables.rebuild(derived.scores(spark, data_dir), stated, DEFAULTS.scoring)
+    is_whole = set(warehouse.gold_tables.names()) == set(GOLD_TABLES)
+    tables = None if is_whole else warehouse.completed_tables(*_input_paths(data_dir))
+    return warehouse.export(warehouse.export_dir, stop_on_error, tables)
 
 
 def risk_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RiskConfig = DEFAULTS
 ) -> DataFrame:
     """Store every transaction with its flags, evidence, score, tier and verdict."""
-    return _warehouse(spark, output_dir).store_gold("risk_scores", derived.scores(spark, data_dir, config))
+    scores = derived.scores(spark, data_dir, config)
+    return _warehouse(spark, output_dir).store_gold("risk_scores", scores, config.scoring)
 
 
 def fraud_attribution(
@@ -95,10 +105,11 @@ def adhoc_sql(
 ) -> DataFrame:
     """Answer a read-only query over the stored warehouse, which is built only if there is none.
 
-    The default query counts alerts per home country.
+    In a partly built one, absent tables are views over the stored scores. The default query counts alerts per home
+    country.
     """
     catalog.check_read_only(spark, statement)
-    _stored_or_built(_warehouse(spark, output_dir), data_dir)
+    catalog.publish_only(spark, _stored_or_built(_warehouse(spark, output_dir), data_dir))
     return catalog.run_read_only(spark, statement)
 
 
@@ -113,7 +124,8 @@ def _warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
 
 
 def _stored_or_built(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
-    return warehouse.publish() if warehouse.has_gold() else warehouse.build(*_input_paths(data_dir))
+    paths = _input_paths(data_dir)
+    return warehouse.build(*paths) if warehouse.is_empty() else warehouse.completed_tables(*paths)
 
 
 def _input_paths(data_dir: str) -> tuple[str, str]:

@@ -1,5 +1,6 @@
 """Tables under names, and analysts' own SQL over them."""
 
+from collections.abc import Mapping
 from contextlib import suppress
 
 from pyspark.errors import AnalysisException, ParseException
@@ -34,6 +35,14 @@ def publish(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+def publish_only(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Publish one warehouse's tables, and drop the views of those it lacks, so that no stale one answers."""
+    for name in LAYER_NAMES.keys() - tables.keys():
+        spark.catalog.dropTempView(name)
+        spark.catalog.dropTempView(LAYER_NAMES[name])
+    return {name: publish(rows, name) for name, rows in tables.items()}
+
+
 def materialize(rows: DataFrame, name: str, path: str) -> DataFrame:
     """Store the rows at ``path``, replacing what was there, and publish the stored table."""
     return publish(replace_table(rows, path), name)

@@ -1,5 +1,6 @@
 """Files for consumers outside the warehouse: the bronze layer, Parquet exports and the dispositions CSV."""
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -12,12 +13,15 @@ from pyspark.sql import functions as F
 from fraudloom import filesystem, schemas
 from fraudloom.session import run_together
 from fraudloom.sources.inputs import ORIGIN, input_path, read_declared
-from fraudloom.sources.tables import TableNotFoundError, overwriting, read_table, replace_table
+from fraudloom.sources.tables import StoredTable, TableNotFoundError, overwriting, read_table, replace_table
 
 log = logging.getLogger(__name__)
 
 DISPOSITIONS_SCHEMA = "transaction_id string, disposition string"
 
+# The note in an exported folder that says which batches of a stored table it holds. Parquet readers skip it.
+_CONTENTS = "_contents.json"
+
 # RFC 4180 quoting, with values left exactly as they are.
 _CSV_OPTIONS = {
     "header": True,
@@ -50,17 +54,24 @@ def write_bronze(spark: SparkSession, transactions_path: str, profiles_path: str
 
 
 def export_tables(
-    load: Callable[[str], DataFrame], names: Sequence[str], export_dir: str, prefix: str, stop_on_error: bool
+    load: Callable[[str], DataFrame | StoredTable],
+    names: Sequence[str],
+    export_dir: str,
+    prefix: str,
+    stop_on_error: bool,
+    only_new: bool = False,
 ) -> dict[str, DataFrame]:
-    """Write each table to a Parquet folder, replacing earlier exports, and return the folders as read back.
+    """Write each table to a flat Parquet folder, replacing earlier exports, and return the folders as read back.
 
+    With ``only_new``, a folder that holds the first batches of a stored table keeps its files and gets the rest added.
     A table that cannot be exported either stops the export or is left out with a warning.
     """
 
     def export(name: str) -> DataFrame | None:
         folder = filesystem.join(export_dir, prefix + name)
         try:
-            table = load(name)
+            if isinstance(table := load(name), StoredTable):
+                return _export_batches(table, folder, only_new)
             overwriting(table, folder).parquet(folder)
             return read_table(table.sparkSession, folder)
         except (TableNotFoundError, FileExistsError, PySparkException, Py4JJavaError) as error:
@@ -84,3 +95,29 @@ def read_dispositions(spark: SparkSession, path: str) -> DataFrame:
     """The records of a dispositions export. Spark reads an empty field as null, but no id is ever null."""
     records = spark.read.options(**_CSV_OPTIONS).csv(path, schema=DISPOSITIONS_SCHEMA, multiLine=True)
     return records.fillna({"transaction_id": ""})
+
+
+def _export_batches(table: StoredTable, folder: str, only_new: bool) -> DataFrame:
+    """An append to a flat folder is not atomic. So its note is void meanwhile, and after a stop it is written anew."""
+    spark, note = table.batches.spark, filesystem.join(folder, _CONTENTS)
+
+    def contents(last: int) -> dict:
+        return {"build": table.build, "last": last, "files": filesystem.count_data_files(spark, folder)}
+
+    noted = _read_note(spark, note) if only_new else {}
+    held = noted["last"] if noted and noted == contents(noted["last"]) else 0
+    if not held:
+        overwriting(table.read(), folder).parquet(folder)
+    elif held < table.last:
+        filesystem.write_text(spark, note, "{}")
+        table.read(after=held).write.parquet(folder, mode="append")
+    if held < table.last:
+        filesystem.write_text(spark, note, json.dumps(contents(table.last)))
+    return read_table(spark, folder)
+
+
+def _read_note(spark: SparkSession, path: str) -> dict:
+    try:
+        return json.loads(filesystem.read_text(spark, path)) if filesystem.exists(spark, path) else {}
+    except (json.JSONDecodeError, Py4JJavaError):
+        return {}

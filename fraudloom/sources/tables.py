@@ -5,9 +5,12 @@
 read, and the retry overwrites it. A table has one writer at a time.
 """
 
+from __future__ import annotations
+
 import json
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -131,36 +134,75 @@ class Journal:
         filesystem.mark_complete(self._spark, folder)
 
 
+class StoredTable(NamedTuple):
+    """A table of a ``TableSet`` as it was when it was opened: batches 1 to ``last``, less any ``hidden`` columns.
+
+    ``build`` stays the same while the table only grows, so a copy of some batches can tell which ones it lacks.
+    """
+
+    batches: BatchTable
+    build: str
+    last: int
+    hidden: Sequence[str] = ()
+
+    def read(self, after: int = 0) -> DataFrame:
+        return self.batches.read(range(after + 1, self.last + 1)).drop(BATCH, *self.hidden)
+
+
 class TableSet:
-    """Named tables that are replaced together or not at all.
+    """Named tables that change together or not at all.
 
-    Each has two folders. A rebuild fills those that are not in use, and one journal entry then switches to them.
+    Each has two folders. A replacement fills the one not in use, and an addition is the next batch in the other.
+    One journal entry then makes them count, along with the writer's ``notes``.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._spark = spark
-        self._root = root
-        self._in_use = Journal(spark, filesystem.join(root, "versions"))
+        self.spark = spark
+        self.root = root
+        self.journal = Journal(spark, filesystem.join(root, "versions"))
 
     def names(self) -> list[str]:
-        return list(self._in_use.latest())
+        return list(self.journal.latest().get("tables", {}))
+
+    def notes(self) -> dict:
+        return self.journal.latest().get("notes", {})
+
+    def table(self, name: str) -> StoredTable:
+        if not (state := self.journal.latest().get("tables", {}).get(name)):
+            raise TableNotFoundError(f"{self.root} holds no completely written table {name}")
+        return StoredTable(self.batches_of(name, state), state["build"], state["last"])
+
+    def change(self) -> TableChange:
+        return TableChange(self)
+
+    def batches_of(self, name: str, state: dict) -> BatchTable:
+        path = filesystem.join(self.root, state["copy"], name)
+        return BatchTable(self.spark, path, schema=StructType.fromJson(state["schema"]))
+
+
+class TableChange:
+    """Writes to a ``TableSet``, at most one per table, that readers see only after ``commit``."""
 
-    def read(self, name: str) -> DataFrame:
-        if not (copy := self._in_use.latest().get(name)):
-            raise TableNotFoundError(f"{self._root} holds no completely written table {name}")
-        return read_table(self._spark, filesystem.join(self._root, copy, name))
+    def __init__(self, tables: TableSet) -> None:
+        self._tables = tables
+        entry = tables.journal.latest()
+        self._states, self._notes = entry.get("tables", {}), entry.get("notes", {})
 
-    @contextmanager
-    def rebuilding(self) -> Iterator[Callable[[str, DataFrame], DataFrame]]:
-        """A function that stores a table and returns it as read back. Readers see them all once the block ends well."""
-        in_use, written = self._in_use.latest(), {}
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store a whole table and return it as read back."""
+        copy = other_copy(self._states.get(name, {}).get("copy"))
+        state = self._states[name] = {"copy": copy, "build": uuid.uuid4().hex, "last": 1}
+        state["schema"] = rows.schema.jsonValue()
+        return self._tables.batches_of(name, state).replace(rows, 1)
 
-        def store(name: str, rows: DataFrame) -> DataFrame:
-            written[name] = other_copy(in_use.get(name))
-            return replace_table(rows, filesystem.join(self._root, written[name], name))
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a stored table and return them as read back."""
+        state = self._states[name]
+        state["last"] += 1
+        return self._tables.batches_of(name, state).append(rows, state["last"])
 
-        yield store
-        self._in_use.append(in_use | written)
+    def commit(self, **notes: object) -> None:
+        self._tables.journal.append({"tables": self._states, "notes": self._notes | notes})
 
 
 def other_copy(copy: str | None) -> str:

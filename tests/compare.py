@@ -48,6 +48,11 @@ def by_id(rows: DataFrame, column: str, key: str = "transaction_id") -> dict:
     return dict(pairs)
 
 
+def written_files(folder: Path) -> dict[Path, int]:
+    """Every file below a folder, with the time at which it was last written."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
+
+
 def _sorted_rows(table: pa.Table) -> list[dict]:
     doubles_last = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in doubles_last]).to_pylist()

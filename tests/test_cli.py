@@ -47,6 +47,8 @@ def test_sql_sees_the_stored_tables_with_the_given_weights(run, folder):
 def test_mistakes_end_with_a_plain_message(run, folder):
     with pytest.raises(SystemExit, match="read-only"):
         run("sql", "DROP VIEW risk_scores", "--warehouse", folder / "warehouse")
+    with pytest.raises(SystemExit, match="holds: nothing"):
+        run("sql", "SELECT * FROM risk_scores", "--warehouse", folder / "nothing")
     with pytest.raises(SystemExit, match="no completely written table"):
         run("report", "top_users", "--warehouse", folder / "nothing")
 
@@ -79,6 +81,14 @@ def test_audit_and_upkeep_need_only_the_folder(run, folder):
     assert run("maintain", "--warehouse", folder / "warehouse", "--superseded").num_rows == 0
 
 
+def test_an_update_without_new_files_adds_nothing_and_the_catalog_lists_all_tables(run, folder):
+    inputs = ["--transactions", folder / "raw_transactions.parquet", "--profiles", folder / "user_profiles.parquet"]
+    settings = ["--warehouse", folder / "warehouse", "--weights", 7, 2, 1, "--cutoffs", 9, 7, 1]
+    [export] = run("update", *inputs, *settings).to_pylist()
+    assert (export["total_transactions"], export["added"], export["total_risk_score"]) == (2, 0, 7)
+    assert len(run("catalog", "--warehouse", folder / "warehouse")["table_name"].unique()) == 10
+
+
 def test_backfill(run, folder):
     dates = ["--first", "2025-03-09", "--last", "2025-03-10"]
     totals = run("backfill", "--transactions", folder / "raw_transactions.parquet", "--table", folder / "daily", *dates)

@@ -12,10 +12,11 @@ from fraudloom.operators.scoring import risk_scores
 from fraudloom.operators.validation import is_late
 from fraudloom.plans.audit import audit
 from fraudloom.plans.backfill import DailyScores
+from fraudloom.plans.gold import GOLD_TABLES
 from fraudloom.plans.incremental import TABLE_NAMES, DetectorTables
 from fraudloom.plans.repair import RepairableScores
 from fraudloom.plans.upserts import CaseTable, LabelTable, ProfileTable
-from fraudloom.plans.warehouse import GOLD_TABLES, Warehouse
+from fraudloom.plans.warehouse import Warehouse
 from fraudloom.queries import derived, maintenance
 from fraudloom.queries import warehouse as queries
 from fraudloom.scratch import keep
@@ -23,7 +24,7 @@ from fraudloom.sources.catalog import NotAQueryError
 from fraudloom.sources.inputs import input_path, read_input
 from fraudloom.sources.tables import TableNotFoundError, read_table
 from tests.builders import DAY, HOUR, START, burst, deliver, frame, payment, report, transactions
-from tests.compare import assert_matches_sql, assert_same_rows, by_id, records
+from tests.compare import assert_matches_sql, assert_same_rows, by_id, records, written_files
 from tests.faults import stopped_while_writing
 
 pytestmark = pytest.mark.usefixtures("stoppable")
@@ -38,10 +39,6 @@ def halves(rows, column: str) -> list:
     return [rows.where(F.col(column) >= 300), rows.where(F.col(column) < 350)]
 
 
-def written_files(folder: Path) -> dict[Path, int]:
-    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
-
-
 @pytest.fixture
 def built(spark, tmp_path) -> Path:
     """A warehouse with one travel alert and weights of its own, built from the inputs in the test's folder."""
@@ -55,7 +52,7 @@ def built(spark, tmp_path) -> Path:
 def test_a_run_that_was_stopped_ends_with_every_table_right(spark, awkward_dir, tmp_path, caplog):
     warehouse = Warehouse(spark, str(tmp_path))
     paths = input_path(awkward_dir, "raw_transactions"), input_path(awkward_dir, "user_profiles")
-    with stopped_while_writing(tmp_path, "gold/a/risk_scores"):
+    with stopped_while_writing(tmp_path, "gold/a/risk_scores/batch=1"):
         warehouse.run(*paths)
     with pytest.raises(TableNotFoundError):
         warehouse.gold("risk_scores")
@@ -99,7 +96,7 @@ def test_reading_a_warehouse_and_failing_to_rebuild_it_leave_its_tables_alone(sp
     maintenance.incremental_append(session, *folders, load_dates=())
     assert written_files(built / "gold") | written_files(built / "silver") == before
 
-    with stopped_while_writing(built, "model_evaluation"):
+    with stopped_while_writing(built, "model_evaluation/batch=1"):
         queries.risk_warehouse_run(spark, *folders, full_refresh=True)
     for name in ("risk_scores", "fraud_attribution"):
         assert by_id(Warehouse(spark, str(built)).gold(name), "risk_score")["away"] == 70
