@@ -6,6 +6,9 @@ and all frames share one shuffle and one sort.
 An ordinary user is one window partition. A hot user is cut into segments, each its own partition. A transaction
 of theirs is then also sent, as a narrow *echo*, to the segments in which it enters or leaves a frame. The segments
 in between have it in every row's frame, so they get it pre-aggregated, as part of one *carried* summary row.
+
+Nothing is stored on the way. Both plans are lazy, so unused columns are never read and a filter on the user goes below
+the windows. The summaries take a second pass over the few columns that they need.
 """
 
 from collections.abc import Sequence
@@ -18,8 +21,7 @@ from pyspark.sql import functions as F
 from fraudloom import schemas
 from fraudloom.functions.clock import instant, micros_in, to_micros
 from fraudloom.functions.exact import WIDE_INTEGER, Moments, to_cents
-from fraudloom.operators.skew import SEGMENT, Segments, cut_into_segments, first_per_key, rows_per_segment
-from fraudloom.scratch import stored
+from fraudloom.operators.skew import SEGMENT, Segments, first_per_key, plan_segments
 
 # Columns taken from the previous transaction, by the name they get. The first two put transactions in order.
 _PREVIOUS_COLUMNS = {
@@ -74,11 +76,7 @@ def with_history(transactions: DataFrame, frames: Sequence[Frame] = (), previous
         {"_time": to_micros(F.col("transaction_timestamp")), "_cents": to_cents(F.col("amount"))}
     )
     positions = _positions(frames)
-    segments = None
-    if segment_rows := rows_per_segment(rows, "user_id", ["transaction_id"]):
-        # The plan for hot users reads its rows more than once, and they should not be deduplicated each time.
-        rows = stored(rows)
-        segments = cut_into_segments(rows, "user_id", positions, ["transaction_id"], segment_rows)
+    segments = plan_segments(rows, "user_id", positions, ["transaction_id"])
     if segments is None:
         rows = _scan(rows, ["user_id"], frames, previous)
     else:
@@ -159,7 +157,7 @@ def _carried(located: DataFrame, segments: Segments, frames: Sequence[Frame], pr
     as_previous = F.struct(*(F.col(source).alias(name) for name, source in _PREVIOUS_COLUMNS.items()))
     # Transactions with the same segments act as one. Every cut adds at most one such group per position.
     groups = (
-        located.where(segments.is_hot())
+        segments.hot_rows(located)
         .groupBy("user_id", "_segments")
         .agg(F.max(as_previous).alias("last"), *(total.alias(name) for name, total in _measures().items()))
         .withColumn(SEGMENT, F.explode(F.array_distinct("_segments")))

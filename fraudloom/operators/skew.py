@@ -45,6 +45,14 @@ class Segments:
     def is_hot(self) -> Column:
         return F.col(self.key).isin(*self.hot_keys)
 
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of the hot keys.
+
+        The second test is redundant, but the optimizer folds it if the plan asks for one key. Should that be an
+        ordinary one, these rows and all that is made of them drop out of the plan.
+        """
+        return rows.where(self.is_hot() & (F.array_position(F.lit(list(self.hot_keys)), F.col(self.key)) > 0))
+
     def locate(self, positions: Sequence[Column]) -> Column:
         """An array with the segment of each position, or null if the key is not hot. Numbers rise along a key."""
         array_type = f"array<{self.position_type}>"
@@ -71,14 +79,9 @@ def plan_segments(rows: DataFrame, key: str, positions: Sequence[Column], identi
     ``positions`` are the places in the key's order at which a row causes work, usually just its own.
     ``identity`` names columns that tell the rows of a key apart. Keys must not be null.
     """
-    segment_rows = rows_per_segment(rows, key, identity)
-    return cut_into_segments(rows, key, positions, identity, segment_rows) if segment_rows else None
-
-
-def cut_into_segments(
-    rows: DataFrame, key: str, positions: Sequence[Column], identity: Sequence[str], segment_rows: int
-) -> Segments | None:
-    """The second half of ``plan_segments``, for callers that store the rows once they know that a key is hot."""
+    segment_rows = _rows_per_segment(rows, key, identity)
+    if segment_rows is None:
+        return None
     share = _sample_share(segment_rows)
     stride = round(segment_rows * share) * len(positions)
     sampled = _sample(rows, identity, share).select(key, F.explode(F.array(*positions)).alias("position"))
@@ -94,7 +97,7 @@ def cut_into_segments(
 
 def find_hot_keys(rows: DataFrame, key: str, identity: Sequence[str]) -> dict:
     """The hot keys, each with the number of tasks that its rows should be spread over."""
-    segment_rows = rows_per_segment(rows, key, identity)
+    segment_rows = _rows_per_segment(rows, key, identity)
     if segment_rows is None:
         return {}
     share = _sample_share(segment_rows)
@@ -115,7 +118,7 @@ def running_totals(rows: DataFrame, key: str, order: Sequence[str], values: Mapp
 
     placed = rows.withColumn(SEGMENT, F.zeroifnull(segments.locate([position])[0]))
     carried = (
-        placed.where(segments.is_hot())
+        segments.hot_rows(placed)
         .groupBy(key, SEGMENT)
         .agg(*(F.sum(value).alias(name) for name, value in values.items()))
         .withColumns({name: F.sum(name).over(segments.earlier()) for name in values})
@@ -147,7 +150,7 @@ def partition_group() -> Column:
     return F.spark_partition_id() % _PARTITION_GROUPS
 
 
-def rows_per_segment(rows: DataFrame, key: str, identity: Sequence[str]) -> int | None:
+def _rows_per_segment(rows: DataFrame, key: str, identity: Sequence[str]) -> int | None:
     """How many rows a segment should hold, or None if no key exceeds one core's fair share of the rows."""
     spark = rows.sparkSession
     min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))

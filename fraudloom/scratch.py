@@ -48,12 +48,6 @@ def keep(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).keep(rows)
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Rows that are cheap to read twice: as they are if they come straight from files, and otherwise kept."""
-    is_shuffled = "Exchange hashpartitioning" in rows._jdf.queryExecution().executedPlan().toString()
-    return keep(rows) if is_shuffled else rows
-
-
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The given folder, or a scratch folder if the caller does not need the tables afterwards."""
     return str(output_dir) if output_dir else Scratch(spark).path

@@ -3,11 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from fraudloom.operators import calibration, evaluation, incidents, monitoring, reports, scoring, triage
+from fraudloom.operators import calibration, detectors, evaluation, incidents, monitoring, reports, scoring, triage
 from fraudloom.queries import derived, detection, warehouse
+from fraudloom.schemas import RAW_TRANSACTIONS
 from fraudloom.scratch import keep
 from fraudloom.sources.inputs import read_input
+from fraudloom.vocabulary import DRIFT, TRAVEL, VELOCITY
+from tests.builders import burst, deliver
+from tests.compare import assert_matches_sql, records
 from tests.sessions import SKEWED, session_with
 
 _NEVER_WANTED = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python", "InPandas", "InArrow")
@@ -42,11 +47,37 @@ def test_with_hot_users_no_window_over_transactions_takes_a_whole_user(skewed_sp
     assert "SortMergeJoin" not in plan
 
 
-def test_with_hot_users_the_raw_rows_are_deduplicated_once_and_then_stored(skewed_spark, awkward_dir, plan_of):
+def test_with_hot_users_no_row_is_stored_on_the_way(skewed_spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *_, **__: pytest.fail("rows were stored"))
     scores = derived.scores(skewed_spark, awkward_dir)
-    assert "WindowGroupLimit" not in plan_of(scores)
-    [folder] = {file.rpartition("/")[0] for file in scores.inputFiles()}
-    assert awkward_dir not in folder
+    assert_matches_sql(reports.overview_kpis(scores), "overview_kpis", awkward_dir)
+    assert all(awkward_dir in file for file in scores.inputFiles())
+
+
+@pytest.mark.parametrize(
+    ("detect", "archetype", "unread", "summarised"),
+    [
+        (detectors.detect_behavioral_drift, DRIFT, {"merchant_name", "latitude", "longitude"}, {"amount"}),
+        (detectors.detect_velocity_spikes, VELOCITY, {"merchant_name", "latitude", "longitude"}, {"amount"}),
+        (detectors.detect_impossible_travel, TRAVEL, {"merchant_name"}, {"city", "latitude", "longitude"}),
+    ],
+)
+def test_with_hot_users_a_detector_reads_only_its_own_columns_from_the_raw_files(
+    skewed_spark, awkward_dir, capsys, detect, archetype, unread, summarised
+):
+    detectors.detector_table(detect(derived.valid(skewed_spark, awkward_dir)), archetype).explain("formatted")
+    scans = re.findall(r"ReadSchema: struct<(.*)>", capsys.readouterr().out)
+    for_rows, for_summaries = (set(re.findall(r"(\w+):", scan)) for scan in scans)
+    assert for_rows == RAW_TRANSACTIONS.keys() - unread
+    assert for_summaries == {"transaction_id", "user_id", "txn_timestamp", "ingested_at", *summarised}
+
+
+@pytest.mark.parametrize(("user", "scans"), [("ordinary", 1), ("user", 2)])
+def test_asking_for_one_ordinary_user_drops_all_work_for_the_hot_ones(skewed_spark, tmp_path, plan_of, user, scans):
+    deliver(tmp_path, "raw_transactions", [*burst("hot", 900), *burst("cold", 2, user_id="ordinary")])
+    own = derived.scores(skewed_spark, str(tmp_path)).where(f"user_id = '{user}'")
+    assert plan_of(own).count("FileScan") == scans
+    assert max(records(own, "txn_count_60s")) == ((2,) if user == "ordinary" else (61,))
 
 
 def test_a_filter_on_the_user_goes_below_the_detectors(any_spark, awkward_dir, plan_of):
