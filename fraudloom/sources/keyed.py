@@ -128,11 +128,11 @@ class KeyedTable:
         """Write the table anew, in large files and without outdated rows, as its next version. No job may be writing.
 
         The last batch stays apart, so a stream can still repeat it. The former version is removed only if this very
-        object created it.
+        object created it. A table without upserts since its first write or its last rewrite is left alone.
         """
         former = self._batches()
         *earlier, last = former.batches()
-        if len(earlier) < 2 and filesystem.is_complete(self.spark, former.path):
+        if not earlier or len(earlier) == 1 and filesystem.is_complete(self.spark, former.path):
             return
         target = self._for_writing(self._version(self._versions()[-1] + 1))
         parts = {number: self.read(before=last).withColumn(WITHDRAWN, F.lit(False)) for number in earlier[-1:]}
