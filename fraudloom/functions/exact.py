@@ -2,7 +2,8 @@
 
 Amounts are added as whole cents and divided once, at the end. So results are the same for any partitioning,
 equal amounts have a deviation of exactly zero, and exact halves round away from zero. A double tells cents apart
-up to about 10**13; a sum beyond 64 bits of cents fails the job rather than give a wrong result.
+up to about 10**13; a report whose sum exceeds 64 bits of cents fails rather than give a wrong result. The detectors
+must never stop, so they use ``MixedMoments``, which take amounts of any size.
 """
 
 from __future__ import annotations
@@ -93,11 +94,48 @@ class Moments(NamedTuple):
         The squares are first centred on the whole part of the mean, in exact arithmetic. So nothing large cancels in
         floating point, and equal amounts give exactly 0 however large and many they are.
         """
-        mean = F.call_function("div", self.cents, F.greatest(self.amounts, F.lit(1)))
-        rest = self.cents - mean * self.amounts
+        divisor = F.greatest(self.amounts, F.lit(1))
+        mean, rest = F.call_function("div", self.cents, divisor), (self.cents % divisor).cast("long")
         centred = self.squares - mean * (self.cents.cast(WIDE_INTEGER) + rest)
         return F.sqrt(centred.cast("double") * self.amounts - rest.cast("double") * rest)
 
     def scaled_distance(self, cents: Column) -> Column:
         """How far an amount lies above the mean, on the scale of ``scaled_deviation``."""
         return (cents.cast(WIDE_INTEGER) * self.amounts - self.cents).cast("double")
+
+
+def split_cents(amount: Column) -> tuple[Column, Column]:
+    """An amount in cents: as a decimal up to ``LARGEST_AMOUNT``, and beyond it as a double. The other one is null."""
+    is_vast = F.abs(amount) > LARGEST_AMOUNT
+    return F.when(~is_vast, to_cents(amount)).cast("decimal(18,0)"), F.when(is_vast, amount * CENTS_PER_UNIT)
+
+
+class MixedMoments(NamedTuple):
+    """The moments of both parts of ``split_cents``. Results are exact unless a ``vast`` amount is among the set."""
+
+    exact: Moments
+    vast: Moments
+
+    @property
+    def amounts(self) -> Column:
+        return self.exact.amounts + self.vast.amounts
+
+    @property
+    def cents(self) -> Column:
+        return self.exact.cents.cast("double") + F.when(self.vast.amounts > 0, self.vast.cents).otherwise(0.0)
+
+    def mean_cents(self) -> Column:
+        return F.try_divide(self.cents, self.amounts)
+
+    def scaled_deviation(self) -> Column:
+        """As for ``Moments``. In floating point, mere rounding noise counts as 0, and an overflow gives null."""
+        squares = (self.exact.squares.cast("double") + self.vast.squares) * self.amounts
+        spread = F.round(1 - F.try_divide(self.cents**2, squares), 14) * squares
+        rough = F.nanvl(F.sqrt(spread), F.lit(None))
+        return F.when(self.vast.amounts > 0, rough).otherwise(self.exact.scaled_deviation())
+
+    def scaled_distance(self, amount: Column) -> Column:
+        """How far an amount lies above the mean, on the scale of ``scaled_deviation``."""
+        is_exact = (self.vast.amounts == 0) & (F.abs(amount) <= LARGEST_AMOUNT)
+        rough = amount * CENTS_PER_UNIT * self.amounts - self.cents
+        return F.when(is_exact, self.exact.scaled_distance(to_cents(amount))).otherwise(rough)

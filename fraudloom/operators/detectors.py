@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fraudloom import schemas
 from fraudloom.config import DEFAULTS, DriftRule, RiskConfig, TravelRule, VelocityRule
 from fraudloom.functions.clock import MICROS_PER_HOUR
-from fraudloom.functions.exact import CENTS_PER_UNIT, nearest_cent, rounded_ratio, to_cents
+from fraudloom.functions.exact import CENTS_PER_UNIT, nearest_cent, rounded_ratio
 from fraudloom.functions.geo import haversine_miles
 from fraudloom.functions.risk import exceeds
 from fraudloom.operators.history import Frame, with_history
@@ -106,7 +106,7 @@ def _judge_drift(history: DataFrame, rule: DriftRule) -> DataFrame:
     moments = baseline.moments
     scaled = {
         "_deviation": moments.scaled_deviation(),
-        "_distance": F.when(baseline.rows >= rule.min_history, moments.scaled_distance(to_cents(F.col("amount")))),
+        "_distance": F.when(baseline.rows >= rule.min_history, moments.scaled_distance(F.col("amount"))),
     }
     deviation, distance = map(F.col, scaled)
     return history.withColumns(scaled).withColumns(

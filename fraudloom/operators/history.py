@@ -15,12 +15,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudloom import schemas
 from fraudloom.functions.clock import instant, micros_in, to_micros
-from fraudloom.functions.exact import WIDE_INTEGER, Moments, to_cents
+from fraudloom.functions.exact import MixedMoments, Moments, split_cents
 from fraudloom.operators.skew import SEGMENT, Segments, first_per_key, plan_segments
 
 # Columns taken from the previous transaction, by the name they get. The first two put transactions in order.
@@ -33,9 +33,17 @@ _PREVIOUS_COLUMNS = {
     "_previous_time": "_time",
 }
 
-_MEASURES = ("rows", *Moments._fields)
-_EVER = Window.unboundedPreceding
-_ECHO_COLUMNS = ("user_id", "transaction_id", "_time", "_cents")
+# What is summed over a frame: its rows, and the moments of the two parts of their amounts.
+_MEASURES = {
+    "rows": "count(*)",
+    "amounts": "count(_cents)",
+    "cents": "sum(_cents)",
+    "squares": "sum(_cents * _cents)",
+    "vast_amounts": "count(_vast)",
+    "vast_cents": "sum(_vast)",
+    "vast_squares": "sum(_vast * _vast)",
+}
+_ECHO_COLUMNS = ("user_id", "transaction_id", "_time", "_cents", "_vast")
 
 
 @dataclass(frozen=True)
@@ -62,9 +70,9 @@ class Frame:
         return F.col(f"{self.name}_rows")
 
     @property
-    def moments(self) -> Moments:
+    def moments(self) -> MixedMoments:
         """The moments of the frame's amounts."""
-        return Moments.from_columns(f"{self.name}_")
+        return MixedMoments(Moments.from_columns(f"{self.name}_"), Moments.from_columns(f"{self.name}_vast_"))
 
 
 def with_history(transactions: DataFrame, frames: Sequence[Frame] = (), previous: bool = False) -> DataFrame:
@@ -72,9 +80,8 @@ def with_history(transactions: DataFrame, frames: Sequence[Frame] = (), previous
 
     Every transaction needs a user, a time and an id of its own. Ties in time are ordered by id.
     """
-    rows = transactions.withColumns(
-        {"_time": to_micros(F.col("transaction_timestamp")), "_cents": to_cents(F.col("amount"))}
-    )
+    time, (cents, vast) = to_micros(F.col("transaction_timestamp")), split_cents(F.col("amount"))
+    rows = transactions.withColumns({"_time": time, "_cents": cents, "_vast": vast})
     positions = _positions(frames)
     segments = plan_segments(rows, "user_id", positions, ["transaction_id"])
     if segments is None:
@@ -106,24 +113,20 @@ def last_per_user(transactions: DataFrame) -> DataFrame:
 def _scan(rows: DataFrame, partition: Sequence[str], frames: Sequence[Frame], previous: bool) -> DataFrame:
     """The previous row and the frame totals, as far as each partition's own rows show them."""
     # User ids share their leading bytes, which defeats Spark's prefix sort; a leading hash restores it.
-    window = Window.partitionBy("_hash", *partition)
     rows = rows.withColumn("_hash", F.xxhash64(*partition))
     if previous:
-        in_order = window.orderBy("_time", "transaction_id")
+        in_order = Window.partitionBy("_hash", *partition).orderBy("_time", "transaction_id")
         rows = rows.withColumns({name: F.lag(source).over(in_order) for name, source in _PREVIOUS_COLUMNS.items()})
-    totals = {}
+    totals, so_far = {}, f"PARTITION BY _hash, {', '.join(partition)} ORDER BY _time RANGE BETWEEN UNBOUNDED PRECEDING"
     for frame in frames:
-        entered, left = (_measures(window.orderBy("_time").rangeBetween(_EVER, -delay)) for delay in frame.delays)
-        totals |= {name: entered[measure] - left[measure] for name, measure in frame.totals.items()}
+        entered, left = (_measures(f"OVER ({so_far} AND {delay} PRECEDING)") for delay in frame.delays)
+        totals |= {name: F.expr(f"{entered[measure]} - {left[measure]}") for name, measure in frame.totals.items()}
     return rows.withColumns(totals)
 
 
-def _measures(window: WindowSpec | None = None) -> dict[str, Column]:
-    """Each measure as an aggregate, or over a window. None of them is ever null."""
-    cents = F.col("_cents")
-    aggregates = (F.count("*"), F.count(cents), F.sum(cents), F.sum(cents.cast(WIDE_INTEGER) * cents))
-    rows, amounts, total, squares = (aggregate.over(window) if window else aggregate for aggregate in aggregates)
-    return dict(zip(_MEASURES, (rows, amounts, F.zeroifnull(total), F.zeroifnull(squares)), strict=True))
+def _measures(window: str = "") -> dict[str, str]:
+    """Each measure in SQL, as an aggregate or over a window. None of them is ever null."""
+    return {measure: f"coalesce({aggregate} {window}, 0)" for measure, aggregate in _MEASURES.items()}
 
 
 def _positions(frames: Sequence[Frame]) -> list[Column]:
@@ -159,7 +162,7 @@ def _carried(located: DataFrame, segments: Segments, frames: Sequence[Frame], pr
     groups = (
         segments.hot_rows(located)
         .groupBy("user_id", "_segments")
-        .agg(F.max(as_previous).alias("last"), *(total.alias(name) for name, total in _measures().items()))
+        .agg(F.max(as_previous).alias("last"), *(F.expr(total).alias(name) for name, total in _measures().items()))
         .withColumn(SEGMENT, F.explode(F.array_distinct("_segments")))
     )
     here, stops, earlier = F.col(SEGMENT), F.col("_segments"), segments.earlier()

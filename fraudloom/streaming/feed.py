@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fraudloom import schemas
 from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.functions.clock import floor_to, hours_between
-from fraudloom.functions.exact import LARGEST_AMOUNT
 from fraudloom.operators.feed import FEED_TRANSACTION, parse_messages
 from fraudloom.operators.joins import matching, not_matching
 from fraudloom.operators.relational import stack
@@ -51,9 +50,6 @@ class FeedScoringStream(FeedIngestStream):
 
     ``history`` holds the valid transactions, with their dates, from before the feed began. They count as their
     users' history, and the feed's repeats of them are not scored.
-
-    An amount too large for exact sums must not stop the stream. Its transaction is scored as if it had no amount, and
-    is also listed with that reason in ``unscored_amounts``.
     """
 
     def __init__(self, spark: SparkSession, root: str, history: KeyedTable, config: RiskConfig = DEFAULTS) -> None:
@@ -62,17 +58,14 @@ class FeedScoringStream(FeedIngestStream):
         self.config = config
         self.scores = self._table("scores", "transaction_id", dated_by=schemas.DATE)
         self.late = self._table("late_transactions", "transaction_id", dated_by=schemas.DATE)
-        self.unscored_amounts = self._table("unscored_amounts", "transaction_id")
         self._recent = RecentHistory(spark, root, config.reach, uses_previous=True)
 
     def process(self, batch: DataFrame, number: int, scratch: Scratch) -> None:
         arrived, replaced = map(with_date, self._admit(batch, number, scratch))
         late = is_late("received_at")
-        oversized = arrived.where(_is_oversized()).withColumn("reason", F.lit("amount too large to sum in cents"))
         run_together(
             lambda: self._score(arrived.where(~late), replaced, number, scratch),
             lambda: self.late.upsert(arrived.where(late), number, withdrawn=replaced),
-            lambda: self.unscored_amounts.upsert(oversized, number, withdrawn=replaced),
         )
 
     def _score(self, on_time: DataFrame, replaced: DataFrame, number: int, scratch: Scratch) -> None:
@@ -82,13 +75,12 @@ class FeedScoringStream(FeedIngestStream):
         if self.scores.exists(before=number):
             scored = scored_transactions(self.scores.read(before=number), F.col(schemas.DATE))
             from_feed.append(not_matching(scored, replaced.select("transaction_id")))
-        amounts = {"sent_amount": F.col("amount"), "amount": F.when(~_is_oversized(), F.col("amount"))}
         older = self.history.read().select(*schemas.TRANSACTION, schemas.DATE)
-        known = stack([older, stack(from_feed).withColumns({"from_feed": F.lit(True), **amounts})])
+        known = stack([older, stack(from_feed).withColumn("from_feed", F.lit(True))])
         changes = stack([taken, replaced])
         revised = revised_signals(self._recent.trim(known, changes, number), changes, scratch, self.config)
-        signals = revised.where("from_feed").withColumn("amount", F.col("sent_amount"))
-        self.scores.upsert(with_date(score_signals(signals, self.config.scoring)), number, withdrawn=replaced)
+        scores = score_signals(revised.where("from_feed"), self.config.scoring)
+        self.scores.upsert(with_date(scores), number, withdrawn=replaced)
 
 
 class FeedHealthStream(StreamJob):
@@ -114,7 +106,3 @@ class FeedHealthStream(StreamJob):
             totals = (F.sum(name).alias(name) for name in counts)
             hours = so_far.union(hours).groupBy("hour_start").agg(*totals, F.max(_LONGEST_DELAY).alias(_LONGEST_DELAY))
         self.hourly.upsert(hours, number)
-
-
-def _is_oversized() -> Column:
-    return F.abs("amount") > LARGEST_AMOUNT

@@ -43,6 +43,11 @@ CASES = [
     *daily("flat", [0.1] * 7 + [1000]),
     *daily("gappy", [None, None, None, 8, 12, 20]),
     *daily("rich", [9e12, 9e12 + 0.02] * 3 + [9e12 + 0.05]),
+    *daily("vast", [8, 12] * 3 + [1e17, 10]),
+    *daily("vast and flat", [3.3e19] * 7),
+    *daily("absurd", [8, 12] * 3 + [1e300, 10]),
+    payment("long ago", -40 * DAY, user_id="recovered", amount=1e300),
+    *daily("recovered", [8, 12] * 3 + [16.02]),
     *(
         payment(f"old{index}", -age, user_id="baseline")
         for index, age in enumerate([30 * DAY + MICROSECOND, 30 * DAY, SECOND, SECOND - MICROSECOND])
@@ -57,6 +62,19 @@ def found(request):
     return {row.transaction_id: row for row in scoring.with_verdict(signals).collect()}
 
 
+def test_amounts_of_any_size_are_judged_and_count_as_history(found):
+    assert found["vast6"].z_score == pytest.approx(5e16) and found["absurd6"].flag_behavioral_drift
+    assert found["vast"].rolling_avg_30d == pytest.approx(1e17 / 7) and found["vast"].z_score == round(-(6**-0.5), 4)
+    assert (found["vast and flat"].rolling_std_30d, found["vast and flat"].z_score) == (0, None)
+    assert (found["absurd"].z_score, found["absurd"].flag_behavioral_drift) == (None, False)
+    assert (found["recovered"].rolling_avg_30d, found["recovered"].z_score) == (10, 3.01)
+
+
+def test_running_totals_beyond_64_bits_of_cents_stay_exact(spark):
+    signals = detectors.detect_behavioral_drift(transactions(spark, burst("", 10_000, amount=1e13)))
+    assert records(signals.where("txn_count_30d = 9999"), "rolling_avg_30d", "rolling_std_30d") == [(1e13, 0)]
+
+
 def test_every_transaction_is_judged_once(found):
     assert sorted(found) == sorted(row["transaction_id"] for row in CASES)
 
@@ -125,7 +143,7 @@ def test_the_rules_are_parameters(spark):
     config = RiskConfig(TravelRule(300), VelocityRule(2, 3), DriftRule(baseline_days=4, min_history=4, max_z=100))
     judged = detectors.detect_all(transactions(spark, CASES), config).collect()
     travel, velocity, drift = ({row.user_id for row in judged if row[flag]} for flag in FLAGS)
-    assert (travel, velocity, drift) == ({"fast", "slow"}, {"burst", "peers", "baseline"}, {"thin"})
+    assert (travel, velocity, drift) == ({"fast", "slow"}, {"burst", "peers", "baseline"}, {"thin", "vast", "absurd"})
 
 
 def test_known_distances(spark):

@@ -13,6 +13,9 @@ from tests.builders import MICROSECOND, MINUTE, SECOND, payment, transactions
 from tests.compare import assert_same_rows, records
 from tests.sessions import SKEWED, session_with
 
+# Too large for whole cents, but a power of two, so that its sums are exact in floating point as well.
+VAST = 2.0**60
+
 FRAMES = [Frame("near", 3 * SECOND), Frame("far", MINUTE, nearest=SECOND)]
 
 TIMELINES = {
@@ -36,7 +39,7 @@ def test_history_of_a_hot_user_equals_brute_force(skewed_spark, timeline):
             f"{chance.getrandbits(32):x}",
             TIMELINES[timeline](chance),
             user_id=chance.choice(["hot", "hot", "warm", f"cold{chance.randrange(30)}"]),
-            amount=chance.choice([None, -1.5, 0.01, 7.0, 123456.78]),
+            amount=chance.choice([None, -1.5, 0.01, 7.0, 123456.78, VAST]),
         )
         for _ in range(400)
     ]
@@ -51,7 +54,8 @@ def test_history_of_a_hot_user_equals_brute_force(skewed_spark, timeline):
             earliest, latest = row.transaction_timestamp - frame.farthest, row.transaction_timestamp - frame.nearest
             inside = [other for other in own if earliest <= other["txn_timestamp"] <= latest]
             cents = [round(other["amount"] * 100) for other in inside if other["amount"] is not None]
-            totals = [len(inside), len(cents), sum(cents), sum(value**2 for value in cents)]
+            parts = ([value for value in cents if (value > VAST) == is_vast] for is_vast in (False, True))
+            totals = [len(inside), *(sum(value**power for value in part) for part in parts for power in range(3))]
             assert [row[name] for name in frame.totals] == totals
 
 

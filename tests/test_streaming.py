@@ -10,7 +10,6 @@ from fraudloom.operators.validation import with_date
 from fraudloom.queries import streams
 from fraudloom.scratch import Scratch
 from fraudloom.sources.inputs import FILES_PER_BATCH_SETTING, table_input
-from fraudloom.sources.keyed import KeyedTable
 from fraudloom.streaming.feed import FeedIngestStream
 from fraudloom.streaming.history import RecentHistory
 from fraudloom.streaming.transactions import AlertStream, ValidationStream
@@ -114,16 +113,16 @@ def test_a_bad_message_is_quarantined_once_with_its_payload(spark, tmp_path):
     assert records(job.quarantine.read()) == [(1, START, "heartbeat", "not one JSON object")]
 
 
-def test_an_amount_too_large_for_cents_does_not_stop_the_scoring(spark, tmp_path):
-    deliver(tmp_path, "raw_transactions", [payment("stored")])
-    for number, amount in enumerate(("100000000000000000", "12.50")):
-        fields = {"transaction_id": str(number), "user_id": "user", "timestamp": str(START), "amount": amount}
-        message = {"message_id": number, "received_at": START, "payload": json.dumps(fields)}
+def test_the_feed_scores_vast_amounts_as_the_batch_job_does(spark, tmp_path):
+    deliver(tmp_path, "raw_transactions", [payment(f"stored{n}", -n * DAY, amount=8.0 + n) for n in range(1, 7)])
+    for number, amount in enumerate(("20000000000000", "10000000000000000", "12.50")):
+        made_at = START + number * HOUR
+        fields = {"transaction_id": str(number), "user_id": "user", "timestamp": str(made_at), "amount": amount}
+        message = {"message_id": number, "received_at": made_at, "payload": json.dumps(fields)}
         deliver(tmp_path, "feed_messages", [message])
-        scores = streams.stream_score_feed(spark, str(tmp_path), str(tmp_path / "out"))
-    assert sorted(records(scores, "transaction_id", "amount", "txn_count_60s")) == [("0", 1e17, 3), ("1", 12.5, 3)]
-    listed = KeyedTable(spark, str(tmp_path / "out/streams/feed_scores/unscored_amounts"), "transaction_id")
-    assert by_id(listed.read(), "reason") == {"0": "amount too large to sum in cents"}
+    scores = streams.stream_score_feed(spark, str(tmp_path), str(tmp_path / "out"))
+    assert by_id(scores, "risk_tier") == {"0": "MEDIUM", "1": "MEDIUM", "2": "LOW"}
+    assert_matches_sql(scores, "stream_score_feed", tmp_path)
 
 
 @pytest.mark.parametrize(("neighbours", "history", "affected"), [(False, [], []), (True, [10, 375], [11, 376])])

@@ -281,3 +281,23 @@ def test_the_backlog_follows_early_decisions_reopenings_and_quiet_days(spark):
         (11, "MEDIUM", 0, 1, 0, 0, 0, 1.0),
         (12, "MEDIUM", 0, 1, 0, 0, 0, 2.0),
     ]
+
+
+def test_an_incident_is_a_run_of_labeled_fraud_and_loses_what_precedes_its_first_alert(scores):
+    fraud, gap = {"labeled_fraud": True}, 30 * MINUTE
+    rows = [
+        scored("opens", amount=0.1, **fraud),
+        scored("false alarm", MINUTE, **TRAVELLED),
+        scored("refund", gap, amount=-0.3, **fraud),
+        scored("beside the alert", 2 * gap, amount=5.0, **fraud),
+        scored("alert", 2 * gap, amount=None, **fraud, **TESTED),
+        scored("no bridge", 2 * gap + MINUTE, labeled_fraud=None, **TESTED),
+        scored("missed", 3 * gap + MICROSECOND, amount=7.0, **fraud),
+        scored("caught at once", DAY, amount=None, **fraud, **DRIFTED),
+    ]
+    found = incidents.fraud_incident_detection(scores(*rows)).orderBy("incident_start")
+    assert records(found, "transactions", "alerts", "seconds_to_alert", "total_amount", "amount_before_alert") == [
+        (4, 1, 3600.0, 4.8, -0.2),
+        (1, 0, None, 7.0, 7.0),
+        (1, 1, 0.0, 0.0, 0.0),
+    ]
