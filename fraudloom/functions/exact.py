@@ -3,7 +3,7 @@
 Amounts are added as whole cents and divided once, at the end. So results are the same for any partitioning,
 equal amounts have a deviation of exactly zero, and exact halves round away from zero. A double tells cents apart
 up to about 10**13; a report whose sum exceeds 64 bits of cents fails rather than give a wrong result. The detectors
-must never stop, so they use ``MixedMoments``, which take amounts of any size.
+must never stop, so they use ``WideMoments``, which take amounts of any size.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ CENTS_PER_UNIT = 100
 LARGEST_AMOUNT = 1e13
 WIDE_INTEGER = "decimal(38,0)"
 
+_LOW_BITS = 25
+
 
 def to_cents(amount: Column) -> Column:
     """An amount of money in whole cents."""
@@ -94,8 +96,8 @@ class Moments(NamedTuple):
         The squares are first centred on the whole part of the mean, in exact arithmetic. So nothing large cancels in
         floating point, and equal amounts give exactly 0 however large and many they are.
         """
-        divisor = F.greatest(self.amounts, F.lit(1))
-        mean, rest = F.call_function("div", self.cents, divisor), (self.cents % divisor).cast("long")
+        mean = F.call_function("div", self.cents, F.greatest(self.amounts, F.lit(1)))
+        rest = self.cents - mean * self.amounts
         centred = self.squares - mean * (self.cents.cast(WIDE_INTEGER) + rest)
         return F.sqrt(centred.cast("double") * self.amounts - rest.cast("double") * rest)
 
@@ -105,37 +107,60 @@ class Moments(NamedTuple):
 
 
 def split_cents(amount: Column) -> tuple[Column, Column]:
-    """An amount in cents: as a decimal up to ``LARGEST_AMOUNT``, and beyond it as a double. The other one is null."""
+    """An amount in cents: as an integer up to ``LARGEST_AMOUNT``, and beyond it as a double. The other one is null."""
     is_vast = F.abs(amount) > LARGEST_AMOUNT
-    return F.when(~is_vast, to_cents(amount)).cast("decimal(18,0)"), F.when(is_vast, amount * CENTS_PER_UNIT)
+    return F.when(~is_vast, to_cents(amount)), F.when(is_vast, amount * CENTS_PER_UNIT)
+
 
+class WideMoments(NamedTuple):
+    """The moments of amounts of any size and number, as doubles and, where that is possible, also ``exact``.
 
-class MixedMoments(NamedTuple):
-    """The moments of both parts of ``split_cents``. Results are exact unless a ``vast`` amount is among the set."""
+    It is not if an amount is beyond ``LARGEST_AMOUNT`` or their sum beyond 64 bits. ``exact.cents`` is then null.
+    """
 
     exact: Moments
-    vast: Moments
+    cents: Column
+    squares: Column
 
-    @property
-    def amounts(self) -> Column:
-        return self.exact.amounts + self.vast.amounts
+    @staticmethod
+    def measures(cents: str, vast: str) -> dict[str, str]:
+        """SQL aggregates over the two columns of ``split_cents``. Their values add and subtract.
+
+        The cents are summed as two halves, which is several times cheaper than summing decimals.
+        """
+        return {
+            "amounts": f"count({cents})",
+            "high": f"sum(shiftright({cents}, {_LOW_BITS}))",
+            "low": f"sum({cents} & {2**_LOW_BITS - 1})",
+            "squares": f"sum(CAST({cents} AS {WIDE_INTEGER}) * {cents})",
+            "vast": f"count({vast})",
+            "vast_cents": f"sum({vast})",
+            "vast_squares": f"sum({vast} * {vast})",
+        }
+
+    @classmethod
+    def from_columns(cls, prefix: str) -> WideMoments:
+        """The moments whose ``measures`` are held in columns with this prefix."""
+        whole = f"try_add(try_multiply({prefix}high, {2**_LOW_BITS}), {prefix}low)"
+        exact = f"{prefix}amounts + {prefix}vast", f"IF({prefix}vast = 0, {whole}, NULL)", f"{prefix}squares"
+        cents = f"{prefix}high * {2**_LOW_BITS}D + {prefix}low + IF({prefix}vast = 0, 0, {prefix}vast_cents)"
+        squares = f"double({prefix}squares) + IF({prefix}vast = 0, 0, {prefix}vast_squares)"
+        return cls(Moments(*map(F.expr, exact)), F.expr(cents), F.expr(squares))
 
     @property
-    def cents(self) -> Column:
-        return self.exact.cents.cast("double") + F.when(self.vast.amounts > 0, self.vast.cents).otherwise(0.0)
+    def amounts(self) -> Column:
+        return self.exact.amounts
 
     def mean_cents(self) -> Column:
         return F.try_divide(self.cents, self.amounts)
 
     def scaled_deviation(self) -> Column:
         """As for ``Moments``. In floating point, mere rounding noise counts as 0, and an overflow gives null."""
-        squares = (self.exact.squares.cast("double") + self.vast.squares) * self.amounts
-        spread = F.round(1 - F.try_divide(self.cents**2, squares), 14) * squares
-        rough = F.nanvl(F.sqrt(spread), F.lit(None))
-        return F.when(self.vast.amounts > 0, rough).otherwise(self.exact.scaled_deviation())
+        squares = self.squares * self.amounts
+        rough = F.sqrt(F.round(1 - F.try_divide(self.cents**2, squares), 14) * squares)
+        return F.coalesce(self.exact.scaled_deviation(), F.nanvl(rough, F.lit(None)))
 
     def scaled_distance(self, amount: Column) -> Column:
         """How far an amount lies above the mean, on the scale of ``scaled_deviation``."""
-        is_exact = (self.vast.amounts == 0) & (F.abs(amount) <= LARGEST_AMOUNT)
-        rough = amount * CENTS_PER_UNIT * self.amounts - self.cents
-        return F.when(is_exact, self.exact.scaled_distance(to_cents(amount))).otherwise(rough)
+        cents, _ = split_cents(amount)
+        return F.coalesce(self.exact.scaled_distance(cents), amount * CENTS_PER_UNIT * self.amounts - self.cents)

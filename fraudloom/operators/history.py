@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fraudloom import schemas
 from fraudloom.functions.clock import instant, micros_in, to_micros
-from fraudloom.functions.exact import MixedMoments, Moments, split_cents
+from fraudloom.functions.exact import WideMoments, split_cents
 from fraudloom.operators.skew import SEGMENT, Segments, first_per_key, plan_segments
 
 # Columns taken from the previous transaction, by the name they get. The first two put transactions in order.
@@ -33,16 +33,7 @@ _PREVIOUS_COLUMNS = {
     "_previous_time": "_time",
 }
 
-# What is summed over a frame: its rows, and the moments of the two parts of their amounts.
-_MEASURES = {
-    "rows": "count(*)",
-    "amounts": "count(_cents)",
-    "cents": "sum(_cents)",
-    "squares": "sum(_cents * _cents)",
-    "vast_amounts": "count(_vast)",
-    "vast_cents": "sum(_vast)",
-    "vast_squares": "sum(_vast * _vast)",
-}
+_MEASURES = {"rows": "count(*)", **WideMoments.measures("_cents", "_vast")}
 _ECHO_COLUMNS = ("user_id", "transaction_id", "_time", "_cents", "_vast")
 
 
@@ -70,9 +61,9 @@ class Frame:
         return F.col(f"{self.name}_rows")
 
     @property
-    def moments(self) -> MixedMoments:
+    def moments(self) -> WideMoments:
         """The moments of the frame's amounts."""
-        return MixedMoments(Moments.from_columns(f"{self.name}_"), Moments.from_columns(f"{self.name}_vast_"))
+        return WideMoments.from_columns(f"{self.name}_")
 
 
 def with_history(transactions: DataFrame, frames: Sequence[Frame] = (), previous: bool = False) -> DataFrame:

@@ -70,8 +70,10 @@ def test_amounts_of_any_size_are_judged_and_count_as_history(found):
     assert (found["recovered"].rolling_avg_30d, found["recovered"].z_score) == (10, 3.01)
 
 
-def test_running_totals_beyond_64_bits_of_cents_stay_exact(spark):
-    signals = detectors.detect_behavioral_drift(transactions(spark, burst("", 10_000, amount=1e13)))
+def test_running_totals_beyond_64_bits_of_cents_stop_nothing_and_spoil_no_later_frame(spark):
+    payments = [*burst("", 10_000, -40 * DAY, amount=1e13), *daily("user", [8, 12] * 3 + [16.02])]
+    signals = detectors.detect_behavioral_drift(transactions(spark, payments))
+    assert by_id(signals, "z_score")["user"] == 3.01
     assert records(signals.where("txn_count_30d = 9999"), "rolling_avg_30d", "rolling_std_30d") == [(1e13, 0)]
 
 

@@ -56,7 +56,8 @@ def test_history_of_a_hot_user_equals_brute_force(skewed_spark, timeline):
             cents = [round(other["amount"] * 100) for other in inside if other["amount"] is not None]
             parts = ([value for value in cents if (value > VAST) == is_vast] for is_vast in (False, True))
             totals = [len(inside), *(sum(value**power for value in part) for part in parts for power in range(3))]
-            assert [row[name] for name in frame.totals] == totals
+            rows, amounts, high, low, *others = (row[name] for name in frame.totals)
+            assert [rows, amounts, (high << 25) + low, *others] == totals
 
 
 def test_a_hot_key_is_cut_into_even_segments_and_others_are_left_whole(spark):
