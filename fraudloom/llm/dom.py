@@ -34,18 +34,27 @@ _ENDED_BY = {
     **dict.fromkeys(HEADINGS, HEADINGS | {"p"}),
 }
 
-# Words that authors put into class, id and role attributes, by what they say about the element.
+# Words that authors put into class, id and role attributes, by what they say about the element. A "topic" word may name
+# boilerplate just as well as the subject of a section.
 HINT_WORDS = {
     "aside": """
-        ad ads advert advertisement alert banner breadcrumb breadcrumbs byline comment comments complementary consent
-        contentinfo cookie cookies copyright discussion footer gdpr login masthead menu modal nav navbar navigation
-        newsletter notice pagination popup promo related replies reply search share sharing sidebar signup social
-        sponsor sponsored subscribe tags toolbar topbar widget
+        ad ads advert advertisement banner breadcrumb breadcrumbs byline comment comments complementary contentinfo
+        footer masthead modal nav navbar newsletter pagination popup promo replies sidebar signup sponsor sponsored
+        subscribe toolbar topbar widget
+    """.split(),
+    "topic": """
+        alert consent cookie cookies copyright discussion gdpr login menu navigation notice related reply search share
+        sharing social tags
     """.split(),
     "header": ["header"],
     "article": "article body content entry main post story text".split(),
 }
+ASIDE_WORDS = HINT_WORDS["aside"] + HINT_WORDS["topic"]
+# After one of these, as in "with-sidebar", a word says what the element has or is about rather than what it is.
+QUALIFIERS = "category has no tag with without".split()
 _HINT_OF = {word: hint for hint, words in HINT_WORDS.items() for word in words}
+# The hints that speak against an element, strongest first.
+_MARKS = ("hidden", "class aside", "id aside", "class topic", "id topic")
 
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
@@ -72,6 +81,11 @@ class Node:
     characters: int = 0
     link_characters: int = 0
 
+    @property
+    def mark(self) -> str | None:
+        """The strongest hint that the element is boilerplate."""
+        return next((mark for mark in _MARKS if mark in self.hints), None) if self.hints else None
+
 
 class Run(NamedTuple):
     """Text between two tags, with its references decoded. Runs with the same ``block`` number are one block."""
@@ -105,14 +119,20 @@ def parse(html: str) -> Page:
 
 
 def _simplified(page: Page) -> Page:
-    """Without elements that hold no text, and without plain ones that hold all the text of a parent like them."""
+    """Without elements that hold no text, and without plain ones that hold all the text of a parent like them.
+
+    Nor is a visible inline element kept apart from a sentence that it is part of, whatever its names.
+    """
+    written = {(block, node) for block, node, text in page.runs if text.strip()}
+    in_sentence = {node for block, node in written if (block, page.nodes[node].parent) in written}
     totals = [node.characters for node in page.nodes]
     for index in range(len(totals) - 1, 0, -1):
         totals[page.nodes[index].parent] += totals[index]
     nodes, places = page.nodes[:1], [0]
-    for node, total in zip(page.nodes[1:], totals[1:]):
+    for index, (node, total) in enumerate(zip(page.nodes[1:], totals[1:]), 1):
         place = places[node.parent]
-        if not total or total == totals[node.parent] and node.tag == nodes[place].tag and not node.hints:
+        is_phrase = index in in_sentence and node.tag not in CONTROLS and "hidden" not in node.hints
+        if not total or is_phrase or total == totals[node.parent] and node.tag == nodes[place].tag and not node.hints:
             nodes[place].characters += node.characters
             nodes[place].link_characters += node.link_characters
         else:
@@ -141,7 +161,7 @@ class _Builder:
             return
         _, node, block_depth = self._open[-1]
         names, hints = _read_attributes(attributes) if attributes else ("", frozenset())
-        if is_block or tag in CONTROLS or hints - {"article"}:
+        if is_block or tag in CONTROLS or not hints.isdisjoint(_MARKS):
             self.page.nodes.append(Node(tag, node, names, hints))
             node = len(self.page.nodes) - 1
         self._depths[tag].append(len(self._open))
@@ -170,12 +190,16 @@ class _Builder:
 
 
 def _read_attributes(attributes: str) -> tuple[str, frozenset[str]]:
-    names, hints = "", set()
+    """An id is often just the target of a link, so its hints are kept apart from those of classes and roles."""
+    names, hints = [], set()
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role", "itemprop"):
-            names += f" {value}"
+            words = [word.lower() for word in _NAME_WORD.findall(value)]
+            telling = (word for before, word in zip(["", *words], words) if before not in QUALIFIERS)
+            source = "id" if name == "id" else "class"
+            hints.update(f"{source} {_HINT_OF[word]}" for word in telling if word in _HINT_OF)
+            names += words
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value.lower()):
             hints.add("hidden")
-    words = [word.lower() for word in _NAME_WORD.findall(names)]
-    return " ".join(words), frozenset(hints.union(_HINT_OF[word] for word in words if word in _HINT_OF))
+    return " ".join(names), frozenset(hints)

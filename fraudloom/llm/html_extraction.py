@@ -5,7 +5,11 @@ below it give some evidence, and potentials between parent and child tie the pag
 the article is kept, and a long one among the comments is not. Sum-product message passing, up the tree and down again,
 gives each element's probability of being content.
 
+Names such as "sidebar" or "related" are evidence like any other, and the rest of the page can overrule them. Siblings
+that the model cannot tell apart share one variable, since a thousand like comments say no more than one.
+
 Nothing is shuffled. Every row gets a result of its own, and a page that is null, empty or has no article gives "".
+A page of any length or depth is read whole, and an empty table gives an empty result.
 """
 
 import re
@@ -18,7 +22,7 @@ from operator import attrgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from fraudloom.llm.dom import CONTROLS, HEADINGS, HINT_WORDS, Node, Page, Run, parse
+from fraudloom.llm.dom import ASIDE_WORDS, CONTROLS, HEADINGS, Node, Page, Run, parse
 from fraudloom.llm.random_fields import Field, Graph, fit, on_trees
 from fraudloom.llm.udfs import map_texts
 from fraudloom.operators.relational import lowest_hashes
@@ -37,9 +41,11 @@ _TAGS_BY_PART = {
     "box": set(),
 }
 _PARTS = list(_TAGS_BY_PART)
+# The kind of edge to a child whose names speak against it, whatever its part.
+_TO_MARKED = len(_PARTS)
 _PART_OF_TAG = {tag: part for part, tags in _TAGS_BY_PART.items() for tag in tags}
 
-_ASIDE_WORDS = frozenset(["©", *HINT_WORDS["aside"]])
+_ASIDE_WORDS = frozenset(["©", *ASIDE_WORDS])
 _WORD = re.compile(r"\w+|©")
 _LEAD_CHARACTERS = 40
 _SHORTEST_STORY = 100
@@ -52,8 +58,7 @@ def train(examples: DataFrame, max_pages: int = 2000) -> Field:
     """
     rows = lowest_hashes(examples.dropna(subset="html"), ["html", "main_text"], max_pages)
     pages = [(parse(html), text or "") for html, text in rows.select("html", "main_text").collect()]
-    labelled = [(_graph(page), _labels(page, text)) for page, text in pages]
-    return fit(labelled, CONTENT + 1, len(_PARTS), on_trees, penalty=0.5)
+    return fit([_example(page, text) for page, text in pages], CONTENT + 1, _TO_MARKED + 1, on_trees, penalty=0.5)
 
 
 def main_text(html: Column, model: Field) -> Column:
@@ -61,8 +66,9 @@ def main_text(html: Column, model: Field) -> Column:
 
     def extract(sources: list[str]) -> list[str]:
         pages = list(map(parse, sources))
-        marginals = model.marginals(list(map(_graph, pages)))
-        return [_text(page, (own[:, CONTENT] >= 0.5).tolist()) for page, own in zip(pages, marginals)]
+        graphs, variables = zip(*(_with_twins_united(_graph(page)) for page in pages))
+        is_content = (own[places, CONTENT] >= 0.5 for own, places in zip(model.marginals(graphs), variables))
+        return [_text(page, own.tolist()) for page, own in zip(pages, is_content)]
 
     return map_texts(html, extract, pa.string())
 
@@ -92,20 +98,22 @@ def _subtrees(nodes: Sequence[Node]) -> list[_Subtree]:
         above.prose += tree.prose
         above.headlines += tree.headlines
         above.height = max(above.height, tree.height + 1)
-        if tree.part != "aside" or tree.headlines:
+        if not _looks_aside(node, tree):
             above.unmarked += tree.unmarked
             if not tree.height:
                 above.near_prose += tree.unmarked if tree.part == "prose" else tree.unmarked // 2
     return trees
 
 
+def _looks_aside(node: Node, tree: _Subtree) -> bool:
+    return not tree.headlines and (tree.part == "aside" or node.mark not in (None, "id topic"))
+
+
 def _part(node: Node) -> str:
     part = _PART_OF_TAG.get(node.tag, "box")
-    if not node.hints or part in ("shell", "aside"):
+    if part != "box" or not node.hints or node.mark:
         return part
-    if node.hints & {"aside", "hidden"}:
-        return "aside"
-    return part if part != "box" else "header" if "header" in node.hints else "article"
+    return "header" if node.hints & {"class header", "id header"} else "article"
 
 
 def _graph(page: Page) -> Graph:
@@ -113,19 +121,28 @@ def _graph(page: Page) -> Graph:
     whole, densest = trees[0], max(tree.near_prose for tree in trees)
     alike = Counter((node.parent, node.tag, node.names) for node, tree in zip(page.nodes, trees) if tree.height)
     listings = {parent for (parent, _, names), count in alike.items() if names and count > 1}
-    graph, in_article, announced = Graph([], []), [], _announced_asides(page)
+    graph, regions, announced = Graph([], []), [], _announced_asides(page)
     for index, (node, tree, place) in enumerate(zip(page.nodes, trees, _places(page.nodes, trees))):
-        part, enclosed = tree.part, index > 0 and in_article[node.parent]
-        in_article.append(enclosed or part == "article")
+        part, region = tree.part, regions[node.parent] if index else "page"
+        is_aside = region == "aside" or _looks_aside(node, tree)
+        regions.append("aside" if is_aside else part if part == "article" else region)
         if index:
-            graph.edges.append((node.parent, index, _PARTS.index(part)))
+            graph.edges.append((node.parent, index, _TO_MARKED if node.mark else _PARTS.index(part)))
         features = [
             f"{part} {node.tag}",
             f"{part} links={4 * (tree.characters - tree.prose) // max(tree.characters, 1)}",
-            f"{part} {place} in article={enclosed}",
+            f"{part} {place} in {region}",
             f"{part} length={min(tree.characters.bit_length() // 2, 5)} single block={not tree.height}",
-            *node.hints,
+            *sorted(node.hints),
         ]
+        if node.mark:
+            features += [
+                f"{node.mark} {'heading' if node.tag in HEADINGS else part} in {region}",
+                f"{node.mark.split()[-1]} heading={node.tag in HEADINGS} headline={tree.headlines > 0}",
+                f"{node.mark} {place}",
+                f"marked share={min(4 * tree.prose // (whole.prose + 1), 3)} headline={tree.headlines > 0}",
+                " and ".join(sorted(node.hints)),
+            ]
         if part != "prose":
             share, density = 4 * tree.unmarked // (whole.unmarked + 1), 3 * tree.near_prose // max(densest, 1)
             features += [
@@ -139,6 +156,27 @@ def _graph(page: Page) -> Graph:
     return graph
 
 
+def _with_twins_united(graph: Graph) -> tuple[Graph, list[int]]:
+    """The tree with one node for siblings that agree in all features, also below them, and each old node's place."""
+    kinds, below, numbers = [0] * len(graph.features), [set() for _ in graph.features], {}
+    for parent, child, _ in reversed(graph.edges):
+        kinds[child] = numbers.setdefault((*graph.features[child], frozenset(below[child])), len(numbers))
+        below[parent].add(kinds[child])
+    united, places, twins = Graph(graph.features[:1], []), [0], {}
+    for parent, child, edge_kind in graph.edges:
+        places.append(twins.setdefault((places[parent], kinds[child]), len(united.features)))
+        if places[child] == len(united.features):
+            united.features.append(graph.features[child])
+            united.edges.append((places[parent], places[child], edge_kind))
+    return united, places
+
+
+def _example(page: Page, expected: str) -> tuple[Graph, list[int]]:
+    graph, places = _with_twins_united(_graph(page))
+    labels = dict(sorted(zip(places, _labels(page, expected))))
+    return graph, list(labels.values())
+
+
 def _places(nodes: Sequence[Node], trees: Sequence[_Subtree]) -> list[str]:
     """Where each node lies relative to the headline, and to the smallest element that has it and a story."""
     headlines = [index for index, node in enumerate(nodes) if node.tag == "h1" and trees[index].headlines]

@@ -13,8 +13,6 @@ import numpy as np
 
 # A feature that fewer graphs have could only be memorised.
 _MIN_GRAPHS_PER_FEATURE = 4
-_MAX_WITNESSES = 3
-_MAX_SWEEPS = 40
 _SETTLED = 0.02
 _DAMPING = 0.2
 
@@ -63,32 +61,30 @@ class Field(NamedTuple):
 
 
 def on_trees(scores: np.ndarray, edges: Edges, potentials: np.ndarray) -> Messages:
-    """Sum-product where every edge leads from a parent to a child: one pass upward and one downward.
-
-    Siblings are no independent witnesses, or a thousand of them would outvote all else that is known of their parent.
-    So the potentials of a large family are rescaled by parent label, until its messages weigh as much as a few.
-    """
+    """Exact sum-product where every edge leads from a parent to a child: one pass upward and one downward."""
     beliefs = scores.copy()
-    weights = np.minimum(_MAX_WITNESSES / np.bincount(edges.first)[edges.first], 1)[:, None]
     upward, downward = np.zeros((2, len(edges.kind), scores.shape[1]))
     depths = _depths(len(scores), edges)[edges.second]
     by_depth = np.argsort(depths, kind="stable")
     levels = np.split(by_depth, np.flatnonzero(np.diff(depths[by_depth])) + 1)
     for level in reversed(levels):
         upward[level] = _message(beliefs[edges.second[level]], potentials.mT[edges.kind[level]])
-        np.add.at(beliefs, edges.first[level], weights[level] * upward[level])
+        np.add.at(beliefs, edges.first[level], upward[level])
     for level in levels:
         downward[level] = _message(beliefs[edges.first[level]] - upward[level], potentials[edges.kind[level]])
         beliefs[edges.second[level]] += downward[level]
     return Messages(beliefs, upward, downward)
 
 
-def with_loops(scores: np.ndarray, edges: Edges, potentials: np.ndarray) -> Messages:
-    """Damped loopy belief propagation. An edge sends again for as long as one of its nodes hears something new."""
+def with_loops(scores: np.ndarray, edges: Edges, potentials: np.ndarray, max_sweeps: int = 200) -> Messages:
+    """Damped loopy belief propagation. An edge sends again for as long as one of its nodes hears something new.
+
+    Messages around a loop can swing for ever. Any that still do after ``max_sweeps`` are taken as they then stand.
+    """
     beliefs = scores.copy()
     to_first, to_second = np.zeros((2, len(edges.kind), scores.shape[1]))
     active = np.arange(len(edges.kind))
-    for sweep in range(_MAX_SWEEPS):
+    for sweep in range(max_sweeps):
         first, second, kind = edges.only(active)
         backward = _message(beliefs[second] - to_second[active], potentials.mT[kind])
         forward = _message(beliefs[first] - to_first[active], potentials[kind])

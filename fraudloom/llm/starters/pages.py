@@ -1,7 +1,7 @@
 """Made-up web pages with their main text, in the ways that sites mark up their parts.
 
 A page uses semantic tags, telling class names or meaningless ones. Its article may be a single line, missing, or
-shorter than the comments below it.
+shorter than the comments below it. Some names mislead: those of layouts, and the ids of headings and sections.
 """
 
 from collections.abc import Callable
@@ -10,7 +10,7 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudloom.llm.dom import HINT_WORDS
+from fraudloom.llm.dom import ASIDE_WORDS, HINT_WORDS
 from fraudloom.llm.starters.prose import invented_word, sentences, words
 
 _SEMANTIC, _NAMED, _ANONYMOUS = range(3)
@@ -61,18 +61,29 @@ class _Site:
         return self._region(self._random.choice(("article", "article", "main")), "article", headline + body + extras)
 
     def _body(self) -> str:
-        count = self._random.choice((1, 2, 3, 5, 8, 12)) + 2 * (self._style == _ANONYMOUS)
+        count = self._random.choice((1, 2, 3, 5, 8, 12) * 3 + (40,)) + 2 * (self._style == _ANONYMOUS)
         if self._chance(0.25):
             box = self._random.choice(("<div>{}</div>", '<div class="part"><p>{}</p></div>'))
             return "".join(box.format(self._prose()) for _ in range(count))
         if self._chance(0.05):
             return self._kept(sentences(self._random, 4, 12))
-        kinds = self._random.choices((self._paragraph, self._structure, self._interruption), (7, 2, 1.5), k=count - 1)
+        parts = self._paragraph, self._structure, self._interruption, self._chapter
+        kinds = self._random.choices(parts, (7, 2, 1.5, 0.7), k=count - 1)
         return self._paragraph() + "".join(kind() for kind in kinds)
 
     def _paragraph(self) -> str:
         return f"<p>{self._prose()}</p>"
 
+    def _chapter(self) -> str:
+        """A heading or a section whose id comes from its title, which may well be "Related work"."""
+        if self._chance(0.5):
+            tag, word = self._random.choice(("h2", "h3", "h4")), self._random.choice(ASIDE_WORDS)
+            return f'<{tag} id="{word}">{self._kept(f"{word.capitalize()} {self._label()}")}</{tag}>'
+        tag, word = self._random.choice(("section", "section", "div")), self._random.choice(HINT_WORDS["topic"])
+        heading = f"<h2>{self._kept(f'{word.capitalize()} {self._label()}')}</h2>" if self._chance(0.7) else ""
+        paragraphs = "".join(self._paragraph() for _ in range(self._random.randint(1, 3)))
+        return f'<{tag} id="{word}">{heading}{paragraphs}</{tag}>'
+
     def _prose(self) -> str:
         text = self._label() if self._chance(0.2) else sentences(self._random, 1, 6)
         text = self._kept(self._announcement(0.03) + text)
@@ -104,15 +115,18 @@ class _Site:
         """Boilerplate inside the article, of the kinds that a reader of the markup could recognise."""
         text = sentences(self._random, 1, 3)
         tag = self._random.choice(("div", "div", "p", "section", "figure"))
-        mark = self._random.choice(("hidden", *[f'class="{self._random.choice(HINT_WORDS["aside"])}"'] * 3))
+        mark = self._random.choice(("hidden", *[f'class="{self._random.choice(ASIDE_WORDS)}"'] * 3))
         match self._random.randrange(6):
             case 0:
                 return self._random.choice((self._links, self._form))()
             case 1:
                 return f"<aside><p>{text}</p></aside>"
             case 2:
-                control = self._random.choice(("button", "label", "select", "svg", "video", "template", f"span {mark}"))
+                control = self._random.choice(("button", "label", "select", "svg", "video", "template", "span hidden"))
                 return f"<p>{self._prose()}<{control}>{self._label()}</{control.split()[0]}></p>"
+            case 3 if self._chance(0.5):
+                tag = self._random.choice(("a", "span"))
+                return f"<{tag} {mark}>{self._label()}</{tag}>"
         return f"<{tag} {mark}>{text if tag == 'p' or self._chance(0.5) else f'<p>{text}</p>'}</{tag}>"
 
     def _masthead(self) -> str:
@@ -148,13 +162,13 @@ class _Site:
         return f"<form>{intro}<label>{self._label()}</label><input><button>{self._label(2)}</button></form>"
 
     def _comments(self) -> str:
-        tag, name = self._random.choice(("div", "div", "li", "article")), invented_word(self._random)
+        tag, name = self._random.choice(("div", "div", "li", "article", "article")), invented_word(self._random)
         tag, signed = "div" if self._style == _ANONYMOUS else tag, self._chance(0.7)
         comments = f"<h3>{self._announcement()}{self._label()}</h3>" * self._chance(0.7)
-        for _ in range(self._random.randint(1, 5)):
+        for _ in range(30 if self._chance(0.05) else self._random.randint(1, 5)):
             author = self._random.choice(("<div><a>{}</a></div>", "<b>{}</b>", "<div>{}</div>")).format(self._label(2))
             text = f"<p>{sentences(self._random, 1, 6)}</p>"
-            comments += f'<{tag} class="{name}">{author}{text}</{tag}>' if signed else text
+            comments += f'<{tag} class="{name}">{author * signed}{text}</{tag}>' if signed or tag == "article" else text
         return self._region("section", "aside", comments)
 
     def _footer(self) -> str:
@@ -165,9 +179,14 @@ class _Site:
     def _region(self, tag: str, hint: str, inner: str) -> str:
         if self._style == _SEMANTIC and tag not in ("div", "section"):
             return f"<{tag}>{inner}</{tag}>"
-        name = invented_word(self._random) if self._style == _ANONYMOUS else self._random.choice(HINT_WORDS[hint])
-        tag = tag if self._style != _ANONYMOUS and self._chance(0.3) else "div"
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        if self._style == _ANONYMOUS:
+            return f'<div class="{invented_word(self._random)}">{inner}</div>'
+        name = self._random.choice(ASIDE_WORDS if hint == "aside" else HINT_WORDS[hint])
+        attribute = "id" if self._chance(0.15 if name in HINT_WORDS["topic"] else 0.3) else "class"
+        if (hint, attribute) == ("article", "class") and "<h1>" in inner and self._chance(0.2):
+            name += f" {self._random.choice(ASIDE_WORDS)}-enabled"
+        tag = tag if self._chance(0.3) else "div"
+        return f'<{tag} {attribute}="{name}">{inner}</{tag}>'
 
     def _wrapped(self, inner: str) -> str:
         """Layout around several parts. Its names may mislead, and some frameworks put the whole page into a form."""
@@ -176,7 +195,7 @@ class _Site:
         if self._style != _ANONYMOUS:
             wrappers += ["<main>{}</main>", '<div id="content">{}</div>']
         if "<h1>" in inner and self._chance(0.3):
-            wrappers += ['<div class="has-sidebar">{}</div>', "<form>{}</form>"]
+            wrappers += ['<div class="sidebar-right">{}</div>', "<form>{}</form>"]
         return self._random.choice(wrappers).format(inner) if self._chance(0.35) else inner
 
     def _some(self, *parts: Callable[[], str]) -> str:
@@ -186,7 +205,7 @@ class _Site:
         return f"{invented_word(self._random).capitalize()} {words(self._random, 0, most_words - 1)}".strip()
 
     def _announcement(self, probability: float = 0.5) -> str:
-        return f"{self._random.choice(HINT_WORDS['aside']).capitalize()}: " * self._chance(probability)
+        return f"{self._random.choice(ASIDE_WORDS).capitalize()}: " * self._chance(probability)
 
     def _kept(self, text: str) -> str:
         self.lines.append(text)

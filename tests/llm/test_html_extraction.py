@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from fraudloom.llm import html_extraction, queries
 from fraudloom.llm.starters.pages import labelled_pages
 from tests.compare import records
-from tests.llm.corpus import documents, in_id_order, with_clashing_columns
+from tests.llm.corpus import documents, in_id_order, store, with_clashing_columns
+from tests.llm.layouts import LAYOUTS, MISLEADING, page_and_text
 
 STORY = "The river rose overnight, and by morning the lower town was cut off from the road."
 CHATTER = "I have lived here for forty years and never seen anything like it, not even once. " * 3
@@ -54,6 +55,19 @@ def test_hand_written_pages(spark, model):
         assert text == expected
 
 
+@pytest.mark.parametrize(("layouts", "share"), [(MISLEADING, 1.0), (LAYOUTS, 0.9)], ids=["misleading", "usual"])
+def test_hand_written_layouts_give_their_whole_article_and_nothing_else(spark, model, layouts, share):
+    pages, expected = zip(*map(page_and_text, layouts))
+    extracted = documents(spark, pages).withColumn("main", html_extraction.main_text(F.col("text"), model))
+    wrong = [page for page, text, wanted in zip(layouts, in_id_order(extracted, "main"), expected) if text != wanted]
+    assert len(wrong) <= (1 - share) * len(layouts), wrong
+
+
+def test_no_pages_give_no_rows(spark, model, data_root, tmp_path):
+    folder = store(tmp_path, "pages", pq.read_table(data_root / "sf0.001/pages.parquet")[:0])
+    assert queries.page_texts(spark, folder, model).collect() == []
+
+
 def test_held_out_pages_are_mostly_extracted_to_the_letter(spark, model):
     pages = labelled_pages(spark, count=300, seed=1)
     assert pages.where(html_extraction.main_text(F.col("html"), model) == F.col("main_text")).count() >= 0.93 * 300

@@ -6,6 +6,7 @@ import pytest
 from fraudloom.llm.random_fields import Edges, Graph, fit, on_trees, with_loops
 
 TREE = [(0, 1, 0), (0, 2, 1), (2, 3, 0), (2, 4, 1), (4, 5, 0)]
+WIDE_TREE = [*((0, child, child % 2) for child in range(1, 9)), (8, 9, 0)]
 
 
 def marginals_by_enumeration(scores: np.ndarray, edges: list[tuple], potentials: np.ndarray) -> np.ndarray:
@@ -19,11 +20,16 @@ def marginals_by_enumeration(scores: np.ndarray, edges: list[tuple], potentials:
 
 @pytest.mark.parametrize(
     ("infer", "edges", "tolerance"),
-    [(on_trees, TREE, 1e-12), (with_loops, TREE, 0.01), (with_loops, [*TREE, (1, 5, 1), (1, 3, 0)], 0.03)],
+    [
+        (on_trees, TREE, 1e-12),
+        (on_trees, WIDE_TREE, 1e-12),
+        (with_loops, TREE, 0.01),
+        (with_loops, [*TREE, (1, 5, 1), (1, 3, 0)], 0.03),
+    ],
 )
 def test_message_passing_finds_the_marginals(infer, edges, tolerance):
     random = np.random.default_rng(0)
-    scores, potentials = random.normal(size=(7, 3)), np.exp(random.normal(size=(2, 3, 3)))
+    scores, potentials = random.normal(size=(max(7, edges[-1][1] + 1), 3)), np.exp(random.normal(size=(2, 3, 3)))
     beliefs = np.exp(infer(scores, Edges(*np.array(edges).T), potentials).beliefs)
     expected = marginals_by_enumeration(scores, edges, potentials)
     assert beliefs / beliefs.sum(axis=1, keepdims=True) == pytest.approx(expected, abs=tolerance)
