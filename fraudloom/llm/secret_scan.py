@@ -6,9 +6,11 @@ the number of bytes by which it lengthens its zstandard-compressed surroundings,
 dictionary of identifiers. Names and placeholders repeat the dictionary or the code around them and cost little. Random
 strings cost about six bits per character, and those are reported. A word that zstandard has not seen costs as much, so
 a string that could be words must be just as costly when it is coded by the letter pairs of dictionary and surroundings.
+It must also stand where a value does, so that "session" or "key" in a sentence exposes none of its other words.
 
 The scan itself shuffles nothing; only the counts of identifier words are aggregated. Every row gets a result of its
-own, so repeated rows repeat it, and a null or empty text has no secrets.
+own, so repeated rows repeat it, and a null or empty text has no secrets. A text of any length is scanned whole, and an
+empty table gives an empty result.
 """
 
 import re
@@ -68,6 +70,12 @@ _CUE = re.compile(
     rb"pass(?:word|wd|phrase|code)|secret|token|credential|bearer|authorization|signature|cookie|session"
     rb"|(?:pass|pwd|keys?|auth|salt)(?![a-z])"
 )
+_LEADS_TO_VALUE = re.compile(
+    rf"""(?:[=:]|[\[(,](?=\s*["'])|\n\s*(?:[-*•]|[0-9]+[.)])|(?:{_CUE.pattern.decode()})(?: is)?)\s*["'`]?\Z""",
+    re.IGNORECASE,
+)
+_LINE_END = re.compile(r"""["',]*+[ \t\r]*+(?:\n|\Z)""")
+_NAME = re.compile(r"[A-Z][a-z]++(?:-[A-Z][a-z]++)*+")
 _TOKEN_PREFIX = re.compile(r"gh[opsur]_|github_pat_|glpat-|xox[abeprs]-|[rs]k_(?:live|test)_|sk-|AIza|eyJ|npm_|hf_")
 _URL_PASSWORD = re.compile(r"://[^\s/:@]*+:([^\s/@]++)@")
 _ESCAPED = re.compile(r"(?<=\\)[nrt]")
@@ -142,7 +150,7 @@ class Scanner:
         spans = list(_pattern_matches(text))
         covered = coverage(text, spans)
         for start, end, may_be_words in _candidates(text):
-            if may_be_words and self._reads_like_words(text, start, end):
+            if may_be_words and (not _stands_as_value(text, start, end) or self._reads_like_words(text, start, end)):
                 continue
             needed = max(MIN_NOVEL_BYTES, self._min_novelty * min(end - start, _TELLING_CHARACTERS))
             if 0 in covered[start:end] and self.novel_bytes(text, start, end) >= needed:
@@ -172,6 +180,13 @@ class Scanner:
         return cost < max(MIN_NOVEL_BYTES, self._min_novelty * len(candidate))
 
 
+def _stands_as_value(text: str, start: int, end: int) -> bool:
+    """Whether a string is assigned, listed, alone on its line or right behind a cue, and is not spelled like a name."""
+    before = text[start - CUE_DISTANCE : start] if start >= CUE_DISTANCE else "\n" + text[:start]
+    is_alone = before.rstrip(" \t\"'").endswith("\n") and _LINE_END.match(text, end)
+    return bool(is_alone or _LEADS_TO_VALUE.search(before)) and not _NAME.fullmatch(text, start, end)
+
+
 def _letter_pairs(text: str) -> np.ndarray:
     """The number of each two neighbouring characters of which at least one is a letter."""
     codes = np.frombuffer(f" {text}".encode().translate(_LETTER_CODES), np.uint8).astype(np.int64)
