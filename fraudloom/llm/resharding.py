@@ -7,7 +7,7 @@ shards, so nothing but the rows' sizes is ever shuffled. All other files are tak
 
 No file is changed or removed, so the old table stays readable and a stopped job can simply be run again. Every row is
 placed on its own, whatever it holds: repeated rows and equal texts may part, which keeps shards even however many
-copies there are. A table without rows has no files.
+copies there are. Columns may have any names, since a row travels as one struct. A table without rows has no files.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from fraudloom import filesystem
 from fraudloom.llm.transfers import Transfer, plan_transfers
 from fraudloom.operators.joins import broadcast_if_small
-from fraudloom.operators.relational import empty
+from fraudloom.operators.relational import empty, stack
 from fraudloom.operators.skew import running_totals
 from fraudloom.scratch import Scratch
 from fraudloom.sources.tables import BatchTable
@@ -36,12 +36,13 @@ Planner = Callable[[Mapping[int, int], Sequence[int]], list[Transfer]]
 
 
 class ShardFile(NamedTuple):
-    """``uri`` is escaped, as Spark reports it."""
+    """``uri`` is escaped, as Spark reports it. The folders below ``base``, if there is one, hold column values."""
 
     uri: str
     shard: int
     first_slot: int
     rows: int
+    base: str = ""
 
 
 class Stretch(NamedTuple):
@@ -61,11 +62,16 @@ class ShardedTable:
 
     @classmethod
     def of_files(cls, spark: SparkSession, path: str) -> ShardedTable:
-        """A plain Parquet table with each file as one shard. The largest come first, so it is they that stay."""
-        stored = spark.read.parquet(path, recursiveFileLookup=True)
+        """A plain Parquet table with each file as one shard. The largest come first, so it is they that stay.
+
+        Partition columns belong to the rows, and rewritten files hold them as ordinary columns.
+        """
+        is_partitioned = any("=" in name for name in filesystem.subfolders(spark, path))
+        base = filesystem.qualified(spark, path) if is_partitioned else ""
+        stored = spark.read.parquet(path, recursiveFileLookup=not is_partitioned)
         origin = stored.metadataColumn("_metadata")
         counts = stored.groupBy(-origin["file_size"], origin["file_path"]).count().collect()
-        files = (ShardFile(uri, shard, 0, rows) for shard, (_, uri, rows) in enumerate(sorted(counts)))
+        files = (ShardFile(uri, shard, 0, rows, base) for shard, (_, uri, rows) in enumerate(sorted(counts)))
         return cls(spark, stored.schema, tuple(files))
 
     @classmethod
@@ -80,10 +86,7 @@ class ShardedTable:
         """Each ``row`` as a struct, with its ``shard`` and its ``slot`` there, which counts from 0 without gaps."""
         if not self.files:
             return empty(self.spark, StructType().add("row", self.schema).add("shard", "integer").add("slot", "long"))
-        paths = (filesystem.as_pattern(unquote(file.uri)) for file in self.files)
-        stored = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
-        origin = stored.metadataColumn("_metadata")
-        rows = stored.select(F.struct("*"), origin["file_path"], origin["row_index"]).toDF("row", "uri", "at")
+        rows = stack(map(self._rows_below, sorted({file.base for file in self.files})))
         placed = rows.join(broadcast_if_small(self._manifest()), "uri")
         return placed.select("row", "shard", (F.col("first_slot") + F.col("at")).alias("slot"))
 
@@ -113,8 +116,15 @@ class ShardedTable:
         manifests.append(described.coalesce(1), max(manifests.batches(), default=-1) + 1)
         return table
 
+    def _rows_below(self, base: str) -> DataFrame:
+        paths = (filesystem.as_pattern(unquote(file.uri)) for file in self.files if file.base == base)
+        options = {"basePath": base} if base else {"recursiveFileLookup": True}
+        stored = self.spark.read.schema(self.schema).options(**options).parquet(*paths)
+        origin = stored.metadataColumn("_metadata")
+        return stored.select(F.struct("*"), origin["file_path"], origin["row_index"]).toDF("row", "uri", "at")
+
     def _manifest(self) -> DataFrame:
-        types = (pa.string(), pa.int32(), pa.int64(), pa.int64())
+        types = (pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.string())
         return _local_table(self.spark, self.files, dict(zip(ShardFile._fields, types)))
 
     def _rewrite(self, blocks: Sequence[Stretch], path: str) -> list[ShardFile]:

@@ -83,3 +83,14 @@ def test_only_files_that_lose_rows_are_rewritten(spark, tmp_path):
 def test_fewer_documents_than_shards(spark, tmp_path, count):
     data_dir = store(tmp_path, "documents", document_table([(7, "long " * 200_000, None)] * count))
     assert records(queries.document_shards(spark, data_dir), "doc_id", "slot") == [(7, 0)] * count
+
+
+def test_a_partitioned_table_keeps_its_partition_columns_in_moved_and_in_untouched_files(spark, tmp_path):
+    rows = [(n, f"text {n}", ["web", "web", "web", "a b/c", None][n % 5]) for n in range(50)]
+    path, folder = str(tmp_path / "by source"), str(tmp_path / "sharded")
+    spark.createDataFrame(document_table(rows)).coalesce(1).write.parquet(path, partitionBy="source")
+    old = ShardedTable.of_files(spark, path)
+    old.reshard(3, F.lit(1), folder)
+    new = ShardedTable.open(spark, folder)
+    assert 0 < len({file.uri for file in old.files} & {file.uri for file in new.files}) < 3
+    assert sorted(records(new.read(), "row.doc_id", "row.text", "row.source")) == rows
