@@ -8,10 +8,12 @@ candidates (Zhang and Zhang, "EmbedJoin", 2017), and their true edit distance de
 
 Walks that are a word or a header apart take long to meet again. So further bands sample short walks that restart at
 *anchors*: places anywhere in the text that are chosen by their content, and that no shift can therefore move. Such a
-band combines several anchors, so that one common line seldom makes two texts candidates.
+band combines several anchors, so that one common line seldom makes two texts candidates. The fingerprint holds anchored
+walks as well, so a shifted copy stays like its original at any length.
 
 Equal texts have equal fingerprints and are always found. Other pairs are found with a probability that falls as their
 edits lie closer together, however long they are, and none is reported wrongly. A null text counts as empty.
+No other column is read, whatever its name, and an empty table gives an empty result.
 """
 
 from collections.abc import Iterator
@@ -26,10 +28,11 @@ from fraudloom.llm.udfs import chunked_udf, code_points, map_texts, readable
 
 WALKS = 4
 SAMPLES = 64
+ANCHORS = 96
 # Two texts still share 0.8 of their five-word phrases when this much of the longer one was added.
 MAX_EDIT_SHARE = 0.2
 
-_RECORD = np.dtype([("length", ">u4"), ("samples", np.uint8, (WALKS, SAMPLES))])
+_RECORD = np.dtype([("length", ">u4"), ("samples", np.uint8, (WALKS, SAMPLES)), ("anchored", np.uint8, ANCHORS)])
 _KEYS = pa.list_(pa.int64())
 _COMPARISONS = pa.list_(pa.struct({"likeness": pa.float64(), "is_candidate": pa.bool_(), "distance": pa.int64()}))
 # The coins repeat after this many steps. Symbols run from 1 to 255; 0 is what a walk writes once its text has ended.
@@ -52,7 +55,7 @@ class Embedding(NamedTuple):
     band_width: int = 12
 
     def fingerprint(self, text: Column) -> Column:
-        """260 bytes for each whole text: its length, and the samples of each walk."""
+        """356 bytes for each whole text: its length, the samples of each walk, and a digest of each anchored one."""
         return map_texts(text, lambda texts: list(_fingerprints(texts, self.seed)), pa.binary(), chunk_bytes=2**23)
 
     def bands(self, fingerprint: Column, max_edit_share: float = MAX_EDIT_SHARE) -> Column:
@@ -69,8 +72,9 @@ class Embedding(NamedTuple):
     ) -> Column:
         """For a text and its fingerprint: ``likeness``, ``is_candidate`` and ``distance`` to each other such pair.
 
-        Likeness is the share of equal samples in the walk that agrees best, and 1 for two empty texts. Candidates
-        share a band. Their distance is verified, and given if it is at most that share of the longer text.
+        Likeness is the share of equal samples in the walk that agrees best or, if that is more, the share of equal
+        anchored walks times the ratio of the lengths; 1 for two empty texts. Candidates share a band. Their distance is
+        verified, and given if it is at most that share of the longer text.
         """
 
         def judge(side: tuple, other_side: tuple) -> Iterator[tuple]:
@@ -94,16 +98,10 @@ class Embedding(NamedTuple):
 
     def _anchored_keys(self, texts: list[str]) -> list[np.ndarray]:
         """A band hashes some anchors and the samples of the walks that restart behind them."""
-        random, moves = np.random.default_rng([self.seed, 2]), coins(self.seed).T
         shape = WALKS * self.bands_per_walk, -(-self.band_width // _ANCHORED_SAMPLES)
-        marks, factors = random.integers(2**64, size=(2, *shape), dtype=np.uint64)
+        marks, factors = np.random.default_rng([self.seed, 2]).integers(2**64, size=(2, *shape), dtype=np.uint64)
         keys = []
-        for first in range(0, len(texts), _ANCHORED_AT_ONCE):
-            symbols, places, digests = _anchors(texts[first : first + _ANCHORED_AT_ONCE], marks)
-            for step in range(1, _ANCHORED_SAMPLES * _ANCHORED_SPACING + 1):
-                places += moves[step].take(symbols.take(places))
-                if step % _ANCHORED_SPACING == 0:
-                    digests = _mixed(digests + symbols.take(places))
+        for digests in _anchored_walks(texts, marks, self.seed):
             keys.extend(np.einsum("rba,ba->rb", digests, factors | 1).view(np.int64))
         return keys
 
@@ -139,6 +137,18 @@ def _verified_distances(ones: pa.Array, others: pa.Array, rows: np.ndarray, max_
     return [None if distance == BEYOND else distance for distance in distances.tolist()]
 
 
+def _anchored_walks(texts: list[str], marks: np.ndarray, seed: int) -> Iterator[np.ndarray]:
+    """For some texts at a time, by text and mark, a hash of the anchor and of the walk that restarts behind it."""
+    moves = coins(seed).T
+    for first in range(0, len(texts), _ANCHORED_AT_ONCE):
+        symbols, places, digests = _anchors(texts[first : first + _ANCHORED_AT_ONCE], marks)
+        for step in range(1, _ANCHORED_SAMPLES * _ANCHORED_SPACING + 1):
+            places += moves[step].take(symbols.take(places))
+            if step % _ANCHORED_SPACING == 0:
+                digests = _mixed(digests + symbols.take(places))
+        yield digests
+
+
 def _anchors(texts: list[str], marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The symbols of all texts and, by text and mark, where among them the anchor ends and what it hashes to.
 
@@ -175,10 +185,12 @@ def _fingerprints(texts: list[str], seed: int) -> Iterator[bytes]:
     first_strips = strips.cumsum() - strips
     symbols = _symbols(texts, first_strips * _STRIP, strips.sum() * _STRIP)
     stays = _walk(symbols.reshape(-1, _STRIP), first_strips, strips, seed).reshape(WALKS, -1)
-    for start, length, level in zip(first_strips * _STRIP, lengths.tolist(), _levels(2 * lengths)):
+    marks = np.random.default_rng([seed, 3]).integers(2**64, size=ANCHORS, dtype=np.uint64)
+    anchored = (np.vstack(list(_anchored_walks(texts, marks, seed))) >> 56).astype(np.uint8)
+    for start, length, level, digests in zip(first_strips * _STRIP, lengths.tolist(), _levels(2 * lengths), anchored):
         written, steps = np.append(symbols[start : start + length], np.uint8(0)), np.arange(SAMPLES) << level
         places = [walk.cumsum(dtype=np.int64).searchsorted(steps, "right") for walk in stays[:, start : start + length]]
-        yield length.to_bytes(4) + written[np.array(places)].tobytes()
+        yield length.to_bytes(4) + written[np.array(places)].tobytes() + digests.tobytes()
 
 
 def _walk(symbols: np.ndarray, first_strips: np.ndarray, strips: np.ndarray, seed: int) -> np.ndarray:
@@ -234,4 +246,6 @@ def _likeness(records: np.ndarray, others: np.ndarray) -> np.ndarray:
     levels = _levels(np.maximum(_steps(records), _steps(others)))
     one, other = _thinned(records, levels), _thinned(others, levels)
     compared = np.count_nonzero(one | other, axis=2)
-    return 1 - (np.count_nonzero(one != other, axis=2) / np.maximum(compared, 1)).min(axis=1)
+    spanning = 1 - (np.count_nonzero(one != other, axis=2) / np.maximum(compared, 1)).min(axis=1)
+    shorter, longer = np.sort([_steps(records), _steps(others)], axis=0)
+    return np.maximum(spanning, (records["anchored"] == others["anchored"]).mean(axis=1) * shorter / (longer + 1))

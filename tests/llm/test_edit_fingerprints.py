@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudloom.llm.edit_classes import edit_duplicate_classes
 from fraudloom.llm.edit_distance import BEYOND, EditDistances
-from fraudloom.llm.edit_fingerprints import SAMPLES, WALKS, Embedding, coins
+from fraudloom.llm.edit_fingerprints import ANCHORS, SAMPLES, WALKS, Embedding, coins
 from fraudloom.llm.starters.prose import invented_word
 from tests.compare import records
 from tests.llm.corpus import ODD_TEXTS, document_table, documents, in_id_order, prose, with_clashing_columns
@@ -47,7 +47,7 @@ def walked_step_by_step(text: str) -> bytes:
 def test_fingerprints_sample_the_walks_over_whole_texts(spark):
     texts = [*ODD_TEXTS, *(prose(n, 1 + n) for n in range(8)), "b" * 32, "b" * 33, "c" * 128, prose(9, 400)]
     prints = documents(spark, texts).repartition(3).withColumn("print", Embedding().fingerprint(F.col("text")))
-    assert in_id_order(prints, "print") == [walked_step_by_step(text or "") for text in texts]
+    assert [own[:-ANCHORS] for own in in_id_order(prints, "print")] == [walked_step_by_step(text or "") for text in texts]
 
 
 @pytest.mark.parametrize("alphabet", ["ab😀", "ab漢", "abé", "a\0", "a"])
@@ -105,10 +105,12 @@ def test_a_header_or_a_few_other_words_hide_no_copy_however_long(spark):
     headed = [prose(100 + n, 20)[: len(text) * 3 // 200] + text for n, text in enumerate(originals)]
     texts = [*originals, *headed, *(reworded(text, 0.01, random) for text in originals)]
     assert in_id_order(edit_duplicate_classes(documents(spark, texts)), "class_id") == list(range(20)) * 3
-    embedding, pairs = Embedding(), list(zip(originals, headed))
+    embedding, pairs = Embedding(), [*zip(originals, headed), *zip(originals, originals[4:])]
     sides = [(F.col(name), embedding.fingerprint(F.col(name))) for name in ("one", "other")]
     rows = spark.createDataFrame(pairs, "one string, other string").select(F.inline(embedding.compare(*sides)))
-    assert [row.distance for row in rows.collect()] == [len(other) - len(one) for one, other in pairs]
+    verdicts = rows.collect()
+    assert [row.distance for row in verdicts[:20]] == [len(other) - len(one) for one, other in pairs[:20]]
+    assert min(row.likeness for row in verdicts[:20]) > 0.85 and max(row.likeness for row in verdicts[20:]) < 0.35
 
 
 def test_copies_with_other_words_or_a_further_passage_are_linked_by_default(spark):
