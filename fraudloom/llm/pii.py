@@ -10,10 +10,12 @@ Numbers, capitalised words and words of scripts without case are nodes. So is a
 as "dr." or "name is". Where the text repeats a word of an entity in lower case, it is judged again with nodes for those
 repeats. All other words act only as the context of their neighbours.
 
-Nothing is shuffled. Every row gets a result of its own, and a null or empty text has no findings.
+Nothing is shuffled. Every row gets a result of its own, and a null or empty text has no findings. A text of any length
+is read whole, and an empty table gives an empty result.
 """
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
@@ -50,6 +52,9 @@ GIVEN_NAMES = frozenset(
 TITLES = "Mr. Mrs. Ms. Dr. Prof. Mr Mrs Ms Dr Miss Herr Frau Monsieur Madame Señor Señora".split()
 MONTHS = "January February March April May June July August September October November December".split()
 STREETS = "Street St Avenue Ave Road Rd Lane Drive Boulevard Court Way Terrace".split()
+# In French and Spanish the kind of street comes first, and in German it ends the street's name.
+LEADING_STREETS = "rue allée chemin impasse quai Avenida Calle Camino Paseo Plaza".split()
+STREET_ENDINGS = ("straße", "strasse", "weg", "platz", "gasse", "allee")
 
 # Frequent words of the same four languages, which in lower case seldom belong to a name.
 COMMON_WORDS = frozenset(
@@ -64,18 +69,26 @@ COMMON_WORDS = frozenset(
 )
 
 # Words of one class share their features.
-_CLASSES = {"<given name>": GIVEN_NAMES, "<title>": TITLES, "<month>": MONTHS, "<street>": STREETS}
+_CLASSES = {
+    "<given name>": GIVEN_NAMES,
+    "<title>": TITLES,
+    "<month>": MONTHS,
+    "<street>": STREETS,
+    "<leading street>": LEADING_STREETS,
+}
 _CLASS_OF = {word.lower(): name for name, words in _CLASSES.items() for word in words}
 
 _SPACE, _COMMA, _FULL_STOP, _SKIP = range(4)
 _CHAIN_EDGES = {" ": _SPACE, ", ": _COMMA, ". ": _FULL_STOP}
 # A full stop ends a chain unless it belongs to a title or an initial.
 _ABBREVIATED = frozenset(("word after <title>", "word after <initial>"))
-_CAPITALS = "".join(filter(str.isupper, map(chr, range(0x530))))
+_CAPITALS = "".join(filter(str.isalpha, filter(str.istitle, map(chr, range(sys.maxunicode + 1)))))
+# A set is fast to scan for only if it has few ranges beyond the first plane, so this one admits all that lies there.
+_MAYBE_CAPITALS = "".join(letter for letter in _CAPITALS if letter < "\U00010000") + "\U00010000-\U0010ffff"
 # A number with the separators inside it, or a word that starts with a capital.
 _TOKEN = re.compile(
-    rf"[0-9({_CAPITALS}](?<!\w.)(?:(?<=[{_CAPITALS}])\w*+(?:[-'’][{_CAPITALS}0-9]\w*+)*+"
-    r"|(?:(?<=[0-9])|[0-9]++\) ?[0-9])(?:[ ./-]?[0-9])*+\w*+)"
+    rf"[0-9({_MAYBE_CAPITALS}](?<!\w.)(?:(?<=[{_CAPITALS}])\w*+(?:[-'’][{_CAPITALS}0-9]\w*+)*+"
+    r"|(?:(?<=[0-9])|(?<=\()[0-9]++\) ?[0-9])(?:[ ./-]?[0-9])*+\w*+)"
 )
 # The scripts from Hebrew to Chinese and Korean that have no case, with their vowel signs.
 _CASELESS = re.compile(
@@ -92,7 +105,7 @@ _CUE = re.compile(rf"\b(?:{'|'.join(re.escape(cue.lower()) for cue in _CUES)})(?
 _DIGITS_AS_ZERO = str.maketrans("123456789", "0" * 9)
 _CHUNK_BYTES = 2**18
 _CONTEXT_CHARACTERS = 32
-# In tokens. A longer run of capitalised words is a heading or shouting, and its chain ends there.
+# In tokens. The model learns that a longer run of capitalised words is a heading or shouting.
 _LONGEST_ENTITY = 7
 # In log odds: how much the cues for a repeated word must outweigh before all its mentions count.
 _SHARED_DOUBT = 1.0
@@ -168,20 +181,30 @@ def _repeats(text: str, tokens: Sequence[_Token], entities: Sequence[Span]) -> l
 
 
 def _with_skip_edges(scores: np.ndarray, edges: Edges, potentials: np.ndarray) -> Messages:
-    """Messages run along the chains first, and then around the loops of skip edges until they settle.
+    """Loopy message passing over chain and skip edges together."""
+    return with_loops(with_shared_doubt(scores, edges, potentials), edges, potentials)
 
-    A mention without a cue is no fresh evidence against an entity, so all mentions of a word share one doubt.
+
+def with_shared_doubt(scores: np.ndarray, edges: Edges, potentials: np.ndarray) -> np.ndarray:
+    """The node scores of the field in which all mentions of a word share one doubt.
+
+    A mention without a cue is no fresh evidence against an entity, or thirty bare ones would outvote the one with a
+    title. So what its chain alone holds against a label that another mention suggests is forgiven, down to its share.
+    The repeated words of one chain divide that among them.
     """
     is_skip = edges.kind == _SKIP
-    along, skips = with_loops(scores, edges.only(~is_skip), potentials), edges.only(is_skip)
-    first_mention = np.arange(len(scores))
+    if not is_skip.any():
+        return scores
+    skips, links = edges.only(is_skip), edges.only(~is_skip)
+    first_mention, starts_chain = np.arange(len(scores)), np.ones(len(scores), bool)
     np.minimum.at(first_mention, skips.second, skips.first)
-    mentions = np.bincount(first_mention)[first_mention]
-    doubt = np.where(mentions > 1, _SHARED_DOUBT / mentions, np.inf)
-    across = with_loops(np.maximum(along.beliefs - along.beliefs[:, :1], -doubt[:, None]), skips, potentials)
-    sent = np.empty((2, len(is_skip), len(LABELS)))
-    sent[:, ~is_skip], sent[:, is_skip] = along[1:], across[1:]
-    return Messages(across.beliefs, *sent)
+    starts_chain[links.second] = False
+    mentions, chain = np.bincount(first_mention)[first_mention], starts_chain.cumsum()
+    alone = with_loops(scores, links, potentials).beliefs
+    is_suggested = np.zeros(scores.shape, bool)
+    is_suggested[first_mention, alone.argmax(axis=1)] = True
+    excess = is_suggested[first_mention] * np.maximum(alone[:, :1] - alone - _SHARED_DOUBT / mentions[:, None], 0)
+    return scores + excess / np.maximum(np.bincount(chain, excess.any(axis=1))[chain], 1)[:, None]
 
 
 def _self_evident_chains(graph: Graph, labels: Sequence[int]) -> tuple[Graph, list[int]]:
@@ -255,7 +278,6 @@ def _graph(text: str, tokens: Sequence[_Token]) -> Graph:
         previous_end, run = end, 0 if kind is None else run + 1
         if run:
             features.append(f"run={min(run, _LONGEST_ENTITY)}")
-        if 0 < run < _LONGEST_ENTITY:
             graph.edges.append((node - 1, node, kind))
         # Numbers are alike if they end alike, since a phone number may come with or without its country code.
         likeness, least = (word, 3) if token[0].isalpha() else (digits_of(token)[-9:], 6)
@@ -291,7 +313,7 @@ def _features(text: str, start: int, end: int, word: str, is_plain: bool) -> lis
         f"{shape} opens={opens} capital follows={following[0].isupper()}",
         f"{shape} glued={len(following) > 2 and text[end] == following[0]}",
         f"form={form}",
-        f"word={_CLASS_OF.get(word, word)}",
+        f"word={'<street name>' if word.endswith(STREET_ENDINGS) else _CLASS_OF.get(word, word)}",
         f"{family} after {first}",
         f"{family} after {second} {first}",
         f"{family} near {second}",
@@ -329,6 +351,8 @@ def _entities(text: str, tokens: Sequence[_Token], labels: Sequence[int]) -> Ite
         if label and not pattern:
             kind = LABELS[label]
             gap = text[entity.end : start] if entity and entity.kind == kind else None
+            if kind == "address" and gap and gap.strip() in LEADING_STREETS:
+                gap = " "
             if gap == " " or gap in _CHAIN_EDGES and (kind in ("address", "birth_date") or text[start - 3].isupper()):
                 entity = entity._replace(end=end)
                 continue

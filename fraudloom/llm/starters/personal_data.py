@@ -7,7 +7,7 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudloom.llm.pii import COMMON_WORDS, GIVEN_NAMES, MONTHS, STREETS, TITLES
+from fraudloom.llm.pii import COMMON_WORDS, GIVEN_NAMES, LEADING_STREETS, MONTHS, STREET_ENDINGS, STREETS, TITLES
 from fraudloom.llm.pii_patterns import pattern_matches
 from fraudloom.llm.spans import SPANS, Span
 from fraudloom.llm.starters.prose import invented_word, proper_word, sentences, words
@@ -28,6 +28,10 @@ _MENTIONS = ("{again} {words}.", "{opening} {again} {words}.", "{opening} {again
 _DETAILS = (
     "{opening} <lives at|resides at|address:|address is|ship to|at|{words}> {address}<.| {words}.>",
     "{opening} <call|call me at|phone|phone:|tel|tel.|mobile|fax|phone number is|reach me at> {phone}<.| {words}.>",
+    "{opening} <wohnt in der|Anschrift:|an|{words}|{words},> {german_address}<.| {words}.>",
+    "{opening} <habite au|adresse :|vive en la|dirección:|{words}|{words},> {romance_address}<.| {words}.>",
+    "{opening} <Telefon|Tel.|téléphone|appelez le|teléfono|teléfono es|llame al> {european_phone}<.| {words}.>",
+    "{opening} <geboren am|Geburtsdatum:|né le|née le|nacido el|nacida el|fecha de nacimiento:> {birth} {words}.",
     "{opening} {plain_phone} {words}.",
     "{opening} {full_phone} <{words}|{words}|{opening}>.< {opening} {same_number} {words}.|>",
     "{opening} {card} <{words}|{words}|{opening}>.< {opening} {same_number} {words}.|>",
@@ -72,6 +76,9 @@ _DATE = "<19##-0#-1#|1#/0#/19##|2#.0#.19##|{month} <1|>#, 19##|<2|># {month} 19#
 _FIELDS = {
     "address": ("address", "<#|##|###|####> {proper} {street}<|, {proper}|, {proper}, @@ #####>"),
     "phone": ("phone", "<###-###-####|(###) ###-####|###.###.####|###-####|0#### ######|0# ## ## ## ##|##########>"),
+    "german_address": ("address", f"{{proper}}<{'|'.join(STREET_ENDINGS)}> <#|##|###><|, ##### {{proper}}>"),
+    "romance_address": ("address", "<<#|##> {leading} {proper}|{leading} {proper} <#|##>><|, ##### {proper}>"),
+    "european_phone": ("phone", "<0### ######|0# ## ## ## ##|### ### ###|### ## ## ##>"),
     "plain_phone": ("phone", "<###-###-####|(###) ###-####>"),
     "full_phone": ("phone", "<+1 (###) ###-####|+44 ## #### ####|+49 ### #######>"),
     "identifier": ("identifier", "<###-##-####|#########|@########|@@#######|@@####################|####-####-##>"),
@@ -81,6 +88,7 @@ _FIELDS = {
     "title": (None, f"<{'|'.join(TITLES)}>"),
     "month": (None, f"<{'|'.join(MONTHS)}>"),
     "street": (None, f"<{'|'.join(STREETS)}>"),
+    "leading": (None, f"<{'|'.join(LEADING_STREETS)}>"),
     "year": (None, "20##"),
     "acronym": (None, "<@@|@@@|@@-@@|@@@@>"),
     "number": (None, "<#|##|###|####|#####|#########|##########|#.#|#.##.#|##-##|@@##|@@#######|###############0|"
@@ -88,7 +96,7 @@ _FIELDS = {
 }
 
 
-def labelled_texts(spark: SparkSession, count: int = 1500, seed: int = 0) -> DataFrame:
+def labelled_texts(spark: SparkSession, count: int = 1800, seed: int = 0) -> DataFrame:
     """Rows of ``text`` and the ``spans`` of the personal data in it."""
     writers = [_Writer(Random(f"{seed} {number}")) for number in range(count)]
     columns = {"text": [writer.text for writer in writers], "spans": [writer.spans for writer in writers]}

@@ -4,12 +4,16 @@ import hashlib
 import re
 from random import Random
 
+import numpy as np
 import pytest
 
 from fraudloom.llm import pii, queries
+from fraudloom.llm.random_fields import Edges, with_loops
 from fraudloom.llm.spans import span_report
 from fraudloom.llm.starters.personal_data import labelled_texts
-from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, document_table, documents, in_id_order, prose, store, with_clashing_columns
+from tests.llm.personal_texts import ANNOTATED, text_and_spans
+from tests.llm.test_random_fields import marginals_by_enumeration
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -113,6 +117,37 @@ def test_a_lower_case_repeat_is_found_and_hides_no_other_mention(spark, model):
     assert verb == [("name", "Will Okafor")]
 
 
+def test_evidence_from_a_distant_mention_travels_on_along_the_chain_in_any_script(spark, model):
+    texts = "We thank Dr. Okafor for it. Later on Chidi Okafor went home.", "Ask Dr. Ẩn or Dr. Պետրոսյան about it."
+    names = [["Okafor", "Chidi Okafor"], ["Ẩn", "Պետրոսյան"]]
+    assert added(spark, model, *texts) == [[("name", name) for name in own] for own in names]
+
+
+def test_inference_over_both_kinds_of_edge_is_close_to_enumeration(model):
+    links = [(0, 1, 0), (2, 3, 0), (0, 2, 3), (1, 3, 3), (1, 4, 3), (3, 4, 3)]
+    scores, edges = np.random.default_rng(0).normal(size=(5, len(pii.LABELS))), Edges(*np.array(links).T)
+    scores[4, pii.LABELS.index("name")] += 8
+    potentials = np.exp(model.edge_weights)
+    beliefs = np.exp(model.infer(scores, edges, potentials).beliefs)
+    expected = marginals_by_enumeration(pii.with_shared_doubt(scores, edges, potentials), links, potentials)
+    assert beliefs / beliefs.sum(axis=1, keepdims=True) == pytest.approx(expected, abs=0.03)
+
+
+def test_the_messages_of_a_long_document_settle_well_before_the_last_sweep(spark, model):
+    def in_few_sweeps(scores, edges, potentials):
+        return with_loops(pii.with_shared_doubt(scores, edges, potentials), edges, potentials, max_sweeps=25)
+
+    text = "".join(f"{prose(n, 1)} Later on Chidi Okafor went home.\n" for n in range(300)) + "We thank Dr. Okafor."
+    assert added(spark, model._replace(infer=in_few_sweeps), text) == added(spark, model, text)
+
+
+def test_hand_written_texts_in_four_languages(spark, model):
+    texts, truths = zip(*map(text_and_spans, ANNOTATED))
+    guesses = added(spark, model, *texts)
+    right = sum(len({*guess} & {*truth}) for guess, truth in zip(guesses, truths))
+    assert right / sum(len({*own}) for own in guesses) > 0.85 and right / sum(len({*own}) for own in truths) > 0.85
+
+
 def test_held_out_spans_are_found_precisely(spark, model):
     examples = labelled_texts(spark, count=300, seed=1).withColumnRenamed("spans", "truth")
     right = found = wanted = 0
@@ -138,3 +173,7 @@ def test_long_runs_of_digits_and_marks_are_no_trouble(spark, model):
 @pytest.mark.parametrize("texts", [[], [None], ["nothing here"]])
 def test_a_corpus_without_tokens_has_no_findings(spark, model, texts):
     assert added(spark, model, *texts) == [[]] * len(texts)
+
+
+def test_no_documents_give_no_rows(spark, model, tmp_path):
+    assert queries.personal_data_findings(spark, store(tmp_path, "documents", document_table([])), model).isEmpty()
