@@ -10,7 +10,7 @@ slots are ranked by arithmetic, so no source is ever sorted as a whole. Only the
 through a single task.
 
 A null source is a source like any other. A null or empty text has no words and is never drawn. Repeated rows and rows
-without an id are separate documents.
+without an id are separate documents, and an empty table gives an empty mix.
 """
 
 from collections.abc import Mapping
@@ -25,14 +25,16 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _PILES_PER_SOURCE = 1024
 _POINTS_PER_ROW = 4096
+_DRAW, _DRAW_TYPE = "draw", "struct<slot:bigint,position:bigint,epoch:int>"
 
 
 class Mix(NamedTuple):
     """The outcome of ``plan_mix``.
 
     ``usage`` has one row per document: ``doc_id``, ``size``, its source's ``source_size`` and ``target``, the words
-    ``taken`` from it over all epochs, and ``source``. ``pieces`` spells the mix out: from ``position`` on, the ``slot``
-    holds ``words`` words of ``doc_id``, beginning with ``first_word``, in that ``epoch`` of its ``source``.
+    ``taken`` from it over all epochs, ``source``, and the ``first_slot`` that holds any of them. ``pieces`` spells the
+    mix out: from ``position`` on, the ``slot`` holds ``words`` words of ``doc_id``, beginning with ``first_word``, in
+    that ``epoch`` of its ``source``.
     """
 
     usage: DataFrame
@@ -82,23 +84,38 @@ def plan_mix(
     blocks = _cut_into_blocks(_laid_end_to_end(sizes, piles, max_epochs, seed), block_words)
     # The schedule grows out of a few rows, so Spark would take it for small enough to broadcast.
     pieces = blocks.join(_schedule(sources, block_words).hint("merge"), ["key", "block"])
-    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
+    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     usage = sizes.join(piles, ["key", "pile"]).join(taken, "row", "left").fillna({"taken": 0})
     return Mix(
-        usage.select("doc_id", "size", "source_size", "target", "taken", "source"),
+        usage.select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot"),
         pieces.select("slot", "position", "source", "epoch", "doc_id", "first_word", "words", "mostly_taken"),
     )
 
 
 def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
-    """The mix as whole documents with all their columns: once for each time they are drawn, in the order of the slots.
+    """``drawn_documents`` with only their own columns, sorted into training order. That shuffles all texts again."""
+    drawn = drawn_documents(documents, mix)
+    return drawn.orderBy(draw_of(drawn)).drop(drawn.columns[-1])
+
+
+def draw_of(rows: DataFrame) -> Column | None:
+    """The column that ``drawn_documents`` added to these rows, or None if they are not drawn."""
+    name, data_type = rows.dtypes[-1]
+    return F.col(name) if name.rstrip("_") == _DRAW and data_type == _DRAW_TYPE else None
+
+
+def drawn_documents(documents: DataFrame, mix: Mix) -> DataFrame:
+    """The mix as whole documents with all their columns, once for each time they are drawn, in no order.
+
+    A last column ``draw`` holds the ``slot`` and ``position`` that give the training order, and the ``epoch``. It gets
+    underscores added until its name is free.
 
     The one document of each source that is cut short is included if at least half of it is taken. Rows that share an
     id and a source take turns in their draws.
     """
     starts = mix.pieces.where((F.col("first_word") == 0) & F.col("mostly_taken"))
     identity = F.struct("doc_id", "source").alias("identity")
-    draws = starts.select(identity, "slot", "position")
+    draws = starts.select(identity, "slot", "position", "epoch")
     rows = documents.select(identity, F.struct("*").alias("document"))
     namesakes = keep(mix.usage.groupBy(identity).count().where(F.col("count") > 1))
     keys = ["identity"]
@@ -108,7 +125,11 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
         draws = draws.join(namesakes, "identity", "left").withColumn("turn", turn)
         rows = rows.withColumn("turn", F.row_number().over(same.orderBy(F.desc("document.text"))) - 1)
         keys.append("turn")
-    return rows.join(keep(draws), keys).orderBy("slot", "position").select("document.*")
+    name = _DRAW
+    while name in map(str.lower, documents.columns):
+        name += "_"
+    draw = F.struct("slot", "position", "epoch").cast(_DRAW_TYPE)
+    return rows.join(keep(draws), keys).select("document.*", draw.alias(name))
 
 
 def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:

@@ -6,7 +6,8 @@ bound on their inner product. A query evaluates candidates from the highest boun
 reach its k-th best score (Micó, Oncina and Vidal, 1994). The pivots affect only how soon that happens.
 
 Candidates and queries are hashed by id into blocks of a bounded size, so copies of one vector spread evenly. A task
-searches one block of candidates for one block of queries and passes on only k rows for each.
+searches one block of candidates for one block of queries and passes on only k rows for each. Other columns are ignored,
+whatever their names, and an empty table gives an empty result.
 """
 
 import math

@@ -6,7 +6,8 @@ directions, which no straight boundary could follow. The covariances are shrunk
 sphere, after Friedman, "Regularized Discriminant Analysis" (1989).
 
 Training sums moments over all labelled rows in Spark, and texts are never shuffled. A null text counts as empty, and
-an empty one gets a score like any other. Every row is scored on its own, so repeated rows repeat their score.
+an empty one gets a score like any other. Every row is scored on its own, so repeated rows repeat their score and
+an empty table has none.
 """
 
 import math

@@ -16,6 +16,7 @@ from fraudloom.llm import (
     toxicity,
     whitening,
 )
+from fraudloom.llm.random_fields import Field
 from fraudloom.llm.resharding import ShardedTable
 from fraudloom.llm.spans import span_report
 from fraudloom.llm.starters.pages import labelled_pages
@@ -85,16 +86,16 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per page, its article without the boilerplate around it, by a model trained on the starter pages."""
-    text = html_extraction.main_text(F.col("html"), html_extraction.train(labelled_pages(spark)))
+def page_texts(spark: SparkSession, data_dir: str, model: Field | None = None) -> DataFrame:
+    """Per page, its article without the boilerplate around it, by default by a model trained on the starter pages."""
+    text = html_extraction.main_text(F.col("html"), model or html_extraction.train(labelled_pages(spark)))
     articles = read_table(spark, data_dir, "pages").select("page_id", "url", text.alias("text"))
     return articles.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, where personal data is: pattern matches, and what a model trained on the starter texts adds."""
-    found = pii.find_personal_data(read_table(spark, data_dir, "documents"), pii.train(labelled_texts(spark)))
+def personal_data_findings(spark: SparkSession, data_dir: str, model: Field | None = None) -> DataFrame:
+    """Per document, where personal data is: pattern matches, and what a model adds, by default the starter texts'."""
+    found = pii.find_personal_data(read_table(spark, data_dir, "documents"), model or pii.train(labelled_texts(spark)))
     return span_report(found, pii.PATTERN_KINDS)
 
 
@@ -198,15 +199,21 @@ def corpus_mix(documents: DataFrame) -> mixing.Mix:
 
 
 def encoded_documents(documents: DataFrame, model_file: str | None = None) -> DataFrame:
-    """Each ``doc_id`` with ``token_ids``, ``n_tokens``, the digest of what they decode to, and if that is its text."""
-    both = subwords.round_trip(F.col("text"), F.col("doc_id"), subwords.load_vocabulary(model_file))
-    encoded = documents.select("doc_id", "text", both.alias("both")).select("doc_id", "text", "both.*")
+    """Each ``doc_id`` with ``token_ids``, ``n_tokens``, the digest of what they decode to, and if that is its text.
+
+    Documents drawn by a mix also keep their ``slot``, ``position`` and ``epoch``, and each draw is segmented anew.
+    """
+    draw = mixing.draw_of(documents)
+    key, order = (F.col("doc_id"), []) if draw is None else (draw, ["key.*"])
+    both = subwords.round_trip(F.col("text"), key, subwords.load_vocabulary(model_file))
+    encoded = documents.select("doc_id", "text", key.alias("key"), both.alias("both")).select("*", "both.*")
     return encoded.select(
         "doc_id",
         "token_ids",
         F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
+        *order,
     )
 
 

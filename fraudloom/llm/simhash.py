@@ -2,7 +2,7 @@
 
 Texts are read once and never shuffled. Copies collapse into one fingerprint before any search, so a large group of
 them costs no more than one document. A text that is null or has no words has the fingerprint zero and is linked like
-any other. Rows without a ``doc_id`` link others but give no group its id.
+any other. Rows without a ``doc_id`` link others but give no group its id. An empty table has no groups.
 """
 
 from itertools import islice, repeat

@@ -9,7 +9,7 @@ No merge crosses two characters that are never neighbours inside a piece. Texts
 with an agenda each, and numpy advances thousands of these agendas in one step. Nothing is shuffled.
 
 A null text has null ids and an empty one has none. Characters without a piece become bytes. So does a literal "▁",
-which SentencePiece itself would turn into a space.
+which SentencePiece itself would turn into a space. An empty table gives an empty result.
 """
 
 import heapq

@@ -53,6 +53,8 @@ def test_slots_follow_the_van_der_corput_sequence_in_any_partitioning(spark):
     plans = [mixing.plan_mix(corpus.repartition(n), mixing.cyclic_weights(1, 2, 3), block_words=16) for n in (1, 7)]
     pieces, again = (plan.pieces.orderBy("slot", "position").collect() for plan in plans)
     assert pieces == again
+    first_slots = {piece.doc_id: piece.slot for piece in reversed(pieces)}
+    assert all(row.first_slot == first_slots.get(row.doc_id) for row in plans[0].usage.collect())
     filled = Counter()
     for piece in pieces:
         assert piece.position == filled[piece.slot, piece.source]

@@ -2,6 +2,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fraudloom.llm import queries
@@ -22,10 +23,10 @@ def data_folder(tmp_path, rows: list[tuple], qualities: dict) -> str:
 
 
 def stage_results(spark, data_dir: str) -> list:
-    results = [with_clashing_columns(queries.read_table(spark, data_dir, "documents"))]
+    results = [with_clashing_columns(queries.read_table(spark, data_dir, "documents")).withColumn("Draw", F.lit(1))]
     for _, stage in corpus_pipeline.STAGES:
         results.append(keep(stage(spark, results[-1], data_dir)))
-    assert all(result.dtypes == results[0].dtypes for result in results[:-1])
+    assert all(result.drop("draw_").dtypes == results[0].dtypes for result in results[:-1])
     return results[1:]
 
 
@@ -41,6 +42,10 @@ def test_every_stage_takes_effect(spark, tmp_path):
     draws = Counter(records(mixed, "doc_id"))
     assert draws[0,] == draws[50,] == 3 and len(draws) < redacted.count()
     assert Counter(records(encoded.where("round_trip"), "doc_id")) == draws
+    scheduled = queries.corpus_mix(redacted).pieces.where("first_word = 0 AND mostly_taken")
+    order = "slot", "position", "epoch", "doc_id"
+    assert sorted(records(keep(encoded.repartition(5)), *order)) == sorted(records(scheduled, *order))
+    assert encoded.where("doc_id = 50").select("token_ids").distinct().count() == 3
     assert sorted(records(corpus_pipeline.run(spark, data_dir))) == sorted(records(encoded))
 
 
