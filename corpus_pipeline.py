@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, redact, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-the columns that they were given, extra ones included, and every stage turns an empty table into an empty table.
+the columns that they were given, extra ones included. Every stage reads whole texts, however long, and turns an empty
+table into an empty table. Stored rows have no order, so the training order is in the columns ``slot`` and ``position``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,15 +34,15 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw each document up to three times, in training order, so that the sources meet their weights.
+    """Draw each document up to three times, so that the sources meet their weights, and note each ``draw`` beside it.
 
     Null is a source of its own, and a text without words is never drawn.
     """
-    return mixing.mixed_documents(docs, queries.corpus_mix(docs))
+    return mixing.drawn_documents(docs, queries.corpus_mix(docs))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row into piece ids and check that they decode to its text. A null text has null ids."""
+    """Turn each draw into piece ids of its own and check that they decode to its text. A null text has null ids."""
     return queries.encoded_documents(docs)
 
 
