@@ -45,6 +45,11 @@ def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _filter_by_keys(rows, keys, "left_anti")
 
 
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``matching`` if that needs no shuffle, and otherwise all rows. For callers to whom further rows do no harm."""
+    return _filter_by_keys(rows, F.broadcast(keys), "left_semi") if is_small(keys) else rows
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Narrow rows, marked for broadcasting if their count allows it."""
     return F.broadcast(rows) if is_small(rows) else rows

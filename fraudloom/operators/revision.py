@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fraudloom.config import DEFAULTS, RiskConfig
 from fraudloom.functions.clock import floor_to
 from fraudloom.operators.detectors import detect_all
-from fraudloom.operators.joins import join_lookup
+from fraudloom.operators.joins import join_lookup, narrowed
 from fraudloom.operators.relational import stack
 from fraudloom.scratch import Scratch
 
@@ -27,13 +27,13 @@ def surroundings(
 ) -> DataFrame:
     """The transactions that the changes may affect, marked ``AFFECTED``, and the history needed to judge them.
 
-    ``transactions`` already reflects the changes, which are given by user and time. A change affects the same
-    user's transactions up to ``reach`` after it and, if ``neighbours`` is set, the next one however much later it
-    comes. Other users' rows are scanned but, while the changes are few enough to broadcast, not shuffled.
+    ``transactions`` already reflects the changes, which are stored rows with a user and a time. A change affects the
+    same user's transactions up to ``reach`` after it and, if ``neighbours`` is set, the next one however much later it
+    comes. Other users' rows are scanned but, while the changed users are few enough to broadcast, not shuffled.
     """
     time, length = F.col("transaction_timestamp"), max(reach, _SHORTEST_SLOT)
     slot, step = floor_to(time, length).alias("slot"), F.lit(length)
-    changed = scratch.keep(changes.groupBy("user_id", slot).agg(F.min(time).alias("first"), F.max(time).alias("last")))
+    changed = changes.groupBy("user_id", slot).agg(F.min(time).alias("first"), F.max(time).alias("last"))
     here, first, last, never = F.col("slot"), F.col("first"), F.col("last"), F.lit(None)
     since, until = first - F.lit(reach), last + F.lit(reach)
     around = F.array(
@@ -43,7 +43,8 @@ def surroundings(
     )
     claims = [changed.select("user_id", F.inline(around)).dropna(subset="slot")]
     if neighbours:
-        claims.append(_neighbour_claims(transactions.withColumn("slot", slot), changed))
+        own = narrowed(transactions, changes.select("user_id").distinct())
+        claims.append(_neighbour_claims(own.withColumn("slot", slot), changed))
     place = F.struct("user_id", "slot").alias("place")
     widest = (F.min("needed_from"), F.min("affected_from"), F.max("affected_until"))
     wanted = stack(claims).groupBy(place).agg(*widest).toDF("place", "needed_from", "affected_from", "affected_until")
@@ -71,8 +72,7 @@ def _claim(slot: Column, needed_from: Column, affected_from: Column, affected_un
 def _neighbour_claims(slotted: DataFrame, changed: DataFrame) -> DataFrame:
     """The last transactions before each changed slot are needed, and the first ones after it are affected."""
     time = F.col("transaction_timestamp")
-    users = changed.select("user_id").distinct()
-    own = join_lookup(slotted, users, "user_id", ["transaction_id"], "inner").select("user_id", "slot", time)
+    own = slotted.select("user_id", "slot", time)
     contents = F.min(time).alias("earliest"), F.max(time).alias("latest"), (F.count("first") > 0).alias("changed")
     slots = stack([own, changed]).groupBy("user_id", "slot").agg(*contents)
     in_order = Window.partitionBy("user_id").orderBy("slot")

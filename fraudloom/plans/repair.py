@@ -20,7 +20,7 @@ class RepairableScores:
     def __init__(self, spark: SparkSession, root: str, config: RiskConfig = DEFAULTS) -> None:
         self.spark = spark
         self.config = config
-        self.scores = KeyedTable(spark, filesystem.join(root, "scores"), "transaction_id")
+        self.scores = KeyedTable(spark, filesystem.join(root, "scores"), "transaction_id", owned_by="user_id")
         self.change_log = BatchTable(spark, filesystem.join(root, "score_changes"))
 
     def create(self, transactions: DataFrame) -> None:
@@ -37,10 +37,10 @@ class RepairableScores:
         """
         number = self.scores.next_number()
         findings, former = F.struct(*schemas.FINDINGS), F.col("former")
-        # Each stored row carries its former findings through the detectors, which spares joining them back on.
-        stored = scored_transactions(self.scores.read(), findings.alias("former"))
         with Scratch(self.spark) as scratch:
             added = scratch.keep(not_matching(late.select(*schemas.TRANSACTION), self.scores.look_up(late)))
+            # Each stored row carries its former findings through the detectors, which spares joining them back on.
+            stored = scored_transactions(self.scores.read(owners=added), findings.alias("former"))
             signals = revised_signals(stack([stored, added]), added, scratch, self.config)
             differing = scratch.keep(with_verdict(signals, self.config.scoring).where(~findings.eqNullSafe(former)))
             changes = differing.where(~former["risk_score"].eqNullSafe(F.col("risk_score"))).select(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudloom import filesystem
-from fraudloom.operators.joins import matching
+from fraudloom.operators.joins import matching, narrowed
 from fraudloom.operators.relational import stack
 from fraudloom.operators.skew import first_per_key
 from fraudloom.scratch import Scratch
@@ -43,19 +43,27 @@ class KeyedTable:
 
     A table that is ``dated_by`` a column keeps its files in that order, and a filter on the date reaches the scan. For
     that, rows are resolved date by date, so one can get another date only if it is also withdrawn with its former one.
+    The same holds for a column that it is ``owned_by``, such as the user.
 
     An upsert is a single write, which counts once it is complete. Repeating it under its number gives the same table.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, *key: str, latest_by: Sequence[str] = (), dated_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        *key: str,
+        latest_by: Sequence[str] = (),
+        dated_by: str | None = None,
+        owned_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.latest_by = list(latest_by)
         self.dated_by = dated_by
-        self._identity = [*key, dated_by] if dated_by else self.key
+        self.owned_by = owned_by
+        self._identity = [*key, *filter(None, [dated_by, owned_by])]
         self._opened: dict[str, BatchTable] = {}
         self._created: set[str] = set()
 
@@ -75,11 +83,16 @@ class KeyedTable:
         """The number that the next upsert gets unless it is given one."""
         return max(self._batches().batches(), default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the upsert numbered ``before``."""
+    def read(self, before: int | None = None, owners: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before the upsert numbered ``before``.
+
+        If only those of some ``owners`` are needed, others' rows may be left out, which spares shuffling them.
+        """
         batches = self._batches()
         rows = batches.read(numbers := batches.batches(before))
-        return self._current(rows) if len(numbers) > 1 else rows.drop(WITHDRAWN, BATCH)
+        if len(numbers) == 1:
+            return rows.drop(WITHDRAWN, BATCH)
+        return self._current(rows if owners is None else narrowed(rows, owners.select(self.owned_by).distinct()))
 
     def look_up(self, keys: DataFrame, columns: Sequence[str] = (), before: int | None = None) -> DataFrame:
         """The key, the date and some ``columns`` of the rows that have one of the stored or cheap ``keys``.
@@ -168,7 +181,7 @@ class KeyedTable:
     def _append(self, rows: DataFrame, withdrawn: DataFrame | None, number: int) -> DataFrame:
         batches = self._for_writing(self._batches())
         if not batches.batches(before=number):
-            definition = {"key": self.key, "latest_by": self.latest_by, "dated_by": self.dated_by}
+            definition = {name: getattr(self, name) for name in ("key", "latest_by", "dated_by", "owned_by")}
             filesystem.write_text(self.spark, filesystem.join(self.path, _DEFINITION), json.dumps(definition))
         rows = rows.withColumn(WITHDRAWN, F.lit(False))
         if withdrawn is not None:

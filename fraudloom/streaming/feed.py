@@ -56,7 +56,7 @@ class FeedScoringStream(FeedIngestStream):
         super().__init__(spark, root)
         self.history = history
         self.config = config
-        self.scores = self._table("scores", "transaction_id", dated_by=schemas.DATE)
+        self.scores = self._table("scores", "transaction_id", dated_by=schemas.DATE, owned_by="user_id")
         self.late = self._table("late_transactions", "transaction_id", dated_by=schemas.DATE)
         self._recent = RecentHistory(spark, root, config.reach, uses_previous=True)
 
@@ -71,14 +71,17 @@ class FeedScoringStream(FeedIngestStream):
     def _score(self, on_time: DataFrame, replaced: DataFrame, number: int, scratch: Scratch) -> None:
         repeats = self.history.look_up(on_time).select("transaction_id")
         taken = scratch.keep(not_matching(on_time.select(*schemas.PAYMENT, schemas.DATE), repeats))
-        from_feed = [taken]
-        if self.scores.exists(before=number):
-            scored = scored_transactions(self.scores.read(before=number), F.col(schemas.DATE))
-            from_feed.append(not_matching(scored, replaced.select("transaction_id")))
-        older = self.history.read().select(*schemas.TRANSACTION, schemas.DATE)
-        known = stack([older, stack(from_feed).withColumn("from_feed", F.lit(True))])
-        changes = stack([taken, replaced])
-        revised = revised_signals(self._recent.trim(known, changes, number), changes, scratch, self.config)
+        older, changes = self.history.read().select(*schemas.TRANSACTION, schemas.DATE), stack([taken, replaced])
+
+        def known(owners: DataFrame | None = None) -> DataFrame:
+            from_feed = [taken]
+            if self.scores.exists(before=number):
+                scored = scored_transactions(self.scores.read(number, owners), F.col(schemas.DATE))
+                from_feed.append(not_matching(scored, replaced.select("transaction_id")))
+            return stack([older, stack(from_feed).withColumn("from_feed", F.lit(True))])
+
+        history = self._recent.trim(known(), changes, number, wanted=known(changes))
+        revised = revised_signals(history, changes, scratch, self.config)
         scores = score_signals(revised.where("from_feed"), self.config.scoring)
         self.scores.upsert(with_date(scores), number, withdrawn=replaced)
 

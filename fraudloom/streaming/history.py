@@ -25,26 +25,32 @@ class RecentHistory:
         self._reach = reach
         self._uses_previous = uses_previous
 
-    def trim(self, transactions: DataFrame, changes: DataFrame, number: int) -> DataFrame:
-        """As much of ``transactions`` as micro-batch ``number`` needs. They have a date and reflect the changes."""
+    def trim(
+        self, transactions: DataFrame, changes: DataFrame, number: int, wanted: DataFrame | None = None
+    ) -> DataFrame:
+        """As much of ``transactions`` as micro-batch ``number`` needs. They have a date and reflect the changes.
+
+        ``wanted`` may be a cheaper part of them with all rows of the changed users. Then only new stand-ins need all.
+        """
+        wanted = transactions if wanted is None else wanted
         first_change = changes.agg(F.min("transaction_timestamp")).first()[0]
         if first_change is None:
-            return transactions.limit(0)
+            return wanted.limit(0)
         needed_from = (first_change - self._reach).date()
         if not self._uses_previous:
-            return transactions.where(F.col(DATE) >= needed_from)
+            return wanted.where(F.col(DATE) >= needed_from)
 
         if latest := self._stand_ins.batches(before=number)[-1:]:
             stand_ins = self._stand_ins.read(latest)
             stored = stand_ins.select("cutoff").first()
             if stored and stored.cutoff <= needed_from:
-                transactions = _after(transactions, stored.cutoff, stand_ins)
                 if needed_from - stored.cutoff < 2 * self.MARGIN:
-                    return transactions
+                    return _after(wanted, stored.cutoff, stand_ins)
+                transactions = _after(transactions, stored.cutoff, stand_ins)
 
         cutoff = needed_from - self.MARGIN
         older = last_per_user(transactions.where(F.col(DATE) < cutoff)).withColumn("cutoff", F.lit(cutoff))
-        return _after(transactions, cutoff, self._stand_ins.append(older, number))
+        return _after(wanted, cutoff, self._stand_ins.append(older, number))
 
 
 def _after(transactions: DataFrame, cutoff: date, stand_ins: DataFrame) -> DataFrame:

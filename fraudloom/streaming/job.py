@@ -67,8 +67,8 @@ class StreamJob(ABC):
         if filesystem.subfolders(self.spark, self.root) == [_CHECKPOINT]:
             self._apply(inputs, [], 0)
 
-    def _table(self, name: str, *key: str, dated_by: str | None = None) -> KeyedTable:
-        return KeyedTable(self.spark, filesystem.join(self.root, name), *key, dated_by=dated_by)
+    def _table(self, name: str, *key: str, **placement: str) -> KeyedTable:
+        return KeyedTable(self.spark, filesystem.join(self.root, name), *key, **placement)
 
     def _apply(self, inputs: Sequence[Input], files: Sequence[tuple[str, int]], number: int) -> None:
         paths = ([path for path, owner in files if owner == index] for index in range(len(inputs)))

@@ -50,7 +50,7 @@ class ValidationStream(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.transactions = self._table("transactions", "transaction_id", dated_by=schemas.DATE)
+        self.transactions = self._table("transactions", "transaction_id", dated_by=schemas.DATE, owned_by="user_id")
         self.quarantine = BatchTable(spark, filesystem.join(root, "quarantine"))
 
     def process(self, batch: DataFrame, number: int, scratch: Scratch) -> None:
@@ -89,7 +89,8 @@ class _DetectionStream(ValidationStream):
         on_time = ~F.col("is_late")
         if self.transactions.exists(before=number):
             changes = stack([arrived, replaced]).where(on_time)
-            history = self._recent.trim(self.transactions.read(before=number + 1).where(on_time), changes, number)
+            known, own = (self.transactions.read(number + 1, owners).where(on_time) for owners in (None, changes))
+            history = self._recent.trim(known, changes, number, wanted=own)
             nearby = surroundings(history, changes, reach, uses_previous, scratch)
         else:
             nearby = arrived.where(on_time).withColumn(AFFECTED, F.lit(True))

@@ -78,7 +78,8 @@ def test_audit_and_upkeep_need_only_the_folder(run, folder):
     assert (month["scored"], month["exported_risk_score"]) == (2, 7)
     tables = run("maintain", "--warehouse", folder / "warehouse").select(["table_name", "row_count"])
     assert tables.to_pydict() == {"table_name": ["cases", "rejected_decisions"], "row_count": [1, 0]}
-    assert run("maintain", "--warehouse", folder / "warehouse", "--superseded").num_rows == 0
+    superseded = run("maintain", "--warehouse", folder / "warehouse", "--superseded")["folder"].to_pylist()
+    assert superseded == [f"{folder}/warehouse/{name}/version=0" for name in ("cases", "rejected_decisions")]
 
 
 def test_an_update_without_new_files_adds_nothing_and_the_catalog_lists_all_tables(run, folder):

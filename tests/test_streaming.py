@@ -135,6 +135,15 @@ def test_changes_a_year_apart_revise_only_their_surroundings(any_spark, neighbou
     assert nearby == {"change 10": True, "change 375": True} | {str(day): day in affected for day in history + affected}
 
 
+def test_only_the_changed_users_rows_of_a_stored_table_are_shuffled(spark, tmp_path, capsys):
+    table = ValidationStream(spark, str(tmp_path)).transactions
+    for name in "ab":
+        changes = table.upsert(with_date(transactions(spark, [payment(name, user_id=name)])))
+    table.read(owners=changes).explain()
+    assert "LeftSemi" in capsys.readouterr().out.partition("Exchange hashpartitioning(transaction_id")[2]
+    assert records(table.read(owners=changes), "user_id") == [("b",)]
+
+
 def test_old_history_shrinks_to_each_users_last_transaction_until_a_change_reaches_back(spark, tmp_path):
     recent = RecentHistory(spark, str(tmp_path), reach=DAY, uses_previous=True)
     payments = [payment(f"day {day}", day * DAY) for day in (0, 10, 20, 95)]
