@@ -5,9 +5,12 @@ between two vectors' rows of this table is a lower bound on their distance, and
 bound on their inner product. A query evaluates candidates from the highest bound down, and stops when no bound can
 reach its k-th best score (Micó, Oncina and Vidal, 1994). The pivots affect only how soon that happens.
 
-Candidates and queries are hashed by id into blocks of a bounded size, so copies of one vector spread evenly. A task
-searches one block of candidates for one block of queries and passes on only k rows for each. Other columns are ignored,
-whatever their names, and an empty table gives an empty result.
+Candidates fall into *cells* by their nearest pivot, and a cell is hashed by id into blocks of a bounded size, so copies
+of one vector spread evenly. A query first searches one block of its own cell. The k-th score there is its *floor*, and
+it then travels only to the cells whose bound reaches that. A task searches one block for one block of queries and
+passes on only k rows for each. Vectors without clusters reach every cell, and cost queries times candidates.
+
+Other columns are ignored, whatever their names, and an empty table gives an empty result.
 """
 
 import math
@@ -20,13 +23,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudloom.llm.udfs import chunked_udf
-from fraudloom.operators.relational import lowest_hashes
+from fraudloom.operators.relational import lowest_hashes, stack
 from fraudloom.scratch import keep
 
 # A task holds the pivot table in 16-bit steps. Bounds are loosened by more than any rounding can have tightened them.
 _DISTANCE_STEPS = 30_000
 _STEPS_OF_SLACK = 2
 _SCORE_SLACK = 1e-9
+_CELL_SLACK = 1e-5
 _ROWS_PER_STEP = 2048
 
 
@@ -64,17 +68,18 @@ def top_inner_products(
     sample = lowest_hashes(candidates, ["vec_id"], pivot_sample).toArrow()
     pivots = spread_pivots(_matrix(sample["vector"].combine_chunks()), pivot_count)
     queries, candidates = keep(_pivot_table(queries.distinct(), pivots)), keep(_pivot_table(candidates, pivots))
-
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, k)
-
-    found = _in_tiles(queries, candidates, block_rows).groupBy("tile")
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.applyInArrow(search, "query_id long, vec_id long, score long")
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    cells = max(min(candidates.count() // block_rows, len(pivots) - 1), 1)
+    centres = F.slice("distances", 2, cells)
+    cell = F.zeroifnull(F.array_position(centres, F.array_min(centres)) - 1).cast("int")
+    candidates = candidates.withColumn("cell", cell)
+    visits = queries.withColumns({"floor": F.lit(None).cast("double"), "cell": cell})
+    if cells > 1:
+        at_home = _best(visits, candidates, k, block_rows, first_block_only=True).where(F.col("rank") == k)
+        floors = at_home.select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("floor"))
+        reached = _reachable_cells(candidates, cells, len(pivots))
+        routed = keep(queries.join(floors, "vec_id", "left").withColumn("cell", reached))
+        visits = routed.withColumn("cell", F.explode("cell"))
+    return _best(visits, candidates, k, block_rows)
 
 
 def spread_pivots(sample: np.ndarray, count: int) -> np.ndarray:
@@ -86,20 +91,24 @@ def spread_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     return np.array(pivots)
 
 
-def best_in_block(queries: Block, candidates: Block, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """For each query, the ids and scores of its best candidates, and how many it had to evaluate."""
+def best_in_block(
+    queries: Block, candidates: Block, k: int, floors: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """For each query, the ids and scores of its best candidates that may reach its floor, and how many it evaluated."""
+    floors = np.full(len(queries.ids), -math.inf) if floors is None else floors
     unit = float(max(queries.distances.max(initial=1), candidates.distances.max())) / _DISTANCE_STEPS
     table, query_rows = ((block.distances / unit).astype(np.int16) for block in (candidates, queries))
     gaps = np.empty_like(table)
     # No partial sum exceeds the product of the lengths, and 32-bit floats hold whole numbers up to 2**24 exactly.
     is_small = queries.squared_lengths.max(initial=0) * candidates.squared_lengths.max() < 2.0**47
     vectors, query_vectors = (own.vectors.astype(np.float32 if is_small else np.int64) for own in (candidates, queries))
-    for own_id, vector, squared_length, row in zip(queries.ids, query_vectors, queries.squared_lengths, query_rows.T):
+    asked = zip(queries.ids, query_vectors, queries.squared_lengths, query_rows.T, floors)
+    for own_id, vector, squared_length, row, floor in asked:
         np.abs(np.subtract(table, row[:, None], out=gaps), out=gaps)
         least_distances = np.maximum(gaps.max(axis=0) - _STEPS_OF_SLACK, 0) * unit
         bounds = ((squared_length + candidates.squared_lengths) * (1 + _SCORE_SLACK) - least_distances**2) / 2
         waiting = _highest_first(bounds)
-        waiting = waiting[candidates.ids[waiting] != own_id]
+        waiting = waiting[(candidates.ids[waiting] != own_id) & (bounds[waiting] >= floor)]
         ids, scores, evaluated = np.empty(0, np.int64), np.empty(0, np.int64), 0
         while len(waiting):
             step, waiting = np.split(waiting, [min(max(3 * evaluated, 8 * k), _ROWS_PER_STEP)])
@@ -130,21 +139,67 @@ def _pivot_table(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"), distances)
 
 
-def _in_tiles(queries: DataFrame, candidates: DataFrame, block_rows: int) -> DataFrame:
-    """Both tables, with each block repeated once for every block of the other, and one partition for each ``tile``."""
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    candidate_blocks = candidates.count() // block_rows + 1
-    query_blocks = max(queries.count() // block_rows + 1, math.ceil(2 * cores / candidate_blocks))
+def _reachable_cells(candidates: DataFrame, cells: int, pivots: int) -> Column:
+    """The cells that may hold a score of a query's ``floor``, by the ranges of their distances to each pivot."""
+    spread = candidates.select("cell", F.posexplode("distances")).groupBy("cell", "pos").agg(F.min("col"), F.max("col"))
+    nearest, farthest = np.zeros((2, cells, pivots))
+    for cell, pivot, *span in spread.collect():
+        nearest[cell, pivot], farthest[cell, pivot] = span
+
+    def reached(distances: pa.Array, floors: pa.Array) -> pa.Array:
+        rows = distances.flatten().to_numpy().astype(np.float64).reshape(-1, 1, pivots)
+        gaps = np.maximum(nearest - rows, rows - farthest).max(axis=2, initial=0)
+        # The first pivot is the origin, so distances to it are lengths.
+        slack = _CELL_SLACK * (rows.max(axis=2) + farthest.max()) ** 2
+        bounds = (rows[:, :, 0] ** 2 + farthest[:, 0] ** 2 - gaps**2) / 2 + slack
+        is_reached = bounds >= floors.fill_null(-math.inf).to_numpy()[:, None]
+        return pa.array([np.flatnonzero(own).astype(np.int32) for own in is_reached], pa.list_(pa.int32()))
+
+    return chunked_udf(reached, pa.list_(pa.int32()), chunk_bytes=2**18)("distances", "floor")
+
+
+def _best(
+    visits: DataFrame, candidates: DataFrame, k: int, block_rows: int, first_block_only: bool = False
+) -> DataFrame:
+    """Each query's ranked best among the candidates of the cells that it visits."""
+
+    def search(tile: pa.Table) -> pa.Table:
+        return _search_tile(tile, k)
+
+    tiles = _in_tiles(visits, candidates, block_rows, first_block_only).groupBy("tile")
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (
+        tiles.applyInArrow(search, "query_id long, vec_id long, score long")
+        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+        .where(F.col("rank") <= k)
+    )
 
-    def repeated(rows: DataFrame, blocks: int, other_blocks: int, is_query: bool) -> DataFrame:
-        own, other = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)), F.col("other")
-        tile = own * other_blocks + other if is_query else other * blocks + own
-        copies = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-        return copies.select(tile.cast("int").alias("tile"), F.lit(is_query).alias("is_query"), *rows.columns)
 
-    asking = repeated(queries, query_blocks, candidate_blocks, is_query=True)
-    searched = repeated(candidates, candidate_blocks, query_blocks, is_query=False)
-    return asking.union(searched).repartitionById(query_blocks * candidate_blocks, "tile")
+def _in_tiles(visits: DataFrame, candidates: DataFrame, block_rows: int, first_block_only: bool) -> DataFrame:
+    """Both tables, with each block once for every block of the other in its cell, and a partition for each ``tile``."""
+    counts = [dict(rows.groupBy("cell").count().collect()) for rows in (visits, candidates)]
+    cells = range(max([0, *counts[0], *counts[1]]) + 1)
+    query_blocks, candidate_blocks = np.array([[own.get(at, 0) for at in cells] for own in counts]) // block_rows + 1
+    searched_blocks = np.ones_like(candidate_blocks) if first_block_only else candidate_blocks
+    cores = visits.sparkSession.sparkContext.defaultParallelism
+    query_blocks = np.maximum(query_blocks, math.ceil(2 * cores / searched_blocks.sum()))
+    tiles = query_blocks * searched_blocks
+    first, asking, held, searched = (
+        F.lit(values.tolist())[F.col("cell")]
+        for values in (tiles.cumsum() - tiles, query_blocks, candidate_blocks, searched_blocks)
+    )
+
+    def repeated(rows: DataFrame, blocks: Column, other_blocks: Column) -> DataFrame:
+        other = F.explode(F.sequence(F.lit(0), other_blocks - 1))
+        return rows.select("*", F.pmod(F.xxhash64("vec_id"), blocks).alias("own"), other.alias("other"))
+
+    own, other = F.col("own"), F.col("other")
+    sides = (
+        repeated(visits, asking, searched).withColumns({"tile": own * searched + other, "is_query": F.lit(True)}),
+        repeated(candidates, held, asking).where(own < searched).withColumn("tile", other * searched + own),
+    )
+    placed = stack(sides).fillna({"is_query": False}).withColumn("tile", (first + F.col("tile")).cast("int"))
+    return placed.drop("cell", "own", "other").repartitionById(int(tiles.sum()), "tile")
 
 
 def _search_tile(tile: pa.Table, k: int) -> pa.Table:
@@ -158,7 +213,8 @@ def _search_tile(tile: pa.Table, k: int) -> pa.Table:
     )
     rows = [np.empty((3, 0), np.int64)]
     if len(candidates.ids):
-        for query_id, (best_ids, scores, _) in zip(queries.ids, best_in_block(queries, candidates, k)):
+        floors = tile["floor"].fill_null(-math.inf).to_numpy()[is_query]
+        for query_id, (best_ids, scores, _) in zip(queries.ids, best_in_block(queries, candidates, k, floors)):
             rows.append(np.array([np.full_like(best_ids, query_id), best_ids, scores]))
     return pa.table(list(np.hstack(rows)), names=["query_id", "vec_id", "score"])
 

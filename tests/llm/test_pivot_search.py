@@ -45,6 +45,24 @@ def test_clustered_candidates_are_mostly_eliminated():
     assert np.mean([evaluated for *_, evaluated in results]) < 600
 
 
+def test_queries_travel_to_few_cells_of_clustered_vectors_and_still_find_the_best(spark, monkeypatch):
+    random, visits, search = np.random.default_rng(2), [], pivot_search._best
+    vectors = random.choice([-40, 40], (12, 24)).repeat(250, axis=0) + random.integers(-2, 3, (3000, 24))
+
+    def counting(asking, *arguments, **options):
+        visits.append(asking.count())
+        return search(asking, *arguments, **options)
+
+    monkeypatch.setattr(pivot_search, "_best", counting)
+    rows = spark.createDataFrame(pa.table({"vec_id": range(3000), "vector": vectors.tolist()}))
+    found = pivot_search.top_inner_products(rows.where("vec_id % 50 = 0"), rows, k=5, block_rows=250)
+    scores = vectors[::50] @ vectors.T
+    scores[range(60), range(0, 3000, 50)] = scores.min() - 1
+    expected = np.argsort(-scores, axis=1, kind="stable")[:, :5].ravel().tolist()
+    assert [vec_id for (vec_id,) in records(found.orderBy("query_id", "rank"), "vec_id")] == expected
+    assert visits[-1] < 60 * 12 / 4
+
+
 def test_unusable_vectors_take_no_part_and_short_ones_are_padded(spark, tmp_path):
     vectors = {0: [1.0, -0.01], 1: [0.5], 2: [], 3: [0.0, 1.0, 9.0], None: [1.0, 1.0]}
     vectors |= {20: None, 40: [math.nan, 1.0], 4: [math.inf, 1.0], 5: [None, 1.0]}
