@@ -2,10 +2,12 @@
 
 For one edit after another, this finds how far each diagonal of the distance table can be followed (Ukkonen, 1985).
 Many pairs advance together, and their characters are compared a machine word at a time. That work grows with the square
-of the edits, so a pair is followed far only if its longest common subsequence leaves it a chance.
+of the edits, so a pair is followed far only if its longest common subsequence leaves it a chance. Long near copies
+are spared it: they are cut at phrases that they share, and the distances of the pieces already prove them near.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -16,12 +18,15 @@ BEYOND = -1
 _UNREACHED = -(2**40)
 _CELLS_AT_ONCE = 2**15
 _FEW_EDITS = 64
+# In characters: the phrase at which two texts are cut, how often one is sought, and the longest piece worth aligning.
+_PHRASE, _PHRASE_SPACING, _LONGEST_PIECE = 16, 512, 8192
 
 
 class EditDistances:
     """Levenshtein distances, in code points, among some texts. Pairs are given by their places in that list."""
 
     def __init__(self, texts: Sequence[str]) -> None:
+        self._texts = texts
         self._lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         self._starts = self._lengths.cumsum() - self._lengths
         points = code_points("".join([*texts, "\0" * 8]))
@@ -31,9 +36,19 @@ class EditDistances:
         self._words = np.ndarray(len(symbols) - 7, "<u8", symbols, strides=symbols.itemsize).copy()
 
     def within_share(self, ones: np.ndarray, others: np.ndarray, max_edit_share: float) -> np.ndarray:
-        """Each pair's distance, or ``BEYOND`` if it exceeds that share of the longer text."""
+        """``BEYOND`` exactly for the pairs whose distance exceeds that share of the longer text.
+
+        The others get the edits of an alignment within that limit. It is the best one, except that texts of several
+        pieces are aligned through shared phrases, which can cost some edits more.
+        """
         longer = np.maximum(self._lengths[ones], self._lengths[others])
-        return self.within(ones, others, (max_edit_share * longer).astype(np.int64))
+        limits = (max_edit_share * longer).astype(np.int64)
+        edits = limits + 1
+        for pair in np.flatnonzero(longer > _LONGEST_PIECE):
+            edits[pair] = _edits_by_piece(self._texts[ones[pair]], self._texts[others[pair]], limits[pair])
+        is_open = edits > limits
+        edits[is_open] = self.within(ones[is_open], others[is_open], limits[is_open])
+        return edits
 
     def within(self, ones: np.ndarray, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """Each pair's distance, or ``BEYOND`` if it exceeds the pair's limit."""
@@ -115,3 +130,20 @@ class EditDistances:
     def _agreement_in_word(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         differing = self._words.take(left, mode="clip") ^ self._words.take(right, mode="clip")
         return np.bitwise_count(~differing & (differing - 1)) // (64 // self._per_word)
+
+
+def _edits_by_piece(one: str, other: str, limit: int) -> int:
+    """An upper bound on the distance, or any number beyond the limit if the pieces cannot stay within it."""
+    cuts = [(0, 0)]
+    for place in range(_PHRASE_SPACING, len(one) - _PHRASE, _PHRASE_SPACING):
+        last, other_last = cuts[-1]
+        found = other.find(one[place : place + _PHRASE], other_last, other_last + 2 * (place - last) + _PHRASE)
+        if found >= 0:
+            cuts.append((place, found))
+    pieces = [(one[a:b], other[c:d]) for (a, c), (b, d) in pairwise([*cuts, (len(one), len(other))])]
+    sizes = np.array([max(map(len, piece)) for piece in pieces])
+    rewritten, aligned = sizes[sizes > _LONGEST_PIECE].sum(), np.flatnonzero(sizes <= _LONGEST_PIECE)
+    if rewritten > limit:
+        return rewritten
+    texts = EditDistances([text for piece in pieces for text in piece])
+    return rewritten + texts.within(2 * aligned, 2 * aligned + 1, sizes[aligned]).sum()

@@ -74,7 +74,7 @@ class Embedding(NamedTuple):
 
         Likeness is the share of equal samples in the walk that agrees best or, if that is more, the share of equal
         anchored walks times the ratio of the lengths; 1 for two empty texts. Candidates share a band. Their distance is
-        verified, and given if it is at most that share of the longer text.
+        verified, and given as by ``EditDistances.within_share`` if it is at most that share of the longer text.
         """
 
         def judge(side: tuple, other_side: tuple) -> Iterator[tuple]:

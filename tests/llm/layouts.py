@@ -8,7 +8,7 @@ import re
 
 PARTS = {
     "H": "Flood closes the lower town",
-    "S": "The river rose overnight, and by morning the lower town was cut off from the road to the coast and the hills.",
+    "S": "The river rose overnight, and by morning the lower town was cut off from the road to the coast and the city.",
     "C": "I have lived here for forty years and never seen anything like it, not even once. It was quite a sight.",
     "M": '<ul><li><a href="/">Home</a><li><a href="/news">News</a><li><a href="/about">About us</a></ul>',
 }
@@ -26,12 +26,14 @@ LAYOUTS = [
     "<header>{M}</header><main><h1>{H}</h1><p>{S}<p>{S}</main><footer><p>{C}</footer>",
     "<div id=header>{M}</div><div id=content><h1>{H}</h1><p>{S}<p>{S}</div><div id=sidebar><p>{C}</div>",
     "<div id=menu>{M}</div><div id=main><h2>{H}</h2><p>{S}<p>{S}</div><div id=footer>{C}</div>",
-    "<article class='post tag-social category-search'><h1>{H}</h1><div class=entry-content><p>{S}<p>{S}</div></article>",
+    "<article class='post tag-social category-search'><h1>{H}</h1><div class=entry-content><p>{S}<p>{S}</div>"
+    "</article>",
     "<body class='single has-sidebar'><div class=site-nav>{M}</div><article><h1>{H}</h1><p>{S}</article>",
     "<article><h1>{H}</h1><p>{S}</p><div class=ad-slot>{C}</div><p>{S}</p><div class=share>{M}</div></article>",
     "<article><h1>{H}</h1><p>{S}</p><section id=comments><h2>Comments</h2><p>{C}<p>{C}</section></article>",
     "<article><h1>{H}</h1><p>{S}</article><ol class=commentlist><li><b>Kim</b><p>{C}<li><b>Lee</b><p>{C}</ol>",
-    "<article><h1>{H}</h1><p>{S}</article><div id=discussion><div><b>Kim</b><p>{C}</div><div><b>Lee</b><p>{C}</div></div>",
+    "<article><h1>{H}</h1><p>{S}</article><div id=discussion><div><b>Kim</b><p>{C}</div>"
+    "<div><b>Lee</b><p>{C}</div></div>",
     "<article><h1>{H}</h1><p>{S}</p><div class=related><h3>Read next</h3>{M}</div></article>",
     "<div role=banner>{M}</div><div role=main><h1>{H}</h1><p>{S}<p>{S}</div><div role=contentinfo>{C}</div>",
     "<table><tr><td>{M}<td><h1>{H}</h1><p>{S}<p>{S}<p>{S}<tr><td>© 1999 us</table>",
@@ -43,8 +45,10 @@ LAYOUTS = [
     "<main><h1>{H}</h1><section id=methods><p>{S}</section><section id=social-effects><p>{S}</section></main>",
     "<div class=cookie-notice><p>{C}</p><button>OK</button></div><div class=story><h1>{H}</h1><p>{S}<p>{S}</div>",
     "<dialog><p>{C}</dialog><article><h1>{H}</h1><p>{S}</article><div class=newsletter><p>{C}</p><input></div>",
-    "<div class=x1><div class=x2>{M}</div><div class=x3><h1>{H}</h1><p>{S}<p>{S}<p>{S}</div><div class=x4>{M}</div></div>",
-    "<div class=row><div class=col-8><h1>{H}</h1><p>{S}<p>{S}<p>{S}</div><div class=col-4><h3>About</h3><p>{C}</div></div>",
+    "<div class=x1><div class=x2>{M}</div><div class=x3><h1>{H}</h1><p>{S}<p>{S}<p>{S}</div>"
+    "<div class=x4>{M}</div></div>",
+    "<div class=row><div class=col-8><h1>{H}</h1><p>{S}<p>{S}<p>{S}</div>"
+    "<div class=col-4><h3>About</h3><p>{C}</div></div>",
     "<nav class=breadcrumb>{M}</nav><article><header><h1>{H}</h1></header><p>{S}</p><footer>{M}</footer></article>",
     "<article><h1>{H}</h1><p>«Open the »<span class=menu-item>«File»</span>« list.¶»</p><p>{S}</article>",
     "<article><h1>{H}</h1><p>{S}</p><pre>«x = 1 »<span class=comment>«# metres¶»</span></pre></article>",

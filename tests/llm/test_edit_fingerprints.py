@@ -47,7 +47,8 @@ def walked_step_by_step(text: str) -> bytes:
 def test_fingerprints_sample_the_walks_over_whole_texts(spark):
     texts = [*ODD_TEXTS, *(prose(n, 1 + n) for n in range(8)), "b" * 32, "b" * 33, "c" * 128, prose(9, 400)]
     prints = documents(spark, texts).repartition(3).withColumn("print", Embedding().fingerprint(F.col("text")))
-    assert [own[:-ANCHORS] for own in in_id_order(prints, "print")] == [walked_step_by_step(text or "") for text in texts]
+    spanning = [own[:-ANCHORS] for own in in_id_order(prints, "print")]
+    assert spanning == [walked_step_by_step(text or "") for text in texts]
 
 
 @pytest.mark.parametrize("alphabet", ["ab😀", "ab漢", "abé", "a\0", "a"])
@@ -75,6 +76,19 @@ def test_large_distances_are_exact_up_to_the_very_limit(spark):
     assert set(together.within(places, places + len(pairs), limits - 1)) == {BEYOND}
 
 
+def test_long_near_copies_are_verified_piece_by_piece_and_others_still_exactly():
+    text, random = prose(1, 8000)[:1_000_000], Random(6)
+    [edits] = EditDistances([text, reworded(text, 0.1, random)]).within_share(np.array([0]), np.array([1]), 0.2)
+    assert 10_000 < edits < 150_000
+    start = text[:20_000]
+    misleading = start[:1000] + start[2000:3000] + start[1000:2000] + start[3000:]
+    texts = EditDistances([start, edited(start, 300, random), misleading, start[:10_000] + text[-10_000:]])
+    pairs = np.zeros(3, int), np.arange(1, 4)
+    for share in (0.02, 0.09):
+        exact, found = texts.within(*pairs, np.full(3, int(share * 20_000))), texts.within_share(*pairs, share)
+        assert (found == BEYOND).tolist() == (exact == BEYOND).tolist() and (found >= exact).all()
+
+
 def test_likeness_falls_with_the_edits_and_only_close_pairs_are_verified(spark):
     text, unrelated = prose(1, 20)[:2048], prose(2, 20)[:2048]
     pairs = [(text, text), (text, text + "x"), (text, text[:1024] + unrelated[:1024]), (text, unrelated), (None, "")]
