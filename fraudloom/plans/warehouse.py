@@ -21,7 +21,7 @@ from fraudloom.session import run_together
 from fraudloom.sources import catalog
 from fraudloom.sources.exports import export_tables
 from fraudloom.sources.inputs import Input, MissingColumnsError
-from fraudloom.sources.tables import Journal, TableNotFoundError, replace_table
+from fraudloom.sources.tables import Journal, TableNotFoundError, read_table, replace_table
 from fraudloom.vocabulary import CRITICAL, FLAGS, HIGH, OVERALL
 
 log = logging.getLogger(__name__)
@@ -209,8 +209,13 @@ class Warehouse:
         return {name.removeprefix(EXPORT_PREFIX): rows for name, rows in exported.items()}
 
     def _stored_tables(self) -> dict[str, DataFrame]:
-        findings = self.detectors.read() if self.detectors.last_run().number else {}
-        silver = {TABLE_NAMES[archetype]: table for archetype, table in findings.items()}
+        if self.detectors.last_run().number:
+            silver = {TABLE_NAMES[archetype]: table for archetype, table in self.detectors.read().items()}
+        else:
+            # A detector that is run on its own stores its table directly below the folder.
+            paths = {name: filesystem.join(self.root, name) for name in TABLE_NAMES.values()}
+            stored = [name for name, path in paths.items() if filesystem.is_complete(self.spark, path)]
+            silver = {name: read_table(self.spark, paths[name]) for name in stored}
         return silver | {name: self.gold(name) for name in self.gold_tables.names()}
 
     def _read_inputs(self, paths: Mapping[str, str]) -> dict[str, DataFrame]:

@@ -16,7 +16,7 @@ from fraudloom.operators.scoring import combine_signals
 from fraudloom.plans.documentation import ENTRIES, write_catalog
 from fraudloom.plans.gold import ALERTS, CALIBRATION, FROM_SCORES, GOLD_TABLES, SCORES, USERS
 from fraudloom.plans.warehouse import Warehouse
-from fraudloom.queries import derived
+from fraudloom.queries import derived, detection
 from fraudloom.queries import warehouse as queries
 from fraudloom.sources.catalog import publish, run_read_only
 from fraudloom.sources.inputs import input_path, read_input
@@ -148,6 +148,8 @@ def test_absent_tables_follow_the_stored_scores_and_their_cutoffs_not_the_input(
     deliver(tmp_path, "user_profiles", [])
     statement = "SELECT total_transactions, user_risk_tier FROM user_risk_profiles"
     assert records(queries.adhoc_sql(*arguments, statement)) == [(2, "CRITICAL")]
+    detection.detect_velocity_spikes(*arguments)
+    assert records(queries.adhoc_sql(*arguments, "SELECT count(amount_avg_60s) FROM silver_velocity_spikes")) == [(4,)]
 
 
 def test_the_catalog_of_a_partly_built_warehouse_lists_and_publishes_only_what_is_there(spark, only_scores, tmp_path):
