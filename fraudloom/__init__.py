@@ -1,3 +1,3 @@
 """Card-fraud detection, scoring and reporting on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.3.0"
