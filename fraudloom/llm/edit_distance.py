@@ -19,7 +19,9 @@ _UNREACHED = -(2**40)
 _CELLS_AT_ONCE = 2**15
 _FEW_EDITS = 64
 # In characters: the phrase at which two texts are cut, how often one is sought, and the longest piece worth aligning.
-_PHRASE, _PHRASE_SPACING, _LONGEST_PIECE = 16, 512, 8192
+_PHRASE, _PHRASE_SPACING, _LONGEST_PIECE = 16, 512, 2048
+# From about this length on, aligning the pieces costs less than aligning the whole, even if they are unrelated.
+_LONG_TEXT = 50_000
 
 
 class EditDistances:
@@ -38,13 +40,13 @@ class EditDistances:
     def within_share(self, ones: np.ndarray, others: np.ndarray, max_edit_share: float) -> np.ndarray:
         """``BEYOND`` exactly for the pairs whose distance exceeds that share of the longer text.
 
-        The others get the edits of an alignment within that limit. It is the best one, except that texts of several
-        pieces are aligned through shared phrases, which can cost some edits more.
+        The others get the edits of an alignment within that limit. It is the best one, except that very long texts
+        are aligned through shared phrases, which can cost some edits more.
         """
         longer = np.maximum(self._lengths[ones], self._lengths[others])
         limits = (max_edit_share * longer).astype(np.int64)
         edits = limits + 1
-        for pair in np.flatnonzero(longer > _LONGEST_PIECE):
+        for pair in np.flatnonzero(longer > _LONG_TEXT):
             edits[pair] = _edits_by_piece(self._texts[ones[pair]], self._texts[others[pair]], limits[pair])
         is_open = edits > limits
         edits[is_open] = self.within(ones[is_open], others[is_open], limits[is_open])

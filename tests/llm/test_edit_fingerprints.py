@@ -76,10 +76,11 @@ def test_large_distances_are_exact_up_to_the_very_limit(spark):
     assert set(together.within(places, places + len(pairs), limits - 1)) == {BEYOND}
 
 
-def test_long_near_copies_are_verified_piece_by_piece_and_others_still_exactly():
+def test_long_near_copies_are_verified_piece_by_piece_and_others_still_exactly(monkeypatch):
     text, random = prose(1, 8000)[:1_000_000], Random(6)
     [edits] = EditDistances([text, reworded(text, 0.1, random)]).within_share(np.array([0]), np.array([1]), 0.2)
     assert 10_000 < edits < 150_000
+    monkeypatch.setattr("fraudloom.llm.edit_distance._LONG_TEXT", 10_000)
     start = text[:20_000]
     misleading = start[:1000] + start[2000:3000] + start[1000:2000] + start[3000:]
     texts = EditDistances([start, edited(start, 300, random), misleading, start[:10_000] + text[-10_000:]])
