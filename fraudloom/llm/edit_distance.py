@@ -19,7 +19,7 @@ _UNREACHED = -(2**40)
 _CELLS_AT_ONCE = 2**15
 _FEW_EDITS = 64
 # In characters: the phrase at which two texts are cut, how often one is sought, and the longest piece worth aligning.
-_PHRASE, _PHRASE_SPACING, _LONGEST_PIECE = 16, 512, 2048
+_PHRASE, _PHRASE_SPACING, _LONGEST_PIECE = 16, 256, 2048
 # From about this length on, aligning the pieces costs less than aligning the whole, even if they are unrelated.
 _LONG_TEXT = 50_000
 
