@@ -2,8 +2,8 @@
 
 Amounts are added as whole cents and divided once, at the end. So results are the same for any partitioning,
 equal amounts have a deviation of exactly zero, and exact halves round away from zero. A double tells cents apart
-up to about 10**13; a report whose sum exceeds 64 bits of cents fails rather than give a wrong result. The detectors
-must never stop, so they use ``WideMoments``, which take amounts of any size.
+up to about 10**13. One absurd amount must not stop a job, so beyond 64 bits ``sum_cents`` and ``WideMoments`` go on
+in floating point.
 """
 
 from __future__ import annotations
@@ -21,9 +21,20 @@ WIDE_INTEGER = "decimal(38,0)"
 _LOW_BITS = 25
 
 
+def whole_cents(amount: Column) -> Column:
+    """An amount of any size in whole cents, as a double."""
+    return F.rint(amount * CENTS_PER_UNIT)
+
+
 def to_cents(amount: Column) -> Column:
-    """An amount of money in whole cents."""
-    return F.rint(amount * CENTS_PER_UNIT).cast("long")
+    """An amount in whole cents, as an integer. It must fit 64 bits."""
+    return whole_cents(amount).cast("long")
+
+
+def sum_cents(cents: Column) -> Column:
+    """Aggregate: the sum of ``whole_cents`` or of such sums, as integers if they fit; null if there is none."""
+    exact = F.when(F.max(F.abs(cents)) < 2.0**63, F.try_sum(cents.try_cast("long")))
+    return F.coalesce(exact.cast("double"), F.sum(cents))
 
 
 def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column:
@@ -48,7 +59,7 @@ def nearest_cent(cents: Column) -> Column:
 
 def sum_money(amount: Column) -> Column:
     """Aggregate: the exact sum of the non-null amounts, null if there is none."""
-    return F.sum(to_cents(amount)) / CENTS_PER_UNIT
+    return sum_cents(whole_cents(amount)) / CENTS_PER_UNIT
 
 
 def sum_money_if(condition: Column, amount: Column) -> Column:
@@ -58,7 +69,7 @@ def sum_money_if(condition: Column, amount: Column) -> Column:
 
 def mean_money(amount: Column) -> Column:
     """Aggregate: the mean of the non-null amounts to the nearest cent, null if there is none."""
-    return nearest_cent(F.try_divide(F.sum(to_cents(amount)), F.count(amount)))
+    return nearest_cent(F.try_divide(sum_cents(whole_cents(amount)), F.count(amount)))
 
 
 class Moments(NamedTuple):
@@ -154,6 +165,10 @@ class WideMoments(NamedTuple):
     def mean_cents(self) -> Column:
         return F.try_divide(self.cents, self.amounts)
 
+    def deviation_cents(self) -> Column:
+        """The population standard deviation."""
+        return F.try_divide(self.scaled_deviation(), self.amounts)
+
     def scaled_deviation(self) -> Column:
         """As for ``Moments``. In floating point, mere rounding noise counts as 0, and an overflow gives null."""
         squares = self.squares * self.amounts

@@ -18,6 +18,10 @@ from fraudloom.vocabulary import TRAVEL
 # Two positions farther apart than this are not in the same city.
 DISTANT_MILES = 100.0
 LATENESS_LIMITS_HOURS = (1, 6, 24, 72, 168, 720)
+# The positions of one instant meet each other in slices of about this many.
+POSITIONS_PER_SLICE = 4096
+
+_AXES = ("x", "y", "z")
 
 
 def simultaneous_distant_payments(scores: DataFrame, min_miles: float = DISTANT_MILES) -> DataFrame:
@@ -27,7 +31,7 @@ def simultaneous_distant_payments(scores: DataFrame, min_miles: float = DISTANT_
     around an instant's positions decides nearly every payment. Only those that it leaves open are compared one by one.
     """
     north, east = map(F.radians, schemas.POSITION)
-    axes = {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
+    axes = dict(zip(_AXES, (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)), strict=True))
     limit = (2 * math.sin(min(min_miles / EARTH_RADIUS_MILES, math.pi) / 2)) ** 2
     shown = (*schemas.HEAD, "city", *schemas.POSITION, "risk_score")
     instant = F.struct("user_id", "transaction_timestamp").alias("instant")
@@ -40,11 +44,11 @@ def simultaneous_distant_payments(scores: DataFrame, min_miles: float = DISTANT_
     # Squared chords. Some payment touches each face of the box, and none lies beyond its farthest corner.
     gaps = [F.greatest(F.col(axis) - low[axis], high[axis] - F.col(axis)) ** 2 for axis in axes]
     is_distant = F.greatest(*gaps) > limit
-    others = boxed.select(*(F.col(name).alias(f"other_{name}") for name in ("instant", *axes))).distinct()
-    is_far = sum((F.col(axis) - F.col(f"other_{axis}")) ** 2 for axis in axes) > limit
-    undecided = boxed.where(~is_distant & (sum(gaps) > limit))
-    confirmed = undecided.join(others, [F.col("instant") == F.col("other_instant"), is_far], "left_semi")
-    return boxed.where(is_distant).union(confirmed).select(*shown)
+    outlying = boxed.where(sum(gaps) > limit).withColumn("point", F.struct("instant", *axes))
+    positions = keep(outlying.select("instant", *axes, is_distant.alias("is_distant")).distinct())
+    far = keep(_far_from_another(positions, limit).select(F.struct("instant", *axes).alias("point")).distinct())
+    confirmed = join_lookup(outlying.where(~is_distant), far, "point", ["transaction_id"], "inner")
+    return outlying.where(is_distant).unionByName(confirmed).select(*shown)
 
 
 def position_errors(signals: DataFrame, places: DataFrame, max_miles: float = DISTANT_MILES) -> DataFrame:
@@ -105,3 +109,21 @@ def conflicting_deliveries(raw: DataFrame) -> DataFrame:
         F.concat_ws(", ", *differing).alias("differing_columns"),
     )
     return per_id.where(F.col("differing_columns") != "")
+
+
+def _far_from_another(positions: DataFrame, squared_chord: float) -> DataFrame:
+    """The undecided positions that lie beyond that chord from another of their instant, possibly several times each.
+
+    A crowded instant is cut into slices, and every two of them meet under a join key of their own.
+    """
+    slices = F.ceil(F.count("*") / POSITIONS_PER_SLICE).alias("slices")
+    instants = positions.groupBy("instant").agg(slices, F.bool_and("is_distant").alias("is_decided"))
+    sliced = (
+        join_lookup(positions, instants.where(~F.col("is_decided")), "instant", _AXES, "inner")
+        .withColumn("own", F.pmod(F.xxhash64(*_AXES), "slices"))
+        .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    )
+    others = sliced.select(*(F.col(name).alias(f"other_{name}") for name in ("instant", "own", "met", *_AXES)))
+    meets = F.expr("instant = other_instant AND own = other_met AND met = other_own")
+    is_far = sum((F.col(axis) - F.col(f"other_{axis}")) ** 2 for axis in _AXES) > squared_chord
+    return sliced.where(~F.col("is_distant")).join(others.hint("merge"), meets & is_far, "left_semi")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudloom.functions.clock import MICROS_PER_SECOND, floor_to, micros_between, micros_in, to_micros
-from fraudloom.functions.exact import CENTS_PER_UNIT, to_cents
+from fraudloom.functions.exact import CENTS_PER_UNIT, split_cents, sum_cents, whole_cents
 from fraudloom.operators.joins import join_lookup
 from fraudloom.operators.relational import stack
 from fraudloom.operators.skew import running_totals
@@ -19,8 +19,8 @@ INCIDENT_GAP = timedelta(minutes=30)
 EPISODE_GAP = timedelta(seconds=60)
 FOLLOW_UP_PERIOD = timedelta(hours=24)
 
-# A value, and the aggregate that combines both single values and partial results: sum, min or max.
-Measure = tuple[Callable[[Column | str], Column], Column]
+# A value, and the aggregate that combines both single values and partial results: a sum, min or max.
+Measure = tuple[Callable[[Column], Column], Column]
 
 
 def sessions(rows: DataFrame, max_gap: timedelta, measures: Mapping[str, Measure]) -> DataFrame:
@@ -40,7 +40,7 @@ def sessions(rows: DataFrame, max_gap: timedelta, measures: Mapping[str, Measure
         slots.withColumn("after_pause", after_pause)
         .withColumn("session", F.count_if("after_pause").over(in_order))
         .groupBy("user_id", "session")
-        .agg(*(combine(name).alias(name) for name, (combine, _) in measures.items()))
+        .agg(*(combine(F.col(name)).alias(name) for name, (combine, _) in measures.items()))
         .drop("session")
     )
 
@@ -48,7 +48,8 @@ def sessions(rows: DataFrame, max_gap: timedelta, measures: Mapping[str, Measure
 def alert_cases(alerts: DataFrame, max_gap: timedelta = CASE_GAP) -> DataFrame:
     """One case per run of a user's alerts, led by the earliest of its highest-scoring alerts."""
     priority = F.struct((-F.col("risk_score")).alias("negated_score"), "transaction_timestamp", "transaction_id")
-    measures = {"alerts": (F.sum, F.lit(1)), "cents": (F.sum, to_cents(F.col("amount"))), "lead": (F.min, priority)}
+    cents = whole_cents(F.col("amount"))
+    measures = {"alerts": (F.sum, F.lit(1)), "cents": (sum_cents, cents), "lead": (F.min, priority)}
     return sessions(alerts, max_gap, measures).select(
         "user_id",
         F.col("start").alias("case_start"),
@@ -67,13 +68,13 @@ def fraud_incident_detection(scores: DataFrame, max_gap: timedelta = INCIDENT_GA
     most, so each payment looks up just its own slot, and only among those that lead up to a late first alert.
     """
     time, cents, first_alert = F.col("transaction_timestamp"), F.col("cents"), F.col("first_alert_at")
-    priced = scores.withColumn("cents", F.zeroifnull(to_cents(F.col("amount"))))
+    priced = scores.withColumn("cents", F.zeroifnull(whole_cents(F.col("amount"))))
     fraud = keep(priced.where("labeled_fraud").select("user_id", "transaction_id", time, cents, "detected_fraud"))
     measures = {
         "transactions": (F.sum, F.lit(1)),
         "alerts": (F.sum, F.col("detected_fraud").cast("int")),
         "first_alert_at": (F.min, F.when(F.col("detected_fraud"), time)),
-        "cents": (F.sum, cents),
+        "cents": (sum_cents, cents),
     }
     incidents = keep(sessions(fraud, max_gap, measures))
 
@@ -85,7 +86,7 @@ def fraud_incident_detection(scores: DataFrame, max_gap: timedelta = INCIDENT_GA
     lead_ups = lead_ups.select(F.struct("user_id", "slot").alias("place"), "start", first_alert)
     placed = fraud.withColumn("place", F.struct("user_id", slot_of(time)))
     unnoticed = join_lookup(placed, lead_ups, "place", ["transaction_id"], "inner").where(time < first_alert)
-    losses = unnoticed.groupBy("user_id", "start").agg(F.sum(cents).alias("lost"))
+    losses = unnoticed.groupBy("user_id", "start").agg(sum_cents(cents).alias("lost"))
     lost = F.when(first_alert.isNull(), cents).otherwise(F.zeroifnull("lost"))
     return incidents.join(losses, ["user_id", "start"], "left").select(
         "user_id",
@@ -118,6 +119,7 @@ def card_testing_follow_up(
         "marker",
         episode.alias("episode"),
     )
+    cents, vast = split_cents(F.col("amount"))
     # Marker 0 sorts a transaction ahead of the markers of the same instant.
     spending = scores.where(~F.col(VELOCITY.flag)).select(
         "user_id",
@@ -126,9 +128,10 @@ def card_testing_follow_up(
         F.xxhash64("transaction_id").alias("tiebreak"),
         F.lit(1).alias("follow_up_count"),
         F.col("detected_fraud").cast("int").alias("follow_up_alerts"),
-        to_cents(F.col("amount")).alias("follow_up_amount"),
+        cents.alias("cents"),
+        vast.alias("vast"),
     )
-    totals = {name: F.zeroifnull(name) for name in ("follow_up_count", "follow_up_alerts", "follow_up_amount")}
+    totals = {name: F.zeroifnull(name) for name in ("follow_up_count", "follow_up_alerts", "cents", "vast")}
     timeline = running_totals(stack([spending, markers]), "user_id", ["moment", "marker", "tiebreak"], totals)
     sign = F.when(F.col("marker") == closes, 1).otherwise(-1)
     return (
@@ -136,5 +139,6 @@ def card_testing_follow_up(
         .groupBy("user_id", "episode")
         .agg(*(F.sum(sign * F.col(name)).alias(name) for name in totals))
         .select("user_id", "episode.*", *totals)
-        .withColumn("follow_up_amount", F.col("follow_up_amount") / CENTS_PER_UNIT)
+        .withColumn("follow_up_amount", (F.col("cents") + F.col("vast")) / CENTS_PER_UNIT)
+        .drop("cents", "vast")
     )

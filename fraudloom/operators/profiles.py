@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.config import DEFAULTS, Scoring
-from fraudloom.functions.exact import CENTS_PER_UNIT, Moments, nearest_cent, rounded_ratio, to_cents
+from fraudloom.functions.exact import (
+    CENTS_PER_UNIT,
+    WideMoments,
+    nearest_cent,
+    rounded_ratio,
+    split_cents,
+    sum_cents,
+    whole_cents,
+)
 from fraudloom.functions.geo import haversine_miles
 from fraudloom.functions.risk import risk_tier
 from fraudloom.operators.joins import join_lookup
@@ -26,7 +34,7 @@ def running_risk_profiles(
 ) -> DataFrame:
     """``user_risk_profiles`` with their ``RUNNING_TOTALS``, so that the result can be the ``so_far`` of more scores."""
     flag_counts = {archetype.count_column: F.count_if(archetype.flag) for archetype in ARCHETYPES}
-    running = F.sum(to_cents(F.col("amount"))), F.sum("risk_score"), F.count_if("detected_fraud")
+    running = sum_cents(whole_cents(F.col("amount"))), F.sum("risk_score"), F.count_if("detected_fraud")
     sums = {"total_transactions": F.count("*"), **flag_counts, **dict(zip(RUNNING_TOTALS, running, strict=True))}
     highest = "max_risk_score"
     totals = scores.groupBy("user_id").agg(F.max("risk_score"), *sums.values()).toDF("user_id", highest, *sums)
@@ -70,10 +78,12 @@ def profile_deviation(transactions: DataFrame, profiles: DataFrame) -> DataFrame
 def observed_spending(scores: DataFrame, min_payments: int = MIN_PAYMENTS) -> DataFrame:
     """Mean and deviation of the unflagged amounts of each user who has at least ``min_payments`` of them."""
     unflagged = scores.where(~F.col("detected_fraud"))
-    moments = Moments.from_columns()
+    parts = dict(zip(("_cents", "_vast"), split_cents(F.col("amount")), strict=True))
+    moments = WideMoments.from_columns("")
     return (
-        unflagged.groupBy("user_id")
-        .agg(*Moments.of(to_cents(F.col("amount"))).sums())
+        unflagged.withColumns(parts)
+        .groupBy("user_id")
+        .agg(*(F.zeroifnull(F.expr(total)).alias(name) for name, total in WideMoments.measures(*parts).items()))
         .where(moments.amounts >= min_payments)
         .select(
             "user_id",

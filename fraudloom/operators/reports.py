@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from fraudloom import schemas
 from fraudloom.functions.clock import MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_to, period_start
-from fraudloom.functions.exact import CENTS_PER_UNIT, WIDE_INTEGER, mean_money, rounded_ratio, sum_money, to_cents
+from fraudloom.functions.exact import (
+    CENTS_PER_UNIT,
+    WIDE_INTEGER,
+    mean_money,
+    rounded_ratio,
+    sum_cents,
+    sum_money,
+    whole_cents,
+)
 from fraudloom.functions.names import merchant_key
 from fraudloom.functions.risk import tier_rank
 from fraudloom.operators.distributions import histograms, measure
@@ -89,14 +97,14 @@ def merchant_risk(scores: DataFrame) -> DataFrame:
             F.count("*").alias("transactions"),
             F.count_if(alert).alias("alerts"),
             F.count_if(VELOCITY.flag).alias("velocity_alerts"),
-            F.sum(F.when(alert, to_cents(F.col("amount")))).alias("alert_cents"),
+            sum_cents(F.when(alert, whole_cents(F.col("amount")))).alias("alert_cents"),
         )
     )
     return per_user.groupBy("merchant").agg(
         *(F.sum(name).alias(name) for name in ("transactions", "alerts", "velocity_alerts")),
         F.count("*").alias("users"),
         F.count_if(F.col("alerts") > 0).alias("alerted_users"),
-        (F.zeroifnull(F.sum("alert_cents")) / CENTS_PER_UNIT).alias("alert_amount"),
+        (F.zeroifnull(sum_cents(F.col("alert_cents"))) / CENTS_PER_UNIT).alias("alert_amount"),
         (F.sum("alerts") / F.sum("transactions")).alias("alert_rate"),
     )
 
