@@ -12,8 +12,9 @@ band combines several anchors, so that one common line seldom makes two texts ca
 walks as well, so a shifted copy stays like its original at any length.
 
 Equal texts have equal fingerprints and are always found. Other pairs are found with a probability that falls as their
-edits lie closer together, however long they are, and none is reported wrongly. A null text counts as empty.
-No other column is read, whatever its name, and an empty table gives an empty result.
+edits lie closer together, however long they are, and none is reported wrongly. ``Embedding.finding`` raises that
+probability as far as certainty. A null text counts as empty. No other column is read, whatever its name, and an empty
+table gives an empty result.
 """
 
 from collections.abc import Iterator
@@ -45,6 +46,8 @@ _ANCHOR = 8
 _ANCHORED_SAMPLES = 2
 _ANCHORED_SPACING = 6
 _ANCHORED_AT_ONCE = 128
+# More bands of one anchor would propose nearly every pair anyway.
+_MOST_BANDS_PER_WALK = 64
 
 
 class Embedding(NamedTuple):
@@ -53,6 +56,25 @@ class Embedding(NamedTuple):
     seed: int = 0
     bands_per_walk: int = 16
     band_width: int = 12
+    anchors_per_band: int = 6
+
+    def finding(self, edit_share: float, recall: float = 0.95) -> "Embedding":
+        """This embedding with bands that reach that recall even where single characters are edited at random.
+
+        The default suits changed words and passages; this suits scanned or garbled text. Shorter bands also propose
+        more strangers. A recall of 1 leaves bands without any anchor, which all texts share, so a search is exact and
+        its work quadratic.
+        """
+        if recall >= 1:
+            return self._replace(anchors_per_band=0)
+        intact = (1 - edit_share) ** _ANCHOR
+        walked = _ANCHORED_SAMPLES * _ANCHORED_SPACING // 2 + 1
+        agreement = intact / (2 - intact) * (1 - edit_share) ** walked
+        anchors, bands = self.anchors_per_band, self.bands_per_walk
+        while (1 - agreement**anchors) ** (WALKS * bands) > 1 - recall:
+            widens = anchors == 1 and bands < _MOST_BANDS_PER_WALK
+            anchors, bands = (anchors, bands + 1) if widens else (anchors - 1, self.bands_per_walk)
+        return self._replace(anchors_per_band=anchors, bands_per_walk=bands)
 
     def fingerprint(self, text: Column) -> Column:
         """356 bytes for each whole text: its length, the samples of each walk, and a digest of each anchored one."""
@@ -98,7 +120,7 @@ class Embedding(NamedTuple):
 
     def _anchored_keys(self, texts: list[str]) -> list[np.ndarray]:
         """A band hashes some anchors and the samples of the walks that restart behind them."""
-        shape = WALKS * self.bands_per_walk, -(-self.band_width // _ANCHORED_SAMPLES)
+        shape = WALKS * self.bands_per_walk, self.anchors_per_band
         marks, factors = np.random.default_rng([self.seed, 2]).integers(2**64, size=(2, *shape), dtype=np.uint64)
         keys = []
         for digests in _anchored_walks(texts, marks, self.seed):

@@ -16,6 +16,7 @@ from fraudloom.llm import (
     toxicity,
     whitening,
 )
+from fraudloom.llm.edit_classes import edit_duplicate_classes
 from fraudloom.llm.random_fields import Field
 from fraudloom.llm.resharding import ShardedTable
 from fraudloom.llm.spans import span_report
@@ -68,6 +69,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def edit_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the smallest id among the texts that verified small edit distances link it to, directly or not."""
+    return edit_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words a mix as large as the corpus takes from it, beside its source's target."""
     return corpus_mix(read_table(spark, data_dir, "documents")).usage

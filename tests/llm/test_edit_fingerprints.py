@@ -1,3 +1,4 @@
+import re
 from itertools import combinations
 from random import Random
 
@@ -171,5 +172,31 @@ def test_sliced_neighbourhoods_give_the_classes_of_all_verified_candidates(skewe
     assert in_id_order(classes, "class_id") == expected.tolist()
 
 
+@pytest.mark.parametrize("share", [0.02, 0.05, 0.1, 0.2])
+def test_bands_chosen_for_scattered_edits_find_nine_in_ten_copies_of_any_length(spark, share):
+    random, embedding = Random(7), Embedding().finding(share)
+    originals = [prose(n, 120)[:length] for n, length in enumerate([400, 2000, 8000] * 50)]
+    pairs = [(text, edited(text, int(share * len(text)), random)) for text in originals]
+    bands = (embedding.anchored_bands(F.col(name)) for name in ("one", "other"))
+    found = spark.createDataFrame(pairs, "one string, other string").where(F.arrays_overlap(*bands))
+    assert embedding.anchors_per_band > 0 and found.count() >= 0.9 * len(pairs)
+
+
+def test_the_exact_search_gives_the_classes_of_all_pairs(spark):
+    originals = [prose(n)[:200] for n in range(8)]
+    # Deliberately corrupted at even steps, so that no anchor survives.
+    garbled = [re.sub(f"(?s)(.{{{step}}}).", r"\1#", text) for text in originals for step in (3, 5)]
+    corpus = documents(spark, [*originals, *garbled, *ODD_TEXTS]).fillna({"text": ""})
+    pairs = [(*one, *other) for one, other in combinations(records(corpus, "doc_id", "text"), 2)]
+    measured = spark.createDataFrame(pairs, "a long, one string, b long, other string")
+    close = measured.where("levenshtein(one, other) <= 0.2 * greatest(length(one), length(other))")
+    expected = np.arange(corpus.count())
+    for pair in map(list, records(close, "a", "b")):
+        expected[expected == expected[pair].max()] = expected[pair].min()
+    assert expected[9:24:2].tolist() == list(range(8))
+    classes = edit_duplicate_classes(corpus, Embedding().finding(0.2, recall=1), slice_bytes=12_000)
+    assert in_id_order(classes, "class_id") == expected.tolist()
+
+
 def test_no_documents_have_no_classes(spark):
     assert edit_duplicate_classes(documents(spark, [])).isEmpty()
