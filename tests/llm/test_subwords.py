@@ -1,3 +1,4 @@
+import hashlib
 import os
 from pathlib import Path
 from random import Random
@@ -9,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 
 from fraudloom.llm import queries, subwords
 from tests.compare import records
-from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, document_table, documents, in_id_order, prose, store, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +93,14 @@ def test_ids_that_stand_for_nothing_are_skipped(spark, vocabulary, library):
 @pytest.mark.parametrize("texts", [[], [None], [""]])
 def test_a_corpus_without_characters_has_no_tokens(spark, texts):
     assert records(queries.encoded_documents(documents(spark, texts)), "n_tokens") == [(0,)] * len(texts)
+
+
+@pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, prose(0, 500)]], ids=len)
+def test_every_stored_row_is_encoded_and_decodes_to_its_text(spark, tmp_path, texts):
+    rows = [(doc_id or None, text, None) for doc_id, text in enumerate(texts)] * 2
+    encoded = queries.subword_encodings(spark, store(tmp_path, "documents", document_table(rows))).collect()
+    assert len(encoded) == len(rows)
+    for row in encoded:
+        text = texts[row.doc_id or 0]
+        assert row.round_trip and row.n_tokens == len(row.token_ids or ())
+        assert row.decoded_sha256 == (None if text is None else hashlib.sha256(text.encode()).hexdigest())
