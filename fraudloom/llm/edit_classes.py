@@ -118,9 +118,10 @@ class _Search(NamedTuple):
     def _verified_forest(self, tiles: pa.Table) -> pa.Table:
         forest, texts = Forest(tiles["root"].to_numpy()), EditDistances(tiles["text"].to_pylist())
         band_keys = self.embedding.band_keys(tiles["text"], tiles["fingerprint"], self.max_edit_share)
-        for ones, others in _unconnected_candidates(tiles, band_keys, forest):
-            close = texts.within_share(ones, others, self.max_edit_share) != BEYOND
-            forest.unite(forest.nodes[ones[close]], forest.nodes[others[close]])
+        for batch in _unconnected_candidates(tiles, band_keys, forest):
+            for ones, others in _in_waves(batch, forest):
+                close = texts.within_share(ones, others, self.max_edit_share) != BEYOND
+                forest.unite(forest.nodes[ones[close]], forest.nodes[others[close]])
         return forest.links("node", "component")
 
 
@@ -163,3 +164,16 @@ def _unconnected_candidates(tiles: pa.Table, band_keys: list[np.ndarray], forest
         if waiting >= _PAIRS_AT_ONCE or row == len(tile) - 1:
             yield np.hstack(batch)
             batch, waiting = [], 0
+
+
+def _in_waves(pairs: np.ndarray, forest: Forest) -> Iterator[np.ndarray]:
+    """One pair for each second row, and then ever more of those that are still apart, until none is left.
+
+    The first wave already connects a group of near copies, so its other pairs need no verification.
+    """
+    pairs, width = pairs[:, np.argsort(pairs[1], kind="stable")], 1
+    while pairs.size:
+        is_due = np.arange(pairs.shape[1]) - np.searchsorted(pairs[1], pairs[1]) < width
+        yield pairs[:, is_due]
+        roots = forest.roots[forest.nodes[pairs]]
+        pairs, width = pairs[:, ~is_due & (roots[0] != roots[1])], 2 * width

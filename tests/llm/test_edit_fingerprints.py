@@ -198,5 +198,18 @@ def test_the_exact_search_gives_the_classes_of_all_pairs(spark):
     assert in_id_order(classes, "class_id") == expected.tolist()
 
 
+def test_a_group_of_near_copies_costs_one_verification_a_text(spark, monkeypatch):
+    random, text, verified = Random(8), prose(0, 20), spark.sparkContext.accumulator(0)
+    within_share = EditDistances.within_share
+
+    def counted(self, ones, others, max_edit_share):
+        verified.add(len(ones))
+        return within_share(self, ones, others, max_edit_share)
+
+    monkeypatch.setattr(EditDistances, "within_share", counted)
+    classes = edit_duplicate_classes(documents(spark, [edited(text, 2, random) for _ in range(40)]))
+    assert set(in_id_order(classes, "class_id")) == {0} and verified.value == 39
+
+
 def test_no_documents_have_no_classes(spark):
     assert edit_duplicate_classes(documents(spark, [])).isEmpty()
