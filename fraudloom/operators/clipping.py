@@ -3,28 +3,33 @@
 What remains of a user's amounts is always an interval, so a pass only has to narrow two bounds. Equal amounts are
 counted first. An ordinary user then runs all passes inside one expression. A user with thousands of distinct amounts
 never sits in one row or task: each of their passes is a distributed aggregation.
+
+A pass is exact unless it meets an absurd amount. It then works in floating point, and later ones are exact again once
+that amount is gone.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.functions.exact import CENTS_PER_UNIT, WIDE_INTEGER, Moments, to_cents
+from fraudloom.functions.exact import CENTS_PER_UNIT, LARGEST_AMOUNT, WIDE_INTEGER, Moments, WideMoments, whole_cents
 from fraudloom.operators.joins import join_lookup
 from fraudloom.scratch import Scratch, keep
 
 MAX_AMOUNTS_IN_ONE_ROW = 4096
 
 _IDENTITY = ("user_id", "value")
-# After a pass: the moments of the amounts that it kept, and the bounds that they set for the next pass.
-_MOMENTS_TYPE = f"struct<amounts:bigint,cents:bigint,squares:{WIDE_INTEGER}>"
-_STATE_TYPE = f"struct<kept:{_MOMENTS_TYPE},low:bigint,high:bigint,removed:bigint,rounds:int,settled:boolean>"
+# After a pass: the sums over the amounts that it kept, and the bounds that they set for the next pass.
+_SUMS_TYPE = f"struct<amounts:bigint,cents:{WIDE_INTEGER},squares:{WIDE_INTEGER},vast_cents:double,vast_squares:double>"
+_STATE_TYPE = f"struct<kept:{_SUMS_TYPE},low:double,high:double,removed:bigint,rounds:int,settled:boolean>"
+# In floating point, bounds are this much wider, so that rounding removes no amount that lies exactly on one.
+_SLACK = 1 + 1e-9
 
 
 def clipped_spending_baselines(transactions: DataFrame, max_z: float = 3.0) -> DataFrame:
     """Per user, the mean and deviation left after repeatedly dropping amounts over ``max_z`` deviations away."""
     if max_z < 1:
         raise ValueError("max_z must be at least 1, or a pass could remove every amount")
-    priced = transactions.select("user_id", to_cents(F.col("amount")).alias("value")).dropna(subset="value")
+    priced = transactions.select("user_id", whole_cents(F.col("amount")).alias("value")).dropna(subset="value")
     amounts = keep(priced.groupBy("user_id", "value").agg(F.count("*").alias("copies")))
     sizes = amounts.groupBy("user_id").agg(F.count("*").alias("distinct_amounts"))
     large_users = keep(sizes.where(F.col("distinct_amounts") > MAX_AMOUNTS_IN_ONE_ROW))
@@ -34,7 +39,7 @@ def clipped_spending_baselines(transactions: DataFrame, max_z: float = 3.0) -> D
         sized = join_lookup(amounts, large_users, "user_id", _IDENTITY, "left")
         is_large = F.col("distinct_amounts").isNotNull()
         states = _clip_in_place(sized.where(~is_large), max_z).union(_clip_by_aggregation(sized.where(is_large), max_z))
-    kept = Moments.from_columns("state.kept.")
+    kept = _moments(F.col("state.kept"))
     return states.select(
         "user_id",
         kept.amounts.alias("kept_count"),
@@ -48,10 +53,10 @@ def clipped_spending_baselines(transactions: DataFrame, max_z: float = 3.0) -> D
 def _clip_in_place(amounts: DataFrame, max_z: float) -> DataFrame:
     def one_pass(state: Column, _: Column) -> Column:
         def add(total: Column, item: Column) -> Column:
-            sums = (total[name] + value for name, value in _moments(item["value"], item["copies"])._asdict().items())
-            return F.when(_in_bounds(item["value"], state), F.struct(*sums).cast(_MOMENTS_TYPE)).otherwise(total)
+            sums = (total[name] + value for name, value in _terms(item["value"], item["copies"]).items())
+            return F.when(_in_bounds(item["value"], state), F.struct(*sums).cast(_SUMS_TYPE)).otherwise(total)
 
-        nothing = F.expr("struct(0, 0, 0)").cast(_MOMENTS_TYPE)
+        nothing = F.expr("struct(0, 0, 0, 0, 0)").cast(_SUMS_TYPE)
         after = F.aggregate("items", nothing, add, lambda kept: _advance(state, kept, max_z))
         return F.when(state["settled"], state).otherwise(after)
 
@@ -64,7 +69,7 @@ def _clip_by_aggregation(amounts: DataFrame, max_z: float) -> DataFrame:
     with Scratch(amounts.sparkSession) as scratch:
         amounts = scratch.keep(amounts)
         states = scratch.keep(amounts.select("user_id").distinct().withColumn("state", _initial_state()))
-        kept = F.struct(*_moments(F.col("value"), F.col("copies")).sums())
+        kept = F.struct(*map(F.sum, _terms(F.col("value"), F.col("copies")).values())).cast(_SUMS_TYPE)
         while not (unsettled := states.where(~F.col("state.settled"))).isEmpty():
             advanced = (
                 join_lookup(amounts, unsettled, "user_id", _IDENTITY, "inner")
@@ -78,19 +83,23 @@ def _clip_by_aggregation(amounts: DataFrame, max_z: float) -> DataFrame:
 
 
 def _initial_state() -> Column:
-    return F.expr("struct(NULL, NULL, NULL, 0, 0, false)").cast(_STATE_TYPE)
+    return F.expr("struct(NULL, double('-inf'), double('inf'), 0, 0, false)").cast(_STATE_TYPE)
 
 
 def _advance(state: Column, kept: Column, max_z: float) -> Column:
-    """The state after a pass that found the moments ``kept`` within the state's bounds."""
-    moments = Moments(*(kept[name] for name in Moments._fields))
-    dropped = state["kept"]["amounts"] - moments.amounts
+    """The state after a pass that found the sums ``kept`` within the state's bounds."""
+    moments = _moments(kept)
+    exact, dropped = moments.exact, state["kept"]["amounts"] - moments.amounts
     # In whole numbers, an amount stays if it times the count is within this reach of the sum.
-    reach = F.floor(max_z * moments.scaled_deviation()).cast(WIDE_INTEGER)
+    scaled = max_z * exact.scaled_deviation()
+    reach = (scaled - scaled % 1).cast(WIDE_INTEGER)
+    rough_reach = F.nullifzero(max_z * _SLACK * moments.deviation_cents())
+    low = F.coalesce(-_floor_divide(reach - exact.cents, exact.amounts), moments.mean_cents() - rough_reach)
+    high = F.coalesce(_floor_divide(reach + exact.cents, exact.amounts), moments.mean_cents() + rough_reach)
     return F.struct(
         kept,
-        F.greatest(state["low"], -_floor_divide(reach - moments.cents, moments.amounts)),
-        F.least(state["high"], _floor_divide(reach + moments.cents, moments.amounts)),
+        F.greatest(state["low"], low),
+        F.least(state["high"], high),
         state["removed"] + F.zeroifnull(dropped),
         state["rounds"] + F.when(dropped > 0, 1).otherwise(0),
         dropped.eqNullSafe(0),
@@ -98,12 +107,28 @@ def _advance(state: Column, kept: Column, max_z: float) -> Column:
 
 
 def _in_bounds(value: Column, state: Column) -> Column:
-    return state["kept"].isNull() | value.between(state["low"], state["high"])
+    return value.between(state["low"], state["high"])
 
 
 def _floor_divide(dividend: Column, divisor: Column) -> Column:
-    return ((dividend - F.pmod(dividend, divisor)) / divisor).cast("long")
-
-
-def _moments(value: Column, copies: Column) -> Moments:
-    return Moments(copies, value * copies, (value * copies).cast(WIDE_INTEGER) * value)
+    return ((dividend - F.pmod(dividend, divisor)) / divisor).cast("double")
+
+
+def _terms(value: Column, copies: Column) -> dict[str, Column]:
+    """What the copies of one amount in cents add to each of the sums."""
+    is_vast = F.abs(value) > LARGEST_AMOUNT * CENTS_PER_UNIT
+    cents, vast = F.when(is_vast, 0).otherwise(value).cast("long"), F.when(is_vast, value).otherwise(0)
+    total = cents.cast(WIDE_INTEGER) * copies
+    return {
+        "amounts": copies,
+        "cents": total,
+        "squares": total * cents,
+        "vast_cents": vast * copies,
+        "vast_squares": vast * vast * copies,
+    }
+
+
+def _moments(sums: Column) -> WideMoments:
+    cents = F.when(sums["vast_squares"] == 0, sums["cents"].try_cast("long"))
+    rough = (sums[name].cast("double") + sums[f"vast_{name}"] for name in ("cents", "squares"))
+    return WideMoments(Moments(sums["amounts"], cents, sums["squares"]), *rough)

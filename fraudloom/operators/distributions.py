@@ -10,6 +10,9 @@ from fraudloom.operators.relational import stack
 from fraudloom.operators.skew import running_totals
 from fraudloom.scratch import keep
 
+# Up to this many units, a value is binned as a whole number.
+_LARGEST_EXACT = 1e29
+
 
 def order_statistics(
     rows: DataFrame, key: str, value: str, ranks: Mapping[str, Callable[[Column], Column]]
@@ -30,29 +33,40 @@ def measure(rows: DataFrame, column: str, digits: int, bins: int) -> DataFrame:
     """A column's non-null values, rounded to ``digits`` decimals, as input to ``histograms``."""
     if bins < 1:
         raise ValueError("a histogram needs at least one bin")
-    units = (F.col(column).cast(f"decimal(30,{digits})") * 10**digits).cast(WIDE_INTEGER)
-    return rows.where(F.col(column).isNotNull()).select(
+    value = F.col(column)
+    is_vast = F.abs(value.cast("double")) > _LARGEST_EXACT / 10**digits
+    return rows.where(value.isNotNull()).select(
         F.lit(column).alias("measure"),
         F.lit(bins).alias("bins"),
         F.lit(10**digits).cast("long").alias("scale"),
-        units.alias("units"),
+        F.when(~is_vast, value.cast(f"decimal(30,{digits})") * 10**digits).cast(WIDE_INTEGER).alias("units"),
+        F.when(is_vast, value.cast("double")).alias("vast"),
     )
 
 
 def histograms(*measures: DataFrame) -> DataFrame:
     """Counts in equal-width bins from each measure's least to its greatest value; empty bins have no row.
 
-    Bins are found in whole-number arithmetic, so a value on an edge always opens the next bin.
+    Bins are found in whole-number arithmetic, so a value on an edge always opens the next bin. Only a measure with a
+    value of thirty digits or more is binned in floating point.
     """
-    counts = keep(stack(measures).groupBy("measure", "bins", "scale", "units").count())
+    counts = keep(stack(measures).groupBy("measure", "bins", "scale", "units", "vast").count())
+    value = F.coalesce("vast", F.col("units").cast("double") / F.col("scale"))
     one_range_per_measure = counts.groupBy("measure").agg(
-        F.min("units").alias("low"), (F.max("units") - F.min("units")).alias("span")
+        F.min("units").alias("low"),
+        F.when(F.count("vast") == 0, F.max("units") - F.min("units")).alias("span"),
+        F.min(value).alias("least"),
+        F.max(value).alias("greatest"),
     )
-    bin_number = F.expr("IF(span = 0, 1, least(bins, 1 + bins * (units - low) div span))").cast("int")
+    least, greatest, bins = F.col("least"), F.col("greatest"), F.col("bins")
+    exact_bins_below = F.expr("IF(span = 0, 0, bins * (units - low) div span)")
+    rough_bins_below = F.floor(bins * F.try_divide(value / 2 - least / 2, greatest / 2 - least / 2))
+    bin_number = F.least(bins, 1 + F.coalesce(exact_bins_below, rough_bins_below, F.lit(0))).cast("int")
 
     def edge(bins_before: Column) -> Column:
-        units_times_bins = F.col("low") * F.col("bins") + F.col("span") * bins_before
-        return units_times_bins.cast("double") / (F.col("bins") * F.col("scale"))
+        units_times_bins, share = F.col("low") * bins + F.col("span") * bins_before, bins_before / bins
+        rough = least * (1 - share) + greatest * share
+        return F.coalesce(units_times_bins.cast("double") / (bins * F.col("scale")), rough)
 
     return (
         counts.join(F.broadcast(one_range_per_measure), "measure")

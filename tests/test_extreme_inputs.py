@@ -1,14 +1,16 @@
 """Rows that a faulty terminal might send: absurd amounts, and crowds of payments at one instant."""
 
 import math
+import statistics
+from fractions import Fraction
 
 import pytest
 
-from fraudloom.operators import diagnostics
+from fraudloom.operators import clipping, diagnostics, distributions
 from fraudloom.queries import detection
 from fraudloom.queries.registry import QUERIES
-from tests.builders import DAY, HOUR, burst, deliver, payment
-from tests.compare import assert_matches_sql
+from tests.builders import DAY, HOUR, burst, deliver, payment, transactions
+from tests.compare import assert_matches_sql, records
 from tests.sessions import computed_side_by_side
 
 ABSURD = 1e17
@@ -58,6 +60,46 @@ def test_an_absurd_amount_stops_no_job(results, name):
     assert results(name=name).num_rows > 0
 
 
+def clipped_in_fractions(amounts: list[float]) -> tuple:
+    kept, rounds = [Fraction(str(amount)) for amount in amounts], 0
+    while True:
+        mean, variance = statistics.mean(kept), statistics.pvariance(kept)
+        staying = [amount for amount in kept if (amount - mean) ** 2 <= 9 * variance]
+        if staying == kept:
+            return len(kept), len(amounts) - len(kept), rounds, float(mean), math.sqrt(variance)
+        kept, rounds = staying, rounds + 1
+
+
+@pytest.mark.parametrize("amounts_in_one_row", [clipping.MAX_AMOUNTS_IN_ONE_ROW, 0])
+def test_absurd_amounts_are_clipped_like_any_others(spark, monkeypatch, amounts_in_one_row):
+    monkeypatch.setattr(clipping, "MAX_AMOUNTS_IN_ONE_ROW", amounts_in_one_row)
+    spending = {
+        "nested": [*[10.01, 10.02] * 10, 900.0, -ABSURD, 1e40],
+        "exactly on the limit": [*[0.0] * 9, ABSURD],
+        "always the same": [ABSURD / 3] * 7,
+        "sum beyond 64 bits": [*[1e13, 9e12] * 5000, 1.0],
+    }
+    payments = [payment("", user_id=user, amount=amount) for user, own in spending.items() for amount in own]
+    baselines = records(clipping.clipped_spending_baselines(transactions(spark, payments)))
+    assert {user: rest for user, *rest in baselines} == {
+        user: pytest.approx(clipped_in_fractions(own), rel=1e-9) for user, own in spending.items()
+    }
+
+
+@pytest.mark.parametrize(
+    ("values", "expected"),
+    [
+        ([0.0, 5.0, 3e40, 4e40], [(1, 0.0, 2e40, 2), (2, 2e40, 4e40, 2)]),
+        ([-1.5e308, 1.0, 1.5e308], [(1, -1.5e308, 0.0, 1), (2, 0.0, 1.5e308, 2)]),
+        ([1e40, 1e40], [(1, 1e40, 1e40, 2)]),
+    ],
+)
+def test_a_histogram_takes_values_of_any_size(spark, values, expected):
+    rows = spark.createDataFrame([(value,) for value in values], "amount double")
+    bins = distributions.histograms(distributions.measure(rows, "amount", digits=2, bins=2))
+    assert sorted(records(bins.drop("measure"))) == expected
+
+
 def test_a_crowded_instant_is_compared_slice_by_slice(skewed_spark, tmp_path, monkeypatch):
     monkeypatch.setattr(diagnostics, "POSITIONS_PER_SLICE", 16)
     # A slanted ellipse whose length just exceeds the limit, so that its box decides nothing.
