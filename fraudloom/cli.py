@@ -17,6 +17,7 @@ from fraudloom.plans import upkeep
 from fraudloom.plans.audit import audit
 from fraudloom.plans.backfill import DailyScores
 from fraudloom.plans.documentation import write_catalog
+from fraudloom.plans.incremental import ChangedRulesError
 from fraudloom.plans.reporting import REPORTS, report
 from fraudloom.plans.warehouse import Warehouse
 from fraudloom.queries.registry import QUERIES
@@ -33,10 +34,13 @@ _OPTION_TYPES = {
     float: float,
     bool: lambda text: {"true": True, "false": False}[text.lower()],
     date: date.fromisoformat,
+    date | None: date.fromisoformat,
     Sequence[date]: lambda text: [date.fromisoformat(day) for day in text.split(",")],
     RiskConfig: RiskConfig.from_toml,
 }
 
+_USER_ERRORS = (catalog.NotAQueryError, ChangedRulesError, MissingColumnsError, TableNotFoundError, FileExistsError)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command given in ``argv``, by default on the command line."""
@@ -48,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         result = args.handler(build_session(), args)
-    except (catalog.NotAQueryError, MissingColumnsError, TableNotFoundError, FileExistsError) as error:
+    except _USER_ERRORS as error:
         raise SystemExit(str(error)) from error
     if args.save:
         result.write.parquet(args.save)
@@ -79,7 +83,8 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer a read-only query over the staging views and whichever tables are stored."""
-    present = Warehouse(spark, args.warehouse).publish()
+    warehouse = Warehouse(spark, args.warehouse)
+    present = catalog.publish_only(spark, warehouse.tables() | warehouse.records())
     try:
         return catalog.run_read_only(spark, args.statement)
     except AnalysisException as error:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tomllib
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import timedelta
 from pathlib import Path
 
@@ -100,6 +100,12 @@ class RiskConfig:
         """How far back the widest detector window looks."""
         return max(self.velocity.window, self.drift.baseline)
 
+    @property
+    def rules(self) -> dict[str, float]:
+        """The settings that decide flags and evidence, under names such as ``travel.max_mph``."""
+        sections = {section: values for section, values in asdict(self).items() if section != "scoring"}
+        return {f"{section}.{name}": value for section, values in sections.items() for name, value in values.items()}
+
     @classmethod
     def from_toml(cls, path: str | Path) -> RiskConfig:
         """Read settings from a file with one section per field; whatever it leaves out keeps its default."""

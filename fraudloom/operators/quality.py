@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.operators.relational import stack
@@ -83,6 +83,18 @@ def quality_report(
     return stack(results).withColumn("passed", F.col("failures") == 0)
 
 
+def quality_failures(
+    tables: Mapping[str, DataFrame], expectations: Mapping[str, Expectations] = WAREHOUSE_EXPECTATIONS
+) -> DataFrame:
+    """What lies behind each failed check: every ``row_key`` with its ``bad_value`` and its number of such records.
+
+    A row's key is its table's first column. A repeated value is listed once, under the least key that has it. All
+    checks of single rows share one scan of their table, which passes on only the failures.
+    """
+    findings = {name: _failures(tables[name], expected) for name, expected in expectations.items()}
+    return per_table({name: stack(parts) for name, parts in findings.items() if parts})
+
+
 def null_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's number of null rows, as ``failures``."""
     counts = table.agg(*(F.count_if(F.col(column).isNull()).alias(column) for column in columns))
@@ -105,6 +117,31 @@ def per_table(findings: Mapping[str, DataFrame]) -> DataFrame:
     return stack(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in findings.items())
 
 
+def _failures(table: DataFrame, expected: Expectations) -> list[DataFrame]:
+    key, records = F.col(table.columns[0]).cast("string"), F.count("*").alias("n_records")
+
+    def failure(column: str, check: str, row_key: Column) -> Column:
+        names = F.lit(column).alias("column_name"), F.lit(check).alias("check_name")
+        return F.struct(*names, row_key.alias("row_key"), F.col(column).cast("string").alias("bad_value"))
+
+    of_rows = [F.when(F.col(column).isNull(), failure(column, "not_null", key)) for column in expected.not_null]
+    of_rows += [
+        F.when(~F.col(column).isin(*accepted), failure(column, "accepted_values", key))
+        for column, accepted in expected.accepted_values.items()
+    ]
+    parts = [
+        table.dropna(subset=column)
+        .groupBy(column)
+        .agg(failure(column, "unique", F.min(key)).alias("failure"), records)
+        .where(F.col("n_records") > 1)
+        for column in expected.unique
+    ]
+    if of_rows:
+        failed = table.select(F.explode(F.array_compact(F.array(*of_rows))).alias("failure"))
+        parts.append(failed.groupBy("failure").agg(records))
+    return [part.select("failure.*", "n_records") for part in parts]
+
+
 def _value_counts(rows: DataFrame, column: str, value_name: str) -> DataFrame:
     counts = rows.groupBy(F.col(column).alias(value_name)).agg(F.count("*").alias("n_records"))
     return counts.select(F.lit(column).alias("column_name"), "*")

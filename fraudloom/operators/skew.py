@@ -133,6 +133,37 @@ def running_totals(rows: DataFrame, key: str, order: Sequence[str], values: Mapp
     )
 
 
+def with_neighbours(rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add the structs ``previous`` and ``next``: the ``order`` and ``columns`` of the key's adjacent rows, or null.
+
+    ``order`` must tell the rows of a key apart. ``rows`` is read more than once, so it should be stored or cheap.
+    """
+    position, own = F.struct(key, *order), F.struct(*order, *columns)
+
+    def adjacent(last: Column, first: Column, window: WindowSpec) -> dict[str, Column]:
+        return {"previous": F.lag(last).over(window), "next": F.lead(first).over(window)}
+
+    segments = plan_segments(rows, key, [position], order)
+    if segments is None:
+        return rows.withColumns(adjacent(own, own, Window.partitionBy(key).orderBy(*order)))
+
+    placed = rows.withColumn(SEGMENT, F.zeroifnull(segments.locate([position])[0]))
+    carried = (
+        segments.hot_rows(placed)
+        .groupBy(key, SEGMENT)
+        .agg(F.max(own).alias("_last"), F.min(own).alias("_first"))
+        .withColumns(adjacent(F.col("_last"), F.col("_first"), Window.partitionBy(key).orderBy(SEGMENT)))
+        .select(key, SEGMENT, F.struct("previous", "next").alias("_carried"))
+    )
+    within = adjacent(own, own, Window.partitionBy(key, SEGMENT).orderBy(*order))
+    return (
+        placed.withColumns(within)
+        .join(F.broadcast(carried), [key, SEGMENT], "left")
+        .withColumns({side: F.coalesce(side, F.col("_carried")[side]) for side in within})
+        .drop(SEGMENT, "_carried")
+    )
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of every key.
 

@@ -33,6 +33,10 @@ class Run(NamedTuple):
 FIRST_RUN = Run(other_copy(None), 1, None)
 
 
+class ChangedRulesError(ValueError):
+    """A run would add to findings that were made under other detector rules."""
+
+
 class DetectorTables:
     """The stored findings of the three detectors. Their tables are columns of the same files, so nothing joins them.
 
@@ -69,6 +73,13 @@ class DetectorTables:
             return Run(other_copy(last.copy), 1, None)
         return last._replace(number=last.number + 1)
 
+    def check_rules(self, run: Run, config: RiskConfig) -> None:
+        """Refuse a run that would mix two rules in one table, or need more history than the former ones kept."""
+        stored = self._log.latest().get("rules", {}) if run.number > 1 else {}
+        changes = [f"{name} was {value}" for name, value in stored.items() if value != config.rules[name]]
+        if changes:
+            raise ChangedRulesError(f"in {self.root}, {', '.join(changes)}; other detector rules need a full refresh")
+
     def load(
         self,
         transactions: DataFrame,
@@ -83,6 +94,7 @@ class DetectorTables:
         stored; without, every user starts afresh.
         """
         run = self.next_run(full_refresh)
+        self.check_rules(run, config)
         if run.copy != self.last_run().copy:
             self._log.append(self._log.latest() | {"refreshing": True})
         history = []
@@ -96,7 +108,7 @@ class DetectorTables:
         store = BatchTable.append if run.number > 1 else BatchTable.replace
         signals = store(self._signals(run), judged.where("is_new").drop("is_new"), run.number)
         mark = self._hand_over(stack([signals.select(*_HISTORY_COLUMNS), *history]), run, config)
-        self._log.append(run._asdict() | {"mark": mark and mark.isoformat()})
+        self._log.append(run._asdict() | {"mark": mark and mark.isoformat(), "rules": config.rules})
 
     def _signals(self, run: Run) -> BatchTable:
         return BatchTable(self.spark, filesystem.join(self.root, run.copy, "signals"))

@@ -16,11 +16,13 @@ from fraudloom.operators.relational import empty, side_by_side, stack
 from fraudloom.plans.gold import ALERTS, CALIBRATION, EVALUATION, FROM_SCORES, GOLD_TABLES, SCORES, USERS, GoldTables
 from fraudloom.plans.incremental import TABLE_NAMES, DetectorTables, Run
 from fraudloom.plans.intake import Deliveries
+from fraudloom.plans.upserts import CaseTable, LabelTable, ProfileTable
 from fraudloom.scratch import keep
 from fraudloom.session import run_together
 from fraudloom.sources import catalog
 from fraudloom.sources.exports import export_tables
 from fraudloom.sources.inputs import Input, MissingColumnsError
+from fraudloom.sources.keyed import KeyedTable
 from fraudloom.sources.tables import Journal, TableNotFoundError, read_table, replace_table
 from fraudloom.vocabulary import CRITICAL, FLAGS, HIGH, OVERALL
 
@@ -50,6 +52,7 @@ class Warehouse:
         self.export_dir = filesystem.join(root, "export")
         self.detectors = DetectorTables(spark, filesystem.join(root, "silver"))
         self.gold_tables = GoldTables(spark, filesystem.join(root, "gold"))
+        self._quality_path = filesystem.join(root, "quality_report")
         self._input_paths = Journal(spark, filesystem.join(root, "inputs"))
 
     def run(
@@ -104,7 +107,7 @@ class Warehouse:
         """Bring the detector and gold tables up to date, and publish and return all tables by name.
 
         Only the files that earlier runs have not seen are validated and judged. Only their rows are scored, too, unless
-        the weights or cutoffs have changed.
+        the weights or cutoffs have changed. Changed detector rules are refused without ``full_refresh``.
         """
         self._load(transactions_path, profiles_path, config, full_refresh)
         return self.publish()
@@ -135,6 +138,24 @@ class Warehouse:
         """Whichever tables are stored, and the staging views of the recorded inputs that can still be read."""
         return _staged(self._read_inputs(self._input_paths.latest())) | self._stored_tables()
 
+    def records(self) -> dict[str, DataFrame]:
+        """Whichever of ``catalog.RECORD_NAMES`` the folder holds. An upserted table shows its current rows."""
+        cases, labels = CaseTable(self.spark, self.root), LabelTable(self.spark, self.root)
+        upserted = {
+            "triage_cases": cases.cases,
+            "rejected_decisions": cases.rejected,
+            "transaction_labels": labels.labels,
+            "unmatched_reports": labels.unmatched,
+            "spending_profiles": ProfileTable(self.spark, self.root).profiles,
+        }
+        as_written = {name: KeyedTable.at(self.spark, table.path) for name, table in upserted.items()}
+        records = {name: table.read() for name, table in as_written.items() if table}
+        if self._input_paths.latest():
+            records["quarantined_deliveries"] = self.deliveries().quarantined()
+        if filesystem.is_complete(self.spark, self._quality_path):
+            records["quality_report"] = read_table(self.spark, self._quality_path)
+        return records
+
     def completed_tables(self, transactions_path: str, profiles_path: str) -> dict[str, DataFrame]:
         """``tables``, and in place of each absent one a view that derives it from the stored scores. Changes none.
 
@@ -165,12 +186,15 @@ class Warehouse:
 
     def check(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """Run all checks on the built tables, store the report, and warn of each check that failed."""
-        checked = {name: self._among(tables, name) for name in quality.WAREHOUSE_EXPECTATIONS}
-        report = replace_table(quality.quality_report(checked), filesystem.join(self.root, "quality_report"))
+        report = replace_table(quality.quality_report(self._checked(tables)), self._quality_path)
         for table, column, check, failures, _ in report.where(~F.col("passed")).collect():
             log.warning("check %s failed on %s.%s: %d failures", check, table, column, failures)
         return report
 
+    def trace_failures(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """The keys of the rows behind the failures that ``check`` counts. Nothing is written."""
+        return quality.quality_failures(self._checked(tables))
+
     def export(
         self, export_dir: str, stop_on_error: bool = True, tables: Mapping[str, DataFrame] | None = None
     ) -> DataFrame:
@@ -185,6 +209,7 @@ class Warehouse:
         raw = Input(self.spark, filesystem.qualified(self.spark, transactions_path), schemas.RAW_TRANSACTIONS)
         stated = Input(self.spark, filesystem.qualified(self.spark, profiles_path), schemas.USER_PROFILES)
         homes, gold, run = stated.read(), self.gold_tables, self.detectors.next_run(full_refresh)
+        self.detectors.check_rules(run, config)
         if run.number == 1:
             gold.detach()
         if (arrivals := self.deliveries(run).take_in(raw)) is not None:
@@ -227,6 +252,9 @@ class Warehouse:
                 log.warning("%s cannot be read, so its staging view is absent: %s", path, error)
         return inputs
 
+    def _checked(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        return {name: self._among(tables, name) for name in quality.WAREHOUSE_EXPECTATIONS}
+
     def _among(self, tables: Mapping[str, DataFrame], name: str) -> DataFrame:
         if name not in tables:
             raise TableNotFoundError(f"{self.root} holds no table {name}, nor all that it is derived from")

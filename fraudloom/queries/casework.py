@@ -1,9 +1,12 @@
 """What analysts work from, and what came of their work."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudloom import filesystem, schemas
 from fraudloom.operators import backlog, compromise, detectors, incidents, monitoring, rings, scoring, triage
+from fraudloom.operators.case_history import state_periods, states_at, transitions
 from fraudloom.queries import derived
 from fraudloom.scratch import keep, output_folder
 from fraudloom.sources import exports
@@ -49,6 +52,17 @@ def triage_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.triage_backlog(verdicts.where("detected_fraud"), read_input(spark, data_dir, "triage_decisions"))
 
 
+def case_history(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """Every period that a case spent in one review state, or only those that held at the start of the day ``as_of``."""
+    periods = state_periods(read_input(spark, data_dir, "triage_decisions"))
+    return states_at(periods, as_of) if as_of else periods
+
+
+def disposition_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often cases move from each review state to another, how soon, and which moves overturn a verdict."""
+    return transitions(case_history(spark, data_dir))
+
+
 def export_dispositions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the current dispositions as CSV and return them as read back."""
     path = filesystem.join(output_folder(spark, output_dir), "dispositions")

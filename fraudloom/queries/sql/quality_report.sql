@@ -1,43 +1,8 @@
--- uses: stage_transactions, user_risk_profiles, fraud_attribution, model_evaluation, threshold_calibration
-WITH records(table_name, record) AS (
-    SELECT 'stage_transactions', to_json(t) FROM stage_transactions AS t
-    UNION ALL SELECT 'stage_user_profiles', to_json(t) FROM user_profiles AS t
-    UNION ALL SELECT 'detect_impossible_travel', to_json(t) FROM detect_impossible_travel AS t
-    UNION ALL SELECT 'detect_velocity_spikes', to_json(t) FROM detect_velocity_spikes AS t
-    UNION ALL SELECT 'detect_behavioral_drift', to_json(t) FROM detect_behavioral_drift AS t
-    UNION ALL SELECT 'risk_scores', to_json(t) FROM risk_scores AS t
-    UNION ALL SELECT 'user_risk_profiles', to_json(t) FROM user_risk_profiles AS t
-    UNION ALL SELECT 'fraud_attribution', to_json(t) FROM fraud_attribution AS t
-    UNION ALL SELECT 'model_evaluation', to_json(t) FROM model_evaluation AS t
-    UNION ALL SELECT 'threshold_calibration', to_json(t) FROM threshold_calibration AS t
-),
-declared(table_name, check_name, column_names) AS (
-    VALUES
-        ('stage_transactions', 'not_null',
-            ['transaction_id', 'user_id', 'transaction_timestamp', 'amount', 'latitude', 'longitude']),
-        ('stage_transactions', 'unique', ['transaction_id']),
-        ('stage_user_profiles', 'not_null', ['user_id']),
-        ('stage_user_profiles', 'unique', ['user_id']),
-        ('detect_impossible_travel', 'not_null', ['transaction_id', 'flag_impossible_travel']),
-        ('detect_velocity_spikes', 'not_null', ['transaction_id', 'flag_velocity_spike']),
-        ('detect_behavioral_drift', 'not_null', ['transaction_id', 'flag_behavioral_drift']),
-        ('risk_scores', 'not_null', ['transaction_id', 'risk_score', 'risk_tier']),
-        ('risk_scores', 'unique', ['transaction_id']),
-        ('risk_scores', 'accepted_values', ['risk_tier']),
-        ('user_risk_profiles', 'not_null', ['user_id', 'user_risk_tier']),
-        ('user_risk_profiles', 'unique', ['user_id']),
-        ('user_risk_profiles', 'accepted_values', ['user_risk_tier']),
-        ('fraud_attribution', 'not_null', ['transaction_id', 'primary_fraud_attribution']),
-        ('model_evaluation', 'not_null', ['archetype', 'precision_score', 'recall_score', 'f1_score']),
-        ('model_evaluation', 'unique', ['archetype']),
-        ('model_evaluation', 'accepted_values', ['archetype']),
-        ('threshold_calibration', 'not_null', ['archetype', 'threshold_value'])
-),
-checks AS (SELECT table_name, unnest(column_names) AS column_name, check_name FROM declared),
-value_counts AS (
+-- uses: warehouse_records, declared_checks
+WITH value_counts AS (
     SELECT table_name, column_name, check_name, record ->> column_name AS value, count(record) AS copies
-    FROM checks
-    LEFT JOIN records USING (table_name)
+    FROM declared_checks
+    LEFT JOIN warehouse_records USING (table_name)
     GROUP BY ALL
 )
 SELECT table_name, column_name, check_name,

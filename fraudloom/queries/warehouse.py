@@ -43,6 +43,12 @@ def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return warehouse.check(_stored_or_built(warehouse, data_dir))
 
 
+def quality_failures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The keys of the rows behind every failed check of the stored warehouse, which is built only if there is none."""
+    warehouse = _warehouse(spark, output_dir)
+    return warehouse.trace_failures(_stored_or_built(warehouse, data_dir))
+
+
 def export_gold(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_on_error: bool = True
 ) -> DataFrame:
@@ -105,11 +111,12 @@ def adhoc_sql(
 ) -> DataFrame:
     """Answer a read-only query over the stored warehouse, which is built only if there is none.
 
-    In a partly built one, absent tables are views over the stored scores. The default query counts alerts per home
-    country.
+    In a partly built one, absent tables are views over the stored scores. The query also sees ``Warehouse.records``,
+    such as the analysts' cases. The default one counts alerts per home country.
     """
     catalog.check_read_only(spark, statement)
-    catalog.publish_only(spark, _stored_or_built(_warehouse(spark, output_dir), data_dir))
+    warehouse = _warehouse(spark, output_dir)
+    catalog.publish_only(spark, _stored_or_built(warehouse, data_dir) | warehouse.records())
     return catalog.run_read_only(spark, statement)
 
 

@@ -22,6 +22,17 @@ LAYER_NAMES = {
     "threshold_calibration": "gold_threshold_calibration",
 }
 
+# What a warehouse folder may hold besides its layers: upserted tables, rows that were set aside, and the last checks.
+RECORD_NAMES = (
+    "triage_cases",
+    "rejected_decisions",
+    "transaction_labels",
+    "unmatched_reports",
+    "spending_profiles",
+    "quarantined_deliveries",
+    "quality_report",
+)
+
 
 class NotAQueryError(ValueError):
     """A statement is not a single read-only query."""
@@ -40,6 +51,8 @@ def publish_only(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[s
     for name in LAYER_NAMES.keys() - tables.keys():
         spark.catalog.dropTempView(name)
         spark.catalog.dropTempView(LAYER_NAMES[name])
+    for name in RECORD_NAMES - tables.keys():
+        spark.catalog.dropTempView(name)
     return {name: publish(rows, name) for name, rows in tables.items()}
 
 

@@ -44,6 +44,18 @@ def test_sql_sees_the_stored_tables_with_the_given_weights(run, folder):
     assert answer.to_pylist() == [{"risk_score": 7, "risk_tier": "HIGH"}]
 
 
+def test_sql_joins_alerts_with_the_analysts_cases_and_sees_the_last_checks(run, folder):
+    statement = """
+        SELECT disposition, (SELECT count(*) FROM quality_report) AS checks,
+               (SELECT count(*) FROM quarantined_deliveries) AS set_aside
+        FROM fraud_attribution JOIN triage_cases USING (transaction_id)
+    """
+    answer = run("sql", statement, "--warehouse", folder / "warehouse")
+    assert answer.to_pylist() == [{"disposition": "ESCALATED", "checks": 34, "set_aside": 0}]
+    with pytest.raises(SystemExit, match="holds: nothing"):
+        run("sql", "SELECT * FROM triage_cases", "--warehouse", folder / "nothing")
+
+
 def test_mistakes_end_with_a_plain_message(run, folder):
     with pytest.raises(SystemExit, match="read-only"):
         run("sql", "DROP VIEW risk_scores", "--warehouse", folder / "warehouse")
@@ -103,6 +115,12 @@ def test_any_query_runs_by_name(run, folder, capsys):
     assert all(name in listing for name in QUERIES)
 
 
+def test_the_case_history_can_be_asked_for_a_past_day(run, folder):
+    for day, states in {"2025-03-10": [], "2025-03-11": ["ESCALATED"]}.items():
+        history = run("query", "case_history", "--data", folder, "--set", f"as_of={day}")
+        assert history["disposition"].to_pylist() == states
+
+
 def test_a_settings_file_overrides_only_what_it_names(tmp_path):
     (tmp_path / "risk.toml").write_text("[travel]\nmax_mph = 600\n[scoring]\ntier_high = 30\n")
     assert RiskConfig.from_toml(tmp_path / "risk.toml") == RiskConfig(TravelRule(600), scoring=Scoring(tier_high=30))

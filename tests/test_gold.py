@@ -10,11 +10,12 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from fraudloom import schemas
-from fraudloom.config import RiskConfig, Scoring
+from fraudloom.config import RiskConfig, Scoring, TravelRule
 from fraudloom.operators.profiles import user_risk_profiles
 from fraudloom.operators.scoring import combine_signals
 from fraudloom.plans.documentation import ENTRIES, write_catalog
 from fraudloom.plans.gold import ALERTS, CALIBRATION, FROM_SCORES, GOLD_TABLES, SCORES, USERS
+from fraudloom.plans.incremental import ChangedRulesError
 from fraudloom.plans.warehouse import Warehouse
 from fraudloom.queries import derived, detection
 from fraudloom.queries import warehouse as queries
@@ -92,6 +93,19 @@ def test_repeated_runs_and_reread_files_add_nothing_and_new_weights_rescore_ever
     assert by_id(exported(spark, tmp_path, ALERTS), "risk_score") == {"away": 7, "back": 7}
 
 
+def test_other_detector_rules_are_refused_untouched_until_a_full_refresh(spark, tmp_path):
+    lenient = RiskConfig(travel=TravelRule(max_mph=2000))
+    update(spark, tmp_path, *FIRST)
+    before = written_files(tmp_path / "warehouse")
+    for news in ([], [payment("back", 4 * HOUR)]):
+        with pytest.raises(ChangedRulesError, match="travel.max_mph was 500"):
+            update(spark, tmp_path, *news, config=lenient)
+    assert written_files(tmp_path / "warehouse") == before
+    queries.risk_warehouse_run(spark, str(tmp_path), str(tmp_path / "warehouse"), lenient, full_refresh=True)
+    refreshed = update(spark, tmp_path, config=lenient)
+    assert (refreshed.total_transactions, refreshed.alerts) == (3, 0)
+
+
 @pytest.fixture(scope="module")
 def resumed(request, spark, stoppable, tmp_path_factory):
     root = tmp_path_factory.mktemp("stopped")
@@ -129,7 +143,7 @@ def only_scores(spark, awkward_dir, tmp_path_factory) -> Path:
 
 def test_sql_checks_and_export_work_on_stored_scores_alone_and_change_no_table(spark, awkward_dir, only_scores):
     before, arguments = written_files(only_scores / "gold"), (spark.newSession(), awkward_dir, str(only_scores))
-    for query in (queries.adhoc_sql, queries.quality_report, queries.export_gold):
+    for query in (queries.adhoc_sql, queries.quality_report, queries.quality_failures, queries.export_gold):
         assert_matches_sql(query(*arguments), query.__name__, awkward_dir)
     for name in GOLD_TABLES:
         assert_matches_sql(exported(spark, only_scores.parent, name), name, awkward_dir)
