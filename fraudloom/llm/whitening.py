@@ -11,6 +11,7 @@ rows count as often as they occur. A direction without variance cannot be whiten
 table, a single vector and a table of equal vectors have none. Equal eigenvalues get any orthonormal basis.
 """
 
+import json
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 from typing import NamedTuple
@@ -52,19 +53,34 @@ class Whitening(NamedTuple):
 
     def whiten(self, vector: Column) -> Column:
         """An accepted vector's coordinates along the components, in standard deviations; null for any other."""
-        project, width = self.projection(), len(self.eigenvalues)
+        return _mapped(F.when(self.accepts(vector), vector), self.projection())
 
-        def coordinates(vectors: pa.Array) -> pa.Array:
-            ends = width * np.cumsum(vectors.is_valid().to_numpy(zero_copy_only=False), dtype=np.int32)
-            return pa.ListArray.from_arrays(np.insert(ends, 0, 0), project(vectors).ravel(), mask=vectors.is_null())
-
-        return chunked_udf(coordinates, pa.list_(pa.float64()))(F.when(self.accepts(vector), vector))
+    def restore(self, whitened: Column) -> Column:
+        """The inverse of ``whiten``, less what lay along components that were left out; null for other coordinates."""
+        width, scaled = len(self.eigenvalues), self.components * np.sqrt(self.eigenvalues)
+        mean = np.array([float(total / self.count) for total in self.sums])
+        fits = _is_finite(whitened) & (F.array_size(whitened) == width)
+        return _mapped(F.when(fits, whitened), lambda coordinates: _matrix(coordinates, width) @ scaled.T + mean)
 
     def projection(self) -> Callable[[pa.Array], np.ndarray]:
         """A function from accepted vectors to the matrix of their whitened coordinates."""
         centred, scaled = _centring(self.count, self.sums), self.components / np.sqrt(self.eigenvalues)
         return lambda vectors: centred(vectors) @ scaled
 
+    def to_json(self) -> str:
+        """The model as text, to the last bit, so that later vectors and queries land in the same space."""
+        arrays = {"eigenvalues": self.eigenvalues.tolist(), "components": self.components.tolist()}
+        return json.dumps(self._replace(sums=list(map(str, self.sums)), **arrays)._asdict())
+
+    @classmethod
+    def from_json(cls, text: str) -> "Whitening":
+        stored = cls(**json.loads(text))
+        return stored._replace(
+            sums=tuple(map(Fraction, stored.sums)),
+            eigenvalues=np.array(stored.eigenvalues),
+            components=np.reshape(stored.components, (len(stored.sums), len(stored.eigenvalues))),
+        )
+
 
 def fit(rows: DataFrame, vector: Column, max_components: int | None = None) -> Whitening:
     """Learn the leading components from every ``vector`` that takes part. The largest entry of each is positive."""
@@ -165,11 +181,23 @@ def _centring(count: int, sums: tuple[Fraction, ...]) -> Callable[[pa.Array], np
     """The mean is taken off in two parts, so that its rounding costs no digits even far from the origin."""
     rounded = np.array([float(total / count) for total in sums])
     rest = np.array([float(total / count - Fraction(part)) for total, part in zip(sums, rounded, strict=True)])
+    return lambda vectors: _matrix(vectors, len(sums)) - rounded - rest
+
+
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """The vectors that are not null, as rows."""
+    return vectors.flatten().to_numpy().reshape(len(vectors) - vectors.null_count, width)
+
+
+def _mapped(vector: Column, transform: Callable[[pa.Array], np.ndarray]) -> Column:
+    """Each vector's row of the matrix that ``transform`` makes of many; null for null."""
 
-    def centred(vectors: pa.Array) -> np.ndarray:
-        return vectors.flatten().to_numpy().reshape(len(vectors) - vectors.null_count, len(sums)) - rounded - rest
+    def rows(vectors: pa.Array) -> pa.Array:
+        matrix = transform(vectors)
+        ends = matrix.shape[1] * np.cumsum(vectors.is_valid().to_numpy(zero_copy_only=False), dtype=np.int32)
+        return pa.ListArray.from_arrays(np.insert(ends, 0, 0), matrix.ravel(), mask=vectors.is_null())
 
-    return centred
+    return chunked_udf(rows, pa.list_(pa.float64()))(vector)
 
 
 def _covariance(vectors: DataFrame, centred: Callable[[pa.Array], np.ndarray], width: int) -> np.ndarray:

@@ -81,3 +81,16 @@ def test_tied_eigenvalues_get_an_orthonormal_basis(spark):
     model = whitening.fit(rows, rows.embedding, max_components=2)
     np.testing.assert_allclose(model.components.T @ model.components, np.eye(2), atol=1e-15)
     np.testing.assert_allclose(model.explained, [1 / 3, 1 / 3])
+
+
+@pytest.mark.parametrize("components", [5, 2])
+def test_a_stored_model_restores_vectors_up_to_the_variance_that_it_leaves_out(spark, components):
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(200, 5)) @ random.normal(size=(5, 5)) + 7
+    rows = spark.createDataFrame(embedding_table([*vectors, None, [1.0]], entry_type=pa.float64()))
+    model = whitening.fit(rows, rows.embedding, components)
+    again = whitening.Whitening.from_json(model.to_json()).restore(model.whiten(rows.embedding))
+    *restored, missing, short = [own for (own,) in rows.orderBy("vec_id").select(again).collect()]
+    assert missing is None and short is None
+    lost = np.square(vectors - restored).sum(axis=1).mean()
+    assert lost == pytest.approx(model.total_variance - model.eigenvalues.sum(), abs=1e-10)
