@@ -33,6 +33,7 @@ from fraudloom.llm.perfect_hash import ABSENT, PerfectHash
 from fraudloom.llm.tokenizer_pairs import IDS, TokenizerPair
 from fraudloom.llm.tree_sums import tree_sum
 from fraudloom.llm.udfs import chunks
+from fraudloom.operators.relational import stack
 from fraudloom.scratch import Scratch, keep
 
 # A table takes 18 bytes a pair, so each Python worker holds 72 MB of it at most.
@@ -126,6 +127,22 @@ def summarise_alignments(documents: DataFrame, tokenizers: TokenizerPair, max_pa
     return _second_pass(documents, tokenizers, max_pairs, summary, _SUMMARY, completed)
 
 
+def translation_table(documents: DataFrame, tokenizers: TokenizerPair, max_pairs: int = MAX_PAIRS) -> DataFrame:
+    """Every linked pair of ``a_id`` and ``b_id``, with its ``count``, ``is_best`` and ``share`` of its A id's counts.
+
+    The shares are the weights with which embeddings or logits are carried from one vocabulary over to the other. This
+    takes only the first pass.
+    """
+
+    def stored(table: PairCounts) -> DataFrame:
+        a_ids, b_ids = (ids.astype(np.int32) for ids in np.divmod(table.numbering.keys, 2**32))
+        share = table.counts / np.bincount(a_ids, table.counts)[a_ids]
+        columns = {"a_id": a_ids, "b_id": b_ids, "count": table.counts, "is_best": table.is_best, "share": share}
+        return keep(documents.sparkSession.createDataFrame(pa.table(columns)))
+
+    return stack(map(stored, count_pairs(documents, tokenizers, max_pairs)))
+
+
 def count_pairs(documents: DataFrame, tokenizers: TokenizerPair, max_pairs: int = MAX_PAIRS) -> Iterator[PairCounts]:
     """The first pass: one table after the other, each with at most ``max_pairs`` pairs or those of one A id."""
 

@@ -114,6 +114,17 @@ def test_links_counts_and_summaries_equal_brute_force(spark, tokenizers, brute_f
     assert sorted(records(token_alignment.summarise_alignments(corpus, tokenizers, max_pairs))) == summaries
 
 
+def test_the_translation_table_equals_brute_force(spark, tokenizers, brute_force):
+    details, _ = brute_force(TEXTS)
+    pairs = {(a[i], b[j], count, is_best) for _, a, b, links in details for i, j, _, count, is_best in links}
+    totals = Counter()
+    for a_id, _, count, _ in pairs:
+        totals[a_id] += count
+    table = token_alignment.translation_table(documents(spark, TEXTS), tokenizers, max_pairs=len(pairs) - 1)
+    assert sorted(records(table)) == sorted((*pair, pair[2] / totals[pair[0]]) for pair in pairs)
+    assert token_alignment.translation_table(documents(spark, [None]), tokenizers).isEmpty()
+
+
 def test_a_very_long_text_is_aligned_whole_and_counts_once(spark, tmp_path, encode):
     text = " ".join(["unbelievably"] * 300_000)
     folder = store(tmp_path, "documents", document_table([(None, text, None), (None, "unbelievably", None)]))
