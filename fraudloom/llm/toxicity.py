@@ -13,6 +13,7 @@ without an id are ignored, and a document with both counts as toxic. Without doc
 written voters alone. Columns besides ``doc_id``, ``text`` and ``label`` are ignored.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -29,6 +30,7 @@ from fraudloom.llm.toxicity_voters import (
     TOXIC,
     WRITTEN_VOTERS,
     Lexicon,
+    Pattern,
     Voter,
     Words,
     cast_votes,
@@ -67,16 +69,31 @@ class ToxicityModel(NamedTuple):
 
     def score(self, text: Column) -> Column:
         """The probability that each whole text is toxic."""
+        evidence = chunked_udf(lambda texts: pa.array(self.evidence(texts)), pa.float64(), _CHUNK_BYTES)
+        return self.probability(evidence(readable(text)))
 
-        def evidence_of(texts: pa.Array) -> pa.Array:
-            words = Words.of(texts)
-            return pa.array(_evidence(words, count_hits(texts, words, self.voters), self.weights))
-
-        return self.probability(chunked_udf(evidence_of, pa.float64(), _CHUNK_BYTES)(readable(text)))
+    def evidence(self, texts: pa.Array) -> np.ndarray:
+        """Each text's weight per hundred words."""
+        words = Words.of(texts)
+        return _evidence(words, count_hits(texts, words, self.voters), self.weights)
 
     def probability(self, evidence: Column) -> Column:
         return 1 / (1 + F.exp(-self.bias - self.slope * evidence))
 
+    def to_json(self) -> str:
+        """The model as text, so that later crawls are judged alike without training again."""
+        voters = [[type(voter).__name__, *voter] for voter in self.voters]
+        weights = [[int(place), float(self.weights[place])] for place in np.flatnonzero(self.weights)]
+        return json.dumps(self._replace(voters=voters, weights=weights)._asdict())
+
+    @classmethod
+    def from_json(cls, text: str) -> "ToxicityModel":
+        stored, kinds = cls(**json.loads(text)), {kind.__name__: kind for kind in (Lexicon, Pattern)}
+        weights = np.zeros(HASH_BUCKETS + len(stored.voters), np.float32)
+        for place, weight in stored.weights:
+            weights[place] = weight
+        return stored._replace(voters=[kinds[kind](*fields) for kind, *fields in stored.voters], weights=weights)
+
 
 class Training(NamedTuple):
     """The classifier, all voters with what was estimated of them, and each ``doc_id``'s ``posterior`` and ``score``."""

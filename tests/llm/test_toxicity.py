@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudloom.llm import label_model, queries, toxicity
-from fraudloom.llm.toxicity_voters import WRITTEN_VOTERS, Words, cast_votes, count_hits
+from fraudloom.llm.toxicity_voters import WRITTEN_VOTERS, Pattern, Words, cast_votes, count_hits
 from tests.compare import records
 from tests.llm.corpus import ODD_TEXTS, document_table, documents, in_id_order, prose, store, with_clashing_columns
 
@@ -86,6 +86,17 @@ def test_held_out_sample_documents_are_judged_well(spark, data_root):
     assert cells[1, 1] / (cells[1, 1] + cells[0, 1]) > 0.93
 
 
+def test_training_labels_alone_teach_abuse_that_no_written_lexicon_lists(spark, data_root):
+    corpus, labels = (queries.read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    patterns = [voter for voter in WRITTEN_VOTERS if isinstance(voter, Pattern)]
+    scores = toxicity.train(corpus, labels.where(~held_out).withColumnRenamed("toxic", "label"), patterns).scores
+    judged = scores.join(labels.where(held_out), "doc_id").select("toxic", F.col("score") >= queries.TOXIC_FROM)
+    cells = Counter(records(judged))
+    assert cells[1, True] / (cells[1, True] + cells[1, False]) > 0.9
+    assert cells[1, True] / (cells[1, True] + cells[0, True]) > 0.9
+
+
 def test_held_out_labels_and_the_division_into_files_change_no_score(spark, data_root, tmp_path):
     corpus, labels = (pq.read_table(data_root / "sf0.001" / f"{name}.parquet") for name in ("documents", "labels"))
     is_held_out = {doc_id: zlib.crc32(b"%d" % doc_id) % 4 == 2 for doc_id in sorted(corpus["doc_id"].to_pylist())}
