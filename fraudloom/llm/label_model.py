@@ -4,6 +4,8 @@ Each voter fires or abstains. Its chance to fire depends on the label and, if th
 the vote of one other voter. Those pairs form the forest with the most mutual information given the label (Chow and Liu,
 1968), so voters that echo each other count as one. Expectation-maximisation estimates the forest and all chances from
 how the voters agree (as in Ratner et al., "Data Programming", 2016). Known labels, if there are any, anchor it.
+They are taken as a fair sample of the rows with the same votes, and speak for those too. Otherwise a large unlabelled
+corpus would overrule them wherever few voters agree, as in a language that only one lexicon covers.
 
 Spark counts how often each combination of votes occurs in all rows, and only those counts are fitted.
 """
@@ -22,6 +24,8 @@ MAX_VOTERS = 22
 _ASSUMED_HIT_RATE, _ASSUMED_ERROR_RATE = 0.2, 0.01
 # These assumptions weigh as much as this many rows.
 _ASSUMED_ROWS = 2.0
+# Against the known labels of one combination of votes, the model's own opinion of it weighs as much as this many.
+_OPINION_ROWS = 10.0
 # Several voters that echo each other can pass for the label itself. So fitting starts once for each of these limits,
 # with the voters tied whose votes correlate more than that.
 _ECHO_CORRELATIONS = (np.inf, 0.8, 0.6)
@@ -71,16 +75,21 @@ def fit(rows: DataFrame, stands_for: Sequence[int], max_rounds: int = 200) -> La
     voters, stands_for, is_known = np.arange(len(stands_for)), np.array(stands_for), ~np.isnan(labels)
     votes = (combinations[:, None] >> voters & 1).astype(bool)
     price_of_tie = np.log(counts.sum() + 2)
+    _, alike = np.unique(combinations, return_inverse=True)
+    labelled, positives = (np.bincount(alike, counts * own)[alike] for own in (is_known, labels == 1))
+
+    def anchored(opinions: np.ndarray) -> np.ndarray:
+        return np.where(is_known, labels, (positives + _OPINION_ROWS * opinions) / (labelled + _OPINION_ROWS))
 
     def fitted(start: np.ndarray) -> LabelModel:
         # The first beliefs follow the majority, in which each tree of tied voters has its root's vote only.
-        beliefs = np.where(is_known, labels, votes @ ((2 * stands_for - 1) * (start == voters)) > 0)
+        beliefs = anchored(votes @ ((2 * stands_for - 1) * (start == voters)) > 0)
         for is_free in (False, True):
             for _ in range(max_rounds):
                 together = _together(votes, counts * np.array([1 - beliefs, beliefs]))
                 parents = _forest(_information(together), price_of_tie) if is_free else start
                 model = _most_likely(together, parents, stands_for)
-                former, beliefs = beliefs, np.where(is_known, labels, model.posterior(votes))
+                former, beliefs = beliefs, anchored(model.posterior(votes))
                 if counts @ np.abs(beliefs - former) <= _TOLERANCE * counts.sum():
                     break
         return model

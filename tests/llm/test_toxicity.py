@@ -48,6 +48,18 @@ def test_accuracies_and_correlations_are_recovered_without_any_label(spark, echo
     assert np.abs(model.posterior(votes) - 0.15 * toxic / (0.15 * toxic + 0.85 * clean)).mean() < 0.005
 
 
+@pytest.mark.parametrize("labelled", [1_000, 30_000])
+def test_unlabelled_rows_do_not_overrule_the_labels_of_abuse_that_one_voter_alone_knows(spark, labelled):
+    random = np.random.default_rng(0)
+    labels, is_foreign = random.random((2, 60_000)) < [[0.1], [0.35]]
+    written = (labels & ~is_foreign)[:, None] & (random.random((len(labels), 3)) < 0.65)
+    votes = np.column_stack([written, labels]) ^ (random.random((len(labels), 4)) < 0.001)
+    known = pa.array(labels.astype(int), mask=np.arange(len(labels)) >= labelled)
+    rows = spark.createDataFrame(pa.table({"votes": label_model.packed(votes), "label": known}))
+    is_caught = label_model.fit(rows, [1] * 4).posterior(votes) > 0.5
+    assert is_caught[labels & is_foreign].mean() > 0.99 and is_caught[~labels].mean() < 0.01
+
+
 @pytest.mark.parametrize(
     ("text", "names"),
     [
