@@ -4,7 +4,7 @@ import re
 from contextlib import closing
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 COMPLETION_MARK = "_SUCCESS"
 
@@ -24,6 +24,11 @@ def paths_of(rows: DataFrame) -> list[str]:
     return [unquote(uri) for uri in rows.inputFiles()]
 
 
+def compressed(writer: DataFrameWriter) -> DataFrameWriter:
+    """The writer, set to Zstandard for Parquet. Snappy, the default, leaves random ids as long as they are."""
+    return writer.option("parquet.compression", "zstd")
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, location = resolve(spark, path)
     return file_system.isDirectory(location)

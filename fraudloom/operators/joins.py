@@ -57,8 +57,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def is_small(rows: DataFrame, count: int | None = None) -> bool:
     """Whether narrow rows are few enough to broadcast. They are counted unless the caller has done that."""
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
-    return (rows.count() if count is None else count) <= limit
+    return (rows.count() if count is None else count) <= broadcast_limit(rows)
+
+
+def broadcast_limit(rows: DataFrame) -> int:
+    """The most narrow rows that are broadcast in the session of these."""
+    return int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

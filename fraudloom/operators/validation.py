@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from fraudloom import schemas
 from fraudloom.config import ALLOWED_LATENESS
 from fraudloom.functions.clock import micros_between, micros_in
-from fraudloom.operators.skew import first_per_key, running_totals
+from fraudloom.operators.relational import stack
+from fraudloom.operators.sieve import repeats_in, without_repeats
+from fraudloom.operators.skew import running_totals
 
 MISSING_USER, MISSING_TIME, REPEAT = "missing user", "missing time", "repeat"
 
@@ -27,10 +29,10 @@ def stage_transactions(raw: DataFrame) -> DataFrame:
 def valid_transactions(raw: DataFrame) -> DataFrame:
     """The first delivery of every transaction id among the rows that have a user and a time.
 
-    Deliveries of one id with the same load time are taken to be copies of each other.
+    Deliveries of one id with the same load time are taken to be copies of each other. ``raw`` is read more than once.
     """
     usable = deliveries(raw).where(F.col("user_id").isNotNull() & F.col("transaction_timestamp").isNotNull())
-    return first_per_key(usable, ["transaction_id"], ["ingested_at"])
+    return without_repeats(usable, ["transaction_id"], ["ingested_at"])
 
 
 def with_quarantine_reason(raw: DataFrame, origin: Sequence[str]) -> DataFrame:
@@ -39,10 +41,10 @@ def with_quarantine_reason(raw: DataFrame, origin: Sequence[str]) -> DataFrame:
     ``origin`` names columns that tell exact copies apart, so that even a flood of them is spread over many tasks.
     """
     rows = deliveries(raw).withColumn("reason", defect())
-    usable = F.col("reason").isNull().cast("int")
-    numbered = running_totals(rows, "transaction_id", ["ingested_at", *origin], {"_usable_so_far": usable})
+    sieve, usable = repeats_in(rows, ["transaction_id"]), {"_usable_so_far": F.col("reason").isNull().cast("int")}
+    numbered = running_totals(sieve.passing(rows), "transaction_id", ["ingested_at", *origin], usable)
     reason = F.coalesce("reason", F.when(F.col("_usable_so_far") > 1, REPEAT))
-    return numbered.withColumn("reason", reason).select(*rows.columns)
+    return stack([numbered.withColumn("reason", reason).select(*rows.columns), sieve.others(rows)])
 
 
 def with_date(transactions: DataFrame) -> DataFrame:

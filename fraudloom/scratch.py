@@ -28,7 +28,7 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return them as a Parquet scan: no lineage, prunable, and of known size."""
         path = filesystem.join(self.path, uuid.uuid4().hex)
-        rows.write.parquet(path)
+        filesystem.compressed(rows.write).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:

@@ -110,7 +110,7 @@ def _export_batches(table: StoredTable, folder: str, only_new: bool) -> DataFram
         overwriting(table.read(), folder).parquet(folder)
     elif held < table.last:
         filesystem.write_text(spark, note, "{}")
-        table.read(after=held).write.parquet(folder, mode="append")
+        filesystem.compressed(table.read(after=held).write).parquet(folder, mode="append")
     if held < table.last:
         filesystem.write_text(spark, note, json.dumps(contents(table.last)))
     return read_table(spark, folder)

@@ -29,7 +29,7 @@ def overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces earlier output at ``path``. A place that holds anything else is refused."""
     if not filesystem.holds_only_spark_output(rows.sparkSession, path):
         raise FileExistsError(f"{path} holds files that are not the output of a Spark job, so it is not replaced")
-    return rows.write.mode("overwrite")
+    return filesystem.compressed(rows.write).mode("overwrite")
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

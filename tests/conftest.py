@@ -10,6 +10,7 @@ from fraudloom.session import build_session
 from tests.builders import awkward_tables, deliver
 from tests.faults import mark_or_stop, write_or_stop
 from tests.sessions import SKEWED, session_with
+from tests.shuffles import SIFTING, Write, shuffles_of
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -36,6 +37,25 @@ def skewed_spark(spark: SparkSession) -> SparkSession:
     return session_with(spark, SKEWED)
 
 
+@pytest.fixture(scope="session")
+def sifting_spark(spark: SparkSession) -> SparkSession:
+    """A session in which a few hundred rows are worth sifting, and whose shuffles can be measured."""
+    return session_with(spark, SIFTING)
+
+
+@pytest.fixture
+def writes(monkeypatch: pytest.MonkeyPatch) -> list[Write]:
+    """The Parquet writes of a test in ``sifting_spark``, each with what it shuffles."""
+    recorded, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str, *args: object, **kwargs: object) -> None:
+        recorded.append(Write(path, writer._df.count(), shuffles_of(writer._df)))
+        write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return recorded
+
+
 @pytest.fixture(params=["spark", "skewed_spark"])
 def any_spark(request: pytest.FixtureRequest) -> SparkSession:
     """Runs a test on the plans for ordinary data and on those for hot keys."""
