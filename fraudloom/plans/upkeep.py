@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudloom import filesystem
+from fraudloom.scratch import Scratch
 from fraudloom.sources.keyed import KeyedTable
 
 _REPORT = pa.schema(
@@ -43,7 +44,9 @@ def maintain(spark: SparkSession, root: str, tables: Iterable[KeyedTable] | None
         table.rewrite()
         rows, expired = table.read(), len(folders - set(filesystem.subfolders(spark, table.path)))
         name = table.path.removeprefix(root.rstrip("/")).lstrip("/")
-        report.append((name, rows.count(), files_before, len(rows.inputFiles()), expired, len(table.superseded())))
+        with Scratch(spark) as scratch:
+            row_count = table.read_whole(scratch).count()
+        report.append((name, row_count, files_before, len(rows.inputFiles()), expired, len(table.superseded())))
     return spark.createDataFrame(pa.Table.from_struct_array(pa.array(report, pa.struct(_REPORT))))
 
 

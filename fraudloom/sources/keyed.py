@@ -12,12 +12,13 @@ import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudloom import filesystem
 from fraudloom.operators.joins import matching, narrowed
 from fraudloom.operators.relational import stack
+from fraudloom.operators.sieve import few_matching, join_to_few, without_repeats
 from fraudloom.operators.skew import first_per_key
 from fraudloom.scratch import Scratch
 from fraudloom.sources.tables import BATCH, BatchTable
@@ -94,13 +95,25 @@ class KeyedTable:
             return rows.drop(WITHDRAWN, BATCH)
         return self._current(rows if owners is None else narrowed(rows, owners.select(self.owned_by).distinct()))
 
-    def look_up(self, keys: DataFrame, columns: Sequence[str] = (), before: int | None = None) -> DataFrame:
+    def read_whole(self, scratch: Scratch, before: int | None = None) -> DataFrame:
+        """``read`` for a caller that needs every row. All keys are scanned, and only repeated ones shuffled."""
+        batches = self._batches()
+        rows = batches.read(numbers := batches.batches(before))
+        if len(numbers) > 1:
+            rows = without_repeats(rows, self._identity, self._precedence(), scratch.keep).where(~F.col(WITHDRAWN))
+        return rows.drop(WITHDRAWN, BATCH)
+
+    def look_up(
+        self, keys: DataFrame, columns: Sequence[str] = (), before: int | None = None, scratch: Scratch | None = None
+    ) -> DataFrame:
         """The key, the date and some ``columns`` of the rows that have one of the stored or cheap ``keys``.
 
         Only those columns are scanned, and only the rows found are resolved. A part of the key is enough to ask by.
+        With a ``scratch`` folder, keys too many to broadcast are sifted first, which pays if few of them are stored.
         """
         wanted = list(dict.fromkeys([*self._identity, *columns]))
-        found = matching(self._stored(before), keys.select(*(name for name in self.key if name in keys.columns)))
+        stored, keys = self._stored(before), keys.select(*(name for name in self.key if name in keys.columns))
+        found = few_matching(stored, keys, scratch.keep) if scratch else matching(stored, keys)
         return self._current(found).select(*wanted)
 
     def upsert(self, rows: DataFrame, number: int | None = None, withdrawn: DataFrame | None = None) -> DataFrame:
@@ -123,16 +136,17 @@ class KeyedTable:
         The stored row wins ties, so the table ends up the same however candidates are split, ordered or replayed.
         """
         number = self.next_number() if number is None else number
-        best = first_per_key(candidates, self.key, by)
+        best = without_repeats(candidates, self.key, by, scratch.keep)
         if not self.exists(before=number):
             stored = self.upsert(best, number)
             return Merge(stored, stored.limit(0))
         best = scratch.keep(best)
-        known = scratch.keep(self.look_up(best, by, before=number))
+        known = scratch.keep(self.look_up(best, by, number, scratch))
         rank, rival = F.struct(*by), F.col("_rival")
-        challengers = best.join(known.select(*self.key, rank.alias("_rival")), self.key, "left")
+        challengers = join_to_few(best, known.select(*self.key, rank.alias("_rival")), self.key, scratch.keep)
         winners = challengers.where(rival.isNull() | (rank < rival)).select(*best.columns)
-        losers = known.join(best.select(*self.key, rank.alias("_rival")), self.key).where(rival < rank)
+        contested = challengers.where(rank < rival).select(*self.key, rank.alias("_rival"))
+        losers = known.join(contested, self.key).where(rival < rank)
         batch = self._append(winners, losers, number)
         stored, replaced = batch.where(~F.col(WITHDRAWN)).drop(WITHDRAWN), self._rows_of(batch.where(WITHDRAWN), number)
         return Merge(stored, stored.limit(0) if replaced is None else scratch.keep(replaced))
@@ -148,9 +162,10 @@ class KeyedTable:
         if not earlier or len(earlier) == 1 and filesystem.is_complete(self.spark, former.path):
             return
         target = self._for_writing(self._version(self._versions()[-1] + 1))
-        parts = {number: self.read(before=last).withColumn(WITHDRAWN, F.lit(False)) for number in earlier[-1:]}
-        for number, rows in (parts | {last: former.read([last]).drop(BATCH)}).items():
-            target.append(rows.hint("rebalance", *filter(None, [self.dated_by])), number)
+        with Scratch(self.spark) as scratch:
+            merged = self.read_whole(scratch, before=last).withColumn(WITHDRAWN, F.lit(False))
+            for number, rows in ((earlier[-1], merged), (last, former.read([last]).drop(BATCH))):
+                target.append(rows.hint("rebalance", *filter(None, [self.dated_by])), number)
         filesystem.mark_complete(self.spark, target.path)
         if former.path in self._created:
             file_system, location = filesystem.resolve(self.spark, former.path)
@@ -162,8 +177,10 @@ class KeyedTable:
         return [folder for number in self._versions() if (folder := self._version(number).path) != in_use]
 
     def _current(self, rows: DataFrame) -> DataFrame:
-        order = [*map(F.desc, self.latest_by), BATCH] if self.latest_by else [F.desc(BATCH), WITHDRAWN]
-        return first_per_key(rows, self._identity, order).where(~F.col(WITHDRAWN)).drop(WITHDRAWN, BATCH)
+        return first_per_key(rows, self._identity, self._precedence()).where(~F.col(WITHDRAWN)).drop(WITHDRAWN, BATCH)
+
+    def _precedence(self) -> list[Column | str]:
+        return [*map(F.desc, self.latest_by), BATCH] if self.latest_by else [F.desc(BATCH), WITHDRAWN]
 
     def _stored(self, before: int | None) -> DataFrame:
         batches = self._batches()
