@@ -13,6 +13,7 @@ from fraudloom.functions.clock import instant
 from fraudloom.operators.detectors import detect_all, detector_table
 from fraudloom.operators.history import history_since
 from fraudloom.operators.relational import stack
+from fraudloom.operators.sieve import join_to_few
 from fraudloom.scratch import keep
 from fraudloom.sources.tables import BATCH, BatchTable, Journal, other_copy, read_table, replace_table
 from fraudloom.vocabulary import DRIFT, FLAGS, TRAVEL, VELOCITY, Archetype
@@ -140,11 +141,16 @@ def replay_loads(
 
 
 def refresh_and_compare(tables: DetectorTables, transactions: DataFrame, config: RiskConfig = DEFAULTS) -> DataFrame:
-    """Rebuild the tables and return their findings, each with the ``refresh_effect`` on that transaction."""
-    flags = F.struct(*FLAGS)
-    before = keep(tables.read_findings().select("transaction_id", flags.alias("old_flags")))
+    """Rebuild the tables and return their findings, each with the ``refresh_effect`` on that transaction.
+
+    The former copy outlasts the refresh, so both are compared where they lie, by id and flags alone. Only the
+    differences are stored and joined to the findings.
+    """
+    flags = sum(F.col(flag).cast("int") * 2**place for place, flag in enumerate(FLAGS))
+    before = tables.read_findings().select("transaction_id", flags.alias("old_flags"))
     tables.load(transactions, config, full_refresh=True)
-    old_flags = F.col("old_flags")
-    effect = F.when(old_flags.isNull(), "ADDED").when(old_flags == flags, "FLAGS_SAME").otherwise("FLAGS_CHANGED")
-    compared = tables.read_findings().join(before, "transaction_id", "left")
-    return compared.withColumn("refresh_effect", effect).drop("old_flags")
+    findings, old_flags = tables.read_findings(), F.col("old_flags")
+    compared = findings.select("transaction_id", flags.alias("flags")).join(before, "transaction_id", "left")
+    effect = F.when(old_flags.isNull(), "ADDED").otherwise("FLAGS_CHANGED").alias("refresh_effect")
+    differences = keep(compared.where(~old_flags.eqNullSafe(F.col("flags"))).select("transaction_id", effect))
+    return join_to_few(findings, differences, ["transaction_id"]).fillna({"refresh_effect": "FLAGS_SAME"})
