@@ -104,7 +104,7 @@ def last_per_user(transactions: DataFrame) -> DataFrame:
 def _scan(rows: DataFrame, partition: Sequence[str], frames: Sequence[Frame], previous: bool) -> DataFrame:
     """The previous row and the frame totals, as far as each partition's own rows show them."""
     # User ids share their leading bytes, which defeats Spark's prefix sort; a leading hash restores it.
-    rows = rows.withColumn("_hash", F.xxhash64(*partition))
+    rows = rows.withColumn("_hash", F.hash(*partition))
     if previous:
         in_order = Window.partitionBy("_hash", *partition).orderBy("_time", "transaction_id")
         rows = rows.withColumns({name: F.lag(source).over(in_order) for name, source in _PREVIOUS_COLUMNS.items()})
