@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fraudloom import filesystem, schemas
 from fraudloom.functions.clock import instant
 from fraudloom.operators.joins import join_lookup, matching, not_matching
+from fraudloom.operators.sieve import few_matching
 from fraudloom.operators.validation import REPEAT, deliveries, with_quarantine_reason
 from fraudloom.plans.incremental import FIRST_RUN, Run
 from fraudloom.scratch import keep
@@ -25,7 +26,7 @@ class Deliveries:
 
     def __init__(self, spark: SparkSession, root: str, run: Run = FIRST_RUN) -> None:
         self._run = run
-        self._rows = BatchTable(spark, filesystem.join(root, run.copy, "rows"), sorted_by="status")
+        self._rows = BatchTable(spark, filesystem.join(root, run.copy, "rows"))
         self._files = BatchTable(spark, filesystem.join(root, run.copy, "files"))
 
     def take_in(self, raw: Input) -> DataFrame | None:
@@ -49,7 +50,7 @@ class Deliveries:
         rows = with_quarantine_reason(arrived, list(ORIGIN))
         if earlier:
             stored = self._rows.read(earlier).where(F.col("status") != QUARANTINED).select("transaction_id")
-            repeats = keep(matching(stored, arrived.select("transaction_id")).withColumn("repeat", F.lit(REPEAT)))
+            repeats = keep(few_matching(stored, arrived.select("transaction_id")).withColumn("repeat", F.lit(REPEAT)))
             marked = join_lookup(rows, repeats, "transaction_id", list(ORIGIN), "left")
             rows = marked.withColumn("reason", F.coalesce("reason", "repeat")).drop("repeat")
         is_late = F.col("transaction_timestamp") <= instant(self._run.mark) if self._run.mark else F.lit(False)
