@@ -61,11 +61,16 @@ def is_judged() -> Column:
 def combine_signals(
     transactions: DataFrame, detector_tables: Mapping[Archetype, DataFrame], scoring: Scoring = DEFAULTS.scoring
 ) -> DataFrame:
-    """The score table from separately stored findings. Where a table lacks a transaction, its flag is false."""
-    signals = transactions
+    """The score table from separately stored findings. Where a table lacks a transaction, its flag is false.
+
+    A table that is given for several detectors is read and joined once.
+    """
+    wanted: dict[DataFrame, list[str]] = {}
     for archetype, table in detector_tables.items():
-        findings = table.select("transaction_id", archetype.flag, *schemas.EVIDENCE[archetype])
-        signals = signals.join(findings, "transaction_id", "left")
+        wanted.setdefault(table, []).extend([archetype.flag, *schemas.EVIDENCE[archetype]])
+    signals = transactions
+    for table, columns in wanted.items():
+        signals = signals.join(table.select("transaction_id", *columns), "transaction_id", "left")
     return score_signals(signals.fillna(False, subset=list(FLAGS)), scoring)
 
 
