@@ -32,20 +32,22 @@ def audit(warehouse: Warehouse, export_dir: str) -> DataFrame:
     warehouse.export(export_dir)
     time, mark = F.col("transaction_timestamp"), warehouse.detectors.last_run().mark
     month = period_start(time, "month").alias("month")
-    is_scored, is_passed = F.col("risk_tier").isNotNull(), time <= instant(mark) if mark else F.lit(False)
+    passed = (time <= instant(mark) if mark else F.lit(False)).alias("is_passed")
+    is_scored, is_passed = F.col("is_critical").isNotNull(), F.col("is_passed")
 
-    stored = tables["risk_scores"].select("transaction_id", "risk_tier")
+    stored = tables["risk_scores"].select("transaction_id", (F.col("risk_tier") == CRITICAL).alias("is_critical"))
     profiled = tables["stage_user_profiles"].select("user_id", F.lit(True).alias("has_profile")).distinct()
     per_user = (
         valid_transactions(raw)
+        .select("transaction_id", "user_id", month, passed)
         .join(stored, "transaction_id", "left")
-        .groupBy(month, "user_id")
+        .groupBy("month", "user_id")
         .agg(
             F.count("*").alias("valid"),
             F.count_if(is_scored).alias("scored"),
             F.count_if(~is_scored & is_passed).alias("late"),
             F.count_if(~is_scored & ~is_passed).alias("waiting"),
-            F.count_if(F.col("risk_tier") == CRITICAL).alias("critical_alerts"),
+            F.count_if("is_critical").alias("critical_alerts"),
         )
         .join(profiled, "user_id", "left")
         .withColumn("without_profile", F.when(F.col("has_profile").isNull(), F.col("scored")))
