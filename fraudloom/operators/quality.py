@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.operators.relational import stack
+from fraudloom.operators.sieve import repeats_in
 from fraudloom.vocabulary import ARCHETYPES, DISPOSITIONS, DRIFT, OVERALL, TIERS, TRAVEL, VELOCITY
 
 
@@ -103,7 +104,7 @@ def null_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def repeated_values(table: DataFrame, column: str) -> DataFrame:
     """The non-null values that occur more than once, as ``key_value``, and how often."""
-    counts = _value_counts(table.where(F.col(column).isNotNull()), column, "key_value")
+    counts = _value_counts(_possible_repeats(table, column), column, "key_value")
     return counts.where(F.col("n_records") > 1)
 
 
@@ -130,7 +131,7 @@ def _failures(table: DataFrame, expected: Expectations) -> list[DataFrame]:
         for column, accepted in expected.accepted_values.items()
     ]
     parts = [
-        table.dropna(subset=column)
+        _possible_repeats(table.dropna(subset=column), column)
         .groupBy(column)
         .agg(failure(column, "unique", F.min(key)).alias("failure"), records)
         .where(F.col("n_records") > 1)
@@ -142,6 +143,11 @@ def _failures(table: DataFrame, expected: Expectations) -> list[DataFrame]:
     return [part.select("failure.*", "n_records") for part in parts]
 
 
+def _possible_repeats(table: DataFrame, column: str) -> DataFrame:
+    filled = table.where(F.col(column).isNotNull())
+    return repeats_in(filled, [column]).passing(filled)
+
+
 def _value_counts(rows: DataFrame, column: str, value_name: str) -> DataFrame:
     counts = rows.groupBy(F.col(column).alias(value_name)).agg(F.count("*").alias("n_records"))
     return counts.select(F.lit(column).alias("column_name"), "*")
