@@ -1,26 +1,32 @@
 """Gradient-boosted trees that do not depend on how the training rows are partitioned.
 
 Spark's own booster samples its split points by position, and lets rounding in its sums choose between splits that are
-equally good. So here the features are binned beforehand, and Spark's regression trees are fitted to residuals that are
+equally good. So here the features are binned beforehand, and regression ``trees`` are fitted to residuals that are
 rounded until they add up exactly in any order.
 """
 
 import math
+import sys
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.feature import Bucketizer, SQLTransformer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fraudloom.operators.relational import lowest_hashes
+from fraudloom.operators.trees import Tree, fit_tree, packed
 from fraudloom.scratch import Scratch
 
+# Tasks get this code along with their functions, so executors do not need the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TREES = 10
 TREE_DEPTH = 4
+MIN_LEAF_ROWS = 10
 STEP_SIZE = 0.3
 # The trees learn from all rows, but this many place the edges of the features' bins.
 BINNING_ROWS = 200_000
@@ -45,24 +51,26 @@ def fit_boosted_trees(training: DataFrame, features: Sequence[str]) -> Boosted:
     preparation, bins = _adding(columns), [f"{name}_bin" for name in columns]
     edges = _bin_edges(preparation.transform(training), list(columns))
     stages = [preparation, Bucketizer(splitsArray=edges, inputCols=list(columns), outputCols=bins)]
-    assembler = VectorAssembler(inputCols=bins, outputCol="features")
-    learner = DecisionTreeRegressor(maxDepth=TREE_DEPTH, maxBins=max(map(len, edges)), minInstancesPerNode=10)
+    steps: list[tuple[float, Tree]] = []
     with Scratch(training.sparkSession) as scratch:
-        binned = PipelineModel(stages).transform(training).select(*bins, (2 * F.col("label") - 1).alias("sign"))
-        rows = assembler.transform(scratch.keep(binned))
-        trees, margin, residual = [], "0", F.col("sign")
-        for number in range(TREES):
-            rounded = rows.withColumn("label", F.rint(residual * _RESIDUAL_STEPS) / _RESIDUAL_STEPS)
-            trees.append(learner.copy().setPredictionCol(f"tree_{number}").fit(rounded))
-            rows = trees[-1].transform(rows)
-            margin += f" + {STEP_SIZE if number else 1} * tree_{number}"
-            residual = F.expr(f"4 * sign / (1 + exp(2 * sign * ({margin})))")
-        explained = rows.agg(*(F.var_pop(tree.getPredictionCol()) for tree in trees)).first()
-    gains = np.array(explained) @ [tree.featureImportances.toArray() for tree in trees]
-    model = PipelineModel([*stages, assembler, *trees, _adding({"probability": f"1 / (1 + exp(-2 * ({margin})))"})])
+        blocks = scratch.keep(packed(PipelineModel(stages).transform(training).select(*bins, "label")))
+        for _ in range(TREES):
+            tree = fit_tree(blocks, len(bins), partial(_residuals, tuple(steps)), TREE_DEPTH, MIN_LEAF_ROWS)
+            steps.append((STEP_SIZE if steps else 1, tree))
+    gains = sum(tree.explained() for _, tree in steps)
+    margin = " + ".join(f"{step} * {tree.as_sql(bins)}" for step, tree in steps)
+    model = PipelineModel([*stages, _adding({"probability": f"1 / (1 + exp(-2 * ({margin})))"})])
     return Boosted(model, (gains / (gains.sum() or 1)).tolist())
 
 
+def _residuals(steps: Sequence[tuple[float, Tree]], columns: np.ndarray) -> np.ndarray:
+    sign = 2.0 * columns[-1] - 1
+    if not steps:
+        return sign
+    margin = sum(step * tree.means[tree.leaves(columns)] for step, tree in steps)
+    return np.rint(4 * sign / (1 + np.exp(2 * sign * margin)) * _RESIDUAL_STEPS) / _RESIDUAL_STEPS
+
+
 def _adding(columns: dict[str, str]) -> SQLTransformer:
     added = ", ".join(f"{value} AS {name}" for name, value in columns.items())
     return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")

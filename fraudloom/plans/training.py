@@ -33,6 +33,8 @@ EVIDENCE_FEATURES = {
     DRIFT: ("z_score", "try_divide(amount, rolling_avg_30d)", DRIFT.flag),
 }
 CONTEXT_FEATURES = ("amount", "time_gap_hours", "rolling_std_30d", "hour(transaction_timestamp)", "risk_score")
+# The columns of the score table that no model reads.
+UNUSED_COLUMNS = ("user_id", *schemas.MERCHANT, *schemas.PLACE, *schemas.POSITION, "prev_city", "labeled_fraud_type")
 
 
 class BoostedRun(NamedTuple):

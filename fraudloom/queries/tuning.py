@@ -114,11 +114,12 @@ def boosted_fraud_scores(
 ) -> DataFrame:
     """Train and store a gradient-boosted model, and return its fraud probability for the later transactions."""
     with Scratch(spark) as scratch:
-        scores = scratch.keep(derived.scores(spark, data_dir))
+        scores = scratch.keep(derived.scores(spark, data_dir).drop(*training.UNUSED_COLUMNS))
         return training.boosted_fraud_scores(scores, split, output_folder(spark, output_dir)).predictions
 
 
 def boosted_feature_importance(spark: SparkSession, data_dir: str, split: date = TRAINING_SPLIT) -> DataFrame:
     """Score weights from the importance that a gradient-boosted model gives to each detector's evidence."""
     with Scratch(spark) as scratch:
-        return training.boosted_feature_importance(scratch.keep(derived.scores(spark, data_dir)), split)
+        scores = scratch.keep(derived.scores(spark, data_dir).drop(*training.UNUSED_COLUMNS))
+        return training.boosted_feature_importance(scores, split)

@@ -3,9 +3,12 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from fraudloom.functions.clock import instant
+from fraudloom.operators import trees
 from fraudloom.plans import training
 from fraudloom.queries import derived
 from fraudloom.queries.tuning import TRAINING_SPLIT
@@ -89,6 +92,18 @@ def test_neither_later_labels_nor_row_order_affect_predictions(scores, boosted,
     assert by_id(predictions, "fraud_probability") == pytest.approx(by_id(boosted.predictions, "fraud_probability"))
 
 
+def test_a_tree_from_packed_rows_is_the_one_that_sparks_learner_grows(spark):
+    rows = spark.range(900, numPartitions=3).selectExpr("id % 7 * 3 a", "id % 11 b", "pmod(hash(id), 50) label")
+    blocks = keep(trees.packed(rows))
+    tree = trees.fit_tree(blocks, 2, lambda columns: columns[-1].astype(float), depth=4, min_leaf_rows=20)
+    binning = Bucketizer(splitsArray=[list(range(21))] * 2, inputCols=["a", "b"], outputCols=["a_bin", "b_bin"])
+    rows = VectorAssembler(inputCols=binning.getOutputCols(), outputCol="features").transform(binning.transform(rows))
+    expected = DecisionTreeRegressor(maxDepth=4, minInstancesPerNode=20).fit(rows)
+    assert blocks.count() == 9
+    assert expected.transform(rows).where(f"prediction = {tree.as_sql(['a', 'b'])}").count() == 900
+    assert tree.gains / tree.gains.sum() == pytest.approx(expected.featureImportances.toArray())
+
+
 def test_the_partitioning_does_not_change_the_model(scores):
     one, several = (training.boosted_feature_importance(scores.repartition(n), TRAINING_SPLIT) for n in (1, 5))
     assert by_id(one, "weight", "archetype") == pytest.approx(by_id(several, "weight", "archetype"))
