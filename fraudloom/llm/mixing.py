@@ -19,6 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fraudloom.operators.sieve import keys_in
 from fraudloom.scratch import keep
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -112,12 +113,17 @@ def drawn_documents(documents: DataFrame, mix: Mix) -> DataFrame:
 
     The one document of each source that is cut short is included if at least half of it is taken. Rows that share an
     id and a source take turns in their draws.
+
+    Texts that are not drawn are sifted out where they are read. Unless rows take turns, the rest are shuffled once and
+    never sorted.
     """
     starts = mix.pieces.where((F.col("first_word") == 0) & F.col("mostly_taken"))
     identity = F.struct("doc_id", "source").alias("identity")
-    draws = starts.select(identity, "slot", "position", "epoch")
+    draws = keep(starts.select(identity, "slot", "position", "epoch"))
     rows = documents.select(identity, F.struct("*").alias("document"))
     namesakes = keep(mix.usage.groupBy(identity).count().where(F.col("count") > 1))
+    drawn = draws.select(F.col("identity").try_cast(dict(rows.dtypes)["identity"]))
+    rows = keys_in(drawn, ["identity"]).passing(rows)
     keys = ["identity"]
     if not namesakes.isEmpty():
         same = Window.partitionBy("identity")
@@ -129,7 +135,8 @@ def drawn_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     while name in map(str.lower, documents.columns):
         name += "_"
     draw = F.struct("slot", "position", "epoch").cast(_DRAW_TYPE)
-    return rows.join(keep(draws), keys).select("document.*", draw.alias(name))
+    # The draws grow with the corpus, so they are not broadcast, and a merge join would sort and spill the texts.
+    return rows.join(draws.hint("shuffle_hash"), keys).select("document.*", draw.alias(name))
 
 
 def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """Near-duplicate documents by SimHash.
 
-Texts are read once and never shuffled. Copies collapse into one fingerprint before any search, so a large group of
-them costs no more than one document. A text that is null or has no words has the fingerprint zero and is linked like
-any other. Rows without a ``doc_id`` link others but give no group its id. An empty table has no groups.
+Grouping reads texts once and never shuffles them. Copies collapse into one fingerprint before any search, so a large
+group of them costs no more than one document. A text that is null or has no words has the fingerprint zero and is
+linked like any other. Rows without a ``doc_id`` link others but give no group its id. An empty table has no groups.
 """
 
 from itertools import islice, repeat
@@ -16,7 +16,8 @@ from xxhash import xxh64_intdigest
 from fraudloom.llm.pigeonhole import BITS, MAX_SLICE_ROWS, bit_matrix, spanning_links
 from fraudloom.llm.udfs import map_texts
 from fraudloom.operators.components import connected_components
-from fraudloom.operators.joins import broadcast_if_small, join_lookup, matching, not_matching
+from fraudloom.operators.joins import join_lookup, matching
+from fraudloom.operators.sieve import all_but_few
 from fraudloom.scratch import Scratch, keep
 
 SHINGLE_WORDS = 4
@@ -67,13 +68,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each group, the document with the smallest id, with all its columns.
 
-    Rows that share an id, or have none, stay or go together; of those that also share their text, one is kept.
+    Rows that share an id, or have none, stay or go together; of those that also share their text, one is kept. If too
+    many ids go to broadcast them, the texts are sifted, so that most of those that stay are not shuffled.
     """
     leads = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
     ids = near_duplicate_groups(documents, shingle_words, max_distance).groupBy("doc_id")
     verdicts = ids.agg(F.bool_or(leads).alias("stays"), F.count("*").alias("rows"))
     exceptions = keep(verdicts.where(~F.col("stays") | (F.col("rows") > 1)))
-    single = not_matching(documents, broadcast_if_small(exceptions.select("doc_id")))
+    single = all_but_few(documents, exceptions.select("doc_id"))
     repeated = exceptions.where("stays").select("doc_id")
     if repeated.isEmpty():
         return single

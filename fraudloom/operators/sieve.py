@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.operators.joins import broadcast_limit, is_small, matching
+from fraudloom.operators.joins import broadcast_limit, is_small, matching, not_matching
 from fraudloom.operators.relational import stack
 from fraudloom.operators.skew import first_per_key
 from fraudloom.scratch import keep
@@ -46,6 +46,13 @@ class Sieve(NamedTuple):
         return rows.join(F.broadcast(self.words), is_set, how)
 
 
+def keys_in(rows: DataFrame, key: Sequence[str], store: Store = keep) -> Sieve:
+    """A sieve for all keys of the rows. What it sifts must have the same types in those columns."""
+    if not broadcast_limit(rows):
+        return Sieve(key)
+    return _sieve(rows.select(F.xxhash64(*key).alias("hash")), key, store)
+
+
 def repeats_in(rows: DataFrame, key: Sequence[str], store: Store = keep) -> Sieve:
     """A sieve for the keys that occur more than once. Only hashes are shuffled. A small table is not worth sifting."""
     if not broadcast_limit(rows) or is_small(rows):
@@ -70,11 +77,19 @@ def few_matching(rows: DataFrame, keys: DataFrame, store: Store = keep) -> DataF
     return matching(sieve.passing(rows), sieve.passing(keys))
 
 
+def all_but_few(rows: DataFrame, keys: DataFrame, store: Store = keep) -> DataFrame:
+    """``not_matching`` where the keys may be many, but are those of a small share of the rows."""
+    if is_small(keys):
+        return not_matching(rows, F.broadcast(keys))
+    sieve = keys_in(keys, keys.columns, store)
+    return not_matching(sieve.passing(rows), keys).union(sieve.others(rows))
+
+
 def join_to_few(rows: DataFrame, lookup: DataFrame, key: Sequence[str], store: Store = keep) -> DataFrame:
     """A left join to a narrow table that has the keys of a small share of the rows."""
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(key), "left")
-    sieve = _sieve(lookup.select(F.xxhash64(*key).alias("hash")), key, store) if broadcast_limit(rows) else Sieve(key)
+    sieve = keys_in(lookup, key, store)
     return stack([sieve.passing(rows).join(lookup, list(key), "left"), sieve.others(rows)])
 
 

@@ -7,6 +7,7 @@ import pytest
 from fraudloom.llm import mixing, queries
 from tests.compare import records
 from tests.llm.corpus import document_table, store, with_clashing_columns
+from tests.shuffles import shuffles_of
 
 SOURCES = {"hot": 150, "Z": 30, "a": 2, "é": 40, "": 25, "😀": 10, None: 30}
 
@@ -84,6 +85,27 @@ def test_whole_documents_come_in_slot_order_without_python(spark, tmp_path, caps
     assert not re.search("Python|Pandas|Arrow|RDD", capsys.readouterr().out)
 
 
+def test_texts_that_are_not_drawn_are_not_shuffled(sifting_spark, tmp_path):
+    rows = {row[0]: row for row in corpus_rows()}
+    corpus = queries.read_table(sifting_spark, store(tmp_path, "documents", document_table(rows.values())), "documents")
+    with_narrower_ids = corpus.withColumn("doc_id", corpus.doc_id.cast("int"))
+    mix = mixing.plan_mix(with_narrower_ids, mixing.named_weights({"Z": 1, None: 3}), share=0.2)
+    starts = records(mix.pieces.where("first_word = 0 AND mostly_taken"), "doc_id", "slot", "position", "epoch")
+    drawn = mixing.drawn_documents(corpus, mix)
+    expected = [(*rows[doc_id], *draw) for doc_id, *draw in starts]
+    assert Counter(records(drawn, "doc_id", "text", "source", "draw.*")) == Counter(expected)
+    needed = len({doc_id for doc_id, *_ in starts})
+    (texts,) = [shuffle.rows for shuffle in shuffles_of(drawn) if "text" in str(shuffle.types)]
+    assert needed <= texts <= needed + 5 < len(starts) < len(rows) / 2
+
+
+def test_texts_meet_their_draws_unsorted_and_by_the_same_join_at_any_size(any_spark, tmp_path, capsys):
+    corpus = queries.read_table(any_spark, store(tmp_path, "documents", document_table(corpus_rows())), "documents")
+    mixing.drawn_documents(corpus, queries.corpus_mix(corpus)).explain()
+    plan = capsys.readouterr().out
+    assert re.search("ShuffledHashJoin .* Inner, BuildRight", plan) and "Sort" not in plan
+
+
 def test_repeated_rows_and_rows_without_an_id_are_separate_documents(spark):
     rows = [(1, "a b", "s"), (1, "a b", "s"), (None, "c d", "s"), (None, "e f", "s"), (2, "g h", "s")]
     corpus = spark.createDataFrame(document_table(rows))

@@ -1,5 +1,6 @@
 import itertools
 import re
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from fraudloom.llm import pigeonhole, queries, simhash
 from tests.compare import records
 from tests.llm.corpus import ODD_TEXTS, document_table, in_id_order, prose, store, with_clashing_columns
+from tests.shuffles import shuffled_with, shuffles_of
 
 
 def shingles(text: str | None) -> list[str]:
@@ -108,5 +110,14 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert records(kept.orderBy("doc_id"), "doc_id", "fingerprint") == [(doc_id, "mine") for doc_id in (None, 3, 7, 8)]
 
 
+def test_texts_that_stay_are_not_shuffled_when_many_are_dropped(sifting_spark, tmp_path):
+    staying = [(None, prose(200), "a"), *((n, prose(n), "a") for n in range(200))]
+    copies = [(1000 + n, prose(n), "a") for n in range(30)]
+    data_dir = store(tmp_path, "documents", document_table(staying + copies))
+    kept = simhash.drop_near_duplicates(with_clashing_columns(queries.read_table(sifting_spark, data_dir, "documents")))
+    assert Counter(records(kept, "doc_id", "text", "source")) == Counter(staying)
+    assert shuffled_with("text", shuffles_of(kept)) <= len(copies) + 5
+
+
 def test_no_documents_have_no_groups(spark, tmp_path):
     assert queries.simhash_groups(spark, store(tmp_path, "documents", document_table([]))).isEmpty()
